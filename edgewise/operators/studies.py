@@ -1,0 +1,290 @@
+"""Whole studies, from an archive's files to corrected results, any number of them in one pass.
+
+Each study has its own cohort, model and family of tests. What they share is the expensive part:
+every matrix is parsed and averaged once, however many studies use it.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from edgewise.functions.sql import is_in, literal_array, literal_rows, named
+from edgewise.operators.averaging import sum_strips, unpack_strips
+from edgewise.operators.cohort import DEFAULT_LIMITS, MotionLimits, exclusion_reason, gather_evidence
+from edgewise.operators.design import CASE, Covariate, Design, encode, factor, numeric
+from edgewise.operators.fdr import add_qvalues
+from edgewise.operators.least_squares import CAN_BE_FITTED, EFFECT_COLUMNS, fit_edges, solve_designs
+from edgewise.operators.moments import sum_moments, sum_terms
+from edgewise.runtime import collect_at_most, concurrently, materialize
+from edgewise.sources.archive import Archive, scope_of
+from edgewise.sources.phenotype import sheet_number, sheet_text
+from edgewise.sources.runs import CONNECTOME
+
+# A covariate with more categories than this is an identifier or free text, not a factor.
+MAX_LEVELS = 500
+
+_STUDY_FIELDS = (
+    "study int, strategy string, atlas string, patient string, control string, "
+    "fd_max_limit double, fd_mean_limit double"
+)
+
+
+def split_names(names: str | Sequence[str] | None) -> tuple[str, ...]:
+    """Column names from a list or from comma-separated text, each once."""
+    listed = names.split(",") if isinstance(names, str) else names or ()
+    return tuple(dict.fromkeys(name.strip(" ") for name in listed if name.strip(" ")))
+
+
+@dataclass(frozen=True)
+class Study:
+    """Patients against controls on one strategy and atlas, adjusted for age, head motion and gender.
+
+    ``categorical`` and ``numerical`` name further columns of the participant sheet, as lists or as
+    comma-separated text. ``derived`` covariates are expressions over ``age``, ``mean_fd``, ``gender``
+    and the text cells ``sheet['column']``.
+    """
+
+    strategy: str = "Plain"
+    atlas: str = "Core12"
+    patient: str = "MOOD"
+    control: str = "CTRL"
+    categorical: str | Sequence[str] | None = ()
+    numerical: str | Sequence[str] | None = ()
+    derived: Sequence[Covariate] = ()
+    limits: MotionLimits = DEFAULT_LIMITS
+
+    def __post_init__(self):
+        object.__setattr__(self, "categorical", split_names(self.categorical))
+        object.__setattr__(self, "numerical", split_names(self.numerical))
+        object.__setattr__(self, "derived", tuple(self.derived))
+
+    @property
+    def name(self) -> str:
+        """The start of the study's file names. It never leads into another folder."""
+        name = f"{self.patient}-{self.control}_feature-{self.strategy}_atlas-{self.atlas}"
+        return name.translate(str.maketrans("/\\:", "+++"))
+
+    def across(self, strategies: Iterable[str]) -> list["Study"]:
+        """The same study under each of ``strategies``."""
+        return [replace(self, strategy=strategy) for strategy in dict.fromkeys(strategies)]
+
+    @property
+    def sheet_columns(self) -> tuple[str, ...]:
+        return (*self.categorical, *self.numerical)
+
+    @cached_property
+    def covariates(self) -> tuple[Covariate, ...]:
+        return (
+            numeric("age"),
+            numeric("mean_fd"),
+            factor("gender"),
+            *(factor(name, sheet_text(name)) for name in self.categorical if name != "gender"),
+            *(numeric(name, sheet_number(name)) for name in self.numerical if name != "age"),
+            *self.derived,
+        )
+
+
+DEFAULT_STUDY = Study()
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """Whether a study can run, and what it would rest on.
+
+    ``status`` is ``ok`` or the first obstacle: ``unknown_atlas``, ``unknown_column``, ``same_groups``,
+    ``empty_cohort``, ``missing_group``, ``not_estimable`` or ``too_many_categories``.
+    """
+
+    status: str
+    n_cohort: int | None = None
+    n_cases: int | None = None
+    n_controls: int | None = None
+    n_edges: int | None = None
+    df: int | None = None
+    terms: Sequence[str] | None = None
+
+    def __str__(self) -> str:
+        facts = [self.status]
+        if self.n_cohort is not None:
+            facts.append(f"{self.n_cases} cases and {self.n_controls} controls in a cohort of {self.n_cohort}")
+        if self.terms:
+            facts.append(f"{self.n_edges} edges fitted on {' + '.join(self.terms)}")
+        return ", ".join(facts)
+
+
+class StudyBatch:
+    """Runs studies together. Their shared steps are computed when first needed, and only once.
+
+    Equal studies are run as one. Tables identify a study by its ``number``, in the column ``study``.
+    A study that cannot run has no results and does not stop the others.
+    """
+
+    def __init__(self, archive: Archive, studies: Sequence[Study]):
+        self.archive = archive
+        self.number = {study: number for number, study in enumerate(dict.fromkeys(studies))}
+        self._refusals = {study: self._check_arguments(study) for study in self.number}
+        self._accepted = [study for study, refusal in self._refusals.items() if not refusal]
+
+    def _check_arguments(self, study: Study) -> str | None:
+        if study.atlas not in self.archive.atlases.sizes:
+            return "unknown_atlas"
+        if not set(study.sheet_columns) <= set(self.archive.table("participants").columns):
+            return "unknown_column"
+        return "same_groups" if study.patient == study.control else None
+
+    def _each_study(self) -> str:
+        rows = (
+            {
+                "study": self.number[study],
+                **{name: getattr(study, name) for name in ("strategy", "atlas", "patient", "control")},
+                "fd_max_limit": study.limits.fd_max,
+                "fd_mean_limit": study.limits.fd_mean,
+            }
+            for study in self._accepted
+        )
+        return literal_rows(rows, _STUDY_FIELDS)
+
+    def settings(self, spark: SparkSession) -> DataFrame:
+        """The strategy, atlas, groups and motion limits of each study whose arguments are valid."""
+        return spark.sql(f"SELECT {self._each_study()}")
+
+    @cached_property
+    def _scope(self) -> str:
+        atlases = sorted({study.atlas for study in self._accepted})
+        scopes = [
+            scope_of(sorted({study.strategy for study in self._accepted if study.atlas == atlas}), atlas)
+            for atlas in atlases
+        ]
+        return " OR ".join(scopes) or "false"
+
+    @cached_property
+    def _users(self) -> dict[Covariate, str]:
+        """Every covariate of the batch, with the condition that picks the studies that use it."""
+        numbers: dict[Covariate, list[int]] = {}
+        for study in self._accepted:
+            for covariate in study.covariates:
+                numbers.setdefault(covariate, []).append(self.number[study])
+        return {covariate: is_in("study", users) for covariate, users in numbers.items()}
+
+    @cached_property
+    def _covariates(self) -> list[Covariate]:
+        """The same covariates as columns of the roster, null in the studies that don't use them."""
+        return [replace(covariate, expression=f"covariate_{k}") for k, covariate in enumerate(self._users)]
+
+    @cached_property
+    def matrices(self) -> DataFrame:
+        """The parsed matrix files of all the studies' strategies and atlases."""
+        return self.archive.stored_matrices(self._scope)
+
+    @cached_property
+    def roster(self) -> DataFrame:
+        """Every listed subject in every study, with the ``reason`` why they are not analysed, if any.
+
+        Beyond the cohort's own rules, the reasons are ``other_group`` and ``missing_<covariate>``.
+        """
+        evidence = gather_evidence(self.archive.motion(self._scope), self.matrices)
+        listed = self.archive.phenotype.selectExpr("*", self._each_study())
+        values, gaps = {}, []
+        for column, (covariate, used) in zip(self._covariates, self._users.items()):
+            values[column.expression] = f"IF({used}, {covariate.expression}, NULL)"
+            gaps.append(f"IF({used} AND {column.expression} IS NULL, {len(gaps)}, NULL)")
+        gap_names = literal_array(f"missing_{covariate.name}" for covariate in self._covariates)
+        screened = listed.join(evidence.hint("shuffle_hash"), list(CONNECTOME), "left").select(
+            "study",
+            *CONNECTOME,
+            "participant_id",
+            *named(
+                **values,
+                is_case="diagnosis = patient",
+                excluded=exclusion_reason("fd_max_limit", "fd_mean_limit"),
+                reason=f"""coalesce(excluded, IF(diagnosis IN (patient, control), NULL, 'other_group'),
+                                    get({gap_names}, coalesce({", ".join([*gaps, "int(NULL)"])})))""",
+            ),
+        )
+        return materialize(screened)
+
+    @cached_property
+    def _headcounts(self) -> dict[Study, Outcome]:
+        """The outcomes as far as counting decides them."""
+        analysed = "reason IS NULL"
+        levels = [
+            f"count(DISTINCT IF({analysed}, {covariate.expression}, NULL))"
+            for covariate in self._covariates
+            if covariate.categorical and covariate.name != "gender"
+        ]
+        counts = self.roster.where("excluded IS NULL").groupBy("study").agg(
+            *named(
+                n_cohort="count(*)",
+                n_cases=f"count_if({analysed} AND is_case)",
+                n_controls=f"count_if({analysed} AND NOT is_case)",
+                n_levels=f"array_max(array({', '.join(['0L', *levels])}))",
+            )
+        )
+        found = {number: rest for number, *rest in collect_at_most(counts, len(self.number), "studies")}
+        return {study: _judge_counts(*found.get(self.number[study], [0, 0, 0, 0])) for study in self._accepted}
+
+    @cached_property
+    def _design(self) -> Design:
+        viable = [self.number[study] for study, outcome in self._headcounts.items() if outcome.status == "ok"]
+        return encode(self.roster.where(f"reason IS NULL AND {is_in('study', viable)}"), [*self._covariates, CASE])
+
+    def outcomes(self) -> dict[Study, Outcome]:
+        """Each study's outcome. No edge is averaged or fitted for this."""
+        return self._judge(self._design)
+
+    def results(self) -> DataFrame:
+        """One row per study that can be fitted and edge of its atlas."""
+        return self._fit(self._design)
+
+    def run(self) -> tuple[dict[Study, Outcome], DataFrame]:
+        """The outcomes and the stored results, computed side by side."""
+        design = self._design
+        outcomes, results = concurrently(
+            design.rows.sparkSession, lambda: self._judge(design), lambda: materialize(self._fit(design))
+        )
+        return outcomes, results
+
+    def _judge(self, design: Design) -> dict[Study, Outcome]:
+        kept_terms = f"filter({literal_array(design.encoding.terms)}, (term, k) -> whitener[k][k] > 0)"
+        models = (
+            solve_designs(sum_terms(design.rows, design.width, ["study"]), design.width, ["study"])
+            .where(CAN_BE_FITTED)
+            .select("study", *named(df="n_subjects - rank", terms=kept_terms))
+        )
+        fitted = {row.study: row for row in collect_at_most(models, len(self.number), "studies")}
+
+        def outcome_of(study: Study) -> Outcome:
+            counted = self._headcounts.get(study) or Outcome(self._refusals[study])
+            if counted.status != "ok":
+                return counted
+            if not (model := fitted.get(self.number[study])):
+                return replace(counted, status="not_estimable")
+            return replace(counted, n_edges=self.archive.atlases.n_edges(study.atlas), df=model.df, terms=model.terms)
+
+        return {study: outcome_of(study) for study in self.number}
+
+    def _fit(self, design: Design) -> DataFrame:
+        atlases = self.archive.atlases
+        observations = unpack_strips(sum_strips(self.matrices).join(design.lookup(), list(CONNECTOME)))
+        family = ["study", "strategy", "atlas"]
+        fits = fit_edges(sum_moments(design.rows, observations, design.width, ["edge_index"], family))
+        sizes = ["n_subjects", "n_cases", "n_controls", "df"]
+        tests = materialize(fits.where(CAN_BE_FITTED).select(*family, "edge_index", *sizes, *EFFECT_COLUMNS))
+        largest = max((atlases.n_edges(study.atlas) for study in self._accepted), default=0)
+        return atlases.locate(add_qvalues(tests, ["edge_index"], ["study"], largest_family=largest))
+
+
+def _judge_counts(n_cohort: int, n_cases: int, n_controls: int, n_levels: int) -> Outcome:
+    if n_cohort == 0:
+        status = "empty_cohort"
+    elif n_cases == 0 or n_controls == 0:
+        status = "missing_group"
+    elif n_levels + 1 >= n_cases + n_controls:
+        status = "not_estimable"
+    elif n_levels > MAX_LEVELS:
+        status = "too_many_categories"
+    else:
+        status = "ok"
+    return Outcome(status, n_cohort, n_cases, n_controls)

@@ -1,0 +1,61 @@
+"""The few file operations that Spark's writers lack, on whatever file system a folder lives."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location.rstrip("/")
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._new_path = self._hadoop.Path
+        self._system = self._new_path(location).getFileSystem(self._configuration)
+        if self._system.getUri().getScheme() == "file":
+            # The raw local system leaves no hidden checksum files beside the results.
+            self._system = self._hadoop.FileSystem.getLocal(self._configuration).getRaw()
+
+    def _path(self, name: str):
+        return self._new_path(f"{self.location}/{name}")
+
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, sorted."""
+        depth = pattern.count("/") + 1
+        paths = self._hadoop.FileUtil.stat2Paths(self._system.globStatus(self._path(pattern)))
+        locations = [paths[k].toString() for k in range(len(paths))] if paths is not None else []
+        return sorted("/".join(location.split("/")[-depth:]) for location in locations)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file, failing if it is already there."""
+        self._system.create(self._path(name), False).close()
+
+    def make_folder(self, name: str) -> None:
+        self._system.mkdirs(self._path(name))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file, taking the place of any file called ``target``."""
+        paths = self._path(source), self._path(target)
+        if self._system.rename(*paths):
+            return
+        # HDFS and object stores refuse to rename onto a file, but they do overwrite one.
+        delete_source, overwrite = False, True
+        self._hadoop.FileUtil.copy(
+            self._system, paths[0], self._system, paths[1], delete_source, overwrite, self._configuration
+        )
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new subfolder that is removed again when the block ends."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._system.delete(self._path(name), True)
