@@ -24,6 +24,24 @@ def normal_two_sided(z_stat: str) -> str:
     return f"CASE WHEN ({z_stat}) IS NOT NULL THEN double({call}) END"
 
 
+def normal_score(pvals: str) -> str:
+    """The absolute standard normal statistic that has this two-sided p-value."""
+    call = f"reflect('{_SPECIAL}.Erf', 'erfcInv', double({pvals}))"
+    return f"CASE WHEN {pvals} BETWEEN 0 AND 1 THEN sqrt(2d) * double({call}) END"
+
+
+def chi_square_tail(statistic: str, df: str) -> str:
+    """Upper tail of the chi-square distribution."""
+    call = f"reflect('{_SPECIAL}.Gamma', 'regularizedGammaQ', {df} / 2d, greatest({statistic}, 0d) / 2d)"
+    return f"CASE WHEN {statistic} IS NOT NULL AND {df} > 0 THEN double({call}) END"
+
+
+def binomial_tail(successes: str, trials: str, chance: str) -> str:
+    """The probability of at least that many successes."""
+    arguments = f"double({chance}), double({successes}), {trials} - {successes} + 1d"
+    return f"IF({successes} = 0, 1d, double(reflect('{_SPECIAL}.Beta', 'regularizedBeta', {arguments})))"
+
+
 def uniform_draw(*key: str) -> str:
     """A draw from (0, 1) that depends on ``key`` alone, so a retried task draws the same."""
     return f"((shiftrightunsigned(xxhash64({', '.join(key)}), 12) + 0.5d) / {2**52}d)"

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edgewise.functions.arrays import to_numpy, to_struct
+
 # A term is redundant when the terms before it leave less than this share of its sum of squares.
 RANK_TOLERANCE = 1e-10
 
@@ -55,21 +57,13 @@ def _estimable(grams: np.ndarray, whiteners: np.ndarray) -> np.ndarray:
     return kept & ~((np.abs(aliases) > 1e-6) & ~kept[:, None, :]).any(axis=2)
 
 
-def _as_lists(values: np.ndarray) -> pa.Array:
-    nested = pa.array(values.ravel())
-    for length in reversed(values.shape[1:]):
-        nested = pa.ListArray.from_arrays(np.arange(0, len(nested) + 1, length, dtype=np.int32), nested)
-    return nested
+def _factorize_grams(column: pa.Array) -> pa.Array:
+    grams = to_numpy(column)
+    whiteners = whiten(grams)
+    ranks = (np.einsum("bii->bi", whiteners) > 0).sum(axis=1)
+    return to_struct(whitener=whiteners, rank=ranks, estimable=_estimable(grams, whiteners))
 
 
-def factorize(gram: str, width: int) -> Column:
+def factorize(gram: str) -> Column:
     """Column ``factors``: struct of ``whitener``, ``rank`` and ``estimable`` for a non-null Gram matrix."""
-
-    def factorize_grams(column: pa.Array) -> pa.Array:
-        grams = column.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, width, width)
-        whiteners = whiten(grams)
-        ranks = (np.einsum("bii->bi", whiteners) > 0).sum(axis=1)
-        parts = [_as_lists(whiteners), pa.array(ranks), _as_lists(_estimable(grams, whiteners))]
-        return pa.StructArray.from_arrays(parts, _FACTORS.names)
-
-    return F.arrow_udf(factorize_grams, _FACTORS)(F.expr(gram)).alias("factors")
+    return F.arrow_udf(_factorize_grams, _FACTORS)(gram).alias("factors")

@@ -4,13 +4,8 @@
 ROUNDING = 1e-14
 
 
-def is_finite(value: str) -> str:
-    """False for null, NaN and both infinities. Spark orders NaN above infinity."""
-    return f"coalesce(abs({value}) < double('inf'), false)"
-
-
 def finite(value: str) -> str:
-    """The value if it is finite, else null, which aggregates skip."""
+    """The value if it is finite, else null, which aggregates skip. Spark orders NaN above infinity."""
     return f"IF(abs({value}) < double('inf'), {value}, NULL)"
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.functions.sql import named
 from edgewise.operators.fdr import is_significant
 from edgewise.operators.studies import DEFAULT_STUDY, Study, StudyBatch
-from edgewise.runtime import as_lookup, collect_at_most, concurrently
+from edgewise.runtime import as_lookup, collect_at_most, concurrently, constant_table
 from edgewise.sinks.filesystem import Folder
-from edgewise.sinks.tables import report_table
 from edgewise.sources.archive import MAX_STRATEGIES, Archive, scope_of
 
 _SCHEMAS = {
@@ -79,7 +78,7 @@ class SweepStore:
 
     def _read(self, table: str) -> DataFrame:
         if not self.folder.exists(table):
-            return report_table(self.spark, [], _SCHEMAS[table])
+            return constant_table(self.spark, [], _SCHEMAS[table])
         stored = self.spark.read.schema(_SCHEMAS[table]).parquet(f"{self.folder.location}/{table}")
         return stored.fillna("", ["strategy"])
 
@@ -93,12 +92,13 @@ class SweepStore:
         sums = files.groupBy("strategy").agg(*named(digest="sum(CAST(hash AS decimal(28, 0)))"))
         digests = dict(collect_at_most(sums, len(strategies) + 1, "strategies"))
         shared = (digests.get(None), archive.atlases.sizes.get(self.study.atlas), replace(self.study, strategy=""))
-        return {name: hashlib.sha256(repr((digests.get(name), shared)).encode()).hexdigest()[:32] for name in strategies}
+        inputs = {name: repr((digests.get(name), shared)) for name in strategies}
+        return {name: hashlib.sha256(text.encode()).hexdigest()[:32] for name, text in inputs.items()}
 
     def _run_wave(self, archive: Archive, fingerprints: dict[str, str], attempt: int) -> None:
         batch = StudyBatch(archive, self.study.across(fingerprints))
         outcomes, results = batch.run()
-        records = report_table(
+        records = constant_table(
             self.spark,
             (
                 {

@@ -20,22 +20,21 @@ from edgewise.runtime import collect_at_most
 N_RESAMPLES = 2000
 
 
-def resample_counts(tiling: Tiling, block: int, n_resamples: int, seed: int) -> np.ndarray:
-    """How often each resample (rows) draws each subject of a block (columns)."""
-    sizes = tiling.block_sizes()
-    per_block = np.random.default_rng([seed]).multinomial(tiling.n_subjects, sizes / sizes.sum(), n_resamples)
+def resample_counts(sizes: np.ndarray, block: int, n_resamples: int, seed: int) -> np.ndarray:
+    """How often each resample (rows) draws each subject (columns) of one of the blocks with these ``sizes``."""
+    per_block = np.random.default_rng([seed]).multinomial(sizes.sum(), sizes / sizes.sum(), n_resamples)
     n_draws, size = per_block[:, block], sizes[block]
     slots = np.random.default_rng([seed, 1 + block]).integers(size, size=n_draws.sum())
     slots += np.repeat(np.arange(n_resamples) * size, n_draws)
     return np.bincount(slots, minlength=n_resamples * size).reshape(n_resamples, size).astype(float)
 
 
-def _contrasts(seats: DataFrame, tiling: Tiling, width: int, n_resamples: int, seed: int) -> dict[int, list[float]]:
+def _contrasts(seats: DataFrame, sizes: np.ndarray, width: int, n_resamples: int, seed: int) -> dict[int, list[float]]:
     """The last row of ``(X'X)^-1`` for each resample in which the last term is estimable."""
 
     def weighted_grams(key: tuple, block_seats: pa.Table) -> pa.Table:
         (design,) = seated_design(block_seats)
-        counts = resample_counts(tiling, key[0].as_py(), n_resamples, seed)
+        counts = resample_counts(sizes, key[0].as_py(), n_resamples, seed)
         columns = {f"cell_{k}": (counts @ (design * design[:, [k]])).ravel() for k in range(width)}
         draw, term = np.divmod(np.arange(n_resamples * width, dtype=np.int32), np.int32(width))
         return pa.table({"draw": draw, "term": term, **columns})
@@ -50,7 +49,7 @@ def _contrasts(seats: DataFrame, tiling: Tiling, width: int, n_resamples: int, s
         .groupBy("draw")
         .agg(*named(gram="sort_array(collect_list(struct(term, line))).line"))
     )
-    last = grams.select("draw", factorize("gram", width)).selectExpr("draw", "element_at(factors.whitener, -1)")
+    last = grams.select("draw", factorize("gram")).selectExpr("draw", "element_at(factors.whitener, -1)")
     rows = sorted(collect_at_most(last, n_resamples, "resamples"))
     return {draw: [line[-1] * cell for cell in line] for draw, line in rows if line[-1] > 0}
 
@@ -63,12 +62,12 @@ def percentile_intervals(
     if tested.n_edges == 0:
         return estimates.selectExpr("*", "double(NULL) AS ci_low", "double(NULL) AS ci_high")
     tiling = Tiling.of(tested.design.n_rows, tested.n_edges)
-    seats = tiling.deal_seats(tested.design.rows, 1, seed)
-    contrasts = _contrasts(seats, tiling, tested.design.width, n_resamples, seed)
+    seats, sizes = tiling.deal_seats(tested.design.rows, 1, seed), tiling.block_sizes()
+    contrasts = _contrasts(seats, sizes, tested.design.width, n_resamples, seed)
     usable, contrast_rows = list(contrasts), np.array(list(contrasts.values()))
 
     def refit(block: int, designs: np.ndarray, values: np.ndarray) -> np.ndarray:
-        weights = resample_counts(tiling, block, n_resamples, seed)[usable] * (contrast_rows @ designs[0].T)
+        weights = resample_counts(sizes, block, n_resamples, seed)[usable] * (contrast_rows @ designs[0].T)
         return (weights @ values)[None]
 
     cells = tested.with_design(replace(tested.design, rows=seats)).observations()
@@ -78,4 +77,4 @@ def percentile_intervals(
         .groupBy(*EDGE)
         .agg(*named(ends=f"percentile(estimate, {tails})"))
     )
-    return estimates.join(intervals, list(EDGE)).selectExpr("* EXCEPT (ends)", "ends[0] AS ci_low", "ends[1] AS ci_high")
+    return estimates.join(intervals.selectExpr(*EDGE, "ends[0] AS ci_low", "ends[1] AS ci_high"), list(EDGE))

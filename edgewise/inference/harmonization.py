@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edgewise.functions.arrays import to_numpy, to_struct
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.design import Design, absorb
@@ -30,9 +31,7 @@ class Harmonization:
 
 def _posterior(*columns: pa.Array) -> pa.Array:
     """Shrink each site's level and spread on an edge towards the site's own pattern over all edges."""
-    n, level, spread, level_mean, level_variance, spread_mean, spread_variance = (
-        column.to_numpy(zero_copy_only=False) for column in columns
-    )
+    n, level, spread, level_mean, level_variance, spread_mean, spread_variance = map(to_numpy, columns)
     prior_strength = spread_mean**2 / spread_variance
     shift, variance = level, spread
     for _ in range(10_000):
@@ -43,7 +42,7 @@ def _posterior(*columns: pa.Array) -> pa.Array:
         variance = (spread_mean * (1 + prior_strength) + squares / 2) / (n / 2 + 1 + prior_strength)
         if np.allclose(variance, previous, rtol=1e-13, atol=0):
             break
-    return pa.StructArray.from_arrays([pa.array(shift), pa.array(variance)], _POSTERIOR.names)
+    return to_struct(shift=shift, variance=variance)
 
 
 def _rank(design: Design) -> int:

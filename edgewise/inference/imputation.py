@@ -26,6 +26,8 @@ from edgewise.runtime import as_lookup, attach, concurrently, materialize
 
 N_IMPUTATIONS = 20
 
+_OVERALL_CONNECTIVITY = "coalesce(try_divide(deviations, n_observed), 0d)"
+
 
 class _Imputer:
     """The steps of one imputed study. Imputation 0 stands for the data that all the others share."""
@@ -96,7 +98,7 @@ class _Imputer:
         key = ["position", "level"]
         cells = self._with_overall(self.sample).selectExpr(
             "subject_id",
-            "array(1d, double(is_case), coalesce(try_divide(deviations, n_observed), 0d)) AS x",
+            f"array(1d, double(is_case), {_OVERALL_CONNECTIVITY}) AS x",
             "is_case",
             f"stack({len(targets)}, {', '.join(targets)}) AS (position, level, value)",
         )
@@ -161,9 +163,7 @@ class _Imputer:
             lambda: materialize(self.learn_edges()),
         )
         width, columns = design.width, ["imputation", *EDGE, "x", "is_case", "value"]
-        predicted = (
-            f"{dot('x', 'coefficients', width)} + coefficients[{width}] * coalesce(try_divide(deviations, n_observed), 0d)"
-        )
+        predicted = f"{dot('x', 'coefficients', width)} + coefficients[{width}] * {_OVERALL_CONNECTIVITY}"
         noise = normal_draw("subject_id", *EDGE, "imputation", self.seed)
         filled = (
             gaps.join(design.lookup(), "subject_id")

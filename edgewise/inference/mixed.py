@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edgewise.functions.arrays import to_numpy, to_struct
 from edgewise.functions.sql import named
 from edgewise.operators.groups import MAX_GROUPS
 from edgewise.operators.least_squares import fit_edges
@@ -83,19 +84,15 @@ def random_intercept_effects(regression: Regression, site: str = "site") -> Data
     site_sums = np.array([sums for _, sums in sorted(collect_at_most(design_sums, MAX_GROUPS, "sites"))])
 
     def estimate(whiteners: pa.Array, projections: pa.Array, totals: pa.Array, squares: pa.Array) -> pa.Array:
-        def as_matrix(column: pa.Array) -> np.ndarray:
-            return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-        site_terms = site_sums @ np.array(whiteners[0].as_py()).T
-        kept = np.diag(whiteners[0].as_py()) > 0
-        sse = squares.to_numpy(zero_copy_only=False)
-        imperfect = sse > 0
-        residuals = (as_matrix(totals) - as_matrix(projections) @ site_terms.T) * imperfect[:, None]
+        (whitener,), sse = to_numpy(whiteners[:1]), to_numpy(squares)
+        site_terms, kept, imperfect = site_sums @ whitener.T, np.diag(whitener) > 0, sse > 0
+        residuals = (to_numpy(totals) - to_numpy(projections) @ site_terms.T) * imperfect[:, None]
         likelihood = _Likelihood(site_sums[:, 0], site_terms[:, kept], residuals, np.where(imperfect, sse, 1.0))
         ratio = likelihood.best_ratio()
         _, shift, scale = likelihood.at(ratio)
-        columns = [shift, scale * imperfect, ratio / (1 + ratio), ratio < _RATIOS[-2]]
-        return pa.StructArray.from_arrays([pa.array(column) for column in columns], _ESTIMATES.names)
+        return to_struct(
+            shift=shift, scale=scale * imperfect, site_share=ratio / (1 + ratio), converged=ratio < _RATIOS[-2]
+        )
 
     totals = by_site.edges.groupBy(*edge).agg(
         *named(totals=f"sort_array(collect_list(struct({site}, xy_0))).xy_0")

@@ -22,8 +22,7 @@ from edgewise.operators.graphs import describe_components
 from edgewise.operators.least_squares import NUISANCE_COEFFICIENTS
 from edgewise.operators.regression import TestedEdges
 from edgewise.operators.squares import both_directions
-from edgewise.runtime import as_lookup, attach, materialize
-from edgewise.sinks.tables import report_table
+from edgewise.runtime import as_lookup, attach, constant_table, materialize
 
 N_SHUFFLES = 1000
 N_DEALS = 10
@@ -37,7 +36,7 @@ def shuffled_fits(tested: TestedEdges, n_shuffles: int, seed: int) -> DataFrame:
     """Per shuffle (``draw``) and edge: the sum of squares ``explained`` by the last term, ``sse`` and ``df``."""
     if tested.n_edges == 0:
         schema = "draw int, roi_i int, roi_j int, explained double, sse double, df bigint"
-        return report_table(tested.regression.spark, [], schema)
+        return constant_table(tested.regression.spark, [], schema)
     whitener, df = tested.fits.select("whitener", "df").first()
     # Residuals sum to zero in any order, so the intercept explains nothing and is left out.
     basis = np.array([line for line in whitener[1:] if any(line)])

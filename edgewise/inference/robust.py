@@ -84,7 +84,7 @@ def _newton_step(tested: TestedEdges, state: DataFrame, n_edges: int) -> DataFra
         gradient=f"array({', '.join(f'sum(pull * x[{k}])' for k in range(width))})",
         curvature=sum_gram("x", width, "weight"),
     )
-    evaluated = rows.select(*EDGE, "x", *terms).groupBy(*EDGE).agg(*sums).select("*", factorize("curvature", width))
+    evaluated = rows.select(*EDGE, "x", *terms).groupBy(*EDGE).agg(*sums).select("*", factorize("curvature"))
     judged = evaluated.join(state.hint("shuffle_hash"), list(EDGE)).select(
         "*",
         *named(

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from edgewise.functions.arrays import to_numpy
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.ranking import with_positions
@@ -30,8 +31,7 @@ def seated_design(seats: pa.Table) -> np.ndarray:
     """A block's design rows as an array over (deal, slot, term)."""
     ordered = seats.sort_by([("deal", "ascending"), ("slot", "ascending")])
     n_deals = len(ordered["deal"].unique())
-    cells = ordered["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return cells.reshape(n_deals, len(ordered) // n_deals, -1)
+    return to_numpy(ordered["x"]).reshape(n_deals, len(ordered) // n_deals, -1)
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class Tiling:
                 value="value",
             )
         )
-        per_strip = seats.selectExpr("block", f"explode(sequence(0, {self.n_strips - 1})) AS strip", "deal", "slot", "x")
+        per_strip = seats.drop("subject_id").selectExpr("*", f"explode(sequence(0, {self.n_strips - 1})) AS strip")
         schema = ", ".join([*(f"{name} int" for name in keys), *(f"{name} double" for name in sums)])
         partial = (
             tiles.groupBy("tile_block", "strip")

@@ -8,17 +8,20 @@ from pyspark.ml.feature import PCA
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from edgewise.functions.sql import named
+from edgewise.functions.arrays import to_arrow, to_numpy
 from edgewise.functions.triangle import EDGE
-from edgewise.learning.features import feature_vectors
-from edgewise.operators.ranking import with_positions
+from edgewise.learning.features import as_ml_vectors, feature_arrays, feature_positions
 from edgewise.operators.regression import TestedEdges
-from edgewise.runtime import as_lookup, materialize
+from edgewise.runtime import constant_table
 
 # Up to this many edges the covariance matrix is formed; beyond, only its products with vectors.
 MAX_COVARIANCE_EDGES = 1_000
 
+_LOADINGS = "component int, roi_i int, roi_j int, loading double, eigenvalue double, variance_share double"
+_SCORES = "subject_id bigint, component int, score double"
+
 
 @dataclass(frozen=True)
 class Components:
@@ -28,42 +31,40 @@ class Components:
     scores: DataFrame
 
 
-def _leading_axes(tested: TestedEdges, n_components: int, total_squares: float) -> tuple[np.ndarray, np.ndarray]:
-    """The components' shares of the variance, and their unit vectors as rows."""
-    if tested.n_edges == 0:
-        return np.zeros(0), np.zeros((0, 0))
-    k = min(n_components, tested.n_edges)
-    with feature_vectors(tested, tested.observations(mean="mean"), "value - mean") as vectors:
-        if tested.n_edges <= MAX_COVARIANCE_EDGES:
-            model = PCA(k=k, inputCol="features").fit(vectors)
-            return model.explainedVariance.toArray(), model.pc.toArray().T
-        factors = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors.select("features"))).computeSVD(k)
-        return factors.s.toArray() ** 2 / total_squares, factors.V.toArray().T
+def _leading_axes(centred: DataFrame, n_edges: int, k: int, total_squares: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``k`` components' shares of the variance, and their unit vectors as rows."""
+    vectors = as_ml_vectors(centred).select("features")
+    if n_edges <= MAX_COVARIANCE_EDGES:
+        model = PCA(k=k, inputCol="features").fit(vectors)
+        return model.explainedVariance.toArray(), model.pc.toArray().T
+    factors = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeSVD(k)
+    return factors.s.toArray() ** 2 / total_squares, factors.V.toArray().T
 
 
 def principal_components(tested: TestedEdges, n_components: int = 5) -> Components:
     """The leading components of the edges' covariance, each signed so that its largest loading is positive."""
-    total_squares = tested.fits.selectExpr("coalesce(sum(m2), 0d)").first()[0]
-    shares, axes = _leading_axes(tested, n_components, total_squares)
+    spark = tested.regression.spark
+    if tested.n_edges == 0:
+        return Components(constant_table(spark, [], _LOADINGS), constant_table(spark, [], _SCORES))
+    total_squares = tested.fits.selectExpr("sum(m2)").first()[0]
+    centred = feature_arrays(tested, tested.observations(mean="mean"), "value - mean")
+    shares, axes = _leading_axes(centred, tested.n_edges, min(n_components, tested.n_edges), total_squares)
     shares, axes = shares[shares > 1e-12], axes[shares > 1e-12]
     for axis in axes:
         axis *= np.sign(axis[np.abs(axis).round(12).argmax()])
-    component, position = np.indices(axes.shape).reshape(2, -1)
-    model = pa.table(
-        {
-            "position": position,
-            "component": (component + 1).astype(np.int32),
-            "loading": axes.ravel(),
-            "eigenvalue": shares[component] * total_squares / max(tested.design.n_rows - 1, 1),
-            "variance_share": shares[component],
-        }
-    )
-    edges = with_positions(tested.fits.select(*EDGE, "mean"), [], EDGE)
-    loadings = materialize(edges.join(tested.regression.spark.createDataFrame(model), "position"))
-    scores = (
-        tested.regression.observations()
-        .join(as_lookup(loadings, 80 * axes.size), list(EDGE))
-        .groupBy("subject_id", "component")
-        .agg(*named(score="sum(loading * (value - mean))"))
+
+    def project(features: pa.Array) -> pa.Array:
+        return to_arrow(to_numpy(features) @ axes.T)
+
+    component, position = np.indices(axes.shape, dtype=np.int32).reshape(2, -1)
+    statistics = {
+        "loading": axes.ravel(),
+        "eigenvalue": shares[component] * total_squares / (tested.design.n_rows - 1),
+        "variance_share": shares[component],
+    }
+    loadings = spark.createDataFrame(pa.table({"position": position, "component": component + 1, **statistics}))
+    scores = centred.select("subject_id", F.posexplode(F.arrow_udf(project, "array<double>")("features")))
+    return Components(
+        loadings.join(feature_positions(tested), "position").select("component", *EDGE, *statistics),
+        scores.selectExpr("subject_id", "pos + 1 AS component", "col AS score"),
     )
-    return Components(loadings.select("component", *EDGE, "loading", "eigenvalue", "variance_share"), scores)

@@ -1,44 +1,37 @@
-"""Connectomes as feature vectors for Spark ML."""
+"""Connectomes as one feature vector per subject."""
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from edgewise.errors import TooLargeError
 from edgewise.functions.sql import named
+from edgewise.functions.triangle import EDGE
+from edgewise.operators.ranking import with_positions
 from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import materialize
 
 N_FOLDS = 5
 FOLD = f"int(pmod(subject_id, {N_FOLDS}))"
 
-# Spark ML sends a model, which has a weight per edge, to every task.
-MAX_FEATURES = 10_000_000
-_CELLS_PER_PARTITION = 1_000_000
+# Learning sends the model to every task, so the number of its weights is bounded.
+MAX_MODEL_WEIGHTS = 20_000_000
 
 
-@contextmanager
-def feature_vectors(tested: TestedEdges, cells: DataFrame, value: str, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """``subject_id``, ``keep`` and the ``features`` of each subject's ``cells``, cached while in use.
-
-    Features are in order of (``roi_i``, ``roi_j``). Rows are placed and ordered by id alone, so that
-    seeded algorithms give the same result however the input was partitioned.
-    """
-    if tested.n_edges > MAX_FEATURES:
-        raise TooLargeError(f"more than {MAX_FEATURES:,} edges as features")
+def feature_arrays(tested: TestedEdges, cells: DataFrame, value: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``subject_id``, ``keep`` and each subject's ``cells`` as an array ``features``, stored for many passes."""
+    if tested.n_edges > MAX_MODEL_WEIGHTS:
+        raise TooLargeError(f"more than {MAX_MODEL_WEIGHTS:,} edges as features")
     in_order = f"sort_array(collect_list(struct(roi_i, roi_j, {value} AS feature))).feature"
-    n_partitions = max(1, math.ceil(tested.design.n_rows * tested.n_edges / _CELLS_PER_PARTITION))
-    vectors = materialize(
-        cells.groupBy("subject_id", *keep)
-        .agg(*named(features=in_order))
-        .repartition(min(n_partitions, max(1, tested.design.n_rows), 100_000), "subject_id")
-        .sortWithinPartitions("subject_id")
-    )
-    cached = vectors.withColumn("features", array_to_vector("features")).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return materialize(cells.groupBy("subject_id", *keep).agg(*named(features=in_order)))
+
+
+def as_ml_vectors(arrays: DataFrame) -> DataFrame:
+    """The same rows with ``features`` in Spark ML's vector type."""
+    return arrays.withColumn("features", array_to_vector("features"))
+
+
+def feature_positions(tested: TestedEdges) -> DataFrame:
+    """Which edge each ``position`` of the feature vectors holds."""
+    return with_positions(tested.fits.select(*EDGE), [], EDGE).select("position", *EDGE)

@@ -12,8 +12,8 @@ from edgewise.operators.design import Covariate, Design, Encoding
 from edgewise.operators.least_squares import COEFFICIENTS, fit_edges
 from edgewise.operators.measurements import keep_measured, measured_edges
 from edgewise.operators.regression import Regression, design_for
-from edgewise.runtime import as_lookup, materialize
-from edgewise.sinks.tables import report_table, write_tables
+from edgewise.runtime import as_lookup, constant_table, materialize
+from edgewise.sinks.tables import write_tables
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class NormativeModel:
         """Store the model, and return it as stored."""
         spark = self.edges.sparkSession
         description = {"terms": self.encoding.terms, "covariates": self.encoding.to_json()}
-        encoding = report_table(spark, [description], "terms array<string>, covariates string")
+        encoding = constant_table(spark, [description], "terms array<string>, covariates string")
         edges, _ = write_tables(spark, folder, edges=self.edges, encoding=encoding)
         return NormativeModel(self.encoding, edges)
 

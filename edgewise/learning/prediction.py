@@ -16,15 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.sql import named, over_earlier
-from edgewise.learning.features import FOLD, N_FOLDS, feature_vectors
+from edgewise.learning.features import FOLD, N_FOLDS, as_ml_vectors, feature_arrays
 from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import concurrently, materialize
 
 # Prior variance of a subject's log odds of being a patient, over all edges together.
-LOG_ODDS_VARIANCE = 1.0
+LOG_ODDS_VARIANCE = 3.0
 # Prior share of the variance in age that all edges together explain.
 AGE_SHARE_EXPLAINED = 0.7
 
+# From the examples, their number and their labels' standard deviation to a model, if one can be learned.
+Trainer = Callable[[DataFrame, int, float | None], Model | None]
+
 
 @dataclass(frozen=True)
 class CrossValidation:
@@ -36,29 +39,33 @@ class CrossValidation:
 
 
 def _predict_held_out(
-    tested: TestedEdges, train: Callable[[DataFrame], Model | None], label: str, prediction: Column
+    tested: TestedEdges, label: str, learn_from: str, train: Trainer, prediction: Column
 ) -> tuple[DataFrame, Model | None]:
-    """``subject_id, fold, is_case, label, predicted``, and the model of the whole sample."""
+    """``subject_id, fold, is_case, label, predicted``, and the model of all folds together."""
     if tested.n_edges:
         cells = tested.observations()
     else:
-        # One constant feature leaves the intercept, so predictions fall back on the training mean.
+        # Spark ML needs a feature, and a constant one teaches it nothing.
         cells = tested.design.rows.selectExpr("*", "0 AS roi_i", "0 AS roi_j", "0d AS value")
-    labelled = cells.selectExpr("*", f"{label} AS label")
-    with feature_vectors(tested, labelled, "value", keep=["is_case", "label"]) as vectors:
-        subjects = vectors.selectExpr("*", f"{FOLD} AS fold")
-        training_sets = [subjects.where(f"fold != {fold}") for fold in range(N_FOLDS)]
-        *fold_models, model = concurrently(
-            vectors.sparkSession, *(partial(train, rows) for rows in [*training_sets, subjects])
-        )
+    keys = ["subject_id", "fold", "is_case", "label"]
+    labelled = cells.select("*", *named(fold=FOLD, label=label))
+    subjects = as_ml_vectors(feature_arrays(tested, labelled, "value", keep=keys[1:]))
+    examples = subjects.where(learn_from)
+
+    # No subject is in the fold after the last, so leaving that one out trains on everyone.
+    left_out = range(N_FOLDS + 1)
+    labels = [f"IF(fold = {fold}, NULL, label)" for fold in left_out]
+    profiles = examples.selectExpr(*(f"struct(count({each}), stddev_pop({each}))" for each in labels)).first()
+    trainings = [partial(train, examples.where(f"fold != {fold}"), *profiles[fold]) for fold in left_out]
+    *fold_models, model = concurrently(subjects.sparkSession, *trainings)
 
-        def held_out(fold: int, fold_model: Model | None) -> DataFrame:
-            rows, keys = subjects.where(f"fold = {fold}"), ["subject_id", "fold", "is_case", "label"]
-            if fold_model is None:
-                return rows.selectExpr(*keys, "double(NULL) AS predicted")
-            return fold_model.transform(rows).select(*keys, prediction.alias("predicted"))
+    def held_out(fold: int, fold_model: Model | None) -> DataFrame:
+        rows = subjects.where(f"fold = {fold}")
+        if fold_model is None:
+            return rows.selectExpr(*keys, "double(NULL) AS predicted")
+        return fold_model.transform(rows).select(*keys, prediction.alias("predicted"))
 
-        return materialize(reduce(DataFrame.union, map(held_out, range(N_FOLDS), fold_models))), model
+    return materialize(reduce(DataFrame.union, map(held_out, range(N_FOLDS), fold_models))), model
 
 
 def _classification_performance(predictions: DataFrame) -> DataFrame:
@@ -87,14 +94,15 @@ def _classification_performance(predictions: DataFrame) -> DataFrame:
 def classify_diagnosis(tested: TestedEdges) -> CrossValidation:
     """Each subject's ``probability`` of being a case, by logistic regression on the other folds."""
 
-    def train(subjects: DataFrame) -> Model | None:
-        n_cases, n_subjects = subjects.selectExpr("count_if(is_case)", "count(*)").first()
-        if not 0 < n_cases < n_subjects:
+    def train(examples: DataFrame, n_examples: int, label_sd: float | None) -> Model | None:
+        if not label_sd:
             return None
-        penalty = tested.n_edges / (LOG_ODDS_VARIANCE * n_subjects)
-        return LogisticRegression(regParam=penalty, maxIter=200, tol=1e-5).fit(subjects)
+        penalty = tested.n_edges / (LOG_ODDS_VARIANCE * n_examples)
+        # Without edges the odds stay even: the other folds' share of cases runs against a fold's own.
+        learner = LogisticRegression(regParam=penalty, fitIntercept=tested.n_edges > 0, maxIter=200, tol=1e-4)
+        return learner.fit(examples)
 
-    scored, model = _predict_held_out(tested, train, "double(is_case)", vector_to_array("probability")[1])
+    scored, model = _predict_held_out(tested, "double(is_case)", "true", train, vector_to_array("probability")[1])
     predictions = scored.selectExpr("subject_id", "fold", "is_case", "predicted AS probability")
     return CrossValidation(predictions, _classification_performance(predictions), model)
 
@@ -102,16 +110,14 @@ def classify_diagnosis(tested: TestedEdges) -> CrossValidation:
 def predict_age(tested: TestedEdges) -> CrossValidation:
     """Each subject's ``predicted_age`` and ``age_gap``, by ridge regression on the other folds' controls."""
 
-    def train(subjects: DataFrame) -> Model | None:
-        controls = subjects.where("NOT is_case")
-        n_controls, age_sd = controls.selectExpr("count(*)", "stddev_pop(label)").first()
+    def train(controls: DataFrame, n_controls: int, age_sd: float | None) -> Model | None:
         if n_controls == 0:
             return None
         penalty = max(tested.n_edges, 1) * (1 - AGE_SHARE_EXPLAINED) / AGE_SHARE_EXPLAINED
         # Spark ML averages the loss over subjects and divides the penalty by the label's spread.
         return LinearRegression(regParam=penalty * age_sd / n_controls, maxIter=200).fit(controls)
 
-    scored, model = _predict_held_out(tested, train, "double(age)", F.col("prediction"))
+    scored, model = _predict_held_out(tested, "double(age)", "NOT is_case", train, F.col("prediction"))
     predictions = scored.selectExpr(
         "subject_id", "fold", "is_case", "label AS age", "predicted AS predicted_age", "predicted - label AS age_gap"
     )

@@ -1,18 +1,17 @@
 """Subtypes of patients: k-means on what the model's terms leave unexplained in their connectomes."""
 
 from dataclasses import dataclass
-from functools import partial
-from operator import itemgetter
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from edgewise.errors import StudyFailedError
 from edgewise.functions.sql import literal_array, named
 from edgewise.functions.triangle import EDGE
-from edgewise.learning.features import feature_vectors
+from edgewise.learning import kmeans
+from edgewise.learning.features import MAX_MODEL_WEIGHTS, feature_arrays, feature_positions
 from edgewise.operators.regression import TestedEdges
-from edgewise.runtime import as_lookup, collect_at_most, concurrently, materialize
+from edgewise.runtime import collect_at_most, constant_table, materialize
 
 
 @dataclass(frozen=True)
@@ -23,40 +22,28 @@ class Subtypes:
     means: DataFrame
 
 
-def _best_clustering(vectors: DataFrame, n_clusters: int, n_starts: int, seed: int) -> KMeansModel:
-    def run_to_convergence(start: int) -> tuple[float, int, KMeansModel] | None:
-        model = KMeans(k=n_clusters, seed=seed + start, tol=0.0, maxIter=1000, predictionCol="cluster").fit(vectors)
-        summary = model.summary
-        # Costs are compared to nine digits, so that rounding cannot choose between equal solutions.
-        return (float(f"{summary.trainingCost:.9g}"), start, model) if all(summary.clusterSizes) else None
+def find_subtypes(tested: TestedEdges, n_subtypes: int = 3, n_starts: int = 64, seed: int = 0) -> Subtypes:
+    """The best of many k-means runs, with subtypes numbered from 1 by their smallest ``subject_id``.
 
-    runs = concurrently(vectors.sparkSession, *(partial(run_to_convergence, start) for start in range(n_starts)))
-    if not any(runs):
-        raise StudyFailedError(f"none of {n_starts} starts gave {n_clusters} subtypes; allow more starts")
-    return min(filter(None, runs))[-1]
-
-
-def find_subtypes(tested: TestedEdges, n_subtypes: int = 3, n_starts: int = 6, seed: int = 0) -> Subtypes:
-    """The best of several converged k-means runs, numbered from 1 by their smallest ``subject_id``.
-
-    Both tables are empty if there are fewer distinct patients than subtypes.
+    Very large atlases get fewer starts, so that all centres together stay a bounded model. Both
+    tables are empty if there are fewer distinct patients than subtypes.
     """
-    residuals = tested.residuals().where("is_case").select("subject_id", *EDGE, "residual")
-    with feature_vectors(tested, residuals, "residual") as vectors:
-        if len(vectors.selectExpr("xxhash64(features)").distinct().take(n_subtypes)) < n_subtypes:
-            clustered = vectors.selectExpr("subject_id", "0 AS cluster").where("false")
-        else:
-            clustered = _best_clustering(vectors, n_subtypes, n_starts, seed).transform(vectors)
-        clusters = materialize(clustered.select("subject_id", "cluster"))
-
-    firsts = collect_at_most(clusters.groupBy("cluster").min("subject_id"), n_subtypes, "subtypes")
-    in_order = literal_array((cluster for cluster, _ in sorted(firsts, key=itemgetter(1))), "int")
-    members = clusters.selectExpr("subject_id", f"int(array_position({in_order}, cluster)) AS subtype")
-    cells = residuals.join(as_lookup(members, 24 * tested.design.n_rows), "subject_id")
-    means = materialize(cells.groupBy("subtype", *EDGE).agg(*named(mean="avg(residual)")))
-    patients = (
-        cells.join(as_lookup(means, 40 * n_subtypes * tested.n_edges), ["subtype", *EDGE])
-        .groupBy("subject_id", "subtype")
-        .agg(*named(distance="sqrt(sum(pow(residual - mean, 2)))"))
+    spark = tested.regression.spark
+    vectors = feature_arrays(tested, tested.residuals().where("is_case"), "residual")
+    affordable = max(1, MAX_MODEL_WEIGHTS // max(1, n_subtypes * tested.n_edges))
+    found = kmeans.cluster(vectors, tested.n_edges, n_subtypes, min(n_starts, affordable), seed)
+    if found is None:
+        return Subtypes(
+            constant_table(spark, [], "subject_id bigint, subtype int, distance double"),
+            constant_table(spark, [], "subtype int, roi_i int, roi_j int, mean double"),
+        )
+    members, centres = materialize(found[0]), found[1]
+    firsts = members.groupBy("cluster").agg(*named(first="min(subject_id)")).select("first", "cluster")
+    order = [cluster for _, cluster in sorted(collect_at_most(firsts, n_subtypes, "subtypes"))]
+    number = f"int(array_position({literal_array(order, 'bigint')}, cluster)) AS subtype"
+    subtype, position = np.indices(centres[order].shape, dtype=np.int32).reshape(2, -1)
+    means = pa.table({"subtype": subtype + 1, "position": position, "mean": centres[order].ravel()})
+    return Subtypes(
+        members.selectExpr("subject_id", number, "distance"),
+        spark.createDataFrame(means).join(feature_positions(tested), "position").select("subtype", *EDGE, "mean"),
     )
-    return Subtypes(patients, means)

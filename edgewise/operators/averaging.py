@@ -15,9 +15,9 @@ STRIP_WIDTH = 16
 
 def sum_strips(matrices: DataFrame) -> DataFrame:
     """Per strategy, atlas, subject and strip: ``first_edge``, ``n_runs``, and ``sums`` of the cells present."""
-    strips = matrices.where("array_size(edges) > 0").selectExpr(
-        *CONNECTOME, "edges", f"explode(sequence(0, size(edges) - 1, {STRIP_WIDTH})) AS first_edge"
-    )
+    # A filter on the edges would be pushed below their parsing, and parse every file twice.
+    starts = f"IF(array_size(edges) > 0, sequence(0, size(edges) - 1, {STRIP_WIDTH}), NULL)"
+    strips = matrices.selectExpr(*CONNECTOME, "edges", f"explode({starts}) AS first_edge")
     cells = [f"get(edges, first_edge + {offset})" for offset in range(STRIP_WIDTH)]
     sums = ", ".join(f"struct(sum({cell}) AS total, count({cell}) AS n_values)" for cell in cells)
     return strips.groupBy(*CONNECTOME, "first_edge").agg(

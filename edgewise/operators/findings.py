@@ -1,16 +1,23 @@
 """Statistics sent in by many studies, turned into corrected, labelled findings."""
 
+from collections.abc import Sequence
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 
+from edgewise.functions.distributions import binomial_tail, chi_square_tail, normal_score
 from edgewise.functions.numeric import finite
-from edgewise.functions.sql import named, over
-from edgewise.functions.triangle import count_edges
+from edgewise.functions.sql import is_in, literal, named, over
+from edgewise.functions.triangle import EDGE, count_edges
 from edgewise.operators.fdr import add_qvalues, is_significant
+from edgewise.operators.networks import NETWORK_PAIR, assign_network_pairs
+from edgewise.operators.ranking import exact_median
 from edgewise.operators.squares import both_directions
-from edgewise.runtime import as_lookup, materialize
+from edgewise.runtime import as_lookup, collect_at_most, materialize
 from edgewise.sources.atlas import Atlases
 
 FAMILY = ("study_id", "atlas")
+PLACEABLE = ("complete", "incomplete")
 
 
 def clean_tests(edge_tests: DataFrame) -> DataFrame:
@@ -35,19 +42,19 @@ class Submissions:
                           WHEN count(*) < {n_edges} THEN 'incomplete'
                           ELSE 'complete' END"""
         self.families = materialize(edge_tests.groupBy(*FAMILY).agg(*named(n_rows="count(*)", status=status)))
-        self.n_families, self.largest_family = self.families.selectExpr(
-            "count(*)", "coalesce(max(n_rows), 0)"
-        ).first()
+        by_status = self.families.groupBy("status").agg(*named(n_families="count(*)", largest="max(n_rows)"))
+        self._by_status = collect_at_most(by_status, 4, "statuses")
+        self.largest_family = max((row.largest for row in self._by_status if row.status in PLACEABLE), default=0)
 
-    def corrected(self, statuses: tuple[str, ...] = ("complete", "incomplete")) -> DataFrame:
+    def corrected(self, statuses: Sequence[str] = PLACEABLE) -> DataFrame:
         """The tests of the families with those statuses, with ``roi_i``, ``roi_j`` and ``qval``."""
-        chosen = self.families.where(self.families["status"].isin(*statuses))
-        tests = self.tests.join(as_lookup(chosen, 64 * self.n_families), list(FAMILY), "semi")
+        n_left_out = sum(row.n_families for row in self._by_status if row.status not in statuses)
+        tests = self.tests.join(as_lookup(self.left_out(statuses), 64 * n_left_out), list(FAMILY), "anti")
         return self.atlases.locate(add_qvalues(tests, ["edge_index"], FAMILY, largest_family=self.largest_family))
 
-    def left_out(self, statuses: tuple[str, ...] = ("complete", "incomplete")) -> DataFrame:
+    def left_out(self, statuses: Sequence[str] = PLACEABLE) -> DataFrame:
         """The other families, each with its ``reason``."""
-        return self.families.where(~self.families["status"].isin(*statuses)).withColumnRenamed("status", "reason")
+        return self.families.where(f"NOT {is_in('status', statuses)}").withColumnRenamed("status", "reason")
 
 
 def strongest_edges(corrected: DataFrame, n_places: int) -> DataFrame:
@@ -73,3 +80,49 @@ def roll_up_to_regions(corrected: DataFrame) -> DataFrame:
     """Per family and region, the findings among the edges that touch it."""
     effect = "avg(abs(stand_betas)) FILTER (WHERE pvals IS NOT NULL)"
     return both_directions(corrected).groupBy(*FAMILY, "roi").agg(*named(**direction_counts(), mean_abs_effect=effect))
+
+
+def count_by_network_pair(corrected: DataFrame, atlases: Atlases) -> DataFrame:
+    """Per family and pair of networks: its findings against those ``expected`` at the family's own rate.
+
+    The binomial ``pvals`` treat edges as independent, so they rank pairs rather than prove anything.
+    """
+    pairs = (
+        assign_network_pairs(corrected.where("pvals IS NOT NULL"), atlases)
+        .groupBy(*FAMILY, *NETWORK_PAIR)
+        .agg(*named(n_tested="count(*)", n_significant=f"count_if({is_significant()})"))
+    )
+    rated = pairs.selectExpr("*", f"sum(n_significant) {over(FAMILY)} / sum(n_tested) {over(FAMILY)} AS rate")
+    return rated.select(
+        *pairs.columns,
+        *named(
+            expected="rate * n_tested",
+            enrichment="try_divide(n_significant, expected)",
+            pvals=binomial_tail("n_significant", "n_tested", "rate"),
+        ),
+    )
+
+
+def measure_inflation(tests: DataFrame) -> DataFrame:
+    """Per family with p-values: the genomic control factor (Devlin and Roeder, 1999) and Storey's null share."""
+    counts = tests.groupBy(*FAMILY).agg(*named(n_tests="count(pvals)", n_upper="count_if(pvals > 0.5)"))
+    return counts.join(exact_median(tests, "pvals", ["edge_index"], by=FAMILY), list(FAMILY)).select(
+        *FAMILY,
+        "n_tests",
+        *named(
+            median_p="median",
+            inflation=f"pow({normal_score('median')} / {literal(NormalDist().inv_cdf(0.75))}, 2)",
+            null_share="least(2 * n_upper / n_tests, 1d)",
+        ),
+    )
+
+
+def combine_studies(corrected: DataFrame) -> DataFrame:
+    """Per atlas and edge: the studies' findings in either direction, mean effect, and Fisher's combined p-value."""
+    fisher = "-2 * sum(ln(greatest(pvals, 1e-300)))"
+    combined = (
+        corrected.where("pvals IS NOT NULL")
+        .groupBy("atlas", "edge_index", *EDGE)
+        .agg(*named(**direction_counts(), mean_effect="avg(stand_betas)", fisher=fisher))
+    )
+    return combined.selectExpr("* EXCEPT (fisher)", f"{chi_square_tail('fisher', '2 * n_tested')} AS pvals")

@@ -103,3 +103,23 @@ def eigenvector_centrality(values: DataFrame, edges: DataFrame) -> DataFrame:
 
     scores = score_regions(values, ["subject_id"], "coalesce(value, 0d)", leading_eigenvector)
     return scores.withColumnRenamed("score", "centrality")
+
+
+def _weighted_clustering(roi_i: np.ndarray, roi_j: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    regions = np.union1d(roi_i, roi_j)
+    graph = weight_matrix(regions, roi_i, roi_j, weights)
+    closed = (graph @ graph * graph).sum(axis=1)
+    possible = np.square(graph.sum(axis=1)) - np.square(graph).sum(axis=1)
+    return regions, np.divide(closed, possible, out=np.zeros(len(regions)), where=possible > 0)
+
+
+def region_measures(values: DataFrame) -> DataFrame:
+    """Two graph measures per subject and region, on the positive correlations: ``measure`` and its ``value``.
+
+    ``strength`` is the mean weight of the region's measured edges. ``clustering`` is how strongly its
+    neighbours are connected to each other (Zhang and Horvath, 2005).
+    """
+    weights = values.where("value IS NOT NULL").selectExpr("* EXCEPT (value)", "greatest(value, 0d) AS weight")
+    strength = both_directions(weights).groupBy("subject_id", "roi").agg(*named(value="avg(weight)"))
+    clustering = score_regions(weights, ["subject_id"], "weight", _weighted_clustering)
+    return strength.selectExpr("*", "'strength' AS measure").union(clustering.selectExpr("*", "'clustering'"))

@@ -53,6 +53,12 @@ def keep_groups(subjects: DataFrame, group: str, levels: Sequence[str] = ()) ->
     return subjects.where(is_in(value, map(str, levels)) if levels else f"{value} IS NOT NULL")
 
 
+def flag_groups(subjects: DataFrame, group: str, levels: Sequence[str]) -> DataFrame:
+    """``keep_groups``, with a column ``is_<level>`` for each requested level."""
+    flags = {f"is_{level}": f"string({identifier(group)}) = {literal(str(level))}" for level in levels}
+    return keep_groups(subjects, group, levels).select("*", *named(**flags))
+
+
 def list_levels(subjects: DataFrame, group: str) -> list[str]:
     """The levels of a group column that each get a study of their own, such as diagnoses or sites."""
     levels = keep_groups(subjects, group).select(group).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from edgewise.functions.distributions import f_tail, t_two_sided
 from edgewise.functions.gram import factorize, sum_gram
 from edgewise.functions.numeric import is_constant, matrix_times, sum_of_squares, transpose_times
-from edgewise.functions.sql import named
+from edgewise.functions.sql import literal_array, named
 from edgewise.operators.moments import Moments, cross_product_array, moment_aggregates
 from edgewise.runtime import attach
 
@@ -30,7 +30,7 @@ def solve_designs(terms: DataFrame, width: int, family: Sequence[str] = ()) -> D
     """Each family's ``n_subjects``, ``n_controls``, ``whitener``, ``rank`` and ``estimable`` terms."""
     gram = f"sort_array(collect_list(struct(term, {cross_product_array(width)} AS line))).line"
     designs = terms.groupBy(*family).agg(*named(n_subjects="max(n)", n_controls="max(control_n)", gram=gram))
-    solved = designs.where("n_subjects > 0").select("*", factorize("gram", width))
+    solved = designs.where("n_subjects > 0").select("*", factorize("gram"))
     return solved.select(*family, "n_subjects", "n_controls", "factors.*")
 
 
@@ -52,7 +52,7 @@ def fit_available(
         .groupBy(*edge)
         .agg(*named(gram=sum_gram("x", width), **moment_aggregates(width)))
     )
-    solved = moments.select("*", factorize("gram", width)).selectExpr(
+    solved = moments.select("*", factorize("gram")).selectExpr(
         "* EXCEPT (gram, factors)", "factors.*", "n AS n_subjects", "control_n AS n_controls"
     )
     return _statistics(solved if expected is None else expected.join(solved, list(edge), "left"), width)
@@ -113,3 +113,21 @@ def joint_test(fits: DataFrame, n_terms: int) -> DataFrame:
             pvals=f_tail("f_stat", "df_groups", "df"),
         ),
     )
+
+
+def coefficient_table(fits: DataFrame, terms: Sequence[str], edge: Sequence[str]) -> DataFrame:
+    """Each testable edge's ``estimate``, ``std_error`` and ``pvals`` for every estimable term but the intercept."""
+    squared = "transform(whitener, line -> transform(line, cell -> cell * cell))"
+    columns = named(
+        term=literal_array(terms),
+        estimate=COEFFICIENTS,
+        variance=transpose_times(squared, f"array_repeat(sse / df, {len(terms)})"),
+    )
+    rows = (
+        fits.where("t_stat IS NOT NULL")
+        .select(*edge, "df", "estimable", *columns)
+        .selectExpr(*edge, "df", "inline(arrays_zip(term, estimable, estimate, variance))")
+        .where("estimable AND term != 'intercept'")
+    )
+    inference = named(std_error="sqrt(variance)", pvals=t_two_sided("try_divide(estimate, std_error)", "df"))
+    return rows.select(*edge, "term", "estimate", *inference)

@@ -10,23 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.sql import named, over, over_earlier
-from edgewise.runtime import as_lookup, materialize
+from edgewise.runtime import materialize
 
 # The largest group that is sorted by a single task.
 MAX_GROUP_ROWS = 50_000
+# With more large groups than this, sorting them out is not worth it and all groups are sliced.
+MAX_LISTED_GROUPS = 10_000
 
 Route = Callable[[DataFrame], DataFrame]
 
 
 def route_by_size(rows: DataFrame, by: Sequence[str], small: Route, large: Route) -> DataFrame:
     """Measure the groups, whose keys must not be null, and send each down the route for its size."""
-    oversized = rows.groupBy(*by).count().where(f"count > {MAX_GROUP_ROWS}")
-    n_oversized = oversized.count()
-    if n_oversized == 0:
+    sizes = rows.groupBy(*by).count()
+    oversized = sizes.where(f"count > {MAX_GROUP_ROWS}").limit(MAX_LISTED_GROUPS + 1).toArrow()
+    if len(oversized) == 0:
         return small(rows)
-    if not by:
+    if not by or len(oversized) > MAX_LISTED_GROUPS:
         return large(rows)
-    keys = as_lookup(materialize(oversized.select(*by)), 128 * n_oversized)
+    keys = F.broadcast(rows.sparkSession.createDataFrame(oversized))
     return small(rows.join(keys, list(by), "anti")).unionByName(large(rows.join(keys, list(by), "semi")))
 
 

@@ -1,11 +1,14 @@
 """Comparing denoising strategies by their findings and by the head motion they leave behind."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from edgewise.functions.arrays import to_numpy
 from edgewise.functions.numeric import pearson
-from edgewise.functions.sql import literal, literal_array, named
+from edgewise.functions.sql import literal_array, named
 from edgewise.operators.fdr import is_significant
 from edgewise.operators.findings import direction_counts
 from edgewise.operators.ranking import exact_median
@@ -13,36 +16,64 @@ from edgewise.runtime import materialize
 from edgewise.sources.atlas import Atlases
 
 
+def _agreement_sums(effects: np.ndarray, found: np.ndarray) -> dict[str, np.ndarray]:
+    """From (edge, strategy) arrays, NaN where untested, to (strategy, strategy) totals over shared edges."""
+    tested = ~np.isnan(effects)
+    shared, values, hits = tested.astype(float), np.nan_to_num(effects), np.nan_to_num(found)
+    one_sided = {
+        "sum": values.T @ shared,
+        "squares": np.square(values).T @ shared,
+        "n": hits.T @ shared,
+        "low": np.array([np.nanmin(effects[rows], axis=0, initial=np.inf) for rows in tested.T]).T,
+        "high": np.array([np.nanmax(effects[rows], axis=0, initial=-np.inf) for rows in tested.T]).T,
+    }
+    return (
+        {"n_edges": shared.T @ shared, "products": values.T @ values, "n_both": hits.T @ hits}
+        | {f"{name}_a": totals for name, totals in one_sided.items()}
+        | {f"{name}_b": totals.T for name, totals in one_sided.items()}
+    )
+
+
 def pairwise_agreement(sweep: DataFrame, strategies: Sequence[str]) -> DataFrame:
     """For each two of ``strategies``: correlation of effects and overlap of findings on shared edges.
 
-    This is a correlation matrix over a table with one column per strategy, summed edge by edge.
+    With one column per strategy, all the sums are matrix products over batches of edges, so the sweep
+    is never joined to itself.
     """
-    names = sorted(strategies)
+    names = literal_array(sorted(strategies))
+    a, b = np.triu_indices(len(strategies), k=1)
+    columns = list(_agreement_sums(np.zeros((1, 1)), np.zeros((1, 1))))
 
-    def pivoted(value: str, element_type: str) -> str:
-        columns = (f"max({value}) FILTER (WHERE strategy = {literal(name)} AND pvals IS NOT NULL)" for name in names)
-        return f"CAST(array({', '.join(columns)}) AS array<{element_type}>)"
+    def batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            totals = _agreement_sums(to_numpy(batch["effects"]), to_numpy(batch["found"]))
+            yield pa.record_batch({"a": a, "b": b} | {column: totals[column][a, b] for column in columns})
 
-    wide = sweep.groupBy("edge_index").agg(
-        *named(effects=pivoted("stand_betas", "double"), found=pivoted(is_significant(), "boolean"))
-    )
-    listed = literal_array(names)
-    cells = (
-        wide.selectExpr("*", f"posexplode({listed}) AS (a, strategy_a)")
-        .selectExpr("*", f"posexplode({listed}) AS (b, strategy_b)")
-        .where("a < b")
+    def per_strategy(field: str) -> str:
+        return f"transform({names}, name -> tests[name].{field})"
+
+    test = f"struct(stand_betas AS effect, double({is_significant()}) AS found)"
+    tests = f"map_from_entries(collect_list(struct(strategy, {test})))"
+    wide = sweep.where("pvals IS NOT NULL").groupBy("edge_index").agg(*named(tests=tests))
+    merge = {"low": "min", "high": "max"}
+    pairs = (
+        wide.select(*named(effects=per_strategy("effect"), found=per_strategy("found")))
+        .mapInArrow(batch_totals, ", ".join(["a bigint", "b bigint", *(f"{column} double" for column in columns)]))
+        .groupBy("a", "b")
+        .agg(*named(**{column: f"{merge.get(column[:-2], 'sum')}({column})" for column in columns}))
     )
-    pairs = cells.groupBy("strategy_a", "strategy_b").agg(
+    spreads = "(n_edges * squares_a - sum_a * sum_a) * (n_edges * squares_b - sum_b * sum_b)"
+    return pairs.select(
         *named(
-            n_edges="count(found[a], found[b])",
-            effect_r=pearson("effects[a]", "effects[b]", min_pairs=2),
-            n_a="count_if(found[a] AND found[b] IS NOT NULL)",
-            n_b="count_if(found[b] AND found[a] IS NOT NULL)",
-            n_both="count_if(found[a] AND found[b])",
+            strategy_a=f"{names}[int(a)]",
+            strategy_b=f"{names}[int(b)]",
+            n_edges="bigint(n_edges)",
+            effect_r=f"""CASE WHEN low_a < high_a AND low_b < high_b
+                         THEN try_divide(n_edges * products - sum_a * sum_b, sqrt({spreads})) END""",
+            **{count: f"bigint({count})" for count in ("n_a", "n_b", "n_both")},
+            dice="try_divide(2 * n_both, n_a + n_b)",
         )
     )
-    return pairs.selectExpr("*", "try_divide(2 * n_both, n_a + n_b) AS dice")
 
 
 def edge_consensus(sweep: DataFrame, edges: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from edgewise.operators.design import factor, numeric
 from edgewise.operators.groups import Comparison
 from edgewise.operators.quality import explain_coverage
 from edgewise.operators.studies import DEFAULT_STUDY, Study
-from edgewise.runtime import as_lookup, materialize, output_folder
-from edgewise.sinks.tables import report_table, write_tables
+from edgewise.runtime import as_lookup, constant_table, materialize, output_folder
+from edgewise.sinks.tables import write_tables
 from edgewise.sources.archive import DEFAULT_ATLAS, Archive, open_archive, scope_of
 from edgewise.sources.phenotype import REQUIRED_COLUMNS, sheet_text
 from edgewise.sources.runs import CONNECTOME
@@ -48,6 +48,13 @@ def update_averages(spark: SparkSession, source: str | Archive, output_dir: str
     return store.averages(since=before)
 
 
+def eligible_subjects(spark: SparkSession, source: str | Archive, limits: MotionLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Who could be analysed under every strategy and atlas in the archive, with their motion covariate."""
+    archive = open_archive(spark, source)
+    cohorts = select_cohort(archive.phenotype, gather_evidence(archive.motion(), archive.matrices()), limits)
+    return cohorts.select(*CONNECTOME, *REQUIRED_COLUMNS, "mean_fd", "n_matrices")
+
+
 def _screen_every_strategy(archive: Archive, atlas: str) -> DataFrame:
     scope = scope_of(archive.strategies, atlas)
     evidence = gather_evidence(archive.motion(scope), archive.matrices(scope))
@@ -96,7 +103,7 @@ def build_cohort(
         cohort=members.select(*columns, *named(**other_columns)),
         edges=archive.atlases.locate(unpack_strips(strips)).select("subject", "edge_index", "roi_i", "roi_j", "value"),
         exclusions=screened.where("reason IS NOT NULL").select("subject", "participant_id", "reason"),
-        report=report_table(spark, [report], "status string, n_listed bigint, n_members bigint"),
+        report=constant_table(spark, [report], "status string, n_listed bigint, n_members bigint"),
     )
     return cohort.select(columns)
 

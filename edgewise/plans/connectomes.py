@@ -1,13 +1,16 @@
 """Describing a cohort's connectomes: reliability, outliers, normal ranges and network structure."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.learning.modules import find_consensus
-from edgewise.operators.graphs import eigenvector_centrality
+from edgewise.operators.graphs import eigenvector_centrality, region_measures
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, keep_groups
+from edgewise.operators.least_squares import EFFECT_COLUMNS, fit_available
 from edgewise.operators.measurements import measured_edges, subject_means
 from edgewise.operators.quality import chart_centiles, flag_outlier_runs, intraclass_correlation
-from edgewise.plans.biobank import Biobank
+from edgewise.plans.biobank import Biobank, corrected
 from edgewise.runtime import as_lookup, materialize
 from edgewise.sources.tables import read_table
 
@@ -34,6 +37,14 @@ def region_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return eigenvector_centrality(subject_means(measurements), measured_edges(measurements))
 
 
+def graph_measures_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
+    """Group differences in each region's strength and clustering, corrected within each measure."""
+    regression = Biobank.read(spark, data_dir).compare(comparison)
+    regional = replace(regression, values=region_measures(regression.values), edge=("measure", "roi"))
+    fits = fit_available(regional.observations(), regional.design.width, regional.edge)
+    return corrected(fits, "n_subjects", *EFFECT_COLUMNS, family=["measure"], edge=["roi"])
+
+
 def consensus_modules(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Brain networks that are stable across subjects, found separately for patients and for controls."""
     bank = Biobank.read(spark, data_dir)

@@ -1,5 +1,6 @@
 """Correcting, labelling, ranking and exporting the per-edge statistics that many studies sent in."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.fdr import add_qvalues, add_qvalues_in_slices, find_cutoffs, is_significant
-from edgewise.operators.findings import FAMILY, Submissions, clean_tests, roll_up_to_regions, strongest_edges
+from edgewise.operators.findings import (
+    FAMILY,
+    Submissions,
+    clean_tests,
+    combine_studies,
+    count_by_network_pair,
+    measure_inflation,
+    roll_up_to_regions,
+    strongest_edges,
+)
 from edgewise.operators.graphs import describe_components
+from edgewise.operators.squares import square_rows
 from edgewise.runtime import concurrently, materialize, output_folder
-from edgewise.sinks.result_files import STATISTICS, read_matrix_files, write_result_files
+from edgewise.sinks.result_files import (
+    STATISTICS,
+    read_edge_tables,
+    read_matrix_files,
+    write_edge_tables,
+    write_result_files,
+)
 from edgewise.sinks.tables import write_table, write_tables
 from edgewise.sources.atlas import Atlases
 from edgewise.sources.tables import read_table
@@ -40,23 +57,37 @@ def summarize_results(spark: SparkSession, data_dir: str, output_dir: str | None
     return edges
 
 
-def _export_complete_families(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    submissions, folder = _submissions(spark, data_dir), output_folder(spark, output_dir, "export")
-    results = materialize(submissions.corrected(("complete",)).select("*", *named(name=_FILE_NAME)))
-    concurrently(
-        spark,
-        partial(write_result_files, results, submissions.atlases, folder),
-        partial(write_table, submissions.left_out(("complete",)), f"{folder}/reports", "not_exported"),
-    )
-    return folder
+def _export(
+    spark: SparkSession, submissions: Submissions, folder: str, write: Callable[[DataFrame], None]
+) -> None:
+    """Write the families that have every edge of their atlas, and report the others."""
+    results = materialize(submissions.corrected(["complete"]).select("*", *named(name=_FILE_NAME)))
+    report = partial(write_table, submissions.left_out(["complete"]), f"{folder}/reports", "not_exported")
+    concurrently(spark, partial(write, results), report)
 
 
 def write_result_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each complete family as an edge table and four labelled matrices, and read the matrices back."""
-    cells = read_matrix_files(spark, _export_complete_families(spark, data_dir, output_dir), "study-*")
+    submissions, folder = _submissions(spark, data_dir), output_folder(spark, output_dir, "export")
+    _export(spark, submissions, folder, partial(write_result_files, atlases=submissions.atlases, output_dir=folder))
+    cells = read_matrix_files(spark, folder, "study-*")
     return cells.select(*named(**_FAMILY_OF_FILE), "row_roi", "col_roi", "row_label", "col_label", *STATISTICS)
 
 
+def write_edge_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export only each complete family's edge table, and read the tables back."""
+    folder = output_folder(spark, output_dir, "export")
+    _export(spark, _submissions(spark, data_dir), folder, partial(write_edge_tables, output_dir=folder))
+    return read_edge_tables(spark, folder, "study-*").select(*named(**_FAMILY_OF_FILE), "edge_index", *STATISTICS)
+
+
+def result_matrices(spark: SparkSession, data_dir: str, diagonal: float | None = 0.0) -> DataFrame:
+    """Each complete family's four symmetric matrices as a table: one labelled row of arrays per region."""
+    submissions = _submissions(spark, data_dir)
+    rows = square_rows(submissions.corrected(["complete"]), FAMILY, STATISTICS, diagonal)
+    return submissions.atlases.label_regions(rows).select(*FAMILY, "roi", "label", *STATISTICS)
+
+
 def fdr_across_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test's q-value within its own family, and among all studies' tests as one family."""
     tests = clean_tests(read_table(spark, data_dir, "edge_tests")).select(*FAMILY, "edge_index", "pvals")
@@ -90,3 +121,24 @@ def significant_components(spark: SparkSession, data_dir: str) -> DataFrame:
     submissions = _submissions(spark, data_dir)
     significant = materialize(submissions.corrected().where(is_significant()).select(*FAMILY, *EDGE))
     return describe_components(significant, FAMILY, submissions.largest_family)
+
+
+def network_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of brain networks that hold more of a family's findings than their size explains."""
+    submissions = _submissions(spark, data_dir)
+    return count_by_network_pair(submissions.corrected(), submissions.atlases)
+
+
+def pvalue_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each family's p-values as a whole depart from chance, which is how motion or site bias shows."""
+    return measure_inflation(clean_tests(read_table(spark, data_dir, "edge_tests")))
+
+
+def cross_study_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each edge's evidence combined over all the studies on its atlas, corrected within the atlas."""
+    submissions = _submissions(spark, data_dir)
+    combined = add_qvalues(materialize(combine_studies(submissions.corrected())), ["edge_index"], ["atlas"])
+    return submissions.atlases.label_edges(combined).select(
+        *("atlas", "edge_index", "label_i", "label_j"),
+        *("n_tested", "n_higher", "n_lower", "mean_effect", "pvals", "qval"),
+    )

@@ -4,16 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.functions.triangle import EDGE
 from edgewise.learning.components import principal_components
-from edgewise.learning.features import FOLD
+from edgewise.learning.features import FOLD, feature_positions
 from edgewise.learning.normative import NormativeModel
 from edgewise.learning.prediction import CrossValidation, classify_diagnosis, predict_age
 from edgewise.learning.risk import fold_weights, score_subjects
 from edgewise.learning.subtypes import find_subtypes
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, keep_groups
 from edgewise.operators.measurements import subject_means
-from edgewise.operators.ranking import with_positions
 from edgewise.operators.regression import TestedEdges
 from edgewise.plans.biobank import Biobank
 from edgewise.runtime import concurrently, materialize, output_folder
@@ -46,7 +44,7 @@ def edge_risk_score(
 def _publish(result: CrossValidation, tested: TestedEdges, folder: str) -> DataFrame:
     """Write each fold's ``performance``, the Spark ML ``model``, and which edge each of its ``features`` is."""
     spark = tested.regression.spark
-    features = with_positions(tested.fits.select(*EDGE), [], EDGE).select("position", *EDGE)
+    features = feature_positions(tested)
     writes = [partial(write_tables, spark, folder, performance=result.performance, features=features)]
     if result.model is not None:
         writes.append(partial(result.model.write().overwrite().save, f"{folder}/model"))

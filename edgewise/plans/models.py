@@ -12,23 +12,30 @@ from edgewise.functions.triangle import EDGE
 from edgewise.inference.imputation import N_IMPUTATIONS, imputed_effects
 from edgewise.inference.robust import huber_effects, sandwich_errors
 from edgewise.operators.design import CASE, Covariate, Encoding, design_cells, encode, factor, numeric
-from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.groups import (
     DEFAULT_COMPARISON,
     STANDARD_COVARIATES,
     Comparison,
     count_groups,
+    flag_groups,
     keep_groups,
     list_levels,
 )
-from edgewise.operators.least_squares import COEFFICIENTS, EFFECT_COLUMNS, fit_available, fit_edges, joint_test
+from edgewise.operators.least_squares import (
+    COEFFICIENTS,
+    EFFECT_COLUMNS,
+    coefficient_table,
+    fit_available,
+    fit_edges,
+    joint_test,
+)
 from edgewise.operators.measurements import FISHER_Z
 from edgewise.operators.networks import NETWORK_PAIR, average_over_networks
 from edgewise.operators.regression import Regression
 from edgewise.operators.scaling import control_scales, standardize
 from edgewise.plans.biobank import Biobank, corrected
-from edgewise.runtime import output_folder
-from edgewise.sinks.tables import report_table, write_table
+from edgewise.runtime import constant_table, output_folder
+from edgewise.sinks.tables import write_table
 from edgewise.sources.atlas import Atlases
 from edgewise.sources.tables import read_table
 
@@ -70,7 +77,7 @@ def case_control_glm(
         "n_controls": n_controls,
         "n_edges": n_edges,
     }
-    write_table(report_table(spark, [report], _REPORT_SCHEMA), folder, "report")
+    write_table(constant_table(spark, [report], _REPORT_SCHEMA), folder, "report")
     summary = f"{comparison.case} against {comparison.control}: {report}"
     if strict and report["status"] != "ok":
         raise StudyFailedError(summary)
@@ -83,6 +90,12 @@ def edge_betas(spark: SparkSession, data_dir: str, comparison: Comparison = GEND
     return Biobank.read(spark, data_dir).compare(comparison).fit().selectExpr(*EDGE, "effect AS betas")
 
 
+def edge_coefficients(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
+    """Each edge's whole regression table, which shows what age, motion and gender do to it as well."""
+    regression = Biobank.read(spark, data_dir).compare(comparison)
+    return coefficient_table(fit_edges(regression.moments()), regression.design.encoding.terms, EDGE)
+
+
 def group_availability(
     spark: SparkSession, data_dir: str, group: str = "diagnosis", requested: Sequence[str] = ("MOOD", "CTRL")
 ) -> DataFrame:
@@ -90,6 +103,20 @@ def group_availability(
     return count_groups(read_table(spark, data_dir, "bank_subjects"), group, requested)
 
 
+def select_groups(
+    spark: SparkSession, data_dir: str, group: str = "diagnosis", levels: Sequence[str] = ("MOOD", "PSYCH", "CTRL")
+) -> DataFrame:
+    """The subjects in any number of requested groups, each flagged with their membership."""
+    return flag_groups(read_table(spark, data_dir, "bank_subjects").select("subject_id", group), group, levels)
+
+
+def align_edges(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
+    """The sample's edge values beside their subject's covariates: the long table that other model fitters take."""
+    covariates = named(**{covariate.name: covariate.expression for covariate in comparison.covariates})
+    observations = Biobank.read(spark, data_dir).compare(comparison).observations()
+    return observations.where("value IS NOT NULL").select("subject_id", *EDGE, "is_case", *covariates, "value")
+
+
 def encode_design(spark: SparkSession, data_dir: str, comparison: Comparison = SITE_ADJUSTED) -> DataFrame:
     """A model's design matrix, cell by cell, with the one term under test marked."""
     sample = comparison.sample(read_table(spark, data_dir, "bank_subjects"))

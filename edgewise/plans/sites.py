@@ -13,6 +13,7 @@ from edgewise.inference.mixed import random_intercept_effects
 from edgewise.operators.design import Covariate, numeric
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, compare_covariates, list_levels
 from edgewise.operators.least_squares import EFFECT_COLUMNS, fit_edges
+from edgewise.operators.timeline import monthly_drift
 from edgewise.plans.biobank import Biobank, corrected
 from edgewise.runtime import materialize, output_folder
 from edgewise.sinks.tables import write_table, write_tables
@@ -33,6 +34,12 @@ def covariate_balance(
     return compare_covariates(comparison.members(read_table(spark, data_dir, "bank_subjects")), "site", covariates)
 
 
+def scanner_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each site's overall connectivity in a month departs from its history, as after a scanner upgrade."""
+    bank = Biobank.read(spark, data_dir)
+    return monthly_drift(bank.subjects, bank.measurements)
+
+
 def site_meta_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:

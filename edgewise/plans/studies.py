@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.errors import StudyFailedError
 from edgewise.operators.cohort import MotionLimits
 from edgewise.operators.studies import DEFAULT_STUDY, Outcome, Study, StudyBatch
-from edgewise.runtime import as_lookup, collect_at_most, concurrently, output_folder
+from edgewise.runtime import as_lookup, collect_at_most, concurrently, constant_table, output_folder
 from edgewise.sinks.result_files import STATISTICS, write_result_files
-from edgewise.sinks.tables import report_table, write_tables
+from edgewise.sinks.tables import write_tables
 from edgewise.sources.archive import Archive, open_archive
 from edgewise.sources.matrices import malformed_files
 from edgewise.sources.phenotype import REQUIRED_COLUMNS, require_columns
@@ -53,7 +53,7 @@ def _outcome_table(
         }
         for entry in entries
     )
-    return report_table(spark, rows, _OUTCOME_SCHEMA)
+    return constant_table(spark, rows, _OUTCOME_SCHEMA)
 
 
 def _run_and_publish(

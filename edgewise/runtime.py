@@ -4,7 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from urllib.parse import urlparse
@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from edgewise.errors import EdgewiseError, TooLargeError
+from edgewise.functions.sql import literal_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,6 +56,11 @@ def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return found
 
 
+def constant_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A table of the few facts that a job keeps in Python, such as each study's outcome. It may be empty."""
+    return spark.sql(f"SELECT {literal_rows(rows, schema)}")
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether ``n_bytes`` is within the session's own limit for broadcast joins."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -66,7 +66,9 @@ def _write_lines(lines: DataFrame, output_dir: str) -> None:
     """Write ``file, position, line`` rows as plain files. None appears under its name half written."""
     folder = Folder(lines.sparkSession, output_dir)
     with folder.staging() as staging:
-        ordered = lines.repartition("file").sortWithinPartitions("file", "position").drop("position")
+        # Opening a file costs more than filling a small one, so few bytes must not mean few tasks.
+        n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordered = lines.repartition(n_tasks, "file").sortWithinPartitions("file", "position").drop("position")
         writer = ordered.write.partitionBy("file").options(maxRecordsPerFile=0, compression="none")
         writer.text(f"{folder.location}/{staging}")
         targets = {
@@ -90,6 +92,11 @@ def write_result_files(
     _write_lines(_edge_table_lines(results).union(_matrix_lines(results, atlases, diagonal)), output_dir)
 
 
+def write_edge_tables(results: DataFrame, output_dir: str) -> None:
+    """Write only the edge table of each ``name``, for atlases whose square matrices nobody would open."""
+    _write_lines(_edge_table_lines(results), output_dir)
+
+
 def _name_part(group: int) -> str:
     file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     return f"regexp_extract({file_name}, '(?s)(.*){DESCRIPTION}(.*)', {group})"

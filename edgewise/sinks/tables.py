@@ -1,12 +1,11 @@
 """Parquet tables in a job's output folder."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.functions.sql import identifier, literal_rows
+from edgewise.functions.sql import identifier
 from edgewise.runtime import concurrently
 
 
@@ -28,8 +27,3 @@ def write_table(rows: DataFrame, folder: str, name: str, divided_by: Sequence[st
 def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> list[DataFrame]:
     """Write independent tables side by side, and return them as stored."""
     return concurrently(spark, *(partial(write_table, rows, folder, name) for name, rows in tables.items()))
-
-
-def report_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A table of the few facts that a job keeps in Python, such as each study's outcome."""
-    return spark.sql(f"SELECT {literal_rows(rows, schema)}")

@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.sql import named
+from edgewise.runtime import constant_table
 from edgewise.sinks.filesystem import Folder
-from edgewise.sinks.tables import report_table, write_tables
+from edgewise.sinks.tables import write_tables
 
 # A keyed table is rewritten in one piece once its changes are spread over this many steps.
 COMPACT_AFTER = 16
@@ -54,7 +55,7 @@ class VersionedStore:
         """The table as of the last finished step, or as it would be with ``pending`` added."""
         table, parts = self.tables[name], self._parts(name)
         schema = f"{table.schema}, _version bigint"
-        rows = self.spark.read.schema(schema).parquet(*parts) if parts else report_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*parts) if parts else constant_table(self.spark, [], schema)
         if pending is not None:
             rows = rows.unionByName(_stamp(pending, self.version() + 1))
         if not table.keys or len(parts) + (pending is not None) <= 1:

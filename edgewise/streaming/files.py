@@ -25,7 +25,8 @@ class MatrixIngest(StreamJob):
     }
 
     def __init__(self, arriving: Archive, folder: str):
-        parsed = arriving.matrices().select("path", *CONNECTOME, *named(month=utc_month("received_at")), "status", "n_rois", "edges")
+        month = named(month=utc_month("received_at"))
+        parsed = arriving.matrices().select("path", *CONNECTOME, *month, "status", "n_rois", "edges")
         super().__init__(parsed, folder)
 
     def apply(self, batch: DataFrame, version: int) -> None:
