@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from edgewise.errors import EdgewiseError
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
@@ -26,6 +28,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
+    def is_file(self, name: str) -> bool:
+        return self.exists(name) and self._system.getFileStatus(self._path(name)).isFile()
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1
@@ -37,6 +42,18 @@ class Folder:
         """Create an empty file, failing if it is already there."""
         self._system.create(self._path(name), False).close()
 
+    def claim(self, name: str) -> str:
+        """The location of an output that may be overwritten: a new one, or one that was claimed before.
+
+        An output folder can hold anything, so a subfolder that merely has the same name is refused.
+        """
+        marker = f"_outputs/{name}"
+        if not self.exists(marker):
+            if self.exists(name):
+                raise EdgewiseError(f"{self.location}/{name} exists and is not the output of an earlier run")
+            self.touch(marker)
+        return f"{self.location}/{name}"
+
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._path(name))
 

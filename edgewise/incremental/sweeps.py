@@ -6,11 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.filesystem import Folder
 from edgewise.functions.sql import named
 from edgewise.operators.fdr import is_significant
 from edgewise.operators.studies import DEFAULT_STUDY, Study, StudyBatch
 from edgewise.runtime import as_lookup, collect_at_most, concurrently, constant_table
-from edgewise.sinks.filesystem import Folder
 from edgewise.sources.archive import MAX_STRATEGIES, Archive, scope_of
 
 _SCHEMAS = {
@@ -74,7 +74,7 @@ class SweepStore:
     def save(self, table: str, rows: DataFrame) -> None:
         """Replace the part of ``table`` of each strategy in ``rows``."""
         writer = rows.hint("rebalance", "strategy").write.partitionBy("strategy").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder.location}/{table}")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.claim(table))
 
     def _read(self, table: str) -> DataFrame:
         if not self.folder.exists(table):

@@ -42,7 +42,8 @@ def _contrasts(seats: DataFrame, sizes: np.ndarray, width: int, n_resamples: int
     cells = [f"cell_{k}" for k in range(width)]
     schema = ", ".join(["draw int", "term int", *(f"{cell} double" for cell in cells)])
     grams = (
-        seats.groupBy("block")
+        seats.repartition(len(sizes), "block")
+        .groupBy("block")
         .applyInArrow(weighted_grams, schema)
         .groupBy("draw", "term")
         .agg(*named(line=f"array({', '.join(f'sum({cell})' for cell in cells)})"))

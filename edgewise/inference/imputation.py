@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from edgewise.functions.distributions import chi_square_draw, normal_draw, t_two_sided, uniform_draw
 from edgewise.functions.numeric import dot, transpose_times
 from edgewise.functions.sql import literal, named
-from edgewise.functions.triangle import EDGE
+from edgewise.functions.triangle import EDGE, EDGE_CODE
 from edgewise.operators.design import CASE, Covariate, Design, Encoding, all_present, encode
 from edgewise.operators.groups import Comparison
 from edgewise.operators.least_squares import fit_available, fit_edges
@@ -36,15 +36,15 @@ class _Imputer:
         self.n_imputations, self.seed = n, str(int(seed))
         self.each_imputation = f"explode(sequence(1, {n})) AS imputation"
         columns = {f"covariate_{k}": covariate for k, covariate in enumerate(comparison.covariates)}
-        self.values = materialize(subject_means(measurements))
+        self.values = subject_means(measurements, stored=True)
         self.sample = materialize(
-            keep_measured(comparison.members(subjects), self.values).select(
+            keep_measured(comparison.members(subjects), measurements).select(
                 "subject_id", "is_case", *named(**{name: each.expression for name, each in columns.items()})
             )
         )
         self.design = encode(self.sample, [*(replace(each, expression=name) for name, each in columns.items()), CASE])
         self.is_complete = all_present(self.covariates)
-        self.edges = materialize(measured_edges(self.values))
+        self.edges = materialize(measured_edges(measurements))
         self.n_edges = self.edges.count()
         self.observed = self._centre_edges()
         self.overall = materialize(
@@ -138,11 +138,13 @@ class _Imputer:
         own = (
             self.observed.join(as_lookup(lacking, 16 * self.design.n_rows), "subject_id", "semi")
             .groupBy("subject_id")
-            .agg(*named(own="collect_list(struct(roi_i, roi_j))"))
+            .agg(*named(own=f"collect_list({EDGE_CODE})"))
         )
-        every_edge = self.edges.selectExpr("collect_list(struct(roi_i, roi_j)) AS every_edge")
-        return attach(lacking.join(own, "subject_id", "left"), every_edge).selectExpr(
-            "subject_id", "inline(coalesce(array_except(every_edge, own), every_edge))"
+        every_edge = self.edges.selectExpr(f"collect_list({EDGE_CODE}) AS every_edge")
+        return (
+            attach(lacking.join(own, "subject_id", "left"), every_edge)
+            .selectExpr("subject_id", "explode(coalesce(array_except(every_edge, own), every_edge)) AS code")
+            .selectExpr("subject_id", "int(shiftright(code, 32)) AS roi_i", f"int(code & {2**32 - 1}) AS roi_j")
         )
 
     def learn_edges(self) -> DataFrame:

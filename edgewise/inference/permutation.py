@@ -104,7 +104,7 @@ def component_size_test(
     return _compare_with_maxima(observed, maxima, "n_edges", n_shuffles).withColumnRenamed("p", "p_component")
 
 
-def _profiles(tested: TestedEdges, n_regions: int) -> DataFrame:
+def _profiles(tested: TestedEdges) -> DataFrame:
     """Each subject's values around each region, centred and of length 1, keyed as (region, other region)."""
     cells = both_directions(tested.values())
     scales = cells.groupBy("subject_id", "roi").agg(
@@ -113,7 +113,8 @@ def _profiles(tested: TestedEdges, n_regions: int) -> DataFrame:
             length=f"IF({is_constant('min(value)', 'max(value)')}, 0d, sqrt(var_pop(value) * count(value)))",
         )
     )
-    return cells.join(as_lookup(scales, 48 * tested.design.n_rows * n_regions), ["subject_id", "roi"]).select(
+    stored = materialize(scales)
+    return cells.join(as_lookup(stored, 48 * stored.count()), ["subject_id", "roi"]).select(
         "subject_id", *named(roi_i="roi", roi_j="other_roi", value="coalesce(try_divide(value - mean, length), 0d)")
     )
 
@@ -125,7 +126,7 @@ def profile_test(tested: TestedEdges, n_shuffles: int = N_SHUFFLES, seed: int =
     a ratio of sums of squares over the profile, and no subject-by-subject matrix is needed.
     """
     regions = both_directions(tested.fits).groupBy("roi").agg(*named(n_edges="count(*)"))
-    positions = replace(tested.regression, values=_profiles(tested, regions.count())).fit_testable()
+    positions = replace(tested.regression, values=materialize(_profiles(tested))).fit_testable()
 
     def pseudo_f(fits: DataFrame, *keys: str) -> DataFrame:
         totals = named(explained="sum(explained)", sse="sum(sse)", df="max(df)")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from edgewise.functions.arrays import to_numpy
 from edgewise.functions.sql import named
-from edgewise.functions.triangle import EDGE
+from edgewise.functions.triangle import EDGE, EDGE_CODE
 from edgewise.operators.ranking import with_positions
 from edgewise.runtime import materialize
 
@@ -82,7 +82,7 @@ class Tiling:
                 tile_block="block",
                 strip=f"int(pmod(xxhash64(roi_i, roi_j), {self.n_strips}))",
                 slot="slot",
-                edge="shiftleft(bigint(roi_i), 32) + roi_j",
+                edge=EDGE_CODE,
                 value="value",
             )
         )
@@ -93,4 +93,6 @@ class Tiling:
             .cogroup(per_strip.groupBy("block", "strip"))
             .applyInArrow(run_tile, schema)
         )
+        if self.n_blocks == 1:
+            return partial
         return partial.groupBy("draw", *EDGE).agg(*named(**{name: f"sum({name})" for name in sums}))

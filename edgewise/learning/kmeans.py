@@ -18,11 +18,14 @@ from edgewise.functions.arrays import to_arrow, to_numpy, to_struct
 from edgewise.functions.distributions import uniform_draw
 from edgewise.functions.sql import named
 
+# All starts' centres go to every task, so very long vectors get fewer starts.
+MAX_CENTRE_CELLS = 4_000_000
 EXPLORING_PASSES = 6
 MAX_PASSES = 500
 # The search ends when at most this share of the rows is nearer to another cluster's mean.
 SETTLED = 0.002
 
+_CHUNK = 65_536
 _MEMBERSHIP = T.StructType([T.StructField("cluster", T.LongType()), T.StructField("distance", T.DoubleType())])
 
 
@@ -69,13 +72,18 @@ def _seed_centres(vectors: DataFrame, n_features: int, n_clusters: int, n_starts
 def _sum_over_rows(vectors: DataFrame, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The flattened total of ``summarize`` over all batches of rows. Its size is the model's, not the data's."""
 
-    def partition_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(summarize(to_numpy(batch["features"])).ravel() for batch in filter(len, batches))
-        if np.ndim(total):
-            yield pa.record_batch({"cell": np.arange(len(total)), "total": total})
+        for start in range(0, len(total), _CHUNK) if np.ndim(total) else ():
+            yield pa.record_batch({"start": [start], "total": to_arrow(total[None, start : start + _CHUNK])})
 
-    totals = vectors.select("features").mapInArrow(partition_total, "cell bigint, total double")
-    return to_numpy(totals.groupBy("cell").agg(*named(total="sum(total)")).toArrow().sort_by("cell")["total"])
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(to_numpy(batch["total"]).sum(axis=0, keepdims=True) for batch in batches)
+        yield pa.record_batch({"start": [key[0].as_py()], "total": to_arrow(total)})
+
+    schema = "start bigint, total array<double>"
+    chunks = vectors.select("features").mapInArrow(partition_totals, schema).groupBy("start")
+    return to_numpy(chunks.applyInArrow(add_up, schema).toArrow().sort_by("start")["total"].combine_chunks().flatten())
 
 
 class _Rule(NamedTuple):
@@ -133,7 +141,8 @@ def cluster(
 
     Gives nothing if ``features`` has fewer distinct values than there are to be clusters.
     """
-    seeds = _seed_centres(vectors, n_features, n_clusters, n_starts, seed)
+    affordable = max(1, MAX_CENTRE_CELLS // max(1, n_clusters * n_features))
+    seeds = _seed_centres(vectors, n_features, n_clusters, min(n_starts, affordable), seed)
     if seeds is None:
         return None
     rule, means = _explore(vectors, seeds)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from edgewise.functions.sql import literal_array, named
 from edgewise.functions.triangle import EDGE
 from edgewise.learning import kmeans
-from edgewise.learning.features import MAX_MODEL_WEIGHTS, feature_arrays, feature_positions
+from edgewise.learning.features import feature_arrays, feature_positions
 from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import collect_at_most, constant_table, materialize
 
@@ -25,13 +25,11 @@ class Subtypes:
 def find_subtypes(tested: TestedEdges, n_subtypes: int = 3, n_starts: int = 64, seed: int = 0) -> Subtypes:
     """The best of many k-means runs, with subtypes numbered from 1 by their smallest ``subject_id``.
 
-    Very large atlases get fewer starts, so that all centres together stay a bounded model. Both
-    tables are empty if there are fewer distinct patients than subtypes.
+    Both tables are empty if there are fewer distinct patients than subtypes.
     """
     spark = tested.regression.spark
     vectors = feature_arrays(tested, tested.residuals().where("is_case"), "residual")
-    affordable = max(1, MAX_MODEL_WEIGHTS // max(1, n_subtypes * tested.n_edges))
-    found = kmeans.cluster(vectors, tested.n_edges, n_subtypes, min(n_starts, affordable), seed)
+    found = kmeans.cluster(vectors, tested.n_edges, n_subtypes, n_starts, seed)
     if found is None:
         return Subtypes(
             constant_table(spark, [], "subject_id bigint, subtype int, distance double"),

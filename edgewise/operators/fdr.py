@@ -16,13 +16,27 @@ def is_significant(qval: str = "qval") -> str:
     return f"coalesce(round({qval}, 10) <= {literal(SIGNIFICANCE)}, false)"
 
 
+def _step_up(tests: DataFrame, piece: Sequence[str], name: str) -> DataFrame:
+    """The running minimum of ``m * p / rank``, from the largest p-value of each piece of a family downwards.
+
+    Rows hold the family's ``_n_tests``, the piece's ``_top_rank``, and the least ``p / rank`` above it, ``_floor``.
+    """
+    downwards = ["pvals DESC"]
+    lowest = f"least(min(_ratio) {over(piece, downwards, 'ROWS UNBOUNDED PRECEDING')}, _floor)"
+    ratios = tests.selectExpr("*", f"try_divide(pvals, _top_rank + 1 - rank() {over(piece, downwards)}) AS _ratio")
+    return ratios.selectExpr(
+        "* EXCEPT (_n_tests, _top_rank, _floor, _ratio)",
+        f"CASE WHEN pvals IS NOT NULL THEN least(_n_tests * {lowest}, 1d) END AS {name}",
+    )
+
+
 def _in_one_task(tests: DataFrame, family: Sequence[str], name: str) -> DataFrame:
-    peers = [*family, "pvals IS NULL"]
-    ratio = f"count(*) {over(peers)} * pvals / count(*) {over(peers, ['pvals'])}"
-    lowest = f"min(_ratio) {over(peers, ['pvals DESC'])}"
-    return tests.selectExpr("*", f"{ratio} AS _ratio").selectExpr(
-        "* EXCEPT (_ratio)", f"CASE WHEN pvals IS NOT NULL THEN least({lowest}, 1d) END AS {name}"
+    piece = [*family, "_untested"]
+    n_tests = f"count(*) {over(piece, ['pvals DESC'], 'ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
+    counted = tests.selectExpr("*", "pvals IS NULL AS _untested").selectExpr(
+        "*", f"{n_tests} AS _n_tests", f"{n_tests} AS _top_rank", "double(NULL) AS _floor"
     )
+    return _step_up(counted, piece, name).drop("_untested")
 
 
 def add_qvalues_in_slices(
@@ -34,27 +48,17 @@ def add_qvalues_in_slices(
     true rank, and the running minimum carries its ratio back to all the others.
     """
     # Below 0 the first of equal values would have the lowest ratio, so those are kept together.
-    order = ["pvals IS NULL", "pvals", f"IF(pvals < 0, 0, xxhash64({', '.join(key)}))"]
-    piece = [*family, "_slice"]
-    ranked = ranking.cut_into_slices(tests, family, order).selectExpr(
-        "* EXCEPT (_before, _total)", f"pvals / (_before + count(pvals) {over(piece, ['pvals'])}) AS _ratio"
-    )
-    floors = (
-        ranked.groupBy(*piece)
-        .agg(*named(lowest="min(_ratio)", n_tests="count(pvals)"))
-        .select(
-            *piece,
-            *named(
-                _floor=f"min(lowest) {over_earlier(family, ['_slice DESC'])}",
-                _n_tests=f"sum(n_tests) {over(family)}",
-            ),
-        )
-    )
-    lowest = f"least(min(_ratio) {over(piece, ['pvals DESC'])}, _floor)"
-    return ranked.join(floors.hint("shuffle_hash"), piece).selectExpr(
-        "* EXCEPT (_slice, _ratio, _floor, _n_tests)",
-        f"CASE WHEN pvals IS NOT NULL THEN least(_n_tests * {lowest}, 1d) END AS {name}",
+    order = ["coalesce(pvals, double('inf'))", f"IF(pvals < 0, 0, xxhash64({', '.join(key)}))"]
+    sliced, piece = ranking.cut_into_slices(tests, family, order, uncut="pvals < 0"), ["_slice", *family]
+    slices = sliced.groupBy(*piece).agg(*named(lowest="min(pvals / (_position + 1))", n="count(pvals)"))
+    context = named(
+        _n_tests=f"sum(n) {over(family)}",
+        _top_rank=f"sum(n) {over(family, ['_slice'])}",
+        _floor=f"min(lowest) {over_earlier(family, ['_slice DESC'])}",
     )
+    # The window over each slice reuses this join's shuffle.
+    rows = sliced.join(slices.select(*piece, *context).hint("shuffle_hash"), piece)
+    return _step_up(rows, piece, name).drop("_slice", "_position", "_before", "_total")
 
 
 def add_qvalues(

@@ -15,6 +15,7 @@ from edgewise.runtime import collect_at_most
 
 MAX_REGIONS = 10_000
 SHARD_EDGES = 100_000
+SHARD_REGIONS = 64
 SHARD_FAN_IN = 16
 
 # From the regions at the edges' two ends and their weights, to regions and a number for each.
@@ -70,7 +71,9 @@ def connected_components(edges: DataFrame, by: Sequence[str], largest_graph: int
     number of passes thus depends on the size alone, not on how long the paths are.
     """
     n_shards = max(1, math.ceil(largest_graph / SHARD_EDGES))
-    links = edges.selectExpr(*by, "roi_i", "roi_j", f"pmod(xxhash64(roi_i, roi_j), {n_shards}) AS shard")
+    # Neighbouring regions stay together, so a small atlas is one shard even beside a large one.
+    shard = f"pmod(xxhash64(roi_i DIV {SHARD_REGIONS}, roi_j DIV {SHARD_REGIONS}), {n_shards}) AS shard"
+    links = edges.selectExpr(*by, "roi_i", "roi_j", shard)
     while True:
         roots = score_regions(links, [*by, "shard"], "1d", _smallest_reachable)
         if n_shards == 1:

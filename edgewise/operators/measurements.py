@@ -1,24 +1,47 @@
 """Measurements that are already a table: one row per subject, run and edge, with a ``correlation``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from edgewise.functions.numeric import finite
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
+from edgewise.operators.averaging import STRIP_WIDTH
+from edgewise.runtime import materialize
 
 RAW = finite("correlation")
 FISHER_Z = "IF(abs(correlation) < 1, atanh(double(correlation)), NULL)"
 
 
-def subject_means(measurements: DataFrame, **scales: str) -> DataFrame:
-    """Each subject's mean per edge: ``value`` for finite correlations, and a column per further scale."""
-    means = {name: f"avg({scale})" for name, scale in {"value": RAW, **scales}.items()}
-    return measurements.groupBy("subject_id", *EDGE).agg(*named(**means))
+def mean_per_edge(measurements: DataFrame, by: Sequence[str], stored: bool = False) -> DataFrame:
+    """The mean finite correlation as ``value``, for each group and edge with a row.
+
+    Most groups have only a row or two per edge, so grouping by edge would shuffle nearly every row.
+    Neighbouring edges share an aggregation row instead. With ``stored``, these strips are computed
+    now and kept, for callers that pass over the values more than once.
+    """
+    cells = measurements.selectExpr(*by, *EDGE, f"pmod(roi_j, {STRIP_WIDTH}) AS slot", f"double({RAW}) AS value")
+    means = ", ".join(f"avg(value) FILTER (WHERE slot = {slot})" for slot in range(STRIP_WIDTH))
+    strips = cells.groupBy(*by, "roi_i", *named(first_j="roi_j - slot")).agg(
+        *named(means=f"array({means})", filled="bit_or(shiftleft(1, slot))")
+    )
+    return (
+        (materialize(strips) if stored else strips)
+        .selectExpr("*", "posexplode(means) AS (slot, value)")
+        .where("getbit(filled, slot) = 1")
+        .selectExpr(*by, "roi_i", "first_j + slot AS roi_j", "value")
+    )
+
+
+def subject_means(measurements: DataFrame, stored: bool = False) -> DataFrame:
+    """Each subject's ``value`` per edge. Repeated rows count again."""
+    return mean_per_edge(measurements, ["subject_id"], stored)
 
 
 def run_means(measurements: DataFrame) -> DataFrame:
     """Each run's ``value`` per edge, so that a run exported twice is still one run."""
-    return measurements.groupBy("subject_id", "run_id", *EDGE).agg(*named(value=f"avg({RAW})"))
+    return mean_per_edge(measurements, ["subject_id", "run_id"])
 
 
 def measured_edges(measurements: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.sql import named, over, over_earlier
-from edgewise.runtime import materialize
+from edgewise.runtime import as_lookup, materialize
 
 # The largest group that is sorted by a single task.
 MAX_GROUP_ROWS = 50_000
@@ -32,34 +32,34 @@ def route_by_size(rows: DataFrame, by: Sequence[str], small: Route, large: Route
     return small(rows.join(keys, list(by), "anti")).unionByName(large(rows.join(keys, list(by), "semi")))
 
 
-def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, rising with ``order``, and the group's rows ``_before`` that slice and in ``_total``.
+def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], uncut: str = "false") -> DataFrame:
+    """Sort ``rows`` across the cluster and cut each group into slices that one task can handle.
 
-    Range partitioning evens out the slices whatever the distribution. Its boundaries come from a
-    sample, so the result is stored: a recomputation could cut elsewhere.
+    Adds ``_slice``, which rises with ``order``, the row's ``_position`` in its group, and the group's rows
+    ``_before`` the slice and in ``_total``. Leading rows that are ``uncut`` stay with all that tie with them.
+    Range boundaries come from a sample, so the sorted rows are stored: a recomputation could cut elsewhere.
     """
-    ranges = rows.repartitionByRange(*by, *map(F.expr, order))
-    sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
-    offsets = (
-        sliced.groupBy(*by, "_slice")
-        .count()
-        .select(
-            *by,
-            "_slice",
-            *named(
-                _before=f"coalesce(sum(count) {over_earlier(by, ['_slice'])}, 0)",
-                _total=f"sum(count) {over(by)}",
-            ),
-        )
+    keys = [*by, *map(F.expr, order)]
+    numbered = (
+        rows.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .selectExpr("*", "monotonically_increasing_id() AS _row", "spark_partition_id() AS _range")
+    )
+    sliced = materialize(numbered).selectExpr(
+        "* EXCEPT (_range)", f"IF({uncut}, _range - {2**31}, _row DIV {MAX_GROUP_ROWS}) AS _slice"
+    )
+    sizes = sliced.groupBy("_slice", *by).agg(*named(size="count(*)", _first_row="min(_row)"))
+    counts = named(_before=f"coalesce(sum(size) {over_earlier(by, ['_slice'])}, 0)", _total=f"sum(size) {over(by)}")
+    offsets = materialize(sizes.select("_slice", *by, "_first_row", *counts))
+    return sliced.join(as_lookup(offsets, 128 * offsets.count()), ["_slice", *by]).selectExpr(
+        "* EXCEPT (_row, _first_row)", "_before + _row - _first_row AS _position"
     )
-    # Callers go on to a window over each slice, which reuses this join's shuffle.
-    return sliced.join(offsets.hint("shuffle_hash"), [*by, "_slice"])
 
 
 def with_positions(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and ``group_size``.
 
-    ``order`` should leave few ties, since they stay in one slice. ``rows`` is read more than once.
+    ``order`` should leave few ties, since one task sorts them. ``rows`` is read more than once.
     """
 
     def in_one_task(groups: DataFrame) -> DataFrame:
@@ -68,11 +68,8 @@ def with_positions(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
         )
 
     def in_slices(groups: DataFrame) -> DataFrame:
-        return cut_into_slices(groups, by, order).selectExpr(
-            "* EXCEPT (_slice, _before, _total)",
-            f"_before + row_number() {over([*by, '_slice'], order)} - 1 AS position",
-            "_total AS group_size",
-        )
+        sliced = cut_into_slices(groups, by, order).drop("_slice", "_before")
+        return sliced.withColumnsRenamed({"_position": "position", "_total": "group_size"})
 
     return route_by_size(rows, by, in_one_task, in_slices)
 

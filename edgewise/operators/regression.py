@@ -34,16 +34,16 @@ class Regression:
 
     @classmethod
     def prepare(
-        cls, subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **scales: str
+        cls, subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], stored: bool = False
     ) -> "Regression":
-        """Select the sample and average its runs. ``scales`` add transformed values beside the raw ones."""
+        """Select the sample and average its runs. Set ``stored`` to pass over the values more than once."""
         design = design_for(subjects, measurements, terms)
         relevant = measurements
         if fits_broadcast(subjects.sparkSession, 16 * design.n_rows):
             # Dropping the others early is only worth it while it takes no shuffle.
             members = design.rows.select("subject_id").hint("broadcast")
             relevant = measurements.join(members, "subject_id", "semi")
-        return cls(design, subject_means(relevant, **scales), measured_edges(measurements))
+        return cls(design, subject_means(relevant, stored), measured_edges(measurements))
 
     @property
     def spark(self) -> SparkSession:
@@ -61,15 +61,10 @@ class Regression:
         """The fit of every edge to report on, with null statistics where there are none."""
         return fit_edges(self.moments().covering(self.edges))
 
-    def materialized(self) -> "Regression":
-        """Store the values, for methods that pass over them more than once."""
-        return replace(self, values=materialize(self.values))
-
     def fit_testable(self) -> "TestedEdges":
-        """Fit, and keep the values and the edges that have a p-value for further passes."""
-        stored = self.materialized()
-        fits = materialize(fit_edges(stored.moments()).where("t_stat IS NOT NULL"))
-        return TestedEdges(stored, fits, fits.count())
+        """Fit, and keep the edges that have a p-value for further passes. The values should be stored."""
+        fits = materialize(fit_edges(self.moments()).where("t_stat IS NOT NULL"))
+        return TestedEdges(self, fits, fits.count())
 
 
 @dataclass(frozen=True)

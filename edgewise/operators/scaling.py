@@ -23,11 +23,10 @@ def control_scales(regression: Regression) -> DataFrame:
 
 
 def standardize(regression: Regression) -> DataFrame:
-    """Each of the sample's values divided by its edge's ``control_scale``, without centring."""
-    stored = regression.materialized()
-    scales = materialize(control_scales(stored))
+    """Each of the sample's values divided by its edge's ``control_scale``, without centring. Takes two passes."""
+    scales = materialize(control_scales(regression))
     return (
-        stored.observations()
+        regression.observations()
         .where("value IS NOT NULL")
         .join(as_lookup(scales, 32 * scales.count()), list(regression.edge))
         .selectExpr("subject_id", *regression.edge, "control_scale", "try_divide(value, control_scale) AS standardized")

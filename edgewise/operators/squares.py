@@ -17,13 +17,9 @@ def square_cells(
 ) -> DataFrame:
     """Every cell (``roi``, ``other_roi``) of the symmetric matrices of groups that hold all their edges."""
     # Each region's diagonal cell is emitted by one of its edges, so no list of regions is needed.
-    positions = """filter(array(
-        struct(roi_i AS roi, roi_j AS other_roi),
-        struct(roi_j AS roi, roi_i AS other_roi),
-        IF(roi_i = 0, struct(roi_j AS roi, roi_j AS other_roi), NULL),
-        IF(roi_j = 1, struct(roi_i AS roi, roi_i AS other_roi), NULL)), cell -> cell IS NOT NULL)"""
+    positions = "roi_i, roi_j, true, roi_j, roi_i, true, roi_j, roi_j, roi_i = 0, roi_i, roi_i, roi_j = 1"
     fill = "NULL" if diagonal is None else literal(float(diagonal))
-    cells = edges.selectExpr(*by, *columns, f"inline({positions})")
+    cells = edges.selectExpr(*by, *columns, f"stack(4, {positions}) AS (roi, other_roi, wanted)").where("wanted")
     return cells.select(
         *by, "roi", "other_roi", *named(**{column: f"IF(roi = other_roi, {fill}, {column})" for column in columns})
     )
@@ -35,7 +31,7 @@ def square_rows(
     """The same matrices as one row per ``roi``, each of ``columns`` an array in region order."""
     rows = (
         square_cells(edges, by, columns, diagonal)
-        .groupBy(*by, "roi")
+        .groupBy("roi", *by)
         .agg(*named(cells=f"sort_array(collect_list(struct(other_roi, {', '.join(columns)})))"))
     )
     return rows.select(*by, "roi", *named(**{column: f"cells.{column}" for column in columns}))

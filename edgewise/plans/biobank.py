@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.groups import Comparison
-from edgewise.operators.regression import Regression
+from edgewise.operators.regression import Regression, TestedEdges
 from edgewise.runtime import materialize
 from edgewise.sources.tables import read_table
 
@@ -24,15 +24,17 @@ class Biobank:
     def read(cls, spark: SparkSession, data_dir: str) -> "Biobank":
         return cls(read_table(spark, data_dir, "bank_subjects"), read_table(spark, data_dir, "bank_edges"))
 
-    def compare(self, comparison: Comparison, among: str = "true", **scales: str) -> Regression:
+    def compare(self, comparison: Comparison, among: str = "true", stored: bool = False) -> Regression:
         """The case-control model of the subjects who meet the condition ``among``."""
         members = comparison.members(self.subjects.where(among))
-        return Regression.prepare(members, self.measurements, comparison.terms, **scales)
+        return Regression.prepare(members, self.measurements, comparison.terms, stored)
 
+    def fit_testable(self, comparison: Comparison) -> TestedEdges:
+        """The case-control model's testable edges, ready for methods that go over them again."""
+        return self.compare(comparison, stored=True).fit_testable()
 
-def corrected(
-    fits: DataFrame, *columns: str, family: Sequence[str] = (), edge: Sequence[str] = EDGE
-) -> DataFrame:
+
+def corrected(fits: DataFrame, *columns: str, family: Sequence[str] = (), edge: Sequence[str] = EDGE) -> DataFrame:
     """The family and edge keys, the expressions in ``columns``, which include ``pvals``, and ``qval``."""
     tests = materialize(fits.selectExpr(*family, *edge, *columns))
     return add_qvalues(tests, edge, family).select(*tests.columns, "qval")

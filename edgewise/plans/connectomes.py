@@ -11,7 +11,7 @@ from edgewise.operators.least_squares import EFFECT_COLUMNS, fit_available
 from edgewise.operators.measurements import measured_edges, subject_means
 from edgewise.operators.quality import chart_centiles, flag_outlier_runs, intraclass_correlation
 from edgewise.plans.biobank import Biobank, corrected
-from edgewise.runtime import as_lookup, materialize
+from edgewise.runtime import as_lookup
 from edgewise.sources.tables import read_table
 
 
@@ -39,7 +39,7 @@ def region_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_measures_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Group differences in each region's strength and clustering, corrected within each measure."""
-    regression = Biobank.read(spark, data_dir).compare(comparison)
+    regression = Biobank.read(spark, data_dir).compare(comparison, stored=True)
     regional = replace(regression, values=region_measures(regression.values), edge=("measure", "roi"))
     fits = fit_available(regional.observations(), regional.design.width, regional.edge)
     return corrected(fits, "n_subjects", *EFFECT_COLUMNS, family=["measure"], edge=["roi"])
@@ -49,5 +49,5 @@ def consensus_modules(spark: SparkSession, data_dir: str, comparison: Comparison
     """Brain networks that are stable across subjects, found separately for patients and for controls."""
     bank = Biobank.read(spark, data_dir)
     members = comparison.members(bank.subjects).select("subject_id", comparison.group)
-    values = materialize(subject_means(bank.measurements).join(as_lookup(members, 48 * members.count()), "subject_id"))
+    values = subject_means(bank.measurements, stored=True).join(as_lookup(members, 48 * members.count()), "subject_id")
     return find_consensus(values, comparison.group)

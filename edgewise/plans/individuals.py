@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.filesystem import Folder
 from edgewise.learning.components import principal_components
 from edgewise.learning.features import FOLD, feature_positions
 from edgewise.learning.normative import NormativeModel
@@ -14,7 +15,7 @@ from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, keep_group
 from edgewise.operators.measurements import subject_means
 from edgewise.operators.regression import TestedEdges
 from edgewise.plans.biobank import Biobank
-from edgewise.runtime import concurrently, materialize, output_folder
+from edgewise.runtime import concurrently, output_folder
 from edgewise.sinks.tables import write_table, write_tables
 
 
@@ -23,7 +24,7 @@ def normative_deviation(
 ) -> DataFrame:
     """How far each person departs from the controls' norm. The model is stored for scoring new people."""
     bank = Biobank.read(spark, data_dir)
-    values = materialize(subject_means(bank.measurements))
+    values = subject_means(bank.measurements, stored=True)
     controls = keep_groups(bank.subjects, comparison.group, [comparison.control])
     model = NormativeModel.train(controls, values, comparison.covariates)
     scores = model.save(output_folder(spark, output_dir, "normative")).score(bank.subjects, values)
@@ -36,7 +37,7 @@ def edge_risk_score(
     """One out-of-sample score per person of how patient-like they are. Stores each fold's ``weights``."""
     bank = Biobank.read(spark, data_dir)
     in_folds = Biobank(bank.subjects.selectExpr("*", f"{FOLD} AS fold"), bank.measurements)
-    regression = in_folds.compare(comparison).materialized()
+    regression = in_folds.compare(comparison, stored=True)
     weights = write_table(fold_weights(regression), output_folder(spark, output_dir, "risk"), "weights")
     return score_subjects(regression, weights)
 
@@ -47,7 +48,7 @@ def _publish(result: CrossValidation, tested: TestedEdges, folder: str) -> DataF
     features = feature_positions(tested)
     writes = [partial(write_tables, spark, folder, performance=result.performance, features=features)]
     if result.model is not None:
-        writes.append(partial(result.model.write().overwrite().save, f"{folder}/model"))
+        writes.append(partial(result.model.write().overwrite().save, Folder(spark, folder).claim("model")))
     concurrently(spark, *writes)
     return result.predictions
 
@@ -56,7 +57,7 @@ def diagnosis_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
     """Each person's cross-validated probability of being a patient. Stores a model of the whole sample."""
-    tested = Biobank.read(spark, data_dir).compare(comparison).fit_testable()
+    tested = Biobank.read(spark, data_dir).fit_testable(comparison)
     return _publish(classify_diagnosis(tested), tested, output_folder(spark, output_dir, "classifier"))
 
 
@@ -64,7 +65,7 @@ def brain_age(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
     """Each person's age as predicted from other people's connectomes. Stores a model of all controls."""
-    tested = Biobank.read(spark, data_dir).compare(comparison).fit_testable()
+    tested = Biobank.read(spark, data_dir).fit_testable(comparison)
     return _publish(predict_age(tested), tested, output_folder(spark, output_dir, "brain-age"))
 
 
@@ -76,7 +77,7 @@ def connectome_components(
     n_components: int = 5,
 ) -> DataFrame:
     """The main patterns of variation between people's connectomes. Writes everyone's ``scores`` on them."""
-    components = principal_components(Biobank.read(spark, data_dir).compare(comparison).fit_testable(), n_components)
+    components = principal_components(Biobank.read(spark, data_dir).fit_testable(comparison), n_components)
     write_table(components.scores, output_folder(spark, output_dir, "components"), "scores")
     return components.loadings
 
@@ -89,6 +90,6 @@ def patient_subtypes(
     n_subtypes: int = 3,
 ) -> DataFrame:
     """Patients clustered by connectivity once covariates are removed. Stores the ``subtype_means``."""
-    subtypes = find_subtypes(Biobank.read(spark, data_dir).compare(comparison).fit_testable(), n_subtypes)
+    subtypes = find_subtypes(Biobank.read(spark, data_dir).fit_testable(comparison), n_subtypes)
     write_table(subtypes.means, output_folder(spark, output_dir, "subtypes"), "subtype_means")
     return subtypes.patients

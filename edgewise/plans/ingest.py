@@ -53,8 +53,8 @@ def read_matrices(spark: SparkSession, source: str | Archive, output_dir: str |
     """Load all matrices into ``run_edges``, divided by strategy and atlas; bad files go to ``quarantine``."""
     folder = output_folder(spark, output_dir, "matrices")
     parsed = open_archive(spark, source).stored_matrices()
-    # Whole files are moved, not cells, and Spark splits the strategy that holds most of them.
-    edges = run_edges(parsed.hint("rebalance", "strategy", "atlas"))
+    # One strategy holds most files, so each task writes its own rather than gathering them by a shuffle.
+    edges = run_edges(parsed)
     stored, _ = concurrently(
         spark,
         partial(write_table, edges, folder, "run_edges", divided_by=["strategy", "atlas"]),

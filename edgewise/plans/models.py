@@ -1,53 +1,26 @@
-"""Linear models of every edge, for a cohort that is already in tables."""
+"""The case-control model of every edge and its parts, for a cohort that is already in tables."""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.errors import StudyFailedError
-from edgewise.functions.sql import literal, literal_array, named
+from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
-from edgewise.inference.imputation import N_IMPUTATIONS, imputed_effects
-from edgewise.inference.robust import huber_effects, sandwich_errors
-from edgewise.operators.design import CASE, Covariate, Encoding, design_cells, encode, factor, numeric
-from edgewise.operators.groups import (
-    DEFAULT_COMPARISON,
-    STANDARD_COVARIATES,
-    Comparison,
-    count_groups,
-    flag_groups,
-    keep_groups,
-    list_levels,
-)
-from edgewise.operators.least_squares import (
-    COEFFICIENTS,
-    EFFECT_COLUMNS,
-    coefficient_table,
-    fit_available,
-    fit_edges,
-    joint_test,
-)
-from edgewise.operators.measurements import FISHER_Z
-from edgewise.operators.networks import NETWORK_PAIR, average_over_networks
-from edgewise.operators.regression import Regression
+from edgewise.operators.design import design_cells, encode, factor, numeric
+from edgewise.operators.groups import DEFAULT_COMPARISON, STANDARD_COVARIATES, Comparison, count_groups, flag_groups
+from edgewise.operators.least_squares import EFFECT_COLUMNS, coefficient_table, fit_edges
 from edgewise.operators.scaling import control_scales, standardize
-from edgewise.plans.biobank import Biobank, corrected
+from edgewise.plans.biobank import Biobank
 from edgewise.runtime import constant_table, output_folder
 from edgewise.sinks.tables import write_table
-from edgewise.sources.atlas import Atlases
 from edgewise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 SITE_ADJUSTED = Comparison(covariates=(*STANDARD_COVARIATES, factor("site")))
 GENDER_DIFFERENCE = Comparison("gender", "F", "M", (numeric("age"), numeric("head_motion"), factor("diagnosis")))
-CURVED_TERMS = (
-    numeric("age_squared", "age * age"),
-    numeric("log_age", "ln(age)"),
-    numeric("age_by_motion", "age * head_motion"),
-)
 
 _REPORT_SCHEMA = "status string, n_listed bigint, n_selected bigint, n_cases bigint, n_controls bigint, n_edges bigint"
 
@@ -130,138 +103,4 @@ def control_scale(spark: SparkSession, data_dir: str, comparison: Comparison = D
 
 def standardize_edges(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Every subject's edge values in units of the controls' spread."""
-    return standardize(Biobank.read(spark, data_dir).compare(comparison))
-
-
-def formula_terms_glm(
-    spark: SparkSession,
-    data_dir: str,
-    derived: Sequence[Covariate] = CURVED_TERMS,
-    comparison: Comparison = DEFAULT_COMPARISON,
-) -> DataFrame:
-    """The case-control model with further covariates given as expressions over phenotype columns.
-
-    Subjects for whom an expression has no finite value leave the sample.
-    """
-    extended = replace(comparison, covariates=(*comparison.covariates, *derived))
-    return corrected(Biobank.read(spark, data_dir).compare(extended).fit(), "df", *EFFECT_COLUMNS)
-
-
-def all_diagnoses_glm(
-    spark: SparkSession, data_dir: str, control: str = "CTRL", covariates: Sequence[Covariate] = STANDARD_COVARIATES
-) -> DataFrame:
-    """Every other diagnosis against the same controls, whose measurements are summed only once."""
-    bank, is_control = Biobank.read(spark, data_dir), f"diagnosis = {literal(control)}"
-    diagnoses = literal_array(level for level in list_levels(bank.subjects, "diagnosis") if level != control)
-    subjects = keep_groups(bank.subjects, "diagnosis").selectExpr("*", f"NOT {is_control} AS is_case")
-    regression = Regression.prepare(subjects, bank.measurements, [*covariates, CASE])
-    moments = (
-        regression.moments("diagnosis")
-        .pool(diagnosis=f"IF({is_control}, {diagnoses}, array(diagnosis))")
-        .covering(regression.edges.selectExpr("*", f"explode({diagnoses}) AS diagnosis"))
-    )
-    return corrected(fit_edges(moments), "n_cases", "n_controls", *EFFECT_COLUMNS, family=["diagnosis"])
-
-
-def diagnosis_omnibus_test(
-    spark: SparkSession, data_dir: str, group: str = "diagnosis", covariates: Sequence[Covariate] = STANDARD_COVARIATES
-) -> DataFrame:
-    """An F-test of every edge for any difference among all the levels of a group column."""
-    bank = Biobank.read(spark, data_dir)
-    subjects = bank.subjects.selectExpr("*", "true AS is_case")
-    regression = Regression.prepare(subjects, bank.measurements, [*covariates, factor(group)])
-    n_indicators = len(regression.design.encoding.covariates[-1].levels[1:])
-    return corrected(joint_test(regression.fit(), n_indicators), "df_groups", "df", "f_stat", "partial_eta2", "pvals")
-
-
-def symptom_association(
-    spark: SparkSession,
-    data_dir: str,
-    diagnosis: str = "MOOD",
-    score: str = "symptom_score",
-    covariates: Sequence[Covariate] = STANDARD_COVARIATES,
-) -> DataFrame:
-    """How each edge's strength tracks a score among the patients of one diagnosis."""
-    bank = Biobank.read(spark, data_dir)
-    patients = keep_groups(bank.subjects, "diagnosis", [diagnosis]).selectExpr("*", "true AS is_case")
-    return corrected(
-        Regression.prepare(patients, bank.measurements, [*covariates, numeric(score)]).fit(),
-        "n_subjects",
-        "IF(t_stat IS NULL, NULL, betas) AS slope",
-        "sin(atan2(t_stat, sqrt(df))) AS partial_r",
-        "pvals",
-    )
-
-
-def age_interaction_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
-    """Whether each edge changes with age differently in patients than in controls."""
-    regression = Biobank.read(spark, data_dir).compare(comparison)
-    encoding = regression.design.encoding
-    age, position = encoding.covariate("age"), encoding.terms.index("age")
-    product = numeric("case_by_age", f"double(is_case) * ({age.expression} - {literal(age.centre)})")
-    design = regression.design.with_encoding(Encoding((*encoding.covariates, product)))
-    tested = f"t_stat IS NOT NULL AND estimable[{position}]"
-    return corrected(
-        replace(regression, design=design).fit(),
-        f"IF({tested}, {COEFFICIENTS}[{position}], NULL) AS control_slope",
-        f"IF({tested}, betas, NULL) AS slope_difference",
-        f"IF({tested}, pvals, NULL) AS pvals",
-    )
-
-
-def available_case_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
-    """The case-control model with each edge fitted on the subjects who have it, so that gaps lose no edge."""
-    regression = Biobank.read(spark, data_dir).compare(comparison)
-    fits = fit_available(regression.observations(), regression.design.width, EDGE, regression.edges)
-    return corrected(fits, "n_cases", "n_controls", "df", *EFFECT_COLUMNS)
-
-
-def imputed_edge_glm(
-    spark: SparkSession,
-    data_dir: str,
-    comparison: Comparison = DEFAULT_COMPARISON,
-    n_imputations: int = N_IMPUTATIONS,
-    seed: int = 0,
-) -> DataFrame:
-    """The case-control study on everyone, with missing edges and covariates multiply imputed."""
-    bank = Biobank.read(spark, data_dir)
-    pooled = imputed_effects(bank.subjects, bank.measurements, comparison, n_imputations, seed)
-    return corrected(pooled, "n_subjects", "n_imputed", "betas", "std_error", "missing_information", "df", "pvals")
-
-
-def robust_error_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
-    """Tests whose standard errors stay valid when groups or sites differ in variance."""
-    tested = Biobank.read(spark, data_dir).compare(comparison).fit_testable()
-    return corrected(sandwich_errors(tested), "betas", "std_error", "robust_error", "pvals")
-
-
-def huber_edge_glm(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
-) -> DataFrame:
-    """Group effects that a few wild scans cannot drive. Reports the edges that are ``not_converged``."""
-    effects = huber_effects(Biobank.read(spark, data_dir).compare(comparison).fit_testable())
-    write_table(effects.where("NOT converged"), output_folder(spark, output_dir, "huber"), "not_converged")
-    return effects.drop("converged")
-
-
-def fisher_z_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
-    """The case-control study on Fisher-transformed correlations, beside the raw scale's q-values."""
-    regression = Biobank.read(spark, data_dir).compare(comparison, z=FISHER_Z)
-    both_scales = replace(
-        regression,
-        values=regression.values.selectExpr("subject_id", *EDGE, "stack(2, true, value, false, z) AS (raw, value)"),
-        edges=regression.edges.selectExpr("*", "explode(array(true, false)) AS raw"),
-        edge=("raw", *EDGE),
-    )
-    tests = corrected(both_scales.fit(), *EFFECT_COLUMNS, family=["raw"])
-    transformed = {column: f"max({column}) FILTER (WHERE NOT raw)" for column in (*EFFECT_COLUMNS, "qval")}
-    return tests.groupBy(*EDGE).agg(*named(**transformed, qval_raw="max(qval) FILTER (WHERE raw)"))
-
-
-def network_level_glm(
-    spark: SparkSession, data_dir: str, atlas: str = "Bank24", comparison: Comparison = DEFAULT_COMPARISON
-) -> DataFrame:
-    """Group differences in the mean connectivity within and between the atlas's networks."""
-    atlases = Atlases.from_files(read_table(spark, data_dir, "atlas_files"))
-    pairs = average_over_networks(Biobank.read(spark, data_dir).compare(comparison), atlases, atlas)
-    return corrected(pairs.fit(), "n_edges", *EFFECT_COLUMNS, edge=NETWORK_PAIR)
+    return standardize(Biobank.read(spark, data_dir).compare(comparison, stored=True))

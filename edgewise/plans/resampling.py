@@ -16,7 +16,7 @@ def permutation_max_t(
     seed: int = 0,
 ) -> DataFrame:
     """Each edge's p-value, controlled for the family-wise error over all edges."""
-    return max_t_test(Biobank.read(spark, data_dir).compare(comparison).fit_testable(), n_shuffles, seed)
+    return max_t_test(Biobank.read(spark, data_dir).fit_testable(comparison), n_shuffles, seed)
 
 
 def network_based_statistic(
@@ -28,7 +28,7 @@ def network_based_statistic(
     seed: int = 0,
 ) -> DataFrame:
     """Connected subnetworks of altered edges, each with a p-value for its size."""
-    tested = Biobank.read(spark, data_dir).compare(comparison).fit_testable()
+    tested = Biobank.read(spark, data_dir).fit_testable(comparison)
     return component_size_test(tested, edge_level, n_shuffles, seed)
 
 
@@ -40,7 +40,7 @@ def region_profile_test(
     seed: int = 0,
 ) -> DataFrame:
     """Whether each region's whole pattern of connections differs between the groups."""
-    return profile_test(Biobank.read(spark, data_dir).compare(comparison).fit_testable(), n_shuffles, seed)
+    return profile_test(Biobank.read(spark, data_dir).fit_testable(comparison), n_shuffles, seed)
 
 
 def bootstrap_intervals(
@@ -52,5 +52,5 @@ def bootstrap_intervals(
     seed: int = 0,
 ) -> DataFrame:
     """A confidence interval for each edge's group effect, from resampling subjects."""
-    tested = Biobank.read(spark, data_dir).compare(comparison).fit_testable()
+    tested = Biobank.read(spark, data_dir).fit_testable(comparison)
     return percentile_intervals(tested, coverage, n_resamples, seed)

@@ -74,7 +74,7 @@ def site_harmonization(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
     """Write ``harmonized`` edges, free of site differences in level and spread, and the sites' ``adjustments``."""
-    result = harmonize(Biobank.read(spark, data_dir).compare(comparison).fit_testable())
+    result = harmonize(Biobank.read(spark, data_dir).fit_testable(comparison))
     if result.failure:
         log.warning("nothing was harmonized, because %s", result.failure)
     folder = output_folder(spark, output_dir, "harmonization")

@@ -13,7 +13,7 @@ SETTINGS = {
     # Measurements compress to about two bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Tables are divided by a few dozen strategies at most; open writers are cheaper than a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # The jobs share most of their stages, so keeping generated code saves compiling it again.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -9,11 +9,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.filesystem import Folder
 from edgewise.functions.cells import fields
-from edgewise.functions.sql import literal, named
+from edgewise.functions.sql import literal, named, over
 from edgewise.operators.squares import square_rows
 from edgewise.runtime import as_lookup
-from edgewise.sinks.filesystem import Folder
 from edgewise.sources.atlas import Atlases
 
 # The ending of each statistic's matrix file, in the column order of the edge table.
@@ -111,20 +111,22 @@ def read_edge_tables(spark: SparkSession, folder: str, names: str = "*") -> Data
 
 def read_matrix_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """One row per ``name`` and cell of the matrices directly in ``folder``, with labels and statistics."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"{names}{DESCRIPTION}_*.tsv")
-    # Labels may repeat, so a region is known only by its position, and files are read whole.
-    lines = files.select(
-        *named(name=_name_part(1), ending=_name_part(2), header=r"substring_index(value, '\n', 1)"), "value"
-    ).selectExpr("name", "ending", "header", r"posexplode(split(value, '\n')) AS (position, line)")
+    # Labels may repeat, so a region is known only by its line's position. Lines are read in order within
+    # a split, and a file has no more lines than its atlas has regions.
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"{names}{DESCRIPTION}_*.tsv").selectExpr(
+        "value AS line",
+        f"{_name_part(1)} AS name",
+        f"{_name_part(2)} AS ending",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS arrival",
+    )
+    in_file = over(["name", "ending"], ["split", "arrival"], "ROWS UNBOUNDED PRECEDING")
+    numbered = lines.selectExpr("*", f"row_number() {in_file} - 2 AS row_roi", f"first(line) {in_file} AS header")
     cells = {
         column: fields(f"max(line) FILTER (WHERE ending = {literal(ending)})")
         for column, ending in MATRIX_ENDINGS.items()
     }
-    rows = (
-        lines.where("position > 0 AND line != ''")
-        .groupBy("name", *named(row_roi="position - 1"))
-        .agg(*named(labels=fields("max(header)"), **cells))
-    )
+    rows = numbered.where("row_roi >= 0").groupBy("row_roi", "name").agg(*named(labels=fields("max(header)"), **cells))
     return rows.selectExpr("*", "posexplode(slice(labels, 2, size(labels))) AS (col_roi, label)").select(
         "name",
         "row_roi",

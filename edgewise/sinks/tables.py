@@ -5,16 +5,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.filesystem import Folder
 from edgewise.functions.sql import identifier
 from edgewise.runtime import concurrently
 
 
 def write_table(rows: DataFrame, folder: str, name: str, divided_by: Sequence[str] = ()) -> DataFrame:
-    """Write the table ``name`` in place of any earlier one, and return it as stored.
+    """Write the table ``name`` in place of an earlier run's, and return it as stored.
 
     ``divided_by`` names text columns without nulls.
     """
-    location = f"{folder}/{name}"
+    location = Folder(rows.sparkSession, folder).claim(name)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     (writer.partitionBy(*divided_by) if divided_by else writer).parquet(location)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(location)

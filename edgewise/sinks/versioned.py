@@ -8,14 +8,14 @@ one place. One job at a time may write to a store.
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.filesystem import Folder
 from edgewise.functions.sql import named
-from edgewise.runtime import constant_table
-from edgewise.sinks.filesystem import Folder
-from edgewise.sinks.tables import write_tables
+from edgewise.runtime import concurrently, constant_table
 
 # A keyed table is rewritten in one piece once its changes are spread over this many steps.
 COMPACT_AFTER = 16
@@ -81,8 +81,11 @@ class VersionedStore:
             if self.tables[name].keys and len(self._parts(name)) >= COMPACT_AFTER:
                 replaced[name] = self.read(name, pending=added.pop(name))
         subfolder = f"{version:012d}-{uuid.uuid4().hex}"
-        changes = {name: _stamp(rows, version) for name, rows in {**added, **replaced}.items()}
-        write_tables(self.spark, f"{self.folder.location}/data/{subfolder}", **changes)
+        writes = [
+            partial(_stamp(rows, version).write.parquet, f"{self.folder.location}/data/{subfolder}/{name}")
+            for name, rows in {**added, **replaced}.items()
+        ]
+        concurrently(self.spark, *writes)
         self.folder.touch("steps/" + ".".join([subfolder, *replaced]))
 
     def _steps(self) -> list[_Step]:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.filesystem import Folder
+
 _FILES = "path string, site string, modified_at timestamp, received_at timestamp, content string"
 
 # The two phenotype tables are not listed: they may have any columns beyond the required ones.
@@ -31,6 +33,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 2**38) -> DataFrame:
     """One table as a stream of the Parquet files that arrive in it."""
-    # The file source refuses a plain path to a single file; a pattern matches a file or a folder.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    table = f"{name}.parquet"
+    if Folder(spark, data_dir).is_file(table):
+        # The file source refuses the path of a single file, but takes a pattern that matches it.
+        table = f"{{{table}}}"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(f"{data_dir}/{table}")

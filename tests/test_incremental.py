@@ -5,12 +5,12 @@ from datetime import datetime, timezone
 import numpy as np
 import pytest
 
+from edgewise.filesystem import Folder
 from edgewise.incremental.averages import AverageStore
 from edgewise.incremental.sweeps import SweepStore
 from edgewise.plans.cohorts import update_averages
 from edgewise.plans.strategies import refresh_sweep, resume_sweep
 from edgewise.sinks import versioned
-from edgewise.sinks.filesystem import Folder
 from edgewise.sinks.versioned import Table, VersionedStore
 from edgewise.sources.archive import open_archive
 from tests import compare, made_up

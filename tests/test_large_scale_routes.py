@@ -25,6 +25,7 @@ def tiny_limits(spark):
     with pytest.MonkeyPatch.context() as patch, settings(spark, cluster_like):
         patch.setattr(ranking, "MAX_GROUP_ROWS", 15)
         patch.setattr(graphs, "SHARD_EDGES", 60)
+        patch.setattr(graphs, "SHARD_REGIONS", 2)
         patch.setattr(graphs, "SHARD_FAN_IN", 3)
         patch.setattr(tiles, "BLOCK_SUBJECTS", 70)
         patch.setattr(tiles, "STRIP_EDGES", 8)

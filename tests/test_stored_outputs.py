@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from edgewise.errors import EdgewiseError
 from edgewise.inference.robust import huber_effects
 from edgewise.learning.normative import NormativeModel
 from edgewise.operators.groups import DEFAULT_COMPARISON
@@ -44,6 +45,14 @@ def test_run_edges_are_divided_by_strategy_and_atlas_and_replaced_by_a_rerun(nam
     assert len(run_job(spark, name, data_dir, output_dir=str(folder))) == n_rows
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, data_dir, tmp_path):
+    (tmp_path / "quarantine").mkdir()
+    (tmp_path / "quarantine" / "notes.txt").write_text("not ours")
+    with pytest.raises(EdgewiseError, match="not the output of an earlier run"):
+        run_job(spark, "read_phenotype", data_dir, output_dir=str(tmp_path))
+    assert (tmp_path / "quarantine" / "notes.txt").exists()
+
+
 @on("build_cohort")
 def test_the_cohort_is_stored_with_its_sheet_edges_and_exclusions(folder, naive_archive):
     members = naive_archive.build_cohort()
@@ -94,7 +103,7 @@ def test_iterative_fits_converge(folder):
 
 
 def test_a_huber_fit_that_is_cut_short_says_so(spark, data_dir, naive_bank):
-    tested = Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON).fit_testable()
+    tested = Biobank.read(spark, data_dir).fit_testable(DEFAULT_COMPARISON)
     assert huber_effects(tested, max_passes=1).where("NOT converged").count() == len(naive_bank.tested)
 
 

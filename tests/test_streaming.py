@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from edgewise.sources.archive import stream_archive
 from edgewise.streaming.files import FilePairing, MatrixIngest
@@ -72,6 +72,11 @@ def test_a_crash_in_a_batch_loses_and_repeats_nothing(spark, tmp_path, naive_arc
     compare.assert_same(verdicts, naive_archive.motion_qc(), CONNECTOME)
 
 
+def test_a_missing_input_table_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="sidecar_files"):
+        run_job(spark, "stream_motion_qc", str(tmp_path))
+
+
 def run_file(run, ending, content, hour):
     return made_up.file_row(f"sub-001_run-{run}_feature-Plain_res-2_{ending}", content, delay_hours=hour)
 
