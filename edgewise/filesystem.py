@@ -1,5 +1,6 @@
 """The few file operations that Spark's writers lack, on whatever file system a folder lives."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,11 @@ from pyspark.sql import SparkSession
 from edgewise.errors import EdgewiseError
 
 
+def escape_glob(text: str) -> str:
+    """A glob pattern that matches exactly ``text``."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
+
+
 class Folder:
     """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
 
@@ -18,13 +24,18 @@ class Folder:
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._new_path = self._hadoop.Path
         self._system = self._new_path(location).getFileSystem(self._configuration)
-        if self._system.getUri().getScheme() == "file":
+        self._is_mounted = self._system.getUri().getScheme() == "file"
+        if self._is_mounted:
             # The raw local system leaves no hidden checksum files beside the results.
             self._system = self._hadoop.FileSystem.getLocal(self._configuration).getRaw()
 
     def _path(self, name: str):
         return self._new_path(f"{self.location}/{name}")
 
+    def mounted_path(self) -> str | None:
+        """The folder's absolute path, if it is on an ordinary file system rather than HDFS or an object store."""
+        return self._system.makeQualified(self._path("")).toUri().getPath() if self._is_mounted else None
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
@@ -34,7 +45,8 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1
-        paths = self._hadoop.FileUtil.stat2Paths(self._system.globStatus(self._path(pattern)))
+        matches = self._system.globStatus(self._new_path(f"{escape_glob(self.location)}/{pattern}"))
+        paths = self._hadoop.FileUtil.stat2Paths(matches)
         locations = [paths[k].toString() for k in range(len(paths))] if paths is not None else []
         return sorted("/".join(location.split("/")[-depth:]) for location in locations)
 

@@ -1 +1,5 @@
-"""Scalar building blocks. Most take and return Spark SQL text, so they compose inside one expression."""
+"""Scalar building blocks.
+
+Most take and return Spark SQL text. They nest inside one expression, lambdas included, and a wide
+expression then costs one call to the JVM instead of one for each of its nodes.
+"""

@@ -1,15 +1,16 @@
 """Multiple imputation of missing covariates and edges, with fits pooled by Rubin's rules.
 
 1. Each covariate is regressed on the group and on the subject's overall connectivity.
-2. Each edge is regressed on the study's own terms and on the subject's other edges' mean.
+2. Each edge is regressed on the study's own terms and on the mean of the subject's other edges.
 3. Gaps are drawn from these models' posterior predictive distributions, several times over.
 4. The study is fitted on each completed data set, and the spread between the fits widens the errors.
 
 Only the gaps and the subjects with missing covariates are copied per imputation. Everything else is
-summed once, and its moments are shared.
+imputation 0, which is summed once and whose moments all the others share.
 """
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,7 @@ from edgewise.functions.distributions import chi_square_draw, normal_draw, t_two
 from edgewise.functions.numeric import dot, transpose_times
 from edgewise.functions.sql import literal, named
 from edgewise.functions.triangle import EDGE, EDGE_CODE
-from edgewise.operators.design import CASE, Covariate, Design, Encoding, all_present, encode
+from edgewise.operators.design import CASE, Covariate, Design, all_present, encode
 from edgewise.operators.groups import Comparison
 from edgewise.operators.least_squares import fit_available, fit_edges
 from edgewise.operators.measurements import keep_measured, measured_edges, subject_means
@@ -29,157 +30,150 @@ N_IMPUTATIONS = 20
 _OVERALL_CONNECTIVITY = "coalesce(try_divide(deviations, n_observed), 0d)"
 
 
-class _Imputer:
-    """The steps of one imputed study. Imputation 0 stands for the data that all the others share."""
+@dataclass(frozen=True)
+class _Draws:
+    """How many imputations there are, and the seed of their random numbers."""
 
-    def __init__(self, subjects: DataFrame, measurements: DataFrame, comparison: Comparison, n: int, seed: int):
-        self.n_imputations, self.seed = n, str(int(seed))
-        self.each_imputation = f"explode(sequence(1, {n})) AS imputation"
-        columns = {f"covariate_{k}": covariate for k, covariate in enumerate(comparison.covariates)}
-        self.values = subject_means(measurements, stored=True)
-        self.sample = materialize(
-            keep_measured(comparison.members(subjects), measurements).select(
-                "subject_id", "is_case", *named(**{name: each.expression for name, each in columns.items()})
-            )
-        )
-        self.design = encode(self.sample, [*(replace(each, expression=name) for name, each in columns.items()), CASE])
-        self.is_complete = all_present(self.covariates)
-        self.edges = materialize(measured_edges(measurements))
-        self.n_edges = self.edges.count()
-        self.observed = self._centre_edges()
-        self.overall = materialize(
-            self.observed.groupBy("subject_id").agg(*named(n_observed="count(*)", deviations="sum(deviation)"))
-        )
+    n_imputations: int
+    seed: int
 
-    @property
-    def encoding(self) -> Encoding:
-        return self.design.encoding
+    def key(self, *columns: str) -> list[str]:
+        return [*columns, "imputation", str(int(self.seed))]
 
-    @property
-    def covariates(self) -> tuple[Covariate, ...]:
-        return self.encoding.covariates[:-1]
-
-    def _centre_edges(self) -> DataFrame:
-        """The sample's values, each with its ``deviation`` from the edge's mean."""
-        values = self.values.where("value IS NOT NULL").join(self.design.lookup(), "subject_id", "semi")
-        means = materialize(values.groupBy(*EDGE).agg(*named(mean="avg(value)")))
-        return values.join(as_lookup(means, 32 * self.n_edges), list(EDGE)).selectExpr(
-            "* EXCEPT (mean)", "value - mean AS deviation"
-        )
+    def each(self) -> str:
+        return f"explode(sequence(1, {self.n_imputations})) AS imputation"
 
-    def _with_overall(self, subjects: DataFrame) -> DataFrame:
-        return subjects.join(self.overall, "subject_id", "left").fillna(0, ["n_observed", "deviations"])
+    def using_row(self) -> str:
+        """The imputations that a row belongs to."""
+        return f"IF(imputation = 0, sequence(1, {self.n_imputations}), array(imputation))"
 
-    def _draw_models(self, fits: DataFrame, key: list[str]) -> DataFrame:
-        """Per model and imputation, ``sigma`` and ``coefficients`` from the posterior under a flat prior."""
-        draw = [*key, "imputation", self.seed]
-        noisy = f"transform(projections, (projection, k) -> projection + sigma * {normal_draw(*draw, '-1 - k')})"
+    def models(self, fits: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Per fit and imputation, ``sigma`` and ``coefficients`` from the posterior under a flat prior."""
+        noise = normal_draw(*self.key(*key, "-1 - k"))
         return (
             fits.where("df > 0")
-            .selectExpr(*key, "sse", "df", "whitener", "projections", self.each_imputation)
-            .selectExpr("*", f"sqrt(sse / {chi_square_draw('df', *draw)}) AS sigma")
-            .selectExpr("*", f"{noisy} AS drawn")
+            .selectExpr(*key, "sse", "df", "whitener", "projections", self.each())
+            .selectExpr("*", f"sqrt(sse / {chi_square_draw('df', *self.key(*key))}) AS sigma")
+            .selectExpr("*", f"transform(projections, (projection, k) -> projection + sigma * {noise}) AS drawn")
             .selectExpr(*key, "imputation", "sigma", f"{transpose_times('whitener', 'drawn')} AS coefficients")
         )
 
-    def complete_covariates(self) -> DataFrame:
-        """The subjects who lack a covariate, once per imputation, with the gaps filled.
-
-        A category is drawn with the probabilities that a linear model of each level's indicator predicts.
-        """
-        incomplete = self.sample.where(f"NOT ({self.is_complete})").selectExpr("*", self.each_imputation)
-        targets = []
-        for k, covariate in enumerate(self.covariates):
-            value = covariate.expression
-            levels = [f"{k}, {literal(level)}, double({value} = {literal(level)})" for level in covariate.levels]
-            targets += levels if covariate.categorical else [f"{k}, '', {value}"]
-        if not targets:
-            return incomplete
-        key = ["position", "level"]
-        cells = self._with_overall(self.sample).selectExpr(
-            "subject_id",
-            f"array(1d, double(is_case), {_OVERALL_CONNECTIVITY}) AS x",
-            "is_case",
-            f"stack({len(targets)}, {', '.join(targets)}) AS (position, level, value)",
-        )
-        models = self._draw_models(fit_available(cells, 3, key), key)
-        draw = ["subject_id", *key, "imputation", self.seed]
-        predicted = dot("x", "coefficients", 3)
-        fills = {
-            f"fill_{k}": (
-                f"max_by(level, ln({uniform_draw(*draw)}) / greatest({predicted}, 1e-9))"
-                if covariate.categorical
-                else f"max({predicted} + sigma * {normal_draw(*draw)})"
-            )
-            + f" FILTER (WHERE position = {k})"
-            for k, covariate in enumerate(self.covariates)
-        }
-        drawn = (
-            cells.where("value IS NULL")
-            .join(as_lookup(models, 128 * len(targets) * self.n_imputations), key)
-            .groupBy("subject_id", "imputation")
-            .agg(*named(**fills))
-        )
-        filled = {each.expression: f"coalesce({each.expression}, fill_{k})" for k, each in enumerate(self.covariates)}
-        return incomplete.join(drawn, ["subject_id", "imputation"]).select(
-            "subject_id", "is_case", *named(**filled), "imputation"
-        )
 
-    def complete_design(self) -> Design:
-        """Complete subjects as imputation 0, and the others in every further one."""
-        shared = self.sample.selectExpr("*", "0 AS imputation")
-        subjects = shared.unionByName(self.complete_covariates()).where(self.is_complete)
-        rows = materialize(self.encoding.apply(self._with_overall(subjects)))
-        return Design(rows, self.encoding, rows.count())
-
-    def find_gaps(self) -> DataFrame:
-        """The subjects and edges without a value, whether the row is null or absent."""
-        lacking = self._with_overall(self.sample).where(f"n_observed < {self.n_edges}").select("subject_id")
-        own = (
-            self.observed.join(as_lookup(lacking, 16 * self.design.n_rows), "subject_id", "semi")
-            .groupBy("subject_id")
-            .agg(*named(own=f"collect_list({EDGE_CODE})"))
-        )
-        every_edge = self.edges.selectExpr(f"collect_list({EDGE_CODE}) AS every_edge")
-        return (
-            attach(lacking.join(own, "subject_id", "left"), every_edge)
-            .selectExpr("subject_id", "explode(coalesce(array_except(every_edge, own), every_edge)) AS code")
-            .selectExpr("subject_id", "int(shiftright(code, 32)) AS roi_i", f"int(code & {2**32 - 1}) AS roi_j")
-        )
+@dataclass(frozen=True)
+class _Observed:
+    """The data as they are. ``values`` have a ``deviation`` from their edge's mean.
 
-    def learn_edges(self) -> DataFrame:
-        """Each edge's model per imputation, learned from the subjects who have it and all covariates."""
-        donors = replace(self.design, rows=self._with_overall(self.design.rows.where(self.is_complete)))
-        other_edges = "coalesce(try_divide(deviations - deviation, n_observed - 1), 0d)"
-        rows = self.observed.join(donors.lookup(), "subject_id").selectExpr(
-            *EDGE, "value", "is_case", f"concat(x, array({other_edges})) AS x"
-        )
-        return self._draw_models(fit_available(rows, self.design.width + 1, EDGE), list(EDGE))
-
-    def fit(self) -> tuple[DataFrame, DataFrame]:
-        """The fits per imputation and edge, and the gaps."""
-        design, gaps, models = concurrently(
-            self.sample.sparkSession,
-            self.complete_design,
-            lambda: materialize(self.find_gaps()),
-            lambda: materialize(self.learn_edges()),
+    The design has gaps, and holds each subject's number of values and sum of ``deviations``.
+    """
+
+    design: Design
+    values: DataFrame
+    edges: DataFrame
+    n_edges: int
+
+    @classmethod
+    def gather(cls, subjects: DataFrame, measurements: DataFrame, comparison: Comparison) -> "_Observed":
+        columns = {f"covariate_{k}": covariate for k, covariate in enumerate(comparison.covariates)}
+        members = keep_measured(comparison.members(subjects), measurements).select(
+            "subject_id", "is_case", *named(**{name: covariate.expression for name, covariate in columns.items()})
         )
-        width, columns = design.width, ["imputation", *EDGE, "x", "is_case", "value"]
-        predicted = f"{dot('x', 'coefficients', width)} + coefficients[{width}] * {_OVERALL_CONNECTIVITY}"
-        noise = normal_draw("subject_id", *EDGE, "imputation", self.seed)
-        filled = (
-            gaps.join(design.lookup(), "subject_id")
-            .selectExpr("* EXCEPT (imputation)", f"explode({self._imputations_of_row}) AS imputation")
-            .join(as_lookup(models, self.n_edges * self.n_imputations * (72 + 8 * width)), [*EDGE, "imputation"])
-            .selectExpr("*", f"{predicted} + sigma * {noise} AS value")
+        sample, means, edges = concurrently(
+            subjects.sparkSession,
+            lambda: materialize(members),
+            lambda: subject_means(measurements, stored=True),
+            lambda: materialize(measured_edges(measurements)),
         )
-        observations = self.observed.join(design.lookup(), "subject_id").select(columns).union(filled.select(columns))
-        moments = sum_moments(design.rows, observations, width, EDGE, ["imputation"])
-        return fit_edges(moments.pool(imputation=self._imputations_of_row)), gaps
+        design = encode(sample, [*(replace(covariate, expression=name) for name, covariate in columns.items()), CASE])
+        n_edges = edges.count()
+        present = means.where("value IS NOT NULL").join(design.lookup(), "subject_id", "semi")
+        centres = as_lookup(materialize(present.groupBy(*EDGE).agg(*named(centre="avg(value)"))), 32 * n_edges)
+        values = present.join(centres, list(EDGE)).selectExpr("* EXCEPT (centre)", "value - centre AS deviation")
+        overall = values.groupBy("subject_id").agg(*named(n_observed="count(*)", deviations="sum(deviation)"))
+        rows = materialize(design.rows.join(overall, "subject_id", "left").fillna(0, ["n_observed", "deviations"]))
+        return cls(replace(design, rows=rows), values, edges, n_edges)
 
     @property
-    def _imputations_of_row(self) -> str:
-        return f"IF(imputation = 0, sequence(1, {self.n_imputations}), array(imputation))"
+    def covariates(self) -> tuple[Covariate, ...]:
+        return self.design.encoding.covariates[:-1]
+
+
+def _draw_covariates(observed: _Observed, draws: _Draws) -> DataFrame:
+    """Per imputation and subject who lacks a covariate, a draw ``fill_<k>`` for each that they lack.
+
+    A category is drawn with the probabilities that a linear model of each level's indicator predicts.
+    """
+    key, predicted = ["position", "level"], dot("x", "coefficients", 3)
+    random = draws.key("subject_id", *key)
+    targets, fills = [], {}
+    for k, covariate in enumerate(observed.covariates):
+        if covariate.categorical:
+            levels = map(literal, covariate.levels or [""])
+            targets += [f"{k}, {level}, double({covariate.expression} = {level})" for level in levels]
+            fill = f"max_by(level, ln({uniform_draw(*random)}) / greatest({predicted}, 1e-9))"
+        else:
+            targets.append(f"{k}, '', {covariate.expression}")
+            fill = f"max({predicted} + sigma * {normal_draw(*random)})"
+        fills[f"fill_{k}"] = f"{fill} FILTER (WHERE position = {k})"
+    cells = observed.design.rows.selectExpr(
+        "subject_id",
+        "is_case",
+        f"array(1d, double(is_case), {_OVERALL_CONNECTIVITY}) AS x",
+        f"stack({len(targets)}, {', '.join(targets)}) AS (position, level, value)",
+    )
+    models = as_lookup(draws.models(fit_available(cells, 3, key), key), 128 * len(targets) * draws.n_imputations)
+    return cells.where("value IS NULL").join(models, key).groupBy("subject_id", "imputation").agg(*named(**fills))
+
+
+def _complete_design(observed: _Observed, draws: _Draws) -> Design:
+    """The subjects with all covariates as imputation 0, and the others in every further one."""
+    subjects, encoding = observed.design.rows.drop("x"), observed.design.encoding
+    versions = subjects.selectExpr("*", "0 AS imputation")
+    if names := [covariate.expression for covariate in observed.covariates]:
+        filled = subjects.join(_draw_covariates(observed, draws), "subject_id").selectExpr(
+            *(column for column in versions.columns if column not in names),
+            *(f"coalesce({name}, fill_{k}) AS {name}" for k, name in enumerate(names)),
+        )
+        versions = versions.unionByName(filled)
+    rows = materialize(encoding.apply(versions.where(all_present(observed.covariates))))
+    return Design(rows, encoding, rows.count())
+
+
+def _find_gaps(observed: _Observed) -> DataFrame:
+    """The subjects and edges without a value, whether the row is null or absent."""
+    lacking = observed.design.rows.where(f"n_observed < {observed.n_edges}").select("subject_id")
+    own = (
+        observed.values.join(as_lookup(lacking, 16 * observed.design.n_rows), "subject_id", "semi")
+        .groupBy("subject_id")
+        .agg(*named(own=f"collect_list({EDGE_CODE})"))
+    )
+    every_edge = observed.edges.selectExpr(f"collect_list({EDGE_CODE}) AS every_edge")
+    return (
+        attach(lacking.join(own, "subject_id", "left"), every_edge)
+        .selectExpr("subject_id", "explode(coalesce(array_except(every_edge, own), every_edge)) AS code")
+        .selectExpr("subject_id", "int(shiftright(code, 32)) AS roi_i", f"int(code & {2**32 - 1}) AS roi_j")
+    )
+
+
+def _learn_edges(observed: _Observed, draws: _Draws) -> DataFrame:
+    """Each edge's model per imputation, learned from the subjects who have it and all covariates."""
+    other_edges = "coalesce(try_divide(deviations - deviation, n_observed - 1), 0d)"
+    examples = (
+        observed.values.join(observed.design.lookup(), "subject_id")
+        .where(all_present(observed.covariates))
+        .selectExpr(*EDGE, "value", "is_case", f"concat(x, array({other_edges})) AS x")
+    )
+    return draws.models(fit_available(examples, observed.design.width + 1, EDGE), EDGE)
+
+
+def _fill_gaps(gaps: DataFrame, design: Design, models: DataFrame, draws: _Draws) -> DataFrame:
+    """Each gap in each imputation, with its subject's design row and a drawn ``value``."""
+    predicted = f"{dot('x', 'coefficients', design.width)} + coefficients[{design.width}] * {_OVERALL_CONNECTIVITY}"
+    return (
+        gaps.join(design.lookup(), "subject_id")
+        .selectExpr("* EXCEPT (imputation)", f"explode({draws.using_row()}) AS imputation")
+        .join(models, [*EDGE, "imputation"])
+        .selectExpr("*", f"{predicted} + sigma * {normal_draw(*draws.key('subject_id', *EDGE))} AS value")
+    )
 
 
 def pool_imputations(fits: DataFrame, n_imputations: int) -> DataFrame:
@@ -225,10 +219,20 @@ def imputed_effects(
     """
     if n_imputations < 2:
         raise ValueError("pooling takes at least two imputations")
-    imputer = _Imputer(subjects, measurements, comparison, n_imputations, seed)
-    fits, gaps = imputer.fit()
+    observed, draws = _Observed.gather(subjects, measurements, comparison), _Draws(n_imputations, seed)
+    design, gaps, models = concurrently(
+        subjects.sparkSession,
+        lambda: _complete_design(observed, draws),
+        lambda: materialize(_find_gaps(observed)),
+        lambda: materialize(_learn_edges(observed, draws)),
+    )
+    models = as_lookup(models, observed.n_edges * n_imputations * (72 + 8 * design.width))
+    completed = observed.values.join(design.lookup(), "subject_id").unionByName(
+        _fill_gaps(gaps, design, models, draws), allowMissingColumns=True
+    )
+    moments = sum_moments(design.rows, completed, design.width, EDGE, ["imputation"]).pool(imputation=draws.using_row())
     return (
-        imputer.edges.join(gaps.groupBy(*EDGE).agg(*named(n_imputed="count(*)")), list(EDGE), "left")
-        .join(pool_imputations(fits, n_imputations), list(EDGE), "left")
+        observed.edges.join(gaps.groupBy(*EDGE).agg(*named(n_imputed="count(*)")), list(EDGE), "left")
+        .join(pool_imputations(fit_edges(moments), n_imputations), list(EDGE), "left")
         .fillna(0, ["n_imputed", "n_subjects"])
     )

@@ -75,10 +75,10 @@ def _compare_with_maxima(observed: DataFrame, maxima: DataFrame, statistic: str,
 
 
 def max_t_test(tested: TestedEdges, n_shuffles: int = N_SHUFFLES, seed: int = 0) -> DataFrame:
-    """Each edge's ``t_stat`` and ``p_fwer``, judged against the largest absolute t of each shuffle."""
+    """Each edge's ``t_stat`` and ``p_fwer``, compared with the largest absolute t of each shuffle."""
     maxima = shuffled_fits(tested, n_shuffles, seed).groupBy("draw").agg(*named(maximum=f"sqrt(max({_F_STAT}))"))
-    judged = _compare_with_maxima(tested.fits.select(*EDGE, "t_stat"), maxima, "abs(t_stat)", n_shuffles)
-    return judged.withColumnRenamed("p", "p_fwer")
+    compared = _compare_with_maxima(tested.fits.select(*EDGE, "t_stat"), maxima, "abs(t_stat)", n_shuffles)
+    return compared.withColumnRenamed("p", "p_fwer")
 
 
 def component_size_test(
@@ -86,7 +86,7 @@ def component_size_test(
 ) -> DataFrame:
     """The network-based statistic (Zalesky et al., 2010) for the edges with p below ``edge_level``.
 
-    Each connected component's number of edges is judged against each shuffle's largest component.
+    Each connected component's number of edges is compared with each shuffle's largest component.
     """
     level = literal(float(edge_level))
     # No t distribution has lighter tails than the normal, so this spares most of the exact tails.

@@ -85,7 +85,7 @@ def _newton_step(tested: TestedEdges, state: DataFrame, n_edges: int) -> DataFra
         curvature=sum_gram("x", width, "weight"),
     )
     evaluated = rows.select(*EDGE, "x", *terms).groupBy(*EDGE).agg(*sums).select("*", factorize("curvature"))
-    judged = evaluated.join(state.hint("shuffle_hash"), list(EDGE)).select(
+    compared = evaluated.join(state.hint("shuffle_hash"), list(EDGE)).select(
         "*",
         *named(
             improved="loss <= best_loss * (1 + 1e-12)",
@@ -93,7 +93,7 @@ def _newton_step(tested: TestedEdges, state: DataFrame, n_edges: int) -> DataFra
         ),
     )
     step = transpose_times("factors.whitener", "whitened")
-    return judged.select(
+    return compared.select(
         *EDGE,
         "betas",
         "threshold",

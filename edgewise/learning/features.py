@@ -17,6 +17,7 @@ FOLD = f"int(pmod(subject_id, {N_FOLDS}))"
 
 # Learning sends the model to every task, so the number of its weights is bounded.
 MAX_MODEL_WEIGHTS = 20_000_000
+_CELLS_PER_PARTITION = 1_000_000
 
 
 def feature_arrays(tested: TestedEdges, cells: DataFrame, value: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +25,9 @@ def feature_arrays(tested: TestedEdges, cells: DataFrame, value: str, keep: Sequ
     if tested.n_edges > MAX_MODEL_WEIGHTS:
         raise TooLargeError(f"more than {MAX_MODEL_WEIGHTS:,} edges as features")
     in_order = f"sort_array(collect_list(struct(roi_i, roi_j, {value} AS feature))).feature"
-    return materialize(cells.groupBy("subject_id", *keep).agg(*named(features=in_order)))
+    arrays = materialize(cells.groupBy("subject_id", *keep).agg(*named(features=in_order)))
+    # Every pass returns a whole model's worth of sums per partition, so partitions should not be tiny.
+    return arrays.coalesce(1 + tested.design.n_rows * tested.n_edges // _CELLS_PER_PARTITION)
 
 
 def as_ml_vectors(arrays: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """k-means from many starts at once, so that a pass over the data serves them all.
 
 With few people and many edges, Lloyd's algorithm stalls early: everyone is held in place by their own
-share of their cluster's mean. The first passes therefore judge each move without that share, as
+share of their cluster's mean. The first passes therefore weigh each move without that share, as
 Hartigan's method does. The best start is then finished with plain Lloyd passes.
 """
 

@@ -223,7 +223,7 @@ class StudyBatch:
             )
         )
         found = {number: rest for number, *rest in collect_at_most(counts, len(self.number), "studies")}
-        return {study: _judge_counts(*found.get(self.number[study], [0, 0, 0, 0])) for study in self._accepted}
+        return {study: _outcome_of_counts(*found.get(self.number[study], [0, 0, 0, 0])) for study in self._accepted}
 
     @cached_property
     def _design(self) -> Design:
@@ -232,7 +232,7 @@ class StudyBatch:
 
     def outcomes(self) -> dict[Study, Outcome]:
         """Each study's outcome. No edge is averaged or fitted for this."""
-        return self._judge(self._design)
+        return self._check_designs(self._design)
 
     def results(self) -> DataFrame:
         """One row per study that can be fitted and edge of its atlas."""
@@ -242,11 +242,11 @@ class StudyBatch:
         """The outcomes and the stored results, computed side by side."""
         design = self._design
         outcomes, results = concurrently(
-            design.rows.sparkSession, lambda: self._judge(design), lambda: materialize(self._fit(design))
+            design.rows.sparkSession, lambda: self._check_designs(design), lambda: materialize(self._fit(design))
         )
         return outcomes, results
 
-    def _judge(self, design: Design) -> dict[Study, Outcome]:
+    def _check_designs(self, design: Design) -> dict[Study, Outcome]:
         kept_terms = f"filter({literal_array(design.encoding.terms)}, (term, k) -> whitener[k][k] > 0)"
         models = (
             solve_designs(sum_terms(design.rows, design.width, ["study"]), design.width, ["study"])
@@ -276,7 +276,7 @@ class StudyBatch:
         return atlases.locate(add_qvalues(tests, ["edge_index"], ["study"], largest_family=largest))
 
 
-def _judge_counts(n_cohort: int, n_cases: int, n_controls: int, n_levels: int) -> Outcome:
+def _outcome_of_counts(n_cohort: int, n_cases: int, n_controls: int, n_levels: int) -> Outcome:
     if n_cohort == 0:
         status = "empty_cohort"
     elif n_cases == 0 or n_controls == 0:

@@ -1,19 +1,12 @@
-"""A study's five TSV files: the edge table, and one labelled square matrix per statistic.
-
-Lines are formatted in parallel. Each file then streams through one sorted task, so its size, which
-the atlas fixes, never has to fit in memory.
-"""
-
-import posixpath
-from urllib.parse import unquote
+"""A study's five TSV files: the edge table, and one labelled square matrix per statistic."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.filesystem import Folder
 from edgewise.functions.cells import fields
 from edgewise.functions.sql import literal, named, over
 from edgewise.operators.squares import square_rows
 from edgewise.runtime import as_lookup
+from edgewise.sinks.text_files import write_text_files
 from edgewise.sources.atlas import Atlases
 
 # The ending of each statistic's matrix file, in the column order of the edge table.
@@ -62,25 +55,6 @@ def _matrix_lines(results: DataFrame, atlases: Atlases, diagonal: float | None)
     return header.union(body)
 
 
-def _write_lines(lines: DataFrame, output_dir: str) -> None:
-    """Write ``file, position, line`` rows as plain files. None appears under its name half written."""
-    folder = Folder(lines.sparkSession, output_dir)
-    with folder.staging() as staging:
-        # Opening a file costs more than filling a small one, so few bytes must not mean few tasks.
-        n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ordered = lines.repartition(n_tasks, "file").sortWithinPartitions("file", "position").drop("position")
-        writer = ordered.write.partitionBy("file").options(maxRecordsPerFile=0, compression="none")
-        writer.text(f"{folder.location}/{staging}")
-        targets = {
-            part: unquote(part.split("/")[1].removeprefix("file="))
-            for part in folder.names(f"{staging}/file=*/part-*")
-        }
-        for parent in {posixpath.dirname(target) for target in targets.values()}:
-            folder.make_folder(parent)
-        for part, target in targets.items():
-            folder.move(part, target)
-
-
 def write_result_files(
     results: DataFrame, atlases: Atlases, output_dir: str, diagonal: float | None = 0.0
 ) -> None:
@@ -89,12 +63,12 @@ def write_result_files(
     A name may start with a subfolder. ``results`` is read more than once. Nulls become empty
     cells. The diagonal is 0 in all four matrices, p and q included, unless ``diagonal`` says otherwise.
     """
-    _write_lines(_edge_table_lines(results).union(_matrix_lines(results, atlases, diagonal)), output_dir)
+    write_text_files(_edge_table_lines(results).union(_matrix_lines(results, atlases, diagonal)), output_dir)
 
 
 def write_edge_tables(results: DataFrame, output_dir: str) -> None:
     """Write only the edge table of each ``name``, for atlases whose square matrices nobody would open."""
-    _write_lines(_edge_table_lines(results), output_dir)
+    write_text_files(_edge_table_lines(results), output_dir)
 
 
 def _name_part(group: int) -> str:

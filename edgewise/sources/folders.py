@@ -1,11 +1,11 @@
 """Raw files on any Hadoop file system, read into the same shapes as the input tables."""
 
-import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.filesystem import escape_glob
 from edgewise.functions.sql import literal
 
 
@@ -32,11 +32,22 @@ def read_tree(spark: SparkSession, root: str, ending: str, strategies: Sequence[
     """``path, modified_at, content`` of the subject files with that ending, at any depth under ``root``.
 
     Naming ``strategies`` keeps the files of all others from being opened. As in every Spark
-    source, files of zero bytes and folders whose names start with ``_`` or ``.`` are not seen.
+    source, folders whose names start with ``_`` or ``.`` are not entered.
     """
-    escaped = [re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", strategy) for strategy in strategies]
-    wanted = f"*feature-{{{','.join(escaped)}}}_" if strategies else ""
-    files = spark.read.format("binaryFile").load(
-        root, recursiveFileLookup=True, pathGlobFilter=f"sub-{wanted}*{ending}"
-    )
-    return files.selectExpr("path", "modificationTime AS modified_at", "string(content) AS content")
+    wanted = f"*feature-{{{','.join(map(escape_glob, strategies))}}}_" if strategies else ""
+    scan = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=f"sub-{wanted}*{ending}")
+    files = scan.selectExpr("path", "modificationTime AS modified_at", "string(content) AS content")
+    empty = _unscanned_paths(scan)
+    return files if empty is None else files.union(empty.selectExpr("path", "timestamp(NULL)", "''"))
+
+
+def _unscanned_paths(scan: DataFrame) -> DataFrame | None:
+    """The files of zero bytes, which Spark lists but does not scan. An empty sidecar must still reject its subject."""
+    # The listing stays in the JVM: ``DataFrame.inputFiles`` would fetch it one name at a time.
+    spark, listed = scan.sparkSession, scan._jdf.inputFiles()
+    if len(listed) == scan.count():
+        return None
+    sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed)
+    uris = spark._jsparkSession.createDataset(sequence, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    as_scanned = "url_decode(replace(replace(value, ':///', ':/'), '+', '%2B')) AS path"
+    return DataFrame(uris.toDF(), spark).selectExpr(as_scanned).join(scan, "path", "anti")

@@ -50,7 +50,7 @@ def parse_phenotype(sheet: DataFrame) -> DataFrame:
 
     Repeated rows count once. A subject whose rows differ anywhere is a ``conflict`` and has no
     values, since nobody can tell which row is right. ``sheet`` maps every column name to its cell,
-    so the sheet's own columns can never clash with those that the pipeline adds.
+    so the sheet's own columns can never clash with those that later steps add.
     """
     subjects = (
         identified_rows(sheet)

@@ -47,4 +47,4 @@ class StreamJob(ABC):
             self.apply(batch, batch_id)
         else:
             # A batch is replayed if the job stopped just after storing it. Spark's state still needs it run.
-            batch.write.format("noop").mode("overwrite").save()
+            batch.write.format("noop").mode("append").save()

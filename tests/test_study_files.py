@@ -10,7 +10,7 @@ from edgewise import cli
 from edgewise.errors import MissingColumnError, StudyFailedError
 from edgewise.operators.studies import Study
 from edgewise.plans.studies import association_study_covariates, run_study_requests, study_from_files
-from edgewise.sources.folders import read_sheet
+from edgewise.sources.folders import read_sheet, read_tree
 from tests import made_up
 from tests.naive import statistics
 
@@ -105,7 +105,7 @@ def test_a_study_writes_five_files_over_any_earlier_ones(spark, tree, tmp_path):
 
 
 def test_a_sweep_with_a_derived_covariate_survives_a_failed_strategy(spark, tree, tmp_path):
-    output = tmp_path / "new" / "folder"
+    output = tmp_path / "new" / "folder, too"
     assert run_command(tree, output, "--derived-covariate", "ln(age)", strategy="Base, BaseGlobal,Absent") == 0
     assert len(list(output.glob("*.tsv"))) == 10
     outcomes = pd.read_parquet(next(output.glob("reports/*/outcomes")))
@@ -142,6 +142,18 @@ def test_an_unknown_covariate_is_named(spark, data_dir):
         association_study_covariates(spark, data_dir, categorical="machine, handedness")
 
 
+def test_files_of_zero_bytes_are_read_as_blank(spark, tmp_path):
+    folder = tmp_path / "100% a+b"
+    folder.mkdir()
+    contents = {"sub-1_feature-A_x_timeseries.json": "", "sub-2_feature-A_x_timeseries.json": "{}"}
+    for name, content in {**contents, "sub-3_feature-B_x_timeseries.json": ""}.items():
+        (folder / name).write_text(content)
+    files = read_tree(spark, str(tmp_path), "timeseries.json", ["A"]).collect()
+    assert sorted((file.path, file.content) for file in files) == [
+        (f"file:{folder / name}", content) for name, content in contents.items()
+    ]
+
+
 def test_quotes_in_a_sheet_are_text_unless_declared(spark, tmp_path):
     (tmp_path / "sheet.tsv").write_text('participant_id\tnotes\n007\t"said ""no"""\n')
     assert tuple(read_sheet(spark, str(tmp_path / "sheet.tsv")).first()) == ("007", '"said ""no"""')
