@@ -1,4 +1,4 @@
-"""Cross-product (Gram) matrices of a design: summing them in Spark and factorizing them in tasks."""
+"""Cross-product (Gram) matrices of a design: summing them in Spark and factorizing them."""
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,8 @@ def _estimable(grams: np.ndarray, whiteners: np.ndarray) -> np.ndarray:
     return kept & ~((np.abs(aliases) > 1e-6) & ~kept[:, None, :]).any(axis=2)
 
 
-def _factorize_grams(column: pa.Array) -> pa.Array:
+def factorize_grams(column: pa.Array) -> pa.Array:
+    """The ``whitener``, ``rank`` and ``estimable`` terms of each Gram matrix, as a struct."""
     grams = to_numpy(column)
     whiteners = whiten(grams)
     ranks = (np.einsum("bii->bi", whiteners) > 0).sum(axis=1)
@@ -65,5 +66,5 @@ def _factorize_grams(column: pa.Array) -> pa.Array:
 
 
 def factorize(gram: str) -> Column:
-    """Column ``factors``: struct of ``whitener``, ``rank`` and ``estimable`` for a non-null Gram matrix."""
-    return F.arrow_udf(_factorize_grams, _FACTORS)(gram).alias("factors")
+    """``factorize_grams`` of a column without nulls, in tasks, as the column ``factors``."""
+    return F.arrow_udf(factorize_grams, _FACTORS)(gram).alias("factors")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from edgewise.functions.distributions import f_tail, t_two_sided
-from edgewise.functions.gram import factorize, sum_gram
+from edgewise.functions.gram import factorize, factorize_grams, sum_gram
 from edgewise.functions.numeric import is_constant, matrix_times, sum_of_squares, transpose_times
 from edgewise.functions.sql import literal_array, named
 from edgewise.operators.moments import Moments, cross_product_array, moment_aggregates
@@ -17,6 +17,8 @@ from edgewise.runtime import attach
 
 EFFECT_COLUMNS = ("betas", "stand_betas", "pvals")
 
+MAX_LOCAL_CELLS = 250_000
+
 # Expressions over a family's model or an edge's fit.
 CAN_BE_FITTED = "(element_at(estimable, -1) AND n_subjects > rank)"
 COEFFICIENTS = transpose_times("whitener", "projections")
@@ -27,10 +29,21 @@ _NOISE = "1e-12 * m2"
 
 
 def solve_designs(terms: DataFrame, width: int, family: Sequence[str] = ()) -> DataFrame:
-    """Each family's ``n_subjects``, ``n_controls``, ``whitener``, ``rank`` and ``estimable`` terms."""
+    """Each family's ``n_subjects``, ``n_controls``, ``whitener``, ``rank`` and ``estimable`` terms.
+
+    A few small matrices are factorized here, which keeps a study's tasks wholly in the JVM.
+    Beyond that they are factorized in tasks.
+    """
     gram = f"sort_array(collect_list(struct(term, {cross_product_array(width)} AS line))).line"
-    designs = terms.groupBy(*family).agg(*named(n_subjects="max(n)", n_controls="max(control_n)", gram=gram))
-    solved = designs.where("n_subjects > 0").select("*", factorize("gram"))
+    sums = named(n_subjects="max(n)", n_controls="max(control_n)", gram=gram)
+    designs = terms.groupBy(*family).agg(*sums).where("n_subjects > 0")
+    few = MAX_LOCAL_CELLS // width**2
+    found = designs.limit(few + 1).toArrow()
+    if 0 < len(found) <= few:
+        factored = found.append_column("factors", factorize_grams(found["gram"])).drop_columns("gram")
+        solved = terms.sparkSession.createDataFrame(factored)
+    else:
+        solved = designs.select("*", factorize("gram"))
     return solved.select(*family, "n_subjects", "n_controls", "factors.*")
 
 

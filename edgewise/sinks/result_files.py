@@ -30,8 +30,12 @@ def _file(ending: str) -> str:
     return f"concat(name, {literal(DESCRIPTION + ending)})"
 
 
+def _one_row_per_study(results: DataFrame) -> DataFrame:
+    return results.where("edge_index = 0")
+
+
 def _edge_table_lines(results: DataFrame) -> DataFrame:
-    header = results.where("edge_index = 0").select(
+    header = _one_row_per_study(results).select(
         *named(file=_file(".tsv"), position="-1L", line=literal("\t" + "\t".join(STATISTICS)))
     )
     line = _line("edge_index", f"array({', '.join(STATISTICS)})")
@@ -46,7 +50,7 @@ def _matrix_lines(results: DataFrame, atlases: Atlases, diagonal: float | None)
     labels = "sort_array(collect_list(struct(roi, label))).label"
     headers = atlases.regions().groupBy("atlas").agg(*named(header=_line("NULL", labels)))
     header = (
-        results.where("edge_index = 0")
+        _one_row_per_study(results)
         .join(as_lookup(headers, atlases.n_bytes), "atlas")
         .selectExpr(in_each_file("-1L", ["header"] * len(STATISTICS)))
     )
@@ -63,12 +67,13 @@ def write_result_files(
     A name may start with a subfolder. ``results`` is read more than once. Nulls become empty
     cells. The diagonal is 0 in all four matrices, p and q included, unless ``diagonal`` says otherwise.
     """
-    write_text_files(_edge_table_lines(results).union(_matrix_lines(results, atlases, diagonal)), output_dir)
+    lines = _edge_table_lines(results).union(_matrix_lines(results, atlases, diagonal))
+    write_text_files(lines, output_dir, n_files=(1 + len(STATISTICS)) * _one_row_per_study(results).count())
 
 
 def write_edge_tables(results: DataFrame, output_dir: str) -> None:
     """Write only the edge table of each ``name``, for atlases whose square matrices nobody would open."""
-    write_text_files(_edge_table_lines(results), output_dir)
+    write_text_files(_edge_table_lines(results), output_dir, n_files=_one_row_per_study(results).count())
 
 
 def _name_part(group: int) -> str:

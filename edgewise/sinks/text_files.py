@@ -19,18 +19,20 @@ from pyspark.sql import DataFrame
 
 from edgewise.filesystem import Folder
 
+# Up to this many files, renaming them one by one is quicker than starting Python in the tasks.
+FEW_FILES = 200
 _PARALLEL_RENAMES = 32
 
 
-def write_text_files(lines: DataFrame, output_dir: str) -> None:
+def write_text_files(lines: DataFrame, output_dir: str, n_files: int) -> None:
     """Write rows of ``file``, ``position`` and ``line``. A file's name may start with a subfolder."""
     spark = lines.sparkSession
     # Opening a file costs more than filling a small one, so few bytes must not mean few tasks.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * n_files + 1)
     ordered = lines.repartition(n_tasks, "file").sortWithinPartitions("file", "position").select("file", "line")
     folder = Folder(spark, output_dir)
     with folder.staging() as staging:
-        if mounted := folder.mounted_path():
+        if n_files > FEW_FILES and (mounted := folder.mounted_path()):
             _write_from_tasks(ordered, Path(mounted), staging)
         else:
             _write_through_hadoop(ordered, folder, staging)
@@ -54,7 +56,7 @@ def _write_from_tasks(ordered: DataFrame, root: Path, staging: str) -> None:
 
 
 def _write_through_hadoop(ordered: DataFrame, folder: Folder, staging: str) -> None:
-    """Elsewhere only the JVM has the credentials, so Spark writes one part per file, and those are renamed."""
+    """On any file system, Spark can write one part per file, and those are then renamed."""
     writer = ordered.write.partitionBy("file").options(maxRecordsPerFile=0, compression="none")
     writer.text(f"{folder.location}/{staging}")
     parts = folder.names(f"{staging}/file=*/part-*")

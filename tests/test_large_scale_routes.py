@@ -6,8 +6,9 @@ import pytest
 
 from edgewise.inference import tiles
 from edgewise.learning import components
-from edgewise.operators import graphs, ranking
+from edgewise.operators import graphs, least_squares, ranking
 from edgewise.operators.fdr import add_qvalues
+from edgewise.sinks import text_files
 from tests import compare
 from tests.jobs import Naive, run_job, run_selected, settings
 from tests.naive import statistics
@@ -24,6 +25,8 @@ def tiny_limits(spark):
     }
     with pytest.MonkeyPatch.context() as patch, settings(spark, cluster_like):
         patch.setattr(ranking, "MAX_GROUP_ROWS", 15)
+        patch.setattr(least_squares, "MAX_LOCAL_CELLS", 0)
+        patch.setattr(text_files, "FEW_FILES", 0)
         patch.setattr(graphs, "SHARD_EDGES", 60)
         patch.setattr(graphs, "SHARD_REGIONS", 2)
         patch.setattr(graphs, "SHARD_FAN_IN", 3)

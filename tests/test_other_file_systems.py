@@ -3,6 +3,7 @@
 import pytest
 
 from edgewise.plans.cohorts import update_averages
+from edgewise.sinks import text_files
 from tests.compare import assert_same
 from tests.jobs import KEYS, run_job
 
@@ -17,7 +18,9 @@ def remote(spark, tmp_path):
     spark.conf.unset(link)
 
 
-def test_result_files_are_the_same_bytes_and_overwrite_earlier_ones(spark, data_dir, tmp_path, remote):
+def test_result_files_are_the_same_bytes_and_overwrite_earlier_ones(spark, data_dir, tmp_path, remote, monkeypatch):
+    monkeypatch.setattr(text_files, "FEW_FILES", 0)
+
     def contents(folder):
         return {path.name: path.read_bytes() for path in (tmp_path / folder).glob("*.tsv")}
 
