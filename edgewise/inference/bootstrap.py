@@ -20,11 +20,24 @@ from edgewise.runtime import collect_at_most
 N_RESAMPLES = 2000
 
 
+def _draws_in_block(sizes: np.ndarray, block: int, n_resamples: int, seed: int) -> np.ndarray:
+    """How many of each resample's draws fall in a block, by halving. All blocks agree on the splits they share."""
+    start, end, n_draws = 0, len(sizes), np.full(n_resamples, sizes.sum())
+    while end - start > 1:
+        middle = (start + end) // 2
+        share = sizes[start:middle].sum() / sizes[start:end].sum()
+        in_first_half = np.random.default_rng([seed, start, end]).binomial(n_draws, share)
+        if block < middle:
+            end, n_draws = middle, in_first_half
+        else:
+            start, n_draws = middle, n_draws - in_first_half
+    return n_draws
+
+
 def resample_counts(sizes: np.ndarray, block: int, n_resamples: int, seed: int) -> np.ndarray:
     """How often each resample (rows) draws each subject (columns) of one of the blocks with these ``sizes``."""
-    per_block = np.random.default_rng([seed]).multinomial(sizes.sum(), sizes / sizes.sum(), n_resamples)
-    n_draws, size = per_block[:, block], sizes[block]
-    slots = np.random.default_rng([seed, 1 + block]).integers(size, size=n_draws.sum())
+    n_draws, size = _draws_in_block(sizes, block, n_resamples, seed), sizes[block]
+    slots = np.random.default_rng([seed, block, block + 1]).integers(size, size=n_draws.sum())
     slots += np.repeat(np.arange(n_resamples) * size, n_draws)
     return np.bincount(slots, minlength=n_resamples * size).reshape(n_resamples, size).astype(float)
 

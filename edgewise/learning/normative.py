@@ -56,7 +56,7 @@ class NormativeModel:
         n_edges, identified = self.edges.selectExpr("count(*)", "bool_or(identified)").first()
         covered = subjects.where(self.encoding.accepts() if identified else "false")
         rows = materialize(keep_measured(covered, values))
-        design = Design(self.encoding.apply(rows), self.encoding, rows.count())
+        design = Design(self.encoding.apply(rows).select("subject_id", "x"), self.encoding, rows.count())
         usable = as_lookup(self.edges.where("residual_sd IS NOT NULL"), n_edges * (64 + 8 * design.width))
         bound = literal(float(limit))
         counts = {"n_edges": "count(z)", "n_high": f"count_if(z > {bound})", "n_low": f"count_if(z < -{bound})"}

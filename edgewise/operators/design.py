@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgewise.functions.numeric import finite
 from edgewise.functions.sql import identifier, literal, literal_array, named
@@ -64,9 +65,6 @@ class Encoding:
     def _columns(self) -> list[tuple[str, str]]:
         return [column for k, each in enumerate(self.covariates) for column in each.columns(f"_covariate_{k}")]
 
-    def covariate(self, name: str) -> Covariate:
-        return next(covariate for covariate in self.covariates if covariate.name == name)
-
     def accepts(self) -> str:
         """Whether a subject has every covariate, and only categories that were seen in fitting."""
         known = (
@@ -79,8 +77,9 @@ class Encoding:
     def apply(self, subjects: DataFrame) -> DataFrame:
         """Add ``x``. A null covariate contributes zeros, so studies can share terms that only some use."""
         values = [f"{each.expression} AS _covariate_{k}" for k, each in enumerate(self.covariates)]
-        vector = f"array({', '.join(['1d', *(sql for _, sql in self._columns())])}) AS x"
-        return subjects.selectExpr("*", *values, vector).drop(*(f"_covariate_{k}" for k in range(len(values))))
+        vector = F.expr(f"array({', '.join(['1d', *(sql for _, sql in self._columns())])})")
+        encoded = subjects.selectExpr("*", *values).withColumn("x", vector)
+        return encoded.drop(*(f"_covariate_{k}" for k in range(len(values))))
 
     def uncentred(self) -> "Encoding":
         return Encoding(tuple(replace(covariate, centre=0.0) for covariate in self.covariates))
@@ -109,9 +108,11 @@ class Design:
         """The rows as the smaller side of a join with measurements."""
         return as_lookup(self.rows, self.n_rows * (128 + 8 * self.width))
 
-    def with_encoding(self, encoding: Encoding) -> "Design":
-        """The same subjects under other terms."""
-        return Design(encoding.apply(self.rows.drop("x")), encoding, self.n_rows)
+    def with_case_interaction(self, term: str) -> "Design":
+        """The same design with one more term, now the one under test: ``term`` among the cases alone."""
+        product = f"x[{self.encoding.terms.index(term)}] * double(is_case)"
+        rows = self.rows.selectExpr("* EXCEPT (x)", f"array_append(x, {product}) AS x")
+        return Design(rows, Encoding((*self.encoding.covariates, Covariate(f"case:{term}", product))), self.n_rows)
 
 
 def encode(sample: DataFrame, covariates: Sequence[Covariate]) -> Design:
@@ -143,7 +144,7 @@ def encode(sample: DataFrame, covariates: Sequence[Covariate]) -> Design:
 
 def design_cells(design: Design, subject: str) -> DataFrame:
     """The design in the covariates' own units, one row per subject and term."""
-    rows = design.with_encoding(design.encoding.uncentred()).rows
+    rows = design.encoding.uncentred().apply(design.rows)
     return rows.selectExpr(subject, "posexplode(x) AS (position, value)").select(
         subject,
         *named(term=f"{literal_array(design.encoding.terms)}[position]"),

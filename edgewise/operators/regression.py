@@ -15,9 +15,13 @@ from edgewise.operators.moments import Moments, sum_moments
 from edgewise.runtime import as_lookup, fits_broadcast, materialize
 
 
-def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate]) -> Design:
-    """The design of the ``subjects`` (with ``is_case``) who have every term and any measurement."""
-    return encode(materialize(keep_measured(subjects.where(all_present(terms)), measurements)), terms)
+def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str) -> Design:
+    """The design of the ``subjects`` (with ``is_case``) who have every term and any measurement.
+
+    Of the phenotype, only the expressions in ``keep`` stay, so its columns cannot clash with a model's own.
+    """
+    design = encode(materialize(keep_measured(subjects.where(all_present(terms)), measurements)), terms)
+    return replace(design, rows=design.rows.select("subject_id", "is_case", "x", *named(**keep)))
 
 
 @dataclass(frozen=True)
@@ -34,10 +38,10 @@ class Regression:
 
     @classmethod
     def prepare(
-        cls, subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], stored: bool = False
+        cls, subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], stored: bool = False, **keep: str
     ) -> "Regression":
         """Select the sample and average its runs. Set ``stored`` to pass over the values more than once."""
-        design = design_for(subjects, measurements, terms)
+        design = design_for(subjects, measurements, terms, **keep)
         relevant = measurements
         if fits_broadcast(subjects.sparkSession, 16 * design.n_rows):
             # Dropping the others early is only worth it while it takes no shuffle.

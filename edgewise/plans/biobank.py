@@ -24,14 +24,14 @@ class Biobank:
     def read(cls, spark: SparkSession, data_dir: str) -> "Biobank":
         return cls(read_table(spark, data_dir, "bank_subjects"), read_table(spark, data_dir, "bank_edges"))
 
-    def compare(self, comparison: Comparison, among: str = "true", stored: bool = False) -> Regression:
-        """The case-control model of the subjects who meet the condition ``among``."""
+    def compare(self, comparison: Comparison, among: str = "true", stored: bool = False, **keep: str) -> Regression:
+        """The case-control model of the subjects who meet the condition ``among``, with columns to ``keep``."""
         members = comparison.members(self.subjects.where(among))
-        return Regression.prepare(members, self.measurements, comparison.terms, stored)
+        return Regression.prepare(members, self.measurements, comparison.terms, stored, **keep)
 
-    def fit_testable(self, comparison: Comparison) -> TestedEdges:
+    def fit_testable(self, comparison: Comparison, **keep: str) -> TestedEdges:
         """The case-control model's testable edges, ready for methods that go over them again."""
-        return self.compare(comparison, stored=True).fit_testable()
+        return self.compare(comparison, stored=True, **keep).fit_testable()
 
 
 def corrected(fits: DataFrame, *columns: str, family: Sequence[str] = (), edge: Sequence[str] = EDGE) -> DataFrame:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.sql import named
+from edgewise.functions.triangle import EDGE
 from edgewise.incremental.averages import AverageStore
 from edgewise.operators.averaging import average_edges, pack_vectors, sum_strips, unpack_strips
 from edgewise.operators.cohort import (
@@ -19,11 +20,13 @@ from edgewise.operators.cohort import (
 from edgewise.operators.design import factor, numeric
 from edgewise.operators.groups import Comparison
 from edgewise.operators.quality import explain_coverage
+from edgewise.operators.ranking import with_positions
 from edgewise.operators.studies import DEFAULT_STUDY, Study
 from edgewise.runtime import as_lookup, constant_table, materialize, output_folder
 from edgewise.sinks.tables import write_tables
 from edgewise.sources.archive import DEFAULT_ATLAS, Archive, open_archive, scope_of
-from edgewise.sources.phenotype import REQUIRED_COLUMNS, sheet_text
+from edgewise.sources.matrices import run_edges
+from edgewise.sources.phenotype import REQUIRED_COLUMNS, other_sheet_columns
 from edgewise.sources.runs import CONNECTOME
 
 log = logging.getLogger(__name__)
@@ -90,17 +93,12 @@ def build_cohort(
         log.error("none of the %d listed subjects is left for %s on %s", n_listed, study.strategy, study.atlas)
 
     columns = ["subject", *REQUIRED_COLUMNS, "mean_fd", "n_matrices"]
-    other_columns = {
-        f"sheet_{column}" if column.lower() in columns else column: sheet_text(column)
-        for column in archive.table("participants").columns
-        if column not in REQUIRED_COLUMNS
-    }
     strips = sum_strips(matrices).join(as_lookup(members.select("subject"), 48 * n_members), "subject", "semi")
     report = {"status": "ok" if n_members else "failed", "n_listed": n_listed, "n_members": n_members}
     cohort, *_ = write_tables(
         spark,
         output_folder(spark, output_dir, "cohort"),
-        cohort=members.select(*columns, *named(**other_columns)),
+        cohort=members.select(*columns, *other_sheet_columns(archive.table("participants"), taken=columns)),
         edges=archive.atlases.locate(unpack_strips(strips)).select("subject", "edge_index", "roi_i", "roi_j", "value"),
         exclusions=screened.where("reason IS NOT NULL").select("subject", "participant_id", "reason"),
         report=constant_table(spark, [report], "status string, n_listed bigint, n_members bigint"),
@@ -108,6 +106,33 @@ def build_cohort(
     return cohort.select(columns)
 
 
+def export_cohort_tables(
+    spark: SparkSession, source: str | Archive, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Write the study's cohort as a biobank's tables, so that all the jobs on those can run on raw files too.
+
+    ``output_dir`` becomes their ``data_dir``. Subjects are numbered in order of their names, and each
+    one's mean motion is their ``head_motion``. Returns the subjects.
+    """
+    archive, scope = open_archive(spark, source), scope_of([study.strategy], study.atlas)
+    matrices = archive.stored_matrices(scope, keep=["modified_at"])
+    cohort = select_cohort(archive.phenotype, gather_evidence(archive.motion(scope), matrices), study.limits)
+    members = materialize(with_positions(materialize(cohort), [], ["subject"]))
+    columns = {"subject_id": "position", "head_motion": "mean_fd", **{column: column for column in REQUIRED_COLUMNS}}
+    further = other_sheet_columns(archive.table("participants"), taken=columns)
+    runs = matrices.join(as_lookup(members.selectExpr("subject", "position AS id"), 56 * members.count()), "subject")
+    tables = {
+        "bank_subjects": members.select(*named(**columns), *further),
+        "bank_edges": run_edges(runs, keep=["id", "modified_at"]).select(
+            *named(subject_id="id", run_id="xxhash64(path)", scanned_at="modified_at"), *EDGE, "correlation"
+        ),
+        "atlas_files": archive.table("atlas_files"),
+    }
+    folder = output_folder(spark, output_dir, "biobank")
+    subjects, *_ = write_tables(spark, folder, **{f"{name}.parquet": rows for name, rows in tables.items()})
+    return subjects.select(*columns)
+
+
 def stack_subjects(spark: SparkSession, source: str | Archive) -> DataFrame:
     """Each cohort member's averaged connectome as one ordered vector, for every strategy and atlas."""
     archive = open_archive(spark, source)

@@ -51,9 +51,8 @@ def split_half_replication(
 
     A discovery is ``replicated`` if the other half has the same sign at a p-value of at most 0.05.
     """
-    bank = Biobank.read(spark, data_dir)
-    halved = Biobank(bank.subjects.selectExpr("*", "pmod(subject_id, 2) = 0 AS discovery"), bank.measurements)
-    fits = fit_edges(halved.compare(comparison).moments("discovery"))
+    regression = Biobank.read(spark, data_dir).compare(comparison, discovery="pmod(subject_id, 2) = 0")
+    fits = fit_edges(regression.moments("discovery"))
     tests = corrected(fits, "betas", "pvals", family=["discovery"])
     sides = tests.groupBy(*EDGE).agg(
         *named(

@@ -35,9 +35,7 @@ def edge_risk_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
     """One out-of-sample score per person of how patient-like they are. Stores each fold's ``weights``."""
-    bank = Biobank.read(spark, data_dir)
-    in_folds = Biobank(bank.subjects.selectExpr("*", f"{FOLD} AS fold"), bank.measurements)
-    regression = in_folds.compare(comparison, stored=True)
+    regression = Biobank.read(spark, data_dir).compare(comparison, stored=True, fold=FOLD)
     weights = write_table(fold_weights(regression), output_folder(spark, output_dir, "risk"), "weights")
     return score_subjects(regression, weights)
 
@@ -65,7 +63,7 @@ def brain_age(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
     """Each person's age as predicted from other people's connectomes. Stores a model of all controls."""
-    tested = Biobank.read(spark, data_dir).fit_testable(comparison)
+    tested = Biobank.read(spark, data_dir).fit_testable(comparison, age="age")
     return _publish(predict_age(tested), tested, output_folder(spark, output_dir, "brain-age"))
 
 

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.errors import StudyFailedError
-from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.design import design_cells, encode, factor, numeric
 from edgewise.operators.groups import DEFAULT_COMPARISON, STANDARD_COVARIATES, Comparison, count_groups, flag_groups
@@ -85,8 +84,8 @@ def select_groups(
 
 def align_edges(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """The sample's edge values beside their subject's covariates: the long table that other model fitters take."""
-    covariates = named(**{covariate.name: covariate.expression for covariate in comparison.covariates})
-    observations = Biobank.read(spark, data_dir).compare(comparison).observations()
+    covariates = {covariate.name: covariate.expression for covariate in comparison.covariates}
+    observations = Biobank.read(spark, data_dir).compare(comparison, **covariates).observations()
     return observations.where("value IS NOT NULL").select("subject_id", *EDGE, "is_case", *covariates, "value")
 
 

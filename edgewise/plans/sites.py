@@ -44,7 +44,7 @@ def site_meta_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
     """The study at each site on its own, written as ``site_effects``, then pooled with random effects."""
-    regression = Biobank.read(spark, data_dir).compare(comparison, among="site IS NOT NULL")
+    regression = Biobank.read(spark, data_dir).compare(comparison, among="site IS NOT NULL", site="site")
     fits = fit_edges(regression.moments("site")).where("std_error > 0")
     effects = fits.select("site", *EDGE, "n_cases", "n_controls", "betas", "std_error")
     stored = write_table(effects, output_folder(spark, output_dir, "meta-analysis"), "site_effects")
@@ -53,7 +53,7 @@ def site_meta_analysis(
 
 def leave_one_site_out(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """The study without each site in turn, from one pass, to show whether any one drives a finding."""
-    regression = Biobank.read(spark, data_dir).compare(comparison)
+    regression = Biobank.read(spark, data_dir).compare(comparison, site="site")
     sites = literal_array(list_levels(regression.design.rows, "site"))
     by_site = regression.moments("site").covering(regression.edges.selectExpr("*", f"explode({sites}) AS site"))
     fits = fit_edges(by_site.leave_one_out()).withColumnRenamed("site", "left_out_site")
@@ -64,7 +64,7 @@ def mixed_effects_glm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
     """Group effects with a random intercept per site. Reports the edges that are ``not_converged``."""
-    regression = Biobank.read(spark, data_dir).compare(comparison, among="site IS NOT NULL")
+    regression = Biobank.read(spark, data_dir).compare(comparison, among="site IS NOT NULL", site="site")
     effects = materialize(random_intercept_effects(regression))
     write_table(effects.where("NOT converged"), output_folder(spark, output_dir, "mixed"), "not_converged")
     return effects.drop("converged")
@@ -74,7 +74,7 @@ def site_harmonization(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
     """Write ``harmonized`` edges, free of site differences in level and spread, and the sites' ``adjustments``."""
-    result = harmonize(Biobank.read(spark, data_dir).fit_testable(comparison))
+    result = harmonize(Biobank.read(spark, data_dir).fit_testable(comparison, site="site"))
     if result.failure:
         log.warning("nothing was harmonized, because %s", result.failure)
     folder = output_folder(spark, output_dir, "harmonization")

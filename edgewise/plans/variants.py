@@ -9,7 +9,7 @@ from edgewise.functions.sql import literal, literal_array, named
 from edgewise.functions.triangle import EDGE
 from edgewise.inference.imputation import N_IMPUTATIONS, imputed_effects
 from edgewise.inference.robust import huber_effects, sandwich_errors
-from edgewise.operators.design import CASE, Covariate, Encoding, factor, numeric
+from edgewise.operators.design import CASE, Covariate, factor, numeric
 from edgewise.operators.groups import DEFAULT_COMPARISON, STANDARD_COVARIATES, Comparison, keep_groups, list_levels
 from edgewise.operators.least_squares import COEFFICIENTS, EFFECT_COLUMNS, fit_available, fit_edges, joint_test
 from edgewise.operators.measurements import FISHER_Z, mean_per_edge
@@ -49,7 +49,7 @@ def all_diagnoses_glm(
     bank, is_control = Biobank.read(spark, data_dir), f"diagnosis = {literal(control)}"
     diagnoses = literal_array(level for level in list_levels(bank.subjects, "diagnosis") if level != control)
     subjects = keep_groups(bank.subjects, "diagnosis").selectExpr("*", f"NOT {is_control} AS is_case")
-    regression = Regression.prepare(subjects, bank.measurements, [*covariates, CASE])
+    regression = Regression.prepare(subjects, bank.measurements, [*covariates, CASE], diagnosis="diagnosis")
     moments = (
         regression.moments("diagnosis")
         .pool(diagnosis=f"IF({is_control}, {diagnoses}, array(diagnosis))")
@@ -91,10 +91,8 @@ def symptom_association(
 def age_interaction_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Whether each edge changes with age differently in patients than in controls."""
     regression = Biobank.read(spark, data_dir).compare(comparison)
-    encoding = regression.design.encoding
-    age, position = encoding.covariate("age"), encoding.terms.index("age")
-    product = numeric("case_by_age", f"double(is_case) * ({age.expression} - {literal(age.centre)})")
-    design = regression.design.with_encoding(Encoding((*encoding.covariates, product)))
+    design = regression.design.with_case_interaction("age")
+    position = design.encoding.terms.index("age")
     tested = f"t_stat IS NOT NULL AND estimable[{position}]"
     return corrected(
         replace(regression, design=design).fit(),

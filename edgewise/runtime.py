@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared scratch space, checked collects and checked broadcasts."""
 
+import atexit
 import re
 import tempfile
 import threading
@@ -20,10 +21,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _checkpoint_lock = threading.Lock()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="edgewise-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that lasts until Python exits.
     """
     context = spark.sparkContext
     with _checkpoint_lock:
@@ -33,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
             return current
         if not configured and not context.master.startswith("local"):
             raise EdgewiseError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="edgewise-"))
+        context.setCheckpointDir(configured or _temporary_folder())
         return context.getCheckpointDir()
 
 

@@ -96,9 +96,9 @@ class Archive:
     def matrices(self, scope: str | None = None) -> DataFrame:
         return parse_matrices(self.runs(MATRIX, scope), self.atlases)
 
-    def stored_matrices(self, scope: str | None = None) -> DataFrame:
+    def stored_matrices(self, scope: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """The matrices parsed once, for jobs that need both their statuses and their edges."""
-        return materialize(self.matrices(scope).select("path", *CONNECTOME, "n_rois", "status", "edges"))
+        return materialize(self.matrices(scope).select("path", *CONNECTOME, "n_rois", "status", "edges", *keep))
 
 
 def open_archive(spark: SparkSession, source: str | Archive) -> Archive:

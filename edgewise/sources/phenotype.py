@@ -1,8 +1,8 @@
 """The hand-kept participant sheet."""
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from edgewise.errors import MissingColumnError
 from edgewise.functions.cells import is_missing, number, text
@@ -31,6 +31,12 @@ def sheet_number(column: str) -> str:
     return number(f"sheet[{literal(column)}]")
 
 
+def other_sheet_columns(sheet: DataFrame, taken: Container[str]) -> list[Column]:
+    """A subject's cells beyond the required ones, as text. A name that is ``taken`` gets the prefix ``sheet_``."""
+    others = [column for column in sheet.columns if column not in REQUIRED_COLUMNS]
+    return named(**{f"sheet_{column}" if column.lower() in taken else column: sheet_text(column) for column in others})
+
+
 def _cells(sheet: DataFrame) -> str:
     return f"array({', '.join(f'string({identifier(column)})' for column in sheet.columns)})"
 

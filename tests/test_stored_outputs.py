@@ -66,6 +66,13 @@ def test_the_cohort_is_stored_with_its_sheet_edges_and_exclusions(folder, naive_
     compare.assert_same(pd.read_parquet(folder / "exclusions"), excluded, ["subject"], skip=["participant_id"])
 
 
+@on("export_cohort_tables")
+def test_an_exported_cohort_gives_the_same_study_as_its_files(folder, spark, naive_archive):
+    compare.assert_same(run_job(spark, "case_control_glm", str(folder)), naive_archive.association_study(), EDGE)
+    subjects = pd.read_parquet(folder / "bank_subjects.parquet").set_index("subject_id")["participant_id"]
+    assert subjects.to_dict() == dict(enumerate(naive_archive.build_cohort().sort_values("subject")["participant_id"]))
+
+
 def test_an_empty_cohort_is_reported_as_failed(spark, data_dir, tmp_path):
     assert run_job(spark, "build_cohort", data_dir, output_dir=str(tmp_path), study=Study("Unused")).empty
     assert pd.read_parquet(tmp_path / "report")["status"].tolist() == ["failed"]
