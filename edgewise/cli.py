@@ -13,7 +13,7 @@ from edgewise import plans
 from edgewise.errors import EdgewiseError, StudyFailedError
 from edgewise.operators.cohort import DEFAULT_LIMITS, MotionLimits
 from edgewise.operators.design import numeric
-from edgewise.operators.studies import Study, split_names
+from edgewise.operators.study import Study, split_names
 from edgewise.plans.studies import association_study, strategy_sweep
 from edgewise.session import create_session
 from edgewise.sinks.tables import write_table

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.filesystem import Folder
 from edgewise.functions.sql import named
 from edgewise.operators.fdr import is_significant
-from edgewise.operators.studies import DEFAULT_STUDY, Study, StudyBatch
+from edgewise.operators.study import DEFAULT_STUDY, Study
+from edgewise.operators.study_batch import StudyBatch
 from edgewise.runtime import as_lookup, collect_at_most, concurrently, constant_table
 from edgewise.sources.archive import MAX_STRATEGIES, Archive, scope_of
 

@@ -46,7 +46,7 @@ def _posterior(*columns: pa.Array) -> pa.Array:
 
 
 def _rank(design: Design) -> int:
-    model = solve_designs(sum_terms(design.rows, design.width), design.width).select("rank").first()
+    model = solve_designs(sum_terms(design), design.width).select("rank").first()
     return model.rank if model else 0
 
 
@@ -76,8 +76,8 @@ def harmonize(tested: TestedEdges, site: str = "site") -> Harmonization:
     shared_sites = rows.groupBy(site).count().where("count >= 2")
     design = replace(tested.design, rows=materialize(rows.join(shared_sites, site, "semi")))
     within = absorb(design, site)
-    moments = sum_moments(within.rows, tested.with_design(within).observations(), design.width, EDGE)
-    fits, rank, rank_within = concurrently(
+    moments = sum_moments(within, tested.with_design(within).observations(), EDGE)
+    fits, rank, rank_with_sites = concurrently(
         rows.sparkSession, lambda: materialize(fit_edges(moments)), lambda: _rank(design), lambda: _rank(within)
     )
     residuals = replace(tested.with_design(design), fits=fits).residuals()
@@ -93,7 +93,7 @@ def harmonize(tested: TestedEdges, site: str = "site") -> Harmonization:
 
     obstacles = {
         "there are fewer than two testable edges": tested.n_edges < 2,
-        "the site effects are not estimable": rank == 0 or rank_within < rank,
+        "the site effects are not estimable": rank == 0 or rank_with_sites < rank + n_sites - 1,
         "an edge has no residual variance": not fits.where("sse = 0").isEmpty(),
         "a site has the same spread on every edge": not spreads_differ,
     }

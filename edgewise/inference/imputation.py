@@ -230,7 +230,7 @@ def imputed_effects(
     completed = observed.values.join(design.lookup(), "subject_id").unionByName(
         _fill_gaps(gaps, design, models, draws), allowMissingColumns=True
     )
-    moments = sum_moments(design.rows, completed, design.width, EDGE, ["imputation"]).pool(imputation=draws.using_row())
+    moments = sum_moments(design, completed, EDGE, ["imputation"]).pool(imputation=draws.using_row())
     return (
         observed.edges.join(gaps.groupBy(*EDGE).agg(*named(n_imputed="count(*)")), list(EDGE), "left")
         .join(pool_imputations(fit_edges(moments), n_imputations), list(EDGE), "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.numeric import finite
 from edgewise.functions.sql import identifier, literal, literal_array, named
-from edgewise.runtime import as_lookup, collect_at_most
+from edgewise.runtime import as_lookup, collect_at_most, materialize
 
 MAX_TERMS = 2_000
 
@@ -94,11 +94,12 @@ class Encoding:
 
 @dataclass(frozen=True)
 class Design:
-    """A sample with ``is_case`` and ``x``, and its size for deciding how to join it."""
+    """A sample with ``is_case`` and ``x``, its size for deciding how to join it, and any ``absorbed`` column."""
 
     rows: DataFrame
     encoding: Encoding
     n_rows: int
+    absorbed: str | None = None
 
     @property
     def width(self) -> int:
@@ -164,4 +165,4 @@ def absorb(design: Design, group: str) -> Design:
     rows = design.rows.join(centres, group).selectExpr(
         "* EXCEPT (x, _centre)", "zip_with(x, _centre, (term, centre) -> term - centre) AS x"
     )
-    return replace(design, rows=rows)
+    return replace(design, rows=materialize(rows), absorbed=group)

@@ -58,7 +58,7 @@ def add_qvalues_in_slices(
     )
     # The window over each slice reuses this join's shuffle.
     rows = sliced.join(slices.select(*piece, *context).hint("shuffle_hash"), piece)
-    return _step_up(rows, piece, name).drop("_slice", "_position", "_before", "_total")
+    return _step_up(rows, piece, name).drop("_slice", "_position", "_total")
 
 
 def add_qvalues(

@@ -35,7 +35,7 @@ def solve_designs(terms: DataFrame, width: int, family: Sequence[str] = ()) -> D
     Beyond that they are factorized in tasks.
     """
     gram = f"sort_array(collect_list(struct(term, {cross_product_array(width)} AS line))).line"
-    sums = named(n_subjects="max(n)", n_controls="max(control_n)", gram=gram)
+    sums = named(n_subjects="max(n)", n_controls="max(control_n)", absorbed_rank="max(absorbed_rank)", gram=gram)
     designs = terms.groupBy(*family).agg(*sums).where("n_subjects > 0")
     few = MAX_LOCAL_CELLS // width**2
     found = designs.limit(few + 1).toArrow()
@@ -44,7 +44,8 @@ def solve_designs(terms: DataFrame, width: int, family: Sequence[str] = ()) -> D
         solved = terms.sparkSession.createDataFrame(factored)
     else:
         solved = designs.select("*", factorize("gram"))
-    return solved.select(*family, "n_subjects", "n_controls", "factors.*")
+    model = ["factors.whitener", "factors.rank + absorbed_rank AS rank", "factors.estimable"]
+    return solved.selectExpr(*family, "n_subjects", "n_controls", *model)
 
 
 def fit_edges(moments: Moments) -> DataFrame:

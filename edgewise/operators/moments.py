@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from edgewise.functions.sql import named, over, over_earlier
+from edgewise.operators.design import Design
 from edgewise.runtime import materialize
 
 # Column prefix and values of the two spreads that are kept: everyone's, and the controls' alone.
@@ -87,7 +88,7 @@ class Moments:
         return self._merged(merge)
 
     def _merged(self, merge: Callable[[DataFrame, Sequence[str], dict[str, str]], DataFrame]) -> "Moments":
-        term_functions = dict.fromkeys(["n", "control_n", *_cross_products(self.width)], "sum")
+        term_functions = dict.fromkeys(["n", "control_n", "absorbed_rank", *_cross_products(self.width)], "sum")
         edge_functions = {
             column: {"low": "min", "high": "max"}.get(column.removeprefix("control_"), "sum")
             for column in moment_aggregates(self.width)
@@ -118,17 +119,23 @@ def _to_spreads(edges: DataFrame) -> DataFrame:
     return _rewrite(edges, spreads).drop("origin")
 
 
-def sum_terms(subjects: DataFrame, width: int, family: Sequence[str] = ()) -> DataFrame:
-    """Each family's ``X'X`` as one row per ``term``, with its numbers of subjects and of controls."""
-    cells = subjects.selectExpr(*family, "is_case", "x", "posexplode(x) AS (term, value)")
-    return cells.groupBy(*family, "term").agg(
-        *named(n="count(*)", control_n="count_if(NOT is_case)", **_cross_products(width))
-    )
+def sum_terms(design: Design, family: Sequence[str] = ()) -> DataFrame:
+    """Each family's ``X'X`` as one row per ``term``, with its numbers of subjects and of controls.
 
+    ``absorbed_rank`` is what the absorbed categories add to the rank, beyond the intercept.
+    """
+    cells = design.rows.selectExpr("*", "posexplode(x) AS (term, value)")
+    absorbed_rank = f"count(DISTINCT {design.absorbed}) - 1" if design.absorbed else "0L"
+    counts = {"n": "count(*)", "control_n": "count_if(NOT is_case)", "absorbed_rank": absorbed_rank}
+    return cells.groupBy(*family, "term").agg(*named(**counts, **_cross_products(design.width)))
 
-def sum_moments(
-    subjects: DataFrame, observations: DataFrame, width: int, edge: Sequence[str], family: Sequence[str] = ()
-) -> Moments:
-    """The moments of ``observations``: the rows of ``subjects`` joined to their edge values."""
-    edges = observations.groupBy(*family, *edge).agg(*named(**moment_aggregates(width)))
-    return Moments(sum_terms(subjects, width, family), edges, tuple(family), tuple(edge), width)
+
+def sum_moments(design: Design, observations: DataFrame, edge: Sequence[str], family: Sequence[str] = ()) -> Moments:
+    """The moments of ``observations``: the design's rows joined to their edge values."""
+    keys, aggregates = [*family, *edge], moment_aggregates(design.width)
+    edges = observations.groupBy(*keys).agg(*named(**aggregates))
+    if design.absorbed:
+        # The categories' own means are part of the model, which leaves the spread within them to explain.
+        categories = observations.groupBy(*keys, design.absorbed).agg(*named(m2=aggregates["m2"]))
+        edges = edges.drop("m2").join(categories.groupBy(*keys).agg(*named(m2="sum(m2)")), keys)
+    return Moments(sum_terms(design, family), edges, tuple(family), tuple(edge), design.width)

@@ -35,8 +35,8 @@ def route_by_size(rows: DataFrame, by: Sequence[str], small: Route, large: Route
 def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], uncut: str = "false") -> DataFrame:
     """Sort ``rows`` across the cluster and cut each group into slices that one task can handle.
 
-    Adds ``_slice``, which rises with ``order``, the row's ``_position`` in its group, and the group's rows
-    ``_before`` the slice and in ``_total``. Leading rows that are ``uncut`` stay with all that tie with them.
+    Adds ``_slice``, which rises with ``order``, the row's ``_position`` in its group, and the group's ``_total``.
+    Rows at the start of the order that meet ``uncut`` share a slice with all that tie with them.
     Range boundaries come from a sample, so the sorted rows are stored: a recomputation could cut elsewhere.
     """
     keys = [*by, *map(F.expr, order)]
@@ -52,7 +52,7 @@ def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], un
     counts = named(_before=f"coalesce(sum(size) {over_earlier(by, ['_slice'])}, 0)", _total=f"sum(size) {over(by)}")
     offsets = materialize(sizes.select("_slice", *by, "_first_row", *counts))
     return sliced.join(as_lookup(offsets, 128 * offsets.count()), ["_slice", *by]).selectExpr(
-        "* EXCEPT (_row, _first_row)", "_before + _row - _first_row AS _position"
+        "* EXCEPT (_row, _first_row, _before)", "_before + _row - _first_row AS _position"
     )
 
 
@@ -68,7 +68,7 @@ def with_positions(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
         )
 
     def in_slices(groups: DataFrame) -> DataFrame:
-        sliced = cut_into_slices(groups, by, order).drop("_slice", "_before")
+        sliced = cut_into_slices(groups, by, order).drop("_slice")
         return sliced.withColumnsRenamed({"_position": "position", "_total": "group_size"})
 
     return route_by_size(rows, by, in_one_task, in_slices)

@@ -59,7 +59,7 @@ class Regression:
 
     def moments(self, *family: str) -> Moments:
         """The moments of the whole sample, or of its parts by the given columns."""
-        return sum_moments(self.design.rows, self.observations(), self.design.width, self.edge, family)
+        return sum_moments(self.design, self.observations(), self.edge, family)
 
     def fit(self) -> DataFrame:
         """The fit of every edge to report on, with null statistics where there are none."""

@@ -4,25 +4,27 @@ Each study has its own cohort, model and family of tests. What they share is the
 every matrix is parsed and averaged once, however many studies use it.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.sql import is_in, literal_array, literal_rows, named
 from edgewise.operators.averaging import sum_strips, unpack_strips
-from edgewise.operators.cohort import DEFAULT_LIMITS, MotionLimits, exclusion_reason, gather_evidence
-from edgewise.operators.design import CASE, Covariate, Design, encode, factor, numeric
+from edgewise.operators.cohort import exclusion_reason, gather_evidence
+from edgewise.operators.design import CASE, Covariate, Design, absorb, encode
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.least_squares import CAN_BE_FITTED, EFFECT_COLUMNS, fit_edges, solve_designs
 from edgewise.operators.moments import sum_moments, sum_terms
+from edgewise.operators.study import Outcome, Study
 from edgewise.runtime import collect_at_most, concurrently, materialize
 from edgewise.sources.archive import Archive, scope_of
-from edgewise.sources.phenotype import sheet_number, sheet_text
 from edgewise.sources.runs import CONNECTOME
 
-# A covariate with more categories than this is an identifier or free text, not a factor.
+# A factor with more categories than this, such as a family id, gets no columns: it is absorbed by
+# centring within its categories. That is exact, but works for only one factor per study.
 MAX_LEVELS = 500
 
 _STUDY_FIELDS = (
@@ -31,87 +33,28 @@ _STUDY_FIELDS = (
 )
 
 
-def split_names(names: str | Sequence[str] | None) -> tuple[str, ...]:
-    """Column names from a list or from comma-separated text, each once."""
-    listed = names.split(",") if isinstance(names, str) else names or ()
-    return tuple(dict.fromkeys(name.strip(" ") for name in listed if name.strip(" ")))
+class _Headcount(NamedTuple):
+    """A study's sample sizes, and the number of categories of each factor among those analysed."""
 
-
-@dataclass(frozen=True)
-class Study:
-    """Patients against controls on one strategy and atlas, adjusted for age, head motion and gender.
-
-    ``categorical`` and ``numerical`` name further columns of the participant sheet, as lists or as
-    comma-separated text. ``derived`` covariates are expressions over ``age``, ``mean_fd``, ``gender``
-    and the text cells ``sheet['column']``.
-    """
-
-    strategy: str = "Plain"
-    atlas: str = "Core12"
-    patient: str = "MOOD"
-    control: str = "CTRL"
-    categorical: str | Sequence[str] | None = ()
-    numerical: str | Sequence[str] | None = ()
-    derived: Sequence[Covariate] = ()
-    limits: MotionLimits = DEFAULT_LIMITS
-
-    def __post_init__(self):
-        object.__setattr__(self, "categorical", split_names(self.categorical))
-        object.__setattr__(self, "numerical", split_names(self.numerical))
-        object.__setattr__(self, "derived", tuple(self.derived))
+    n_cohort: int
+    n_cases: int
+    n_controls: int
+    n_levels: dict[str, int]
 
     @property
-    def name(self) -> str:
-        """The start of the study's file names. It never leads into another folder."""
-        name = f"{self.patient}-{self.control}_feature-{self.strategy}_atlas-{self.atlas}"
-        return name.translate(str.maketrans("/\\:", "+++"))
-
-    def across(self, strategies: Iterable[str]) -> list["Study"]:
-        """The same study under each of ``strategies``."""
-        return [replace(self, strategy=strategy) for strategy in dict.fromkeys(strategies)]
+    def wide_factors(self) -> list[str]:
+        return [column for column, n_levels in self.n_levels.items() if n_levels > MAX_LEVELS]
 
     @property
-    def sheet_columns(self) -> tuple[str, ...]:
-        return (*self.categorical, *self.numerical)
-
-    @cached_property
-    def covariates(self) -> tuple[Covariate, ...]:
-        return (
-            numeric("age"),
-            numeric("mean_fd"),
-            factor("gender"),
-            *(factor(name, sheet_text(name)) for name in self.categorical if name != "gender"),
-            *(numeric(name, sheet_number(name)) for name in self.numerical if name != "age"),
-            *self.derived,
-        )
-
-
-DEFAULT_STUDY = Study()
-
-
-@dataclass(frozen=True)
-class Outcome:
-    """Whether a study can run, and what it would rest on.
-
-    ``status`` is ``ok`` or the first obstacle: ``unknown_atlas``, ``unknown_column``, ``same_groups``,
-    ``empty_cohort``, ``missing_group``, ``not_estimable`` or ``too_many_categories``.
-    """
-
-    status: str
-    n_cohort: int | None = None
-    n_cases: int | None = None
-    n_controls: int | None = None
-    n_edges: int | None = None
-    df: int | None = None
-    terms: Sequence[str] | None = None
-
-    def __str__(self) -> str:
-        facts = [self.status]
-        if self.n_cohort is not None:
-            facts.append(f"{self.n_cases} cases and {self.n_controls} controls in a cohort of {self.n_cohort}")
-        if self.terms:
-            facts.append(f"{self.n_edges} edges fitted on {' + '.join(self.terms)}")
-        return ", ".join(facts)
+    def status(self) -> str:
+        """The study's status as far as counting decides it."""
+        if self.n_cohort == 0:
+            return "empty_cohort"
+        if self.n_cases == 0 or self.n_controls == 0:
+            return "missing_group"
+        if max(self.n_levels.values()) + 1 >= self.n_cases + self.n_controls:
+            return "not_estimable"
+        return "too_many_categories" if len(self.wide_factors) > 1 else "ok"
 
 
 class StudyBatch:
@@ -206,29 +149,36 @@ class StudyBatch:
         return materialize(screened)
 
     @cached_property
-    def _headcounts(self) -> dict[Study, Outcome]:
-        """The outcomes as far as counting decides them."""
+    def _headcounts(self) -> dict[Study, _Headcount]:
         analysed = "reason IS NULL"
-        levels = [
-            f"count(DISTINCT IF({analysed}, {covariate.expression}, NULL))"
-            for covariate in self._covariates
-            if covariate.categorical and covariate.name != "gender"
-        ]
-        counts = self.roster.where("excluded IS NULL").groupBy("study").agg(
-            *named(
-                n_cohort="count(*)",
-                n_cases=f"count_if({analysed} AND is_case)",
-                n_controls=f"count_if({analysed} AND NOT is_case)",
-                n_levels=f"array_max(array({', '.join(['0L', *levels])}))",
-            )
+        factors = [covariate.expression for covariate in self._covariates if covariate.categorical]
+        levels = (f"'{column}', count(DISTINCT IF({analysed}, {column}, NULL))" for column in factors)
+        counts = named(
+            n_cohort="count(*)",
+            n_cases=f"count_if({analysed} AND is_case)",
+            n_controls=f"count_if({analysed} AND NOT is_case)",
+            n_levels=f"map({', '.join(levels)})",
         )
-        found = {number: rest for number, *rest in collect_at_most(counts, len(self.number), "studies")}
-        return {study: _outcome_of_counts(*found.get(self.number[study], [0, 0, 0, 0])) for study in self._accepted}
+        table = self.roster.where("excluded IS NULL").groupBy("study").agg(*counts)
+        found = {number: _Headcount(*rest) for number, *rest in collect_at_most(table, len(self.number), "studies")}
+        return {study: found.get(self.number[study], _Headcount(0, 0, 0, {})) for study in self._accepted}
 
     @cached_property
     def _design(self) -> Design:
-        viable = [self.number[study] for study, outcome in self._headcounts.items() if outcome.status == "ok"]
-        return encode(self.roster.where(f"reason IS NULL AND {is_in('study', viable)}"), [*self._covariates, CASE])
+        """One design for all the studies that counting does not rule out."""
+        viable = {self.number[study]: counts for study, counts in self._headcounts.items() if counts.status == "ok"}
+        sample = self.roster.where(f"reason IS NULL AND {is_in('study', viable)}")
+        absorbed = {number: column for number, counts in viable.items() for column in counts.wide_factors}
+        if not absorbed:
+            return encode(sample, [*self._covariates, CASE])
+
+        def unless_absorbed(covariate: Covariate) -> Covariate:
+            numbers = [number for number, column in absorbed.items() if column == covariate.expression]
+            return replace(covariate, expression=f"IF({is_in('study', numbers)}, NULL, {covariate.expression})")
+
+        level = " ".join(f"WHEN {number} THEN {column}" for number, column in absorbed.items())
+        stratified = sample.selectExpr("*", f"concat(study, ':', CASE study {level} ELSE '' END) AS stratum")
+        return absorb(encode(stratified, [*map(unless_absorbed, self._covariates), CASE]), "stratum")
 
     def outcomes(self) -> dict[Study, Outcome]:
         """Each study's outcome. No edge is averaged or fitted for this."""
@@ -249,14 +199,17 @@ class StudyBatch:
     def _check_designs(self, design: Design) -> dict[Study, Outcome]:
         kept_terms = f"filter({literal_array(design.encoding.terms)}, (term, k) -> whitener[k][k] > 0)"
         models = (
-            solve_designs(sum_terms(design.rows, design.width, ["study"]), design.width, ["study"])
+            solve_designs(sum_terms(design, ["study"]), design.width, ["study"])
             .where(CAN_BE_FITTED)
             .select("study", *named(df="n_subjects - rank", terms=kept_terms))
         )
         fitted = {row.study: row for row in collect_at_most(models, len(self.number), "studies")}
 
         def outcome_of(study: Study) -> Outcome:
-            counted = self._headcounts.get(study) or Outcome(self._refusals[study])
+            if self._refusals[study]:
+                return Outcome(self._refusals[study])
+            counts = self._headcounts[study]
+            counted = Outcome(counts.status, counts.n_cohort, counts.n_cases, counts.n_controls)
             if counted.status != "ok":
                 return counted
             if not (model := fitted.get(self.number[study])):
@@ -269,22 +222,8 @@ class StudyBatch:
         atlases = self.archive.atlases
         observations = unpack_strips(sum_strips(self.matrices).join(design.lookup(), list(CONNECTOME)))
         family = ["study", "strategy", "atlas"]
-        fits = fit_edges(sum_moments(design.rows, observations, design.width, ["edge_index"], family))
+        fits = fit_edges(sum_moments(design, observations, ["edge_index"], family))
         sizes = ["n_subjects", "n_cases", "n_controls", "df"]
         tests = materialize(fits.where(CAN_BE_FITTED).select(*family, "edge_index", *sizes, *EFFECT_COLUMNS))
         largest = max((atlases.n_edges(study.atlas) for study in self._accepted), default=0)
         return atlases.locate(add_qvalues(tests, ["edge_index"], ["study"], largest_family=largest))
-
-
-def _outcome_of_counts(n_cohort: int, n_cases: int, n_controls: int, n_levels: int) -> Outcome:
-    if n_cohort == 0:
-        status = "empty_cohort"
-    elif n_cases == 0 or n_controls == 0:
-        status = "missing_group"
-    elif n_levels + 1 >= n_cases + n_controls:
-        status = "not_estimable"
-    elif n_levels > MAX_LEVELS:
-        status = "too_many_categories"
-    else:
-        status = "ok"
-    return Outcome(status, n_cohort, n_cases, n_controls)

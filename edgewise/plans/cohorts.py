@@ -21,7 +21,7 @@ from edgewise.operators.design import factor, numeric
 from edgewise.operators.groups import Comparison
 from edgewise.operators.quality import explain_coverage
 from edgewise.operators.ranking import with_positions
-from edgewise.operators.studies import DEFAULT_STUDY, Study
+from edgewise.operators.study import DEFAULT_STUDY, Study
 from edgewise.runtime import as_lookup, constant_table, materialize, output_folder
 from edgewise.sinks.tables import write_tables
 from edgewise.sources.archive import DEFAULT_ATLAS, Archive, open_archive, scope_of
@@ -52,7 +52,7 @@ def update_averages(spark: SparkSession, source: str | Archive, output_dir: str
 
 
 def eligible_subjects(spark: SparkSession, source: str | Archive, limits: MotionLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Who could be analysed under every strategy and atlas in the archive, with their motion covariate."""
+    """The cohort of each strategy and atlas in the archive, with the members' motion covariate."""
     archive = open_archive(spark, source)
     cohorts = select_cohort(archive.phenotype, gather_evidence(archive.motion(), archive.matrices()), limits)
     return cohorts.select(*CONNECTOME, *REQUIRED_COLUMNS, "mean_fd", "n_matrices")

@@ -4,19 +4,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.filesystem import Folder
 from edgewise.learning.components import principal_components
 from edgewise.learning.features import FOLD, feature_positions
 from edgewise.learning.normative import NormativeModel
 from edgewise.learning.prediction import CrossValidation, classify_diagnosis, predict_age
 from edgewise.learning.risk import fold_weights, score_subjects
+from edgewise.learning.stored import EdgeModel
 from edgewise.learning.subtypes import find_subtypes
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, keep_groups
 from edgewise.operators.measurements import subject_means
 from edgewise.operators.regression import TestedEdges
 from edgewise.plans.biobank import Biobank
 from edgewise.runtime import concurrently, output_folder
-from edgewise.sinks.tables import write_table, write_tables
+from edgewise.sinks.tables import write_table
 
 
 def normative_deviation(
@@ -42,12 +42,10 @@ def edge_risk_score(
 
 def _publish(result: CrossValidation, tested: TestedEdges, folder: str) -> DataFrame:
     """Write each fold's ``performance``, the Spark ML ``model``, and which edge each of its ``features`` is."""
-    spark = tested.regression.spark
-    features = feature_positions(tested)
-    writes = [partial(write_tables, spark, folder, performance=result.performance, features=features)]
+    writes = [partial(write_table, result.performance, folder, "performance")]
     if result.model is not None:
-        writes.append(partial(result.model.write().overwrite().save, Folder(spark, folder).claim("model")))
-    concurrently(spark, *writes)
+        writes.append(partial(EdgeModel(result.model, feature_positions(tested)).save, folder))
+    concurrently(tested.regression.spark, *writes)
     return result.predictions
 
 

@@ -7,7 +7,8 @@ from edgewise.incremental.sweeps import SweepStore
 from edgewise.operators.averaging import sum_strips, unpack_strips
 from edgewise.operators.cohort import gather_evidence, select_cohort
 from edgewise.operators.strategies import compare_findings, edge_consensus, pairwise_agreement, residual_motion
-from edgewise.operators.studies import DEFAULT_STUDY, Study, StudyBatch
+from edgewise.operators.study import DEFAULT_STUDY, Study
+from edgewise.operators.study_batch import StudyBatch
 from edgewise.runtime import as_lookup, materialize, output_folder
 from edgewise.sources.archive import DEFAULT_ATLAS, Archive, open_archive, scope_of
 from edgewise.sources.runs import CONNECTOME

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.errors import StudyFailedError
 from edgewise.operators.cohort import MotionLimits
-from edgewise.operators.studies import DEFAULT_STUDY, Outcome, Study, StudyBatch
+from edgewise.operators.study import DEFAULT_STUDY, Outcome, Study
+from edgewise.operators.study_batch import StudyBatch
 from edgewise.runtime import as_lookup, collect_at_most, concurrently, constant_table, output_folder
 from edgewise.sinks.result_files import STATISTICS, write_result_files
 from edgewise.sinks.tables import write_tables

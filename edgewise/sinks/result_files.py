@@ -59,9 +59,7 @@ def _matrix_lines(results: DataFrame, atlases: Atlases, diagonal: float | None)
     return header.union(body)
 
 
-def write_result_files(
-    results: DataFrame, atlases: Atlases, output_dir: str, diagonal: float | None = 0.0
-) -> None:
+def write_result_files(results: DataFrame, atlases: Atlases, output_dir: str, diagonal: float | None = 0.0) -> None:
     """Write five files for each ``name`` in ``results``, which must hold every edge of its atlas.
 
     A name may start with a subfolder. ``results`` is read more than once. Nulls become empty

@@ -6,6 +6,9 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 
+from edgewise.learning.stored import EdgeModel
+from edgewise.operators.measurements import subject_means
+from edgewise.plans.biobank import Biobank
 from tests import compare, made_up
 from tests.jobs import run_job, run_selected
 from tests.naive.biobank import EDGE, NaiveBiobank
@@ -97,6 +100,16 @@ def test_brain_age_is_accurate_out_of_sample_and_stored(name, result, naive_bank
     assert LinearRegressionModel.load(str(output / name / "model")).numFeatures == len(naive_bank.tested)
 
 
+@on("brain_age")
+def test_a_stored_model_scores_people_it_has_not_seen(name, result, spark, data_dir, naive_bank, output):
+    stored = EdgeModel.load(spark, str(output / name), LinearRegressionModel)
+    predictions = stored.predict(subject_means(Biobank.read(spark, data_dir).measurements))
+    complete = naive_bank.values[naive_bank.tested.index].dropna()
+    expected = complete @ stored.model.coefficients.toArray() + stored.model.intercept
+    assert len(expected) > len(result)
+    compare.assert_same(predictions, expected.rename("prediction").reset_index(), ["subject_id"])
+
+
 @on("patient_subtypes")
 def test_subtypes_are_a_good_local_optimum(name, result, naive_bank, output):
     compare.assert_good_subtypes(result, naive_bank)

@@ -1,14 +1,18 @@
 """The routes that only large data would take give the same results. Every size limit is shrunk to force them."""
 
+import hypothesis
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import strategies as st
 
 from edgewise.inference import tiles
 from edgewise.learning import components
-from edgewise.operators import graphs, least_squares, ranking
+from edgewise.operators import graphs, least_squares, ranking, study_batch
 from edgewise.operators.fdr import add_qvalues
+from edgewise.operators.study import Study
 from edgewise.sinks import text_files
+from edgewise.sources.archive import open_archive
 from tests import compare
 from tests.jobs import Naive, run_job, run_selected, settings
 from tests.naive import statistics
@@ -77,6 +81,31 @@ def test_clusters_across_partitions(name, results, naive_bank):
     compare.assert_good_subtypes(results[name].result(), naive_bank)
 
 
+def test_absorbing_a_wide_factor_equals_fitting_its_indicators(spark, data_dir, naive_archive, monkeypatch):
+    monkeypatch.setattr(study_batch, "MAX_LEVELS", 5)
+    factors = [["education_years"], [], ["education_years", "site"]]
+    batch = study_batch.StudyBatch(open_archive(spark, data_dir), [Study(categorical=names) for names in factors])
+    outcomes, results = batch.run()
+    assert not any("education_years" in term for outcome in outcomes.values() for term in outcome.terms)
+    expected = pd.concat(naive_archive.study(categorical=names)[1].assign(study=k) for k, names in enumerate(factors))
+    compare.assert_same(results, expected.assign(atlas="Core12"), ["study", "edge_index"])
+
+
+@hypothesis.settings(max_examples=4, deadline=None, database=None)
+@hypothesis.given(
+    st.sets(st.tuples(st.integers(0, 2), st.integers(0, 60), st.integers(1, 9)), min_size=100, max_size=250)
+)
+def test_components_of_random_graphs_across_shards(spark, steps):
+    edges = pd.DataFrame([(graph, i, i + step) for graph, i, step in steps], columns=["graph", *EDGE], dtype="int32")
+    expected = pd.DataFrame(
+        {"graph": graph, "roi": roi, "component": root}
+        for graph, own in edges.groupby("graph")
+        for roi, root in statistics.components(own[EDGE].to_numpy()).items()
+    )
+    found = graphs.connected_components(spark.createDataFrame(edges), ["graph"], largest_graph=len(edges))
+    compare.assert_same(found, expected, ["graph", "roi"])
+
+
 @pytest.fixture(scope="module")
 def tied_tests():
     """Two large families, in which a single p-value makes up half of the rows."""

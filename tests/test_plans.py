@@ -7,9 +7,11 @@ import pytest
 
 from edgewise import runtime
 from edgewise.errors import EdgewiseError, TooLargeError
-from edgewise.operators import studies
+from edgewise.operators import study_batch
+from edgewise.operators.design import factor
 from edgewise.operators.groups import DEFAULT_COMPARISON
-from edgewise.operators.studies import Study, StudyBatch
+from edgewise.operators.study import Study
+from edgewise.operators.study_batch import StudyBatch
 from edgewise.plans import cohorts, findings, ingest
 from edgewise.plans.biobank import Biobank
 from edgewise.sources.archive import open_archive
@@ -64,10 +66,12 @@ def test_a_collect_over_its_bound_fails_rather_than_truncates(spark):
         runtime.collect_at_most(spark.range(3), 2, "sites")
 
 
-def test_a_study_with_too_many_categories_does_not_stop_the_others(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(studies, "MAX_LEVELS", 5)
-    batch = StudyBatch(open_archive(spark, data_dir), [Study(categorical="education_years"), Study(categorical="site")])
-    assert [outcome.status for outcome in batch.outcomes().values()] == ["too_many_categories", "ok"]
+def test_a_study_with_two_very_wide_factors_is_refused_and_does_not_stop_the_others(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(study_batch, "MAX_LEVELS", 5)
+    one_wide = Study(categorical="education_years")
+    two_wide = Study(categorical="education_years", derived=[factor("age_band", "int(age / 5)")])
+    batch = StudyBatch(open_archive(spark, data_dir), [two_wide, one_wide, Study(categorical="site")])
+    assert [outcome.status for outcome in batch.outcomes().values()] == ["too_many_categories", "ok", "ok"]
 
 
 def test_scratch_output_goes_to_the_configured_shared_folder(spark):

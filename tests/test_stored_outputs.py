@@ -9,7 +9,7 @@ from edgewise.inference.robust import huber_effects
 from edgewise.learning.normative import NormativeModel
 from edgewise.operators.groups import DEFAULT_COMPARISON
 from edgewise.operators.measurements import subject_means
-from edgewise.operators.studies import Study
+from edgewise.operators.study import Study
 from edgewise.plans.biobank import Biobank
 from tests import compare
 from tests.jobs import run_job, run_selected

@@ -1,5 +1,7 @@
 """Streams end up with the batch results, however their input is cut up and wherever they are stopped."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -31,8 +33,9 @@ class Feed:
     def deliver(self, **tables):
         self.n_deliveries += 1
         for name, rows in tables.items():
-            path = f"{self.data_dir}/{name}.parquet/{self.n_deliveries}.parquet"
-            made_up.write_rows(path, name, rows, like=self.tables[name][0])
+            hidden = Path(self.data_dir) / f"{name}.parquet" / ".arriving"
+            made_up.write_rows(hidden, name, rows, like=self.tables[name][0])
+            hidden.rename(hidden.with_name(f"{self.n_deliveries}.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +92,23 @@ def matrix(run, hour, cell=0.5):
     return run_file(run, "desc-correlation_matrix.tsv", made_up.matrix([cell] * 21), hour)
 
 
+def test_a_running_stream_takes_in_each_delivery(spark, tmp_path):
+    feed, verdicts = Feed(tmp_path, ["sidecar_files"]), []
+    feed.deliver(sidecar_files=[])
+    job = MotionWatch(stream_archive(spark, feed.data_dir), feed.output_dir)
+    query = job.start(every="100 milliseconds")
+    try:
+        for run, fd_mean in enumerate([0.1, 0.6, 0.1]):
+            feed.deliver(sidecar_files=[sidecar(run, hour=run, fd_mean=fd_mean)])
+            # The first call may return at the end of a poll that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            verdicts += [(row.n_runs, row.passed) for row in job.verdicts().collect()]
+    finally:
+        query.stop()
+    assert verdicts == [(1, True), (2, False), (3, False)]
+
+
 def test_a_member_is_deleted_when_a_bad_run_comes_late(spark, tmp_path):
     feed = Feed(tmp_path, STREAMED_TABLES["stream_cohort"])
     feed.deliver(sidecar_files=[sidecar(1, hour=500)], matrix_files=[matrix(1, hour=501)])

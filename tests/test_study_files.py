@@ -8,7 +8,7 @@ import pytest
 
 from edgewise import cli
 from edgewise.errors import MissingColumnError, StudyFailedError
-from edgewise.operators.studies import Study
+from edgewise.operators.study import Study
 from edgewise.plans.studies import association_study_covariates, run_study_requests, study_from_files
 from edgewise.sources.folders import read_sheet, read_tree
 from tests import made_up
