@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.sql import named
-from edgewise.operators.averaging import average_edges
+from edgewise.functions.strips import sum_slots
+from edgewise.operators.averaging import sum_strips, unpack_strips
 from edgewise.runtime import materialize
 from edgewise.sinks.versioned import Table, VersionedStore
 from edgewise.sources.archive import Archive
@@ -12,7 +13,7 @@ from edgewise.sources.runs import CONNECTOME, MATRIX
 
 
 class AverageStore:
-    """Sums and counts per subject and edge, and a ledger of the files behind them.
+    """Sums and counts per subject and strip of edges, and a ledger of the files behind them.
 
     Keeping sums makes every run weigh the same whenever it came. The ledger changes in the same
     step as the sums, so no file is applied twice, even after a merge that stopped midway.
@@ -24,10 +25,15 @@ class AverageStore:
             folder,
             files=Table("path string, status string"),
             sums=Table(
-                "strategy string, atlas string, subject string, edge_index bigint, total double, "
-                "n_values bigint, first_merge bigint, last_merge bigint",
-                keys=(*CONNECTOME, "edge_index"),
-                combine={"total": "sum", "n_values": "sum", "first_merge": "min", "last_merge": "max"},
+                "strategy string, atlas string, subject string, first_edge int, totals array<double>, "
+                "counts array<bigint>, first_merge bigint, last_merge bigint",
+                keys=(*CONNECTOME, "first_edge"),
+                combine={
+                    "totals": sum_slots("totals"),
+                    "counts": sum_slots("counts"),
+                    "first_merge": "min(first_merge)",
+                    "last_merge": "max(last_merge)",
+                },
             ),
         )
 
@@ -41,13 +47,8 @@ class AverageStore:
         parsed = materialize(parse_matrices(unseen, delivery.atlases).select("path", *CONNECTOME, "status", "edges"))
         if n_files := parsed.count():
             version = self.version() + 1
-            sums = average_edges(parsed).select(
-                *CONNECTOME,
-                "edge_index",
-                "total",
-                "n_values",
-                *named(first_merge=f"{version}L", last_merge=f"{version}L"),
-            )
+            merges = named(first_merge=f"{version}L", last_merge=f"{version}L")
+            sums = sum_strips(parsed).drop("n_runs").select("*", *merges)
             self.store.commit(version, add={"files": parsed.select("path", "status"), "sums": sums})
         return n_files
 
@@ -55,8 +56,5 @@ class AverageStore:
         """The current averages, with what happened to each subject after version ``since`` as ``outcome``."""
         outcome = f"""CASE WHEN last_merge <= {int(since)} THEN 'unchanged'
                            WHEN first_merge > {int(since)} THEN 'inserted' ELSE 'updated' END"""
-        return self.store.read("sums").select(
-            *CONNECTOME,
-            "edge_index",
-            *named(value="try_divide(total, n_values)", n_values="n_values", outcome=outcome),
-        )
+        strips = self.store.read("sums").select("*", *named(outcome=outcome))
+        return unpack_strips(strips).select(*CONNECTOME, "edge_index", "value", "n_values", "outcome")

@@ -4,8 +4,6 @@ A resample is a count per subject, never a copy of the data. Each block of subje
 own counts from the seed: first how many of the draws fall in the block, then on whom.
 """
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -80,14 +78,14 @@ def percentile_intervals(
     contrasts = _contrasts(seats, sizes, tested.design.width, n_resamples, seed)
     usable, contrast_rows = list(contrasts), np.array(list(contrasts.values()))
 
-    def refit(block: int, designs: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def refit(block: int, designs: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """Taking the other terms' share out of the values leaves the last coefficient as it was."""
         weights = resample_counts(sizes, block, n_resamples, seed)[usable] * (contrast_rows @ designs[0].T)
-        return (weights @ values)[None]
+        return (weights @ residuals)[None]
 
-    cells = tested.with_design(replace(tested.design, rows=seats)).observations()
     tails = f"array({literal((1 - coverage) / 2)}, {literal((1 + coverage) / 2)})"
     intervals = (
-        tiling.sum_over_tiles(cells, seats, refit, ["estimate"])
+        tiling.sum_over_tiles(tested, seats, refit, ["estimate"])
         .groupBy(*EDGE)
         .agg(*named(ends=f"percentile(estimate, {tails})"))
     )

@@ -7,22 +7,21 @@ Shuffles of one deal share only their block means, which carry one part in a blo
 statistic's variance; a sample of one block has fully independent shuffles.
 """
 
-from dataclasses import replace
 from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from edgewise.functions.distributions import f_tail
-from edgewise.functions.numeric import is_constant
+from edgewise.functions.numeric import ROUNDING
 from edgewise.functions.sql import literal, named
+from edgewise.functions.strips import pack_edges
 from edgewise.functions.triangle import EDGE
 from edgewise.inference.tiles import Tiling
-from edgewise.operators.graphs import describe_components
-from edgewise.operators.least_squares import NUISANCE_COEFFICIENTS
+from edgewise.operators.graphs import describe_components, measure_graphs
 from edgewise.operators.regression import TestedEdges
 from edgewise.operators.squares import both_directions
-from edgewise.runtime import as_lookup, attach, constant_table, materialize
+from edgewise.runtime import attach, constant_table, materialize
 
 N_SHUFFLES = 1000
 N_DEALS = 10
@@ -36,14 +35,14 @@ def shuffled_fits(tested: TestedEdges, n_shuffles: int, seed: int) -> DataFrame:
     """Per shuffle (``draw``) and edge: the sum of squares ``explained`` by the last term, ``sse`` and ``df``."""
     if tested.n_edges == 0:
         schema = "draw int, roi_i int, roi_j int, explained double, sse double, df bigint"
-        return constant_table(tested.regression.spark, [], schema)
+        return constant_table(tested.spark, [], schema)
     whitener, df = tested.fits.select("whitener", "df").first()
     # Residuals sum to zero in any order, so the intercept explains nothing and is left out.
     basis = np.array([line for line in whitener[1:] if any(line)])
 
     def project(block: int, designs: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         random = np.random.default_rng([seed, block])
-        orthonormal = designs @ basis.T
+        orthonormal = designs[1:] @ basis.T
         sums = np.empty((len(basis) + 1, n_shuffles, residuals.shape[1]))
         sums[0] = np.square(residuals).sum(axis=0)
         for dealt, draws in zip(orthonormal, np.array_split(np.arange(n_shuffles), N_DEALS)):
@@ -53,16 +52,10 @@ def shuffled_fits(tested: TestedEdges, n_shuffles: int, seed: int) -> DataFrame:
         return sums
 
     tiling = Tiling.of(tested.design.n_rows, tested.n_edges)
+    # The first deal seats the residuals, and the others the design rows that they are paired with.
     seats = tiling.deal_seats(tested.design.rows, N_DEALS + 1, seed)
-    own_seats = replace(tested.design, rows=seats.where("deal = 0"))
-    cells = tested.with_design(own_seats).residuals(NUISANCE_COEFFICIENTS)
     projections = [f"projection_{k}" for k in range(len(basis))]
-    sums = tiling.sum_over_tiles(
-        cells.selectExpr("block", "slot", *EDGE, "residual AS value"),
-        seats.where("deal > 0"),
-        project,
-        ["squares", *projections],
-    )
+    sums = tiling.sum_over_tiles(tested, seats, project, ["squares", *projections])
     squared = [f"{projection} * {projection}" for projection in projections]
     return sums.select("draw", *EDGE, *named(explained=squared[-1], sse=" - ".join(["squares", *squared]), df=f"{df}L"))
 
@@ -104,19 +97,16 @@ def component_size_test(
     return _compare_with_maxima(observed, maxima, "n_edges", n_shuffles).withColumnRenamed("p", "p_component")
 
 
-def _profiles(tested: TestedEdges) -> DataFrame:
-    """Each subject's values around each region, centred and of length 1, keyed as (region, other region)."""
-    cells = both_directions(tested.values())
-    scales = cells.groupBy("subject_id", "roi").agg(
-        *named(
-            mean="avg(value)",
-            length=f"IF({is_constant('min(value)', 'max(value)')}, 0d, sqrt(var_pop(value) * count(value)))",
-        )
-    )
-    stored = materialize(scales)
-    return cells.join(as_lookup(stored, 48 * stored.count()), ["subject_id", "roi"]).select(
-        "subject_id", *named(roi_i="roi", roi_j="other_roi", value="coalesce(try_divide(value - mean, length), 0d)")
-    )
+def _standardize_profiles(roi_i: np.ndarray, roi_j: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One subject's values around each region, centred and of length 1, as strips of (region, other region)."""
+    roi, other_roi, values = np.concatenate([roi_i, roi_j]), np.concatenate([roi_j, roi_i]), np.tile(values, 2)
+    _, first, region, sizes = np.unique(roi, return_index=True, return_inverse=True, return_counts=True)
+    # Measuring from one of a profile's own values leaves a constant profile with nothing but rounding.
+    offsets = values - values[first][region]
+    centred = offsets - (np.bincount(region, offsets) / sizes)[region]
+    lengths = np.sqrt(np.bincount(region, np.square(centred)))
+    varies = np.bincount(region, np.abs(offsets) > ROUNDING * np.abs(values)) > 0
+    return pack_edges(roi, other_roi, centred / np.where(varies, lengths, np.inf)[region])
 
 
 def profile_test(tested: TestedEdges, n_shuffles: int = N_SHUFFLES, seed: int = 0) -> DataFrame:
@@ -126,7 +116,9 @@ def profile_test(tested: TestedEdges, n_shuffles: int = N_SHUFFLES, seed: int =
     a ratio of sums of squares over the profile, and no subject-by-subject matrix is needed.
     """
     regions = both_directions(tested.fits).groupBy("roi").agg(*named(n_edges="count(*)"))
-    positions = replace(tested.regression, values=materialize(_profiles(tested))).fit_testable()
+    strip_types = {"roi_i": "int", "first_j": "int", "means": "array<double>", "filled": "int"}
+    profiles = measure_graphs(tested.strips(), ["subject_id"], _standardize_profiles, **strip_types)
+    positions = TestedEdges.fit(tested.design, materialize(profiles))
 
     def pseudo_f(fits: DataFrame, *keys: str) -> DataFrame:
         totals = named(explained="sum(explained)", sse="sum(sse)", df="max(df)")

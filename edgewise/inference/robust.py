@@ -1,5 +1,6 @@
 """Fits that don't rely on well-behaved errors: sandwich standard errors and Huber regression."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from edgewise.functions.sql import literal, named
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.least_squares import COEFFICIENTS
 from edgewise.operators.regression import TestedEdges
-from edgewise.runtime import as_lookup, materialize
+from edgewise.runtime import materialize
 
 # In residual standard deviations; costs 5% efficiency when the errors are normal (Huber, 1964).
 HUBER_TUNING = 1.345
@@ -56,7 +57,7 @@ def huber_effects(tested: TestedEdges, tuning: float = HUBER_TUNING, max_passes:
     for _ in range(max_passes):
         if n_active == 0:
             break
-        state = materialize(_newton_step(tested, active, n_active))
+        state = materialize(_newton_step(replace(tested, n_edges=n_active), active))
         finished.append(state.where("converged"))
         active = state.where("NOT converged")
         n_active = active.count()
@@ -65,15 +66,14 @@ def huber_effects(tested: TestedEdges, tuning: float = HUBER_TUNING, max_passes:
     )
 
 
-def _newton_step(tested: TestedEdges, state: DataFrame, n_edges: int) -> DataFrame:
+def _newton_step(tested: TestedEdges, state: DataFrame) -> DataFrame:
     """Evaluate each edge's ``trial`` coefficients and propose the next.
 
     ``damping`` is the weight of the outliers in the curvature: near 0 gives Newton's step, and 1 the
     reweighted least squares step, which always descends. A trial that fails is redone with 1.
     """
     width = tested.design.width
-    trials = as_lookup(state.select(*EDGE, "threshold", "trial", "damping"), n_edges * (64 + 8 * width))
-    rows = tested.regression.values.join(trials, list(EDGE)).join(tested.design.lookup(), "subject_id")
+    rows = tested.beside(state.select(*EDGE, "threshold", "trial", "damping"))
     terms = named(
         residual=f"value - {dot('x', 'trial', width)}",
         pull="greatest(-threshold, least(threshold, residual))",

@@ -1,13 +1,13 @@
 """The subjects-by-edges matrix in tiles of a fixed size, for methods that refit it a thousand times.
 
-A tile is a block of subjects by a strip of edges. All refits of a tile are one matrix product, and
+A tile is a block of subjects by a band of edges. All refits of a tile are one matrix product, and
 their results are sums over subjects, which Spark adds up across blocks. Nothing is broadcast, and a
 task's memory depends on neither the number of subjects nor the number of edges.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame
 
 from edgewise.functions.arrays import to_numpy
 from edgewise.functions.sql import named
-from edgewise.functions.triangle import EDGE, EDGE_CODE
+from edgewise.functions.strips import STRIP_WIDTH
+from edgewise.functions.triangle import EDGE
+from edgewise.operators.least_squares import NUISANCE_COEFFICIENTS
+from edgewise.operators.measurements import mean_strips
 from edgewise.operators.ranking import with_positions
+from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import materialize
 
 BLOCK_SUBJECTS = 4096
-STRIP_EDGES = 128
+BAND_EDGES = 128
 
-# From a block's number, its design rows (deal, slot, term) and a tile's values (slot, edge), to
+# From a block's number, its design rows (deal, slot, term) and a tile's residuals (slot, edge), to
 # partial sums (sum, draw, edge).
 TileKernel = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
@@ -34,17 +38,31 @@ def seated_design(seats: pa.Table) -> np.ndarray:
     return to_numpy(ordered["x"]).reshape(n_deals, len(ordered) // n_deals, -1)
 
 
+def _tile_residuals(tile: pa.Table, design: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A tile's tested edges, each as ``roi_i`` and ``roi_j`` in one number, and its residuals over (slot, edge).
+
+    The rows with a negative slot hold the coefficients of the design's terms, which only tested edges have.
+    """
+    n_seats, width = design.shape
+    starts, strip = np.unique(tile["start"].to_numpy(), return_inverse=True)
+    cells = np.full((n_seats + width, len(starts), STRIP_WIDTH), np.nan)
+    cells[tile["slot"].to_numpy(), strip] = to_numpy(tile["means"])
+    tested = ~np.isnan(cells[-1])
+    values, coefficients = np.split(np.ascontiguousarray(cells[:, tested]), [n_seats])
+    return (starts[:, None] + np.arange(STRIP_WIDTH))[tested], values - design @ coefficients
+
+
 @dataclass(frozen=True)
 class Tiling:
     """How a matrix is cut."""
 
     n_subjects: int
     n_blocks: int
-    n_strips: int
+    n_bands: int
 
     @classmethod
     def of(cls, n_subjects: int, n_edges: int) -> "Tiling":
-        return cls(n_subjects, max(1, math.ceil(n_subjects / BLOCK_SUBJECTS)), max(1, math.ceil(n_edges / STRIP_EDGES)))
+        return cls(n_subjects, max(1, math.ceil(n_subjects / BLOCK_SUBJECTS)), max(1, math.ceil(n_edges / BAND_EDGES)))
 
     def block_sizes(self) -> np.ndarray:
         size, n_larger = divmod(self.n_subjects, self.n_blocks)
@@ -60,39 +78,45 @@ class Tiling:
         seats = named(block=f"int(position % {self.n_blocks})", slot=f"int(position DIV {self.n_blocks})")
         return materialize(ordered.select("subject_id", "x", "deal", *seats))
 
-    def sum_over_tiles(self, cells: DataFrame, seats: DataFrame, kernel: TileKernel, sums: Sequence[str]) -> DataFrame:
-        """The kernel's ``sums`` per ``draw`` and edge, over ``cells`` with a seat and a ``value``."""
+    def _tiles(self, tested: TestedEdges, seats: DataFrame) -> DataFrame:
+        """Every subject's strips in their seat of the first deal, and each block's copy of the coefficients."""
+        own_seats = replace(tested.design, rows=seats.where("deal = 0").select("subject_id", "block", "slot"))
+        terms = tested.fits.selectExpr(*EDGE, f"posexplode({NUISANCE_COEFFICIENTS}) AS (term, correlation)")
+        coefficients = mean_strips(terms, ["term"]).selectExpr(
+            "*", f"explode(sequence(0, {self.n_blocks - 1})) AS block", f"term - {tested.design.width} AS slot"
+        )
+        values = tested.stored_strips.join(own_seats.lookup(), "subject_id")
+        return values.unionByName(coefficients, allowMissingColumns=True).select(
+            *named(
+                tile_block="block",
+                band=f"int(pmod(xxhash64(roi_i, first_j), {self.n_bands}))",
+                slot="slot",
+                start="shiftleft(bigint(roi_i), 32) + first_j",
+                means="means",
+            )
+        )
+
+    def sum_over_tiles(
+        self, tested: TestedEdges, seats: DataFrame, kernel: TileKernel, sums: Sequence[str]
+    ) -> DataFrame:
+        """The kernel's ``sums`` per ``draw`` and edge, over the residuals of the model without its last term."""
         keys = {"draw": pa.int32(), "roi_i": pa.int32(), "roi_j": pa.int32()}
         layout = pa.schema({**keys, **dict.fromkeys(sums, pa.float64())})
 
         def run_tile(key: tuple, tile: pa.Table, block_seats: pa.Table) -> pa.Table:
-            if len(tile) == 0:
+            if not (tile["slot"].to_numpy() < 0).any():
                 return layout.empty_table()
-            design = seated_design(block_seats)
-            edges, column = np.unique(tile["edge"].to_numpy(), return_inverse=True)
-            values = np.zeros((design.shape[1], len(edges)))
-            values[tile["slot"].to_numpy(), column] = tile["value"].to_numpy()
-            results = kernel(key[0].as_py(), design, values)
+            designs = seated_design(block_seats)
+            edges, residuals = _tile_residuals(tile, designs[0])
+            results = kernel(key[0].as_py(), designs, residuals)
             draw, edge = np.meshgrid(np.arange(results.shape[1]), edges, indexing="ij")
             columns = [draw, edge >> 32, edge & 0xFFFFFFFF, *results]
             return pa.table([each.ravel() for each in columns], schema=layout)
 
-        tiles = cells.select(
-            *named(
-                tile_block="block",
-                strip=f"int(pmod(xxhash64(roi_i, roi_j), {self.n_strips}))",
-                slot="slot",
-                edge=EDGE_CODE,
-                value="value",
-            )
-        )
-        per_strip = seats.drop("subject_id").selectExpr("*", f"explode(sequence(0, {self.n_strips - 1})) AS strip")
+        per_band = seats.drop("subject_id").selectExpr("*", f"explode(sequence(0, {self.n_bands - 1})) AS band")
         schema = ", ".join([*(f"{name} int" for name in keys), *(f"{name} double" for name in sums)])
-        partial = (
-            tiles.groupBy("tile_block", "strip")
-            .cogroup(per_strip.groupBy("block", "strip"))
-            .applyInArrow(run_tile, schema)
-        )
+        grouped = self._tiles(tested, seats).groupBy("tile_block", "band").cogroup(per_band.groupBy("block", "band"))
+        partial = grouped.applyInArrow(run_tile, schema)
         if self.n_blocks == 1:
             return partial
         return partial.groupBy("draw", *EDGE).agg(*named(**{name: f"sum({name})" for name in sums}))

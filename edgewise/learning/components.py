@@ -43,11 +43,11 @@ def _leading_axes(centred: DataFrame, n_edges: int, k: int, total_squares: float
 
 def principal_components(tested: TestedEdges, n_components: int = 5) -> Components:
     """The leading components of the edges' covariance, each signed so that its largest loading is positive."""
-    spark = tested.regression.spark
+    spark = tested.spark
     if tested.n_edges == 0:
         return Components(constant_table(spark, [], _LOADINGS), constant_table(spark, [], _SCORES))
     total_squares = tested.fits.selectExpr("sum(m2)").first()[0]
-    centred = feature_arrays(tested, tested.observations(mean="mean"), "value - mean")
+    centred = feature_arrays(tested, tested.strips("value - edge.mean", mean="mean"))
     shares, axes = _leading_axes(centred, tested.n_edges, min(n_components, tested.n_edges), total_squares)
     shares, axes = shares[shares > 1e-12], axes[shares > 1e-12]
     for axis in axes:

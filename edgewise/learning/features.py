@@ -20,12 +20,12 @@ MAX_MODEL_WEIGHTS = 20_000_000
 _CELLS_PER_PARTITION = 1_000_000
 
 
-def feature_arrays(tested: TestedEdges, cells: DataFrame, value: str, keep: Sequence[str] = ()) -> DataFrame:
-    """``subject_id``, ``keep`` and each subject's ``cells`` as an array ``features``, stored for many passes."""
+def feature_arrays(tested: TestedEdges, strips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``subject_id``, ``keep`` and each subject's ``strips`` as one array ``features``, stored for many passes."""
     if tested.n_edges > MAX_MODEL_WEIGHTS:
         raise TooLargeError(f"more than {MAX_MODEL_WEIGHTS:,} edges as features")
-    in_order = f"sort_array(collect_list(struct(roi_i, roi_j, {value} AS feature))).feature"
-    arrays = materialize(cells.groupBy("subject_id", *keep).agg(*named(features=in_order)))
+    in_order = "flatten(sort_array(collect_list(struct(roi_i, first_j, array_compact(means) AS part))).part)"
+    arrays = materialize(strips.groupBy("subject_id", *keep).agg(*named(features=in_order)))
     # Every pass returns a whole model's worth of sums per partition, so partitions should not be tiny.
     return arrays.coalesce(1 + tested.design.n_rows * tested.n_edges // _CELLS_PER_PARTITION)
 

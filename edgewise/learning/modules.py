@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from edgewise.functions.sql import named, over
 from edgewise.functions.triangle import EDGE
-from edgewise.operators.graphs import score_regions, weight_matrix
+from edgewise.operators.graphs import as_strips, measure_graphs, weight_matrix
 from edgewise.operators.squares import both_directions
 from edgewise.runtime import as_lookup, materialize
 
@@ -46,36 +46,31 @@ def split_into_modules(roi_i: np.ndarray, roi_j: np.ndarray, weights: np.ndarray
     return regions, modules
 
 
-def _modules(edges: DataFrame, by: str, weight: str) -> DataFrame:
-    scored = score_regions(edges, [by], weight, split_into_modules)
-    return scored.selectExpr(by, "roi", "int(score) AS module")
+def _mark_together(roi_i: np.ndarray, roi_j: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each edge, and whether its two regions are in one module of their graph."""
+    regions, modules = split_into_modules(roi_i, roi_j, weights)
+    return roi_i, roi_j, modules[np.searchsorted(regions, roi_i)] == modules[np.searchsorted(regions, roi_j)]
 
 
-def _mark_together(edges: DataFrame, modules: DataFrame, by: str) -> DataFrame:
-    """Add whether an edge's two regions are ``together`` in one module."""
-    n_bytes = 48 * modules.count()
-    for end in ("i", "j"):
-        edges = edges.join(as_lookup(modules.toDF(by, f"roi_{end}", f"module_{end}"), n_bytes), [by, f"roi_{end}"])
-    return edges.selectExpr("* EXCEPT (module_i, module_j)", "module_i = module_j AS together")
-
-
-def find_consensus(values: DataFrame, group: str) -> DataFrame:
+def find_consensus(strips: DataFrame, group: str) -> DataFrame:
     """Per ``group`` and region: its ``module``, the module's ``n_regions``, and how well subjects agree.
 
-    ``values`` holds each subject's group and mean per edge, and is read twice. ``stability`` is the
-    mean share of subjects who put the region with another of its module, null for a lone region.
-    ``crossover`` is the same share for the regions outside it.
+    ``strips`` hold each subject's group and means. ``stability`` is the mean share of subjects who put
+    the region with another of its module, null for a lone region. ``crossover`` is the same share for
+    the regions outside it.
     """
-    measured = values.where("value IS NOT NULL")
-    individual = materialize(_modules(measured, "subject_id", "value"))
+    votes = measure_graphs(strips, ["subject_id", group], _mark_together, roi_i="int", roi_j="int", together="boolean")
     agreement = materialize(
-        _mark_together(measured, individual, "subject_id")
-        .groupBy(group, *EDGE)
-        .agg(*named(agreement="avg(double(together))", n_subjects="count(*)"))
+        votes.groupBy(group, *EDGE).agg(*named(agreement="avg(double(together))", n_subjects="count(*)"))
+    )
+    consensus = materialize(
+        measure_graphs(as_strips(agreement, "agreement"), [group], split_into_modules, roi="int", module="int")
     )
-    consensus = materialize(_modules(agreement, group, "agreement"))
+    edges, n_bytes = both_directions(agreement), 48 * consensus.count()
+    for region in ("roi", "other_roi"):
+        edges = edges.join(as_lookup(consensus.toDF(group, region, f"{region}_module"), n_bytes), [group, region])
     regions = (
-        both_directions(_mark_together(agreement, consensus, group))
+        edges.selectExpr("*", "roi_module = other_roi_module AS together")
         .groupBy(group, "roi")
         .agg(
             *named(

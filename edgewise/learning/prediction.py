@@ -43,13 +43,13 @@ def _predict_held_out(
 ) -> tuple[DataFrame, Model | None]:
     """``subject_id, fold, is_case, label, predicted``, and the model of all folds together."""
     if tested.n_edges:
-        cells = tested.observations()
+        strips = tested.strips()
     else:
         # Spark ML needs a feature, and a constant one teaches it nothing.
-        cells = tested.design.rows.selectExpr("*", "0 AS roi_i", "0 AS roi_j", "0d AS value")
+        strips = tested.design.rows.selectExpr("*", "0 AS roi_i", "0 AS first_j", "array(0d) AS means")
     keys = ["subject_id", "fold", "is_case", "label"]
-    labelled = cells.select("*", *named(fold=FOLD, label=label))
-    subjects = as_ml_vectors(feature_arrays(tested, labelled, "value", keep=keys[1:]))
+    labelled = strips.select("*", *named(fold=FOLD, label=label))
+    subjects = as_ml_vectors(feature_arrays(tested, labelled, keep=keys[1:]))
     examples = subjects.where(learn_from)
 
     # No subject is in the fold after the last, so leaving that one out trains on everyone.

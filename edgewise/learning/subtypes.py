@@ -27,8 +27,8 @@ def find_subtypes(tested: TestedEdges, n_subtypes: int = 3, n_starts: int = 64,
 
     Both tables are empty if there are fewer distinct patients than subtypes.
     """
-    spark = tested.regression.spark
-    vectors = feature_arrays(tested, tested.residuals().where("is_case"), "residual")
+    spark = tested.spark
+    vectors = feature_arrays(tested, tested.residual_strips().where("is_case"))
     found = kmeans.cluster(vectors, tested.n_edges, n_subtypes, n_starts, seed)
     if found is None:
         return Subtypes(

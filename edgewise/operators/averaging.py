@@ -1,42 +1,36 @@
-"""Averaging a subject's repeated runs, edge by edge.
-
-Edges are summed in strips of neighbouring positions. A strip is one aggregation row with a sum and a
-count per position, which cuts hashing and shuffled keys by the strip's width. Spark's partial
-aggregation still applies, so a subject with a third of all runs costs each task one row per strip.
-"""
+"""Averaging a subject's repeated matrix files, edge by edge, in strips of consecutive edge numbers."""
 
 from pyspark.sql import DataFrame
 
 from edgewise.functions.sql import named
+from edgewise.functions.strips import MEANS, STRIP_WIDTH, per_slot
 from edgewise.sources.runs import CONNECTOME
 
-STRIP_WIDTH = 16
-
 
 def sum_strips(matrices: DataFrame) -> DataFrame:
-    """Per strategy, atlas, subject and strip: ``first_edge``, ``n_runs``, and ``sums`` of the cells present."""
+    """Per strategy, atlas, subject and ``first_edge``: ``n_runs``, and the present cells' ``totals`` and ``counts``."""
     # A filter on the edges would be pushed below their parsing, and parse every file twice.
     starts = f"IF(array_size(edges) > 0, sequence(0, size(edges) - 1, {STRIP_WIDTH}), NULL)"
     strips = matrices.selectExpr(*CONNECTOME, "edges", f"explode({starts}) AS first_edge")
-    cells = [f"get(edges, first_edge + {offset})" for offset in range(STRIP_WIDTH)]
-    sums = ", ".join(f"struct(sum({cell}) AS total, count({cell}) AS n_values)" for cell in cells)
+
+    def over_runs(function: str) -> str:
+        return f"slice({per_slot(function + '(get(edges, first_edge + {slot}))')}, 1, max(size(edges)) - first_edge)"
+
     return strips.groupBy(*CONNECTOME, "first_edge").agg(
-        *named(n_runs="count(*)", sums=f"slice(array({sums}), 1, max(size(edges)) - first_edge)")
+        *named(n_runs="count(*)", totals=over_runs("sum"), counts=over_runs("count"))
     )
 
 
 def unpack_strips(strips: DataFrame) -> DataFrame:
-    """One row per edge, with ``edge_index``, ``total``, ``n_values`` and their ratio ``value``.
+    """One row per edge, with ``edge_index``, the mean ``value`` and the ``n_values`` behind it.
 
     Join subject-level tables to the strips first: their columns carry over.
     """
-    cells = strips.selectExpr("* EXCEPT (sums)", "posexplode(sums) AS (_offset, _cell)")
-    return cells.selectExpr(
-        "* EXCEPT (first_edge, _offset, _cell)",
-        "bigint(first_edge + _offset) AS edge_index",
-        "_cell.total",
-        "_cell.n_values",
-        "try_divide(_cell.total, _cell.n_values) AS value",
+    return strips.selectExpr("*", "posexplode(totals) AS (_slot, _total)").selectExpr(
+        "* EXCEPT (first_edge, totals, counts, _slot, _total)",
+        "bigint(first_edge + _slot) AS edge_index",
+        "try_divide(_total, counts[_slot]) AS value",
+        "counts[_slot] AS n_values",
     )
 
 
@@ -47,7 +41,5 @@ def average_edges(matrices: DataFrame) -> DataFrame:
 
 def pack_vectors(strips: DataFrame) -> DataFrame:
     """Each subject's averages as one array ``edges`` in edge order, as long as a run's."""
-    in_order = "flatten(sort_array(collect_list(struct(first_edge, sums))).sums)"
-    return strips.groupBy(*CONNECTOME).agg(
-        *named(edges=f"transform({in_order}, cell -> try_divide(cell.total, cell.n_values))")
-    )
+    in_order = f"flatten(sort_array(collect_list(struct(first_edge, {MEANS} AS means))).means)"
+    return strips.groupBy(*CONNECTOME).agg(*named(edges=in_order))

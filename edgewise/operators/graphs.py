@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from edgewise.functions.arrays import to_numpy, to_struct
 from edgewise.functions.sql import named, over
 from edgewise.operators.squares import both_directions
 from edgewise.runtime import collect_at_most
@@ -18,30 +18,34 @@ SHARD_EDGES = 100_000
 SHARD_REGIONS = 64
 SHARD_FAN_IN = 16
 
-# From the regions at the edges' two ends and their weights, to regions and a number for each.
-GraphMeasure = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From the regions at the edges' two ends and their weights, to the columns of a table about the graph.
+GraphMeasure = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
-_REGION_SCORES = T.ArrayType(
-    T.StructType([T.StructField("roi", T.IntegerType()), T.StructField("score", T.DoubleType())])
-)
 
+def measure_graphs(strips: DataFrame, by: Sequence[str], measure: GraphMeasure, **types: str) -> DataFrame:
+    """Apply ``measure`` to each group's graph, giving ``by`` and the columns that ``types`` names.
 
-def score_regions(edges: DataFrame, by: Sequence[str], weight: str, measure: GraphMeasure) -> DataFrame:
-    """Apply ``measure`` to each group's graph, giving ``by, roi, score``.
-
-    A group must hold each edge at most once, which bounds it by the atlas.
+    The edges are the strips' non-null ``means``. A group must hold each at most once, which bounds it by the atlas.
     """
 
-    def score_graphs(graphs: pa.Array) -> pa.Array:
-        cuts = np.cumsum(graphs.value_lengths().to_numpy())[:-1]
-        columns = [np.split(field.to_numpy(zero_copy_only=False), cuts) for field in graphs.flatten().flatten()]
-        regions, scores = zip(*(measure(*graph) for graph in zip(*columns)))
-        pairs = [pa.array(np.concatenate(regions), pa.int32()), pa.array(np.concatenate(scores), pa.float64())]
-        offsets = np.cumsum([0, *map(len, regions)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(pairs, ["roi", "score"]))
+    def measure_batch(graphs: pa.Array) -> pa.Array:
+        roi_i, first_j, means = map(to_numpy, graphs.flatten().flatten())
+        strip, slot = np.nonzero(~np.isnan(means))
+        edges = roi_i[strip], first_j[strip] + slot.astype(np.int32), means[strip, slot]
+        cuts = np.searchsorted(strip, np.cumsum(graphs.value_lengths().to_numpy())[:-1])
+        tables = [measure(*graph) for graph in zip(*(np.split(column, cuts) for column in edges))]
+        columns = {name: np.concatenate(parts) for name, parts in zip(types, zip(*tables))}
+        offsets = np.cumsum([0, *(len(table[0]) for table in tables)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, to_struct(**columns))
+
+    graphs = strips.groupBy(*by).agg(*named(strips="collect_list(struct(roi_i, first_j, means))"))
+    table_type = f"array<struct<{', '.join(f'{name} {kind}' for name, kind in types.items())}>>"
+    return graphs.select(*by, F.inline(F.arrow_udf(measure_batch, table_type)("strips")))
+
 
-    graphs = edges.groupBy(*by).agg(*named(links=f"collect_list(struct(roi_i, roi_j, {weight} AS weight))"))
-    return graphs.select(*by, F.inline(F.arrow_udf(score_graphs, _REGION_SCORES)("links")))
+def as_strips(edges: DataFrame, weight: str = "1d") -> DataFrame:
+    """Each edge as a strip of its own, for graphs that are sparse or few."""
+    return edges.select("*", *named(first_j="roi_j", means=f"array({weight})"))
 
 
 def weight_matrix(regions: np.ndarray, roi_i: np.ndarray, roi_j: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -75,10 +79,10 @@ def connected_components(edges: DataFrame, by: Sequence[str], largest_graph: int
     shard = f"pmod(xxhash64(roi_i DIV {SHARD_REGIONS}, roi_j DIV {SHARD_REGIONS}), {n_shards}) AS shard"
     links = edges.selectExpr(*by, "roi_i", "roi_j", shard)
     while True:
-        roots = score_regions(links, [*by, "shard"], "1d", _smallest_reachable)
+        roots = measure_graphs(as_strips(links), [*by, "shard"], _smallest_reachable, roi="int", component="int")
         if n_shards == 1:
-            return roots.selectExpr(*by, "roi", "int(score) AS component")
-        links = roots.selectExpr(*by, "int(score) AS roi_i", "roi AS roi_j", f"shard DIV {SHARD_FAN_IN} AS shard")
+            return roots.drop("shard")
+        links = roots.selectExpr(*by, "component AS roi_i", "roi AS roi_j", f"shard DIV {SHARD_FAN_IN} AS shard")
         n_shards = math.ceil(n_shards / SHARD_FAN_IN)
 
 
@@ -90,7 +94,7 @@ def describe_components(edges: DataFrame, by: Sequence[str], largest_graph: int)
     return regions.select("*", *named(n_regions=f"count(*) {component}", n_edges=f"sum(degree) {component} DIV 2"))
 
 
-def eigenvector_centrality(values: DataFrame, edges: DataFrame) -> DataFrame:
+def eigenvector_centrality(strips: DataFrame, edges: DataFrame) -> DataFrame:
     """``subject_id, roi, centrality`` over all the regions of ``edges``.
 
     Weights are 1 plus the edge's value (0 where the subject has none), kept above 0 so that the
@@ -104,25 +108,24 @@ def eigenvector_centrality(values: DataFrame, edges: DataFrame) -> DataFrame:
         np.fill_diagonal(weights, 0)
         return regions, np.abs(np.linalg.eigh(weights).eigenvectors[:, -1])
 
-    scores = score_regions(values, ["subject_id"], "coalesce(value, 0d)", leading_eigenvector)
-    return scores.withColumnRenamed("score", "centrality")
+    return measure_graphs(strips, ["subject_id"], leading_eigenvector, roi="int", centrality="double")
 
 
-def _weighted_clustering(roi_i: np.ndarray, roi_j: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    regions = np.union1d(roi_i, roi_j)
-    graph = weight_matrix(regions, roi_i, roi_j, weights)
+def _strength_and_clustering(roi_i: np.ndarray, roi_j: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    regions, n_measured = np.unique(np.concatenate([roi_i, roi_j]), return_counts=True)
+    graph = weight_matrix(regions, roi_i, roi_j, np.maximum(values, 0))
     closed = (graph @ graph * graph).sum(axis=1)
     possible = np.square(graph.sum(axis=1)) - np.square(graph).sum(axis=1)
-    return regions, np.divide(closed, possible, out=np.zeros(len(regions)), where=possible > 0)
+    clustering = np.divide(closed, possible, out=np.zeros(len(regions)), where=possible > 0)
+    return regions, graph.sum(axis=1) / n_measured, clustering
 
 
-def region_measures(values: DataFrame) -> DataFrame:
+def region_measures(strips: DataFrame) -> DataFrame:
     """Two graph measures per subject and region, on the positive correlations: ``measure`` and its ``value``.
 
     ``strength`` is the mean weight of the region's measured edges. ``clustering`` is how strongly its
     neighbours are connected to each other (Zhang and Horvath, 2005).
     """
-    weights = values.where("value IS NOT NULL").selectExpr("* EXCEPT (value)", "greatest(value, 0d) AS weight")
-    strength = both_directions(weights).groupBy("subject_id", "roi").agg(*named(value="avg(weight)"))
-    clustering = score_regions(weights, ["subject_id"], "weight", _weighted_clustering)
-    return strength.selectExpr("*", "'strength' AS measure").union(clustering.selectExpr("*", "'clustering'"))
+    measures = dict.fromkeys(["strength", "clustering"], "double")
+    regions = measure_graphs(strips, ["subject_id"], _strength_and_clustering, roi="int", **measures)
+    return regions.unpivot(["subject_id", "roi"], list(measures), "measure", "value")

@@ -48,9 +48,13 @@ def solve_designs(terms: DataFrame, width: int, family: Sequence[str] = ()) -> D
     return solved.selectExpr(*family, "n_subjects", "n_controls", *model)
 
 
-def fit_edges(moments: Moments) -> DataFrame:
-    """Fit every edge on its family's whole sample. An edge that anyone lacks gets no statistics."""
-    models = solve_designs(moments.terms, moments.width, moments.family)
+def fit_edges(moments: Moments, models: DataFrame | None = None) -> DataFrame:
+    """Fit every edge on its family's whole sample. An edge that anyone lacks gets no statistics.
+
+    Pass the families' ``models`` if their designs are already solved.
+    """
+    if models is None:
+        models = solve_designs(moments.terms, moments.width, moments.family)
     return _statistics(attach(moments.edges, models, moments.family), moments.width)
 
 

@@ -1,4 +1,7 @@
-"""Measurements that are already a table: one row per subject, run and edge, with a ``correlation``."""
+"""Measurements that are already a table: one row per subject, run and edge, with a ``correlation``.
+
+They are averaged into strips, in which the bits of ``filled`` mark the edges that had a row at all.
+"""
 
 from collections.abc import Sequence
 
@@ -6,37 +9,45 @@ from pyspark.sql import DataFrame
 
 from edgewise.functions.numeric import finite
 from edgewise.functions.sql import named
+from edgewise.functions.strips import FIRST_J, SLOT, STRIP, per_slot
 from edgewise.functions.triangle import EDGE
-from edgewise.operators.averaging import STRIP_WIDTH
 from edgewise.runtime import materialize
 
 RAW = finite("correlation")
 FISHER_Z = "IF(abs(correlation) < 1, atanh(double(correlation)), NULL)"
 
 
-def mean_per_edge(measurements: DataFrame, by: Sequence[str], stored: bool = False) -> DataFrame:
-    """The mean finite correlation as ``value``, for each group and edge with a row.
+def aggregate_strips(measurements: DataFrame, by: Sequence[str], **functions: str) -> DataFrame:
+    """Per group and strip, an array for each named aggregate function of the edges' finite correlations."""
+    cells = measurements.select(*by, "roi_i", *named(first_j=FIRST_J, slot=SLOT, value=f"double({RAW})"))
+    of_slot = "(value) FILTER (WHERE slot = {slot})"
+    arrays = {name: per_slot(function + of_slot) for name, function in functions.items()}
+    return cells.groupBy(*by, *STRIP).agg(*named(**arrays, filled="bit_or(shiftleft(1, slot))"))
 
-    Most groups have only a row or two per edge, so grouping by edge would shuffle nearly every row.
-    Neighbouring edges share an aggregation row instead. With ``stored``, these strips are computed
-    now and kept, for callers that pass over the values more than once.
-    """
-    cells = measurements.selectExpr(*by, *EDGE, f"pmod(roi_j, {STRIP_WIDTH}) AS slot", f"double({RAW}) AS value")
-    means = ", ".join(f"avg(value) FILTER (WHERE slot = {slot})" for slot in range(STRIP_WIDTH))
-    strips = cells.groupBy(*by, "roi_i", *named(first_j="roi_j - slot")).agg(
-        *named(means=f"array({means})", filled="bit_or(shiftleft(1, slot))")
-    )
+
+def mean_strips(measurements: DataFrame, by: Sequence[str] = ("subject_id",)) -> DataFrame:
+    """Each group's mean finite correlations, as ``means``. Repeated rows count again."""
+    return aggregate_strips(measurements, by, means="avg")
+
+
+def unpack_means(strips: DataFrame) -> DataFrame:
+    """One row per filled edge, with its mean as ``value``. The strips' other columns carry over."""
     return (
-        (materialize(strips) if stored else strips)
-        .selectExpr("*", "posexplode(means) AS (slot, value)")
-        .where("getbit(filled, slot) = 1")
-        .selectExpr(*by, "roi_i", "first_j + slot AS roi_j", "value")
+        strips.selectExpr("*", "posexplode(means) AS (_slot, _mean)")
+        .where("getbit(filled, _slot) = 1")
+        .selectExpr("* EXCEPT (first_j, means, filled, _slot, _mean)", "first_j + _slot AS roi_j", "_mean AS value")
     )
 
 
+def mean_per_edge(measurements: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The mean finite correlation as ``value``, for each group and edge with a row."""
+    return unpack_means(mean_strips(measurements, by))
+
+
 def subject_means(measurements: DataFrame, stored: bool = False) -> DataFrame:
-    """Each subject's ``value`` per edge. Repeated rows count again."""
-    return mean_per_edge(measurements, ["subject_id"], stored)
+    """Each subject's ``value`` per edge. Set ``stored`` to pass over the values more than once."""
+    strips = mean_strips(measurements)
+    return unpack_means(materialize(strips) if stored else strips)
 
 
 def run_means(measurements: DataFrame) -> DataFrame:
@@ -49,6 +60,12 @@ def measured_edges(measurements: DataFrame) -> DataFrame:
     return measurements.select(*EDGE).distinct()
 
 
+def filled_edges(strips: DataFrame) -> DataFrame:
+    """The same edges, found from the measurements' strips."""
+    merged = strips.groupBy(*STRIP).agg(*named(filled="bit_or(filled)", means=per_slot("0d")))
+    return unpack_means(merged).select(*EDGE)
+
+
 def keep_measured(subjects: DataFrame, measurements: DataFrame) -> DataFrame:
     """The subjects who have any row."""
     return subjects.join(measurements.select("subject_id").distinct(), "subject_id", "semi")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from edgewise.functions.numeric import is_constant, pearson
 from edgewise.functions.sql import literal, named
 from edgewise.functions.triangle import EDGE
-from edgewise.operators.measurements import run_means, subject_means
+from edgewise.operators.measurements import mean_strips, run_means, subject_means, unpack_means
 from edgewise.operators.ranking import exact_median
 from edgewise.runtime import as_lookup, materialize
 from edgewise.sources.runs import CONNECTOME
@@ -125,7 +125,8 @@ def flag_outlier_runs(measurements: DataFrame, n_deviations: float = 3.0) -> Dat
 def chart_centiles(subjects: DataFrame, measurements: DataFrame) -> DataFrame:
     """Per edge and age decade, sketched 5th, 50th and 95th centiles of the subjects' values."""
     decades = subjects.where("age BETWEEN 0 AND 130").selectExpr("subject_id", "int(int(age) DIV 10 * 10) AS decade")
-    values = subject_means(measurements).where("value IS NOT NULL").join(decades, "subject_id")
+    strips = mean_strips(measurements).join(as_lookup(decades, 24 * decades.count()), "subject_id")
+    values = unpack_means(strips).where("value IS NOT NULL")
     chart = values.groupBy(*EDGE, "decade").agg(
         *named(n_subjects="count(*)", centiles="percentile_approx(value, array(0.05, 0.5, 0.95), 1000)")
     )

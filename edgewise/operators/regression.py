@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.numeric import dot
 from edgewise.functions.sql import named
+from edgewise.functions.strips import FIRST_J, SLOT, STRIP, per_slot
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.design import Covariate, Design, all_present, encode
 from edgewise.operators.least_squares import COEFFICIENTS, fit_edges
-from edgewise.operators.measurements import keep_measured, measured_edges, subject_means
+from edgewise.operators.measurements import keep_measured, mean_strips, measured_edges, unpack_means
 from edgewise.operators.moments import Moments, sum_moments
-from edgewise.runtime import as_lookup, fits_broadcast, materialize
+from edgewise.runtime import as_lookup, concurrently, fits_broadcast, materialize
 
 
 def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str) -> Design:
@@ -24,6 +26,24 @@ def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Cov
     return replace(design, rows=design.rows.select("subject_id", "is_case", "x", *named(**keep)))
 
 
+def _design_and_strips(
+    subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], stored: bool, keep: dict[str, str]
+) -> tuple[Design, DataFrame]:
+    """The sample's design and its averaged runs, which don't depend on each other."""
+    spark = subjects.sparkSession
+
+    def average() -> DataFrame:
+        relevant, members = measurements, subjects.where(all_present(terms)).select("subject_id")
+        if fits_broadcast(spark, 16 * members.count()):
+            # Dropping the others early is only worth it while it takes no shuffle.
+            relevant = measurements.join(members.hint("broadcast"), "subject_id", "semi")
+        strips = mean_strips(relevant)
+        return materialize(strips) if stored else strips
+
+    design, strips = concurrently(spark, partial(design_for, subjects, measurements, terms, **keep), average)
+    return design, strips
+
+
 @dataclass(frozen=True)
 class Regression:
     """A design, its subjects' ``values`` per edge, and the ``edges`` to report on.
@@ -41,17 +61,8 @@ class Regression:
         cls, subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], stored: bool = False, **keep: str
     ) -> "Regression":
         """Select the sample and average its runs. Set ``stored`` to pass over the values more than once."""
-        design = design_for(subjects, measurements, terms, **keep)
-        relevant = measurements
-        if fits_broadcast(subjects.sparkSession, 16 * design.n_rows):
-            # Dropping the others early is only worth it while it takes no shuffle.
-            members = design.rows.select("subject_id").hint("broadcast")
-            relevant = measurements.join(members, "subject_id", "semi")
-        return cls(design, subject_means(relevant, stored), measured_edges(measurements))
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.values.sparkSession
+        design, strips = _design_and_strips(subjects, measurements, terms, stored, keep)
+        return cls(design, unpack_means(strips), measured_edges(measurements))
 
     def observations(self) -> DataFrame:
         """Each value beside its subject's design row."""
@@ -65,40 +76,77 @@ class Regression:
         """The fit of every edge to report on, with null statistics where there are none."""
         return fit_edges(self.moments().covering(self.edges))
 
-    def fit_testable(self) -> "TestedEdges":
-        """Fit, and keep the edges that have a p-value for further passes. The values should be stored."""
-        fits = materialize(fit_edges(self.moments()).where("t_stat IS NOT NULL"))
-        return TestedEdges(self, fits, fits.count())
-
 
 @dataclass(frozen=True)
 class TestedEdges:
-    """The edges that every subject has and that vary: a full subjects-by-edges matrix, with its fits."""
+    """The edges that every subject has and that vary: a full subjects-by-edges matrix, with its fits.
+
+    The matrix is stored for further passes. Those that sum over subjects read it with a row per edge;
+    those that must move it between tasks read it in strips.
+    """
 
-    regression: Regression
+    design: Design
+    stored_strips: DataFrame
     fits: DataFrame
     n_edges: int
 
+    @classmethod
+    def prepare(
+        cls, subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str
+    ) -> "TestedEdges":
+        """Select the sample, average its runs and fit the edges."""
+        return cls.fit(*_design_and_strips(subjects, measurements, terms, stored=True, keep=keep))
+
+    @classmethod
+    def fit(cls, design: Design, stored_strips: DataFrame) -> "TestedEdges":
+        """Fit each subject's ``means``, and keep the edges that have a p-value."""
+        observations = unpack_means(stored_strips.join(design.lookup(), "subject_id"))
+        fits = materialize(fit_edges(sum_moments(design, observations, EDGE)).where("t_stat IS NOT NULL"))
+        return cls(design, stored_strips, fits, fits.count())
+
     @property
-    def design(self) -> Design:
-        return self.regression.design
+    def spark(self) -> SparkSession:
+        return self.fits.sparkSession
 
     def with_design(self, design: Design) -> "TestedEdges":
         """The same edges and fits, seen through other design rows: fewer subjects, or more columns."""
-        return replace(self, regression=replace(self.regression, design=design))
-
-    def values(self, **per_edge: str) -> DataFrame:
-        """``subject_id``, edge and ``value``, with expressions over the edge's fit. May hold other subjects."""
-        edge = self.regression.edge
-        fits = self.fits.select(*edge, *named(**per_edge))
-        n_bytes = self.n_edges * (64 + 8 * self.design.width * len(per_edge))
-        return self.regression.values.join(as_lookup(fits, n_bytes), list(edge))
+        return replace(self, design=design)
 
     def observations(self, **per_edge: str) -> DataFrame:
-        """The sample's ``values`` beside its design rows."""
-        return self.values(**per_edge).join(self.design.lookup(), "subject_id")
+        """Each ``value`` beside its subject's design row and the given expressions over its edge's fit."""
+        return self.beside(self.fits.select(*EDGE, *named(**per_edge)))
 
-    def residuals(self, coefficients: str = COEFFICIENTS, **per_edge: str) -> DataFrame:
-        """The ``observations`` with each one's ``residual`` under the given coefficients."""
-        rows = self.observations(coefficients=coefficients, **per_edge)
+    def beside(self, edges: DataFrame) -> DataFrame:
+        """The observations of some of the ``edges``, each with that table's columns."""
+        return unpack_means(self._sample_strips()).join(self._as_lookup(edges, len(edges.columns)), list(EDGE))
+
+    def residuals(self, **per_edge: str) -> DataFrame:
+        """The ``observations`` with each one's ``residual``."""
+        rows = self.observations(coefficients=COEFFICIENTS, **per_edge)
         return rows.selectExpr("*", f"value - {dot('x', 'coefficients', self.design.width)} AS residual")
+
+    def strips(self, cell: str = "value", **per_edge: str) -> DataFrame:
+        """The design rows with strips whose ``means`` hold ``cell`` for the tested edges, and null elsewhere.
+
+        ``cell`` may use ``value``, the design's columns, and ``per_edge`` expressions as ``edge.<name>``.
+        """
+        layout = (
+            self.fits.select("roi_i", *named(first_j=FIRST_J, slot=SLOT, **per_edge))
+            .groupBy(*STRIP)
+            .agg(*named(edges=f"map_from_entries(collect_list((slot, struct({', '.join(['slot', *per_edge])}))))"))
+            .select(*STRIP, *named(edges=per_slot("edges[{slot}]")))
+        )
+        rows = self._sample_strips().join(self._as_lookup(layout, len(EDGE) + len(per_edge)), list(STRIP))
+        cells = f"zip_with(means, edges, (value, edge) -> IF(edge IS NULL, NULL, {cell})) AS means"
+        return rows.selectExpr("* EXCEPT (means, edges)", cells)
+
+    def residual_strips(self) -> DataFrame:
+        """The ``strips`` of the residuals."""
+        return self.strips(f"value - {dot('x', 'edge.coefficients', self.design.width)}", coefficients=COEFFICIENTS)
+
+    def _sample_strips(self) -> DataFrame:
+        return self.stored_strips.join(self.design.lookup(), "subject_id")
+
+    def _as_lookup(self, edges: DataFrame, n_columns: int) -> DataFrame:
+        """No column about an edge is longer than a vector of coefficients."""
+        return as_lookup(edges, self.n_edges * n_columns * (24 + 8 * self.design.width))

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.sql import is_in, literal_array, literal_rows, named
+from edgewise.operators import ranking
 from edgewise.operators.averaging import sum_strips, unpack_strips
 from edgewise.operators.cohort import exclusion_reason, gather_evidence
 from edgewise.operators.design import CASE, Covariate, Design, absorb, encode
@@ -19,7 +20,7 @@ from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.least_squares import CAN_BE_FITTED, EFFECT_COLUMNS, fit_edges, solve_designs
 from edgewise.operators.moments import sum_moments, sum_terms
 from edgewise.operators.study import Outcome, Study
-from edgewise.runtime import collect_at_most, concurrently, materialize
+from edgewise.runtime import collect_at_most, materialize
 from edgewise.sources.archive import Archive, scope_of
 from edgewise.sources.runs import CONNECTOME
 
@@ -27,6 +28,7 @@ from edgewise.sources.runs import CONNECTOME
 # centring within its categories. That is exact, but works for only one factor per study.
 MAX_LEVELS = 500
 
+_FAMILY = ("study", "strategy", "atlas")
 _STUDY_FIELDS = (
     "study int, strategy string, atlas string, patient string, control string, "
     "fd_max_limit double, fd_mean_limit double"
@@ -180,29 +182,18 @@ class StudyBatch:
         stratified = sample.selectExpr("*", f"concat(study, ':', CASE study {level} ELSE '' END) AS stratum")
         return absorb(encode(stratified, [*map(unless_absorbed, self._covariates), CASE]), "stratum")
 
-    def outcomes(self) -> dict[Study, Outcome]:
-        """Each study's outcome. No edge is averaged or fitted for this."""
-        return self._check_designs(self._design)
-
-    def results(self) -> DataFrame:
-        """One row per study that can be fitted and edge of its atlas."""
-        return self._fit(self._design)
+    @cached_property
+    def _models(self) -> DataFrame:
+        return solve_designs(sum_terms(self._design, _FAMILY), self._design.width, _FAMILY)
 
     def run(self) -> tuple[dict[Study, Outcome], DataFrame]:
-        """The outcomes and the stored results, computed side by side."""
-        design = self._design
-        outcomes, results = concurrently(
-            design.rows.sparkSession, lambda: self._check_designs(design), lambda: materialize(self._fit(design))
-        )
-        return outcomes, results
-
-    def _check_designs(self, design: Design) -> dict[Study, Outcome]:
-        kept_terms = f"filter({literal_array(design.encoding.terms)}, (term, k) -> whitener[k][k] > 0)"
-        models = (
-            solve_designs(sum_terms(design, ["study"]), design.width, ["study"])
-            .where(CAN_BE_FITTED)
-            .select("study", *named(df="n_subjects - rank", terms=kept_terms))
-        )
+        """The outcomes and the stored results."""
+        return self.outcomes(), materialize(self.results())
+
+    def outcomes(self) -> dict[Study, Outcome]:
+        """Each study's outcome. No edge is averaged or fitted for this."""
+        kept_terms = f"filter({literal_array(self._design.encoding.terms)}, (term, k) -> whitener[k][k] > 0)"
+        models = self._models.where(CAN_BE_FITTED).select("study", *named(df="n_subjects - rank", terms=kept_terms))
         fitted = {row.study: row for row in collect_at_most(models, len(self.number), "studies")}
 
         def outcome_of(study: Study) -> Outcome:
@@ -218,12 +209,14 @@ class StudyBatch:
 
         return {study: outcome_of(study) for study in self.number}
 
-    def _fit(self, design: Design) -> DataFrame:
-        atlases = self.archive.atlases
+    def results(self) -> DataFrame:
+        """One row per study that can be fitted and edge of its atlas."""
+        design, atlases = self._design, self.archive.atlases
         observations = unpack_strips(sum_strips(self.matrices).join(design.lookup(), list(CONNECTOME)))
-        family = ["study", "strategy", "atlas"]
-        fits = fit_edges(sum_moments(design, observations, ["edge_index"], family))
+        fits = fit_edges(sum_moments(design, observations, ["edge_index"], _FAMILY), self._models)
         sizes = ["n_subjects", "n_cases", "n_controls", "df"]
-        tests = materialize(fits.where(CAN_BE_FITTED).select(*family, "edge_index", *sizes, *EFFECT_COLUMNS))
+        tests = fits.where(CAN_BE_FITTED).select(*_FAMILY, "edge_index", *sizes, *EFFECT_COLUMNS)
         largest = max((atlases.n_edges(study.atlas) for study in self._accepted), default=0)
+        if largest > ranking.MAX_GROUP_ROWS:
+            tests = materialize(tests)
         return atlases.locate(add_qvalues(tests, ["edge_index"], ["study"], largest_family=largest))

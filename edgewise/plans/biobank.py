@@ -31,7 +31,7 @@ class Biobank:
 
     def fit_testable(self, comparison: Comparison, **keep: str) -> TestedEdges:
         """The case-control model's testable edges, ready for methods that go over them again."""
-        return self.compare(comparison, stored=True, **keep).fit_testable()
+        return TestedEdges.prepare(comparison.members(self.subjects), self.measurements, comparison.terms, **keep)
 
 
 def corrected(fits: DataFrame, *columns: str, family: Sequence[str] = (), edge: Sequence[str] = EDGE) -> DataFrame:

@@ -1,15 +1,14 @@
 """Describing a cohort's connectomes: reliability, outliers, normal ranges and network structure."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.learning.modules import find_consensus
 from edgewise.operators.graphs import eigenvector_centrality, region_measures
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, keep_groups
 from edgewise.operators.least_squares import EFFECT_COLUMNS, fit_available
-from edgewise.operators.measurements import measured_edges, subject_means
+from edgewise.operators.measurements import mean_strips, measured_edges
 from edgewise.operators.quality import chart_centiles, flag_outlier_runs, intraclass_correlation
+from edgewise.operators.regression import design_for
 from edgewise.plans.biobank import Biobank, corrected
 from edgewise.runtime import as_lookup
 from edgewise.sources.tables import read_table
@@ -34,14 +33,15 @@ def approx_control_centiles(spark: SparkSession, data_dir: str, control: str = "
 def region_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each region is in each person's connectome."""
     measurements = read_table(spark, data_dir, "bank_edges")
-    return eigenvector_centrality(subject_means(measurements), measured_edges(measurements))
+    return eigenvector_centrality(mean_strips(measurements), measured_edges(measurements))
 
 
 def graph_measures_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Group differences in each region's strength and clustering, corrected within each measure."""
-    regression = Biobank.read(spark, data_dir).compare(comparison, stored=True)
-    regional = replace(regression, values=region_measures(regression.values), edge=("measure", "roi"))
-    fits = fit_available(regional.observations(), regional.design.width, regional.edge)
+    bank = Biobank.read(spark, data_dir)
+    design = design_for(comparison.members(bank.subjects), bank.measurements, comparison.terms)
+    measures = region_measures(mean_strips(bank.measurements).join(design.lookup(), "subject_id", "semi"))
+    fits = fit_available(measures.join(design.lookup(), "subject_id"), design.width, ["measure", "roi"])
     return corrected(fits, "n_subjects", *EFFECT_COLUMNS, family=["measure"], edge=["roi"])
 
 
@@ -49,5 +49,5 @@ def consensus_modules(spark: SparkSession, data_dir: str, comparison: Comparison
     """Brain networks that are stable across subjects, found separately for patients and for controls."""
     bank = Biobank.read(spark, data_dir)
     members = comparison.members(bank.subjects).select("subject_id", comparison.group)
-    values = subject_means(bank.measurements, stored=True).join(as_lookup(members, 48 * members.count()), "subject_id")
-    return find_consensus(values, comparison.group)
+    strips = mean_strips(bank.measurements).join(as_lookup(members, 48 * members.count()), "subject_id")
+    return find_consensus(strips, comparison.group)

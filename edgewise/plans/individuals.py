@@ -45,7 +45,7 @@ def _publish(result: CrossValidation, tested: TestedEdges, folder: str) -> DataF
     writes = [partial(write_table, result.performance, folder, "performance")]
     if result.model is not None:
         writes.append(partial(EdgeModel(result.model, feature_positions(tested)).save, folder))
-    concurrently(tested.regression.spark, *writes)
+    concurrently(tested.spark, *writes)
     return result.predictions
 
 

@@ -52,7 +52,9 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # A checkpoint forgets that it is in one piece, and would shuffle even a few rows to group them.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
 def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:

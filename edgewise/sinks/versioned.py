@@ -25,7 +25,7 @@ COMPACT_AFTER = 16
 class Table:
     """A table's layout. Without ``keys`` new rows are appended; with them they are upserted.
 
-    In an upsert the newest value of a column wins, unless ``combine`` names an aggregate for it.
+    In an upsert the newest value of a column wins, unless ``combine`` gives an aggregate expression for it.
     """
 
     schema: str
@@ -61,7 +61,7 @@ class VersionedStore:
         if not table.keys or len(parts) + (pending is not None) <= 1:
             return rows.drop("_version")
         values = {
-            column: f"{table.combine[column]}({column})" if column in table.combine else f"max_by({column}, _version)"
+            column: table.combine.get(column, f"max_by({column}, _version)")
             for column in rows.columns
             if column not in (*table.keys, "_version")
         }

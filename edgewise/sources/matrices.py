@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 
 from edgewise.functions.cells import MISSING_TOKENS, fields, is_missing, lines, number
 from edgewise.functions.sql import literal, named
-from edgewise.functions.triangle import edge_regions
+from edgewise.functions.triangle import count_edges, edge_regions
 from edgewise.sources.atlas import Atlases
 from edgewise.sources.runs import CONNECTOME
 
 # Cells that are certainly valid: the usual spelling of a correlation, any other decimal too small
-# to overflow a float, or a missing token. One match clears a whole file; only the few files that
-# fail it are checked cell by cell.
+# to overflow a float, or a missing token.
 _SAFE_CELL = "|".join(
     [
         r"-?\d\.\d++",
@@ -20,30 +19,40 @@ _SAFE_CELL = "|".join(
         *(rf"\Q{token}\E" for token in MISSING_TOKENS),
     ]
 )
-_SAFE_FILE = rf"\A(?:(?:{_SAFE_CELL})(?:[\t\n]|\r\n))*+(?:{_SAFE_CELL})\z"
+# A square of such cells, given its number of tabs per line and of lines. One match clears a whole file
+# without splitting it; only the few files that fail are taken apart to find the reason.
+_SAFE_SQUARE = "concat({}, n_rois - 1, {}, n_rois, {})".format(
+    literal(rf"\A(?:\r?\n)*+(?:(?!\z)(?:(?:{_SAFE_CELL})\t){{"),
+    literal(rf"}}+(?:{_SAFE_CELL})(?:(?:\r?\n)++|\z)){{"),
+    literal(r"}+\z"),
+)
 
+_CELLS = f"transform({lines('content')}, line -> {fields('line')})"
 _VALID_CELL = f"{is_missing('cell')} OR {number('cell', 'float')} IS NOT NULL"
 _STATUS = f"""CASE
     WHEN n_rois IS NULL THEN 'unknown_atlas'
-    WHEN size(cells) != n_rois OR exists(cells, line -> size(line) != n_rois) THEN 'bad_shape'
-    WHEN content RLIKE {literal(_SAFE_FILE)} THEN 'ok'
-    WHEN forall(cells, line -> forall(line, cell -> {_VALID_CELL})) THEN 'ok'
+    WHEN n_rois > 0 AND regexp_instr(content, {_SAFE_SQUARE}) = 1 THEN 'ok'
+    WHEN transform({_CELLS}, line -> size(line)) != array_repeat(n_rois, n_rois) THEN 'bad_shape'
+    WHEN forall(flatten({_CELLS}), cell -> {_VALID_CELL}) THEN 'ok'
     ELSE 'bad_cell' END"""
 
+# Only the text to the right of the diagonal is split into cells.
+_LINE_ENDS = rf"transform({lines('content')}, (line, i) -> substring_index(line, '\t', i + 1 - n_rois))"
+_UPPER_TEXT = rf"array_join({_LINE_ENDS}, '\t')"
+_UPPER = f"slice({fields(_UPPER_TEXT)}, 1, int({count_edges('n_rois')}))"
+
 
 def _as_floats(cells: str) -> str:
     parsed = f"transform({cells}, cell -> IF({is_missing('cell')}, NULL, try_cast(cell AS float)))"
     return f"IF(status = 'ok', {parsed}, NULL)"
 
 
-def _split_and_check(matrices: DataFrame, atlases: Atlases) -> DataFrame:
-    cells = f"transform({lines('content')}, line -> {fields('line')})"
-    upper = "flatten(transform(cells, (line, i) -> slice(line, i + 2, n_rois)))"
+def _check_and_split(matrices: DataFrame, atlases: Atlases) -> DataFrame:
     return (
-        matrices.select("*", *named(n_rois=atlases.n_rois(), cells=cells))
+        matrices.select("*", *named(n_rois=atlases.n_rois()))
         # Generating the status keeps later filters on it from repeating the whole check.
         .selectExpr("*", f"stack(1, {_STATUS}) AS status")
-        .select("*", *named(edges=_as_floats(upper)))
+        .select("*", *named(edges=_as_floats(_UPPER)))
     )
 
 
@@ -53,20 +62,24 @@ def parse_matrices(matrices: DataFrame, atlases: Atlases) -> DataFrame:
     ``status`` is ``unknown_atlas``, ``bad_shape``, ``bad_cell`` or ``ok``; only ok files have edges.
     Cells are rounded to 32-bit floats, and missing ones are null.
     """
-    return _split_and_check(matrices, atlases).drop("content", "cells")
+    return _check_and_split(matrices, atlases).drop("content")
 
 
 def inspect_matrices(matrices: DataFrame, atlases: Atlases) -> DataFrame:
     """Each file's status, and for ok files the oddities that a study would silently accept."""
     mirror = "flatten(transform(cells, (line, i) -> transform(slice(cells, i + 2, n_rois), below -> below[i])))"
-    return _split_and_check(matrices, atlases).select(
-        "path",
-        "status",
-        *named(
-            n_missing="bigint(array_size(filter(edges, edge -> edge IS NULL)))",
-            n_out_of_range="bigint(array_size(filter(edges, edge -> abs(edge) > 1)))",
-            is_symmetric=f"edges = {_as_floats(mirror)}",
-        ),
+    return (
+        _check_and_split(matrices, atlases)
+        .select("*", *named(cells=_CELLS))
+        .select(
+            "path",
+            "status",
+            *named(
+                n_missing="bigint(array_size(filter(edges, edge -> edge IS NULL)))",
+                n_out_of_range="bigint(array_size(filter(edges, edge -> abs(edge) > 1)))",
+                is_symmetric=f"edges = {_as_floats(mirror)}",
+            ),
+        )
     )
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from edgewise.functions.sql import named
+from edgewise.functions.strips import MEANS, STRIP, sum_slots
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.groups import Comparison
 from edgewise.operators.least_squares import EFFECT_COLUMNS
-from edgewise.operators.measurements import RAW, measured_edges
+from edgewise.operators.measurements import aggregate_strips, filled_edges, unpack_means
 from edgewise.operators.regression import Regression, design_for
 from edgewise.runtime import materialize
 from edgewise.sinks.versioned import Table
@@ -23,9 +24,9 @@ class RunningStudy(StreamJob):
 
     tables = {
         "sums": Table(
-            "subject_id bigint, roi_i int, roi_j int, total double, n_values bigint",
-            keys=("subject_id", *EDGE),
-            combine={"total": "sum", "n_values": "sum"},
+            "subject_id bigint, roi_i int, first_j int, totals array<double>, counts array<bigint>, filled int",
+            keys=("subject_id", *STRIP),
+            combine={"totals": sum_slots("totals"), "counts": sum_slots("counts"), "filled": "bit_or(filled)"},
         ),
         "results": Table(
             "roi_i int, roi_j int, n_with_value bigint, betas double, stand_betas double, pvals double, qval double"
@@ -37,12 +38,10 @@ class RunningStudy(StreamJob):
         self.members, self.terms = comparison.members(subjects), comparison.terms
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        arrived = materialize(
-            batch.groupBy("subject_id", *EDGE).agg(*named(total=f"sum({RAW})", n_values=f"count({RAW})"))
-        )
-        sums = self.store.read("sums", pending=arrived)
-        values = sums.selectExpr("subject_id", *EDGE, "try_divide(total, n_values) AS value")
-        fits = Regression(design_for(self.members, values, self.terms), values, measured_edges(values)).fit()
+        arrived = materialize(aggregate_strips(batch, ["subject_id"], totals="sum", counts="count"))
+        strips = self.store.read("sums", pending=arrived).select("subject_id", *STRIP, "filled", *named(means=MEANS))
+        design = design_for(self.members, strips, self.terms)
+        fits = Regression(design, unpack_means(strips), filled_edges(strips)).fit()
         tests = materialize(fits.selectExpr(*EDGE, "n AS n_with_value", *EFFECT_COLUMNS))
         self.store.commit(version, add={"sums": arrived}, replace={"results": add_qvalues(tests, EDGE)})
 

@@ -35,7 +35,7 @@ def tiny_limits(spark):
         patch.setattr(graphs, "SHARD_REGIONS", 2)
         patch.setattr(graphs, "SHARD_FAN_IN", 3)
         patch.setattr(tiles, "BLOCK_SUBJECTS", 70)
-        patch.setattr(tiles, "STRIP_EDGES", 8)
+        patch.setattr(tiles, "BAND_EDGES", 8)
         patch.setattr(components, "MAX_COVARIANCE_EDGES", 3)
         yield
 
