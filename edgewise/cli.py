@@ -1,4 +1,4 @@
-"""The command line: a study on raw files, or any job on a folder of tables."""
+"""The command line: a study on raw files, loading raw files into tables, or any job on those."""
 
 import argparse
 import importlib
@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewise import plans
 from edgewise.errors import EdgewiseError, StudyFailedError
+from edgewise.incremental.trees import load_new_files
 from edgewise.operators.cohort import DEFAULT_LIMITS, MotionLimits
 from edgewise.operators.design import numeric
 from edgewise.operators.study import Study, split_names
 from edgewise.plans.studies import association_study, strategy_sweep
 from edgewise.session import create_session
-from edgewise.sinks.tables import write_table
+from edgewise.sinks.tables import write_table, write_tables
 from edgewise.sources.archive import Archive
 
 log = logging.getLogger("edgewise")
@@ -56,6 +57,14 @@ def _run_study(spark: SparkSession, options: argparse.Namespace) -> None:
         raise StudyFailedError("no strategy could be fitted")
 
 
+def _run_load(spark: SparkSession, options: argparse.Namespace) -> None:
+    sources = options.input_dir, options.phenotype, dict(options.atlas), split_names(options.strategy)
+    archive = Archive.from_files(spark, *sources, options.quoted)
+    tables = {f"{name}.parquet": archive.table(name) for name in ("participants", "atlas_files", "strategies")}
+    write_tables(spark, options.data_dir, **tables)
+    log.info("loaded new files: %s", load_new_files(spark, options.input_dir, options.data_dir))
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = find_jobs()[options.name]
     folder = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
@@ -67,13 +76,16 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True)
 
-    study = commands.add_parser("study", help="compare patients with controls, from a folder tree of run files")
+    raw = argparse.ArgumentParser(add_help=False)
+    raw.add_argument("input_dir", help="folder with the sidecars and matrices, at any depth")
+    raw.add_argument("--strategy", required=True, help="denoising strategy, or several separated by commas")
+    raw.add_argument("--phenotype", required=True, help="participant sheet (TSV)")
+    raw.add_argument("--quoted", action="store_true", help="the sheet wraps its fields in double quotes")
+
+    study = commands.add_parser("study", parents=[raw], help="compare patients with controls, from a folder tree")
     study.set_defaults(run=_run_study)
-    study.add_argument("input_dir", help="folder with the sidecars and matrices, at any depth")
     study.add_argument("output_dir", help="folder for the result files and reports")
     required = {
-        "--strategy": "denoising strategy, or several separated by commas",
-        "--phenotype": "participant sheet (TSV)",
         "--atlas": "the atlas as the run files name it",
         "--atlas-file": "its region labels (TSV)",
         "--patient": "the patients' diagnosis",
@@ -86,7 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--derived-covariate", action="append", default=[], metavar="SQL", help="such as 'ln(age)'")
     study.add_argument("--fd-max", type=float, default=DEFAULT_LIMITS.fd_max, help="limit on a run's peak motion")
     study.add_argument("--fd-mean", type=float, default=DEFAULT_LIMITS.fd_mean, help="limit on a run's mean motion")
-    study.add_argument("--quoted", action="store_true", help="the sheet wraps its fields in double quotes")
+
+    load = commands.add_parser("load", parents=[raw], help="add a folder tree's new run files to a folder of tables")
+    load.set_defaults(run=_run_load)
+    load.add_argument("data_dir", help="folder for the tables")
+    load.add_argument(
+        "--atlas", required=True, action="append", nargs=2, metavar=("NAME", "FILE"), help="an atlas and its labels"
+    )
 
     job = commands.add_parser("job", help="run a job with its defaults and store its result as a Parquet table")
     job.set_defaults(run=_run_job)

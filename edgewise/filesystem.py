@@ -32,6 +32,10 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(f"{self.location}/{name}")
 
+    def qualified_location(self) -> str:
+        """The folder with its scheme and absolute path, as Spark's scans spell it."""
+        return self._system.makeQualified(self._path("")).toString().rstrip("/")
+
     def mounted_path(self) -> str | None:
         """The folder's absolute path, if it is on an ordinary file system rather than HDFS or an object store."""
         return self._system.makeQualified(self._path("")).toUri().getPath() if self._is_mounted else None

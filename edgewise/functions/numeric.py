@@ -1,5 +1,7 @@
 """Numeric rules that every statistic shares."""
 
+from collections.abc import Sequence
+
 # Means of equal numbers can differ in their last bits; measured values never differ by so little.
 ROUNDING = 1e-14
 
@@ -25,9 +27,15 @@ def pearson(x: str, y: str, min_pairs: int) -> str:
                THEN try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))) END"""
 
 
+def add_up(terms: Sequence[str]) -> str:
+    """A sum, nested by halves so that even thousands of terms make a shallow expression."""
+    half = len(terms) // 2
+    return f"({add_up(terms[:half])} + {add_up(terms[half:])})" if len(terms) > 16 else f"({' + '.join(terms)})"
+
+
 def dot(left: str, right: str, width: int) -> str:
     """Inner product of two short arrays, written out so that it stays in generated code."""
-    return "(" + " + ".join(f"{left}[{k}] * {right}[{k}]" for k in range(width)) + ")"
+    return add_up([f"{left}[{k}] * {right}[{k}]" for k in range(width)])
 
 
 def sum_of_squares(vector: str) -> str:

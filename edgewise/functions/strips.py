@@ -7,7 +7,7 @@ Spark's own aggregates, one per slot, so a subject with a third of all runs is c
 
 import numpy as np
 
-STRIP_WIDTH = 16
+STRIP_WIDTH = 8
 
 # A strip of a matrix is keyed by its line and first column. These place an edge in one.
 STRIP = ("roi_i", "first_j")

@@ -18,12 +18,16 @@ from edgewise.runtime import materialize
 HUBER_TUNING = 1.345
 
 
-def sandwich_errors(tested: TestedEdges) -> DataFrame:
-    """Each edge's usual ``std_error``, its HC1 ``robust_error``, and ``pvals`` based on the latter."""
+def _scores(tested: TestedEdges) -> DataFrame:
+    """The observations with their ``score``: what each one's residual adds to its edge's estimate."""
     # A subject's weight in the estimate: their row of the design times the last row of (X'X)^-1.
     rows = tested.residuals(contrast="transform(element_at(whitener, -1), cell -> cell * unit_error)")
-    weight = dot("x", "contrast", tested.design.width)
-    variances = rows.groupBy(*EDGE).agg(*named(variance=f"sum(pow({weight} * residual, 2))"))
+    return rows.selectExpr("*", f"{dot('x', 'contrast', tested.design.width)} * residual AS score")
+
+
+def sandwich_errors(tested: TestedEdges) -> DataFrame:
+    """Each edge's usual ``std_error``, its HC1 ``robust_error``, and ``pvals`` based on the latter."""
+    variances = _scores(tested).groupBy(*EDGE).agg(*named(variance="sum(score * score)"))
     return tested.fits.join(variances, list(EDGE)).select(
         *EDGE,
         "betas",
@@ -35,6 +39,28 @@ def sandwich_errors(tested: TestedEdges) -> DataFrame:
     )
 
 
+def clustered_errors(tested: TestedEdges, cluster: str) -> DataFrame:
+    """Each edge's ``cluster_error`` (Liang and Zeger, 1986), and ``pvals`` based on it.
+
+    Errors may be correlated in any way within the design's column ``cluster``. A single cluster gives nulls.
+    """
+    variances = (
+        _scores(tested)
+        .groupBy(*EDGE, cluster)
+        .agg(*named(score="sum(score)"))
+        .groupBy(*EDGE)
+        .agg(*named(n_clusters="count(*)", variance="sum(score * score)"))
+    )
+    small_sample = "try_divide(n_clusters, n_clusters - 1) * (n_subjects - 1) / df"
+    return tested.fits.join(variances, list(EDGE)).select(
+        *(*EDGE, "n_clusters", "betas", "std_error"),
+        *named(
+            cluster_error=f"sqrt({small_sample} * IF(sse = 0, 0d, variance))",
+            pvals=t_two_sided("try_divide(betas, cluster_error)", "(n_clusters - 1)"),
+        ),
+    )
+
+
 def huber_effects(tested: TestedEdges, tuning: float = HUBER_TUNING, max_passes: int = 200) -> DataFrame:
     """Each edge's ``betas``, fixed ``threshold``, ``robust_beta`` and whether it ``converged``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from edgewise.functions.distributions import f_tail, t_two_sided
 from edgewise.functions.gram import factorize, factorize_grams, sum_gram
-from edgewise.functions.numeric import is_constant, matrix_times, sum_of_squares, transpose_times
+from edgewise.functions.numeric import add_up, is_constant, sum_of_squares, transpose_times
 from edgewise.functions.sql import literal_array, named
 from edgewise.operators.moments import Moments, cross_product_array, moment_aggregates
 from edgewise.runtime import attach
@@ -82,6 +82,7 @@ def _statistics(rows: DataFrame, width: int) -> DataFrame:
     ``projections`` are the edge's coordinates on the orthonormalized terms. ``effect`` is the last
     coefficient wherever it exists, and ``betas`` only where a degree of freedom remains too.
     """
+    projection = add_up([f"line[{k}] * xy_{k}" for k in range(width)])
     projected = rows.fillna(0, ["n", "n_subjects", "n_controls", "rank"]).select(
         "*",
         *named(
@@ -91,7 +92,7 @@ def _statistics(rows: DataFrame, width: int) -> DataFrame:
             constant=is_constant("low", "high"),
             control_scale=f"""IF({is_constant("control_low", "control_high")}, 1d,
                                  sqrt(try_divide(control_m2, control_n)))""",
-            projections=matrix_times("whitener", cross_product_array(width)),
+            projections=f"transform(whitener, (line, k) -> IF(n = 0 OR line[k] = 0, 0d, {projection}))",
             unit_error=f"nullif(whitener[{width - 1}][{width - 1}], 0d)",
         ),
     )

@@ -184,7 +184,8 @@ class StudyBatch:
 
     @cached_property
     def _models(self) -> DataFrame:
-        return solve_designs(sum_terms(self._design, _FAMILY), self._design.width, _FAMILY)
+        """The solved designs of the studies that can be fitted."""
+        return solve_designs(sum_terms(self._design, _FAMILY), self._design.width, _FAMILY).where(CAN_BE_FITTED)
 
     def run(self) -> tuple[dict[Study, Outcome], DataFrame]:
         """The outcomes and the stored results."""
@@ -193,7 +194,7 @@ class StudyBatch:
     def outcomes(self) -> dict[Study, Outcome]:
         """Each study's outcome. No edge is averaged or fitted for this."""
         kept_terms = f"filter({literal_array(self._design.encoding.terms)}, (term, k) -> whitener[k][k] > 0)"
-        models = self._models.where(CAN_BE_FITTED).select("study", *named(df="n_subjects - rank", terms=kept_terms))
+        models = self._models.select("study", *named(df="n_subjects - rank", terms=kept_terms))
         fitted = {row.study: row for row in collect_at_most(models, len(self.number), "studies")}
 
         def outcome_of(study: Study) -> Outcome:

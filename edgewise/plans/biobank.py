@@ -29,9 +29,10 @@ class Biobank:
         members = comparison.members(self.subjects.where(among))
         return Regression.prepare(members, self.measurements, comparison.terms, stored, **keep)
 
-    def fit_testable(self, comparison: Comparison, **keep: str) -> TestedEdges:
+    def fit_testable(self, comparison: Comparison, among: str = "true", **keep: str) -> TestedEdges:
         """The case-control model's testable edges, ready for methods that go over them again."""
-        return TestedEdges.prepare(comparison.members(self.subjects), self.measurements, comparison.terms, **keep)
+        members = comparison.members(self.subjects.where(among))
+        return TestedEdges.prepare(members, self.measurements, comparison.terms, **keep)
 
 
 def corrected(fits: DataFrame, *columns: str, family: Sequence[str] = (), edge: Sequence[str] = EDGE) -> DataFrame:

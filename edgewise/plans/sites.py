@@ -10,6 +10,7 @@ from edgewise.functions.triangle import EDGE
 from edgewise.inference.harmonization import harmonize
 from edgewise.inference.meta_analysis import pool_effects
 from edgewise.inference.mixed import random_intercept_effects
+from edgewise.inference.robust import clustered_errors
 from edgewise.operators.design import Covariate, numeric
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, compare_covariates, list_levels
 from edgewise.operators.least_squares import EFFECT_COLUMNS, fit_edges
@@ -70,6 +71,13 @@ def mixed_effects_glm(
     return effects.drop("converged")
 
 
+def site_clustered_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
+    """Tests that stay valid when people scanned at one site resemble each other, with no model of how they do."""
+    tested = Biobank.read(spark, data_dir).fit_testable(comparison, among="site IS NOT NULL", site="site")
+    columns = ["n_clusters AS n_sites", "betas", "std_error", "cluster_error", "pvals"]
+    return corrected(clustered_errors(tested, "site"), *columns)
+
+
 def site_harmonization(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:

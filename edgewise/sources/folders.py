@@ -28,15 +28,19 @@ def read_label_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
     return reduce(DataFrame.union, files)
 
 
-def read_tree(spark: SparkSession, root: str, ending: str, strategies: Sequence[str] = ()) -> DataFrame:
+def read_tree(
+    spark: SparkSession, root: str, ending: str, strategies: Sequence[str] = (), modified_since: int | None = None
+) -> DataFrame:
     """``path, modified_at, content`` of the subject files with that ending, at any depth under ``root``.
 
-    Naming ``strategies`` keeps the files of all others from being opened. As in every Spark
-    source, folders whose names start with ``_`` or ``.`` are not entered.
+    Naming ``strategies``, or a time in Unix microseconds, keeps all other files from being opened. As in
+    every Spark source, folders whose names start with ``_`` or ``.`` are not entered.
     """
     wanted = f"*feature-{{{','.join(map(escape_glob, strategies))}}}_" if strategies else ""
     scan = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=f"sub-{wanted}*{ending}")
     files = scan.selectExpr("path", "modificationTime AS modified_at", "string(content) AS content")
+    if modified_since is not None:
+        files = files.where(f"modified_at >= timestamp_micros({int(modified_since)})")
     empty = _unscanned_paths(scan)
     return files if empty is None else files.union(empty.selectExpr("path", "timestamp(NULL)", "''"))
 

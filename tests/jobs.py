@@ -69,6 +69,11 @@ KEYS = {
     "network_level_glm": ["network_a", "network_b"],
     "split_half_replication": EDGE,
     "longitudinal_glm": EDGE,
+    "equivalence_test": EDGE,
+    "edge_power": EDGE,
+    "spread_difference_glm": EDGE,
+    "subject_influence": ["subject_id"],
+    "site_clustered_glm": EDGE,
     "covariate_balance": ["site", "covariate"],
     "scanner_drift": ["site", "month"],
     "site_meta_analysis": EDGE,

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from functools import cached_property
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -222,6 +223,56 @@ class NaiveBiobank:
         pvals = [stats.t_tail(t_stat, df) for t_stat, df in zip(fits["betas"] / errors, fits["df"])]
         return stats.with_qvalues(fits.assign(robust_error=errors, pvals=pvals)).reset_index()
 
+    def site_clustered_glm(self):
+        sample = self.sample.dropna(subset="site")
+        design, fits, n_sites = case_design(sample), self.fit(sample).dropna(subset="pvals"), sample["site"].nunique()
+        bread = stats.pseudo_inverse(design) @ stats.pseudo_inverse(design).T
+        same_site = sample["site"].to_numpy()[:, None] == sample["site"].to_numpy()
+        variances = [
+            (bread @ design.T @ (np.outer(errors, errors) * same_site) @ design @ bread)[-1, -1]
+            for errors in stats.residuals(design, self.values.loc[sample.index, fits.index].to_numpy()).T
+        ]
+        if n_sites == 1:
+            return fits.assign(n_sites=1, cluster_error=np.nan, pvals=np.nan, qval=np.nan).reset_index()
+        errors = np.sqrt(n_sites / (n_sites - 1) * (len(sample) - 1) / fits["df"] * variances)
+        pvals = [stats.t_tail(t_stat, n_sites - 1) for t_stat in fits["betas"] / errors]
+        return stats.with_qvalues(fits.assign(n_sites=n_sites, cluster_error=errors, pvals=pvals)).reset_index()
+
+    def equivalence_test(self):
+        def upper_tail(t_stat, df):
+            return stats.t_tail(t_stat, df) / 2 if t_stat > 0 else 1 - stats.t_tail(t_stat, df) / 2
+
+        fits = self.tested.assign(bound=0.2 * self.tested["betas"] / self.tested["stand_betas"])
+        pvals = [
+            max(upper_tail((fit.bound + side * fit.betas) / fit.std_error, fit.df) for side in (1, -1))
+            for fit in fits.itertuples()
+        ]
+        return stats.with_qvalues(fits.assign(pvals=pvals)).reset_index()
+
+    def edge_power(self):
+        fits = self.tested
+        needed_t = NormalDist().inv_cdf(1 - 0.025 / max(len(fits), 1)) + NormalDist().inv_cdf(0.8)
+        detectable = needed_t * fits["stand_betas"] / fits["t_stat"]
+        n_needed = np.ceil(len(self.sample) * np.square(detectable / fits["stand_betas"])).astype(int)
+        return fits.assign(detectable_effect=detectable, n_needed=n_needed).reset_index()
+
+    def spread_difference_glm(self):
+        distances = self.matrix.copy()
+        distances[:] = np.abs(stats.residuals(case_design(self.sample), self.matrix.to_numpy()))
+        fits = self.fit(self.sample, distances).rename(columns={"betas": "spread_difference"})
+        return fits.assign(control_spread=distances[~self.sample["is_case"]].mean()).reset_index()
+
+    def subject_influence(self):
+        design, values, rows = case_design(self.sample), self.matrix.to_numpy(), []
+        leverages = np.diag(design @ stats.pseudo_inverse(design))
+        for k, (subject, is_case) in enumerate(self.sample["is_case"].items() if values.size else ()):
+            others = np.delete(design, k, axis=0)
+            refitted = stats.pseudo_inverse(others)[-1] @ np.delete(values, k, axis=0)
+            shifts = np.abs(refitted - self.tested["betas"]) / self.tested["std_error"]
+            shifts *= 1 if stats.rank(others) == stats.rank(design) else np.nan
+            rows.append((subject, is_case, leverages[k], math.sqrt(np.square(shifts).mean()), shifts.max()))
+        return pd.DataFrame(rows, columns=["subject_id", "is_case", "leverage", "rms_shift", "max_shift"])
+
     def huber_edge_glm(self):
         design, rows = case_design(self.sample), []
         for (edge, fit), values in zip(self.tested.iterrows(), self.matrix.to_numpy().T):

@@ -1,6 +1,8 @@
 """A whole study from a folder tree to its five result files, through the command line."""
 
 import logging
+import os
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -8,8 +10,10 @@ import pytest
 
 from edgewise import cli
 from edgewise.errors import MissingColumnError, StudyFailedError
+from edgewise.incremental.trees import load_new_files
 from edgewise.operators.study import Study
-from edgewise.plans.studies import association_study_covariates, run_study_requests, study_from_files
+from edgewise.plans.streams import stream_motion_qc
+from edgewise.plans.studies import association_study, association_study_covariates, run_study_requests, study_from_files
 from edgewise.sources.folders import read_sheet, read_tree
 from tests import made_up
 from tests.naive import statistics
@@ -142,6 +146,28 @@ def test_an_unknown_covariate_is_named(spark, data_dir):
         association_study_covariates(spark, data_dir, categorical="machine, handedness")
 
 
+def test_a_loaded_tree_gives_the_same_study_and_feeds_the_streams_each_file_once(spark, tree, tmp_path):
+    scans, tables, verdicts = tmp_path / "scans é", str(tmp_path / "tables"), str(tmp_path / "verdicts")
+    shutil.copytree(tree / "scans", scans / "north")
+    sources = ["--phenotype", str(tree / "participants.tsv"), "--atlas", "toy", str(tree / "labels.tsv")]
+    assert cli.main(["load", str(scans), tables, "--strategy", "Base", *sources]) == 0
+    results = association_study(spark, tables, study=Study("Base", "toy", "Patient", "Healthy")).sort("edge_index")
+    np.testing.assert_allclose(results.toPandas()[["betas", "stand_betas", "pvals", "qval"]], EXPECTED, rtol=1e-5)
+    stream_motion_qc(spark, tables, verdicts)
+
+    (scans / "south").mkdir()
+    late, blank = (scans / "south" / f"sub-0{k}_run-9_feature-Base_atlas-toy_timeseries.json" for k in (1, 2))
+    late.write_text(made_up.sidecar(1.0, 0.3))
+    os.utime(late, (1e9, 1e9))
+    blank.touch()
+    assert load_new_files(spark, str(scans), tables) == {"sidecar": 2, "matrix": 0}
+    assert load_new_files(spark, f"{scans}/", tables) == {"sidecar": 0, "matrix": 0}
+    sites = pd.read_parquet(f"{tables}/sidecar_files.parquet")["site"]
+    assert sites.value_counts().to_dict() == {"north": 33, "south": 2}
+    rescanned = stream_motion_qc(spark, tables, verdicts).where("n_runs > 1").select("subject", "n_runs", "passed")
+    assert sorted(map(tuple, rescanned.collect())) == [("sub-01", 2, True), ("sub-02", 2, False)]
+
+
 def test_files_of_zero_bytes_are_read_as_blank(spark, tmp_path):
     folder = tmp_path / "100% a+b"
     folder.mkdir()
