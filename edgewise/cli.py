@@ -6,6 +6,8 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,31 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def job_arguments(job: Callable[..., DataFrame], settings: dict[str, str]) -> dict[str, Any]:
+    """The job's defaults, with the named texts and numbers changed, also inside its study, comparison or limits."""
+    known = set()
+
+    def changed(name: str, default: Any) -> Any:
+        if is_dataclass(default):
+            parts = {field.name: changed(field.name, getattr(default, field.name)) for field in fields(default)}
+            return replace(default, **parts)
+        # A study takes its lists of covariates, which are empty by default, as text too.
+        kind = str if default == () else type(default)
+        if kind not in (str, int, float):
+            return default
+        known.add(name)
+        try:
+            return kind(settings[name]) if name in settings else default
+        except ValueError:
+            raise EdgewiseError(f"{name} takes a value like {default}, not {settings[name]!r}") from None
+
+    parameters = inspect.signature(job).parameters.values()
+    arguments = {each.name: changed(each.name, each.default) for each in parameters if each.default is not each.empty}
+    if unknown := sorted(settings.keys() - known):
+        raise EdgewiseError(f"{job.__name__} has no setting {unknown[0]}; it has: {', '.join(sorted(known)) or 'none'}")
+    return arguments
+
+
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> None:
     strategies = split_names(options.strategy) or (options.strategy,)
     study = Study(
@@ -67,8 +94,12 @@ def _run_load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = find_jobs()[options.name]
-    folder = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    write_table(job(spark, options.data_dir, **folder), options.output_dir, options.name)
+    arguments = job_arguments(job, dict(options.set))
+    if "output_dir" in arguments:
+        arguments["output_dir"] = options.output_dir
+    if "strict" in arguments:
+        arguments["strict"] = True
+    write_table(job(spark, options.data_dir, **arguments), options.output_dir, options.name)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,18 +130,18 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--fd-max", type=float, default=DEFAULT_LIMITS.fd_max, help="limit on a run's peak motion")
     study.add_argument("--fd-mean", type=float, default=DEFAULT_LIMITS.fd_mean, help="limit on a run's mean motion")
 
+    pairs = {"action": "append", "nargs": 2, "default": []}
     load = commands.add_parser("load", parents=[raw], help="add a folder tree's new run files to a folder of tables")
     load.set_defaults(run=_run_load)
     load.add_argument("data_dir", help="folder for the tables")
-    load.add_argument(
-        "--atlas", required=True, action="append", nargs=2, metavar=("NAME", "FILE"), help="an atlas and its labels"
-    )
+    load.add_argument("--atlas", **pairs, required=True, metavar=("NAME", "FILE"), help="an atlas and its labels")
 
-    job = commands.add_parser("job", help="run a job with its defaults and store its result as a Parquet table")
+    job = commands.add_parser("job", help="run a job on a folder of tables and store its result as a Parquet table")
     job.set_defaults(run=_run_job)
     job.add_argument("name", choices=sorted(find_jobs()), metavar="name", help="one of: %(choices)s")
     job.add_argument("data_dir", help="folder with the input tables")
     job.add_argument("output_dir")
+    job.add_argument("--set", **pairs, metavar=("NAME", "VALUE"), help="change a default, as in: --set case PSYCH")
     return parser
 
 

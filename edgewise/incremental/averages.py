@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.functions.sql import named
 from edgewise.functions.strips import sum_slots
 from edgewise.operators.averaging import sum_strips, unpack_strips
-from edgewise.runtime import materialize
+from edgewise.runtime import as_lookup, concurrently, materialize
 from edgewise.sinks.versioned import Table, VersionedStore
 from edgewise.sources.archive import Archive
 from edgewise.sources.matrices import parse_matrices
 from edgewise.sources.runs import CONNECTOME, MATRIX
 
+_PATH_BYTES = 512
+
 
 class AverageStore:
     """Sums and counts per subject and strip of edges, and a ledger of the files behind them.
@@ -43,14 +45,20 @@ class AverageStore:
 
     def merge(self, delivery: Archive) -> int:
         """Take in the delivery's matrix files that were not seen before, and return how many there were."""
-        unseen = delivery.runs(MATRIX).join(self.store.read("files").select("path"), "path", "anti")
-        parsed = materialize(parse_matrices(unseen, delivery.atlases).select("path", *CONNECTOME, "status", "edges"))
-        if n_files := parsed.count():
-            version = self.version() + 1
-            merges = named(first_merge=f"{version}L", last_merge=f"{version}L")
-            sums = sum_strips(parsed).drop("n_runs").select("*", *merges)
-            self.store.commit(version, add={"files": parsed.select("path", "status"), "sums": sums})
-        return n_files
+        files = delivery.runs(MATRIX)
+        repeated = files.select("path").join(self.store.read("files"), "path", "semi")
+        n_files, n_repeated = concurrently(files.sparkSession, files.count, repeated.count)
+        if n_files == n_repeated:
+            return 0
+        if n_repeated:
+            # Most deliveries are wholly new or wholly known, which their paths show without moving any content.
+            files = files.join(as_lookup(repeated, _PATH_BYTES * n_repeated), "path", "anti")
+        parsed = materialize(parse_matrices(files, delivery.atlases).select("path", *CONNECTOME, "status", "edges"))
+        version = self.version() + 1
+        merges = named(first_merge=f"{version}L", last_merge=f"{version}L")
+        sums = sum_strips(parsed).drop("n_runs").select("*", *merges)
+        self.store.commit(version, add={"files": parsed.select("path", "status"), "sums": sums})
+        return n_files - n_repeated
 
     def averages(self, since: int = -1) -> DataFrame:
         """The current averages, with what happened to each subject after version ``since`` as ``outcome``."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from edgewise.functions.gram import factorize
-from edgewise.functions.sql import literal, named
+from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
 from edgewise.inference.tiles import Tiling, seated_design
 from edgewise.operators.regression import TestedEdges
@@ -83,10 +83,9 @@ def percentile_intervals(
         weights = resample_counts(sizes, block, n_resamples, seed)[usable] * (contrast_rows @ designs[0].T)
         return (weights @ residuals)[None]
 
-    tails = f"array({literal((1 - coverage) / 2)}, {literal((1 + coverage) / 2)})"
-    intervals = (
-        tiling.sum_over_tiles(tested, seats, refit, ["estimate"])
-        .groupBy(*EDGE)
-        .agg(*named(ends=f"percentile(estimate, {tails})"))
-    )
-    return estimates.join(intervals.selectExpr(*EDGE, "ends[0] AS ci_low", "ends[1] AS ci_high"), list(EDGE))
+    def ends(roi_i: np.ndarray, roi_j: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
+        low, high = np.quantile(sums[0], [(1 - coverage) / 2, (1 + coverage) / 2], axis=0)
+        return {"roi_i": roi_i, "roi_j": roi_j, "ci_low": low, "ci_high": high}
+
+    schema = "roi_i int, roi_j int, ci_low double, ci_high double"
+    return estimates.join(tiling.sum_over_tiles(tested, seats, refit, ends, schema), list(EDGE))

@@ -7,6 +7,7 @@ Shuffles of one deal share only their block means, which carry one part in a blo
 statistic's variance; a sample of one block has fully independent shuffles.
 """
 
+from collections.abc import Callable
 from statistics import NormalDist
 
 import numpy as np
@@ -28,13 +29,19 @@ N_DEALS = 10
 
 # Lets a shuffle that reproduces the observed statistic count, despite rounding.
 _TIE = "(1 - 1e-9)"
-_F_STAT = "CASE WHEN sse > 0 THEN df * explained / sse WHEN explained > 0 THEN double('inf') ELSE 0d END"
 
+# From a band's ``roi_i`` and ``roi_j``, and over (draw, edge) the sum of squares that the last term
+# explains and the mean squared error, to the columns of a table.
+ShuffleSummary = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
-def shuffled_fits(tested: TestedEdges, n_shuffles: int, seed: int) -> DataFrame:
-    """Per shuffle (``draw``) and edge: the sum of squares ``explained`` by the last term, ``sse`` and ``df``."""
+
+def _f_stats(explained: np.ndarray, error: np.ndarray) -> np.ndarray:
+    return np.divide(explained, error, out=np.where(explained > 0, np.inf, 0.0), where=error > 0)
+
+
+def shuffled_fits(tested: TestedEdges, n_shuffles: int, seed: int, summary: ShuffleSummary, schema: str) -> DataFrame:
+    """Refit every edge under every shuffle (``draw``), and give the ``summary`` of each band of edges."""
     if tested.n_edges == 0:
-        schema = "draw int, roi_i int, roi_j int, explained double, sse double, df bigint"
         return constant_table(tested.spark, [], schema)
     whitener, df = tested.fits.select("whitener", "df").first()
     # Residuals sum to zero in any order, so the intercept explains nothing and is left out.
@@ -51,13 +58,14 @@ def shuffled_fits(tested: TestedEdges, n_shuffles: int, seed: int) -> DataFrame:
                 sums[term, draws] = column[orders] @ residuals
         return sums
 
+    def summarize(roi_i: np.ndarray, roi_j: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
+        explained = np.square(sums[1:])
+        return summary(roi_i, roi_j, explained[-1], (sums[0] - explained.sum(axis=0)) / df)
+
     tiling = Tiling.of(tested.design.n_rows, tested.n_edges)
     # The first deal seats the residuals, and the others the design rows that they are paired with.
     seats = tiling.deal_seats(tested.design.rows, N_DEALS + 1, seed)
-    projections = [f"projection_{k}" for k in range(len(basis))]
-    sums = tiling.sum_over_tiles(tested, seats, project, ["squares", *projections])
-    squared = [f"{projection} * {projection}" for projection in projections]
-    return sums.select("draw", *EDGE, *named(explained=squared[-1], sse=" - ".join(["squares", *squared]), df=f"{df}L"))
+    return tiling.sum_over_tiles(tested, seats, project, summarize, schema)
 
 
 def _compare_with_maxima(observed: DataFrame, maxima: DataFrame, statistic: str, n_shuffles: int) -> DataFrame:
@@ -69,7 +77,12 @@ def _compare_with_maxima(observed: DataFrame, maxima: DataFrame, statistic: str,
 
 def max_t_test(tested: TestedEdges, n_shuffles: int = N_SHUFFLES, seed: int = 0) -> DataFrame:
     """Each edge's ``t_stat`` and ``p_fwer``, compared with the largest absolute t of each shuffle."""
-    maxima = shuffled_fits(tested, n_shuffles, seed).groupBy("draw").agg(*named(maximum=f"sqrt(max({_F_STAT}))"))
+
+    def largest(_i: np.ndarray, _j: np.ndarray, explained: np.ndarray, error: np.ndarray) -> dict[str, np.ndarray]:
+        return {"draw": np.arange(n_shuffles), "f_stat": _f_stats(explained, error).max(axis=1, initial=0)}
+
+    bands = shuffled_fits(tested, n_shuffles, seed, largest, "draw bigint, f_stat double")
+    maxima = bands.groupBy("draw").agg(*named(maximum="sqrt(max(f_stat))"))
     compared = _compare_with_maxima(tested.fits.select(*EDGE, "t_stat"), maxima, "abs(t_stat)", n_shuffles)
     return compared.withColumnRenamed("p", "p_fwer")
 
@@ -83,12 +96,16 @@ def component_size_test(
     """
     level = literal(float(edge_level))
     # No t distribution has lighter tails than the normal, so this spares most of the exact tails.
-    normal_bound = literal(NormalDist().inv_cdf(1 - edge_level / 2) ** 2)
-    shuffled = (
-        shuffled_fits(tested, n_shuffles, seed)
-        .selectExpr("*", f"{_F_STAT} AS f_stat")
-        .where(f"IF(f_stat > {normal_bound}, {f_tail('f_stat', '1', 'df')} < {level}, false)")
-    )
+    normal_bound = NormalDist().inv_cdf(1 - edge_level / 2) ** 2
+
+    def strong(roi_i: np.ndarray, roi_j: np.ndarray, explained: np.ndarray, error: np.ndarray) -> dict[str, np.ndarray]:
+        f_stats = _f_stats(explained, error)
+        draw, edge = np.nonzero(f_stats > normal_bound)
+        return {"draw": draw, "roi_i": roi_i[edge], "roi_j": roi_j[edge], "f_stat": f_stats[draw, edge]}
+
+    candidates = shuffled_fits(tested, n_shuffles, seed, strong, "draw bigint, roi_i int, roi_j int, f_stat double")
+    exact_tail = f_tail("f_stat", "1", "df")
+    shuffled = attach(candidates, tested.fits.selectExpr("max(df) AS df")).where(f"{exact_tail} < {level}")
     unshuffled = tested.fits.where(f"pvals < {level}").selectExpr("-1 AS draw", *EDGE)
     graphs = materialize(unshuffled.union(shuffled.select("draw", *EDGE)))
     components = materialize(describe_components(graphs, ["draw"], tested.n_edges).where("roi = component"))
@@ -109,6 +126,14 @@ def _standardize_profiles(roi_i: np.ndarray, roi_j: np.ndarray, values: np.ndarr
     return pack_edges(roi, other_roi, centred / np.where(varies, lengths, np.inf)[region])
 
 
+def _sum_by_region(roi: np.ndarray, _: np.ndarray, explained: np.ndarray, error: np.ndarray) -> dict[str, np.ndarray]:
+    regions = np.unique(roi)
+    belongs = (roi[:, None] == regions).astype(float)
+    draw, region = np.meshgrid(np.arange(len(explained)), regions, indexing="ij")
+    columns = {"draw": draw, "roi": region, "explained": explained @ belongs, "error": error @ belongs}
+    return {name: values.ravel() for name, values in columns.items()}
+
+
 def profile_test(tested: TestedEdges, n_shuffles: int = N_SHUFFLES, seed: int = 0) -> DataFrame:
     """Multivariate distance regression (Shehzad et al., 2014) of each region's pattern of connections.
 
@@ -121,12 +146,14 @@ def profile_test(tested: TestedEdges, n_shuffles: int = N_SHUFFLES, seed: int =
     positions = TestedEdges.fit(tested.design, materialize(profiles))
 
     def pseudo_f(fits: DataFrame, *keys: str) -> DataFrame:
-        totals = named(explained="sum(explained)", sse="sum(sse)", df="max(df)")
-        return fits.groupBy(*keys, *named(roi="roi_i")).agg(*totals).selectExpr(*keys, "roi", "sse", f"{_F_STAT} AS f")
-
-    fits = positions.fits.selectExpr("roi_i", "sse", "df", "pow(element_at(projections, -1), 2) AS explained")
-    observed = pseudo_f(fits).where("sse > 0").selectExpr("roi", "f AS pseudo_f")
-    shuffled = pseudo_f(shuffled_fits(positions, n_shuffles, seed), "draw")
+        ratio = "CASE WHEN error > 0 THEN explained / error WHEN explained > 0 THEN double('inf') ELSE 0d END"
+        totals = fits.groupBy(*keys, "roi").agg(*named(explained="sum(explained)", error="sum(error)"))
+        return totals.select(*keys, "roi", "error", *named(f=ratio))
+
+    fits = positions.fits.select(*named(roi="roi_i", explained="pow(element_at(projections, -1), 2)", error="sse / df"))
+    observed = pseudo_f(fits).where("error > 0").selectExpr("roi", "f AS pseudo_f")
+    schema = "draw bigint, roi int, explained double, error double"
+    shuffled = pseudo_f(shuffled_fits(positions, n_shuffles, seed, _sum_by_region, schema), "draw")
     return (
         regions.where("n_edges >= 3")
         .join(observed, "roi")

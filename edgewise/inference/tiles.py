@@ -1,19 +1,21 @@
 """The subjects-by-edges matrix in tiles of a fixed size, for methods that refit it a thousand times.
 
 A tile is a block of subjects by a band of edges. All refits of a tile are one matrix product, and
-their results are sums over subjects, which Spark adds up across blocks. Nothing is broadcast, and a
-task's memory depends on neither the number of subjects nor the number of edges.
+their results are sums over subjects, which are added up a few blocks at a time. The task that ends
+up with a band's totals condenses them, so there is never a row per refit and edge. Nothing is
+broadcast, and a task's memory depends on neither the number of subjects nor the number of edges.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 
-from edgewise.functions.arrays import to_numpy
+from edgewise.functions.arrays import to_arrow, to_numpy
 from edgewise.functions.sql import named
 from edgewise.functions.strips import STRIP_WIDTH
 from edgewise.functions.triangle import EDGE
@@ -25,10 +27,17 @@ from edgewise.runtime import materialize
 
 BLOCK_SUBJECTS = 4096
 BAND_EDGES = 128
+BLOCK_FAN_IN = 16
 
 # From a block's number, its design rows (deal, slot, term) and a tile's residuals (slot, edge), to
 # partial sums (sum, draw, edge).
 TileKernel = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+# From a band's ``roi_i`` and ``roi_j`` in edge order and its total sums, to the columns of a table.
+Summary = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
+
+# From a part and band, its edges and its sums, to the rows that a stage emits.
+_Outlet = Callable[[tuple, np.ndarray, np.ndarray], pa.Table]
+_PARTIAL_SUMS = "part int, band int, edge bigint, sums array<array<double>>"
 
 
 def seated_design(seats: pa.Table) -> np.ndarray:
@@ -46,12 +55,40 @@ def _tile_residuals(tile: pa.Table, design: np.ndarray) -> tuple[np.ndarray, np.
     n_seats, width = design.shape
     starts, strip = np.unique(tile["start"].to_numpy(), return_inverse=True)
     cells = np.full((n_seats + width, len(starts), STRIP_WIDTH), np.nan)
-    cells[tile["slot"].to_numpy(), strip] = to_numpy(tile["means"])
+    cells[tile["slot"].to_numpy(), strip] = to_numpy(tile["means"]).reshape(-1, STRIP_WIDTH)
     tested = ~np.isnan(cells[-1])
     values, coefficients = np.split(np.ascontiguousarray(cells[:, tested]), [n_seats])
     return (starts[:, None] + np.arange(STRIP_WIDTH))[tested], values - design @ coefficients
 
 
+def _pass_on(key: tuple, edges: np.ndarray, sums: np.ndarray) -> pa.Table:
+    part, band = (np.full(len(edges), each.as_py(), np.int32) for each in key)
+    by_edge = to_arrow(sums.transpose(2, 0, 1))
+    return pa.table({"part": part // BLOCK_FAN_IN, "band": band, "edge": edges, "sums": by_edge})
+
+
+def _summarize(summary: Summary, _: tuple, edges: np.ndarray, sums: np.ndarray) -> pa.Table:
+    return pa.table(summary((edges >> 32).astype(np.int32), edges.astype(np.int32), sums))
+
+
+def _run_tiles(tiles: PandasCogroupedOps, kernel: TileKernel, outlet: _Outlet, schema: str) -> DataFrame:
+    def run_tile(key: tuple, tile: pa.Table, block_seats: pa.Table) -> pa.Table:
+        designs = seated_design(block_seats)
+        edges, residuals = _tile_residuals(tile, designs[0])
+        return outlet(key, edges, kernel(key[0].as_py(), designs, residuals))
+
+    return tiles.applyInArrow(run_tile, schema)
+
+
+def _add_parts(sums: DataFrame, outlet: _Outlet, schema: str) -> DataFrame:
+    def add_up(key: tuple, parts: pa.Table) -> pa.Table:
+        ordered = parts.sort_by("edge")
+        edges, starts = np.unique(ordered["edge"].to_numpy(), return_index=True)
+        return outlet(key, edges, np.add.reduceat(to_numpy(ordered["sums"]), starts).transpose(1, 2, 0))
+
+    return sums.groupBy("part", "band").applyInArrow(add_up, schema)
+
+
 @dataclass(frozen=True)
 class Tiling:
     """How a matrix is cut."""
@@ -88,7 +125,7 @@ class Tiling:
         values = tested.stored_strips.join(own_seats.lookup(), "subject_id")
         return values.unionByName(coefficients, allowMissingColumns=True).select(
             *named(
-                tile_block="block",
+                part="block",
                 band=f"int(pmod(xxhash64(roi_i, first_j), {self.n_bands}))",
                 slot="slot",
                 start="shiftleft(bigint(roi_i), 32) + first_j",
@@ -97,26 +134,19 @@ class Tiling:
         )
 
     def sum_over_tiles(
-        self, tested: TestedEdges, seats: DataFrame, kernel: TileKernel, sums: Sequence[str]
+        self, tested: TestedEdges, seats: DataFrame, kernel: TileKernel, summary: Summary, schema: str
     ) -> DataFrame:
-        """The kernel's ``sums`` per ``draw`` and edge, over the residuals of the model without its last term."""
-        keys = {"draw": pa.int32(), "roi_i": pa.int32(), "roi_j": pa.int32()}
-        layout = pa.schema({**keys, **dict.fromkeys(sums, pa.float64())})
-
-        def run_tile(key: tuple, tile: pa.Table, block_seats: pa.Table) -> pa.Table:
-            if not (tile["slot"].to_numpy() < 0).any():
-                return layout.empty_table()
-            designs = seated_design(block_seats)
-            edges, residuals = _tile_residuals(tile, designs[0])
-            results = kernel(key[0].as_py(), designs, residuals)
-            draw, edge = np.meshgrid(np.arange(results.shape[1]), edges, indexing="ij")
-            columns = [draw, edge >> 32, edge & 0xFFFFFFFF, *results]
-            return pa.table([each.ravel() for each in columns], schema=layout)
+        """Each band's ``summary`` of the kernel's sums, over the residuals of the model without its last term."""
+
+        def outlet(n_parts: int) -> tuple[_Outlet, str]:
+            """How a stage hands on its sums, given in how many parts it leaves each band."""
+            return (partial(_summarize, summary), schema) if n_parts == 1 else (_pass_on, _PARTIAL_SUMS)
 
         per_band = seats.drop("subject_id").selectExpr("*", f"explode(sequence(0, {self.n_bands - 1})) AS band")
-        schema = ", ".join([*(f"{name} int" for name in keys), *(f"{name} double" for name in sums)])
-        grouped = self._tiles(tested, seats).groupBy("tile_block", "band").cogroup(per_band.groupBy("block", "band"))
-        partial = grouped.applyInArrow(run_tile, schema)
-        if self.n_blocks == 1:
-            return partial
-        return partial.groupBy("draw", *EDGE).agg(*named(**{name: f"sum({name})" for name in sums}))
+        tiles = self._tiles(tested, seats).groupBy("part", "band").cogroup(per_band.groupBy("block", "band"))
+        n_parts = self.n_blocks
+        sums = _run_tiles(tiles, kernel, *outlet(n_parts))
+        while n_parts > 1:
+            n_parts = math.ceil(n_parts / BLOCK_FAN_IN)
+            sums = _add_parts(sums, *outlet(n_parts))
+        return sums

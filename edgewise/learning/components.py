@@ -4,20 +4,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.errors import StudyFailedError
 from edgewise.functions.arrays import to_arrow, to_numpy
 from edgewise.functions.triangle import EDGE
-from edgewise.learning.features import as_ml_vectors, feature_arrays, feature_positions
+from edgewise.learning.features import feature_arrays, feature_positions, sum_over_rows
 from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import constant_table
 
 # Up to this many edges the covariance matrix is formed; beyond, only its products with vectors.
 MAX_COVARIANCE_EDGES = 1_000
+# More vectors per pass mean fewer passes, but they all go to every task.
+MAX_BLOCK = 32
+MAX_BLOCK_CELLS = 16_000_000
+MAX_PASSES = 1_000
 
 _LOADINGS = "component int, roi_i int, roi_j int, loading double, eigenvalue double, variance_share double"
 _SCORES = "subject_id bigint, component int, score double"
@@ -31,14 +33,32 @@ class Components:
     scores: DataFrame
 
 
-def _leading_axes(centred: DataFrame, n_edges: int, k: int, total_squares: float) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``k`` components' shares of the variance, and their unit vectors as rows."""
-    vectors = as_ml_vectors(centred).select("features")
-    if n_edges <= MAX_COVARIANCE_EDGES:
-        model = PCA(k=k, inputCol="features").fit(vectors)
-        return model.explainedVariance.toArray(), model.pc.toArray().T
-    factors = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeSVD(k)
-    return factors.s.toArray() ** 2 / total_squares, factors.V.toArray().T
+def _times_scatter(centred: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """``V X'X`` for the rows ``V``, in one pass over the subjects."""
+    return sum_over_rows(centred, lambda rows: vectors @ rows.T @ rows).reshape(vectors.shape)
+
+
+def _leading_axes(centred: DataFrame, n_edges: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``k`` components' sums of squares, and their unit vectors as rows.
+
+    A block of axes is improved within the span of itself, its predecessor and its residuals (Knyazev,
+    2001). Each pass serves the whole block, and a block of all the edges is exact after one.
+    """
+    affordable = min(MAX_BLOCK, MAX_BLOCK_CELLS // n_edges)
+    block = n_edges if n_edges <= MAX_COVARIANCE_EDGES else max(k + 1, affordable)
+    basis = images = np.zeros((0, n_edges))
+    directions = np.random.default_rng(0).standard_normal((block, n_edges))
+    for _ in range(MAX_PASSES):
+        fresh = np.linalg.qr(np.vstack([basis, directions]).T).Q.T[len(basis) :]
+        basis, images = np.vstack([basis, fresh]), np.vstack([images, _times_scatter(centred, fresh)])
+        values, mixtures = np.linalg.eigh(images @ basis.T)
+        values, best = values[::-1][:block], mixtures[:, ::-1][:, :block]
+        kept = np.linalg.qr(np.hstack([best, np.eye(len(basis), block)])).Q.T
+        basis, images = kept @ basis, kept @ images
+        directions = images[:block] - values[:, None] * basis[:block]
+        if (np.linalg.norm(directions[:k], axis=1) <= 1e-9 * values[:k] + 1e-12 * values[0]).all():
+            return values[:k], basis[:k]
+    raise StudyFailedError(f"the principal components did not converge in {MAX_PASSES} passes")
 
 
 def principal_components(tested: TestedEdges, n_components: int = 5) -> Components:
@@ -48,7 +68,8 @@ def principal_components(tested: TestedEdges, n_components: int = 5) -> Componen
         return Components(constant_table(spark, [], _LOADINGS), constant_table(spark, [], _SCORES))
     total_squares = tested.fits.selectExpr("sum(m2)").first()[0]
     centred = feature_arrays(tested, tested.strips("value - edge.mean", mean="mean"))
-    shares, axes = _leading_axes(centred, tested.n_edges, min(n_components, tested.n_edges), total_squares)
+    squares, axes = _leading_axes(centred, tested.n_edges, min(n_components, tested.n_edges))
+    shares = squares / total_squares
     shares, axes = shares[shares > 1e-12], axes[shares > 1e-12]
     for axis in axes:
         axis *= np.sign(axis[np.abs(axis).round(12).argmax()])

@@ -1,11 +1,14 @@
 """Connectomes as one feature vector per subject."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from edgewise.errors import TooLargeError
+from edgewise.functions.arrays import to_arrow, to_numpy
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.ranking import with_positions
@@ -18,6 +21,8 @@ FOLD = f"int(pmod(subject_id, {N_FOLDS}))"
 # Learning sends the model to every task, so the number of its weights is bounded.
 MAX_MODEL_WEIGHTS = 20_000_000
 _CELLS_PER_PARTITION = 1_000_000
+_ROWS_PER_PARTITION = 100
+_CHUNK = 65_536
 
 
 def feature_arrays(tested: TestedEdges, strips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +32,25 @@ def feature_arrays(tested: TestedEdges, strips: DataFrame, keep: Sequence[str] =
     in_order = "flatten(sort_array(collect_list(struct(roi_i, first_j, array_compact(means) AS part))).part)"
     arrays = materialize(strips.groupBy("subject_id", *keep).agg(*named(features=in_order)))
     # Every pass returns a whole model's worth of sums per partition, so partitions should not be tiny.
-    return arrays.coalesce(1 + tested.design.n_rows * tested.n_edges // _CELLS_PER_PARTITION)
+    n_rows = tested.design.n_rows
+    return arrays.coalesce(1 + min(n_rows * tested.n_edges // _CELLS_PER_PARTITION, n_rows // _ROWS_PER_PARTITION))
+
+
+def sum_over_rows(vectors: DataFrame, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The flattened total of ``summarize`` over all batches of rows. Its size is the model's, not the data's."""
+
+    def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(summarize(to_numpy(batch["features"])).ravel() for batch in filter(len, batches))
+        for start in range(0, len(total), _CHUNK) if np.ndim(total) else ():
+            yield pa.record_batch({"start": [start], "total": to_arrow(total[None, start : start + _CHUNK])})
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(to_numpy(batch["total"]).sum(axis=0, keepdims=True) for batch in batches)
+        yield pa.record_batch({"start": [key[0].as_py()], "total": to_arrow(total)})
+
+    schema = "start bigint, total array<double>"
+    chunks = vectors.select("features").mapInArrow(partition_totals, schema).groupBy("start")
+    return to_numpy(chunks.applyInArrow(add_up, schema).toArrow().sort_by("start")["total"].combine_chunks().flatten())
 
 
 def as_ml_vectors(arrays: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ share of their cluster's mean. The first passes therefore weigh each move withou
 Hartigan's method does. The best start is then finished with plain Lloyd passes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from edgewise.functions.arrays import to_arrow, to_numpy, to_struct
 from edgewise.functions.distributions import uniform_draw
 from edgewise.functions.sql import named
+from edgewise.learning.features import sum_over_rows
 
 # All starts' centres go to every task, so very long vectors get fewer starts.
 MAX_CENTRE_CELLS = 4_000_000
@@ -25,7 +26,6 @@ MAX_PASSES = 500
 # The search ends when at most this share of the rows is nearer to another cluster's mean.
 SETTLED = 0.002
 
-_CHUNK = 65_536
 _MEMBERSHIP = T.StructType([T.StructField("cluster", T.LongType()), T.StructField("distance", T.DoubleType())])
 
 
@@ -69,23 +69,6 @@ def _seed_centres(vectors: DataFrame, n_features: int, n_clusters: int, n_starts
     return centres
 
 
-def _sum_over_rows(vectors: DataFrame, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flattened total of ``summarize`` over all batches of rows. Its size is the model's, not the data's."""
-
-    def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(summarize(to_numpy(batch["features"])).ravel() for batch in filter(len, batches))
-        for start in range(0, len(total), _CHUNK) if np.ndim(total) else ():
-            yield pa.record_batch({"start": [start], "total": to_arrow(total[None, start : start + _CHUNK])})
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(to_numpy(batch["total"]).sum(axis=0, keepdims=True) for batch in batches)
-        yield pa.record_batch({"start": [key[0].as_py()], "total": to_arrow(total)})
-
-    schema = "start bigint, total array<double>"
-    chunks = vectors.select("features").mapInArrow(partition_totals, schema).groupBy("start")
-    return to_numpy(chunks.applyInArrow(add_up, schema).toArrow().sort_by("start")["total"].combine_chunks().flatten())
-
-
 class _Rule(NamedTuple):
     """How each start places a row: at the nearest centre, or given ``sizes``, where it adds least cost."""
 
@@ -114,7 +97,7 @@ def _apply(vectors: DataFrame, rule: _Rule, previous: _Rule | None = None) -> tu
         moved = clusters != (previous.assign(rows) if previous else clusters)
         return np.concatenate([members @ rows, members.sum(axis=2, keepdims=True), members @ moved[:, :, None]], axis=2)
 
-    totals = _sum_over_rows(vectors, cluster_totals).reshape(n_starts, n_clusters, -1)
+    totals = sum_over_rows(vectors, cluster_totals).reshape(n_starts, n_clusters, -1)
     sums, sizes, moves = totals[:, :, :-2], totals[:, :, -2], totals[:, :, -1]
     means = np.where(sizes[:, :, None] > 0, sums / np.maximum(sizes, 1)[:, :, None], rule.centres)
     return means, sizes, moves.sum() / sizes.sum()

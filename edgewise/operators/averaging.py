@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from edgewise.functions.sql import named
 from edgewise.functions.strips import MEANS, STRIP_WIDTH, per_slot
+from edgewise.runtime import as_lookup, prefilter
 from edgewise.sources.runs import CONNECTOME
 
 
@@ -21,6 +22,16 @@ def sum_strips(matrices: DataFrame) -> DataFrame:
     )
 
 
+def member_strips(matrices: DataFrame, members: DataFrame, n_members: int, row_bytes: int = 0) -> DataFrame:
+    """The summed strips of ``members`` alone, each beside the member's other columns, which take ``row_bytes``.
+
+    Runs are summed before they meet their member, so a subject with many of them skews no join.
+    """
+    key_bytes = 96
+    strips = sum_strips(prefilter(matrices, members.select(*CONNECTOME), n_members * key_bytes))
+    return strips.join(as_lookup(members, n_members * (key_bytes + row_bytes)), list(CONNECTOME))
+
+
 def unpack_strips(strips: DataFrame) -> DataFrame:
     """One row per edge, with ``edge_index``, the mean ``value`` and the ``n_values`` behind it.
 

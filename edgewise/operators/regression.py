@@ -14,7 +14,7 @@ from edgewise.operators.design import Covariate, Design, all_present, encode
 from edgewise.operators.least_squares import COEFFICIENTS, fit_edges
 from edgewise.operators.measurements import keep_measured, mean_strips, measured_edges, unpack_means
 from edgewise.operators.moments import Moments, sum_moments
-from edgewise.runtime import as_lookup, concurrently, fits_broadcast, materialize
+from edgewise.runtime import as_lookup, concurrently, materialize, prefilter
 
 
 def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str) -> Design:
@@ -30,17 +30,14 @@ def _design_and_strips(
     subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], stored: bool, keep: dict[str, str]
 ) -> tuple[Design, DataFrame]:
     """The sample's design and its averaged runs, which don't depend on each other."""
-    spark = subjects.sparkSession
 
     def average() -> DataFrame:
-        relevant, members = measurements, subjects.where(all_present(terms)).select("subject_id")
-        if fits_broadcast(spark, 16 * members.count()):
-            # Dropping the others early is only worth it while it takes no shuffle.
-            relevant = measurements.join(members.hint("broadcast"), "subject_id", "semi")
-        strips = mean_strips(relevant)
+        members = subjects.where(all_present(terms)).select("subject_id")
+        strips = mean_strips(prefilter(measurements, members, 16 * members.count()))
         return materialize(strips) if stored else strips
 
-    design, strips = concurrently(spark, partial(design_for, subjects, measurements, terms, **keep), average)
+    select = partial(design_for, subjects, measurements, terms, **keep)
+    design, strips = concurrently(subjects.sparkSession, select, average)
     return design, strips
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.sql import is_in, literal_array, literal_rows, named
 from edgewise.operators import ranking
-from edgewise.operators.averaging import sum_strips, unpack_strips
+from edgewise.operators.averaging import member_strips, unpack_strips
 from edgewise.operators.cohort import exclusion_reason, gather_evidence
 from edgewise.operators.design import CASE, Covariate, Design, absorb, encode
 from edgewise.operators.fdr import add_qvalues
@@ -63,11 +63,12 @@ class StudyBatch:
     """Runs studies together. Their shared steps are computed when first needed, and only once.
 
     Equal studies are run as one. Tables identify a study by its ``number``, in the column ``study``.
-    A study that cannot run has no results and does not stop the others.
+    A study that cannot run has no results and does not stop the others. Set ``check_only`` if just the
+    ``outcomes`` are wanted: the matrices are then validated, but their cells are neither parsed nor stored.
     """
 
-    def __init__(self, archive: Archive, studies: Sequence[Study]):
-        self.archive = archive
+    def __init__(self, archive: Archive, studies: Sequence[Study], check_only: bool = False):
+        self.archive, self._check_only = archive, check_only
         self.number = {study: number for number, study in enumerate(dict.fromkeys(studies))}
         self._refusals = {study: self._check_arguments(study) for study in self.number}
         self._accepted = [study for study, refusal in self._refusals.items() if not refusal]
@@ -121,7 +122,7 @@ class StudyBatch:
     @cached_property
     def matrices(self) -> DataFrame:
         """The parsed matrix files of all the studies' strategies and atlases."""
-        return self.archive.stored_matrices(self._scope)
+        return self.archive.matrices(self._scope) if self._check_only else self.archive.stored_matrices(self._scope)
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -213,7 +214,7 @@ class StudyBatch:
     def results(self) -> DataFrame:
         """One row per study that can be fitted and edge of its atlas."""
         design, atlases = self._design, self.archive.atlases
-        observations = unpack_strips(sum_strips(self.matrices).join(design.lookup(), list(CONNECTOME)))
+        observations = unpack_strips(member_strips(self.matrices, design.rows, design.n_rows, 32 + 8 * design.width))
         fits = fit_edges(sum_moments(design, observations, ["edge_index"], _FAMILY), self._models)
         sizes = ["n_subjects", "n_cases", "n_controls", "df"]
         tests = fits.where(CAN_BE_FITTED).select(*_FAMILY, "edge_index", *sizes, *EFFECT_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
 from edgewise.incremental.averages import AverageStore
-from edgewise.operators.averaging import average_edges, pack_vectors, sum_strips, unpack_strips
+from edgewise.operators.averaging import average_edges, member_strips, pack_vectors, sum_strips, unpack_strips
 from edgewise.operators.cohort import (
     DEFAULT_LIMITS,
     MotionLimits,
@@ -93,7 +93,7 @@ def build_cohort(
         log.error("none of the %d listed subjects is left for %s on %s", n_listed, study.strategy, study.atlas)
 
     columns = ["subject", *REQUIRED_COLUMNS, "mean_fd", "n_matrices"]
-    strips = sum_strips(matrices).join(as_lookup(members.select("subject"), 48 * n_members), "subject", "semi")
+    strips = member_strips(matrices, members.select(*CONNECTOME), n_members)
     report = {"status": "ok" if n_members else "failed", "n_listed": n_listed, "n_members": n_members}
     cohort, *_ = write_tables(
         spark,
@@ -155,5 +155,4 @@ def edge_coverage(spark: SparkSession, source: str | Archive, study: Study = DEF
     cohorts = select_cohort(archive.phenotype, gather_evidence(archive.motion(), matrices), study.limits)
     groups = Comparison("diagnosis", study.patient, study.control, (numeric("age"), factor("gender")))
     analysed = materialize(groups.sample(cohorts).select(*CONNECTOME, "is_case"))
-    strips = sum_strips(matrices).join(as_lookup(analysed, 96 * analysed.count()), list(CONNECTOME))
-    return explain_coverage(unpack_strips(strips))
+    return explain_coverage(unpack_strips(member_strips(matrices, analysed, analysed.count(), row_bytes=8)))

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from edgewise.operators.groups import DEFAULT_COMPARISON, STANDARD_COVARIATES, C
 from edgewise.operators.least_squares import EFFECT_COLUMNS, coefficient_table, fit_edges
 from edgewise.operators.scaling import control_scales, standardize
 from edgewise.plans.biobank import Biobank
-from edgewise.runtime import constant_table, output_folder
+from edgewise.runtime import concurrently, constant_table, output_folder
 from edgewise.sinks.tables import write_table
 from edgewise.sources.tables import read_table
 
@@ -38,12 +39,12 @@ def case_control_glm(
     """
     bank, folder = Biobank.read(spark, data_dir), output_folder(spark, output_dir, "case-control")
     fits = bank.compare(comparison).fit().select(*EDGE, "n_cases", "n_controls", "df", *EFFECT_COLUMNS)
-    edges = write_table(fits, folder, "edges")
+    edges, n_listed = concurrently(spark, partial(write_table, fits, folder, "edges"), bank.subjects.count)
     sizes = edges.selectExpr("coalesce(max(n_cases), 0)", "coalesce(max(n_controls), 0)", "count(*)")
     n_cases, n_controls, n_edges = sizes.first()
     report = {
         "status": "ok" if n_cases and n_controls else "missing_group",
-        "n_listed": bank.subjects.count(),
+        "n_listed": n_listed,
         "n_selected": n_cases + n_controls,
         "n_cases": n_cases,
         "n_controls": n_controls,

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.sql import named
 from edgewise.incremental.sweeps import SweepStore
-from edgewise.operators.averaging import sum_strips, unpack_strips
+from edgewise.operators.averaging import member_strips, unpack_strips
 from edgewise.operators.cohort import gather_evidence, select_cohort
 from edgewise.operators.strategies import compare_findings, edge_consensus, pairwise_agreement, residual_motion
 from edgewise.operators.study import DEFAULT_STUDY, Study
 from edgewise.operators.study_batch import StudyBatch
-from edgewise.runtime import as_lookup, materialize, output_folder
+from edgewise.runtime import materialize, output_folder
 from edgewise.sources.archive import DEFAULT_ATLAS, Archive, open_archive, scope_of
 from edgewise.sources.runs import CONNECTOME
 
@@ -54,7 +54,7 @@ def strategy_motion_benchmark(spark: SparkSession, source: str | Archive, atlas:
     matrices = archive.stored_matrices(scope)
     evidence = gather_evidence(archive.motion(scope), matrices)
     members = materialize(select_cohort(archive.phenotype, evidence).select(*CONNECTOME, "mean_fd"))
-    averages = unpack_strips(sum_strips(matrices).join(as_lookup(members, 96 * members.count()), list(CONNECTOME)))
+    averages = unpack_strips(member_strips(matrices, members, members.count(), row_bytes=8))
     return (
         archive.table("strategies")
         .join(members.groupBy("strategy").agg(*named(n_subjects="count(*)")), "strategy", "left")

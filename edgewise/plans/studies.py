@@ -167,7 +167,7 @@ def check_study_requests(spark: SparkSession, source: str | Archive) -> DataFram
     """Each requested study's sample sizes, or why it cannot run, without fitting any edge."""
     archive = open_archive(spark, source)
     entries = _requests(archive)
-    batch = StudyBatch(archive, [entry.study for entry in entries])
+    batch = StudyBatch(archive, [entry.study for entry in entries], check_only=True)
     table = _outcome_table(spark, batch, entries, batch.outcomes())
     return table.select("request_id", "status", "n_cohort", "n_cases", "n_controls")
 

@@ -85,6 +85,13 @@ def as_lookup(rows: DataFrame, n_bytes: int) -> DataFrame:
     return rows.hint("broadcast" if fits_broadcast(rows.sparkSession, n_bytes) else "shuffle_hash")
 
 
+def prefilter(rows: DataFrame, keys: DataFrame, n_bytes: int) -> DataFrame:
+    """Drop early the rows that a later join with ``keys`` would drop, if that takes no shuffle of its own."""
+    if not fits_broadcast(rows.sparkSession, n_bytes):
+        return rows
+    return rows.join(keys.hint("broadcast"), keys.columns, "semi")
+
+
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each row its group's ``summary`` columns. Without ``by`` the summary is at most one row."""
     if by:

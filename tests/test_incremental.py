@@ -53,6 +53,13 @@ def test_late_runs_are_merged_exactly_once_even_after_a_crash(spark, data_dir, n
     assert files_in(tmp_path) == stored
 
 
+def test_a_delivery_that_repeats_some_files_adds_only_the_others(spark, data_dir, naive_archive, tmp_path):
+    archive, store = open_archive(spark, data_dir), AverageStore(spark, str(tmp_path))
+    merged = store.merge(archive.only_files(EARLY)), store.merge(archive)
+    assert all(merged) and sum(merged) == len(naive_archive.validate_matrices())
+    compare.assert_same(store.averages().drop("outcome"), naive_archive.average_runs(), KEYS["average_runs"])
+
+
 def test_a_stopped_sweep_is_resumed_without_redoing_finished_strategies(spark, data_dir, naive_archive, tmp_path):
     class StopsInSecondWave(SweepStore):
         def save(self, table, rows):

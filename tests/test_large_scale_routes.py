@@ -37,6 +37,7 @@ def tiny_limits(spark):
         patch.setattr(tiles, "BLOCK_SUBJECTS", 70)
         patch.setattr(tiles, "BAND_EDGES", 8)
         patch.setattr(components, "MAX_COVARIANCE_EDGES", 3)
+        patch.setattr(components, "MAX_BLOCK", 1)
         yield
 
 
@@ -76,6 +77,13 @@ def test_resamples_across_blocks(name, results, naive_bank):
     compare.assert_same_intervals(results[name].result(), naive_bank.bootstrap_intervals())
 
 
+def test_adding_up_blocks_in_several_levels_changes_nothing(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SUBJECTS", 25)
+    at_once = run_job(spark, "bootstrap_intervals", data_dir)
+    monkeypatch.setattr(tiles, "BLOCK_FAN_IN", 2)
+    compare.assert_same(run_job(spark, "bootstrap_intervals", data_dir), at_once, EDGE)
+
+
 @pytest.mark.parametrize("name", ["patient_subtypes"])
 def test_clusters_across_partitions(name, results, naive_bank):
     compare.assert_good_subtypes(results[name].result(), naive_bank)

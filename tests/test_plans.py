@@ -35,10 +35,21 @@ def test_listing_files_reads_no_content(spark, data_dir, plan):
 
 def test_averaging_checks_each_file_once_and_shuffles_only_partial_sums(spark, data_dir, plan):
     text = plan(cohorts.average_runs(spark, data_dir))
-    assert text.count("bad_shape") == 1 and text.count("flatten(") == 1
+    assert text.count("bad_shape") == 1 and text.count("flatten(") == 1 and text.count("array_join(") == 1
     assert text.count("Exchange") == 1 and "partial_sum" in text and "Python" not in text
 
 
+def test_admitting_subjects_checks_matrices_without_parsing_their_cells(spark, data_dir, plan):
+    text = plan(cohorts.eligible_subjects(spark, data_dir))
+    assert text.count("bad_shape") == 1 and "array_join(" not in text
+
+
+def test_a_study_drops_other_subjects_before_it_sums_their_runs(spark, data_dir, plan):
+    text = plan(StudyBatch(open_archive(spark, data_dir), [Study()]).results())
+    assert text.index("Generate explode(") < text.index("LeftSemi")
+    assert not any(node in text for node in ("Python", "Cartesian", "NestedLoop", "SortMergeJoin"))
+
+
 def test_each_sidecar_is_parsed_once(spark, data_dir, plan):
     assert plan(cohorts.motion_qc(spark, data_dir)).count("from_json") == 1
 

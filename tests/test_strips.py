@@ -2,6 +2,7 @@
 
 import pytest
 
+from edgewise.inference import tiles
 from tests import compare, made_up
 from tests.jobs import KEYS, run_job, run_selected
 from tests.naive.biobank import EDGE, NaiveBiobank
@@ -24,7 +25,10 @@ def results(request, spark, scattered_dir):
     def run(name):
         return run_job(spark, name, scattered_dir), getattr(NaiveBiobank(scattered_dir), name)()
 
-    return run_selected(request, run)
+    with pytest.MonkeyPatch.context() as patch:
+        # More bands than strips, so that some tiles are empty.
+        patch.setattr(tiles, "BAND_EDGES", 1)
+        return run_selected(request, run)
 
 
 @pytest.mark.parametrize(
