@@ -126,7 +126,8 @@ def _parser() -> argparse.ArgumentParser:
         study.add_argument(flag, required=True, help=meaning)
     for kind in ("categorical", "numerical"):
         study.add_argument(f"--{kind}-covariates", metavar="A,B", help="further columns of the sheet to adjust for")
-    study.add_argument("--derived-covariate", action="append", default=[], metavar="SQL", help="such as 'ln(age)'")
+    examples = "such as age * mean_fd, or ln(numbers['education_years']) for another column"
+    study.add_argument("--derived-covariate", action="append", default=[], metavar="SQL", help=examples)
     study.add_argument("--fd-max", type=float, default=DEFAULT_LIMITS.fd_max, help="limit on a run's peak motion")
     study.add_argument("--fd-mean", type=float, default=DEFAULT_LIMITS.fd_mean, help="limit on a run's mean motion")
 

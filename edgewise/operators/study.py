@@ -21,7 +21,7 @@ class Study:
 
     ``categorical`` and ``numerical`` name further columns of the participant sheet, as lists or as
     comma-separated text. ``derived`` covariates are expressions over ``age``, ``mean_fd``, ``gender``
-    and the text cells ``sheet['column']``.
+    and any other column, as text ``sheet['column']`` or as a number ``numbers['column']``.
     """
 
     strategy: str = "Plain"

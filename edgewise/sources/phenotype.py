@@ -56,7 +56,8 @@ def parse_phenotype(sheet: DataFrame) -> DataFrame:
 
     Repeated rows count once. A subject whose rows differ anywhere is a ``conflict`` and has no
     values, since nobody can tell which row is right. ``sheet`` maps every column name to its cell,
-    so the sheet's own columns can never clash with those that later steps add.
+    so the sheet's own columns can never clash with those that later steps add. ``numbers`` does the
+    same with each cell as a number, null if it is not one.
     """
     subjects = (
         identified_rows(sheet)
@@ -69,6 +70,7 @@ def parse_phenotype(sheet: DataFrame) -> DataFrame:
         *named(
             status="IF(cells IS NULL, 'conflict', 'ok')",
             sheet=_by_column(sheet, "cells"),
+            numbers=f"transform_values(sheet, (name, cell) -> {number('cell')})",
             participant_id="sheet['participant_id']",
             diagnosis=sheet_text("diagnosis"),
             gender=sheet_text("gender"),

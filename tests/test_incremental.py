@@ -117,7 +117,7 @@ def test_a_refresh_reruns_only_strategies_with_new_files(spark, data_dir, naive_
 def test_versioned_tables_upsert_append_replace_and_compact(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
     schema = "key int, note string, amount bigint"
-    tables = {"keyed": Table(schema, ["key"], {"amount": "sum"}), "log": Table(schema), "last": Table(schema)}
+    tables = {"keyed": Table(schema, ["key"], {"amount": "sum(amount)"}), "log": Table(schema), "last": Table(schema)}
     store = VersionedStore(spark, str(tmp_path), **tables)
     assert store.version() == -1 and store.read("keyed").isEmpty()
     changes = [(1, "'first'", 1), (2, "'other'", 10), (1, "'second'", 2), (2, "string(NULL)", 20)]

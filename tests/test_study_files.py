@@ -11,11 +11,13 @@ import pytest
 from edgewise import cli
 from edgewise.errors import MissingColumnError, StudyFailedError
 from edgewise.incremental.trees import load_new_files
+from edgewise.operators.design import numeric
 from edgewise.operators.study import Study
 from edgewise.plans.streams import stream_motion_qc
 from edgewise.plans.studies import association_study, association_study_covariates, run_study_requests, study_from_files
 from edgewise.sources.folders import read_sheet, read_tree
 from tests import made_up
+from tests.compare import assert_same
 from tests.naive import statistics
 
 NAME = "Patient-Healthy_feature-Base_atlas-toy"
@@ -141,6 +143,12 @@ def test_a_sheet_without_a_required_column_ends_the_command_with_its_name(spark,
     assert "no column 'age'" in caplog.text
 
 
+def test_a_derived_covariate_may_use_any_column_of_the_sheet(spark, data_dir, naive_archive):
+    study = Study(derived=[numeric("education_months", "12 * numbers['education_years']")])
+    results = association_study(spark, data_dir, study=study).select("edge_index", "betas", "pvals")
+    assert_same(results, naive_archive.study(numerical=["education_years"])[1], ["edge_index"])
+
+
 def test_an_unknown_covariate_is_named(spark, data_dir):
     with pytest.raises(MissingColumnError, match="'handedness'"):
         association_study_covariates(spark, data_dir, categorical="machine, handedness")
