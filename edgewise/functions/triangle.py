@@ -2,9 +2,6 @@
 
 EDGE = ("roi_i", "roi_j")
 
-# Both regions in one number that sorts in edge order, for when the size of the atlas is not known.
-EDGE_CODE = "shiftleft(bigint(roi_i), 32) + roi_j"
-
 
 def count_edges(n_rois: str) -> str:
     """The number of edges among ``n_rois`` regions."""

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from edgewise.functions.distributions import chi_square_draw, normal_draw, t_two_sided, uniform_draw
 from edgewise.functions.numeric import dot, transpose_times
 from edgewise.functions.sql import literal, named
-from edgewise.functions.triangle import EDGE, EDGE_CODE
+from edgewise.functions.triangle import EDGE
 from edgewise.operators.design import CASE, Covariate, Design, all_present, encode
 from edgewise.operators.groups import Comparison
 from edgewise.operators.least_squares import fit_available, fit_edges
 from edgewise.operators.measurements import keep_measured, measured_edges, subject_means
 from edgewise.operators.moments import sum_moments
-from edgewise.runtime import as_lookup, attach, concurrently, materialize
+from edgewise.operators.ranking import with_positions
+from edgewise.runtime import as_lookup, concurrently, materialize
 
 N_IMPUTATIONS = 20
 
@@ -141,17 +142,17 @@ def _complete_design(observed: _Observed, draws: _Draws) -> Design:
 def _find_gaps(observed: _Observed) -> DataFrame:
     """The subjects and edges without a value, whether the row is null or absent."""
     lacking = observed.design.rows.where(f"n_observed < {observed.n_edges}").select("subject_id")
+    numbered = materialize(with_positions(observed.edges, [], EDGE).drop("group_size"))
+    edges = as_lookup(numbered, 32 * observed.n_edges)
     own = (
         observed.values.join(as_lookup(lacking, 16 * observed.design.n_rows), "subject_id", "semi")
+        .join(edges, list(EDGE))
         .groupBy("subject_id")
-        .agg(*named(own=f"collect_list({EDGE_CODE})"))
-    )
-    every_edge = observed.edges.selectExpr(f"collect_list({EDGE_CODE}) AS every_edge")
-    return (
-        attach(lacking.join(own, "subject_id", "left"), every_edge)
-        .selectExpr("subject_id", "explode(coalesce(array_except(every_edge, own), every_edge)) AS code")
-        .selectExpr("subject_id", "int(shiftright(code, 32)) AS roi_i", f"int(code & {2**32 - 1}) AS roi_j")
+        .agg(*named(own="collect_list(position)"))
     )
+    absent = f"array_except(sequence(0L, {observed.n_edges - 1}L), coalesce(own, array()))"
+    gaps = lacking.join(own, "subject_id", "left").selectExpr("subject_id", f"explode({absent}) AS position")
+    return gaps.join(edges, "position").drop("position")
 
 
 def _learn_edges(observed: _Observed, draws: _Draws) -> DataFrame:

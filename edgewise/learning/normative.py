@@ -10,8 +10,9 @@ from edgewise.functions.sql import literal, named
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.design import Covariate, Design, Encoding
 from edgewise.operators.least_squares import COEFFICIENTS, fit_edges
-from edgewise.operators.measurements import keep_measured, measured_edges
-from edgewise.operators.regression import Regression, design_for
+from edgewise.operators.measurements import keep_measured
+from edgewise.operators.moments import sum_moments
+from edgewise.operators.regression import design_for, observe
 from edgewise.runtime import as_lookup, constant_table, materialize
 from edgewise.sinks.tables import write_tables
 
@@ -25,12 +26,12 @@ class NormativeModel:
 
     @classmethod
     def train(cls, controls: DataFrame, values: DataFrame, covariates: Sequence[Covariate]) -> "NormativeModel":
-        """Fit the edges that every control has. ``values`` holds each subject's mean per edge.
+        """Fit the edges that every control has. ``values`` holds each subject's means, per edge or in strips.
 
         With linearly dependent terms, predictions would be arbitrary, so such a model covers nobody.
         """
         design = design_for(controls.selectExpr("*", "false AS is_case"), values, covariates)
-        fits = fit_edges(Regression(design, values, measured_edges(values)).moments())
+        fits = fit_edges(sum_moments(design, observe(design, values), EDGE))
         models = named(
             coefficients=COEFFICIENTS,
             residual_sd="CASE WHEN complete AND sse > 0 THEN sqrt(sse / df) END",
@@ -61,8 +62,8 @@ class NormativeModel:
         bound = literal(float(limit))
         counts = {"n_edges": "count(z)", "n_high": f"count_if(z > {bound})", "n_low": f"count_if(z < -{bound})"}
         deviations = (
-            values.join(usable, list(EDGE))
-            .join(design.lookup(), "subject_id")
+            observe(design, values)
+            .join(usable, list(EDGE))
             .selectExpr("subject_id", f"(value - {dot('x', 'coefficients', design.width)}) / residual_sd AS z")
             .groupBy("subject_id")
             .agg(*named(**counts, rms_z="sqrt(avg(z * z))"))

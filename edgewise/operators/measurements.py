@@ -39,11 +39,6 @@ def unpack_means(strips: DataFrame) -> DataFrame:
     )
 
 
-def mean_per_edge(measurements: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The mean finite correlation as ``value``, for each group and edge with a row."""
-    return unpack_means(mean_strips(measurements, by))
-
-
 def subject_means(measurements: DataFrame, stored: bool = False) -> DataFrame:
     """Each subject's ``value`` per edge. Set ``stored`` to pass over the values more than once."""
     strips = mean_strips(measurements)
@@ -52,7 +47,7 @@ def subject_means(measurements: DataFrame, stored: bool = False) -> DataFrame:
 
 def run_means(measurements: DataFrame) -> DataFrame:
     """Each run's ``value`` per edge, so that a run exported twice is still one run."""
-    return mean_per_edge(measurements, ["subject_id", "run_id"])
+    return unpack_means(mean_strips(measurements, ["subject_id", "run_id"]))
 
 
 def measured_edges(measurements: DataFrame) -> DataFrame:

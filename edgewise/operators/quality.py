@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from edgewise.functions.numeric import is_constant, pearson
 from edgewise.functions.sql import literal, named
+from edgewise.functions.strips import STRIP, per_slot
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.measurements import mean_strips, run_means, subject_means, unpack_means
 from edgewise.operators.ranking import exact_median
@@ -70,10 +71,20 @@ def explain_coverage(averages: DataFrame) -> DataFrame:
 
 def intraclass_correlation(measurements: DataFrame) -> DataFrame:
     """Each edge's one-way ICC among the subjects with at least two runs on it, for unequal run counts."""
+    over_runs = {
+        "n": "count(means[{slot}])",
+        "total": "sum(means[{slot}])",
+        "squares": "sum(means[{slot}] * means[{slot}])",
+        "low": "min(means[{slot}])",
+        "high": "max(means[{slot}])",
+    }
     subjects = (
-        run_means(measurements)
-        .groupBy("subject_id", *EDGE)
-        .agg(*named(n="count(value)", mean="avg(value)", spread="var_pop(value)", low="min(value)", high="max(value)"))
+        mean_strips(measurements, ["subject_id", "run_id"])
+        .groupBy("subject_id", *STRIP)
+        .agg(*named(filled="bit_or(filled)", **{name: per_slot(sql) for name, sql in over_runs.items()}))
+        .selectExpr("*", f"explode({per_slot('{slot}')}) AS slot")
+        .where("getbit(filled, slot) = 1")
+        .selectExpr("roi_i", "first_j + slot AS roi_j", *(f"{name}[slot] AS {name}" for name in over_runs))
     )
     repeated = "FILTER (WHERE n >= 2)"
     edges = subjects.groupBy(*EDGE).agg(
@@ -81,9 +92,9 @@ def intraclass_correlation(measurements: DataFrame) -> DataFrame:
             n_subjects=f"count(*) {repeated}",
             n_runs=f"coalesce(sum(n) {repeated}, 0)",
             n_squared=f"sum(double(n) * n) {repeated}",
-            total=f"sum(n * mean) {repeated}",
-            squares=f"sum(n * mean * mean) {repeated}",
-            squares_within=f"sum(n * spread) {repeated}",
+            total=f"sum(total) {repeated}",
+            squares=f"sum(try_divide(total * total, n)) {repeated}",
+            squares_within=f"sum(greatest(squares - try_divide(total * total, n), 0d)) {repeated}",
             constant=is_constant(f"min(low) {repeated}", f"max(high) {repeated}"),
         )
     )

@@ -14,7 +14,7 @@ from edgewise.operators.design import Covariate, Design, all_present, encode
 from edgewise.operators.least_squares import COEFFICIENTS, fit_edges
 from edgewise.operators.measurements import keep_measured, mean_strips, measured_edges, unpack_means
 from edgewise.operators.moments import Moments, sum_moments
-from edgewise.runtime import as_lookup, concurrently, materialize, prefilter
+from edgewise.runtime import as_lookup, concurrently, gather_small_groups, materialize, prefilter
 
 
 def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str) -> Design:
@@ -26,6 +26,15 @@ def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Cov
     return replace(design, rows=design.rows.select("subject_id", "is_case", "x", *named(**keep)))
 
 
+def observe(design: Design, values: DataFrame) -> DataFrame:
+    """Each of the sample's ``values`` beside its subject's design row, ready to be summed per edge.
+
+    They may have a row per edge or be in strips, which are only unpacked after any shuffle.
+    """
+    rows = values.join(design.lookup(), "subject_id")
+    return unpack_means(gather_small_groups(rows, STRIP, design.n_rows)) if "means" in values.columns else rows
+
+
 def _design_and_strips(
     subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], stored: bool, keep: dict[str, str]
 ) -> tuple[Design, DataFrame]:
@@ -43,7 +52,7 @@ def _design_and_strips(
 
 @dataclass(frozen=True)
 class Regression:
-    """A design, its subjects' ``values`` per edge, and the ``edges`` to report on.
+    """A design, its subjects' ``values`` per edge or in strips, and the ``edges`` to report on.
 
     Values are averaged before they meet the design, so a subject with many runs skews no join.
     """
@@ -59,11 +68,11 @@ class Regression:
     ) -> "Regression":
         """Select the sample and average its runs. Set ``stored`` to pass over the values more than once."""
         design, strips = _design_and_strips(subjects, measurements, terms, stored, keep)
-        return cls(design, unpack_means(strips), measured_edges(measurements))
+        return cls(design, strips, measured_edges(measurements))
 
     def observations(self) -> DataFrame:
         """Each value beside its subject's design row."""
-        return self.values.join(self.design.lookup(), "subject_id")
+        return observe(self.design, self.values)
 
     def moments(self, *family: str) -> Moments:
         """The moments of the whole sample, or of its parts by the given columns."""
@@ -97,7 +106,7 @@ class TestedEdges:
     @classmethod
     def fit(cls, design: Design, stored_strips: DataFrame) -> "TestedEdges":
         """Fit each subject's ``means``, and keep the edges that have a p-value."""
-        observations = unpack_means(stored_strips.join(design.lookup(), "subject_id"))
+        observations = observe(design, stored_strips)
         fits = materialize(fit_edges(sum_moments(design, observations, EDGE)).where("t_stat IS NOT NULL"))
         return cls(design, stored_strips, fits, fits.count())
 
@@ -115,7 +124,7 @@ class TestedEdges:
 
     def beside(self, edges: DataFrame) -> DataFrame:
         """The observations of some of the ``edges``, each with that table's columns."""
-        return unpack_means(self._sample_strips()).join(self._as_lookup(edges, len(edges.columns)), list(EDGE))
+        return observe(self.design, self.stored_strips).join(self._as_lookup(edges, len(edges.columns)), list(EDGE))
 
     def residuals(self, **per_edge: str) -> DataFrame:
         """The ``observations`` with each one's ``residual``."""
@@ -133,7 +142,8 @@ class TestedEdges:
             .agg(*named(edges=f"map_from_entries(collect_list((slot, struct({', '.join(['slot', *per_edge])}))))"))
             .select(*STRIP, *named(edges=per_slot("edges[{slot}]")))
         )
-        rows = self._sample_strips().join(self._as_lookup(layout, len(EDGE) + len(per_edge)), list(STRIP))
+        sample = self.stored_strips.join(self.design.lookup(), "subject_id")
+        rows = sample.join(self._as_lookup(layout, len(EDGE) + len(per_edge)), list(STRIP))
         cells = f"zip_with(means, edges, (value, edge) -> IF(edge IS NULL, NULL, {cell})) AS means"
         return rows.selectExpr("* EXCEPT (means, edges)", cells)
 
@@ -141,9 +151,6 @@ class TestedEdges:
         """The ``strips`` of the residuals."""
         return self.strips(f"value - {dot('x', 'edge.coefficients', self.design.width)}", coefficients=COEFFICIENTS)
 
-    def _sample_strips(self) -> DataFrame:
-        return self.stored_strips.join(self.design.lookup(), "subject_id")
-
     def _as_lookup(self, edges: DataFrame, n_columns: int) -> DataFrame:
         """No column about an edge is longer than a vector of coefficients."""
         return as_lookup(edges, self.n_edges * n_columns * (24 + 8 * self.design.width))

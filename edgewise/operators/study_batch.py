@@ -20,7 +20,7 @@ from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.least_squares import CAN_BE_FITTED, EFFECT_COLUMNS, fit_edges, solve_designs
 from edgewise.operators.moments import sum_moments, sum_terms
 from edgewise.operators.study import Outcome, Study
-from edgewise.runtime import collect_at_most, materialize
+from edgewise.runtime import collect_at_most, gather_small_groups, materialize
 from edgewise.sources.archive import Archive, scope_of
 from edgewise.sources.runs import CONNECTOME
 
@@ -214,7 +214,9 @@ class StudyBatch:
     def results(self) -> DataFrame:
         """One row per study that can be fitted and edge of its atlas."""
         design, atlases = self._design, self.archive.atlases
-        observations = unpack_strips(member_strips(self.matrices, design.rows, design.n_rows, 32 + 8 * design.width))
+        strips = member_strips(self.matrices, design.rows, design.n_rows, 32 + 8 * design.width)
+        most_subjects = max((counts.n_cases + counts.n_controls for counts in self._headcounts.values()), default=0)
+        observations = unpack_strips(gather_small_groups(strips, ["study", "first_edge"], most_subjects))
         fits = fit_edges(sum_moments(design, observations, ["edge_index"], _FAMILY), self._models)
         sizes = ["n_subjects", "n_cases", "n_controls", "df"]
         tests = fits.where(CAN_BE_FITTED).select(*_FAMILY, "edge_index", *sizes, *EFFECT_COLUMNS)

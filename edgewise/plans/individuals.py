@@ -12,10 +12,10 @@ from edgewise.learning.risk import fold_weights, score_subjects
 from edgewise.learning.stored import EdgeModel
 from edgewise.learning.subtypes import find_subtypes
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, keep_groups
-from edgewise.operators.measurements import subject_means
+from edgewise.operators.measurements import mean_strips
 from edgewise.operators.regression import TestedEdges
 from edgewise.plans.biobank import Biobank
-from edgewise.runtime import concurrently, output_folder
+from edgewise.runtime import concurrently, materialize, output_folder
 from edgewise.sinks.tables import write_table
 
 
@@ -24,7 +24,7 @@ def normative_deviation(
 ) -> DataFrame:
     """How far each person departs from the controls' norm. The model is stored for scoring new people."""
     bank = Biobank.read(spark, data_dir)
-    values = subject_means(bank.measurements, stored=True)
+    values = materialize(mean_strips(bank.measurements))
     controls = keep_groups(bank.subjects, comparison.group, [comparison.control])
     model = NormativeModel.train(controls, values, comparison.covariates)
     scores = model.save(output_folder(spark, output_dir, "normative")).score(bank.subjects, values)

@@ -12,7 +12,7 @@ from edgewise.inference.robust import huber_effects, sandwich_errors
 from edgewise.operators.design import CASE, Covariate, factor, numeric
 from edgewise.operators.groups import DEFAULT_COMPARISON, STANDARD_COVARIATES, Comparison, keep_groups, list_levels
 from edgewise.operators.least_squares import COEFFICIENTS, EFFECT_COLUMNS, fit_available, fit_edges, joint_test
-from edgewise.operators.measurements import FISHER_Z, mean_per_edge
+from edgewise.operators.measurements import FISHER_Z, mean_strips
 from edgewise.operators.networks import NETWORK_PAIR, average_over_networks
 from edgewise.operators.regression import Regression
 from edgewise.plans.biobank import Biobank, corrected
@@ -144,7 +144,7 @@ def fisher_z_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DE
     scales = f"stack(2, true, double(correlation), false, {FISHER_Z}) AS (raw, correlation)"
     both_scales = replace(
         regression,
-        values=mean_per_edge(bank.measurements.selectExpr("subject_id", *EDGE, scales), ["subject_id", "raw"]),
+        values=mean_strips(bank.measurements.selectExpr("subject_id", *EDGE, scales), ["subject_id", "raw"]),
         edges=regression.edges.selectExpr("*", "explode(array(true, false)) AS raw"),
         edge=("raw", *EDGE),
     )

@@ -17,6 +17,7 @@ from edgewise.errors import EdgewiseError, TooLargeError
 from edgewise.functions.sql import literal_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROWS_WORTH_COMBINING = 4
 
 _checkpoint_lock = threading.Lock()
 
@@ -92,6 +93,15 @@ def prefilter(rows: DataFrame, keys: DataFrame, n_bytes: int) -> DataFrame:
     return rows.join(keys.hint("broadcast"), keys.columns, "semi")
 
 
+def gather_small_groups(rows: DataFrame, by: Sequence[str], largest_group: int) -> DataFrame:
+    """Before an aggregation, bring each group into one task if it is too small to be combined in all of them.
+
+    With about a row per group and task, partial sums would be larger than the rows behind them.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(*by) if largest_group < ROWS_WORTH_COMBINING * n_tasks else rows
+
+
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each row its group's ``summary`` columns. Without ``by`` the summary is at most one row."""
     if by:

@@ -8,7 +8,7 @@ from edgewise.functions.triangle import EDGE
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.groups import Comparison
 from edgewise.operators.least_squares import EFFECT_COLUMNS
-from edgewise.operators.measurements import aggregate_strips, filled_edges, unpack_means
+from edgewise.operators.measurements import aggregate_strips, filled_edges
 from edgewise.operators.regression import Regression, design_for
 from edgewise.runtime import materialize
 from edgewise.sinks.versioned import Table
@@ -41,7 +41,7 @@ class RunningStudy(StreamJob):
         arrived = materialize(aggregate_strips(batch, ["subject_id"], totals="sum", counts="count"))
         strips = self.store.read("sums", pending=arrived).select("subject_id", *STRIP, "filled", *named(means=MEANS))
         design = design_for(self.members, strips, self.terms)
-        fits = Regression(design, unpack_means(strips), filled_edges(strips)).fit()
+        fits = Regression(design, strips, filled_edges(strips)).fit()
         tests = materialize(fits.selectExpr(*EDGE, "n AS n_with_value", *EFFECT_COLUMNS))
         self.store.commit(version, add={"sums": arrived}, replace={"results": add_qvalues(tests, EDGE)})
 

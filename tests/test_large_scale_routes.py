@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from hypothesis import strategies as st
 
+from edgewise import runtime
 from edgewise.inference import tiles
 from edgewise.learning import components
 from edgewise.operators import graphs, least_squares, ranking, study_batch
@@ -28,6 +29,7 @@ def tiny_limits(spark):
         "spark.sql.shuffle.partitions": "4",
     }
     with pytest.MonkeyPatch.context() as patch, settings(spark, cluster_like):
+        patch.setattr(runtime, "ROWS_WORTH_COMBINING", 1000)
         patch.setattr(ranking, "MAX_GROUP_ROWS", 15)
         patch.setattr(least_squares, "MAX_LOCAL_CELLS", 0)
         patch.setattr(text_files, "FEW_FILES", 0)

@@ -65,6 +65,14 @@ def test_a_design_over_the_broadcast_limit_is_shuffled(spark, data_dir, plan):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         text = plan(Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON).observations())
     assert "ShuffledHashJoin" in text and "Broadcast" not in text
+    assert text.index("Generate posexplode(means") < text.index("Exchange")
+
+
+def test_with_more_tasks_than_subjects_strips_are_gathered_by_edge_before_they_are_summed(spark, data_dir, plan):
+    regression = Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON)
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        text = plan(regression.moments().edges)
+    assert text.index("Generate posexplode(means") < text.index("REPARTITION_BY_COL")
 
 
 def test_top_edges_are_limited_before_they_are_ranked(spark, data_dir, plan):
