@@ -17,6 +17,8 @@ from edgewise.operators.moments import sum_moments, sum_terms
 from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import as_lookup, concurrently, materialize
 
+MAX_STEPS = 10_000
+
 _POSTERIOR = T.StructType([T.StructField("shift", T.DoubleType()), T.StructField("variance", T.DoubleType())])
 
 
@@ -34,15 +36,15 @@ def _posterior(*columns: pa.Array) -> pa.Array:
     n, level, spread, level_mean, level_variance, spread_mean, spread_variance = map(to_numpy, columns)
     prior_strength = spread_mean**2 / spread_variance
     shift, variance = level, spread
-    for _ in range(10_000):
+    for _ in range(MAX_STEPS):
         previous = variance
         weight = np.maximum(variance, np.finfo(float).tiny)
         shift = (n * level_variance * level + weight * level_mean) / (n * level_variance + weight)
         squares = (n - 1) * spread + n * (level - shift) ** 2
         variance = (spread_mean * (1 + prior_strength) + squares / 2) / (n / 2 + 1 + prior_strength)
-        if np.allclose(variance, previous, rtol=1e-13, atol=0):
-            break
-    return to_struct(shift=shift, variance=variance)
+        if np.allclose(variance, previous, rtol=1e-13, atol=0, equal_nan=True):
+            return to_struct(shift=shift, variance=variance)
+    raise ArithmeticError(f"the site adjustments did not converge in {MAX_STEPS:,} steps")
 
 
 def _rank(design: Design) -> int:

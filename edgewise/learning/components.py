@@ -18,7 +18,7 @@ from edgewise.runtime import constant_table
 MAX_COVARIANCE_EDGES = 1_000
 # More vectors per pass mean fewer passes, but they all go to every task.
 MAX_BLOCK = 32
-MAX_BLOCK_CELLS = 16_000_000
+MAX_BLOCK_CELLS = 8_000_000
 MAX_PASSES = 1_000
 
 _LOADINGS = "component int, roi_i int, roi_j int, loading double, eigenvalue double, variance_share double"
@@ -34,8 +34,13 @@ class Components:
 
 
 def _times_scatter(centred: DataFrame, vectors: np.ndarray) -> np.ndarray:
-    """``V X'X`` for the rows ``V``, in one pass over the subjects."""
-    return sum_over_rows(centred, lambda rows: vectors @ rows.T @ rows).reshape(vectors.shape)
+    """``V X'X`` for the rows ``V``, in as many passes as it takes to send at most ``MAX_BLOCK_CELLS`` at a time."""
+
+    def one_pass(some: np.ndarray) -> np.ndarray:
+        return sum_over_rows(centred, lambda rows: some @ rows.T @ rows, *some.shape)
+
+    step = max(MAX_BLOCK_CELLS // max(vectors.shape[1], 1), 1)
+    return np.vstack([vectors[:0], *(one_pass(vectors[at : at + step]) for at in range(0, len(vectors), step))])
 
 
 def _leading_axes(centred: DataFrame, n_edges: int, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,12 +8,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from edgewise.errors import TooLargeError
-from edgewise.functions.arrays import to_arrow, to_numpy
+from edgewise.functions.arrays import to_numpy
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.ranking import with_positions
 from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import materialize
+from edgewise.totals import sum_over_tasks
 
 N_FOLDS = 5
 FOLD = f"int(pmod(subject_id, {N_FOLDS}))"
@@ -22,7 +23,6 @@ FOLD = f"int(pmod(subject_id, {N_FOLDS}))"
 MAX_MODEL_WEIGHTS = 20_000_000
 _CELLS_PER_PARTITION = 1_000_000
 _ROWS_PER_PARTITION = 100
-_CHUNK = 65_536
 
 
 def feature_arrays(tested: TestedEdges, strips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -36,21 +36,13 @@ def feature_arrays(tested: TestedEdges, strips: DataFrame, keep: Sequence[str] =
     return arrays.coalesce(1 + min(n_rows * tested.n_edges // _CELLS_PER_PARTITION, n_rows // _ROWS_PER_PARTITION))
 
 
-def sum_over_rows(vectors: DataFrame, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flattened total of ``summarize`` over all batches of rows. Its size is the model's, not the data's."""
+def sum_over_rows(vectors: DataFrame, summarize: Callable[[np.ndarray], np.ndarray], *shape: int) -> np.ndarray:
+    """The total of ``summarize`` over all batches of rows. Its ``shape`` is the model's, not the data's."""
 
-    def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(summarize(to_numpy(batch["features"])).ravel() for batch in filter(len, batches))
-        for start in range(0, len(total), _CHUNK) if np.ndim(total) else ():
-            yield pa.record_batch({"start": [start], "total": to_arrow(total[None, start : start + _CHUNK])})
+    def partition_total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((summarize(to_numpy(batch["features"])) for batch in filter(len, batches)), np.zeros(shape))
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(to_numpy(batch["total"]).sum(axis=0, keepdims=True) for batch in batches)
-        yield pa.record_batch({"start": [key[0].as_py()], "total": to_arrow(total)})
-
-    schema = "start bigint, total array<double>"
-    chunks = vectors.select("features").mapInArrow(partition_totals, schema).groupBy("start")
-    return to_numpy(chunks.applyInArrow(add_up, schema).toArrow().sort_by("start")["total"].combine_chunks().flatten())
+    return sum_over_tasks(vectors.select("features"), partition_total, shape)
 
 
 def as_ml_vectors(arrays: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 With few people and many edges, Lloyd's algorithm stalls early: everyone is held in place by their own
 share of their cluster's mean. The first passes therefore weigh each move without that share, as
-Hartigan's method does. The best start is then finished with plain Lloyd passes.
+Hartigan's method does. Every start is then finished with plain Lloyd passes.
 """
 
+import logging
 from collections.abc import Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,9 @@ from edgewise.functions.distributions import uniform_draw
 from edgewise.functions.sql import named
 from edgewise.learning.features import sum_over_rows
 
-# All starts' centres go to every task, so very long vectors get fewer starts.
+log = logging.getLogger(__name__)
+
+# The centres go to every task, so the starts run in batches of at most this many cells.
 MAX_CENTRE_CELLS = 4_000_000
 EXPLORING_PASSES = 6
 MAX_PASSES = 500
@@ -36,12 +40,13 @@ def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.where(distances > 1e-12 * lengths, distances, 0.0)
 
 
-def _seed_centres(vectors: DataFrame, n_features: int, n_clusters: int, n_starts: int, seed: int) -> np.ndarray | None:
+def _seed_centres(vectors: DataFrame, n_features: int, n_clusters: int, starts: range, seed: int) -> np.ndarray | None:
     """k-means++ centres for every start, or nothing if there are too few distinct rows.
 
     Each row runs an exponential race at a speed of its squared distance, which draws the winner in
     proportion to it. The clocks come from the ids, so partitioning has no say.
     """
+    n_starts, numbers = len(starts), f"sequence({starts.start + 1}, {starts.stop})"
     centres = np.zeros((n_starts, 0, n_features))
 
     def fastest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +60,7 @@ def _seed_centres(vectors: DataFrame, n_features: int, n_clusters: int, n_starts
 
     for cluster in range(n_clusters):
         draw = uniform_draw("subject_id", "start", str(cluster), str(int(seed)))
-        racers = vectors.select("features", *named(clocks=f"transform(sequence(1, {n_starts}), start -> -ln({draw}))"))
+        racers = vectors.select("features", *named(clocks=f"transform({numbers}, start -> -ln({draw}))"))
         chosen = (
             racers.mapInArrow(fastest, "start bigint, time double, centre array<double>")
             .where("time < double('inf')")
@@ -83,13 +88,13 @@ class _Rule(NamedTuple):
         own, n = nearest[:, :, None] == np.arange(self.centres.shape[1]), self.sizes[:, None, :]
         return (distances * n / np.where(own, np.maximum(n - 1, 1), n + 1)).argmin(axis=2)
 
-    def only(self, start: int) -> "_Rule":
-        return _Rule(self.centres[[start]], None if self.sizes is None else self.sizes[[start]])
+    def only(self, starts: np.ndarray | list[int]) -> "_Rule":
+        return _Rule(self.centres[starts], None if self.sizes is None else self.sizes[starts])
 
 
-def _apply(vectors: DataFrame, rule: _Rule, previous: _Rule | None = None) -> tuple[np.ndarray, np.ndarray, float]:
-    """One pass: the clusters' means and sizes, and the share of rows that ``previous`` placed elsewhere."""
-    n_starts, n_clusters, _ = rule.centres.shape
+def _apply(vectors: DataFrame, rule: _Rule, previous: _Rule | None = None) -> tuple[np.ndarray, ...]:
+    """One pass: the clusters' means and sizes, and each start's share of rows that ``previous`` placed elsewhere."""
+    n_starts, n_clusters, n_features = rule.centres.shape
 
     def cluster_totals(rows: np.ndarray) -> np.ndarray:
         clusters = rule.assign(rows)
@@ -97,24 +102,43 @@ def _apply(vectors: DataFrame, rule: _Rule, previous: _Rule | None = None) -> tu
         moved = clusters != (previous.assign(rows) if previous else clusters)
         return np.concatenate([members @ rows, members.sum(axis=2, keepdims=True), members @ moved[:, :, None]], axis=2)
 
-    totals = sum_over_rows(vectors, cluster_totals).reshape(n_starts, n_clusters, -1)
+    totals = sum_over_rows(vectors, cluster_totals, n_starts, n_clusters, n_features + 2)
     sums, sizes, moves = totals[:, :, :-2], totals[:, :, -2], totals[:, :, -1]
     means = np.where(sizes[:, :, None] > 0, sums / np.maximum(sizes, 1)[:, :, None], rule.centres)
-    return means, sizes, moves.sum() / sizes.sum()
-
-
-def _explore(vectors: DataFrame, seeds: np.ndarray) -> tuple[_Rule, np.ndarray]:
-    """The rule and means of the cheapest split without an empty cluster. The first pass never has one."""
-    rule, best_spread, best = _Rule(seeds), -np.inf, None
-    for _ in range(EXPLORING_PASSES):
-        means, sizes, _ = _apply(vectors, rule)
-        # The cost within clusters falls as the spread between them rises.
-        spread = np.where(sizes.all(axis=1), (sizes * np.square(means).sum(axis=2)).sum(axis=1), -np.inf)
-        if spread.max() > best_spread:
-            start = np.isclose(spread, spread.max(), rtol=1e-10, atol=0).argmax()
-            best_spread, best = spread.max(), (rule.only(start), means[[start]])
-        rule = _Rule(means, sizes)
-    return best
+    return means, sizes, moves.sum(axis=1) / sizes.sum(axis=1)
+
+
+class _Split(NamedTuple):
+    """Where one start ended. The cost within clusters falls as the ``spread`` between them rises."""
+
+    settled: bool
+    spread: float
+    rule: _Rule
+    means: np.ndarray
+
+    def merit(self) -> tuple[bool, float]:
+        """What splits are compared by. The order in which sums were added up must not decide between equal ones."""
+        return self.settled, float(f"{self.spread:.9e}")
+
+
+def _run_starts(vectors: DataFrame, seeds: np.ndarray) -> Iterator[_Split]:
+    """Run all the starts side by side, each until it settles or would lose a cluster. The first pass loses none."""
+    rule = _Rule(seeds)
+    means, sizes, _ = _apply(vectors, rule)
+    for n_passes in range(1, MAX_PASSES + 1):
+        following = _Rule(means, sizes if n_passes < EXPLORING_PASSES else None)
+        next_means, next_sizes, moved = _apply(vectors, following, previous=rule)
+        settled = (moved <= SETTLED) & (following.sizes is None)
+        going = ~settled & next_sizes.all(axis=1)
+        if n_passes == MAX_PASSES and going.any():
+            log.warning("%d k-means starts did not converge in %d passes", going.sum(), MAX_PASSES)
+            going[:] = False
+        for start in np.flatnonzero(~going):
+            spread = sizes[start] @ np.square(means[start]).sum(axis=1)
+            yield _Split(settled[start], spread, rule.only([start]), means[[start]])
+        if not going.any():
+            return
+        rule, means, sizes = following.only(going), next_means[going], next_sizes[going]
 
 
 def cluster(
@@ -124,16 +148,14 @@ def cluster(
 
     Gives nothing if ``features`` has fewer distinct values than there are to be clusters.
     """
-    affordable = max(1, MAX_CENTRE_CELLS // max(1, n_clusters * n_features))
-    seeds = _seed_centres(vectors, n_features, n_clusters, min(n_starts, affordable), seed)
-    if seeds is None:
+    at_once = max(1, MAX_CENTRE_CELLS // max(1, n_clusters * n_features))
+    batches = (range(n_starts)[first : first + at_once] for first in range(0, n_starts, at_once))
+    seeded = (_seed_centres(vectors, n_features, n_clusters, starts, seed) for starts in batches)
+    possible = takewhile(lambda seeds: seeds is not None, seeded)
+    best = max((split for seeds in possible for split in _run_starts(vectors, seeds)), key=_Split.merit, default=None)
+    if best is None:
         return None
-    rule, means = _explore(vectors, seeds)
-    for _ in range(MAX_PASSES):
-        following, sizes, moved = _apply(vectors, _Rule(means), previous=rule)
-        if moved <= SETTLED or not sizes.all():
-            break
-        rule, means = _Rule(means), following
+    rule, means = best.rule, best.means
 
     def membership(features: pa.Array) -> pa.Array:
         rows = to_numpy(features)

@@ -4,6 +4,7 @@ Both models are ridge-penalized and linear. The penalty follows from a prior on
 connectome can explain, so it scales with the number of edges and needs no tuning on held-out data.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,6 +21,9 @@ from edgewise.learning.features import FOLD, N_FOLDS, as_ml_vectors, feature_arr
 from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import concurrently, materialize
 
+log = logging.getLogger(__name__)
+
+MAX_STEPS = 200
 # Prior variance of a subject's log odds of being a patient, over all edges together.
 LOG_ODDS_VARIANCE = 3.0
 # Prior share of the variance in age that all edges together explain.
@@ -58,6 +62,8 @@ def _predict_held_out(
     profiles = examples.selectExpr(*(f"struct(count({each}), stddev_pop({each}))" for each in labels)).first()
     trainings = [partial(train, examples.where(f"fold != {fold}"), *profiles[fold]) for fold in left_out]
     *fold_models, model = concurrently(subjects.sparkSession, *trainings)
+    if n_unfinished := sum(each.summary.totalIterations >= MAX_STEPS for each in (*fold_models, model) if each):
+        log.warning("%d of %d models did not converge in %d steps", n_unfinished, N_FOLDS + 1, MAX_STEPS)
 
     def held_out(fold: int, fold_model: Model | None) -> DataFrame:
         rows = subjects.where(f"fold = {fold}")
@@ -99,7 +105,7 @@ def classify_diagnosis(tested: TestedEdges) -> CrossValidation:
             return None
         penalty = tested.n_edges / (LOG_ODDS_VARIANCE * n_examples)
         # Without edges the odds stay even: the other folds' share of cases runs against a fold's own.
-        learner = LogisticRegression(regParam=penalty, fitIntercept=tested.n_edges > 0, maxIter=200, tol=1e-4)
+        learner = LogisticRegression(regParam=penalty, fitIntercept=tested.n_edges > 0, maxIter=MAX_STEPS, tol=1e-4)
         return learner.fit(examples)
 
     scored, model = _predict_held_out(tested, "double(is_case)", "true", train, vector_to_array("probability")[1])
@@ -115,7 +121,7 @@ def predict_age(tested: TestedEdges) -> CrossValidation:
             return None
         penalty = max(tested.n_edges, 1) * (1 - AGE_SHARE_EXPLAINED) / AGE_SHARE_EXPLAINED
         # Spark ML averages the loss over subjects and divides the penalty by the label's spread.
-        return LinearRegression(regParam=penalty * age_sd / n_controls, maxIter=200).fit(controls)
+        return LinearRegression(regParam=penalty * age_sd / n_controls, maxIter=MAX_STEPS).fit(controls)
 
     scored, model = _predict_held_out(tested, "double(age)", "NOT is_case", train, F.col("prediction"))
     predictions = scored.selectExpr(
