@@ -5,12 +5,16 @@ together is a new graph, whose modules are the group's networks. Unlike those of
 they cannot be driven by a few people with strong correlations, and they come with a stability.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from edgewise.functions.sql import named, over
+from edgewise.errors import TooLargeError
+from edgewise.functions.sql import identifier, named, over
 from edgewise.functions.triangle import EDGE
-from edgewise.operators.graphs import as_strips, measure_graphs, weight_matrix
+from edgewise.operators.graphs import MAX_REGIONS, measure_graphs, weight_matrix
 from edgewise.operators.squares import both_directions
 from edgewise.runtime import as_lookup, materialize
 
@@ -28,6 +32,8 @@ def _bisect(gains: np.ndarray) -> np.ndarray:
 def split_into_modules(roi_i: np.ndarray, roi_j: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Newman's (2006) spectral modularity on the positive weights. A module is named by its smallest region."""
     regions = np.union1d(roi_i, roi_j)
+    if len(regions) > MAX_REGIONS:
+        raise TooLargeError(f"more than {MAX_REGIONS:,} regions in an atlas")
     graph = weight_matrix(regions, roi_i, roi_j, np.maximum(weights, 0))
     modules, strength = regions.copy(), graph.sum(axis=1)
     if not strength.any():
@@ -52,6 +58,18 @@ def _mark_together(roi_i: np.ndarray, roi_j: np.ndarray, weights: np.ndarray) ->
     return roi_i, roi_j, modules[np.searchsorted(regions, roi_i)] == modules[np.searchsorted(regions, roi_j)]
 
 
+def _split_groups(agreement: DataFrame, group: str) -> DataFrame:
+    """Each group's ``module`` per ``roi``. Its graph streams into the task, which holds one matrix of the atlas."""
+
+    def split(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = pa.Table.from_batches([batch.select([*EDGE, "agreement"]) for batch in batches])
+        regions, modules = split_into_modules(*(column.to_numpy() for column in edges.columns))
+        yield pa.record_batch({group: pa.repeat(key[0], len(regions)), "roi": regions, "module": modules})
+
+    schema = agreement.selectExpr(identifier(group), "roi_i AS roi", "roi_i AS module").schema
+    return agreement.select(group, *EDGE, "agreement").groupBy(group).applyInArrow(split, schema)
+
+
 def find_consensus(strips: DataFrame, group: str) -> DataFrame:
     """Per ``group`` and region: its ``module``, the module's ``n_regions``, and how well subjects agree.
 
@@ -63,9 +81,7 @@ def find_consensus(strips: DataFrame, group: str) -> DataFrame:
     agreement = materialize(
         votes.groupBy(group, *EDGE).agg(*named(agreement="avg(double(together))", n_subjects="count(*)"))
     )
-    consensus = materialize(
-        measure_graphs(as_strips(agreement, "agreement"), [group], split_into_modules, roi="int", module="int")
-    )
+    consensus = materialize(_split_groups(agreement, group))
     edges, n_bytes = both_directions(agreement), 48 * consensus.count()
     for region in ("roi", "other_roi"):
         edges = edges.join(as_lookup(consensus.toDF(group, region, f"{region}_module"), n_bytes), [group, region])

@@ -17,9 +17,13 @@ MAX_REGIONS = 10_000
 SHARD_EDGES = 100_000
 SHARD_REGIONS = 64
 SHARD_FAN_IN = 16
+STACK_CELLS = 1_000_000
+POWER_STEPS = 200
 
 # From the regions at the edges' two ends and their weights, to the columns of a table about the graph.
 GraphMeasure = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+# From symmetric matrices over (subject, region, region), NaN where there is no value, to arrays over (subject, region).
+StackMeasure = Callable[[np.ndarray], tuple[np.ndarray, ...]]
 
 
 def measure_graphs(strips: DataFrame, by: Sequence[str], measure: GraphMeasure, **types: str) -> DataFrame:
@@ -94,6 +98,55 @@ def describe_components(edges: DataFrame, by: Sequence[str], largest_graph: int)
     return regions.select("*", *named(n_regions=f"count(*) {component}", n_edges=f"sum(degree) {component} DIV 2"))
 
 
+def _measure_stacks(
+    strips: DataFrame, measure: StackMeasure, names: Sequence[str], regions: np.ndarray | None = None
+) -> DataFrame:
+    """``subject_id``, ``roi`` and the named measures, computed for many subjects' matrices at a time.
+
+    Without ``regions``, a subject has a row for each region where they have any value.
+    """
+
+    def measure_some(graphs: pa.Array, rois: np.ndarray) -> pa.Array:
+        roi_i, first_j, means = map(to_numpy, graphs.flatten().flatten())
+        strip, slot = np.nonzero(~np.isnan(means))
+        graph = np.repeat(np.arange(len(graphs)), graphs.value_lengths().to_numpy())[strip]
+        rows, columns = rois.searchsorted(roi_i[strip]), rois.searchsorted(first_j[strip] + slot)
+        stack = np.full((len(graphs), len(rois), len(rois)), np.nan)
+        stack[graph, rows, columns] = stack[graph, columns, rows] = means[strip, slot]
+        wanted = ~np.isnan(stack).all(axis=2) | (regions is not None)
+        fields = {name: values[wanted] for name, values in zip(names, measure(stack))}
+        offsets = np.cumsum([0, *wanted.sum(axis=1)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, to_struct(roi=rois[np.nonzero(wanted)[1]].astype(np.int32), **fields))
+
+    def measure_batch(graphs: pa.Array) -> pa.Array:
+        rois = regions
+        if rois is None:
+            roi_i, first_j, means = map(to_numpy, graphs.flatten().flatten())
+            rois = np.union1d(roi_i, (first_j[:, None] + np.arange(means.shape[1]))[~np.isnan(means)])
+        step = max(STACK_CELLS // len(rois) ** 2, 1)
+        return pa.concat_arrays([measure_some(graphs[at : at + step], rois) for at in range(0, len(graphs), step)])
+
+    graphs = strips.groupBy("subject_id").agg(*named(strips="collect_list(struct(roi_i, first_j, means))"))
+    table_type = f"array<struct<roi int, {', '.join(f'{name} double' for name in names)}>>"
+    return graphs.select("subject_id", F.inline(F.arrow_udf(measure_batch, table_type)("strips")))
+
+
+def leading_eigenvectors(weights: np.ndarray) -> np.ndarray:
+    """The positive unit eigenvector of each matrix in a stack, whose cells off the diagonal are all positive.
+
+    Power iteration settles within a few dozen steps. Only a graph that nearly falls apart needs a full decomposition.
+    """
+    vectors = np.ones((*weights.shape[:2], 1))
+    for _ in range(POWER_STEPS):
+        previous, vectors = vectors, weights @ vectors + vectors
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        moving = np.abs(vectors - previous).max(axis=(1, 2)) > 1e-14
+        if not moving.any():
+            break
+    vectors[moving] = np.abs(np.linalg.eigh(weights[moving]).eigenvectors[:, :, -1:])
+    return vectors[:, :, 0]
+
+
 def eigenvector_centrality(strips: DataFrame, edges: DataFrame) -> DataFrame:
     """``subject_id, roi, centrality`` over all the regions of ``edges``.
 
@@ -103,21 +156,18 @@ def eigenvector_centrality(strips: DataFrame, edges: DataFrame) -> DataFrame:
     distinct = both_directions(edges).select("roi").distinct()
     regions = np.array(sorted(row.roi for row in collect_at_most(distinct, MAX_REGIONS, "regions in an atlas")))
 
-    def leading_eigenvector(*links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = np.maximum(1 + weight_matrix(regions, *links), 0.001)
-        np.fill_diagonal(weights, 0)
-        return regions, np.abs(np.linalg.eigh(weights).eigenvectors[:, -1])
+    def centralities(stack: np.ndarray) -> tuple[np.ndarray]:
+        return (leading_eigenvectors(np.maximum(1 + np.nan_to_num(stack), 0.001) * (1 - np.eye(len(regions)))),)
 
-    return measure_graphs(strips, ["subject_id"], leading_eigenvector, roi="int", centrality="double")
+    return _measure_stacks(strips, centralities, ["centrality"], regions)
 
 
-def _strength_and_clustering(roi_i: np.ndarray, roi_j: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    regions, n_measured = np.unique(np.concatenate([roi_i, roi_j]), return_counts=True)
-    graph = weight_matrix(regions, roi_i, roi_j, np.maximum(values, 0))
-    closed = (graph @ graph * graph).sum(axis=1)
-    possible = np.square(graph.sum(axis=1)) - np.square(graph).sum(axis=1)
-    clustering = np.divide(closed, possible, out=np.zeros(len(regions)), where=possible > 0)
-    return regions, graph.sum(axis=1) / n_measured, clustering
+def _strength_and_clustering(stack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    graphs, n_measured = np.fmax(stack, 0), (~np.isnan(stack)).sum(axis=2)
+    closed = (graphs @ graphs * graphs).sum(axis=2)
+    possible = np.square(graphs.sum(axis=2)) - np.square(graphs).sum(axis=2)
+    clustering = np.divide(closed, possible, out=np.zeros_like(closed), where=possible > 0)
+    return graphs.sum(axis=2) / np.maximum(n_measured, 1), clustering
 
 
 def region_measures(strips: DataFrame) -> DataFrame:
@@ -126,6 +176,6 @@ def region_measures(strips: DataFrame) -> DataFrame:
     ``strength`` is the mean weight of the region's measured edges. ``clustering`` is how strongly its
     neighbours are connected to each other (Zhang and Horvath, 2005).
     """
-    measures = dict.fromkeys(["strength", "clustering"], "double")
-    regions = measure_graphs(strips, ["subject_id"], _strength_and_clustering, roi="int", **measures)
-    return regions.unpivot(["subject_id", "roi"], list(measures), "measure", "value")
+    measures = ["strength", "clustering"]
+    regions = _measure_stacks(strips, _strength_and_clustering, measures)
+    return regions.unpivot(["subject_id", "roi"], measures, "measure", "value")
