@@ -4,6 +4,8 @@ A resample is a count per subject, never a copy of the data. Each block of subje
 own counts from the seed: first how many of the draws fall in the block, then on whom.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame
 from edgewise.functions.gram import factorize
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
-from edgewise.inference.tiles import Tiling, seated_design
+from edgewise.inference.tiles import Tiling, each_block, pack_blocks
 from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import collect_at_most
 
@@ -43,19 +45,18 @@ def resample_counts(sizes: np.ndarray, block: int, n_resamples: int, seed: int)
 def _contrasts(seats: DataFrame, sizes: np.ndarray, width: int, n_resamples: int, seed: int) -> dict[int, list[float]]:
     """The last row of ``(X'X)^-1`` for each resample in which the last term is estimable."""
 
-    def weighted_grams(key: tuple, block_seats: pa.Table) -> pa.Table:
-        (design,) = seated_design(block_seats)
-        counts = resample_counts(sizes, key[0].as_py(), n_resamples, seed)
-        columns = {f"cell_{k}": (counts @ (design * design[:, [k]])).ravel() for k in range(width)}
+    def weighted_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draw, term = np.divmod(np.arange(n_resamples * width, dtype=np.int32), np.int32(width))
-        return pa.table({"draw": draw, "term": term, **columns})
+        for block, design in each_block(batches):
+            counts = resample_counts(sizes, block, n_resamples, seed)
+            columns = {f"cell_{k}": (counts @ (design * design[:, [k]])).ravel() for k in range(width)}
+            yield pa.record_batch({"draw": draw, "term": term, **columns})
 
     cells = [f"cell_{k}" for k in range(width)]
     schema = ", ".join(["draw int", "term int", *(f"{cell} double" for cell in cells)])
     grams = (
-        seats.repartition(len(sizes), "block")
-        .groupBy("block")
-        .applyInArrow(weighted_grams, schema)
+        pack_blocks(seats)
+        .mapInArrow(weighted_grams, schema)
         .groupBy("draw", "term")
         .agg(*named(line=f"array({', '.join(f'sum({cell})' for cell in cells)})"))
         .groupBy("draw")
@@ -73,19 +74,19 @@ def percentile_intervals(
     estimates = tested.fits.select(*EDGE, "betas")
     if tested.n_edges == 0:
         return estimates.selectExpr("*", "double(NULL) AS ci_low", "double(NULL) AS ci_high")
-    tiling = Tiling.of(tested.design.n_rows, tested.n_edges)
-    seats, sizes = tiling.deal_seats(tested.design.rows, 1, seed), tiling.block_sizes()
+    tiling = Tiling.of(tested.design.n_rows, tested.n_edges, n_resamples)
+    seats, sizes = tiling.deal_seats(tested.design.rows, seed), tiling.block_sizes()
     contrasts = _contrasts(seats, sizes, tested.design.width, n_resamples, seed)
     usable, contrast_rows = list(contrasts), np.array(list(contrasts.values()))
 
-    def refit(block: int, designs: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    def refit(block: int, design: np.ndarray, _: pa.ChunkedArray) -> Callable[[np.ndarray], np.ndarray]:
         """Taking the other terms' share out of the values leaves the last coefficient as it was."""
-        weights = resample_counts(sizes, block, n_resamples, seed)[usable] * (contrast_rows @ designs[0].T)
-        return (weights @ residuals)[None]
+        weights = resample_counts(sizes, block, n_resamples, seed)[usable] * (contrast_rows @ design.T)
+        return lambda residuals: (weights @ residuals)[None]
 
     def ends(roi_i: np.ndarray, roi_j: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
         low, high = np.quantile(sums[0], [(1 - coverage) / 2, (1 + coverage) / 2], axis=0)
         return {"roi_i": roi_i, "roi_j": roi_j, "ci_low": low, "ci_high": high}
 
     schema = "roi_i int, roi_j int, ci_low double, ci_high double"
-    return estimates.join(tiling.sum_over_tiles(tested, seats, refit, ends, schema), list(EDGE))
+    return estimates.join(tiling.sum_over_tiles(tiling.lanes(tested, seats), refit, ends, schema), list(EDGE))

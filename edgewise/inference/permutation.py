@@ -1,16 +1,16 @@
 """Permutation tests (Freedman and Lane, 1983): shuffle the residuals of the model without the group.
 
 Pairing residuals with shuffled design rows gives the same fits as shuffling the residuals, so only
-the narrow design has to move. Spark deals it to the blocks of subjects at random, and each task
-reorders it within its block. Every shuffle is thereby uniform over all orders of all subjects.
-Shuffles of one deal share only their block means, which carry one part in a block's size of a
-statistic's variance; a sample of one block has fully independent shuffles.
+the narrow design has to move. A sample of one block is shuffled in its task. In a larger one, each
+shuffle is its own keyed permutation of all seats, by which every block sends its design rows to the
+others. Either way the shuffles are independent of each other.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from edgewise.functions.distributions import f_tail
@@ -18,14 +18,14 @@ from edgewise.functions.numeric import ROUNDING
 from edgewise.functions.sql import literal, named
 from edgewise.functions.strips import pack_edges
 from edgewise.functions.triangle import EDGE
-from edgewise.inference.tiles import Tiling
+from edgewise.inference.tiles import Tiling, each_block, pack_blocks
 from edgewise.operators.graphs import describe_components, measure_graphs
 from edgewise.operators.regression import TestedEdges
 from edgewise.operators.squares import both_directions
 from edgewise.runtime import attach, constant_table, materialize
 
 N_SHUFFLES = 1000
-N_DEALS = 10
+FEISTEL_STEPS = 8
 
 # Lets a shuffle that reproduces the observed statistic count, despite rounding.
 _TIE = "(1 - 1e-9)"
@@ -39,6 +39,46 @@ def _f_stats(explained: np.ndarray, error: np.ndarray) -> np.ndarray:
     return np.divide(explained, error, out=np.where(explained > 0, np.inf, 0.0), where=error > 0)
 
 
+def keyed_permutation(seats: np.ndarray, n_seats: int, key: list[int]) -> np.ndarray:
+    """Where one random permutation of all seats takes the given ones, without working out the others.
+
+    It is a Feistel network, applied again to any value that lands beyond the last seat (Black and Rogaway, 2002).
+    """
+    half = (max(n_seats - 1, 255).bit_length() + 1) // 2
+    tables = np.random.default_rng(key).integers(1 << half, size=(FEISTEL_STEPS, 1 << half))
+    moved, pending = np.array(seats), np.arange(len(seats))
+    while len(pending):
+        left, right = np.divmod(moved[pending], 1 << half)
+        for table in tables:
+            left, right = right, left ^ table[right]
+        moved[pending] = left << half | right
+        pending = pending[moved[pending] >= n_seats]
+    return moved
+
+
+def _parcel_type(n_terms: int) -> np.dtype:
+    return np.dtype([("draw", np.int32), ("slot", np.int32), ("row", float, (n_terms,))])
+
+
+def _send_rows(seats: DataFrame, tiling: Tiling, basis: np.ndarray, n_shuffles: int, seed: int) -> DataFrame:
+    """(block, parcel): the orthonormal design rows that the shuffles take from one block to the seats of another."""
+    n_seats, n_blocks = tiling.n_subjects, tiling.n_blocks
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, design in each_block(batches):
+            own = block + n_blocks * np.arange(len(design))
+            moved = np.concatenate([keyed_permutation(own, n_seats, [seed, k]) for k in range(n_shuffles)])
+            (slots, targets), rows = np.divmod(moved, n_blocks), design @ basis.T
+            by_target = np.split(targets.argsort(kind="stable"), np.bincount(targets).cumsum()[:-1])
+            for target, chosen in enumerate(by_target):
+                parcel = np.empty(len(chosen), _parcel_type(len(basis)))
+                parcel["draw"], sender = np.divmod(chosen, len(own))
+                parcel["slot"], parcel["row"] = slots[chosen], rows[sender]
+                yield pa.record_batch({"block": pa.array([target], pa.int32()), "parcel": [parcel.tobytes()]})
+
+    return pack_blocks(seats).mapInArrow(send, "block int, parcel binary")
+
+
 def shuffled_fits(tested: TestedEdges, n_shuffles: int, seed: int, summary: ShuffleSummary, schema: str) -> DataFrame:
     """Refit every edge under every shuffle (``draw``), and give the ``summary`` of each band of edges."""
     if tested.n_edges == 0:
@@ -47,25 +87,30 @@ def shuffled_fits(tested: TestedEdges, n_shuffles: int, seed: int, summary: Shuf
     # Residuals sum to zero in any order, so the intercept explains nothing and is left out.
     basis = np.array([line for line in whitener[1:] if any(line)])
 
-    def project(block: int, designs: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        random = np.random.default_rng([seed, block])
-        orthonormal = designs[1:] @ basis.T
-        sums = np.empty((len(basis) + 1, n_shuffles, residuals.shape[1]))
-        sums[0] = np.square(residuals).sum(axis=0)
-        for dealt, draws in zip(orthonormal, np.array_split(np.arange(n_shuffles), N_DEALS)):
-            orders = random.permuted(np.tile(np.arange(len(dealt)), (len(draws), 1)), axis=1)
-            for term, column in enumerate(np.ascontiguousarray(dealt.T), start=1):
-                sums[term, draws] = column[orders] @ residuals
+    def project(block: int, design: np.ndarray, parcels: pa.ChunkedArray) -> Callable[[np.ndarray], np.ndarray]:
+        if len(parcels) == 0:
+            rows = design @ basis.T
+            orders = np.random.default_rng(seed).permuted(np.tile(np.arange(len(rows)), (n_shuffles, 1)), axis=1)
+        else:
+            received = np.frombuffer(b"".join(parcels.to_pylist()), _parcel_type(len(basis)))
+            rows, orders = received["row"], np.empty((n_shuffles, len(design)), np.int64)
+            orders[received["draw"], received["slot"]] = np.arange(len(received))
+        columns = np.ascontiguousarray(rows.T)
+
+        def sums(residuals: np.ndarray) -> np.ndarray:
+            total = np.broadcast_to(np.square(residuals).sum(axis=0), (n_shuffles, residuals.shape[1]))
+            return np.stack([total, *(column.take(orders) @ residuals for column in columns)])
+
         return sums
 
     def summarize(roi_i: np.ndarray, roi_j: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
         explained = np.square(sums[1:])
         return summary(roi_i, roi_j, explained[-1], (sums[0] - explained.sum(axis=0)) / df)
 
-    tiling = Tiling.of(tested.design.n_rows, tested.n_edges)
-    # The first deal seats the residuals, and the others the design rows that they are paired with.
-    seats = tiling.deal_seats(tested.design.rows, N_DEALS + 1, seed)
-    return tiling.sum_over_tiles(tested, seats, project, summarize, schema)
+    tiling = Tiling.of(tested.design.n_rows, tested.n_edges, n_shuffles * len(basis))
+    seats = tiling.deal_seats(tested.design.rows, seed)
+    parcels = _send_rows(seats, tiling, basis, n_shuffles, seed) if tiling.n_blocks > 1 else None
+    return tiling.sum_over_tiles(tiling.lanes(tested, seats, parcels), project, summarize, schema)
 
 
 def _compare_with_maxima(observed: DataFrame, maxima: DataFrame, statistic: str, n_shuffles: int) -> DataFrame:

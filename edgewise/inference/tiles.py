@@ -7,18 +7,20 @@ broadcast, and a task's memory depends on neither the number of subjects nor the
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, PandasCogroupedOps
 
 from edgewise.functions.arrays import to_arrow, to_numpy
 from edgewise.functions.sql import named
 from edgewise.functions.strips import STRIP_WIDTH
 from edgewise.functions.triangle import EDGE
+from edgewise.joins import task_count
 from edgewise.operators.least_squares import NUISANCE_COEFFICIENTS
 from edgewise.operators.measurements import mean_strips
 from edgewise.operators.ranking import with_positions
@@ -28,10 +30,13 @@ from edgewise.runtime import materialize
 BLOCK_SUBJECTS = 4096
 BAND_EDGES = 128
 BLOCK_FAN_IN = 16
+BANDS_PER_TASK = 16
+# What a task may hold of a block's weights for all refits, and of its bands' sums.
+TASK_CELLS = 2**24
 
-# From a block's number, its design rows (deal, slot, term) and a tile's residuals (slot, edge), to
-# partial sums (sum, draw, edge).
-TileKernel = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+# From a block's number, its design rows (slot, term) and the ``parcel``s that were sent to it, to the function that
+# turns a tile's residuals (slot, edge) into partial sums (sum, draw, edge).
+TileKernel = Callable[[int, np.ndarray, pa.ChunkedArray], Callable[[np.ndarray], np.ndarray]]
 # From a band's ``roi_i`` and ``roi_j`` in edge order and its total sums, to the columns of a table.
 Summary = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
@@ -40,11 +45,16 @@ _Outlet = Callable[[tuple, np.ndarray, np.ndarray], pa.Table]
 _PARTIAL_SUMS = "part int, band int, edge bigint, sums array<array<double>>"
 
 
-def seated_design(seats: pa.Table) -> np.ndarray:
-    """A block's design rows as an array over (deal, slot, term)."""
-    ordered = seats.sort_by([("deal", "ascending"), ("slot", "ascending")])
-    n_deals = len(ordered["deal"].unique())
-    return to_numpy(ordered["x"]).reshape(n_deals, len(ordered) // n_deals, -1)
+def pack_blocks(seats: DataFrame) -> DataFrame:
+    """One row per ``block``, with its ``design`` in the order of the slots, each block in a task of its own."""
+    spread = seats.repartition(task_count(seats), "block")
+    return spread.groupBy("block").agg(*named(design="sort_array(collect_list(struct(slot, x))).x"))
+
+
+def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The number and the design rows of the packed blocks in a task."""
+    for batch in batches:
+        yield from ((block.as_py(), to_numpy(design.values)) for block, design in zip(batch["block"], batch["design"]))
 
 
 def _tile_residuals(tile: pa.Table, design: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +82,16 @@ def _summarize(summary: Summary, _: tuple, edges: np.ndarray, sums: np.ndarray)
 
 
 def _run_tiles(tiles: PandasCogroupedOps, kernel: TileKernel, outlet: _Outlet, schema: str) -> DataFrame:
-    def run_tile(key: tuple, tile: pa.Table, block_seats: pa.Table) -> pa.Table:
-        designs = seated_design(block_seats)
-        edges, residuals = _tile_residuals(tile, designs[0])
-        return outlet(key, edges, kernel(key[0].as_py(), designs, residuals))
+    def run_lane(key: tuple, bands: pa.Table, sent: pa.Table) -> pa.Table:
+        (design,) = to_numpy(sent["design"].drop_null())
+        refit, results = kernel(key[0].as_py(), design, sent["parcel"].drop_null()), []
+        # A lane without bands still needs a table of the right columns.
+        for band in list(bands["band"].unique()) or [key[1]]:
+            edges, residuals = _tile_residuals(bands.filter(pc.equal(bands["band"], band)), design)
+            results.append(outlet((key[0], band), edges, refit(residuals)))
+        return pa.concat_tables(results)
 
-    return tiles.applyInArrow(run_tile, schema)
+    return tiles.applyInArrow(run_lane, schema)
 
 
 def _add_parts(sums: DataFrame, outlet: _Outlet, schema: str) -> DataFrame:
@@ -96,30 +110,34 @@ class Tiling:
     n_subjects: int
     n_blocks: int
     n_bands: int
+    bands_per_task: int
 
     @classmethod
-    def of(cls, n_subjects: int, n_edges: int) -> "Tiling":
-        return cls(n_subjects, max(1, math.ceil(n_subjects / BLOCK_SUBJECTS)), max(1, math.ceil(n_edges / BAND_EDGES)))
+    def of(cls, n_subjects: int, n_edges: int, n_sums: int) -> "Tiling":
+        """For a kernel that gives ``n_sums`` sums per edge, and so has as many weights per subject."""
+        affordable = max(TASK_CELLS // n_sums, 1)
+        block = BLOCK_SUBJECTS if n_subjects <= BLOCK_SUBJECTS else min(BLOCK_SUBJECTS, affordable)
+        n_blocks, n_bands = max(1, math.ceil(n_subjects / block)), max(1, math.ceil(n_edges / BAND_EDGES))
+        return cls(n_subjects, n_blocks, n_bands, max(min(BANDS_PER_TASK, affordable // BAND_EDGES), 1))
 
     def block_sizes(self) -> np.ndarray:
         size, n_larger = divmod(self.n_subjects, self.n_blocks)
         return size + (np.arange(self.n_blocks) < n_larger)
 
-    def deal_seats(self, subjects: DataFrame, n_deals: int, seed: int) -> DataFrame:
-        """Deal the subjects at random to the same (``block``, ``slot``) seats, ``n_deals`` times over.
+    def deal_seats(self, subjects: DataFrame, seed: int) -> DataFrame:
+        """Deal the subjects at random to seats. Seat ``k`` is in ``block`` ``k % n_blocks``, at its next ``slot``.
 
         The order comes from a hash of the ids, so it does not depend on how the input is partitioned.
         """
-        copies = subjects.selectExpr("subject_id", "x", f"explode(sequence(0, {n_deals - 1})) AS deal")
-        ordered = with_positions(copies, ["deal"], [f"xxhash64(subject_id, deal, {int(seed)})", "subject_id"])
+        order = [f"xxhash64(subject_id, 0, {int(seed)})", "subject_id"]
         seats = named(block=f"int(position % {self.n_blocks})", slot=f"int(position DIV {self.n_blocks})")
-        return materialize(ordered.select("subject_id", "x", "deal", *seats))
+        return materialize(with_positions(subjects, [], order).select("subject_id", "x", *seats))
 
     def _tiles(self, tested: TestedEdges, seats: DataFrame) -> DataFrame:
-        """Every subject's strips in their seat of the first deal, and each block's copy of the coefficients."""
-        own_seats = replace(tested.design, rows=seats.where("deal = 0").select("subject_id", "block", "slot"))
+        """Every subject's strips in their seat, and each block's copy of the coefficients."""
+        own_seats = replace(tested.design, rows=seats.select("subject_id", "block", "slot"))
         terms = tested.fits.selectExpr(*EDGE, f"posexplode({NUISANCE_COEFFICIENTS}) AS (term, correlation)")
-        coefficients = mean_strips(terms, ["term"]).selectExpr(
+        coefficients = mean_strips(terms.repartition(task_count(terms), "roi_i"), ["term"]).selectExpr(
             "*", f"explode(sequence(0, {self.n_blocks - 1})) AS block", f"term - {tested.design.width} AS slot"
         )
         values = tested.stored_strips.join(own_seats.lookup(), "subject_id")
@@ -133,17 +151,24 @@ class Tiling:
             )
         )
 
-    def sum_over_tiles(
-        self, tested: TestedEdges, seats: DataFrame, kernel: TileKernel, summary: Summary, schema: str
-    ) -> DataFrame:
+    def lanes(self, tested: TestedEdges, seats: DataFrame, parcels: DataFrame | None = None) -> PandasCogroupedOps:
+        """Each block's bands in lanes, each with one copy of the block's design and ``parcels`` (block, parcel)."""
+        enough_tasks = min(self.n_bands, math.ceil(task_count(seats) / self.n_blocks))
+        n_lanes = max(enough_tasks, math.ceil(self.n_bands / self.bands_per_task))
+        sent = pack_blocks(seats).selectExpr("*", "binary(NULL) AS parcel")
+        if parcels is not None:
+            sent = sent.unionByName(parcels, allowMissingColumns=True)
+        copies = sent.selectExpr("*", f"explode(sequence(0, {n_lanes - 1})) AS lane")
+        tiles = self._tiles(tested, seats).selectExpr("*", f"band % {n_lanes} AS lane")
+        return tiles.groupBy("part", "lane").cogroup(copies.groupBy("block", "lane"))
+
+    def sum_over_tiles(self, tiles: PandasCogroupedOps, kernel: TileKernel, summary: Summary, schema: str) -> DataFrame:
         """Each band's ``summary`` of the kernel's sums, over the residuals of the model without its last term."""
 
         def outlet(n_parts: int) -> tuple[_Outlet, str]:
             """How a stage hands on its sums, given in how many parts it leaves each band."""
             return (partial(_summarize, summary), schema) if n_parts == 1 else (_pass_on, _PARTIAL_SUMS)
 
-        per_band = seats.drop("subject_id").selectExpr("*", f"explode(sequence(0, {self.n_bands - 1})) AS band")
-        tiles = self._tiles(tested, seats).groupBy("part", "band").cogroup(per_band.groupBy("block", "band"))
         n_parts = self.n_blocks
         sums = _run_tiles(tiles, kernel, *outlet(n_parts))
         while n_parts > 1:
