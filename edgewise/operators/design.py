@@ -1,6 +1,7 @@
 """Design matrices: covariates as SQL expressions, encoded as one array ``x`` per subject."""
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.numeric import finite
 from edgewise.functions.sql import identifier, literal, literal_array, named
+from edgewise.joins import task_count
 from edgewise.runtime import as_lookup, collect_at_most, materialize
 
 MAX_TERMS = 2_000
+TERMS_PER_BUNDLE = 1_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,11 @@ class Encoding:
 
     covariates: tuple[Covariate, ...]
 
+    @classmethod
+    def unnamed(cls, width: int) -> "Encoding":
+        """For arrays ``x`` that exist already, and whose positions may mean something else in every study."""
+        return cls(tuple(Covariate(f"x{k}", f"x[{k}]") for k in range(1, width)))
+
     @property
     def terms(self) -> list[str]:
         return ["intercept", *(name for name, _ in self._columns())]
@@ -75,15 +83,12 @@ class Encoding:
         return " AND ".join([all_present(self.covariates), *known])
 
     def apply(self, subjects: DataFrame) -> DataFrame:
-        """Add ``x``. A null covariate contributes zeros, so studies can share terms that only some use."""
+        """Add ``x``. A null covariate contributes zeros."""
         values = [f"{each.expression} AS _covariate_{k}" for k, each in enumerate(self.covariates)]
         vector = F.expr(f"array({', '.join(['1d', *(sql for _, sql in self._columns())])})")
         encoded = subjects.selectExpr("*", *values).withColumn("x", vector)
         return encoded.drop(*(f"_covariate_{k}" for k in range(len(values))))
 
-    def uncentred(self) -> "Encoding":
-        return Encoding(tuple(replace(covariate, centre=0.0) for covariate in self.covariates))
-
     def to_json(self) -> str:
         return json.dumps([asdict(covariate) for covariate in self.covariates])
 
@@ -143,15 +148,35 @@ def encode(sample: DataFrame, covariates: Sequence[Covariate]) -> Design:
     return Design(encoding.apply(sample), encoding, sum(row.n_rows for row in found if row.position == 0))
 
 
-def design_cells(design: Design, subject: str) -> DataFrame:
-    """The design in the covariates' own units, one row per subject and term."""
-    rows = design.encoding.uncentred().apply(design.rows)
-    return rows.selectExpr(subject, "posexplode(x) AS (position, value)").select(
-        subject,
-        *named(term=f"{literal_array(design.encoding.terms)}[position]"),
-        "value",
-        *named(is_contrast=f"position = {design.width - 1}"),
+def design_cells(sample: DataFrame, covariates: Sequence[Covariate], subject: str) -> DataFrame:
+    """The design in the covariates' own units, one row per subject and term. The last covariate is the contrast.
+
+    The factors' levels stay a table, so there may be any number of them. They are handed to the subjects in bundles,
+    each of which is copied to every task.
+    """
+    factors = [each for each in covariates if each.categorical]
+    numbers = [Covariate("intercept", "1d"), *(each for each in covariates if not each.categorical)]
+    cells = (f"{literal(each.name)}, {each.expression}, {each is covariates[-1]}" for each in numbers)
+    plain = sample.selectExpr(subject, f"stack({len(numbers)}, {', '.join(cells)}) AS (term, value, is_contrast)")
+    if not factors:
+        return plain
+
+    people = sample.selectExpr(subject, f"array({', '.join(each.expression for each in factors)}) AS levels")
+    levels = materialize(people.selectExpr("posexplode(levels) AS (factor, level)").distinct())
+    baselines = levels.groupBy("factor").agg(*named(level="min(level)"))
+    n_bundles, n_tasks = max(math.ceil(levels.count() / TERMS_PER_BUNDLE), 1), task_count(sample)
+    bundles = (
+        levels.join(F.broadcast(baselines), ["factor", "level"], "anti")
+        .groupBy(*named(bundle=f"pmod(hash(level), {n_bundles})"))
+        .agg(*named(terms="collect_list(struct(factor, level))"))
+        .selectExpr("*", f"explode(sequence(0, {n_tasks - 1})) AS share")
     )
+    keys = f"pmod(hash({subject}), {n_tasks}) AS share", f"explode(sequence(0, {n_bundles - 1})) AS bundle"
+    spread = people.selectExpr("*", *keys).repartition(n_tasks, "share", "bundle")
+    indicators = spread.join(bundles.hint("shuffle_hash"), ["share", "bundle"]).selectExpr("*", "inline(terms)")
+    term = f"{literal_array(each.name for each in factors)}[factor] || '=' || level"
+    is_contrast = f"{covariates[-1].categorical} AND factor = {len(factors) - 1}"
+    return plain.union(indicators.selectExpr(subject, term, "double(levels[factor] = level)", is_contrast))
 
 
 def absorb(design: Design, group: str) -> Design:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +11,9 @@ from edgewise.functions.strips import FIRST_J, SLOT, STRIP, per_slot
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.design import Covariate, Design, all_present, encode
 from edgewise.operators.least_squares import COEFFICIENTS, fit_edges
-from edgewise.operators.measurements import keep_measured, mean_strips, measured_edges, unpack_means
+from edgewise.operators.measurements import filled_edges, keep_measured, mean_strips, unpack_means
 from edgewise.operators.moments import Moments, sum_moments
-from edgewise.runtime import as_lookup, concurrently, gather_small_groups, materialize, prefilter
+from edgewise.runtime import as_lookup, fits_broadcast, gather_small_groups, materialize
 
 
 def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str) -> Design:
@@ -36,18 +35,18 @@ def observe(design: Design, values: DataFrame) -> DataFrame:
 
 
 def _design_and_strips(
-    subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], stored: bool, keep: dict[str, str]
+    subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], keep: dict[str, str]
 ) -> tuple[Design, DataFrame]:
-    """The sample's design and its averaged runs, which don't depend on each other."""
+    """The sample's design and its stored averages, from one scan of the measurements.
 
-    def average() -> DataFrame:
-        members = subjects.where(all_present(terms)).select("subject_id")
-        strips = mean_strips(prefilter(measurements, members, 16 * members.count()))
-        return materialize(strips) if stored else strips
-
-    select = partial(design_for, subjects, measurements, terms, **keep)
-    design, strips = concurrently(subjects.sparkSession, select, average)
-    return design, strips
+    Other people only matter for which edges exist. Where that takes no shuffle, they are averaged as one, without id.
+    """
+    members = subjects.where(all_present(terms)).selectExpr("subject_id", "subject_id AS _member")
+    if fits_broadcast(subjects.sparkSession, 24 * members.count()):
+        marked = measurements.join(members.hint("broadcast"), "subject_id", "left")
+        measurements = marked.drop("subject_id").withColumnRenamed("_member", "subject_id")
+    strips = materialize(mean_strips(measurements))
+    return design_for(subjects, strips, terms, **keep), strips
 
 
 @dataclass(frozen=True)
@@ -64,11 +63,11 @@ class Regression:
 
     @classmethod
     def prepare(
-        cls, subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], stored: bool = False, **keep: str
+        cls, subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str
     ) -> "Regression":
-        """Select the sample and average its runs. Set ``stored`` to pass over the values more than once."""
-        design, strips = _design_and_strips(subjects, measurements, terms, stored, keep)
-        return cls(design, strips, measured_edges(measurements))
+        """Select the sample and average its runs."""
+        design, strips = _design_and_strips(subjects, measurements, terms, keep)
+        return cls(design, strips, filled_edges(strips))
 
     def observations(self) -> DataFrame:
         """Each value beside its subject's design row."""
@@ -101,7 +100,7 @@ class TestedEdges:
         cls, subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str
     ) -> "TestedEdges":
         """Select the sample, average its runs and fit the edges."""
-        return cls.fit(*_design_and_strips(subjects, measurements, terms, stored=True, keep=keep))
+        return cls.fit(*_design_and_strips(subjects, measurements, terms, keep))
 
     @classmethod
     def fit(cls, design: Design, stored_strips: DataFrame) -> "TestedEdges":

@@ -24,10 +24,10 @@ class Biobank:
     def read(cls, spark: SparkSession, data_dir: str) -> "Biobank":
         return cls(read_table(spark, data_dir, "bank_subjects"), read_table(spark, data_dir, "bank_edges"))
 
-    def compare(self, comparison: Comparison, among: str = "true", stored: bool = False, **keep: str) -> Regression:
+    def compare(self, comparison: Comparison, among: str = "true", **keep: str) -> Regression:
         """The case-control model of the subjects who meet the condition ``among``, with columns to ``keep``."""
         members = comparison.members(self.subjects.where(among))
-        return Regression.prepare(members, self.measurements, comparison.terms, stored, **keep)
+        return Regression.prepare(members, self.measurements, comparison.terms, **keep)
 
     def fit_testable(self, comparison: Comparison, among: str = "true", **keep: str) -> TestedEdges:
         """The case-control model's testable edges, ready for methods that go over them again."""

@@ -35,7 +35,7 @@ def edge_risk_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
     """One out-of-sample score per person of how patient-like they are. Stores each fold's ``weights``."""
-    regression = Biobank.read(spark, data_dir).compare(comparison, stored=True, fold=FOLD)
+    regression = Biobank.read(spark, data_dir).compare(comparison, fold=FOLD)
     weights = write_table(fold_weights(regression), output_folder(spark, output_dir, "risk"), "weights")
     return score_subjects(regression, weights)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.errors import StudyFailedError
 from edgewise.functions.triangle import EDGE
-from edgewise.operators.design import design_cells, encode, factor, numeric
+from edgewise.operators.design import design_cells, factor, numeric
 from edgewise.operators.groups import DEFAULT_COMPARISON, STANDARD_COVARIATES, Comparison, count_groups, flag_groups
 from edgewise.operators.least_squares import EFFECT_COLUMNS, coefficient_table, fit_edges
 from edgewise.operators.scaling import control_scales, standardize
@@ -93,7 +93,7 @@ def align_edges(spark: SparkSession, data_dir: str, comparison: Comparison = DEF
 def encode_design(spark: SparkSession, data_dir: str, comparison: Comparison = SITE_ADJUSTED) -> DataFrame:
     """A model's design matrix, cell by cell, with the one term under test marked."""
     sample = comparison.sample(read_table(spark, data_dir, "bank_subjects"))
-    return design_cells(encode(sample, comparison.terms), "subject_id")
+    return design_cells(sample, comparison.terms, "subject_id")
 
 
 def control_scale(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
@@ -103,4 +103,4 @@ def control_scale(spark: SparkSession, data_dir: str, comparison: Comparison = D
 
 def standardize_edges(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Every subject's edge values in units of the controls' spread."""
-    return standardize(Biobank.read(spark, data_dir).compare(comparison, stored=True))
+    return standardize(Biobank.read(spark, data_dir).compare(comparison))
