@@ -407,6 +407,16 @@ class NaiveBiobank:
         columns = {"n_edges": runs.count(axis=1), "similarity": similarity, "is_outlier": ~(similarity >= limit)}
         return pd.DataFrame(columns).reset_index()
 
+    def run_fingerprints(self):
+        deviations = (self._wide(self.rows, ["subject_id", "run_id"]) - self.values.mean().to_numpy()).fillna(0)
+        runs, lengths = deviations.index.to_frame(index=False), np.linalg.norm(deviations, axis=1)
+        unit, usable = deviations.to_numpy()[lengths > 0] / lengths[lengths > 0, None], runs[lengths > 0]
+        cosines = unit @ unit.T - 3 * np.eye(len(unit))
+        matches = usable.iloc[cosines.argmax(axis=1)].add_prefix("match_").set_index(usable.index)
+        matches["similarity"] = cosines.max(axis=1)
+        matches["same_subject"] = matches["match_subject_id"] == usable["subject_id"]
+        return runs.assign(n_runs=runs.groupby("subject_id")["run_id"].transform("size")).join(matches)
+
     def region_centrality(self):
         regions = sorted({roi for edge in self.values.columns for roi in edge})
         weights = np.tile(1 - np.eye(len(regions)), (len(self.values), 1, 1))
