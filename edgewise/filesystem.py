@@ -46,11 +46,18 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self.exists(name) and self._system.getFileStatus(self._path(name)).isFile()
 
+    def _glob(self, pattern: str):
+        return self._system.globStatus(self._new_path(f"{escape_glob(self.location)}/{pattern}"))
+
+    def count(self, pattern: str) -> int:
+        """How many names match a glob pattern. Unlike ``names``, this does not fetch them."""
+        matches = self._glob(pattern)
+        return 0 if matches is None else len(matches)
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._new_path(f"{escape_glob(self.location)}/{pattern}"))
-        paths = self._hadoop.FileUtil.stat2Paths(matches)
+        paths = self._hadoop.FileUtil.stat2Paths(self._glob(pattern))
         locations = [paths[k].toString() for k in range(len(paths))] if paths is not None else []
         return sorted("/".join(location.split("/")[-depth:]) for location in locations)
 

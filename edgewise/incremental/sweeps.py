@@ -14,6 +14,9 @@ from edgewise.operators.study_batch import StudyBatch
 from edgewise.runtime import as_lookup, collect_at_most, concurrently, constant_table
 from edgewise.sources.archive import MAX_STRATEGIES, Archive, scope_of
 
+# A crash costs at most this many strategies' work. Larger waves share more of each pass over the archive.
+PER_WAVE = 4
+
 _SCHEMAS = {
     "results": (
         "fingerprint string, edge_index bigint, n_cases bigint, n_controls bigint, "
@@ -33,7 +36,7 @@ class SweepStore:
     def __init__(self, spark: SparkSession, folder: str, study: Study = DEFAULT_STUDY):
         self.spark, self.folder, self.study = spark, Folder(spark, folder), study
 
-    def sync(self, archive: Archive, strategies: Sequence[str], per_wave: int = 32) -> list[str]:
+    def sync(self, archive: Archive, strategies: Sequence[str], per_wave: int = PER_WAVE) -> list[str]:
         """Run those of ``strategies`` that need it, and return them. Others' files are left untouched.
 
         Each wave of strategies is one pass over the archive, and is recorded before the next starts.

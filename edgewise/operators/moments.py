@@ -119,6 +119,17 @@ def _to_spreads(edges: DataFrame) -> DataFrame:
     return _rewrite(edges, spreads).drop("origin")
 
 
+def net_moments(edges: DataFrame, edge: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Each edge's counts, means, ``m2`` and other ``sums`` over groups that are added or, by ``sign`` -1, taken out.
+
+    Extremes cannot be taken out, and are not kept.
+    """
+    signed = [*sums, *(f"{prefix}{name}" for prefix in _SPREADS for name in ("n", "m2"))]
+    plain = _to_sums(_rewrite(edges, {name: f"sign * {name}" for name in signed}), edge)
+    totals = {name: f"sum({name})" for name in (*signed, *(f"{prefix}mean" for prefix in _SPREADS))}
+    return _to_spreads(plain.groupBy(*edge).agg(*named(**totals, origin="min(origin)")))
+
+
 def sum_terms(design: Design, family: Sequence[str] = ()) -> DataFrame:
     """Each family's ``X'X`` as one row per ``term``, with its numbers of subjects and of controls.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.sql import named
-from edgewise.incremental.sweeps import SweepStore
+from edgewise.incremental.sweeps import PER_WAVE, SweepStore
 from edgewise.operators.averaging import member_strips, unpack_strips
 from edgewise.operators.cohort import gather_evidence, select_cohort
 from edgewise.operators.strategies import compare_findings, edge_consensus, pairwise_agreement, residual_motion
@@ -15,21 +15,29 @@ from edgewise.sources.runs import CONNECTOME
 
 
 def resume_sweep(
-    spark: SparkSession, source: str | Archive, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    source: str | Archive,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    per_wave: int = PER_WAVE,
 ) -> DataFrame:
     """Finish the sweep stored in ``output_dir`` without redoing finished strategies, and list them all."""
     archive, store = open_archive(spark, source), SweepStore(spark, output_folder(spark, output_dir, "sweep"), study)
-    store.sync(archive, archive.strategies)
+    store.sync(archive, archive.strategies, per_wave)
     return store.overview()
 
 
 def refresh_sweep(
-    spark: SparkSession, source: str | Archive, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession,
+    source: str | Archive,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    per_wave: int = PER_WAVE,
 ) -> DataFrame:
     """Rerun the stored strategies that have new files, and show which findings were gained or lost."""
     archive, store = open_archive(spark, source), SweepStore(spark, output_folder(spark, output_dir, "sweep"), study)
     before = materialize(store.results())
-    store.sync(archive, archive.strategies)
+    store.sync(archive, archive.strategies, per_wave)
     return compare_findings(before, store.results())
 
 

@@ -5,6 +5,7 @@ follow markers, so a step that stops midway is never seen, and nothing is ever w
 one place. One job at a time may write to a store.
 """
 
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -17,9 +18,13 @@ from edgewise.filesystem import Folder
 from edgewise.functions.sql import named
 from edgewise.runtime import concurrently, constant_table
 
-# A keyed table is rewritten in one piece once its changes are spread over this many steps.
+# This many parts of like age are merged into one, so a row is rewritten only each time its table grows by that factor.
 COMPACT_AFTER = 16
 
+_BASE_LEVEL = 99
+_MARKERS = "steps/[0-9]*"
+_state_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -33,10 +38,11 @@ class Table:
     combine: Mapping[str, str] = field(default_factory=dict)
 
 
-class _Step(NamedTuple):
-    version: int
-    subfolder: str
-    replaced: list[str]
+class _Part(NamedTuple):
+    """Some of a table's rows. A part of ``level`` n + 1 was merged from parts of level n."""
+
+    location: str
+    level: int
 
 
 class VersionedStore:
@@ -46,26 +52,20 @@ class VersionedStore:
         self.spark = spark
         self.folder = Folder(spark, location)
         self.tables = tables
+        self._n_steps, self._version, self._parts = 0, -1, {name: [] for name in tables}
 
     def version(self) -> int:
         """The number of the last finished step, -1 before the first."""
-        return max((step.version for step in self._steps()), default=-1)
+        self._refresh()
+        return self._version
 
-    def read(self, name: str, pending: DataFrame | None = None) -> DataFrame:
-        """The table as of the last finished step, or as it would be with ``pending`` added."""
-        table, parts = self.tables[name], self._parts(name)
-        schema = f"{table.schema}, _version bigint"
-        rows = self.spark.read.schema(schema).parquet(*parts) if parts else constant_table(self.spark, [], schema)
-        if pending is not None:
-            rows = rows.unionByName(_stamp(pending, self.version() + 1))
-        if not table.keys or len(parts) + (pending is not None) <= 1:
-            return rows.drop("_version")
-        values = {
-            column: table.combine.get(column, f"max_by({column}, _version)")
-            for column in rows.columns
-            if column not in (*table.keys, "_version")
-        }
-        return rows.groupBy(*table.keys).agg(*named(**values))
+    def read(self, name: str, pending: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table as of the last finished step, or as it would be with ``pending`` added.
+
+        With ``only``, just the rows that match one of its rows are read, so the others are never shuffled.
+        """
+        self._refresh()
+        return self._merge(name, self._parts[name], pending, only)
 
     def commit(
         self,
@@ -76,32 +76,62 @@ class VersionedStore:
         """Add rows to some tables (one per key at most) and replace the content of others, as one step."""
         if version <= self.version():
             raise ValueError(f"step {version} is already in {self.folder.location}")
-        added, replaced = dict(add or {}), dict(replace or {})
-        for name in list(added):
-            if self.tables[name].keys and len(self._parts(name)) >= COMPACT_AFTER:
-                replaced[name] = self.read(name, pending=added.pop(name))
+        written, notes = dict(replace or {}), list(replace or {})
+        for name, rows in (add or {}).items():
+            level, parts = 0, self._parts[name]
+            while sum(part.level == level for part in parts) >= COMPACT_AFTER:
+                level += 1
+            written[name] = self._merge(name, [part for part in parts if part.level < level], rows) if level else rows
+            notes += [f"{name}-{level}"] * (level > 0)
         subfolder = f"{version:012d}-{uuid.uuid4().hex}"
         writes = [
             partial(_stamp(rows, version).write.parquet, f"{self.folder.location}/data/{subfolder}/{name}")
-            for name, rows in {**added, **replaced}.items()
+            for name, rows in written.items()
         ]
         concurrently(self.spark, *writes)
-        self.folder.touch("steps/" + ".".join([subfolder, *replaced]))
-
-    def _steps(self) -> list[_Step]:
-        markers = (name.removeprefix("steps/").split(".") for name in self.folder.names("steps/[0-9]*"))
-        return [_Step(int(subfolder.split("-")[0]), subfolder, replaced) for subfolder, *replaced in markers]
-
-    def _parts(self, name: str) -> list[str]:
-        """The locations that make up a table: its last replacement and all additions since."""
-        written = set(self.folder.names(f"data/*/{name}"))
-        parts = []
-        for step in self._steps():
-            if name in step.replaced:
-                parts.clear()
-            if (part := f"data/{step.subfolder}/{name}") in written:
-                parts.append(f"{self.folder.location}/{part}")
-        return parts
+        marker = ".".join([subfolder, *notes])
+        with _state_lock:
+            self.folder.touch(f"steps/{marker}")
+            self._follow(marker, {f"data/{subfolder}/{name}" for name in written})
+
+    def _merge(
+        self, name: str, parts: list[_Part], pending: DataFrame | None, only: DataFrame | None = None
+    ) -> DataFrame:
+        table, locations = self.tables[name], [part.location for part in parts]
+        schema = f"{table.schema}, _version bigint"
+        rows = self.spark.read.schema(schema).parquet(*locations) if parts else constant_table(self.spark, [], schema)
+        if only is not None:
+            rows = rows.join(only, only.columns, "semi").select(rows.columns)
+        if pending is not None:
+            rows = rows.unionByName(_stamp(pending, self._version + 1))
+        if not table.keys or len(parts) + (pending is not None) <= 1:
+            return rows.drop("_version")
+        values = {
+            column: table.combine.get(column, f"max_by({column}, _version)")
+            for column in rows.columns
+            if column not in (*table.keys, "_version")
+        }
+        return rows.groupBy(*table.keys).agg(*named(**values))
+
+    def _refresh(self) -> None:
+        """Catch up with the steps that this object has not seen. Their names are only fetched if there are any."""
+        with _state_lock:
+            if self.folder.count(_MARKERS) > self._n_steps:
+                written = set(self.folder.names("data/*/*"))
+                for marker in self.folder.names(_MARKERS)[self._n_steps :]:
+                    self._follow(marker.removeprefix("steps/"), written)
+
+    def _follow(self, marker: str, written: set[str]) -> None:
+        """Take in a step. Its marker notes each table that it replaced, and as ``<table>-<level>`` each it merged."""
+        subfolder, *notes = marker.split(".")
+        merged = dict(note.split("-") for note in notes if "-" in note)
+        for name in self.tables:
+            if (part := f"data/{subfolder}/{name}") in written:
+                level = int(merged.get(name, 0))
+                kept = [] if name in notes else [each for each in self._parts[name] if each.level >= level]
+                # A table's first part is often a whole history, which small additions must not keep rewriting.
+                self._parts[name] = [*kept, _Part(f"{self.folder.location}/{part}", level if kept else _BASE_LEVEL)]
+        self._n_steps, self._version = self._n_steps + 1, int(subfolder.split("-")[0])
 
 
 def _stamp(rows: DataFrame, version: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from edgewise.functions.dates import hours_between, utc_month
 from edgewise.functions.sql import literal, named
-from edgewise.runtime import attach, materialize
+from edgewise.runtime import as_lookup, attach, materialize
 from edgewise.sinks.versioned import Table
 from edgewise.sources.archive import Archive
 from edgewise.sources.matrices import run_edges
@@ -61,11 +61,12 @@ class FilePairing(StreamJob):
     """Matches the two files of each run, which should arrive within ``hours`` of each other.
 
     A run is appended to ``settled`` once both files are in. Until then its first file is ``waiting``,
-    which is the job's only state, and is appended to ``overdue`` when event time passes its deadline.
+    and moves on to ``overdue`` when event time passes its deadline. So ``waiting``, which is rewritten,
+    holds about a day's files, and in ``overdue`` only the runs of each batch are looked up.
     A stream-stream join would drop files behind its watermark; here even those find their partner.
     """
 
-    tables = {"settled": Table(_RUN), "overdue": Table(_RUN), "waiting": Table(f"{_RUN}, flagged boolean")}
+    tables = {"settled": Table(_RUN), "overdue": Table(_RUN), "waiting": Table(_RUN)}
 
     def __init__(self, arriving: Archive, folder: str, hours: float = 24.0):
         halves = arriving.listing().select(
@@ -73,17 +74,19 @@ class FilePairing(StreamJob):
             *named(
                 sidecar_at="IF(kind = 'sidecar', received_at, NULL)",
                 matrix_at="IF(kind = 'matrix', received_at, NULL)",
-                flagged="false",
             ),
         )
         super().__init__(halves, folder)
         self.hours = literal(float(hours))
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        arrived = materialize(batch)
+        n_bytes = arrived.selectExpr("coalesce(sum(32 + octet_length(stem)), 0)").first()[0]
+        partners = self.store.read("overdue", only=as_lookup(arrived.select("stem"), n_bytes))
         runs = materialize(
-            batch.unionByName(self.store.read("waiting").drop("status"))
+            arrived.unionByName(self.store.read("waiting").union(partners).drop("status"))
             .groupBy("stem")
-            .agg(*named(sidecar_at="min(sidecar_at)", matrix_at="min(matrix_at)", flagged="bool_or(flagged)"))
+            .agg(*named(sidecar_at="min(sidecar_at)", matrix_at="min(matrix_at)"))
         )
         both_in = "sidecar_at IS NOT NULL AND matrix_at IS NOT NULL"
         row = "named_struct('status', '{}', 'sidecar_at', {}, 'matrix_at', {})".format
@@ -103,11 +106,12 @@ class FilePairing(StreamJob):
             version,
             add={
                 "settled": runs.where(both_in).selectExpr("stem", f"inline({outcome})"),
-                "overdue": lone.where("due AND NOT flagged").select(columns),
+                "overdue": lone.where("due").select(columns),
             },
-            replace={"waiting": lone.selectExpr(*columns, "flagged OR due AS flagged")},
+            replace={"waiting": lone.where("NOT due").select(columns)},
         )
 
     def runs(self) -> DataFrame:
         """Every run file so far in exactly one row: paired, or alone."""
-        return self.store.read("settled").unionByName(self.store.read("waiting").drop("flagged"))
+        settled = self.store.read("settled")
+        return settled.union(self.store.read("overdue").join(settled, "stem", "anti")).union(self.store.read("waiting"))

@@ -1,25 +1,44 @@
 """Arriving measurements: a case-control study whose published results follow the data."""
 
+from dataclasses import replace
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
-from edgewise.functions.sql import named
+from edgewise.functions.sql import literal, named
 from edgewise.functions.strips import MEANS, STRIP, sum_slots
 from edgewise.functions.triangle import EDGE
+from edgewise.operators.design import Design, encode
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.groups import Comparison
-from edgewise.operators.least_squares import EFFECT_COLUMNS
-from edgewise.operators.measurements import aggregate_strips, filled_edges
-from edgewise.operators.regression import Regression, design_for
-from edgewise.runtime import materialize
+from edgewise.operators.least_squares import EFFECT_COLUMNS, fit_edges
+from edgewise.operators.measurements import aggregate_strips, filled_edges, keep_measured
+from edgewise.operators.moments import Moments, cross_product_array, moment_aggregates, net_moments, sum_terms
+from edgewise.operators.regression import observe
+from edgewise.runtime import as_lookup, materialize
 from edgewise.sinks.versioned import Table
 from edgewise.streaming.job import StreamJob
 
+# Whether an edge is constant must be known exactly, and a minimum cannot be revised. But values are all equal if and
+# only if their hashes have no variance, and sums of integers can be revised without rounding.
+_CODE = "CAST(hash(value) AS decimal(10, 0))"
+_CODE_SUMS = {
+    f"{prefix}{name}": f"sum({term}) FILTER (WHERE value IS NOT NULL AND {among})"
+    for prefix, among in (("", "true"), ("control_", "NOT is_case"))
+    for name, term in (("codes", _CODE), ("squared_codes", f"{_CODE} * {_CODE}"))
+}
+_SPREAD = {"n": "bigint", "mean": "double", "m2": "double"}
+_STORED = {
+    **{f"{prefix}{name}": kind for prefix in ("", "control_") for name, kind in _SPREAD.items()},
+    **dict.fromkeys(_CODE_SUMS, "decimal(38, 0)"),
+}
+
 
 class RunningStudy(StreamJob):
-    """Keeps each subject's sum and count per edge, and republishes the edge table after every batch.
+    """Keeps each subject's sum and count per edge and each edge's moments, and republishes after every batch.
 
-    Earlier runs are never read again. A new subject changes every edge's design, so the fit itself
-    is redone from the sums; they and the results are stored in the same step and always agree.
+    A batch takes its own subjects' earlier means out of the moments and puts their new ones in, so its cost follows
+    what arrived. Only if the phenotype has changed since the last start are the moments summed anew from everyone.
     """
 
     tables = {
@@ -28,6 +47,10 @@ class RunningStudy(StreamJob):
             keys=("subject_id", *STRIP),
             combine={"totals": sum_slots("totals"), "counts": sum_slots("counts"), "filled": "bit_or(filled)"},
         ),
+        "measured": Table("subject_id bigint"),
+        "moments": Table(
+            "roi_i int, roi_j int, design string, xy array<double>, " + ", ".join(map(" ".join, _STORED.items()))
+        ),
         "results": Table(
             "roi_i int, roi_j int, n_with_value bigint, betas double, stand_betas double, pvals double, qval double"
         ),
@@ -35,15 +58,60 @@ class RunningStudy(StreamJob):
 
     def __init__(self, measurements: DataFrame, folder: str, subjects: DataFrame, comparison: Comparison):
         super().__init__(measurements.select("subject_id", *EDGE, "correlation"), folder)
-        self.members, self.terms = comparison.members(subjects), comparison.terms
+        self._sample, self._terms = comparison.sample(subjects), comparison.terms
+
+    @cached_property
+    def _design(self) -> Design:
+        """The design of everyone who may come to be measured. Terms that nobody has yet are redundant."""
+        design = encode(self._sample, self._terms)
+        return replace(design, rows=materialize(design.rows.select("subject_id", "is_case", "x")))
+
+    @cached_property
+    def _digest(self) -> str:
+        return str(self._design.rows.selectExpr("sum(CAST(xxhash64(subject_id, x) AS decimal(28, 0)))").first()[0])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(aggregate_strips(batch, ["subject_id"], totals="sum", counts="count"))
-        strips = self.store.read("sums", pending=arrived).select("subject_id", *STRIP, "filled", *named(means=MEANS))
-        design = design_for(self.members, strips, self.terms)
-        fits = Regression(design, strips, filled_edges(strips)).fit()
-        tests = materialize(fits.selectExpr(*EDGE, "n AS n_with_value", *EFFECT_COLUMNS))
-        self.store.commit(version, add={"sums": arrived}, replace={"results": add_qvalues(tests, EDGE)})
+        standing = self.store.read("moments").where(f"design = {literal(self._digest)}")
+        if standing.isEmpty():
+            revised = self.store.read("sums", pending=arrived).selectExpr("*", "1 AS sign")
+        else:
+            subjects = materialize(arrived.select("subject_id").distinct())
+            before = materialize(self.store.read("sums", only=as_lookup(subjects, 16 * subjects.count())))
+            sums = self.tables["sums"]
+            after = before.union(arrived).groupBy(*sums.keys).agg(*named(**sums.combine))
+            revised = after.selectExpr("*", "1 AS sign").union(before.selectExpr("*", "-1"))
+        revised = materialize(revised.select("subject_id", *STRIP, "filled", "sign", *named(means=MEANS)))
+        measured = revised.groupBy("subject_id").min("sign").where("`min(sign)` > 0").select("subject_id")
+        moments = materialize(self._revise(standing, revised))
+        results = self._fit(moments, self.store.read("measured", pending=measured))
+        changes = {"sums": arrived, "measured": measured}
+        self.store.commit(version, add=changes, replace={"moments": moments, "results": results})
+
+    def _unpacked(self, moments: DataFrame) -> DataFrame:
+        return moments.selectExpr("* EXCEPT (design, xy)", *(f"xy[{k}] AS xy_{k}" for k in range(self._design.width)))
+
+    def _revise(self, standing: DataFrame, revised: DataFrame) -> DataFrame:
+        """The stored moments, with the strips of ``sign`` 1 added and those of ``sign`` -1 taken out."""
+        width = self._design.width
+        aggregates = named(**moment_aggregates(width), **_CODE_SUMS)
+        groups = observe(self._design, revised).groupBy(*EDGE, "sign").agg(*aggregates)
+        for unchanged in (self._unpacked(standing), filled_edges(revised)):
+            groups = groups.unionByName(unchanged.selectExpr("*", "1 AS sign"), allowMissingColumns=True)
+        return net_moments(groups, EDGE, [*(f"xy_{k}" for k in range(width)), *_CODE_SUMS]).select(
+            *EDGE,
+            *named(design=literal(self._digest), xy=cross_product_array(width)),
+            *named(**{name: f"CAST({name} AS {kind})" for name, kind in _STORED.items()}),
+        )
+
+    def _fit(self, moments: DataFrame, measured: DataFrame) -> DataFrame:
+        design = replace(self._design, rows=keep_measured(self._design.rows, measured))
+        # The fit only asks of the extremes whether they differ.
+        varies = "double({0}n * {0}squared_codes != {0}codes * {0}codes)".format
+        extremes = named(low="0d", high=varies(""), control_low="0d", control_high=varies("control_"))
+        edges = self._unpacked(moments).select("*", *extremes)
+        fits = fit_edges(Moments(sum_terms(design), edges, (), EDGE, design.width))
+        return add_qvalues(materialize(fits.selectExpr(*EDGE, "n AS n_with_value", *EFFECT_COLUMNS)), EDGE)
 
     def results(self) -> DataFrame:
         return self.store.read("results")

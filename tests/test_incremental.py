@@ -60,6 +60,18 @@ def test_a_delivery_that_repeats_some_files_adds_only_the_others(spark, data_dir
     compare.assert_same(store.averages().drop("outcome"), naive_archive.average_runs(), KEYS["average_runs"])
 
 
+def test_with_default_settings_a_crashed_sweep_keeps_its_finished_strategies(spark, data_dir, tmp_path, monkeypatch):
+    run_wave = SweepStore._run_wave
+
+    def only_once(store, *arguments):
+        return crash() if store.folder.exists("records") else run_wave(store, *arguments)
+
+    monkeypatch.setattr(SweepStore, "_run_wave", only_once)
+    with pytest.raises(RuntimeError):
+        resume_sweep(spark, data_dir, str(tmp_path))
+    assert SweepStore(spark, str(tmp_path)).records().count() == 4
+
+
 def test_a_stopped_sweep_is_resumed_without_redoing_finished_strategies(spark, data_dir, naive_archive, tmp_path):
     class StopsInSecondWave(SweepStore):
         def save(self, table, rows):
