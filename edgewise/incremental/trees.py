@@ -6,11 +6,11 @@ Loaded once, the same files are a few large Parquet files, and each load is a ne
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Observation, SparkSession
 
 from edgewise.filesystem import Folder
 from edgewise.functions.sql import literal, named
-from edgewise.runtime import as_lookup, concurrently, materialize
+from edgewise.runtime import concurrently
 from edgewise.sources.folders import read_tree
 from edgewise.sources.runs import MATRIX, SIDECAR, FileKind
 from edgewise.sources.tables import read_table
@@ -29,21 +29,17 @@ def load_new_files(spark: SparkSession, input_dir: str, data_dir: str) -> dict[s
 
 def _load(spark: SparkSession, input_dir: str, data_dir: str, kind: FileKind) -> int:
     table, root = f"{kind.name}_files", literal(Folder(spark, input_dir).qualified_location())
-
-    def files(modified_since: int | None = None) -> DataFrame:
-        found = read_tree(spark, input_dir, kind.ending, modified_since=modified_since)
-        return found.selectExpr(f"substr(path, length({root}) + 2) AS path", "modified_at", "content")
-
-    listing = files().drop("content")
+    known = None
     if Folder(spark, data_dir).exists(f"{table}.parquet"):
-        listing = listing.join(read_table(spark, data_dir, table), "path", "anti")
-    unseen = materialize(listing)
-    n_files, n_bytes, oldest = unseen.selectExpr(
-        "count(*)", "coalesce(sum(32 + octet_length(path)), 0)", "unix_micros(min(modified_at))"
-    ).first()
-    arrival = named(
-        site="regexp_extract(path, '^([^/]*)/')", modified_at="coalesce(modified_at, now())", received_at="now()"
+        known = read_table(spark, data_dir, table).selectExpr(f"concat({root}, '/', path) AS path")
+    columns = named(
+        below=f"substr(path, length({root}) + 2)",
+        site="regexp_extract(below, '^([^/]*)/')",
+        modified_at="coalesce(modified_at, now())",
+        received_at="now()",
     )
-    rows = files(oldest).join(as_lookup(unseen, n_bytes), "path", "semi").select("path", *arrival, "content")
-    rows.hint("rebalance").write.mode("append").parquet(f"{data_dir}/{table}.parquet")
-    return n_files
+    rows = read_tree(spark, input_dir, kind.ending, known=known).select(*columns, "content")
+    loaded = Observation()
+    rows = rows.withColumnRenamed("below", "path").hint("rebalance").observe(loaded, *named(n_files="count(*)"))
+    rows.write.mode("append").parquet(f"{data_dir}/{table}.parquet")
+    return loaded.get["n_files"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
 from edgewise.incremental.averages import AverageStore
+from edgewise.joins import look_up
 from edgewise.operators.averaging import average_edges, member_strips, pack_vectors, sum_strips, unpack_strips
 from edgewise.operators.cohort import (
     DEFAULT_LIMITS,
@@ -22,7 +23,7 @@ from edgewise.operators.groups import Comparison
 from edgewise.operators.quality import explain_coverage
 from edgewise.operators.ranking import with_positions
 from edgewise.operators.study import DEFAULT_STUDY, Study
-from edgewise.runtime import as_lookup, constant_table, materialize, output_folder
+from edgewise.runtime import constant_table, fits_broadcast, materialize, output_folder
 from edgewise.sinks.tables import write_tables
 from edgewise.sources.archive import DEFAULT_ATLAS, Archive, open_archive, scope_of
 from edgewise.sources.matrices import run_edges
@@ -120,13 +121,19 @@ def export_cohort_tables(
     members = materialize(with_positions(materialize(cohort), [], ["subject"]))
     columns = {"subject_id": "position", "head_motion": "mean_fd", **{column: column for column in REQUIRED_COLUMNS}}
     further = other_sheet_columns(archive.table("participants"), taken=columns)
-    runs = matrices.join(as_lookup(members.selectExpr("subject", "position AS id"), 56 * members.count()), "subject")
+    numbers = members.selectExpr("subject", "position AS id")
+    if fits_broadcast(spark, 64 * members.count()):
+        runs = matrices.join(numbers.hint("broadcast"), "subject")
+    else:
+        everyone = matrices.groupBy("subject").count().join(numbers, "subject", "left")
+        runs = look_up(matrices, everyone, ["subject"], "count").where("id IS NOT NULL")
     tables = {
         "bank_subjects": members.select(*named(**columns), *further),
         "bank_edges": run_edges(runs, keep=["id", "modified_at"]).select(
             *named(subject_id="id", run_id="xxhash64(path)", scanned_at="modified_at"), *EDGE, "correlation"
         ),
         "atlas_files": archive.table("atlas_files"),
+        "default_atlas": constant_table(spark, [{"atlas": study.atlas}], "atlas string"),
     }
     folder = output_folder(spark, output_dir, "biobank")
     subjects, *_ = write_tables(spark, folder, **{f"{name}.parquet": rows for name, rows in tables.items()})

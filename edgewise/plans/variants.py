@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.errors import EdgewiseError
 from edgewise.functions.sql import literal, literal_array, named
 from edgewise.functions.triangle import EDGE
 from edgewise.inference.imputation import N_IMPUTATIONS, imputed_effects
@@ -19,8 +20,10 @@ from edgewise.plans.biobank import Biobank, corrected
 from edgewise.runtime import output_folder
 from edgewise.sinks.tables import write_table
 from edgewise.sources.atlas import Atlases
-from edgewise.sources.tables import read_table
+from edgewise.sources.phenotype import require_columns
+from edgewise.sources.tables import read_table, stored_atlas
 
+BIOBANK_ATLAS = "Bank24"
 CURVED_TERMS = (
     numeric("age_squared", "age * age"),
     numeric("log_age", "ln(age)"),
@@ -78,6 +81,7 @@ def symptom_association(
 ) -> DataFrame:
     """How each edge's strength tracks a score among the patients of one diagnosis."""
     bank = Biobank.read(spark, data_dir)
+    require_columns(bank.subjects, [score])
     patients = keep_groups(bank.subjects, "diagnosis", [diagnosis]).selectExpr("*", "true AS is_case")
     return corrected(
         Regression.prepare(patients, bank.measurements, [*covariates, numeric(score)]).fit(),
@@ -154,9 +158,16 @@ def fisher_z_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DE
 
 
 def network_level_glm(
-    spark: SparkSession, data_dir: str, atlas: str = "Bank24", comparison: Comparison = DEFAULT_COMPARISON
+    spark: SparkSession, data_dir: str, atlas: str = "", comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
-    """Group differences in the mean connectivity within and between the atlas's networks."""
+    """Group differences in the mean connectivity within and between the atlas's networks.
+
+    Exported tables record their atlas, and no other is accepted for them. Other tables are on ``atlas``, or ``Bank24``.
+    """
+    recorded = stored_atlas(spark, data_dir)
+    if atlas and recorded and atlas != recorded:
+        raise EdgewiseError(f"the measurements in {data_dir} are on the atlas {recorded}, not {atlas}")
+    atlas = atlas or recorded or BIOBANK_ATLAS
     atlases = Atlases.from_files(read_table(spark, data_dir, "atlas_files"))
     pairs = average_over_networks(Biobank.read(spark, data_dir).compare(comparison), atlases, atlas)
     return corrected(pairs.fit(), "n_edges", *EFFECT_COLUMNS, edge=NETWORK_PAIR)

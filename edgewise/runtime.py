@@ -58,6 +58,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
+def store_columns(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that a reader of the small columns skips the large ones."""
+    location = output_folder(rows.sparkSession, None, "stored")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """All of a table that is small by nature. Fails rather than truncates if it is not."""
     found = rows.limit(bound + 1).collect()

@@ -5,20 +5,23 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.filesystem import Folder
 from edgewise.functions.sql import is_in, literal, literal_array
-from edgewise.runtime import collect_at_most, materialize
+from edgewise.runtime import collect_at_most, store_columns
 from edgewise.sources import folders
 from edgewise.sources.atlas import Atlases
 from edgewise.sources.matrices import parse_matrices
 from edgewise.sources.motion import parse_motion
 from edgewise.sources.phenotype import parse_phenotype
 from edgewise.sources.runs import CONNECTOME, MATRIX, SIDECAR, FileKind, find_runs
-from edgewise.sources.tables import read_table, stream_table
+from edgewise.sources.tables import read_table, stored_atlas, stream_table
 
-# The atlas of the run files whose names are older than the ``_atlas-`` part.
+# The atlas of the run files whose names are older than the ``_atlas-`` part, unless the archive records its own.
 DEFAULT_ATLAS = "Core12"
 MAX_STRATEGIES = 10_000
-FILE_TABLES = ("sidecar_files", "matrix_files")
+FILE_TABLES = ("sidecar_files", "matrix_files", "run_motion", "run_edges")
+
+_STORED = ("path", *CONNECTOME, "n_rois", "status", "edges")
 
 
 def scope_of(strategies: Sequence[str], atlas: str) -> str:
@@ -66,7 +69,7 @@ class Archive:
         def load(name: str) -> DataFrame:
             return self.table(name).where(condition) if name in FILE_TABLES else self.table(name)
 
-        return Archive(load, self.default_atlas)
+        return type(self)(load, self.default_atlas)
 
     @cached_property
     def atlases(self) -> Atlases:
@@ -98,14 +101,42 @@ class Archive:
 
     def stored_matrices(self, scope: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """The matrices parsed once, for jobs that need both their statuses and their edges."""
-        return materialize(self.matrices(scope).select("path", *CONNECTOME, "n_rois", "status", "edges", *keep))
+        return store_columns(self.matrices(scope).select(*_STORED, *keep))
+
+
+class ParsedArchive(Archive):
+    """An archive whose run files were parsed before, into the tables ``run_motion`` and ``run_edges``."""
+
+    def runs(self, kind: FileKind, scope: str | None = None) -> DataFrame:
+        return self.table("run_motion" if kind == SIDECAR else "run_edges").where(scope or "true")
+
+    def listing(self, scope: str | None = None) -> DataFrame:
+        sidecars, matrices = self.motion(scope), self.matrices(scope)
+        shared = [column for column in sidecars.columns if column in matrices.columns]
+        return sidecars.select(shared).union(matrices.select(shared))
+
+    def motion(self, scope: str | None = None) -> DataFrame:
+        return self.runs(SIDECAR, scope)
+
+    def matrices(self, scope: str | None = None) -> DataFrame:
+        return self.runs(MATRIX, scope)
+
+    def stored_matrices(self, scope: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        return self.matrices(scope).select(*_STORED, *keep)
 
 
 def open_archive(spark: SparkSession, source: str | Archive) -> Archive:
-    """``source`` itself, or the archive held as tables in that folder."""
-    return source if isinstance(source, Archive) else Archive(partial(read_table, spark, source))
+    """``source`` itself, or the archive held as tables, raw or parsed, in that folder."""
+    if isinstance(source, Archive):
+        return source
+    kind = ParsedArchive if Folder(spark, source).exists("run_edges.parquet") else Archive
+    return kind(partial(read_table, spark, source), stored_atlas(spark, source) or DEFAULT_ATLAS)
 
 
 def stream_archive(spark: SparkSession, data_dir: str) -> Archive:
     """The archive held as tables in that folder, with its run files as streams."""
-    return Archive(lambda name: (stream_table if name in FILE_TABLES else read_table)(spark, data_dir, name))
+
+    def load(name: str) -> DataFrame:
+        return (stream_table if name in FILE_TABLES else read_table)(spark, data_dir, name)
+
+    return Archive(load, stored_atlas(spark, data_dir) or DEFAULT_ATLAS)

@@ -1,12 +1,15 @@
 """Raw files on any Hadoop file system, read into the same shapes as the input tables."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.filesystem import escape_glob
+from edgewise.errors import EdgewiseError
+from edgewise.filesystem import Folder, escape_glob
 from edgewise.functions.sql import literal
+from edgewise.sources.walking import read_mounted_tree
 
 
 def read_sheet(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
@@ -29,20 +32,35 @@ def read_label_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
 
 
 def read_tree(
-    spark: SparkSession, root: str, ending: str, strategies: Sequence[str] = (), modified_since: int | None = None
+    spark: SparkSession, root: str, ending: str, strategies: Sequence[str] = (), known: DataFrame | None = None
 ) -> DataFrame:
-    """``path, modified_at, content`` of the subject files with that ending, at any depth under ``root``.
+    """``path, modified_at, content`` of the subject files with that ending, in every folder under ``root``.
 
-    Naming ``strategies``, or a time in Unix microseconds, keeps all other files from being opened. As in
-    every Spark source, folders whose names start with ``_`` or ``.`` are not entered.
+    Naming ``strategies`` keeps all other files from being opened. Files whose ``path`` is in ``known`` are left out.
+    A mounted tree is listed by tasks. One that only Hadoop can reach is listed by Spark's file index.
     """
+    folder = Folder(spark, root)
+    if not folder.exists(""):
+        raise EdgewiseError(f"there is no folder {root}")
+    if mounted := folder.mounted_path():
+        wanted = f".*feature-(?:{'|'.join(map(re.escape, strategies))})_" if strategies else ""
+        return read_mounted_tree(spark, mounted, re.compile(f"(?s)sub-{wanted}.*{re.escape(ending)}"), known)
     wanted = f"*feature-{{{','.join(map(escape_glob, strategies))}}}_" if strategies else ""
-    scan = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=f"sub-{wanted}*{ending}")
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"sub-{wanted}*{ending}")
+    scan = reader.load([root, *_hidden_folders(folder)])
     files = scan.selectExpr("path", "modificationTime AS modified_at", "string(content) AS content")
-    if modified_since is not None:
-        files = files.where(f"modified_at >= timestamp_micros({int(modified_since)})")
-    empty = _unscanned_paths(scan)
-    return files if empty is None else files.union(empty.selectExpr("path", "timestamp(NULL)", "''"))
+    if (empty := _unscanned_paths(scan)) is not None:
+        files = files.union(empty.selectExpr("path", "timestamp(NULL)", "''"))
+    return files if known is None else files.join(known, "path", "anti")
+
+
+def _hidden_folders(folder: Folder) -> Iterator[str]:
+    """Patterns for the folders whose names start with ``_`` or ``.``, which Spark enters only when it is told to."""
+    above = ""
+    while folder.count(f"{above}*"):
+        if folder.count(f"{above}[_.]*/*"):
+            yield f"{escape_glob(folder.location)}/{above}[_.]*"
+        above += "*/"
 
 
 def _unscanned_paths(scan: DataFrame) -> DataFrame | None:

@@ -6,11 +6,11 @@ from edgewise.functions.numeric import finite
 from edgewise.functions.sql import named
 
 # from_json stops after the first value, so it would accept text behind the object. Parsing the
-# content as the first item of a list, with a marker as the second, proves that there is none.
+# content as the first item of a list, with its own hash as the second, proves that there is none.
 # Variant fields keep the last of a repeated key whatever its type, and tell 0.1 from "0.1".
 _DOCUMENTS = """from_json(
-    concat('[', content, ', {"_bytes": ', octet_length(content), '}]'),
-    'array<struct<FDMax: variant, FDMean: variant, _bytes: variant>>',
+    concat('[', content, ', {"_hash": ', xxhash64(content), '}]'),
+    'array<struct<FDMax: variant, FDMean: variant, _hash: variant>>',
     map('allowSingleQuotes', 'false'))"""
 
 
@@ -31,7 +31,7 @@ def parse_motion(sidecars: DataFrame) -> DataFrame:
             _max=_json_number("get(_documents, 0).FDMax"),
             _mean=_json_number("get(_documents, 0).FDMean"),
             readable="""_max IS NOT NULL AND _mean IS NOT NULL
-                        AND to_json(get(_documents, 1)._bytes) <=> string(octet_length(content))""",
+                        AND to_json(get(_documents, 1)._hash) <=> string(xxhash64(content))""",
             fd_max="IF(readable, _max, NULL)",
             fd_mean="IF(readable, _mean, NULL)",
         ),

@@ -11,6 +11,7 @@ SCHEMAS = {
     "sidecar_files": _FILES,
     "matrix_files": _FILES,
     "atlas_files": "atlas string, content string",
+    "default_atlas": "atlas string",
     "strategies": "strategy string",
     "study_requests": (
         "request_id bigint, strategy string, atlas string, patient string, control string, "
@@ -31,6 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored_atlas(spark: SparkSession, data_dir: str) -> str | None:
+    """The atlas of the folder's data that name none themselves, if whoever wrote the folder recorded it."""
+    if not Folder(spark, data_dir).exists("default_atlas.parquet"):
+        return None
+    return read_table(spark, data_dir, "default_atlas").first().atlas
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 2**38) -> DataFrame:
     """One table as a stream of the Parquet files that arrive in it."""
     table = f"{name}.parquet"

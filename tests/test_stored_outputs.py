@@ -11,6 +11,7 @@ from edgewise.operators.groups import DEFAULT_COMPARISON
 from edgewise.operators.measurements import subject_means
 from edgewise.operators.study import Study
 from edgewise.plans.biobank import Biobank
+from edgewise.sources.atlas import parse_regions
 from tests import compare
 from tests.jobs import run_job, run_selected
 from tests.naive.biobank import EDGE
@@ -73,6 +74,17 @@ def test_an_exported_cohort_gives_the_same_study_as_its_files(folder, spark, nai
     assert subjects.to_dict() == dict(enumerate(naive_archive.build_cohort().sort_values("subject")["participant_id"]))
 
 
+@on("export_cohort_tables")
+def test_an_exported_cohort_keeps_its_atlas(folder, spark):
+    networks = spark.read.parquet(f"{folder}/atlas_files.parquet").where("atlas = 'Core12'").transform(parse_regions)
+    pairs = run_job(spark, "network_level_glm", str(folder))
+    assert {*pairs["network_a"], *pairs["network_b"]} == {row.network for row in networks.collect()} - {None}
+    with pytest.raises(EdgewiseError, match="on the atlas Core12, not Bank24"):
+        run_job(spark, "network_level_glm", str(folder), atlas="Bank24")
+    with pytest.raises(EdgewiseError, match="no column 'symptom_score'"):
+        run_job(spark, "symptom_association", str(folder))
+
+
 def test_an_empty_cohort_is_reported_as_failed(spark, data_dir, tmp_path):
     assert run_job(spark, "build_cohort", data_dir, output_dir=str(tmp_path), study=Study("Unused")).empty
     assert pd.read_parquet(tmp_path / "report")["status"].tolist() == ["failed"]
