@@ -15,15 +15,19 @@ from edgewise import plans
 from edgewise.errors import EdgewiseError, StudyFailedError
 from edgewise.incremental.trees import load_new_files
 from edgewise.operators.cohort import DEFAULT_LIMITS, MotionLimits
-from edgewise.operators.design import numeric
+from edgewise.operators.design import factor, numeric
 from edgewise.operators.study import Study, split_names
+from edgewise.plans.loading import store_archive
 from edgewise.plans.studies import association_study, strategy_sweep
+from edgewise.runtime import constant_table
 from edgewise.session import create_session
 from edgewise.sinks.tables import write_table, write_tables
 from edgewise.sources.archive import Archive
 
 log = logging.getLogger("edgewise")
 
+_COVARIATE_KINDS = {"categorical": factor, "numerical": numeric}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``edgewise.plans`` that run on a folder of tables."""
@@ -47,6 +51,10 @@ def job_arguments(job: Callable[..., DataFrame], settings: dict[str, str]) -> di
         if is_dataclass(default):
             parts = {field.name: changed(field.name, getattr(default, field.name)) for field in fields(default)}
             return replace(default, **parts)
+        if name == "covariates":
+            known.update(_COVARIATE_KINDS)
+            listed = ((kind, split_names(settings.get(setting))) for setting, kind in _COVARIATE_KINDS.items())
+            return (*default, *(kind(column) for kind, columns in listed for column in columns))
         # A study takes its lists of covariates, which are empty by default, as text too.
         kind = str if default == () else type(default)
         if kind not in (str, int, float):
@@ -87,7 +95,11 @@ def _run_study(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_load(spark: SparkSession, options: argparse.Namespace) -> None:
     sources = options.input_dir, options.phenotype, dict(options.atlas), split_names(options.strategy)
     archive = Archive.from_files(spark, *sources, options.quoted)
+    if options.parsed:
+        store_archive(spark, archive, options.data_dir)
+        return
     tables = {f"{name}.parquet": archive.table(name) for name in ("participants", "atlas_files", "strategies")}
+    tables["default_atlas.parquet"] = constant_table(spark, [{"atlas": archive.default_atlas}], "atlas string")
     write_tables(spark, options.data_dir, **tables)
     log.info("loaded new files: %s", load_new_files(spark, options.input_dir, options.data_dir))
 
@@ -109,7 +121,6 @@ def _parser() -> argparse.ArgumentParser:
 
     raw = argparse.ArgumentParser(add_help=False)
     raw.add_argument("input_dir", help="folder with the sidecars and matrices, at any depth")
-    raw.add_argument("--strategy", required=True, help="denoising strategy, or several separated by commas")
     raw.add_argument("--phenotype", required=True, help="participant sheet (TSV)")
     raw.add_argument("--quoted", action="store_true", help="the sheet wraps its fields in double quotes")
 
@@ -117,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     study.set_defaults(run=_run_study)
     study.add_argument("output_dir", help="folder for the result files and reports")
     required = {
+        "--strategy": "denoising strategy, or several separated by commas",
         "--atlas": "the atlas as the run files name it",
         "--atlas-file": "its region labels (TSV)",
         "--patient": "the patients' diagnosis",
@@ -135,7 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", parents=[raw], help="add a folder tree's new run files to a folder of tables")
     load.set_defaults(run=_run_load)
     load.add_argument("data_dir", help="folder for the tables")
-    load.add_argument("--atlas", **pairs, required=True, metavar=("NAME", "FILE"), help="an atlas and its labels")
+    meaning = "an atlas and its labels; files that name no atlas belong to the first"
+    load.add_argument("--atlas", **pairs, required=True, metavar=("NAME", "FILE"), help=meaning)
+    load.add_argument("--strategy", help="the denoising strategies to sweep over, separated by commas")
+    load.add_argument("--parsed", action="store_true", help="store parsed motion and edges, replacing the last load's")
 
     job = commands.add_parser("job", help="run a job on a folder of tables and store its result as a Parquet table")
     job.set_defaults(run=_run_job)

@@ -39,10 +39,10 @@ def whiten(grams: np.ndarray) -> np.ndarray:
     whiteners = np.zeros_like(grams)
     for term in range(grams.shape[1]):
         earlier = whiteners[:, :term]
-        overlap = np.einsum("bij,bj->bi", earlier, grams[:, term])
+        overlap = (earlier @ grams[:, term, :, None])[:, :, 0]
         remainder = grams[:, term, term] - np.square(overlap).sum(axis=1)
         kept = remainder > RANK_TOLERANCE * grams[:, term, term]
-        direction = -np.einsum("bi,bij->bj", overlap, earlier)
+        direction = -(overlap[:, None, :] @ earlier)[:, 0]
         direction[:, term] = 1.0
         whiteners[kept, term] = direction[kept] / np.sqrt(remainder[kept, None])
     return whiteners

@@ -1,0 +1,119 @@
+"""Least squares for designs whose factors have many categories.
+
+A subject has only one cell per covariate, so all sums are rows of (term, ...) rather than columns. One factor, the
+``stratum``, takes no terms at all: subtracting its categories' means adjusts for it exactly (Frisch-Waugh-Lovell).
+Terms that are constant within every stratum vanish with it, so repeated and nested factors cost nothing. Only the
+cross products of the terms that are left are ever dense, in one task per design.
+"""
+
+import math
+from collections.abc import Sequence
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from edgewise.functions.gram import RANK_TOLERANCE, whiten
+from edgewise.functions.sql import named
+from edgewise.operators.least_squares import CAN_BE_FITTED, fit_edges
+from edgewise.operators.moments import Moments, moment_aggregates
+from edgewise.runtime import materialize
+
+# Terms are taken in the order of their numbers, and the last one is tested.
+CASE_TERM = 2**63 - 1
+SUMS_PER_TASK = 2_000_000
+
+
+def _factorize(key: tuple, products: pa.Table) -> pa.Table:
+    """One design's ``terms`` that add to the rank, and the ``basis`` that makes them orthonormal within strata."""
+    first, second, raw, within = (products[name].to_numpy() for name in ("first", "second", "raw", "within"))
+    terms = np.unique(first[(first == second) & (within > RANK_TOLERANCE * raw)])
+    varying, gram = np.isin(first, terms) & np.isin(second, terms), np.zeros((1, len(terms), len(terms)))
+    gram[0, terms.searchsorted(first[varying]), terms.searchsorted(second[varying])] = within[varying]
+    (whitener,) = whiten(gram)
+    kept = np.diag(whitener) > 0
+    unit_error = whitener[-1, -1] if CASE_TERM in terms else 0.0
+    basis = whitener[np.ix_(kept, kept)].tobytes()
+    return pa.table({"study": [key[0]], "terms": [terms[kept]], "basis": [basis], "unit_error": [unit_error]})
+
+
+def _project(key: tuple, sums: pa.Table, solved: pa.Table) -> pa.Table:
+    """For a band of one design's edges: their coordinate on the tested term, and their length on all the others."""
+    terms = solved["terms"][0].values.to_numpy()
+    basis = np.frombuffer(solved["basis"][0].as_buffer()).reshape(len(terms), len(terms))
+    edges, row = np.unique(sums["edge_index"].to_numpy(), return_inverse=True)
+    term, products = sums["term"].to_numpy(), np.zeros((len(edges), len(terms)))
+    kept = np.isin(term, terms)
+    products[row[kept], terms.searchsorted(term[kept])] = sums["xy"].to_numpy()[kept]
+    coordinates = products @ basis.T
+    lengths = {"others": np.linalg.norm(coordinates[:, :-1], axis=1), "tested": coordinates[:, -1]}
+    return pa.table({"study": np.full(len(edges), key[0].as_py()), "edge_index": edges, **lengths})
+
+
+class SparseDesigns:
+    """The designs in ``rows``: each subject's ``study``, ``is_case``, ``stratum`` and ``cells`` of (term, x).
+
+    ``family`` names ``study`` and the columns that go with it.
+    """
+
+    def __init__(self, rows: DataFrame, family: Sequence[str]):
+        self.rows, self._family = rows, tuple(family)
+
+    @cached_property
+    def _strata(self) -> DataFrame:
+        """Each stratum's numbers of subjects and of controls, and the sums of its subjects' ``cells``."""
+        keys, of_case = [*self._family, "stratum"], f"FILTER (WHERE term = {CASE_TERM})"
+        sums = self.rows.selectExpr(*keys, "inline(cells)").groupBy(*keys, "term").agg(*named(x="sum(x)", n="count(*)"))
+        totals = named(size=f"max(n) {of_case}", n_controls=f"max(n - bigint(x)) {of_case}")
+        return materialize(sums.groupBy(*keys).agg(*totals, *named(cells="collect_list(struct(term, x))")))
+
+    @cached_property
+    def _solved(self) -> DataFrame:
+        def products(rows: DataFrame, raw: str, within: str) -> DataFrame:
+            pairs = rows.selectExpr("*", "explode(cells) AS a").selectExpr("*", "explode(cells) AS b")
+            return pairs.select("study", *named(first="a.term", second="b.term", raw=raw, within=within))
+
+        cells = products(self.rows, "a.x * b.x", "a.x * b.x").union(products(self._strata, "0d", "-a.x * b.x / size"))
+        gram = cells.groupBy("study", "first", "second").agg(*named(raw="sum(raw)", within="sum(within)"))
+        schema = "study bigint, terms array<bigint>, basis binary, unit_error double"
+        counts = named(n_subjects="sum(size)", n_controls="sum(n_controls)", n_strata="count(*)")
+        solved = gram.groupBy("study").applyInArrow(_factorize, schema)
+        # As seen by the fit, a design has three orthonormal terms: the strata, all other covariates, and the case.
+        model = named(
+            whitener="array(array(1d, 0d, 0d), array(0d, 1d, 0d), array(0d, 0d, unit_error))",
+            rank="n_strata + size(terms)",
+            estimable="array(unit_error > 0)",
+        )
+        return materialize(solved.join(self._strata.groupBy(*self._family).agg(*counts), "study").select("*", *model))
+
+    @property
+    def models(self) -> DataFrame:
+        """The designs, solved as by ``solve_designs``."""
+        return self._solved.select(*self._family, "n_subjects", "n_controls", "whitener", "rank", "estimable")
+
+    def fit(self, observations: DataFrame, most_edges: int, most_terms: int) -> DataFrame:
+        """The fit of each ``edge_index``, from ``rows`` joined to their values. ``observations`` is read three times."""
+        solved, edge = self._solved.where(CAN_BE_FITTED), ["study", "edge_index"]
+        spreads = moment_aggregates(width=0)
+        by_stratum = materialize(
+            observations.groupBy(*edge, "stratum").agg(*named(value="-avg(value)", m2=spreads.pop("m2")))
+        )
+        # Each stratum takes its mean out of the sums, as if it were one more subject.
+        means = by_stratum.join(self._strata, ["study", "stratum"])
+        cells = [rows.selectExpr(*edge, "value", "inline(cells)") for rows in (observations, means)]
+        sums = cells[0].union(cells[1]).groupBy(*edge, "term").agg(*named(xy="coalesce(sum(x * value), 0d)"))
+
+        n_bands = max(math.ceil(most_edges * most_terms / SUMS_PER_TASK), 1)
+        banded = sums.join(solved.select("study"), "study", "semi").selectExpr("*", f"edge_index % {n_bands} AS band")
+        copies = solved.selectExpr("study", "terms", "basis", f"explode(sequence(0L, {n_bands - 1}L)) AS band")
+        lengths = (
+            banded.groupBy("study", "band")
+            .cogroup(copies.groupBy("study", "band"))
+            .applyInArrow(_project, "study bigint, edge_index bigint, others double, tested double")
+            .join(solved.select("study", "unit_error"), "study")
+            .selectExpr(*edge, "0d AS xy_0", "others AS xy_1", "tested / unit_error AS xy_2")
+        )
+        edges = observations.groupBy(*self._family, "edge_index").agg(*named(**spreads))
+        edges = edges.join(by_stratum.groupBy(*edge).agg(*named(m2="sum(m2)")), edge).join(lengths, edge)
+        return fit_edges(Moments(self._strata, edges, self._family, ("edge_index",), width=3), self.models)

@@ -2,11 +2,22 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
+from pyspark.sql import DataFrame, SparkSession
+
+from edgewise.functions.sql import literal, literal_array, literal_rows, named
 from edgewise.operators.cohort import DEFAULT_LIMITS, MotionLimits
-from edgewise.operators.design import Covariate, factor, numeric
-from edgewise.sources.phenotype import sheet_number, sheet_text
+from edgewise.operators.design import Covariate
+from edgewise.runtime import as_lookup, constant_table, materialize
+from edgewise.sources.archive import scope_of
+
+# Up to this many pairs of strategy and atlas are picked out of the files by name. With more, all files are parsed.
+MAX_NAMED_SCOPES = 1_000
+
+_ARGUMENTS = (
+    "patient string, control string, fd_max_limit double, fd_mean_limit double, "
+    "categorical array<string>, numerical array<string>, derived array<int>"
+)
 
 
 def split_names(names: str | Sequence[str] | None) -> tuple[str, ...]:
@@ -52,27 +63,115 @@ class Study:
     def sheet_columns(self) -> tuple[str, ...]:
         return (*self.categorical, *self.numerical)
 
-    @cached_property
-    def covariates(self) -> tuple[Covariate, ...]:
-        return (
-            numeric("age"),
-            numeric("mean_fd"),
-            factor("gender"),
-            *(factor(name, sheet_text(name)) for name in self.categorical if name != "gender"),
-            *(numeric(name, sheet_number(name)) for name in self.numerical if name != "age"),
-            *self.derived,
-        )
-
 
 DEFAULT_STUDY = Study()
 
 
+def _arguments(study: Study, derived: Sequence[Covariate]) -> dict:
+    return {
+        "patient": study.patient,
+        "control": study.control,
+        "fd_max_limit": study.limits.fd_max,
+        "fd_mean_limit": study.limits.fd_mean,
+        "categorical": [name for name in study.categorical if name != "gender"],
+        "numerical": [name for name in study.numerical if name != "age"],
+        "derived": [derived.index(covariate) for covariate in study.derived],
+    }
+
+
+def _scope(pairs: Iterable[tuple[str, str]]) -> str:
+    strategies: dict[str, list[str]] = {}
+    for strategy, atlas in sorted(set(pairs)):
+        strategies.setdefault(atlas, []).append(strategy)
+    return " OR ".join(scope_of(names, atlas) for atlas, names in strategies.items()) or "false"
+
+
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """``request_id`` and the columns of a ``StudyTable``. Requests with equal arguments have the same ``study``."""
+
+    def names(column: str, standard: str) -> str:
+        trimmed = f"transform(split(coalesce({column}, ''), ','), name -> trim(name))"
+        return f"array_except({trimmed}, array('', '{standard}'))"
+
+    limits = {f"{name}_limit": literal(float(value)) for name, value in vars(DEFAULT_LIMITS).items()}
+    columns = named(
+        **limits,
+        categorical=names("categorical_covariates", "gender"),
+        numerical=names("numerical_covariates", "age"),
+        derived=literal_array([], "int"),
+        study="xxhash64(to_json(struct(strategy, atlas, patient, control, categorical, numerical)))",
+    )
+    return requests.select("request_id", "strategy", "atlas", "patient", "control", *columns)
+
+
+@dataclass(frozen=True)
+class StudyTable:
+    """Distinct studies as ``rows``: a number ``study``, and its strategy, atlas, groups, limits and covariates.
+
+    ``scope`` picks the run files that they may need. A row's ``derived`` holds positions in the attribute ``derived``.
+    """
+
+    rows: DataFrame
+    n_bytes: int
+    scope: str
+    derived: tuple[Covariate, ...] = ()
+    listed: tuple[Study, ...] = ()
+
+    @classmethod
+    def of(cls, spark: SparkSession, studies: Sequence[Study]) -> "StudyTable":
+        """Some studies, each numbered by its position in ``listed``."""
+        listed = tuple(dict.fromkeys(studies))
+        derived = tuple(dict.fromkeys(covariate for study in listed for covariate in study.derived))
+        rows = [
+            {"study": number, "strategy": study.strategy, "atlas": study.atlas, **_arguments(study, derived)}
+            for number, study in enumerate(listed)
+        ]
+        table = constant_table(spark, rows, f"study bigint, strategy string, atlas string, {_ARGUMENTS}")
+        return cls(table, 2 * len(repr(rows)), _scope((each.strategy, each.atlas) for each in listed), derived, listed)
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame, derived: Sequence[Covariate] = ()) -> "StudyTable":
+        """Any number of studies that are a table already, in which they may be repeated."""
+        rows = materialize(rows.distinct())
+        sizes = rows.selectExpr("strategy", "atlas", "2 * octet_length(to_json(struct(*))) AS size")
+        scopes = sizes.groupBy("strategy", "atlas").sum("size").limit(MAX_NAMED_SCOPES + 1).collect()
+        if len(scopes) > MAX_NAMED_SCOPES:
+            return cls(rows, sizes.selectExpr("sum(size)").first()[0], "true", tuple(derived))
+        return cls(rows, sum(row[2] for row in scopes), _scope(row[:2] for row in scopes), tuple(derived))
+
+    @classmethod
+    def across(cls, study: Study, scopes: DataFrame) -> "StudyTable":
+        """The same study on every strategy and atlas in ``scopes``."""
+        arguments = literal_rows([_arguments(study, study.derived)], _ARGUMENTS)
+        pairs = scopes.select("strategy", "atlas").distinct()
+        return cls.from_rows(pairs.selectExpr("xxhash64(strategy, atlas) AS study", "*", arguments), study.derived)
+
+    def lookup(self, per_study: DataFrame) -> DataFrame:
+        """A table with one short row per study, as the smaller side of a join."""
+        return as_lookup(per_study, self.n_bytes)
+
+    def derived_names(self, categorical: bool) -> str:
+        """An array of the names of a row's derived factors, or of its derived numbers."""
+        return self._pick([literal(covariate.name) for covariate in self.derived], categorical, "string")
+
+    def derived_values(self, categorical: bool) -> str:
+        """An array of a subject's values on the same."""
+        kind = "string" if categorical else "double"
+        return self._pick([covariate.expression for covariate in self.derived], categorical, kind)
+
+    def _pick(self, expressions: Sequence[str], categorical: bool, kind: str) -> str:
+        none = literal_array([], kind)
+        wanted = (k for k, covariate in enumerate(self.derived) if covariate.categorical == categorical)
+        parts = (f"IF(array_contains(derived, {k}), array({expressions[k]}), {none})" for k in wanted)
+        return f"concat({', '.join([none, *parts])})"
+
+
 @dataclass(frozen=True)
 class Outcome:
     """Whether a study can run, and what it would rest on.
 
     ``status`` is ``ok`` or the first obstacle: ``unknown_atlas``, ``unknown_column``, ``same_groups``,
-    ``empty_cohort``, ``missing_group``, ``not_estimable`` or ``too_many_categories``.
+    ``empty_cohort``, ``missing_group`` or ``not_estimable``. A wide design names a factor's terms ``<factor>=*``.
     """
 
     status: str

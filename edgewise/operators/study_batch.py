@@ -1,226 +1,231 @@
 """Whole studies, from an archive's files to corrected results, any number of them in one pass.
 
-Each study has its own cohort, model and family of tests. What they share is the expensive part:
-every matrix is parsed and averaged once, however many studies use it.
+Each study has its own cohort, design and family of tests, so no study's covariates burden another. What they share is
+the expensive part: every matrix is parsed once, however many studies use it. The studies stay rows of a table.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import cached_property
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 
-from edgewise.functions.sql import is_in, literal_array, literal_rows, named
+from edgewise.functions.cells import number, text
+from edgewise.functions.sql import literal_array, named, over
+from edgewise.functions.triangle import count_edges
 from edgewise.operators import ranking
 from edgewise.operators.averaging import member_strips, unpack_strips
 from edgewise.operators.cohort import exclusion_reason, gather_evidence
-from edgewise.operators.design import CASE, Covariate, Design, absorb, encode
+from edgewise.operators.design import Design, Encoding
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.least_squares import CAN_BE_FITTED, EFFECT_COLUMNS, fit_edges, solve_designs
 from edgewise.operators.moments import sum_moments, sum_terms
-from edgewise.operators.study import Outcome, Study
-from edgewise.runtime import collect_at_most, gather_small_groups, materialize
-from edgewise.sources.archive import Archive, scope_of
+from edgewise.operators.sparse_designs import CASE_TERM, SparseDesigns
+from edgewise.operators.study import Outcome, Study, StudyTable
+from edgewise.runtime import as_lookup, attach, collect_at_most, gather_small_groups, materialize
+from edgewise.sources.archive import Archive
 from edgewise.sources.runs import CONNECTOME
 
-# A factor with more categories than this, such as a family id, gets no columns: it is absorbed by
-# centring within its categories. That is exact, but works for only one factor per study.
-MAX_LEVELS = 500
+# Designs of up to this many terms are dense arrays, summed by one aggregate per term. Wider ones are sparse.
+MAX_DENSE_TERMS = 48
 
 _FAMILY = ("study", "strategy", "atlas")
-_STUDY_FIELDS = (
-    "study int, strategy string, atlas string, patient string, control string, "
-    "fd_max_limit double, fd_mean_limit double"
-)
-
-
-class _Headcount(NamedTuple):
-    """A study's sample sizes, and the number of categories of each factor among those analysed."""
-
-    n_cohort: int
-    n_cases: int
-    n_controls: int
-    n_levels: dict[str, int]
-
-    @property
-    def wide_factors(self) -> list[str]:
-        return [column for column, n_levels in self.n_levels.items() if n_levels > MAX_LEVELS]
-
-    @property
-    def status(self) -> str:
-        """The study's status as far as counting decides it."""
-        if self.n_cohort == 0:
-            return "empty_cohort"
-        if self.n_cases == 0 or self.n_controls == 0:
-            return "missing_group"
-        if max(self.n_levels.values()) + 1 >= self.n_cases + self.n_controls:
-            return "not_estimable"
-        return "too_many_categories" if len(self.wide_factors) > 1 else "ok"
+_SCOPE = ["strategy", "atlas"]
+_MEMBER = ("study", *CONNECTOME, "is_case")
 
 
 class StudyBatch:
     """Runs studies together. Their shared steps are computed when first needed, and only once.
 
-    Equal studies are run as one. Tables identify a study by its ``number``, in the column ``study``.
     A study that cannot run has no results and does not stop the others. Set ``check_only`` if just the
-    ``outcomes`` are wanted: the matrices are then validated, but their cells are neither parsed nor stored.
+    outcomes are wanted: the matrices are then validated, but their cells are neither parsed nor stored.
     """
 
-    def __init__(self, archive: Archive, studies: Sequence[Study], check_only: bool = False):
+    def __init__(self, archive: Archive, studies: StudyTable | Sequence[Study], check_only: bool = False):
         self.archive, self._check_only = archive, check_only
-        self.number = {study: number for number, study in enumerate(dict.fromkeys(studies))}
-        self._refusals = {study: self._check_arguments(study) for study in self.number}
-        self._accepted = [study for study, refusal in self._refusals.items() if not refusal]
-
-    def _check_arguments(self, study: Study) -> str | None:
-        if study.atlas not in self.archive.atlases.sizes:
-            return "unknown_atlas"
-        if not set(study.sheet_columns) <= set(self.archive.table("participants").columns):
-            return "unknown_column"
-        return "same_groups" if study.patient == study.control else None
-
-    def _each_study(self) -> str:
-        rows = (
-            {
-                "study": self.number[study],
-                **{name: getattr(study, name) for name in ("strategy", "atlas", "patient", "control")},
-                "fd_max_limit": study.limits.fd_max,
-                "fd_mean_limit": study.limits.fd_mean,
-            }
-            for study in self._accepted
-        )
-        return literal_rows(rows, _STUDY_FIELDS)
-
-    def settings(self, spark: SparkSession) -> DataFrame:
-        """The strategy, atlas, groups and motion limits of each study whose arguments are valid."""
-        return spark.sql(f"SELECT {self._each_study()}")
+        spark = archive.table("participants").sparkSession
+        self.studies = studies if isinstance(studies, StudyTable) else StudyTable.of(spark, studies)
 
     @cached_property
-    def _scope(self) -> str:
-        atlases = sorted({study.atlas for study in self._accepted})
-        scopes = [
-            scope_of(sorted({study.strategy for study in self._accepted if study.atlas == atlas}), atlas)
-            for atlas in atlases
-        ]
-        return " OR ".join(scopes) or "false"
+    def _checked(self) -> DataFrame:
+        """The studies, each with the ``refusal`` that its arguments alone justify, if any."""
+        columns = literal_array(self.archive.table("participants").columns)
+        refusal = f"""CASE WHEN {self.archive.atlases.n_rois()} IS NULL THEN 'unknown_atlas'
+            WHEN size(array_except(concat(categorical, numerical), {columns})) > 0 THEN 'unknown_column'
+            WHEN patient = control THEN 'same_groups' END"""
+        names = named(
+            factor_names=f"concat(array('gender'), categorical, {self.studies.derived_names(categorical=True)})",
+            number_names=f"concat(array('age', 'mean_fd'), numerical, {self.studies.derived_names(categorical=False)})",
+        )
+        return self.studies.rows.select("*", *named(refusal=refusal), *names)
 
     @cached_property
-    def _users(self) -> dict[Covariate, str]:
-        """Every covariate of the batch, with the condition that picks the studies that use it."""
-        numbers: dict[Covariate, list[int]] = {}
-        for study in self._accepted:
-            for covariate in study.covariates:
-                numbers.setdefault(covariate, []).append(self.number[study])
-        return {covariate: is_in("study", users) for covariate, users in numbers.items()}
+    def matrices(self) -> DataFrame:
+        """The parsed matrix files of all the studies' strategies and atlases."""
+        return (self.archive.matrices if self._check_only else self.archive.stored_matrices)(self.studies.scope)
 
     @cached_property
-    def _covariates(self) -> list[Covariate]:
-        """The same covariates as columns of the roster, null in the studies that don't use them."""
-        return [replace(covariate, expression=f"covariate_{k}") for k, covariate in enumerate(self._users)]
+    def _roster(self) -> DataFrame:
+        """Each study's listed subjects who have files for it, with their covariates as ``levels`` and ``amounts``.
 
-    @cached_property
-    def matrices(self) -> DataFrame:
-        """The parsed matrix files of all the studies' strategies and atlases."""
-        return self.archive.matrices(self._scope) if self._check_only else self.archive.stored_matrices(self._scope)
+        ``reason`` says why one is not analysed: the cohort's own rules, ``other_group`` or ``missing_<covariate>``.
+        """
+        evidence = gather_evidence(self.archive.motion(self.studies.scope), self.matrices)
+        people = evidence.join(self.archive.phenotype.hint("shuffle_hash"), "subject")
+        texts = f"transform(categorical, name -> {text('sheet[name]')})"
+        numbers = f"transform(numerical, name -> {number('sheet[name]')})"
+        absent = "concat(transform(amounts, amount -> amount IS NULL), transform(levels, level -> level IS NULL))"
+        columns = named(
+            levels=f"concat(array(gender), {texts}, {self.studies.derived_values(categorical=True)})",
+            amounts=f"concat(array(age, mean_fd), {numbers}, {self.studies.derived_values(categorical=False)})",
+            is_case="diagnosis = patient",
+            excluded=exclusion_reason("fd_max_limit", "fd_mean_limit"),
+            reason=f"""coalesce(excluded, IF(diagnosis IN (patient, control), NULL, 'other_group'),
+                'missing_' || get(concat(number_names, factor_names), int(array_position({absent}, true)) - 1))""",
+        )
+        screened = people.join(self.studies.lookup(self._checked.where("refusal IS NULL")), _SCOPE)
+        return materialize(screened.select("study", *CONNECTOME, "participant_id", *columns))
+
+    def exclusions(self) -> DataFrame:
+        """Who is not analysed, and why. Someone without files is listed once per strategy and atlas, not per study."""
+        scopes = self._checked.where("refusal IS NULL").selectExpr("collect_set(struct(strategy, atlas)) AS scopes")
+        expected = attach(self.archive.phenotype, scopes).selectExpr(
+            "inline(scopes)", "subject", "participant_id", "IF(status = 'conflict', status, 'no_metadata') AS reason"
+        )
+        present = self._roster.where("reason IS NOT NULL").select("study", *expected.columns)
+        return present.unionByName(expected.join(self._roster, list(CONNECTOME), "anti"), allowMissingColumns=True)
 
     @cached_property
-    def roster(self) -> DataFrame:
-        """Every listed subject in every study, with the ``reason`` why they are not analysed, if any.
+    def _profiles(self) -> DataFrame:
+        """Per study: its sample sizes, its ``status`` as far as counting decides it, and the layout of its design.
 
-        Beyond the cohort's own rules, the reasons are ``other_group`` and ``missing_<covariate>``.
+        ``centres`` are one subject's numbers. Measuring from them changes no slope, and keeps a covariate such as a
+        calendar year from looking like a copy of the intercept.
         """
-        evidence = gather_evidence(self.archive.motion(self._scope), self.matrices)
-        listed = self.archive.phenotype.selectExpr("*", self._each_study())
-        values, gaps = {}, []
-        for column, (covariate, used) in zip(self._covariates, self._users.items()):
-            values[column.expression] = f"IF({used}, {covariate.expression}, NULL)"
-            gaps.append(f"IF({used} AND {column.expression} IS NULL, {len(gaps)}, NULL)")
-        gap_names = literal_array(f"missing_{covariate.name}" for covariate in self._covariates)
-        screened = listed.join(evidence.hint("shuffle_hash"), list(CONNECTOME), "left").select(
-            "study",
-            *CONNECTOME,
-            "participant_id",
+        cells = self._roster.where("excluded IS NULL").selectExpr(
+            "study", "is_case", "amounts", "posexplode_outer(IF(reason IS NULL, levels, NULL)) AS (factor, level)"
+        )
+        categories = cells.groupBy("study", "factor", "level").agg(
+            *named(n="count(*)", n_cases="count_if(is_case)", centres="min(amounts) FILTER (WHERE factor = 0)")
+        )
+        in_order = over(["study"], ["factor", "level"])
+        numbered = categories.select(
+            "*", *named(position=f"row_number() {in_order}", has_term=f"lag(factor) {in_order} = factor")
+        )
+        listed = f"has_term AND position <= {MAX_DENSE_TERMS} + factor + 2"
+        factors = numbered.groupBy("study", "factor").agg(
+            *named(n="sum(n)", n_cases="sum(n_cases)", centres="min(centres)", n_levels="count(level)"),
+            *named(indicators=f"collect_list(struct(factor, level)) FILTER (WHERE {listed})"),
+        )
+        counted = factors.groupBy("study").agg(
             *named(
-                **values,
-                is_case="diagnosis = patient",
-                excluded=exclusion_reason("fd_max_limit", "fd_mean_limit"),
-                reason=f"""coalesce(excluded, IF(diagnosis IN (patient, control), NULL, 'other_group'),
-                                    get({gap_names}, coalesce({", ".join([*gaps, "int(NULL)"])})))""",
-            ),
+                n_cohort="sum(n) FILTER (WHERE coalesce(factor, 0) = 0)",
+                n_cases="sum(n_cases) FILTER (WHERE factor = 0)",
+                n_controls="sum(n - n_cases) FILTER (WHERE factor = 0)",
+                centres="min(centres)",
+                n_indicators="sum(greatest(n_levels - 1, 0))",
+                most_levels="max(n_levels)",
+                widest="max(struct(n_levels, factor)).factor",
+                indicators="sort_array(flatten(collect_list(indicators)))",
+            )
+        )
+        status = """CASE WHEN refusal IS NOT NULL THEN refusal
+            WHEN n_cohort = 0 THEN 'empty_cohort'
+            WHEN n_cases = 0 OR n_controls = 0 THEN 'missing_group'
+            WHEN most_levels + 1 >= n_cases + n_controls THEN 'not_estimable'
+            ELSE 'ok' END"""
+        profiles = self._checked.join(counted, "study", "left").fillna(0, ["n_cohort", "n_cases", "n_controls"])
+        sizes = named(
+            n_terms="2 + size(number_names) + n_indicators",
+            is_dense=f"n_terms <= {MAX_DENSE_TERMS}",
+            n_edges=count_edges(self.archive.atlases.n_rois()),
         )
-        return materialize(screened)
+        return materialize(profiles.select("*", *named(status=status), *sizes))
 
     @cached_property
-    def _headcounts(self) -> dict[Study, _Headcount]:
-        analysed = "reason IS NULL"
-        factors = [covariate.expression for covariate in self._covariates if covariate.categorical]
-        levels = (f"'{column}', count(DISTINCT IF({analysed}, {column}, NULL))" for column in factors)
-        counts = named(
-            n_cohort="count(*)",
-            n_cases=f"count_if({analysed} AND is_case)",
-            n_controls=f"count_if({analysed} AND NOT is_case)",
-            n_levels=f"map({', '.join(levels)})",
-        )
-        table = self.roster.where("excluded IS NULL").groupBy("study").agg(*counts)
-        found = {number: _Headcount(*rest) for number, *rest in collect_at_most(table, len(self.number), "studies")}
-        return {study: found.get(self.number[study], _Headcount(0, 0, 0, {})) for study in self._accepted}
+    def _sizes(self) -> Row:
+        """The few numbers about all viable studies that planning needs."""
+        return self._profiles.where("status = 'ok'").selectExpr(
+            "coalesce(max(n_terms) FILTER (WHERE is_dense), 2) AS width",
+            "count_if(NOT is_dense) AS n_sparse",
+            "coalesce(max(n_terms), 0) AS most_terms",
+            "coalesce(max(size(number_names) + size(factor_names)), 0) AS most_covariates",
+            "coalesce(sum(n_cases + n_controls), 0) AS n_rows",
+            "coalesce(max(n_cases + n_controls), 0) AS most_subjects",
+            "coalesce(max(n_edges), 0) AS most_edges",
+            "coalesce(sum(2 * octet_length(to_json(struct(study, centres, indicators)))), 0) AS layout_bytes",
+        ).first()
+
+    def _sample(self, dense: bool) -> DataFrame:
+        """The analysed subjects of the viable studies with dense, or with sparse designs, beside their layout."""
+        layouts = self._profiles.where(f"status = 'ok' AND is_dense = {dense}")
+        layouts = as_lookup(layouts.select("study", "centres", "indicators", "widest"), self._sizes.layout_bytes)
+        centred = "zip_with(amounts, centres, (amount, centre) -> amount - centre) AS centred"
+        return self._roster.where("reason IS NULL").join(layouts, "study").selectExpr("*", centred)
 
     @cached_property
-    def _design(self) -> Design:
-        """One design for all the studies that counting does not rule out."""
-        viable = {self.number[study]: counts for study, counts in self._headcounts.items() if counts.status == "ok"}
-        sample = self.roster.where(f"reason IS NULL AND {is_in('study', viable)}")
-        absorbed = {number: column for number, counts in viable.items() for column in counts.wide_factors}
-        if not absorbed:
-            return encode(sample, [*self._covariates, CASE])
-
-        def unless_absorbed(covariate: Covariate) -> Covariate:
-            numbers = [number for number, column in absorbed.items() if column == covariate.expression]
-            return replace(covariate, expression=f"IF({is_in('study', numbers)}, NULL, {covariate.expression})")
-
-        level = " ".join(f"WHEN {number} THEN {column}" for number, column in absorbed.items())
-        stratified = sample.selectExpr("*", f"concat(study, ':', CASE study {level} ELSE '' END) AS stratum")
-        return absorb(encode(stratified, [*map(unless_absorbed, self._covariates), CASE]), "stratum")
+    def _dense(self) -> Design:
+        """Each study numbers its own terms. Zeros fill the room up to the widest one's, before the case indicator."""
+        width = self._sizes.width
+        x = f"""concat(array(1d), centred, transform(indicators, term -> double(levels[term.factor] = term.level)),
+            array_repeat(0d, {width - 2} - size(centres) - size(indicators)), array(double(is_case)))"""
+        rows = self._sample(dense=True).select(*_MEMBER, *named(x=x))
+        return Design(rows, Encoding.unnamed(width), self._sizes.n_rows)
 
     @cached_property
-    def _models(self) -> DataFrame:
-        """The solved designs of the studies that can be fitted."""
-        return solve_designs(sum_terms(self._design, _FAMILY), self._design.width, _FAMILY).where(CAN_BE_FITTED)
+    def _dense_models(self) -> DataFrame:
+        return solve_designs(sum_terms(self._dense, _FAMILY), self._dense.width, _FAMILY).where(CAN_BE_FITTED)
 
-    def run(self) -> tuple[dict[Study, Outcome], DataFrame]:
-        """The outcomes and the stored results."""
-        return self.outcomes(), materialize(self.results())
+    @cached_property
+    def _sparse(self) -> SparseDesigns:
+        """The widest factor, such as a family id, is absorbed, and every other term is known by a hash."""
+        cell = "named_struct('term', {}, 'x', {})".format
+        indicators = f"transform(levels, (level, k) -> {cell('xxhash64(k, level)', '1d')})"
+        cells = f"""concat(transform(centred, (amount, k) -> {cell('bigint(k)', 'amount')}),
+            filter({indicators}, (cell, k) -> k != widest), array({cell(f'{CASE_TERM}L', 'double(is_case)')}))"""
+        rows = self._sample(dense=False).select(*_MEMBER, *named(stratum="xxhash64(levels[widest])", cells=cells))
+        return SparseDesigns(rows, _FAMILY)
+
+    def outcome_table(self) -> DataFrame:
+        """``study`` and the fields of its ``Outcome``. No edge is averaged or fitted for this."""
+        kept = "transform(whitener, (line, k) -> line[k] > 0) AS kept"
+        models = self._dense_models.selectExpr("study", "n_subjects - rank AS df", kept)
+        if self._sizes.n_sparse:
+            sparse = self._sparse.models.where(CAN_BE_FITTED).selectExpr("study", "n_subjects - rank AS df")
+            models = models.unionByName(sparse, allowMissingColumns=True)
+        indicators = "transform(indicators, term -> factor_names[term.factor] || '=' || term.level)"
+        terms = f"""IF(kept IS NULL, concat(array('intercept'), number_names, transform(factor_names, f -> f || '=*')),
+            filter(concat(array('intercept'), number_names, {indicators}), (term, k) -> kept[k]))"""
+        return self._profiles.join(self.studies.lookup(models), "study", "left").selectExpr(
+            "study",
+            "IF(status = 'ok' AND df IS NULL, 'not_estimable', status) AS status",
+            *(f"IF(refusal IS NULL, {count}, NULL) AS {count}" for count in ("n_cohort", "n_cases", "n_controls")),
+            "IF(df IS NULL, NULL, n_edges) AS n_edges",
+            "df",
+            f"IF(df IS NULL, NULL, array_append({terms}, 'case')) AS terms",
+        )
 
     def outcomes(self) -> dict[Study, Outcome]:
-        """Each study's outcome. No edge is averaged or fitted for this."""
-        kept_terms = f"filter({literal_array(self._design.encoding.terms)}, (term, k) -> whitener[k][k] > 0)"
-        models = self._models.select("study", *named(df="n_subjects - rank", terms=kept_terms))
-        fitted = {row.study: row for row in collect_at_most(models, len(self.number), "studies")}
-
-        def outcome_of(study: Study) -> Outcome:
-            if self._refusals[study]:
-                return Outcome(self._refusals[study])
-            counts = self._headcounts[study]
-            counted = Outcome(counts.status, counts.n_cohort, counts.n_cases, counts.n_controls)
-            if counted.status != "ok":
-                return counted
-            if not (model := fitted.get(self.number[study])):
-                return replace(counted, status="not_estimable")
-            return replace(counted, n_edges=self.archive.atlases.n_edges(study.atlas), df=model.df, terms=model.terms)
-
-        return {study: outcome_of(study) for study in self.number}
+        """The outcomes of studies that were given as a list."""
+        rows = collect_at_most(self.outcome_table(), len(self.studies.listed), "studies")
+        return {self.studies.listed[row.study]: Outcome(*row[1:]) for row in sorted(rows, key=lambda row: row.study)}
+
+    def run(self) -> tuple[dict[Study, Outcome], DataFrame]:
+        """The ``outcomes`` and the stored results."""
+        return self.outcomes(), materialize(self.results())
 
     def results(self) -> DataFrame:
         """One row per study that can be fitted and edge of its atlas."""
-        design, atlases = self._design, self.archive.atlases
-        strips = member_strips(self.matrices, design.rows, design.n_rows, 32 + 8 * design.width)
-        most_subjects = max((counts.n_cases + counts.n_controls for counts in self._headcounts.values()), default=0)
-        observations = unpack_strips(gather_small_groups(strips, ["study", "first_edge"], most_subjects))
-        fits = fit_edges(sum_moments(design, observations, ["edge_index"], _FAMILY), self._models)
-        sizes = ["n_subjects", "n_cases", "n_controls", "df"]
-        tests = fits.where(CAN_BE_FITTED).select(*_FAMILY, "edge_index", *sizes, *EFFECT_COLUMNS)
-        largest = max((atlases.n_edges(study.atlas) for study in self._accepted), default=0)
-        if largest > ranking.MAX_GROUP_ROWS:
+        sizes, design = self._sizes, self._dense
+        columns = [*_FAMILY, "edge_index", "n_subjects", "n_cases", "n_controls", "df", *EFFECT_COLUMNS]
+        strips = member_strips(self.matrices, design.rows, sizes.n_rows, 32 + 8 * design.width)
+        observations = unpack_strips(gather_small_groups(strips, ["study", "first_edge"], sizes.most_subjects))
+        fits = fit_edges(sum_moments(design, observations, ["edge_index"], _FAMILY), self._dense_models)
+        tests = fits.where(CAN_BE_FITTED).select(columns)
+        if sizes.n_sparse:
+            strips = member_strips(self.matrices, self._sparse.rows, sizes.n_rows, 64 + 32 * sizes.most_covariates)
+            fits = self._sparse.fit(unpack_strips(materialize(strips)), sizes.most_edges, sizes.most_terms)
+            tests = tests.union(fits.where(CAN_BE_FITTED).select(columns))
+        if sizes.most_edges > ranking.MAX_GROUP_ROWS:
             tests = materialize(tests)
-        return atlases.locate(add_qvalues(tests, ["edge_index"], ["study"], largest_family=largest))
+        corrected = add_qvalues(tests, ["edge_index"], ["study"], largest_family=sizes.most_edges)
+        return self.archive.atlases.locate(corrected)

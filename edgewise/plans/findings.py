@@ -20,7 +20,7 @@ from edgewise.operators.findings import (
 )
 from edgewise.operators.graphs import describe_components
 from edgewise.operators.squares import square_rows
-from edgewise.runtime import concurrently, materialize, output_folder
+from edgewise.runtime import as_lookup, concurrently, materialize, output_folder
 from edgewise.sinks.result_files import (
     STATISTICS,
     read_edge_tables,
@@ -29,6 +29,7 @@ from edgewise.sinks.result_files import (
     write_result_files,
 )
 from edgewise.sinks.tables import write_table, write_tables
+from edgewise.sinks.text_files import Destination
 from edgewise.sources.atlas import Atlases
 from edgewise.sources.tables import read_table
 
@@ -59,26 +60,30 @@ def summarize_results(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _export(
     spark: SparkSession, submissions: Submissions, folder: str, write: Callable[[DataFrame], None]
-) -> None:
-    """Write the families that have every edge of their atlas, and report the others."""
+) -> DataFrame:
+    """Write the families that have every edge of their atlas, report the others, and return the written ``name``s."""
     results = materialize(submissions.corrected(["complete"]).select("*", *named(name=_FILE_NAME)))
     report = partial(write_table, submissions.left_out(["complete"]), f"{folder}/reports", "not_exported")
-    concurrently(spark, partial(write, results), report)
+    names = results.where("edge_index = 0").select("name")
+    *_, n_names = concurrently(spark, partial(write, results), report, names.count)
+    return as_lookup(names, 96 * n_names)
 
 
 def write_result_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each complete family as an edge table and four labelled matrices, and read the matrices back."""
     submissions, folder = _submissions(spark, data_dir), output_folder(spark, output_dir, "export")
-    _export(spark, submissions, folder, partial(write_result_files, atlases=submissions.atlases, output_dir=folder))
-    cells = read_matrix_files(spark, folder, "study-*")
+    write = partial(write_result_files, atlases=submissions.atlases, destination=Destination(folder, "matrices"))
+    written = _export(spark, submissions, folder, write)
+    cells = read_matrix_files(spark, folder, written)
     return cells.select(*named(**_FAMILY_OF_FILE), "row_roi", "col_roi", "row_label", "col_label", *STATISTICS)
 
 
 def write_edge_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export only each complete family's edge table, and read the tables back."""
     folder = output_folder(spark, output_dir, "export")
-    _export(spark, _submissions(spark, data_dir), folder, partial(write_edge_tables, output_dir=folder))
-    return read_edge_tables(spark, folder, "study-*").select(*named(**_FAMILY_OF_FILE), "edge_index", *STATISTICS)
+    write = partial(write_edge_tables, destination=Destination(folder, "edge_tables"))
+    written = _export(spark, _submissions(spark, data_dir), folder, write)
+    return read_edge_tables(spark, folder, written).select(*named(**_FAMILY_OF_FILE), "edge_index", *STATISTICS)
 
 
 def result_matrices(spark: SparkSession, data_dir: str, diagonal: float | None = 0.0) -> DataFrame:

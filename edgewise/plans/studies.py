@@ -2,89 +2,67 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, replace
 from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.errors import StudyFailedError
+from edgewise.functions.sql import literal_array
 from edgewise.operators.cohort import MotionLimits
-from edgewise.operators.study import DEFAULT_STUDY, Outcome, Study
+from edgewise.operators.study import DEFAULT_STUDY, Outcome, Study, StudyTable, parse_requests
 from edgewise.operators.study_batch import StudyBatch
-from edgewise.runtime import as_lookup, collect_at_most, concurrently, constant_table, output_folder
+from edgewise.runtime import concurrently, constant_table, materialize, output_folder
 from edgewise.sinks.result_files import STATISTICS, write_result_files
 from edgewise.sinks.tables import write_tables
+from edgewise.sinks.text_files import Destination
 from edgewise.sources.archive import Archive, open_archive
 from edgewise.sources.matrices import malformed_files
 from edgewise.sources.phenotype import REQUIRED_COLUMNS, require_columns
 
 log = logging.getLogger(__name__)
 
-MAX_REQUESTS = 10_000
-
 _OUTCOME_SCHEMA = (
-    "request_id bigint, study int, name string, strategy string, status string, n_cohort bigint, "
+    "study bigint, name string, strategy string, status string, n_cohort bigint, "
     "n_cases bigint, n_controls bigint, n_edges bigint, df bigint, terms array<string>"
 )
+# ``Study.name`` in a folder of the request's own.
+_REQUEST_NAME = r"""concat('request-', request_id, '/',
+    translate(concat(patient, '-', control, '_feature-', strategy, '_atlas-', atlas), '/\\:', '+++'))"""
 
 
-@dataclass(frozen=True)
-class _Entry:
-    """A study to publish. A request's files go into a folder of their own."""
-
-    study: Study
-    request_id: int | None = None
-
-    @property
-    def name(self) -> str:
-        return self.study.name if self.request_id is None else f"request-{self.request_id}/{self.study.name}"
-
-
-def _outcome_table(
-    spark: SparkSession, batch: StudyBatch, entries: Sequence[_Entry], outcomes: dict[Study, Outcome]
-) -> DataFrame:
-    rows = (
-        {
-            "request_id": entry.request_id,
-            "study": batch.number[entry.study],
-            "name": entry.name,
-            "strategy": entry.study.strategy,
-            **asdict(outcomes[entry.study]),
-        }
-        for entry in entries
+def _publish(batch: StudyBatch, outcomes: DataFrame, results: DataFrame, folder: str, report: str) -> None:
+    """Write the five files of each ``name`` in ``results`` and, under ``reports``, what became of all the studies."""
+    malformed = malformed_files(batch.matrices)
+    reports = {"outcomes": outcomes, "exclusions": batch.exclusions(), "malformed_files": malformed}
+    concurrently(
+        results.sparkSession,
+        partial(write_result_files, results, batch.archive.atlases, Destination(folder, report)),
+        partial(write_tables, results.sparkSession, f"{folder}/reports/{report}", **reports),
     )
-    return constant_table(spark, rows, _OUTCOME_SCHEMA)
 
 
 def _run_and_publish(
-    spark: SparkSession, archive: Archive, entries: Sequence[_Entry], folder: str, report: str
+    spark: SparkSession, archive: Archive, studies: Sequence[Study], folder: str, report: str
 ) -> tuple[dict[Study, Outcome], DataFrame]:
-    """Run the studies, and write each one's five files and, under ``reports``, what became of them all."""
-    batch = StudyBatch(archive, [entry.study for entry in entries])
+    batch = StudyBatch(archive, studies)
     outcomes, fitted = batch.run()
-    table = _outcome_table(spark, batch, entries, outcomes)
-    results = fitted.join(as_lookup(table.select("study", "request_id", "name"), 256 * len(entries)), "study")
-    reports = {
-        "outcomes": table,
-        "exclusions": batch.roster.where("reason IS NOT NULL").select("study", "subject", "participant_id", "reason"),
-        "malformed_files": malformed_files(batch.matrices),
-    }
-    concurrently(
-        spark,
-        partial(write_result_files, results, archive.atlases, folder),
-        partial(write_tables, spark, f"{folder}/reports/{report}", **reports),
-    )
-    for entry in entries:
-        outcome = outcomes[entry.study]
-        log.log(logging.INFO if outcome.status == "ok" else logging.WARNING, "%s: %s", entry.name, outcome)
+    rows = [
+        {"study": number, "name": study.name, "strategy": study.strategy, **asdict(outcome)}
+        for number, (study, outcome) in enumerate(outcomes.items())
+    ]
+    results = fitted.selectExpr("*", f"{literal_array(study.name for study in outcomes)}[int(study)] AS name")
+    _publish(batch, constant_table(spark, rows, _OUTCOME_SCHEMA), results, folder, report)
+    for study, outcome in outcomes.items():
+        log.log(logging.INFO if outcome.status == "ok" else logging.WARNING, "%s: %s", study.name, outcome)
     return outcomes, results
 
 
 def _run_one(spark: SparkSession, archive: Archive, study: Study, output_dir: str | None, strict: bool) -> DataFrame:
     require_columns(archive.table("participants"), [*REQUIRED_COLUMNS, *study.sheet_columns])
     folder = output_folder(spark, output_dir, "study")
-    outcomes, results = _run_and_publish(spark, archive, [_Entry(study)], folder, study.name)
+    outcomes, results = _run_and_publish(spark, archive, [study], folder, study.name)
     if strict and outcomes[study].status != "ok":
         raise StudyFailedError(f"{study.name}: {outcomes[study]}; see {folder}/reports/{study.name}")
     return results
@@ -142,41 +120,31 @@ def strategy_sweep(
     Each fitted strategy gets its five files; the others are reported with their reason.
     """
     archive = open_archive(spark, source)
-    entries = [_Entry(each) for each in study.across(archive.strategies if strategies is None else strategies)]
+    studies = study.across(archive.strategies if strategies is None else strategies)
     folder = output_folder(spark, output_dir, "sweep")
-    _, results = _run_and_publish(spark, archive, entries, folder, replace(study, strategy="sweep").name)
+    _, results = _run_and_publish(spark, archive, studies, folder, replace(study, strategy="sweep").name)
     return results.select("strategy", "edge_index", "n_cases", "n_controls", *STATISTICS)
 
 
-def _requests(archive: Archive) -> list[_Entry]:
-    rows = collect_at_most(archive.table("study_requests"), MAX_REQUESTS, "study requests in one queue")
-    return [
-        _Entry(
-            Study(
-                *(row.strategy, row.atlas, row.patient, row.control),
-                categorical=row.categorical_covariates,
-                numerical=row.numerical_covariates,
-            ),
-            row.request_id,
-        )
-        for row in sorted(rows, key=lambda row: row.request_id)
-    ]
+def _queue(archive: Archive, check_only: bool = False) -> tuple[DataFrame, StudyBatch, DataFrame]:
+    """The requests with their ``study`` and ``name``, the batch of their distinct studies, and their outcomes."""
+    parsed = parse_requests(archive.table("study_requests"))
+    batch = StudyBatch(archive, StudyTable.from_rows(parsed.drop("request_id")), check_only)
+    requests = parsed.selectExpr("request_id", "study", f"{_REQUEST_NAME} AS name", "strategy")
+    return requests, batch, requests.join(batch.outcome_table(), "study")
 
 
 def check_study_requests(spark: SparkSession, source: str | Archive) -> DataFrame:
     """Each requested study's sample sizes, or why it cannot run, without fitting any edge."""
-    archive = open_archive(spark, source)
-    entries = _requests(archive)
-    batch = StudyBatch(archive, [entry.study for entry in entries], check_only=True)
-    table = _outcome_table(spark, batch, entries, batch.outcomes())
-    return table.select("request_id", "status", "n_cohort", "n_cases", "n_controls")
+    *_, outcomes = _queue(open_archive(spark, source), check_only=True)
+    return outcomes.select("request_id", "status", "n_cohort", "n_cases", "n_controls")
 
 
 def run_study_requests(spark: SparkSession, source: str | Archive, output_dir: str | None = None) -> DataFrame:
     """Run the queue of requested studies together, each into its own folder, and record every outcome."""
-    archive = open_archive(spark, source)
-    folder = output_folder(spark, output_dir, "requests")
-    _, results = _run_and_publish(spark, archive, _requests(archive), folder, "requests")
+    requests, batch, outcomes = _queue(open_archive(spark, source))
+    results = materialize(batch.results().join(requests.drop("strategy"), "study"))
+    _publish(batch, outcomes, results, output_folder(spark, output_dir, "requests"), "requests")
     return results.select("request_id", "edge_index", "df", *STATISTICS)
 
 
@@ -190,5 +158,5 @@ def motion_threshold_sensitivity(
     """The study under every pair of motion limits, to show how much its findings depend on them."""
     variants = [replace(study, limits=MotionLimits(*pair)) for pair in product(fd_max_limits, fd_mean_limits)]
     batch = StudyBatch(open_archive(spark, source), variants)
-    results = batch.results().join(as_lookup(batch.settings(spark), 256 * len(variants)), "study")
+    results = batch.results().join(batch.studies.lookup(batch.studies.rows), "study")
     return results.select("fd_max_limit", "fd_mean_limit", "edge_index", "n_cases", "n_controls", *STATISTICS)

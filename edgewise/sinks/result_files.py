@@ -6,7 +6,7 @@ from edgewise.functions.cells import fields
 from edgewise.functions.sql import literal, named, over
 from edgewise.operators.squares import square_rows
 from edgewise.runtime import as_lookup
-from edgewise.sinks.text_files import write_text_files
+from edgewise.sinks.text_files import Destination, write_text_files
 from edgewise.sources.atlas import Atlases
 
 # The ending of each statistic's matrix file, in the column order of the edge table.
@@ -59,19 +59,25 @@ def _matrix_lines(results: DataFrame, atlases: Atlases, diagonal: float | None)
     return header.union(body)
 
 
-def write_result_files(results: DataFrame, atlases: Atlases, output_dir: str, diagonal: float | None = 0.0) -> None:
+def _files(results: DataFrame, *endings: str) -> DataFrame:
+    return _one_row_per_study(results).selectExpr(f"explode(array({', '.join(map(_file, endings))})) AS file")
+
+
+def write_result_files(
+    results: DataFrame, atlases: Atlases, destination: Destination, diagonal: float | None = 0.0
+) -> None:
     """Write five files for each ``name`` in ``results``, which must hold every edge of its atlas.
 
     A name may start with a subfolder. ``results`` is read more than once. Nulls become empty
     cells. The diagonal is 0 in all four matrices, p and q included, unless ``diagonal`` says otherwise.
     """
     lines = _edge_table_lines(results).union(_matrix_lines(results, atlases, diagonal))
-    write_text_files(lines, output_dir, n_files=(1 + len(STATISTICS)) * _one_row_per_study(results).count())
+    write_text_files(lines, _files(results, ".tsv", *MATRIX_ENDINGS.values()), destination)
 
 
-def write_edge_tables(results: DataFrame, output_dir: str) -> None:
+def write_edge_tables(results: DataFrame, destination: Destination) -> None:
     """Write only the edge table of each ``name``, for atlases whose square matrices nobody would open."""
-    write_text_files(_edge_table_lines(results), output_dir, n_files=_one_row_per_study(results).count())
+    write_text_files(_edge_table_lines(results), _files(results, ".tsv"), destination)
 
 
 def _name_part(group: int) -> str:
@@ -79,24 +85,25 @@ def _name_part(group: int) -> str:
     return f"regexp_extract({file_name}, '(?s)(.*){DESCRIPTION}(.*)', {group})"
 
 
-def read_edge_tables(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """``name, edge_index`` and the statistics of every edge table directly in ``folder``."""
+def read_edge_tables(spark: SparkSession, folder: str, names: DataFrame) -> DataFrame:
+    """``name, edge_index`` and the statistics of the edge tables in ``folder`` that ``names`` lists."""
     schema = ", ".join(["edge_index bigint", *(f"{column} double" for column in STATISTICS)])
-    rows = spark.read.csv(folder, schema, sep="\t", pathGlobFilter=f"{names}{DESCRIPTION}.tsv")
-    return rows.where("edge_index IS NOT NULL").select(*named(name=_name_part(1)), "*")
+    rows = spark.read.csv(folder, schema, sep="\t", pathGlobFilter=f"*{DESCRIPTION}.tsv")
+    return rows.where("edge_index IS NOT NULL").select(*named(name=_name_part(1)), "*").join(names, "name", "semi")
 
 
-def read_matrix_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """One row per ``name`` and cell of the matrices directly in ``folder``, with labels and statistics."""
+def read_matrix_files(spark: SparkSession, folder: str, names: DataFrame) -> DataFrame:
+    """One row per ``name`` and cell of the matrices in ``folder`` that ``names`` lists, with labels and statistics."""
     # Labels may repeat, so a region is known only by its line's position. Lines are read in order within
     # a split, and a file has no more lines than its atlas has regions.
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"{names}{DESCRIPTION}_*.tsv").selectExpr(
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{DESCRIPTION}_*.tsv").selectExpr(
         "value AS line",
         f"{_name_part(1)} AS name",
         f"{_name_part(2)} AS ending",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS arrival",
     )
+    lines = lines.join(names, "name", "semi")
     in_file = over(["name", "ending"], ["split", "arrival"], "ROWS UNBOUNDED PRECEDING")
     numbered = lines.selectExpr("*", f"row_number() {in_file} - 2 AS row_roi", f"first(line) {in_file} AS header")
     cells = {

@@ -9,6 +9,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -18,35 +19,91 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from edgewise.filesystem import Folder
+from edgewise.joins import task_count
+from edgewise.runtime import concurrently
+from edgewise.sinks.tables import write_table
 
 # Up to this many files, renaming them one by one is quicker than starting Python in the tasks.
 FEW_FILES = 200
 _PARALLEL_RENAMES = 32
 
 
-def write_text_files(lines: DataFrame, output_dir: str, n_files: int) -> None:
-    """Write rows of ``file``, ``position`` and ``line``. A file's name may start with a subfolder."""
-    spark = lines.sparkSession
+@dataclass(frozen=True)
+class Destination:
+    """An output folder, and the name under ``reports`` where a job records which of the files in it are its own."""
+
+    folder: str
+    job: str
+
+    @property
+    def reports(self) -> str:
+        return f"{self.folder}/reports/{self.job}"
+
+
+def write_text_files(lines: DataFrame, files: DataFrame, destination: Destination) -> None:
+    """Write rows of ``file``, ``position`` and ``line``. A file's name may start with a subfolder.
+
+    ``files`` names each ``file`` once. Files that the job's last run wrote and this one does not would pass for
+    current results, so they are kept in a new folder under ``superseded``. Nobody else's files are touched.
+    """
+    spark, folder = lines.sparkSession, Folder(lines.sparkSession, destination.folder)
+
+    def record() -> None:
+        if Folder(spark, destination.reports).exists("files/_SUCCESS"):
+            earlier = spark.read.schema("file string").parquet(f"{destination.reports}/files")
+            _set_aside(earlier.join(files, "file", "anti"), folder)
+        write_table(files, destination.reports, "files")
+
+    concurrently(spark, record, lambda: _write(lines, folder, files.count()))
+
+
+def _write(lines: DataFrame, folder: Folder, n_files: int) -> None:
     # Opening a file costs more than filling a small one, so few bytes must not mean few tasks.
-    n_tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * n_files + 1)
+    n_tasks = min(task_count(lines), 2 * n_files + 1)
     ordered = lines.repartition(n_tasks, "file").sortWithinPartitions("file", "position").select("file", "line")
-    folder = Folder(spark, output_dir)
     with folder.staging() as staging:
         if n_files > FEW_FILES and (mounted := folder.mounted_path()):
+            folder.make_folder(staging)
             _write_from_tasks(ordered, Path(mounted), staging)
         else:
             _write_through_hadoop(ordered, folder, staging)
 
 
+def _set_aside(outdated: DataFrame, folder: Folder) -> None:
+    shelf, mounted = f"superseded/{uuid.uuid4().hex}", folder.mounted_path()
+
+    def move_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _require_shared(Path(mounted, "reports"))
+        for batch in batches:
+            for name in batch["file"].to_pylist():
+                if Path(mounted, name).is_file():
+                    Path(mounted, shelf, name).parent.mkdir(parents=True, exist_ok=True)
+                    Path(mounted, name).rename(Path(mounted, shelf, name))
+            yield batch
+
+    if mounted:
+        outdated.mapInArrow(move_partition, "file string").write.format("noop").mode("append").save()
+        return
+    for (name,) in outdated.toLocalIterator():
+        if folder.is_file(name):
+            folder.make_folder(posixpath.dirname(f"{shelf}/{name}"))
+            folder.move(name, f"{shelf}/{name}")
+
+
+def _require_shared(made_before: Path) -> None:
+    if not made_before.is_dir():
+        raise FileNotFoundError(f"this executor does not see {made_before}; the output folder must be shared")
+
+
 def _write_from_tasks(ordered: DataFrame, root: Path, staging: str) -> None:
     """On a mounted file system, tasks write and rename their own files. A retry just replaces them."""
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _require_shared(root / staging)
         rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["line"].to_pylist()))
         for name, file_rows in groupby(rows, key=itemgetter(0)):
             unfinished, target = root / staging / uuid.uuid4().hex, root / name
-            for path in (unfinished, target):
-                path.parent.mkdir(parents=True, exist_ok=True)
+            target.parent.mkdir(parents=True, exist_ok=True)
             with unfinished.open("w", encoding="utf-8", newline="") as file:
                 file.writelines(f"{line}\n" for _, line in file_rows)
             os.replace(unfinished, target)

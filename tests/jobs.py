@@ -82,6 +82,8 @@ KEYS = {
     "site_harmonization": ["subject_id", *EDGE],
     "run_reliability": EDGE,
     "outlier_runs": ["subject_id", "run_id"],
+    "run_fingerprints": ["subject_id", "run_id"],
+    "load_archive": ["strategy", "atlas"],
     "region_centrality": ["subject_id", "roi"],
     "graph_measures_glm": ["measure", "roi"],
     "normative_deviation": ["subject_id"],
@@ -97,6 +99,8 @@ KEYS = {
 
 # The iterative fits and their brute-force versions stop at slightly different points.
 TOLERANCES = {"mixed_effects_glm": {"rtol": 1e-5, "atol": 1e-6}, "huber_edge_glm": {"atol": 1e-8}}
+# Fingerprints are compared in single precision.
+TOLERANCES["run_fingerprints"] = {"atol": 1e-6}
 
 
 class Naive:

@@ -8,6 +8,7 @@ from collections import defaultdict
 from datetime import timedelta
 from functools import cached_property
 from itertools import combinations, product
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -208,6 +209,22 @@ class NaiveArchive:
         )
         return counts | {"status": "ok"}, results
 
+    def load_archive(self):
+        rows = []
+        for (strategy, atlas), files in group(self.sidecars + self.matrices, itemgetter("strategy", "atlas")).items():
+            readable = [file["readable"] for file in files if file["kind"] == "sidecar"]
+            accepted = [file["edges"] for file in files if file.get("status") == "ok"]
+            counts, results = self.study(strategy, atlas)
+            betas = results.dropna(subset="pvals")["betas"] if len(results) else pd.Series([], dtype=float)
+            rows.append(
+                {"strategy": strategy, "atlas": atlas}
+                | {"n_sidecars": len(readable), "n_unreadable": readable.count(False)}
+                | {"n_accepted": len(accepted), "n_rejected": len(files) - len(readable) - len(accepted)}
+                | {"mean_value": mean(cell for edges in accepted for cell in edges if not np.isnan(cell))}
+                | {"n_cohort": counts.get("n_cohort", 0), "n_tested": len(betas), "max_abs_beta": betas.abs().max()}
+            )
+        return pd.DataFrame(rows)
+
     def read_phenotype(self):
         return pd.DataFrame(self.people)
 

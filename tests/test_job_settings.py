@@ -8,6 +8,7 @@ import pytest
 from edgewise import cli
 from edgewise.errors import EdgewiseError
 from edgewise.operators.cohort import MotionLimits
+from edgewise.operators.design import factor, numeric
 from edgewise.operators.groups import Comparison
 from edgewise.operators.study import Study
 from edgewise.plans.resampling import permutation_max_t
@@ -29,6 +30,11 @@ def test_settings_reach_into_studies_comparisons_and_limits():
     assert (shuffles["comparison"], shuffles["n_shuffles"]) == (Comparison(case="CTRL", control="MOOD"), 50)
 
 
+def test_a_job_on_tables_takes_further_covariates():
+    changed = cli.job_arguments(permutation_max_t, {"categorical": "site", "numerical": "symptom_score"})
+    assert changed["comparison"].covariates == (*Comparison().covariates, factor("site"), numeric("symptom_score"))
+
+
 @pytest.mark.parametrize(
     ("settings", "message"), [({"patient": "ATTN"}, "no setting patient; it has: case"), ({"n_shuffles": "x"}, "1000")]
 )

@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 
 from edgewise import runtime
 from edgewise.inference import tiles
-from edgewise.learning import components
-from edgewise.operators import graphs, least_squares, ranking, study_batch
+from edgewise.learning import components, kmeans
+from edgewise.operators import design, fingerprints, graphs, least_squares, ranking, sparse_designs, study, study_batch
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.study import Study
 from edgewise.sinks import text_files
@@ -40,6 +40,14 @@ def tiny_limits(spark):
         patch.setattr(tiles, "BAND_EDGES", 8)
         patch.setattr(components, "MAX_COVARIANCE_EDGES", 3)
         patch.setattr(components, "MAX_BLOCK", 1)
+        patch.setattr(components, "MAX_BLOCK_CELLS", 100)
+        patch.setattr(graphs, "STACK_CELLS", 300)
+        patch.setattr(kmeans, "MAX_CENTRE_CELLS", 2_500)
+        patch.setattr(design, "TERMS_PER_BUNDLE", 2)
+        patch.setattr(fingerprints, "BLOCK_RUNS", 150)
+        patch.setattr(study, "MAX_NAMED_SCOPES", 1)
+        patch.setattr(study_batch, "MAX_DENSE_TERMS", 6)
+        patch.setattr(sparse_designs, "SUMS_PER_TASK", 100)
         yield
 
 
@@ -53,6 +61,10 @@ def results(request, spark, data_dir, tiny_limits):
     [
         "strategy_sweep",
         "strategy_agreement",
+        "check_study_requests",
+        "run_study_requests",
+        "encode_design",
+        "run_fingerprints",
         "write_result_matrices",
         "fdr_across_studies",
         "significant_components",
@@ -69,9 +81,16 @@ def test_exact_results(name, results, data_dir):
     Naive(data_dir).check(name, results[name].result())
 
 
-@pytest.mark.parametrize("name", ["permutation_max_t"])
-def test_shuffles_across_blocks(name, results, naive_bank):
-    compare.assert_same_permutation_test(results[name].result(), naive_bank.permutation_max_t(), EDGE, "p_fwer")
+@pytest.mark.parametrize(
+    ("name", "keys", "column"),
+    [
+        ("permutation_max_t", EDGE, "p_fwer"),
+        ("network_based_statistic", ["component"], "p_component"),
+        ("region_profile_test", ["roi"], "p_perm"),
+    ],
+)
+def test_shuffles_across_blocks(name, keys, column, results, naive_bank):
+    compare.assert_same_permutation_test(results[name].result(), getattr(naive_bank, name)(), keys, column)
 
 
 @pytest.mark.parametrize("name", ["bootstrap_intervals"])
@@ -91,12 +110,11 @@ def test_clusters_across_partitions(name, results, naive_bank):
     compare.assert_good_subtypes(results[name].result(), naive_bank)
 
 
-def test_absorbing_a_wide_factor_equals_fitting_its_indicators(spark, data_dir, naive_archive, monkeypatch):
-    monkeypatch.setattr(study_batch, "MAX_LEVELS", 5)
-    factors = [["education_years"], [], ["education_years", "site"]]
+def test_any_number_of_wide_factors_equals_fitting_their_indicators(spark, data_dir, naive_archive):
+    factors = [["education_years"], [], ["education_years", "site", "magnetic_field_strength", "machine"]]
     batch = study_batch.StudyBatch(open_archive(spark, data_dir), [Study(categorical=names) for names in factors])
     outcomes, results = batch.run()
-    assert not any("education_years" in term for outcome in outcomes.values() for term in outcome.terms)
+    assert ["education_years=*" in outcome.terms for outcome in outcomes.values()] == [True, False, True]
     expected = pd.concat(naive_archive.study(categorical=names)[1].assign(study=k) for k, names in enumerate(factors))
     compare.assert_same(results, expected.assign(atlas="Core12"), ["study", "edge_index"])
 

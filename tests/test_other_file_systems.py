@@ -4,6 +4,8 @@ import pytest
 
 from edgewise.plans.cohorts import update_averages
 from edgewise.sinks import text_files
+from edgewise.sources.folders import read_tree
+from tests import made_up
 from tests.compare import assert_same
 from tests.jobs import KEYS, run_job
 
@@ -33,6 +35,29 @@ def test_result_files_are_the_same_bytes_and_overwrite_earlier_ones(spark, data_
     assert not list(tmp_path.rglob("_staging-*"))
 
 
+def test_hidden_folders_and_empty_files_are_read(spark, tmp_path, remote):
+    contents = {f"{folder}/sub-1_timeseries.json": folder[2:] for folder in ("a", "_b", "a/.c/d", "_b/_e")}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    files = read_tree(spark, remote, "timeseries.json").collect()
+    assert sorted((file.path.removeprefix(f"{remote}/"), file.content) for file in files) == sorted(contents.items())
+
+
+@pytest.mark.parametrize("name", ["write_result_matrices", "write_edge_table"])
+def test_a_rerun_returns_and_shows_only_current_families(spark, data_dir, tmp_path, remote, name):
+    first = run_job(spark, name, data_dir, output_dir=f"{remote}/out")
+    withdrawn = first["study_id"].min()
+    tests = [row for row in made_up.edge_tests() if row["study_id"] != withdrawn]
+    fewer = made_up.write_tables(tmp_path / "fewer", edge_tests=tests, atlas_files=made_up.atlas_files())
+    for file in list(tmp_path.glob(f"out/study-{withdrawn}_*")):
+        file.with_name(file.name.replace("study-", "study-77")).write_bytes(file.read_bytes())
+    again = run_job(spark, name, fewer, output_dir=f"{remote}/out")
+    assert_same(again, first[first["study_id"] != withdrawn], KEYS[name])
+    assert not list(tmp_path.glob(f"out/study-{withdrawn}_*"))
+    assert len(list(tmp_path.glob("out/study-77*"))) == len(list(tmp_path.glob("out/superseded/*/study-*"))) > 0
+
+
 def test_a_versioned_store(spark, data_dir, naive_archive, remote):
     update_averages(spark, data_dir, f"{remote}/averages")
     again = update_averages(spark, data_dir, f"{remote}/averages")

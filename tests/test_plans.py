@@ -7,14 +7,15 @@ import pytest
 
 from edgewise import runtime
 from edgewise.errors import EdgewiseError, TooLargeError
-from edgewise.operators import study_batch
-from edgewise.operators.design import factor
+from edgewise.inference import tiles
 from edgewise.operators.groups import DEFAULT_COMPARISON
+from edgewise.operators.regression import observe
 from edgewise.operators.study import Study
 from edgewise.operators.study_batch import StudyBatch
 from edgewise.plans import cohorts, findings, ingest
 from edgewise.plans.biobank import Biobank
 from edgewise.sources.archive import open_archive
+from edgewise.sources.matrices import malformed_files
 from tests.jobs import settings
 
 
@@ -54,8 +55,13 @@ def test_each_sidecar_is_parsed_once(spark, data_dir, plan):
     assert plan(cohorts.motion_qc(spark, data_dir)).count("from_json") == 1
 
 
-def test_moments_stay_in_the_jvm_and_read_only_what_they_need(spark, data_dir, plan):
-    text = plan(Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON).moments().edges)
+def test_moments_stay_in_the_jvm_and_read_only_what_they_need(spark, data_dir, plan, monkeypatch):
+    stored = Mock(side_effect=runtime.materialize)
+    monkeypatch.setattr("edgewise.operators.regression.materialize", stored)
+    moments = Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON).moments()
+    averaging, selecting = (plan(call.args[0].select("*")) for call in stored.call_args_list)
+    text = plan(moments.edges) + averaging
+    assert (text + selecting).count("bank_edges") == 1
     assert "ReadSchema: struct<subject_id:bigint,roi_i:int,roi_j:int,correlation:float>" in text
     assert text.count("Exchange hashpartitioning") == 2
     assert not any(node in text for node in ("Python", "Cartesian", "NestedLoop", "SortMergeJoin"))
@@ -63,7 +69,9 @@ def test_moments_stay_in_the_jvm_and_read_only_what_they_need(spark, data_dir, p
 
 def test_a_design_over_the_broadcast_limit_is_shuffled(spark, data_dir, plan):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        text = plan(Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON).observations())
+        regression = Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON)
+        # So few values are stored in one piece, which would need no shuffle at all.
+        text = plan(observe(regression.design, regression.values.repartition(2)))
     assert "ShuffledHashJoin" in text and "Broadcast" not in text
     assert text.index("Generate posexplode(means") < text.index("Exchange")
 
@@ -85,12 +93,22 @@ def test_a_collect_over_its_bound_fails_rather_than_truncates(spark):
         runtime.collect_at_most(spark.range(3), 2, "sites")
 
 
-def test_a_study_with_two_very_wide_factors_is_refused_and_does_not_stop_the_others(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(study_batch, "MAX_LEVELS", 5)
-    one_wide = Study(categorical="education_years")
-    two_wide = Study(categorical="education_years", derived=[factor("age_band", "int(age / 5)")])
-    batch = StudyBatch(open_archive(spark, data_dir), [two_wide, one_wide, Study(categorical="site")])
-    assert [outcome.status for outcome in batch.outcomes().values()] == ["too_many_categories", "ok", "ok"]
+def test_a_plain_model_scans_the_measurements_only_while_it_is_prepared(spark, data_dir, plan):
+    assert "bank_edges" not in plan(Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON).fit())
+
+
+def test_readers_of_the_matrices_status_skip_their_edges(spark, data_dir, plan):
+    text = plan(malformed_files(StudyBatch(open_archive(spark, data_dir), [Study()]).matrices))
+    assert "ReadSchema" in text and "edges" not in text.split("ReadSchema")[1]
+
+
+def test_blocks_of_seats_are_packed_and_spread_before_they_are_copied(spark, data_dir, plan, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SUBJECTS", 20)
+    design = Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON).design
+    tiling = tiles.Tiling.of(design.n_rows, 1_000_000, 1)
+    blocks = tiles.pack_blocks(tiling.deal_seats(design.rows, 0))
+    tasks = [row[0] for row in blocks.selectExpr("spark_partition_id()").collect()]
+    assert "REPARTITION_BY_NUM" in plan(blocks) and len(tasks) == tiling.n_blocks and len(set(tasks)) > 1
 
 
 def test_scratch_output_goes_to_the_configured_shared_folder(spark):

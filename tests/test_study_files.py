@@ -13,8 +13,11 @@ from edgewise.errors import MissingColumnError, StudyFailedError
 from edgewise.incremental.trees import load_new_files
 from edgewise.operators.design import numeric
 from edgewise.operators.study import Study
+from edgewise.plans.cohorts import motion_qc
 from edgewise.plans.streams import stream_motion_qc
 from edgewise.plans.studies import association_study, association_study_covariates, run_study_requests, study_from_files
+from edgewise.sources import walking
+from edgewise.sources.archive import Archive
 from edgewise.sources.folders import read_sheet, read_tree
 from tests import made_up
 from tests.compare import assert_same
@@ -176,6 +179,41 @@ def test_a_loaded_tree_gives_the_same_study_and_feeds_the_streams_each_file_once
     assert sorted(map(tuple, rescanned.collect())) == [("sub-01", 2, True), ("sub-02", 2, False)]
 
 
+@pytest.mark.parametrize("hidden", ["_rescans", ".late/deeper"])
+def test_a_bad_sidecar_in_a_hidden_folder_rejects_its_subject(spark, tree, tmp_path, monkeypatch, hidden):
+    monkeypatch.setattr(walking, "ENTRIES_PER_TASK", 0)
+    scans = shutil.copytree(tree / "scans", tmp_path / "scans")
+    (scans / hidden).mkdir(parents=True)
+    (scans / hidden / "sub-01_feature-Base_atlas-toy_timeseries.json").write_text(made_up.sidecar(1.0, 0.9))
+    archive = Archive.from_files(spark, str(scans), "", {"toy": ""}, ["Base"])
+    failed = motion_qc(spark, archive).where("atlas = 'toy' AND NOT passed")
+    assert sorted(row.subject for row in failed.collect()) == ["sub-01", "sub-11"]
+
+
+def test_a_rerun_that_cannot_be_fitted_leaves_no_files_that_look_current(spark, tree, tmp_path):
+    (tmp_path / "notes.tsv").write_text("not ours")
+    assert run_command(tree, tmp_path) == 0
+    assert run_command(tree, tmp_path, "--fd-max", "0.1") == 1
+    assert [path.name for path in tmp_path.glob("*.tsv")] == ["notes.tsv"]
+    assert len(list(tmp_path.glob("superseded/*/*.tsv"))) == 5
+
+
+@pytest.mark.parametrize("options", [[], ["--parsed"]])
+def test_loaded_files_that_name_no_atlas_keep_the_users_own(spark, tree, tmp_path, options):
+    (scans := tmp_path / "scans").mkdir()
+    for file in (tree / "scans").rglob("*Base_atlas-toy*"):
+        shutil.copy(file, scans / file.name.replace("atlas-toy", "res-2"))
+    tables, sheet, labels = str(tmp_path / "tables"), str(tree / "participants.tsv"), str(tree / "labels.tsv")
+    for _ in range(1 + len(options)):
+        assert cli.main(["load", str(scans), tables, "--phenotype", sheet, "--atlas", "own", labels, *options]) == 0
+    settings = {"strategy": "Base", "atlas": "own", "patient": "Patient", "control": "Healthy", "categorical": "sex"}
+    changes = [word for setting in settings.items() for word in ("--set", *setting)]
+    assert cli.main(["job", "association_study", tables, str(tmp_path / "out"), *changes]) == 0
+    np.testing.assert_allclose(read_tsv(next(tmp_path.glob("out/*cwas.tsv")))[2], EXPECTED, rtol=1e-5)
+    if options:
+        assert len(pd.read_parquet(f"{tables}/run_edges.parquet")) == 11
+
+
 def test_files_of_zero_bytes_are_read_as_blank(spark, tmp_path):
     folder = tmp_path / "100% a+b"
     folder.mkdir()
