@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
-from edgewise.llm.text import CharacterMap, chunks, code_points, count_runs, list_array, map_texts, struct_array
+from edgewise.llm.text import (
+    CharacterMap,
+    chunks,
+    code_points,
+    count_runs,
+    limit_batch_size,
+    list_array,
+    map_texts,
+    struct_array,
+)
 from edgewise.runtime import collect_at_most, materialize
 from edgewise.totals import sum_over_tasks
 
@@ -104,6 +113,7 @@ def _inverse_frequencies(labelled: DataFrame, n_texts: int) -> np.ndarray:
                 np.add.at(totals, count(texts).columns, 1.0)
         return totals
 
+    limit_batch_size()
     frequencies = sum_over_tasks(labelled.select("text"), count_texts, (2**GRAM_BITS,))
     return (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from edgewise.llm.text import WordReader, Words, chunks, offsets_of, owners
+from edgewise.llm.text import WordReader, Words, chunks, limit_batch_size, offsets_of, owners
 from edgewise.totals import sum_over_tasks
 
 STRIDE = 16
@@ -74,6 +74,7 @@ def count_terms(texts: DataFrame) -> np.ndarray:
         totals[NO_TERM] = n_strides
         return totals
 
+    limit_batch_size()
     return sum_over_tasks(texts.select("text"), count, (N_TERMS + 1,))
 
 

@@ -8,9 +8,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
 CHUNK_BYTES = 2**18
 # Every text counts as at least this long, which bounds the number of texts in a chunk.
 ROW_BYTES = 64
@@ -21,6 +23,16 @@ UNSPACED = range(0x3040, 0xA000)
 _BASE = 0x9E3779B97F4A7C15
 
 
+def limit_batch_size() -> None:
+    """Have the session send texts to Python in small batches, unless the user chose a size.
+
+    Executors keep buffers of several times the largest batch, outside their heap and again in every Python worker.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[list[str]]:
     """Whole texts in order, about ``n_bytes`` at a time. A null is an empty text."""
     raw = texts.cast(pa.large_binary()).fill_null(b"")
@@ -28,6 +40,8 @@ def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[list[str]]:
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // n_bytes)) + 1
     for start, end in pairwise([0, *cuts, len(raw)]):
         yield [text.decode(errors="replace") for text in raw[start:end].to_pylist()]
+    # An idle worker would otherwise hold on to the memory of its last batches.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -38,6 +52,7 @@ def map_texts(
     def by_chunk(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for chunk in chunks(texts, n_bytes)])
 
+    limit_batch_size()
     return F.arrow_udf(by_chunk, returns)(text)
 
 
