@@ -93,7 +93,7 @@ class SparseDesigns:
         return self._solved.select(*self._family, "n_subjects", "n_controls", "whitener", "rank", "estimable")
 
     def fit(self, observations: DataFrame, most_edges: int, most_terms: int) -> DataFrame:
-        """The fit of each ``edge_index``, from ``rows`` joined to their values. ``observations`` is read three times."""
+        """The fit of each ``edge_index``, from ``rows`` joined to their values, which are read three times."""
         solved, edge = self._solved.where(CAN_BE_FITTED), ["study", "edge_index"]
         spreads = moment_aggregates(width=0)
         by_stratum = materialize(

@@ -27,10 +27,10 @@ def store_archive(spark: SparkSession, archive: Archive, folder: str) -> Archive
     }
     write_tables(spark, folder, **{f"{name}.parquet": rows for name, rows in tables.items()})
     stored = open_archive(spark, folder)
-    unreadable = stored.motion().where("NOT readable").selectExpr("path", *CONNECTOME, "'unreadable_metadata' AS reason")
+    unreadable = stored.motion().where("NOT readable").selectExpr("path", *CONNECTOME, "'unreadable_metadata'")
     derived = {
         "strategies.parquet": stored.listing().select("strategy").distinct(),
-        "rejected_files.parquet": unreadable.union(malformed_files(stored.matrices())),
+        "rejected_files.parquet": malformed_files(stored.matrices()).union(unreadable),
     }
     write_tables(spark, folder, **derived)
     return stored
