@@ -1,5 +1,6 @@
 """Properties of the physical plans, and of the checks that guard collects and broadcasts."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -9,7 +10,6 @@ from edgewise import runtime
 from edgewise.errors import EdgewiseError, TooLargeError
 from edgewise.inference import tiles
 from edgewise.operators.groups import DEFAULT_COMPARISON
-from edgewise.operators.regression import observe
 from edgewise.operators.study import Study
 from edgewise.operators.study_batch import StudyBatch
 from edgewise.plans import cohorts, findings, ingest
@@ -55,10 +55,15 @@ def test_each_sidecar_is_parsed_once(spark, data_dir, plan):
     assert plan(cohorts.motion_qc(spark, data_dir)).count("from_json") == 1
 
 
+def in_several_pieces(regression):
+    """So few values are stored in one piece, which unlike real data would need no shuffle at all."""
+    return replace(regression, values=regression.values.repartition(2))
+
+
 def test_moments_stay_in_the_jvm_and_read_only_what_they_need(spark, data_dir, plan, monkeypatch):
     stored = Mock(side_effect=runtime.materialize)
     monkeypatch.setattr("edgewise.operators.regression.materialize", stored)
-    moments = Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON).moments()
+    moments = in_several_pieces(Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON)).moments()
     averaging, selecting = (plan(call.args[0].select("*")) for call in stored.call_args_list)
     text = plan(moments.edges) + averaging
     assert (text + selecting).count("bank_edges") == 1
@@ -69,9 +74,7 @@ def test_moments_stay_in_the_jvm_and_read_only_what_they_need(spark, data_dir, p
 
 def test_a_design_over_the_broadcast_limit_is_shuffled(spark, data_dir, plan):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        regression = Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON)
-        # So few values are stored in one piece, which would need no shuffle at all.
-        text = plan(observe(regression.design, regression.values.repartition(2)))
+        text = plan(in_several_pieces(Biobank.read(spark, data_dir).compare(DEFAULT_COMPARISON)).observations())
     assert "ShuffledHashJoin" in text and "Broadcast" not in text
     assert text.index("Generate posexplode(means") < text.index("Exchange")
 
