@@ -110,6 +110,11 @@ def test_clusters_across_partitions(name, results, naive_bank):
     compare.assert_good_subtypes(results[name].result(), naive_bank)
 
 
+def test_an_export_too_large_to_broadcast_gives_the_same_study(spark, data_dir, naive_archive, tmp_path):
+    run_job(spark, "export_cohort_tables", data_dir, output_dir=str(tmp_path))
+    compare.assert_same(run_job(spark, "case_control_glm", str(tmp_path)), naive_archive.association_study(), EDGE)
+
+
 def test_any_number_of_wide_factors_equals_fitting_their_indicators(spark, data_dir, naive_archive):
     factors = [["education_years"], [], ["education_years", "site", "magnetic_field_strength", "machine"]]
     batch = study_batch.StudyBatch(open_archive(spark, data_dir), [Study(categorical=names) for names in factors])
