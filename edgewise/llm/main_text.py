@@ -55,19 +55,27 @@ def _below(paths: list[TagPath], tops: set[TagPath]) -> set[TagPath]:
     return found
 
 
+def _above(paths: list[TagPath], bottoms: set[TagPath]) -> set[TagPath]:
+    """``bottoms`` and all paths that lead to one of them."""
+    found = set(bottoms)
+    for path in reversed(paths[1:]):
+        if path in found:
+            found.add(path.parent)
+    return found
+
+
 def _is_article(path: TagPath) -> bool:
     return path.tag in ("article", "main") or path.names == {"main"}
 
 
 def _without_furniture(paths: list[TagPath], blocks: list[Block]) -> list[Block]:
     """Drop what the markup itself declares to be no article, unless it merely wraps the article."""
-    lengths, has_landmark = Counter(), {path for path in paths if path.tag == "h1" or _is_article(path)}
+    has_headline = _above(paths, {path for path in paths if path.tag == "h1"})
+    lengths, has_landmark = Counter(), has_headline | _above(paths, set(filter(_is_article, paths)))
     for block in blocks:
         lengths[block.path] += len(block.text)
     for path in reversed(paths[1:]):
         lengths[path.parent] += lengths[path]
-        if path in has_landmark:
-            has_landmark.add(path.parent)
     in_article = _below(paths, set(filter(_is_article, paths)))
     titles, furniture = set(), set()
     for path in paths:
@@ -78,7 +86,7 @@ def _without_furniture(paths: list[TagPath], blocks: list[Block]) -> list[Block]
         elif path.tag == "form" or path.names & FURNITURE_NAMES:
             if path not in has_landmark or 2 * lengths[path] <= lengths[paths[0]]:
                 furniture.add(path)
-        if path.names & COMMENT_NAMES:
+        if path.names & COMMENT_NAMES and path not in has_headline:
             furniture.add(path)
     # Of an article's own header, only the headings stay.
     dropped = _below(paths, furniture) | {path for path in _below(paths, titles) if path.tag not in HEADINGS}

@@ -32,6 +32,10 @@ CASES = {
         f'<div id="readerComments">{f"<article><p>{OTHER}</p></article>" * 9}</div>',
         "Short.",
     ),
+    "an article that is open for comments": (
+        f'<article class="comments-open"><h1>Title</h1>{PARAGRAPHS}<div class="comments"><p>{OTHER}</div></article>',
+        f"Title\n{TEXT}",
+    ),
     "lists, tables, quotations and adverts in the text": (
         f"<article><p>{ONE}</p><h2>Part</h2><ul><li>a<li>b</ul><div class='ad-slot'><p>{OTHER}</p></div>"
         f"<table><tr><th>c<td>d<tr><td>e</table><blockquote><p>f</blockquote><form><p>Sign up, now!</form><p>{TWO}",
