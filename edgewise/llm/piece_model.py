@@ -10,15 +10,23 @@ from edgewise.errors import EdgewiseError
 WORD_MARK = "▁"
 
 _Piece = ModelProto.SentencePiece
+_ENCODED = (_Piece.NORMAL, _Piece.USER_DEFINED)
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """``surfaces`` and ``begins_word`` are by id. ``byte_ids`` is by byte, and empty without byte fallback."""
+    """``surfaces`` and ``begins_word`` are by id. ``byte_ids`` is by byte, and empty without byte fallback.
+
+    ``ids`` has the learned pieces, which have ``scores``, and the ``user_pieces``. The rules are compiled character
+    maps for texts before encoding and after decoding, and empty if there are none.
+    """
 
     is_bpe: bool
     adds_prefix: bool
     squeezes_spaces: bool
+    input_rules: bytes
+    output_rules: bytes
+    user_pieces: list[str]
     ids: dict[str, int]
     scores: dict[str, float]
     byte_ids: list[int]
@@ -30,7 +38,7 @@ class PieceModel:
 def _surface(piece: _Piece, unknown: str) -> bytes:
     if piece.type == _Piece.BYTE:
         return bytes([int(piece.piece.strip("<>"), 16)])
-    return {_Piece.NORMAL: piece.piece.replace(WORD_MARK, " "), _Piece.UNKNOWN: unknown}.get(piece.type, "").encode()
+    return {_Piece.CONTROL: "", _Piece.UNKNOWN: unknown}.get(piece.type, piece.piece.replace(WORD_MARK, " ")).encode()
 
 
 def _refuse_unsupported(model: ModelProto) -> None:
@@ -38,9 +46,9 @@ def _refuse_unsupported(model: ModelProto) -> None:
     kinds = {piece.type for piece in model.pieces}
     features = {
         "is neither unigram nor BPE": trainer.model_type not in (trainer.UNIGRAM, trainer.BPE),
-        "rewrites characters": normaliser.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap,
         "does not mark the starts of words": trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces,
-        "has user-defined or unused pieces": kinds & {_Piece.USER_DEFINED, _Piece.UNUSED},
+        "merges through unused pieces": trainer.model_type == trainer.BPE and _Piece.UNUSED in kinds,
+        "has a piece with a plain space": any(" " in piece.piece for piece in model.pieces if piece.type in _ENCODED),
     }
     for feature, present in features.items():
         if present:
@@ -57,10 +65,13 @@ def read_piece_model(path: str) -> PieceModel:
         is_bpe=trainer.model_type == trainer.BPE,
         adds_prefix=model.normalizer_spec.add_dummy_prefix,
         squeezes_spaces=model.normalizer_spec.remove_extra_whitespaces,
-        ids={piece.piece: number for number, piece in enumerate(pieces) if piece.type == _Piece.NORMAL},
+        input_rules=model.normalizer_spec.precompiled_charsmap,
+        output_rules=model.denormalizer_spec.precompiled_charsmap,
+        user_pieces=[piece.piece for piece in pieces if piece.type == _Piece.USER_DEFINED],
+        ids={piece.piece: number for number, piece in enumerate(pieces) if piece.type in _ENCODED},
         scores={piece.piece: piece.score for piece in pieces if piece.type == _Piece.NORMAL},
         byte_ids=sorted((k for k, piece in enumerate(pieces) if piece.type == _Piece.BYTE), key=surfaces.__getitem__),
         unknown_id=trainer.unk_id,
         surfaces=surfaces,
-        begins_word=[piece.type == _Piece.NORMAL and piece.piece.startswith(WORD_MARK) for piece in pieces],
+        begins_word=[piece.type != _Piece.UNKNOWN and piece.piece.startswith(WORD_MARK) for piece in pieces],
     )

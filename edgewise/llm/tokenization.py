@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding of whole texts, as column functions over a compiled transducer."""
 
 import os
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.llm.piece_model import read_piece_model
+from edgewise.llm.rewriting import Rewriter
 from edgewise.llm.text import list_array, map_texts, offsets_of, struct_array
 from edgewise.llm.transducer import PieceTransducer
 
@@ -28,8 +30,9 @@ class _Decoder:
         self._surfaces, self._unknown_id = pa.array(model.surfaces, pa.binary()), model.unknown_id
         self._is_visible = np.array([bool(surface) for surface in model.surfaces])
         self._has_prefix = np.array(model.begins_word) & (model.adds_prefix or model.squeezes_spaces)
+        self._rewrite = Rewriter(model.output_rules)
 
-    def __call__(self, lists: pa.ListArray) -> list[str]:
+    def __call__(self, lists: pa.ListArray) -> Sequence[str]:
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
@@ -39,7 +42,7 @@ class _Decoder:
             own = ids[start:end]
             skipped = int(self._has_prefix[own[self._is_visible[own].argmax()]]) if raw else 0
             texts.append(_as_text(raw[skipped:]))
-        return texts
+        return self._rewrite(texts)
 
 
 def _as_text(raw: bytes) -> str:
@@ -89,8 +92,8 @@ def tokenize(docs: DataFrame, tokenizer: PieceTokenizer, text_column: str = "tex
     """Each row with ``token_ids``, ``n_tokens`` and ``round_trip``, in place of any columns with those names.
 
     A null text is empty: it has no ids and makes the round trip. Texts of any length are encoded whole. A text that
-    holds the word mark U+2581 comes back with a space there, and so does not. Other columns, nulls in them and repeated
-    rows are passed on. An empty table gives an empty result.
+    holds the word mark U+2581 comes back with a space there, and so does not; nor does one that the model's normaliser
+    changes. Other columns, nulls in them and repeated rows are passed on. An empty table gives an empty result.
     """
     encoded = docs.withColumn("token_ids", tokenizer.encode_and_verify(text_column))
     both = F.col("token_ids")

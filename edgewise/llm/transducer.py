@@ -3,7 +3,7 @@
 A text is encoded by composing it with three machines and taking the shortest path in the tropical semiring, where
 weights add along a path and the least total wins:
 
-- the **normaliser** maps spaces to the word mark and puts one in front;
+- the **normaliser** applies the model's character rules, maps spaces to the word mark and puts one in front;
 - the **lexicon**, a trie whose final states lead back to its root, maps characters to pieces, and falls back on bytes
   for a character that is no piece;
 - the **grammar**, whose state is the previous piece, gives each piece its weight.
@@ -12,10 +12,12 @@ A unigram grammar has one state, and weighs a piece by its negative log probabil
 merge ranks, whose sum means nothing. But a sequence of pieces is the BPE encoding exactly if no two neighbours would
 have merged across their boundary (Berglund and van der Merwe, 2023). The BPE grammar therefore weighs such a step with
 infinity and all others with 0, which leaves the BPE encoding as the one finite path.
+
+User-defined pieces are never rewritten. A unigram grammar favours them, and in BPE they merge with nothing.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +25,14 @@ import pandas as pd
 import pyarrow as pa
 
 from edgewise.llm.piece_model import WORD_MARK, PieceModel
+from edgewise.llm.rewriting import NO_PIECE, Matches, Rewriter, Trie, ranges, scan_from_left
 from edgewise.llm.text import list_array, offsets_of, scramble
 
 FALLBACK_PENALTY = 10.0
-CODE_BITS = 21
+# What a unigram model adds to the score of a user-defined piece for each byte after its first.
+USER_PIECE_BONUS = 0.1
 BRIDGE_SLOTS = 2**20
 CACHED_STEPS = 2**21
-NO_PIECE = -1
 
 # The normaliser's states: before any output, after a character, and after spaces that have not been written yet.
 AT_START, IN_TEXT, IN_SPACES = range(3)
@@ -39,16 +42,18 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.int32)
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``counts`` consecutive numbers from each start on."""
-    ends = counts.cumsum()
-    return (starts - ends + counts).repeat(counts) + np.arange(ends[-1] if len(ends) else 0)
+def _trie_of(pieces: Iterable[str], model: PieceModel) -> Trie:
+    return Trie((map(ord, piece), model.ids[piece]) for piece in pieces)
 
 
 class Normaliser:
-    """On each character it writes some word marks, and then the character itself unless that is a space."""
+    """On each rewritten character it writes some word marks, and then the character itself unless that is a space."""
 
-    def __init__(self, adds_prefix: bool, squeezes_spaces: bool):
+    def __init__(self, model: PieceModel):
+        adds_prefix, squeezes_spaces = model.adds_prefix, model.squeezes_spaces
+        self._rewrite = Rewriter(model.input_rules, model.user_pieces)
+        self._trailing = f" {WORD_MARK}" if squeezes_spaces else ""
+        self._marks_erased_text = adds_prefix and not squeezes_spaces
         # Any other character than a space leads to IN_TEXT, and further spaces stay where the first one led.
         self._after_space = [AT_START, IN_SPACES] if squeezes_spaces else [IN_TEXT, IN_TEXT]
         on_character = [adds_prefix, 0, 1]
@@ -57,6 +62,13 @@ class Normaliser:
 
     def __call__(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The characters of all normalised texts, and the offsets of the texts."""
+        codes, offsets = self._mark_words([text.rstrip(self._trailing) for text in self._rewrite(texts)])
+        erased = (np.diff(offsets) == 0) & np.array([bool(text) for text in texts], bool)
+        if self._marks_erased_text and erased.any():
+            return np.insert(codes, offsets[:-1][erased], ord(WORD_MARK)), offsets + offsets_of(erased)
+        return codes, offsets
+
+    def _mark_words(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         codes, offsets = _codes("".join(texts)), offsets_of([len(text) for text in texts])
         is_space = codes == ord(" ")
         states = np.where(np.roll(is_space, 1), np.int8(self._after_space[IN_TEXT]), np.int8(IN_TEXT))
@@ -83,14 +95,7 @@ class Lexicon:
     """A trie of the pieces. An arc's label is a piece's id, or ``n_ids`` plus a character that is no piece."""
 
     def __init__(self, model: PieceModel):
-        arcs: dict[int, int] = {}
-        self._finals, self._n_ids = np.full(sum(map(len, model.ids)) + 1, NO_PIECE, np.int32), len(model.surfaces)
-        for piece, number in model.ids.items():
-            state = 0
-            for character in piece:
-                state = arcs.setdefault(state << CODE_BITS | ord(character), len(arcs) + 1)
-            self._finals[state] = number
-        self._arcs = pd.Index(list(arcs))
+        self._trie, self._n_ids = _trie_of(model.ids, model), len(model.surfaces)
         self._bridges = np.zeros(BRIDGE_SLOTS, bool)
         inside = np.diff(np.repeat(np.arange(len(model.ids)), list(map(len, model.ids)))) == 0
         self._bridges[self._bridge_slots(_codes("".join(model.ids)))[inside]] = True
@@ -108,19 +113,15 @@ class Lexicon:
     def compose(self, codes: np.ndarray) -> Lattice:
         """Every piece at every position of some segments, each of which is followed by a negative code."""
         sources = np.flatnonzero(codes >= 0)
-        states, by_length, counts = np.zeros(len(sources), np.int64), [], np.zeros(len(codes), np.int32)
-        while len(sources):
-            states = self._arcs.get_indexer(states << CODE_BITS | codes.take(sources + len(by_length))) + 1
-            labels = self._finals.take(states)
-            if not by_length:
-                labels = np.where(labels == NO_PIECE, self._n_ids + codes.take(sources), labels)
-            found, alive = np.flatnonzero(labels != NO_PIECE), np.flatnonzero(states > 0)
-            by_length.append((sources.take(found), labels.take(found)))
-            counts[by_length[-1][0]] += 1
-            sources, states = sources.take(alive), states.take(alive)
+        found, singles = list(self._trie.find(codes)), self._n_ids + codes
+        for _, pieces, labels in found[:1]:
+            singles[pieces] = labels
+        by_length, counts = [Matches(1, sources, singles.take(sources)), *found[1:]], np.zeros(len(codes), np.int32)
+        for matches in by_length:
+            counts[matches.starts] += 1
         first = offsets_of(counts)
         lattice, free = Lattice(first, *np.empty((3, first[-1]), np.int32)), first.copy()
-        for length, (sources, labels) in enumerate(by_length, start=1):
+        for length, sources, labels in by_length:
             at = free.take(sources)
             lattice.sources[at], lattice.targets[at], lattice.labels[at] = sources, sources + length, labels
             free[sources] = at + 1
@@ -132,7 +133,8 @@ class UnigramGrammar:
 
     def __init__(self, model: PieceModel):
         self._weights = np.full(len(model.surfaces) + 1, FALLBACK_PENALTY - min(model.scores.values()))
-        self._weights[list(model.ids.values())] = [-model.scores[piece] for piece in model.ids]
+        scores = model.scores | {piece: USER_PIECE_BONUS * (len(piece.encode()) - 1) for piece in model.user_pieces}
+        self._weights[list(model.ids.values())] = [-scores[piece] for piece in model.ids]
 
     def weights(self, previous: np.ndarray, labels: np.ndarray) -> np.ndarray:
         return self._weights.take(labels, mode="clip")
@@ -144,7 +146,8 @@ class MergeGrammar:
     def __init__(self, model: PieceModel):
         self._scores, self._n_ids = model.scores, len(model.surfaces)
         self._pieces = {number: piece for piece, number in model.ids.items()}
-        self._histories, self._steps, self._allowed = {}, None, None
+        self._histories = {model.ids[piece]: [(-math.inf, piece, piece)] for piece in model.user_pieces}
+        self._steps = self._allowed = None
 
     def weights(self, previous: np.ndarray, labels: np.ndarray) -> np.ndarray:
         if self._steps is None:
@@ -206,7 +209,7 @@ def shortest_paths(lattice: Lattice, grammar: UnigramGrammar | MergeGrammar, sta
     distances, arrivals = np.full(len(first), np.inf), np.full(len(first), no_arc)
     distances[starts], fallen = 0, starts
     while len(fallen):
-        arcs = _ranges(first.take(fallen), first.take(fallen + 1) - first.take(fallen))
+        arcs = ranges(first.take(fallen), first.take(fallen + 1) - first.take(fallen))
         origins = sources.take(arcs)
         previous = arriving_label.take(arrivals.take(origins))
         offers = distances.take(origins) + grammar.weights(previous, labels.take(arcs))
@@ -227,7 +230,7 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel):
         self.model, self._lexicon = model, Lexicon(model)
-        self._normalise = Normaliser(model.adds_prefix, model.squeezes_spaces)
+        self._normalise, self._user_pieces = Normaliser(model), _trie_of(model.user_pieces, model)
         self._grammar = MergeGrammar(model) if model.is_bpe else UnigramGrammar(model)
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
@@ -236,25 +239,34 @@ class PieceTransducer:
         Every path passes through the cuts, so the segments between them are solved apart, and equal ones only once.
         """
         codes, text_offsets = self._normalise(texts)
-        is_cut = self._lexicon.cuts(codes)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(codes, text_offsets)
         buffers = [None, pa.py_buffer(cuts * codes.itemsize), pa.py_buffer(codes)]
         which = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         example, which = np.empty(len(which.dictionary), np.int64), which.indices.to_numpy()
         example[which] = np.arange(len(which))
         ids, offsets = self._solve(codes, cuts[example], np.diff(cuts)[example])
         counts = np.diff(offsets).take(which)
-        ids = ids.take(_ranges(offsets.take(which), counts))
+        ids = ids.take(ranges(offsets.take(which), counts))
         offsets = offsets_of(counts)[cuts.searchsorted(text_offsets)]
         if not self.model.byte_ids:
             offsets, ids = self._merge_unknowns(offsets, ids)
         return list_array(offsets, ids)
 
+    def _cuts(self, codes: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """In BPE, a user-defined piece is a segment of its own, where it wins by being the longest arc."""
+        is_cut = self._lexicon.cuts(codes)
+        is_cut[text_offsets] = True
+        if self.model.is_bpe and self.model.user_pieces:
+            parted = np.insert(codes, text_offsets[1:], -1)
+            starts, ends, _ = scan_from_left(self._user_pieces.find(parted), len(parted))
+            bounds = np.concatenate([starts, ends])
+            is_cut[bounds - np.flatnonzero(parted < 0).searchsorted(bounds)] = True
+        return np.flatnonzero(is_cut)
+
     def _solve(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some segments, and the offsets of the segments among them."""
         offsets = offsets_of(lengths + 1)
-        packed = codes.take(_ranges(starts, lengths + 1), mode="clip")
+        packed = codes.take(ranges(starts, lengths + 1), mode="clip")
         packed[offsets[1:] - 1] = -1
         lattice = self._lexicon.compose(packed)
         arrivals = shortest_paths(lattice, self._grammar, offsets[:-1])
