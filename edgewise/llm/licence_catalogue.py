@@ -1,6 +1,7 @@
-"""Well-known short licences and licence notices, under their SPDX identifiers."""
+"""Well-known licences and licence notices, under their SPDX identifiers."""
 
 from collections.abc import Iterator
+from itertools import product
 
 PROPRIETARY = "LicenseRef-Proprietary"
 
@@ -61,6 +62,13 @@ language governing permissions and limitations under the License."""
 MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
+GNU_HEADER = """This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{title} Public License as published by the Free Software Foundation, {versions}."""
+GNU_CHOICES = {
+    "": "version {} of the License",
+    "-or-later": "either version {} of the License, or (at your option) any later version",
+}
+
 WORDINGS = {
     "MIT": MIT,
     "ISC": ISC.format(condition=ISC_CONDITION),
@@ -71,6 +79,30 @@ WORDINGS = {
     "MPL-2.0": MOZILLA_HEADER,
 }
 
+# Long licences: identifier, category, and the size and SHA-256 of the canonical form, from ``digest_licences``.
+# A second entry is the same licence without the appendix that follows its "END OF TERMS AND CONDITIONS".
+LONG_TEXTS = [
+    ("Apache-2.0", "permissive", 8273, "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "permissive", 7428, "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Artistic-1.0-Perl", "copyleft", 4832, "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "public_domain", 5583, "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf"),
+    ("GFDL-1.2", "copyleft", 16237, "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", "copyleft", 18252, "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-1.0", "copyleft", 9675, "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926"),
+    ("GPL-1.0", "copyleft", 7753, "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911"),
+    ("GPL-2.0", "copyleft", 14118, "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0", "copyleft", 11957, "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0", "copyleft", 27678, "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e"),
+    ("GPL-3.0", "copyleft", 25685, "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
+    ("LGPL-2.0", "copyleft", 19895, "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0", "copyleft", 18379, "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1", "copyleft", 20780, "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", "copyleft", 19266, "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0", "copyleft", 5854, "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "copyleft", 18628, "cd0828ca197df301a180b07166d24f5f1589f29b3cdcbb064547da36b3897141"),
+    ("MPL-2.0", "copyleft", 11895, "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+]
+
 # The parts of a one-sentence notice such as "This work is released under the terms of the MIT License".
 SUBJECTS = ("", *(f"This {thing} is" for thing in ("work", "file", "code", "software", "project", "content")))
 VERBS = ("licensed", "released", "distributed", "published", "available")
@@ -124,9 +156,17 @@ def notice_openings() -> list[str]:
     return ["License:", "SPDX-License-Identifier:", *sentences]
 
 
+def _gnu_headers() -> Iterator[tuple[str, str, str]]:
+    """(identifier, category, text) for the paragraph that opens the standard header of a GNU licence."""
+    for family, title in GNU_FAMILIES.items():
+        for version, ending, thing in product(GNU_VERSIONS[family], GNU_CHOICES, ("program", "library", "file")):
+            text = GNU_HEADER.format(thing=thing, title=title, versions=GNU_CHOICES[ending])
+            yield f"{family}-{version}{ending}", "copyleft", text.format(version.removesuffix(".0"))
+
+
 def whole_texts() -> list[tuple[str, str, str]]:
     """(identifier, category, text) for every wording, bare and under each of its titles."""
-    texts = {(PROPRIETARY, "proprietary", "All rights reserved.")}
+    texts = {(PROPRIETARY, "proprietary", "All rights reserved."), *_gnu_headers()}
     for licence, category, name in licence_names():
         if licence in WORDINGS:
             texts |= {(licence, category, f"{title}\n{WORDINGS[licence]}") for title in ("", name, f"The {name}")}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.llm import licence_catalogue
-from edgewise.runtime import materialize
+from edgewise.runtime import materialize, prefilter
 
 # From least to most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
@@ -65,24 +65,33 @@ def _digest(canonical: Column | str) -> Column:
     return F.unhex(F.sha2(canonical, 256))
 
 
-def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as (licence, category, text): whole wordings, and one-sentence notices."""
+def digest_licences(catalogue: DataFrame) -> DataFrame:
+    """Turn (licence, category, text) into (licence, category, size, digest), of the text's canonical form."""
+    lines = catalogue.dropna(subset="licence").withColumn("lines", canonical_lines("text"))
+    forms = lines.select("licence", "category", _joined(F.col("lines")).alias("form"))
+    return forms.select("licence", "category", F.octet_length("form").alias("size"), _digest("form").alias("digest"))
+
+
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The built-in catalogue, as from ``digest_licences``: long licences, short wordings and one-sentence notices."""
     schema = "licence string, category string, text string"
     names = spark.createDataFrame(licence_catalogue.licence_names(), schema)
     notices = names.select("*", F.explode(F.lit(licence_catalogue.notice_openings())).alias("opening"))
     notices = notices.select("licence", "category", F.concat_ws(" ", "opening", "text").alias("text"))
-    return notices.union(spark.createDataFrame(licence_catalogue.whole_texts(), schema))
+    short = digest_licences(notices.union(spark.createDataFrame(licence_catalogue.whole_texts(), schema)))
+    long = spark.createDataFrame(licence_catalogue.LONG_TEXTS, "licence string, category string, size int, hex string")
+    return short.union(long.withColumn("hex", F.unhex("hex")))
 
 
-def _digests(catalogue: DataFrame) -> tuple[DataFrame, int]:
-    """(digest, licence, severity), ready to be joined, and the size in bytes of the longest canonical form."""
-    lines = catalogue.dropna(subset="licence").withColumn("lines", canonical_lines("text"))
+def _look_up(units: DataFrame, digests: DataFrame) -> DataFrame:
+    """The ``units`` whose ``form`` has one of the digests, each with its ``licence`` and ``severity``."""
     severity = F.coalesce(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0)).cast("int")
-    forms = lines.select("licence", severity.alias("severity"), _joined(F.col("lines")).alias("form"))
-    known = forms.select("licence", "severity", _digest("form").alias("digest"), F.octet_length("form").alias("size"))
-    known = materialize(known.distinct())
+    known = materialize(digests.select("licence", severity.alias("severity"), "size", "digest").distinct())
     count, longest = known.selectExpr("count(*)", "coalesce(max(size), 0)").first()
-    return known.drop("size").hint("broadcast" if count <= BROADCAST_DIGESTS else "shuffle_hash"), longest
+    # A form whose size no known one has cannot match, so its digest is never needed.
+    sized = units.withColumn("size", F.octet_length("form")).where(F.col("size").between(1, longest))
+    hashed = prefilter(sized, known.select("size").distinct(), 8 * count).withColumn("digest", _digest("form"))
+    return hashed.join(known.drop("size").hint("broadcast" if count <= BROADCAST_DIGESTS else "shuffle_hash"), "digest")
 
 
 def scan_licences(
@@ -92,27 +101,25 @@ def scan_licences(
 
     ``licences`` lists, sorted, every licence of ``catalogue`` (licence, category, text; by default the built-in one)
     that the text, or a paragraph or line of it, is. ``licence`` is the most restrictive of them, the first by name
-    among equals, and ``whole_text`` says whether the entire text is a licence. "All rights reserved" counts only in a
-    text that grants no licence.
+    among equals, and ``whole_text`` says whether the entire text is a licence; the sample notices inside one do not
+    count. "All rights reserved" counts only in a text that grants no licence.
 
     A null or empty text has none: null, null, an empty list and false. Texts of any length are read whole. Rows that
     repeat an id, or lack one, are scanned as one document. Other columns are ignored, and an empty table gives an empty
     result.
     """
-    known, longest = _digests(known_licences(docs.sparkSession) if catalogue is None else catalogue)
+    known = known_digests(docs.sparkSession) if catalogue is None else digest_licences(catalogue)
     # Generating a column, unlike selecting it, keeps Spark from computing it again for each use.
     texts = docs.select(F.col(id_column).alias("id"), F.explode(F.array(canonical_lines(text_column))).alias("lines"))
     paragraphs = F.when(F.contains("lines", F.lit("\n\n")), F.transform(F.split("lines", "\n\n+"), _joined))
     units = F.concat(F.array(_joined(F.col("lines"))), F.coalesce(paragraphs, F.array()), F.split("lines", "\n"))
     units = texts.select("id", F.posexplode(units).alias("position", "form"))
-    # A form that is longer than every known one cannot match, so its digest is never needed.
-    digests = units.where(F.octet_length("form").between(1, longest)).withColumn("digest", _digest("form"))
     match = F.struct((-F.col("severity")).alias("leniency"), "licence")
     grants = F.collect_set(F.when(F.col("form") != RESERVATION, match))
-    matches = digests.join(known, "digest").groupBy("id").agg(
-        F.when(F.size(grants) > 0, grants).otherwise(F.collect_set(match)).alias("found"),
-        (F.min("position") == 0).alias("whole_text"),
-    )
+    wholes = F.collect_set(F.when((F.col("position") == 0) & (F.col("form") != RESERVATION), match))
+    found = F.when(F.size(wholes) > 0, wholes).when(F.size(grants) > 0, grants).otherwise(F.collect_set(match))
+    is_whole = F.min("position") == 0
+    matches = _look_up(units, known).groupBy("id").agg(found.alias("found"), is_whole.alias("whole_text"))
     ids, strictest = docs.select(F.col(id_column).alias("each_id")).distinct(), F.array_min("found")
     return ids.join(matches, F.col("each_id").eqNullSafe(F.col("id")), "left").select(
         F.col("each_id").alias(id_column),

@@ -1,6 +1,7 @@
 """Licences are recognised through every harmless difference, and through no other. The holders are made up."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -38,6 +39,14 @@ CASES = {
         "restricted",
         False,
     ),
+    "a header in source code": (
+        "# Copyright (C) 2011 Nobody\n#\n# This library is free software; you can redistribute it and/or modify it\n"
+        "# under the terms of the GNU Lesser General Public License as published by the Free Software Foundation;\n"
+        "# either version 2.1 of the License, or (at your option) any later version.\n#\nimport kaki\n",
+        ["LGPL-2.1-or-later"],
+        "copyleft",
+        False,
+    ),
     "rights reserved": ("Kaki.\nCopyright 2020 Nobody. All Rights Reserved.", [PROPRIETARY], "proprietary", False),
     "a denial": ("This work is not licensed under the MIT License.", [], None, False),
     "at the end of a long text": (f"{corpus.LONG_TEXT}\nLicense: CC0", ["CC0-1.0"], "public_domain", False),
@@ -56,6 +65,22 @@ def test_text(scanned, name):
     assert (scanned[name].licences, scanned[name].category, scanned[name].whole_text) == CASES[name][1:]
 
 
+def test_long_licences_as_the_operating_system_ships_them(spark):
+    folder = Path("/usr/share/common-licenses")
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "LGPL-3.0": "LGPL-3", "MPL-2.0": "MPL-2.0"}
+    if not all((folder / name).exists() for name in files.values()):
+        pytest.skip("this system has no folder of common licences")
+    cases = []
+    for licence, name in files.items():
+        text = (folder / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(text.replace("License", "LICENCE"), "// ")
+        cases += [(same, [licence]) for same in (text, terms, commented)] + [(text.replace(" not ", " now "), [])]
+    found = corpus.by_id(scan_licences(corpus.documents(spark, [text for text, _ in cases])))
+    named = [[found[k].licence] if found[k].whole_text else [] for k in range(len(cases))]
+    assert named == [expected for _, expected in cases]
+
+
 def test_odd_rows_with_an_own_catalogue_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(licences, "BROADCAST_DIGESTS", 0)
     own = [("B", "restricted", "Kaki, tona: mora shiku!"), ("A", "restricted", "kaki tona mora shiku")]
