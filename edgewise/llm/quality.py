@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.llm.logistic import fit_logistic, labelled_sample, log_odds, log_odds_column, matrix
@@ -21,6 +21,8 @@ from edgewise.runtime import materialize
 
 # One labelled document in this many is kept back for calibration.
 CALIBRATION_EVERY = 4
+# The partitions' surest rows are merged by this many tasks, before one task merges theirs.
+MERGING_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -67,12 +69,26 @@ class _View:
         return sum(effects, log_odds_column(self.numbers, dense))
 
 
+def _surest(pool: DataFrame, margin: Column, count: int) -> DataFrame:
+    """The ``count`` rows with the widest margin, ties going to the smaller id."""
+    order = [F.desc("margin"), "id"]
+    dealt = pool.withColumns({"margin": margin, "merger": F.spark_partition_id() % MERGING_TASKS})
+    ranked = dealt.withColumn("place", F.row_number().over(Window.partitionBy("merger").orderBy(*order)))
+    return ranked.where(F.col("place") <= count).orderBy(*order).limit(count).select(pool.columns)
+
+
+def _unlabelled_pool(described: DataFrame, marks: DataFrame) -> DataFrame:
+    """The documents without a label. Of copies only the first takes part, or they could fill a whole round."""
+    unlabelled = described.dropna(subset="id").join(marks, "id", "anti")
+    return unlabelled.groupBy("content", "magnitudes", "slots").agg(F.min("id").alias("id"))
+
+
 def _confident_verdicts(pool: DataFrame, odds: Column, share_good: float, settings: CoTraining) -> DataFrame:
     """The rows that a view is surest of, labelled by it, with good and bad ones in the labelled proportion."""
     least, n_good = np.log(settings.confidence / (1 - settings.confidence)), round(settings.per_round * share_good)
     sides = [(1, odds, n_good), (0, -odds, settings.per_round - n_good)]
     good, bad = (
-        pool.where(margin >= least).orderBy(margin.desc(), "id").limit(count).withColumn("label", F.lit(label))
+        _surest(pool.where(margin >= least), margin, count).withColumn("label", F.lit(label))
         for label, margin, count in sides
     )
     return good.union(bad)
@@ -131,7 +147,8 @@ def score_quality(
     """One row per input row: its id, ``score``, ``predicted``, ``content_score``, ``metadata_score`` and ``taught_by``.
 
     ``categories`` and ``numbers`` are the page's metadata. Scores are probabilities of label 1, ``predicted`` is 1 from
-    0.5 up, and ``taught_by`` lists the views that handed the row on as an example; ties go to the smaller id.
+    0.5 up, and ``taught_by`` lists the views that handed the row on as an example; ties go to the smaller id, and
+    of rows that look the same in both views only that one is handed on.
 
     A null text is empty, and texts of any length are read whole. Null metadata is a category of its own, or 0. Rows
     with a null or repeated id are scored like any other. Null and contradictory labels are ignored, and without any
@@ -153,7 +170,7 @@ def score_quality(
     kept_back = np.arange(1, len(sample) + 1) % CALIBRATION_EVERY == 0
     training, calibration = (sample.drop_columns("draw").filter(chosen) for chosen in (~kept_back, kept_back))
 
-    unlabelled = materialize(described.dropna(subset="id").dropDuplicates(["id"]).join(marks, "id", "anti"))
+    unlabelled = materialize(_unlabelled_pool(described, marks))
     weights, given = _co_train(views, training, unlabelled, settings)
     unseen = np.column_stack([log_odds(view.features(calibration), own) for view, own in zip(views, weights)])
     platt, mix = _calibrate(unseen, calibration["label"].to_numpy())
