@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from edgewise.functions.sql import named
 from edgewise.functions.strips import MEANS, STRIP_WIDTH, per_slot
 from edgewise.runtime import as_lookup, prefilter
-from edgewise.sources.runs import CONNECTOME
+from edgewise.sources.runs import CONNECTOME, CONNECTOME_BYTES
 
 
 def sum_strips(matrices: DataFrame) -> DataFrame:
@@ -27,9 +27,8 @@ def member_strips(matrices: DataFrame, members: DataFrame, n_members: int, row_b
 
     Runs are summed before they meet their member, so a subject with many of them skews no join.
     """
-    key_bytes = 96
-    strips = sum_strips(prefilter(matrices, members.select(*CONNECTOME), n_members * key_bytes))
-    return strips.join(as_lookup(members, n_members * (key_bytes + row_bytes)), list(CONNECTOME))
+    strips = sum_strips(prefilter(matrices, members.select(*CONNECTOME), n_members * CONNECTOME_BYTES))
+    return strips.join(as_lookup(members, n_members * (CONNECTOME_BYTES + row_bytes)), list(CONNECTOME))
 
 
 def unpack_strips(strips: DataFrame) -> DataFrame:

@@ -56,12 +56,13 @@ def motion_verdicts(motion: DataFrame, limits: MotionLimits = DEFAULT_LIMITS, **
     )
 
 
-def gather_evidence(motion: DataFrame, matrices: DataFrame, **extra: str) -> DataFrame:
+def gather_evidence(motion: DataFrame, matrices: DataFrame | None = None, **extra: str) -> DataFrame:
     """All that admission depends on, per strategy, atlas and subject, under any motion limits.
 
     Sidecars and matrices are pooled, not paired, so one aggregation covers both. Works on streams too.
+    Without ``matrices``, ``n_matrices`` is null and excludes nobody.
     """
-    files = motion.unionByName(matrices.drop("edges"), allowMissingColumns=True)
+    files = motion if matrices is None else motion.unionByName(matrices.drop("edges"), allowMissingColumns=True)
     return files.groupBy(*CONNECTOME).agg(
         *named(
             n_sidecars="count(readable)",
@@ -69,7 +70,7 @@ def gather_evidence(motion: DataFrame, matrices: DataFrame, **extra: str) -> Dat
             worst_fd_max="max(fd_max)",
             worst_fd_mean="max(fd_mean)",
             mean_fd="avg(fd_mean)",
-            n_matrices="count_if(status = 'ok')",
+            n_matrices="bigint(NULL)" if matrices is None else "count_if(status = 'ok')",
             **extra,
         )
     )

@@ -5,7 +5,7 @@ the expensive part: every matrix is parsed once, however many studies use it. Th
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -18,10 +18,10 @@ from edgewise.operators.cohort import exclusion_reason, gather_evidence
 from edgewise.operators.design import Design, Encoding
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.least_squares import CAN_BE_FITTED, EFFECT_COLUMNS, fit_edges, solve_designs
-from edgewise.operators.moments import sum_moments, sum_terms
+from edgewise.operators.moments import Moments, sum_moments, sum_terms
 from edgewise.operators.sparse_designs import CASE_TERM, SparseDesigns
 from edgewise.operators.study import Outcome, Study, StudyTable
-from edgewise.runtime import as_lookup, attach, collect_at_most, gather_small_groups, materialize
+from edgewise.runtime import as_lookup, attach, collect_at_most, concurrently, gather_small_groups, materialize
 from edgewise.sources.archive import Archive
 from edgewise.sources.runs import CONNECTOME
 
@@ -60,16 +60,15 @@ class StudyBatch:
 
     @cached_property
     def matrices(self) -> DataFrame:
-        """The parsed matrix files of all the studies' strategies and atlases."""
-        return (self.archive.matrices if self._check_only else self.archive.stored_matrices)(self.studies.scope)
+        """The checked matrix files of all the studies' strategies and atlases. Only candidates' cells are needed."""
+        if self._check_only:
+            return self.archive.matrices(self.studies.scope)
+        return self.archive.stored_matrices(self.studies.scope, cells_for=self._screened.where("reason IS NULL"))
 
     @cached_property
-    def _roster(self) -> DataFrame:
-        """Each study's listed subjects who have files for it, with their covariates as ``levels`` and ``amounts``.
-
-        ``reason`` says why one is not analysed: the cohort's own rules, ``other_group`` or ``missing_<covariate>``.
-        """
-        evidence = gather_evidence(self.archive.motion(self.studies.scope), self.matrices)
+    def _screened(self) -> DataFrame:
+        """The ``_roster`` as far as the sheet and the sidecars decide it, before any matrix is opened."""
+        evidence = gather_evidence(self.archive.motion(self.studies.scope))
         people = evidence.join(self.archive.phenotype.hint("shuffle_hash"), "subject")
         texts = f"transform(categorical, name -> {text('sheet[name]')})"
         numbers = f"transform(numerical, name -> {number('sheet[name]')})"
@@ -85,8 +84,20 @@ class StudyBatch:
         screened = people.join(self.studies.lookup(self._checked.where("refusal IS NULL")), _SCOPE)
         return materialize(screened.select("study", *CONNECTOME, "participant_id", *columns))
 
+    @cached_property
+    def _roster(self) -> DataFrame:
+        """Each study's listed subjects who have sidecars for it, with their covariates as ``levels`` and ``amounts``.
+
+        ``reason`` says why one is not analysed: the cohort's own rules, ``other_group`` or ``missing_<covariate>``.
+        """
+        usable = self.matrices.where("status = 'ok'").groupBy(*CONNECTOME).agg(*named(n_matrices="count(*)"))
+        rows = self._screened.join(usable.hint("shuffle_hash"), list(CONNECTOME), "left")
+        excluded = "coalesce(excluded, IF(n_matrices IS NULL, 'no_matrix', NULL))"
+        verdicts = f"{excluded} AS excluded", f"coalesce({excluded}, reason) AS reason"
+        return materialize(rows.selectExpr("* EXCEPT (n_matrices, excluded, reason)", *verdicts))
+
     def exclusions(self) -> DataFrame:
-        """Who is not analysed, and why. Someone without files is listed once per strategy and atlas, not per study."""
+        """Who is not analysed, and why. Someone without sidecars is listed per strategy and atlas, not per study."""
         scopes = self._checked.where("refusal IS NULL").selectExpr("collect_set(struct(strategy, atlas)) AS scopes")
         expected = attach(self.archive.phenotype, scopes).selectExpr(
             "inline(scopes)", "subject", "participant_id", "IF(status = 'conflict', status, 'no_metadata') AS reason"
@@ -211,16 +222,23 @@ class StudyBatch:
 
     def run(self) -> tuple[dict[Study, Outcome], DataFrame]:
         """The ``outcomes`` and the stored results."""
-        return self.outcomes(), materialize(self.results())
+        results = self.results()
+        outcomes, stored = concurrently(results.sparkSession, self.outcomes, partial(materialize, results))
+        return outcomes, stored
 
-    def results(self) -> DataFrame:
-        """One row per study that can be fitted and edge of its atlas."""
+    def edge_moments(self) -> Moments:
+        """The sums per study and edge of the dense designs, which is the one pass over their subjects' cells."""
         sizes, design = self._sizes, self._dense
-        columns = [*_FAMILY, "edge_index", "n_subjects", "n_cases", "n_controls", "df", *EFFECT_COLUMNS]
         strips = member_strips(self.matrices, design.rows, sizes.n_rows, 32 + 8 * design.width)
         observations = unpack_strips(gather_small_groups(strips, ["study", "first_edge"], sizes.most_subjects))
-        fits = fit_edges(sum_moments(design, observations, ["edge_index"], _FAMILY), self._dense_models)
-        tests = fits.where(CAN_BE_FITTED).select(columns)
+        return sum_moments(design, observations, ["edge_index"], _FAMILY)
+
+    def results(self) -> DataFrame:
+        """One row per study that can be fitted and edge of its atlas."""
+        sizes, spark = self._sizes, self._dense.rows.sparkSession
+        columns = [*_FAMILY, "edge_index", "n_subjects", "n_cases", "n_controls", "df", *EFFECT_COLUMNS]
+        moments, models = concurrently(spark, lambda: self.edge_moments().materialized(), lambda: self._dense_models)
+        tests = fit_edges(moments, models).where(CAN_BE_FITTED).select(columns)
         if sizes.n_sparse:
             strips = member_strips(self.matrices, self._sparse.rows, sizes.n_rows, 64 + 32 * sizes.most_covariates)
             fits = self._sparse.fit(unpack_strips(materialize(strips)), sizes.most_edges, sizes.most_terms)

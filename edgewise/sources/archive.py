@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.filesystem import Folder
 from edgewise.functions.sql import is_in, literal, literal_array
-from edgewise.runtime import collect_at_most, store_columns
+from edgewise.runtime import collect_at_most, fits_broadcast, store_columns
 from edgewise.sources import folders
 from edgewise.sources.atlas import Atlases
 from edgewise.sources.matrices import parse_matrices
 from edgewise.sources.motion import parse_motion
 from edgewise.sources.phenotype import parse_phenotype
-from edgewise.sources.runs import CONNECTOME, MATRIX, SIDECAR, FileKind, find_runs
+from edgewise.sources.runs import CONNECTOME, CONNECTOME_BYTES, MATRIX, SIDECAR, FileKind, find_runs
 from edgewise.sources.tables import read_table, stored_atlas, stream_table
 
 # The atlas of the run files whose names are older than the ``_atlas-`` part, unless the archive records its own.
@@ -99,9 +99,19 @@ class Archive:
     def matrices(self, scope: str | None = None) -> DataFrame:
         return parse_matrices(self.runs(MATRIX, scope), self.atlases)
 
-    def stored_matrices(self, scope: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
-        """The matrices parsed once, for jobs that need both their statuses and their edges."""
-        return store_columns(self.matrices(scope).select(*_STORED, *keep))
+    def stored_matrices(
+        self, scope: str | None = None, keep: Sequence[str] = (), cells_for: DataFrame | None = None
+    ) -> DataFrame:
+        """The matrices parsed once, for jobs that need both their statuses and their edges.
+
+        ``cells_for`` lists the strategies, atlases and subjects whose edges will be read. If it is small enough to
+        broadcast, other files are only checked. Otherwise all are parsed, which costs less than shuffling their text.
+        """
+        files, wanted = self.runs(MATRIX, scope), "true"
+        if cells_for is not None and fits_broadcast(files.sparkSession, CONNECTOME_BYTES * cells_for.count()):
+            marks = cells_for.selectExpr(*CONNECTOME, "true AS _wanted").distinct()
+            files, wanted = files.join(marks.hint("broadcast"), list(CONNECTOME), "left"), "_wanted"
+        return store_columns(parse_matrices(files, self.atlases, wanted).select(*_STORED, *keep))
 
 
 class ParsedArchive(Archive):
@@ -121,7 +131,9 @@ class ParsedArchive(Archive):
     def matrices(self, scope: str | None = None) -> DataFrame:
         return self.runs(MATRIX, scope)
 
-    def stored_matrices(self, scope: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    def stored_matrices(
+        self, scope: str | None = None, keep: Sequence[str] = (), cells_for: DataFrame | None = None
+    ) -> DataFrame:
         return self.matrices(scope).select(*_STORED, *keep)
 
 

@@ -56,13 +56,14 @@ def _check_and_split(matrices: DataFrame, atlases: Atlases) -> DataFrame:
     )
 
 
-def parse_matrices(matrices: DataFrame, atlases: Atlases) -> DataFrame:
+def parse_matrices(matrices: DataFrame, atlases: Atlases, wanted: str = "true") -> DataFrame:
     """Replace ``content`` by ``n_rois``, ``status`` and ``edges``, the cells above the diagonal.
 
-    ``status`` is ``unknown_atlas``, ``bad_shape``, ``bad_cell`` or ``ok``; only ok files have edges.
-    Cells are rounded to 32-bit floats, and missing ones are null.
+    ``status`` is ``unknown_atlas``, ``bad_shape``, ``bad_cell`` or ``ok``; only ok files that meet the condition
+    ``wanted`` have edges. Cells are rounded to 32-bit floats, and missing ones are null.
     """
-    return _check_and_split(matrices, atlases).drop("content")
+    parsed = _check_and_split(matrices, atlases)
+    return parsed.selectExpr("* EXCEPT (content, edges)", f"IF({wanted}, edges, NULL) AS edges")
 
 
 def inspect_matrices(matrices: DataFrame, atlases: Atlases) -> DataFrame:

@@ -8,6 +8,8 @@ from edgewise.functions.sql import literal, named
 
 # A subject's runs are pooled within these keys and never across them.
 CONNECTOME = ("strategy", "atlas", "subject")
+# What those three take as the key of a broadcast row.
+CONNECTOME_BYTES = 96
 
 _NAME = "substring_index(path, '/', -1)"
 

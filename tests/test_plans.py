@@ -46,11 +46,24 @@ def test_admitting_subjects_checks_matrices_without_parsing_their_cells(spark, d
 
 
 def test_a_study_drops_other_subjects_before_it_sums_their_runs(spark, data_dir, plan):
-    text = plan(StudyBatch(open_archive(spark, data_dir), [Study()]).results())
+    batch = StudyBatch(open_archive(spark, data_dir), [Study()])
+    text = plan(batch.edge_moments().edges) + plan(batch.results())
     assert text.index("Generate explode(") < text.index("LeftSemi")
     assert not any(node in text for node in ("Python", "Cartesian", "NestedLoop", "SortMergeJoin"))
 
 
+def test_a_study_parses_the_cells_of_its_candidates_alone(spark, data_dir):
+    archive = open_archive(spark, data_dir)
+    batch = StudyBatch(archive, [Study()])
+    (outcome,) = batch.outcomes().values()
+    parsed = batch.matrices.where("edges IS NOT NULL").select("subject").distinct()
+    assert parsed.count() == outcome.n_cases + outcome.n_controls < outcome.n_cohort
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unfiltered = StudyBatch(archive, [Study()])
+        assert unfiltered.matrices.where("status = 'ok' AND edges IS NULL").isEmpty()
+        assert unfiltered.outcomes() == {Study(): outcome}
+
+
 def test_each_sidecar_is_parsed_once(spark, data_dir, plan):
     assert plan(cohorts.motion_qc(spark, data_dir)).count("from_json") == 1
 
