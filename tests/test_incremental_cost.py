@@ -2,7 +2,9 @@
 
 from edgewise.operators.groups import DEFAULT_COMPARISON
 from edgewise.sinks.versioned import Table, VersionedStore
+from edgewise.sources.archive import open_archive
 from edgewise.sources.tables import read_table
+from edgewise.streaming.files import FilePairing
 from edgewise.streaming.results import RunningStudy
 from tests import compare
 from tests.naive.biobank import EDGE
@@ -36,3 +38,19 @@ def test_a_running_study_revises_only_the_subjects_of_a_batch(spark, data_dir, n
     job.apply(rows.where(f"{late} AND roi_j % 2 = 1"), 2)
     assert revised[0] > 100 and revised[1] == 1
     compare.assert_same(job.results(), naive_bank.stream_edge_glm(), EDGE)
+
+
+def test_pairing_twenty_small_batches_leaves_the_overdue_history_alone(spark, data_dir, tmp_path):
+    def halves(first, last, hour, kind):
+        stamp = f"timestamp_seconds({3_600 * hour})"
+        times = (f"IF({kind == each}, {stamp}, NULL) AS {each}_at" for each in ("sidecar", "matrix"))
+        return spark.range(first, last, 1, 1).selectExpr("string(id) AS stem", *times)
+
+    job = FilePairing(open_archive(spark, data_dir), str(tmp_path))
+    job.apply(halves(0, 5_000, 0, "sidecar").union(halves(0, 1, 100, "matrix")), 0)
+    for version in range(1, 21):
+        job.apply(halves(version, version + 1, 1, "matrix"), version)
+    assert spark.read.parquet(f"{tmp_path}/data/*/overdue").count() == 4_999
+    assert spark.read.parquet(f"{tmp_path}/data/*/waiting").isEmpty()
+    counts = dict(job.runs().groupBy("status").count().collect())
+    assert counts == {"paired": 20, "sidecar_alone": 4_980, "matrix_alone": 1}
