@@ -6,26 +6,28 @@
 4. A candidate is a leak if the words around it cover the item's rare words, and either follow the item's order (longest
    common subsequence) or follow it loosely and give its answer.
 
-The search runs where the documents are read, so their texts are never shuffled. A benchmark too large to send to the
-tasks at once is searched in parts.
+The search runs where the documents are read, so it shuffles no text. The benchmark is cut into parts of a bounded size,
+and each part is fetched, fitted and sent to the tasks in a pass of its own.
 """
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from edgewise.functions.sql import identifier
 from edgewise.joins import task_count
 from edgewise.llm import latent
 from edgewise.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages
 from edgewise.llm.text import WordReader, Words, map_texts
-from edgewise.runtime import materialize
+from edgewise.runtime import as_lookup, materialize
 
 COMMON_TERMS = 2_048
 # An item is compared this many words at a time, so that a leaked part of a long one is found too.
@@ -33,6 +35,8 @@ SPAN_WORDS = 2 * PASSAGE_WORDS
 CLOSING_WORDS = 5
 COSINES_AT_ONCE = 2**20
 SAMPLED_DOCS_PER_TASK = 250
+PARTS_PER_TASK = 16
+LEAK_BYTES = 128
 
 ANSWER_MARK = re.compile(r"(?:\banswer\s*:|\bthe answer is\b|^A:)", re.IGNORECASE | re.MULTILINE)
 
@@ -144,32 +148,47 @@ class ItemSearch:
         return Leak(self._ids[item], overlap, min(round(cosine, 4), 1.0), answered, *where)
 
 
+def _leaks_of(search: ItemSearch, text_column: str) -> Column:
+    read, kind = WordReader(), pa.list_(pa.struct(zip(Leak._fields, _LEAK_FIELDS)))
+    return map_texts(text_column, lambda texts: pa.array(search.leaks(read(texts)), kind), f"array<struct<{LEAK}>>")
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """A whole benchmark, as one search per part."""
+    """A whole benchmark: the numbers of its parts, and the function that fetches and embeds one of them."""
 
-    parts: tuple[ItemSearch, ...]
+    parts: tuple[int, ...]
+    embed_part: Callable[[int], ItemSearch]
 
-    def leaks(self, text: Column | str) -> Column:
-        """The array of items that a whole text leaks, by falling ``overlap`` and then by id; see ``Leak``.
+    def search(self, docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, Column]:
+        """``docs``, perhaps with more columns, and the expression on them for each row's array of ``Leak``.
 
-        It is empty for a null or empty text.
+        That expression searches for the last part. The leaks of any other parts are found now, stored and joined on.
         """
-        kind = pa.list_(pa.struct(zip(Leak._fields, _LEAK_FIELDS)))
-
-        def search(part: ItemSearch) -> Column:
-            read = WordReader()
-            return map_texts(text, lambda texts: pa.array(part.leaks(read(texts)), kind), f"array<struct<{LEAK}>>")
-
-        def order(leak: Column) -> Column:
-            return F.struct((-leak["overlap"]).alias("lead"), leak.alias("leak"))
-
-        found = F.concat(F.array().cast(f"array<struct<{LEAK}>>"), *map(search, self.parts))
-        return F.array_sort(F.transform(found, order)).getField("leak")
-
-    def is_clean(self, text: Column | str) -> Column:
-        """Whether the text leaks no item."""
-        return F.size(self.leaks(text)) == 0
+        if not self.parts:
+            return docs, F.array().cast(f"array<struct<{LEAK}>>")
+        *earlier, last = self.parts
+        if not earlier:
+            return docs, _leaks_of(self.embed_part(last), text_column)
+        # The id spreads the copies of a text over the tasks, and the text tells apart the rows that share an id.
+        key = F.concat_ws(":", F.col(id_column).cast("string"), F.sha2(text_column, 256))
+        passes = [
+            materialize(docs.select(key.alias("key"), F.explode(_leaks_of(self.embed_part(part), text_column))))
+            for part in earlier
+        ]
+        found, prefix = reduce(DataFrame.union, passes), "_" * max(map(len, docs.columns))
+        stored = found.groupBy("key").agg(F.collect_set("col")).toDF(f"{prefix}key", f"{prefix}leaks")
+        joined = docs.join(as_lookup(stored, LEAK_BYTES * found.count()), key == F.col(f"{prefix}key"), "left")
+        return joined, F.concat(F.coalesce(f"{prefix}leaks", F.array()), _leaks_of(self.embed_part(last), text_column))
+
+
+def _number_parts(items: DataFrame, part_chars: int) -> DataFrame:
+    """Add ``part``, such that a part without its last item has fewer than ``part_chars`` characters."""
+    size = F.length(F.concat_ws("", "text", "answer"))
+    n_piles = max(math.ceil((items.select(F.sum(size)).first()[0] or 0) / (PARTS_PER_TASK * part_chars)), 1)
+    pile = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_piles))
+    before = F.sum(size).over(Window.partitionBy(pile).orderBy("item_id", "text", "answer")) - size
+    return items.withColumn("part", pile + n_piles * F.floor(before / part_chars))
 
 
 def index_benchmark(
@@ -185,16 +204,14 @@ def index_benchmark(
     """Prepare to search ``docs`` for the items of ``benchmark`` (item_id, text and optionally an answer).
 
     ``sample_docs`` bounds the documents that shape the latent space, where they weigh as much as all items together.
-    ``part_chars`` is about how much of the benchmark goes into one search. Repeated items count once, and items
-    without words match nothing. An empty benchmark finds no leak.
+    One pass over the documents takes at most ``part_chars`` characters of the benchmark, plus one item. Repeated items
+    count once, and items without words match nothing. An empty benchmark finds no leak.
     """
     texts = docs.select(F.col(text_column).alias("text"))
     answer = (F.col(answer_column) if answer_column else F.lit(None)).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
-    items = materialize(items.where(F.col("text").rlike(r"[\p{L}\p{N}]")).distinct())
-    n_parts = math.ceil((items.selectExpr("sum(length(concat_ws('', text, answer)))").first()[0] or 0) / part_chars)
-    if n_parts == 0:
-        return BenchmarkIndex(())
+    items = materialize(_number_parts(items.where(F.col("text").rlike(r"[\p{L}\p{N}]")).distinct(), part_chars))
+    parts = sorted(row.part for row in items.select("part").distinct().collect())
 
     counts = latent.count_terms(texts)
     idf, common = latent.inverse_frequencies(counts), np.argsort(-counts[:-1], kind="stable")[:COMMON_TERMS]
@@ -204,18 +221,18 @@ def index_benchmark(
     n_sampled = sample.count()
     n_tasks = min(1 + n_sampled // SAMPLED_DOCS_PER_TASK, task_count(docs))
 
-    def index_part(part: DataFrame) -> Iterator[ItemSearch]:
+    @lru_cache(maxsize=1)
+    def embed_part(number: int) -> ItemSearch:
+        part = items.where(F.col("part") == number)
         rows = part.collect()
-        if rows:
-            vocabulary = np.union1d(common, latent.terms_of(WordReader()([row.text for row in rows]).hashes))
-            weighted = part.select("text", F.lit(1 / len(rows)).alias("weight")).union(
-                sample.select("text", F.lit(1 / max(n_sampled, 1)))
-            )
-            space = latent.fit_latent_space(weighted.repartition(n_tasks), idf, vocabulary, rank)
-            yield ItemSearch(rows, space, idf, thresholds)
+        vocabulary = np.union1d(common, latent.terms_of(WordReader()([row.text for row in rows]).hashes))
+        weighted = part.select("text", F.lit(1 / len(rows)).alias("weight")).union(
+            sample.select("text", F.lit(1 / max(n_sampled, 1)))
+        )
+        space = latent.fit_latent_space(weighted.repartition(n_tasks), idf, vocabulary, rank)
+        return ItemSearch(rows, space, idf, thresholds)
 
-    part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    return BenchmarkIndex(tuple(found for k in range(n_parts) for found in index_part(items.where(part_of == k))))
+    return BenchmarkIndex(tuple(parts), embed_part)
 
 
 def flag_contamination(
@@ -223,10 +240,13 @@ def flag_contamination(
 ) -> DataFrame:
     """One row per input row: its id, ``contaminated``, the ``item_id`` and ``overlap`` of its best leak, and ``leaks``.
 
-    Null and empty texts are clean, with overlap 0. Texts of any length are searched whole. Null ids and repeated rows
-    are passed on, other columns are ignored, and an empty table gives an empty result.
+    ``leaks`` holds a ``Leak`` per item, by falling overlap and then by id. Null and empty texts are clean, with overlap
+    0. Texts of any length are searched whole. Null ids and repeated rows are passed on, other columns are ignored, and
+    an empty table gives an empty result.
     """
-    found = docs.select(id_column, index.leaks(text_column).alias("leaks"))
+    searched, leaks = index.search(docs.select(id_column, text_column), id_column, text_column)
+    ranked = F.transform(leaks, lambda leak: F.struct((-leak["overlap"]).alias("lead"), leak.alias("leak")))
+    found = searched.select(id_column, F.array_sort(ranked).getField("leak").alias("leaks"))
     best = F.get("leaks", 0)
     return found.select(
         id_column,
@@ -235,3 +255,11 @@ def flag_contamination(
         F.coalesce(best["overlap"], F.lit(0.0)).alias("overlap"),
         "leaks",
     )
+
+
+def drop_leaks(
+    docs: DataFrame, index: BenchmarkIndex, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Keep, with all their columns, the rows that ``flag_contamination`` finds clean, each by its own text."""
+    searched, leaks = index.search(docs, id_column, text_column)
+    return searched.where(F.size(leaks) == 0).selectExpr(*map(identifier, docs.columns))

@@ -1,6 +1,7 @@
 """Planted benchmark items are found, reworded ones too, and clean documents are left alone."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from edgewise.llm import latent
-from edgewise.llm.decontamination import common_subsequence, flag_contamination, index_benchmark
+from edgewise.llm.decontamination import Thresholds, common_subsequence, drop_leaks, flag_contamination, index_benchmark
 from edgewise.llm.text import WordReader
 from tests.llm import corpus
 
@@ -54,6 +55,39 @@ def test_recall_of_copies_and_paraphrases(spark, n_items, part_chars):
     assert sum(k in found for k in range(1, 200, 2)) >= 90
 
 
+def test_retrieval_finds_what_checking_every_pair_of_passages_finds(spark):
+    rng = random.Random(7)
+    items = [corpus.words(rng, rng.randint(15, 60)) for _ in range(200)]
+    texts = [surround(rng, reword(rng, words, 0.1 * (k % 4))) for k, words in enumerate(items)]
+    docs = corpus.documents(spark, texts + [corpus.prose(rng, 100) for _ in range(100)])
+    benchmark = corpus.table(spark, [(k, " ".join(words)) for k, words in enumerate(items)], ITEMS)
+
+    def pairs(thresholds):
+        found = flag_contamination(docs, index_benchmark(docs, benchmark, thresholds=thresholds)).collect()
+        return {(row.doc_id, leak.item_id) for row in found for leak in row.leaks}
+
+    retrieved, exhaustive = pairs(Thresholds()), pairs(Thresholds(cosine=-np.inf))
+    assert retrieved <= exhaustive and len(retrieved) >= 0.95 * len(exhaustive) >= 0.9 * len(items)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_large_benchmark_reaches_the_tasks_one_part_at_a_time(spark, monkeypatch, broadcast):
+    monkeypatch.setattr("edgewise.runtime.fits_broadcast", lambda *_: broadcast)
+    rng = random.Random(8)
+    items = [" ".join(corpus.words(rng, 30)) for _ in range(3)]
+    clean = corpus.prose(rng, 200)
+    rows = [(1, " ".join(items)), (2, items[0]), (2, items[0]), (2, clean), (None, items[1]), (3, None), (None, None)]
+    docs = corpus.with_clashing_columns(corpus.table(spark, rows, "doc_id long, text string"), ["key", "leaks", "col"])
+    index = index_benchmark(docs, corpus.table(spark, list(enumerate(items)), ITEMS), part_chars=100)
+    kept = drop_leaks(docs, index)
+    assert len(index.parts) == 3 and kept.columns == docs.columns
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("by_chunk(") == 1
+    assert Counter(row[:2] for row in kept.collect()) == Counter([(2, clean), (3, None), (None, None)])
+    found = flag_contamination(docs, index).where("contaminated").collect()
+    leaked = Counter((row.doc_id, *(leak.item_id for leak in row.leaks)) for row in found)
+    assert leaked == {(1, 0, 1, 2): 1, (2, 0): 2, (None, 1): 1}
+
+
 def test_answers_parts_of_long_items_and_shuffled_words(spark):
     rng = random.Random(5)
     question, answer, essay = corpus.words(rng, 40), corpus.words(rng, 3, "ol"), corpus.words(rng, 600)
@@ -90,7 +124,7 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     docs, empty = corpus.documents(spark, ["kaki tona"]), corpus.documents(spark, [])
-    assert docs.where(index_benchmark(docs, corpus.table(spark, [], ITEMS)).is_clean("text")).count() == 1
+    assert drop_leaks(docs, index_benchmark(docs, corpus.table(spark, [], ITEMS))).count() == 1
     index = index_benchmark(empty, corpus.table(spark, [(1, "kaki tona")], ITEMS))
     assert flag_contamination(empty, index).collect() == []
-    assert docs.where(index.is_clean("text")).count() == 0
+    assert drop_leaks(docs, index).count() == 0
