@@ -28,11 +28,11 @@ def sum_slots(column: str) -> str:
     return f"slice({per_slot(f'sum(get({column}, {{slot}}))')}, 1, max(size({column})))"
 
 
-def pack_edges(roi_i: np.ndarray, roi_j: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One subject's edges as strips: ``roi_i``, ``first_j``, ``means`` and the bits of ``filled``."""
+def pack_edges(subject: np.ndarray, roi_i: np.ndarray, roi_j: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted edges of subjects numbered from 0, as strips: ``subject, roi_i, first_j, means`` and ``filled``."""
     slot = roi_j % STRIP_WIDTH
-    first_j = roi_j - slot
-    _, first, strip = np.unique((roi_i.astype(np.int64) << 32) + first_j, return_index=True, return_inverse=True)
-    means = np.full((len(first), STRIP_WIDTH), np.nan)
+    keys = subject, roi_i, roi_j - slot
+    is_first = np.diff(keys, prepend=-1).any(axis=0)
+    strip, means = np.cumsum(is_first) - 1, np.full((is_first.sum(), STRIP_WIDTH), np.nan)
     means[strip, slot] = values
-    return roi_i[first], first_j[first], means, np.bincount(strip, 1 << slot).astype(np.int32)
+    return *(key[is_first] for key in keys), means, np.bincount(strip, 1 << slot).astype(np.int32)

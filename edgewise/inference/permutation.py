@@ -19,7 +19,7 @@ from edgewise.functions.sql import literal, named
 from edgewise.functions.strips import pack_edges
 from edgewise.functions.triangle import EDGE
 from edgewise.inference.tiles import Tiling, each_block, pack_blocks
-from edgewise.operators.graphs import describe_components, measure_graphs
+from edgewise.operators.graphs import describe_components, measure_stacks
 from edgewise.operators.regression import TestedEdges
 from edgewise.operators.squares import both_directions
 from edgewise.runtime import attach, constant_table, materialize
@@ -159,16 +159,16 @@ def component_size_test(
     return _compare_with_maxima(observed, maxima, "n_edges", n_shuffles).withColumnRenamed("p", "p_component")
 
 
-def _standardize_profiles(roi_i: np.ndarray, roi_j: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One subject's values around each region, centred and of length 1, as strips of (region, other region)."""
-    roi, other_roi, values = np.concatenate([roi_i, roi_j]), np.concatenate([roi_j, roi_i]), np.tile(values, 2)
-    _, first, region, sizes = np.unique(roi, return_index=True, return_inverse=True, return_counts=True)
+def _standardize_profiles(stack: np.ndarray, rois: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each subject's values around each region, centred and of length 1, as strips of (region, other region)."""
+    present = ~np.isnan(stack)
     # Measuring from one of a profile's own values leaves a constant profile with nothing but rounding.
-    offsets = values - values[first][region]
-    centred = offsets - (np.bincount(region, offsets) / sizes)[region]
-    lengths = np.sqrt(np.bincount(region, np.square(centred)))
-    varies = np.bincount(region, np.abs(offsets) > ROUNDING * np.abs(values)) > 0
-    return pack_edges(roi, other_roi, centred / np.where(varies, lengths, np.inf)[region])
+    offsets = stack - np.take_along_axis(stack, present.argmax(axis=2, keepdims=True), axis=2)
+    centred = offsets - (np.nansum(offsets, axis=2) / np.maximum(present.sum(axis=2), 1))[:, :, None]
+    varies = (np.abs(offsets) > ROUNDING * np.abs(stack)).any(axis=2)
+    lengths = np.where(varies, np.sqrt(np.nansum(np.square(centred), axis=2)), np.inf)
+    subject, row, column = np.nonzero(present)
+    return pack_edges(subject, rois[row], rois[column], centred[present] / lengths[subject, row])
 
 
 def _sum_by_region(roi: np.ndarray, _: np.ndarray, explained: np.ndarray, error: np.ndarray) -> dict[str, np.ndarray]:
@@ -187,7 +187,7 @@ def profile_test(tested: TestedEdges, n_shuffles: int = N_SHUFFLES, seed: int =
     """
     regions = both_directions(tested.fits).groupBy("roi").agg(*named(n_edges="count(*)"))
     strip_types = {"roi_i": "int", "first_j": "int", "means": "array<double>", "filled": "int"}
-    profiles = measure_graphs(tested.strips(), ["subject_id"], _standardize_profiles, **strip_types)
+    profiles = measure_stacks(tested.strips(), ["subject_id"], _standardize_profiles, **strip_types)
     positions = TestedEdges.fit(tested.design, materialize(profiles))
 
     def pseudo_f(fits: DataFrame, *keys: str) -> DataFrame:

@@ -11,51 +11,68 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from edgewise.errors import TooLargeError
 from edgewise.functions.sql import identifier, named, over
 from edgewise.functions.triangle import EDGE
-from edgewise.operators.graphs import MAX_REGIONS, measure_graphs, weight_matrix
+from edgewise.operators.graphs import measure_stacks, regions_of, weight_matrix
 from edgewise.operators.squares import both_directions
 from edgewise.runtime import as_lookup, materialize
 
 
-def _bisect(gains: np.ndarray) -> np.ndarray:
-    """Sides (1 or -1) by the leading eigenvector, then single moves while they raise the modularity."""
-    sides = np.where(np.linalg.eigh(gains).eigenvectors[:, -1] >= 0, 1.0, -1.0)
+def _bisect(gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each matrix of a stack, its regions' sides (1 or -1) and the modularity that parting them gains.
+
+    The leading eigenvector picks the sides, and then single regions move while that gains more.
+    """
+    sides = np.where(np.linalg.eigh(gains).eigenvectors[:, :, -1] >= 0, 1.0, -1.0)
     while True:
-        benefit = np.diag(gains) - sides * (gains @ sides)
-        if benefit.max() <= 1e-12:
-            return sides
-        sides[benefit.argmax()] *= -1
+        held = sides * (gains @ sides[:, :, None])[:, :, 0]
+        benefit = np.diagonal(gains, axis1=1, axis2=2) - held
+        moving = np.flatnonzero(benefit.max(axis=1) > 1e-12)
+        if not len(moving):
+            return sides, held.sum(axis=1)
+        sides[moving, benefit[moving].argmax(axis=1)] *= -1
+
+
+def split_graphs(weights: np.ndarray) -> np.ndarray:
+    """Newman's (2006) spectral modularity on the positive weights of each symmetric matrix in a stack.
+
+    Gives each region the position of its module's first region. The modules of one size are bisected together,
+    whichever graphs they are in, so there are fewer steps than regions however many graphs there are.
+    """
+    surplus = np.fmax(weights, 0)
+    totals = surplus.sum(axis=(1, 2), keepdims=True)
+    surplus /= np.where(totals > 0, totals, 1)
+    strength = surplus.sum(axis=2)
+    surplus -= strength[:, :, None] * strength[:, None, :]
+    linked = strength > 0
+    modules = np.where(linked, linked.argmax(axis=1)[:, None], np.arange(linked.shape[1]))
+    untried_sizes = np.zeros_like(modules)
+    untried_sizes[np.arange(len(linked)), linked.argmax(axis=1)] = linked.sum(axis=1)
+    while (size := untried_sizes.max()) > 1:
+        graph, first = np.nonzero(untried_sizes == size)
+        untried_sizes[graph, first] = 0
+        members = np.nonzero(modules[graph] == first[:, None])[1].reshape(-1, size)
+        gains = surplus[graph[:, None, None], members[:, :, None], members[:, None, :]]
+        gains[:, np.arange(size), np.arange(size)] -= gains.sum(axis=2)
+        sides, gained = _bisect(gains)
+        graph, first, members, sides = (values[gained > 1e-10] for values in (graph, first, members, sides))
+        leaving = sides != sides[:, :1]
+        second = members[np.arange(len(members)), leaving.argmax(axis=1)]
+        modules[graph[:, None], members] = np.where(leaving, second[:, None], first[:, None])
+        untried_sizes[graph, first], untried_sizes[graph, second] = (~leaving).sum(axis=1), leaving.sum(axis=1)
+    return modules
 
 
 def split_into_modules(roi_i: np.ndarray, roi_j: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Newman's (2006) spectral modularity on the positive weights. A module is named by its smallest region."""
-    regions = np.union1d(roi_i, roi_j)
-    if len(regions) > MAX_REGIONS:
-        raise TooLargeError(f"more than {MAX_REGIONS:,} regions in an atlas")
-    graph = weight_matrix(regions, roi_i, roi_j, np.maximum(weights, 0))
-    modules, strength = regions.copy(), graph.sum(axis=1)
-    if not strength.any():
-        return regions, modules
-    surplus = (graph - np.outer(strength, strength) / strength.sum()) / strength.sum()
-    pending = [np.flatnonzero(strength)]
-    while pending:
-        members = pending.pop()
-        gains = surplus[np.ix_(members, members)]
-        gains -= np.diag(gains.sum(axis=1))
-        sides = _bisect(gains)
-        if sides @ gains @ sides > 1e-10:
-            pending += [members[sides > 0], members[sides < 0]]
-        else:
-            modules[members] = regions[members[0]]
-    return regions, modules
-
-
-def _mark_together(roi_i: np.ndarray, roi_j: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each edge, and whether its two regions are in one module of their graph."""
-    regions, modules = split_into_modules(roi_i, roi_j, weights)
-    return roi_i, roi_j, modules[np.searchsorted(regions, roi_i)] == modules[np.searchsorted(regions, roi_j)]
+    """One graph's regions and their modules, each of which is named by its smallest region."""
+    regions = regions_of(roi_i, roi_j)
+    return regions, regions[split_graphs(weight_matrix(regions, roi_i, roi_j, weights)[None])[0]]
+
+
+def _mark_together(stack: np.ndarray, rois: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each graph's edges, and whether their two regions are in one of its modules."""
+    modules, (graph, row, column) = split_graphs(stack), np.nonzero(np.triu(~np.isnan(stack)))
+    return graph, rois[row], rois[column], modules[graph, row] == modules[graph, column]
 
 
 def _split_groups(agreement: DataFrame, group: str) -> DataFrame:
@@ -77,7 +94,7 @@ def find_consensus(strips: DataFrame, group: str) -> DataFrame:
     the region with another of its module, null for a lone region. ``crossover`` is the same share for
     the regions outside it.
     """
-    votes = measure_graphs(strips, ["subject_id", group], _mark_together, roi_i="int", roi_j="int", together="boolean")
+    votes = measure_stacks(strips, ["subject_id", group], _mark_together, roi_i="int", roi_j="int", together="boolean")
     agreement = materialize(
         votes.groupBy(group, *EDGE).agg(*named(agreement="avg(double(together))", n_subjects="count(*)"))
     )

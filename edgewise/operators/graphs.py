@@ -1,13 +1,14 @@
 """Graphs on an atlas's regions: connected components, and measures of each subject's own graph."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.errors import TooLargeError
 from edgewise.functions.arrays import to_numpy, to_struct
 from edgewise.functions.sql import named, over
 from edgewise.operators.squares import both_directions
@@ -22,8 +23,11 @@ POWER_STEPS = 200
 
 # From the regions at the edges' two ends and their weights, to the columns of a table about the graph.
 GraphMeasure = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
-# From symmetric matrices over (subject, region, region), NaN where there is no value, to arrays over (subject, region).
-StackMeasure = Callable[[np.ndarray], tuple[np.ndarray, ...]]
+# From symmetric matrices over (graph, region, region), NaN where there is no value, and the regions' numbers, to the
+# columns of a table. The first column says which graph each row is about, in ascending order.
+StackMeasure = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+# From such matrices alone to arrays over (graph, region).
+RegionMeasure = Callable[[np.ndarray], tuple[np.ndarray, ...]]
 
 
 def measure_graphs(strips: DataFrame, by: Sequence[str], measure: GraphMeasure, **types: str) -> DataFrame:
@@ -42,6 +46,12 @@ def measure_graphs(strips: DataFrame, by: Sequence[str], measure: GraphMeasure,
         offsets = np.cumsum([0, *(len(table[0]) for table in tables)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, to_struct(**columns))
 
+    return _tabulate(strips, by, measure_batch, types)
+
+
+def _tabulate(
+    strips: DataFrame, by: Sequence[str], measure_batch: Callable[[pa.Array], pa.Array], types: Mapping[str, str]
+) -> DataFrame:
     graphs = strips.groupBy(*by).agg(*named(strips="collect_list(struct(roi_i, first_j, means))"))
     table_type = f"array<struct<{', '.join(f'{name} {kind}' for name, kind in types.items())}>>"
     return graphs.select(*by, F.inline(F.arrow_udf(measure_batch, table_type)("strips")))
@@ -52,6 +62,14 @@ def as_strips(edges: DataFrame, weight: str = "1d") -> DataFrame:
     return edges.select("*", *named(first_j="roi_j", means=f"array({weight})"))
 
 
+def regions_of(roi_i: np.ndarray, roi_j: np.ndarray) -> np.ndarray:
+    """The sorted regions at either end of some edges, which must be few enough for a dense matrix."""
+    regions = np.union1d(roi_i, roi_j)
+    if len(regions) > MAX_REGIONS:
+        raise TooLargeError(f"more than {MAX_REGIONS:,} regions in an atlas")
+    return regions
+
+
 def weight_matrix(regions: np.ndarray, roi_i: np.ndarray, roi_j: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The symmetric matrix over sorted ``regions``, 0 where there is no edge."""
     matrix = np.zeros((len(regions), len(regions)))
@@ -98,13 +116,10 @@ def describe_components(edges: DataFrame, by: Sequence[str], largest_graph: int)
     return regions.select("*", *named(n_regions=f"count(*) {component}", n_edges=f"sum(degree) {component} DIV 2"))
 
 
-def _measure_stacks(
-    strips: DataFrame, measure: StackMeasure, names: Sequence[str], regions: np.ndarray | None = None
+def measure_stacks(
+    strips: DataFrame, by: Sequence[str], measure: StackMeasure, regions: np.ndarray | None = None, **types: str
 ) -> DataFrame:
-    """``subject_id``, ``roi`` and the named measures, computed for many subjects' matrices at a time.
-
-    Without ``regions``, a subject has a row for each region where they have any value.
-    """
+    """Like ``measure_graphs``, but for many dense graphs at a time, on ``regions`` or else on those that they have."""
 
     def measure_some(graphs: pa.Array, rois: np.ndarray) -> pa.Array:
         roi_i, first_j, means = map(to_numpy, graphs.flatten().flatten())
@@ -113,22 +128,31 @@ def _measure_stacks(
         rows, columns = rois.searchsorted(roi_i[strip]), rois.searchsorted(first_j[strip] + slot)
         stack = np.full((len(graphs), len(rois), len(rois)), np.nan)
         stack[graph, rows, columns] = stack[graph, columns, rows] = means[strip, slot]
-        wanted = ~np.isnan(stack).all(axis=2) | (regions is not None)
-        fields = {name: values[wanted] for name, values in zip(names, measure(stack))}
-        offsets = np.cumsum([0, *wanted.sum(axis=1)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, to_struct(roi=rois[np.nonzero(wanted)[1]].astype(np.int32), **fields))
+        owner, *fields = measure(stack, rois.astype(np.int32))
+        offsets = owner.searchsorted(np.arange(len(graphs) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, to_struct(**dict(zip(types, fields))))
 
     def measure_batch(graphs: pa.Array) -> pa.Array:
         rois = regions
         if rois is None:
             roi_i, first_j, means = map(to_numpy, graphs.flatten().flatten())
-            rois = np.union1d(roi_i, (first_j[:, None] + np.arange(means.shape[1]))[~np.isnan(means)])
+            rois = regions_of(roi_i, (first_j[:, None] + np.arange(means.shape[1]))[~np.isnan(means)])
         step = max(STACK_CELLS // len(rois) ** 2, 1)
         return pa.concat_arrays([measure_some(graphs[at : at + step], rois) for at in range(0, len(graphs), step)])
 
-    graphs = strips.groupBy("subject_id").agg(*named(strips="collect_list(struct(roi_i, first_j, means))"))
-    table_type = f"array<struct<roi int, {', '.join(f'{name} double' for name in names)}>>"
-    return graphs.select("subject_id", F.inline(F.arrow_udf(measure_batch, table_type)("strips")))
+    return _tabulate(strips, by, measure_batch, types)
+
+
+def _measure_regions(
+    strips: DataFrame, measure: RegionMeasure, names: Sequence[str], regions: np.ndarray | None = None
+) -> DataFrame:
+    """``subject_id``, ``roi`` and the named measures. Without ``regions``, only where the subject has any value."""
+
+    def as_rows(stack: np.ndarray, rois: np.ndarray) -> tuple[np.ndarray, ...]:
+        graph, region = np.nonzero(~np.isnan(stack).all(axis=2) | (regions is not None))
+        return graph, rois[region], *(values[graph, region] for values in measure(stack))
+
+    return measure_stacks(strips, ["subject_id"], as_rows, regions, roi="int", **dict.fromkeys(names, "double"))
 
 
 def leading_eigenvectors(weights: np.ndarray) -> np.ndarray:
@@ -159,7 +183,7 @@ def eigenvector_centrality(strips: DataFrame, edges: DataFrame) -> DataFrame:
     def centralities(stack: np.ndarray) -> tuple[np.ndarray]:
         return (leading_eigenvectors(np.maximum(1 + np.nan_to_num(stack), 0.001) * (1 - np.eye(len(regions)))),)
 
-    return _measure_stacks(strips, centralities, ["centrality"], regions)
+    return _measure_regions(strips, centralities, ["centrality"], regions)
 
 
 def _strength_and_clustering(stack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,5 +201,5 @@ def region_measures(strips: DataFrame) -> DataFrame:
     neighbours are connected to each other (Zhang and Horvath, 2005).
     """
     measures = ["strength", "clustering"]
-    regions = _measure_stacks(strips, _strength_and_clustering, measures)
+    regions = _measure_regions(strips, _strength_and_clustering, measures)
     return regions.unpivot(["subject_id", "roi"], measures, "measure", "value")

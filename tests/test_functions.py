@@ -11,7 +11,7 @@ from edgewise.functions import distributions, triangle
 from edgewise.functions.gram import whiten
 from edgewise.functions.sql import named
 from edgewise.inference.bootstrap import resample_counts
-from edgewise.learning.modules import split_into_modules
+from edgewise.learning.modules import split_graphs, split_into_modules
 from tests.compare import to_pandas
 from tests.naive import statistics
 
@@ -84,3 +84,34 @@ def test_modules_are_the_cliques_of_a_ring_and_leave_unconnected_regions_alone()
     roi_i, roi_j = np.triu_indices(13, 1)
     weights = np.where(roi_i // 4 == roi_j // 4, 1.0, np.where((roi_j == roi_i + 1) & (roi_j < 12), 0.3, -0.2))
     assert split_into_modules(roi_i, roi_j, weights)[1].tolist() == [0] * 4 + [4] * 4 + [8] * 4 + [12]
+
+
+def plain_modules(weights):
+    graph, modules = np.fmax(weights, 0), np.arange(len(weights))
+    strength = graph.sum(axis=1)
+
+    def divide(members):
+        gains = (graph - np.outer(strength, strength) / strength.sum())[np.ix_(members, members)] / strength.sum()
+        gains -= np.diag(gains.sum(axis=1))
+        sides = np.where(np.linalg.eigh(gains).eigenvectors[:, -1] >= 0, 1, -1)
+        while True:
+            moved = max(sides * (1 - 2 * np.eye(len(sides))), key=lambda trial: trial @ gains @ trial)
+            if moved @ gains @ moved <= sides @ gains @ sides + 1e-11:
+                break
+            sides = moved
+        modules[members] = members[0]
+        if sides @ gains @ sides > 1e-10:
+            divide(members[sides > 0])
+            divide(members[sides < 0])
+
+    if strength.any():
+        divide(np.flatnonzero(strength))
+    return modules
+
+
+def test_graphs_split_together_get_the_modules_that_each_gets_alone():
+    random = np.random.default_rng(0)
+    stack = np.array([np.corrcoef(random.normal(size=(20, 8))) for _ in range(200)])
+    stack[:, np.arange(20), np.arange(20)] = stack[::3, 0] = stack[::3, :, 0] = stack[5] = np.nan
+    stack[7] = -np.abs(stack[7])
+    np.testing.assert_array_equal(split_graphs(stack), [plain_modules(weights) for weights in stack])
