@@ -4,7 +4,7 @@ Each file streams through one sorted task, so it never has to fit in memory. It
 staging folder and renamed when complete, so it never appears under its name half written.
 """
 
-import os
+import io
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -12,13 +12,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from pathlib import Path
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from edgewise.filesystem import Folder
+from edgewise.filesystem import Folder, TaskFolder
 from edgewise.joins import task_count
 from edgewise.runtime import concurrently
 from edgewise.sinks.tables import write_table
@@ -62,26 +61,24 @@ def _write(lines: DataFrame, folder: Folder, n_files: int) -> None:
     n_tasks = min(task_count(lines), 2 * n_files + 1)
     ordered = lines.repartition(n_tasks, "file").sortWithinPartitions("file", "position").select("file", "line")
     with folder.staging() as staging:
-        if n_files > FEW_FILES and (mounted := folder.mounted_path()):
+        if n_files > FEW_FILES and (in_tasks := folder.for_tasks()):
             folder.make_folder(staging)
-            _write_from_tasks(ordered, Path(mounted), staging)
+            _write_from_tasks(ordered, in_tasks, staging)
         else:
             _write_through_hadoop(ordered, folder, staging)
 
 
 def _set_aside(outdated: DataFrame, folder: Folder) -> None:
-    shelf, mounted = f"superseded/{uuid.uuid4().hex}", folder.mounted_path()
+    shelf, in_tasks = f"superseded/{uuid.uuid4().hex}", folder.for_tasks()
 
     def move_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _require_shared(Path(mounted, "reports"))
+        in_tasks.require_shared("reports")
         for batch in batches:
-            for name in batch["file"].to_pylist():
-                if Path(mounted, name).is_file():
-                    Path(mounted, shelf, name).parent.mkdir(parents=True, exist_ok=True)
-                    Path(mounted, name).rename(Path(mounted, shelf, name))
+            for name in filter(in_tasks.is_file, batch["file"].to_pylist()):
+                in_tasks.move(name, f"{shelf}/{name}")
             yield batch
 
-    if mounted:
+    if in_tasks:
         outdated.mapInArrow(move_partition, "file string").write.format("noop").mode("append").save()
         return
     for (name,) in outdated.toLocalIterator():
@@ -90,23 +87,18 @@ def _set_aside(outdated: DataFrame, folder: Folder) -> None:
             folder.move(name, f"{shelf}/{name}")
 
 
-def _require_shared(made_before: Path) -> None:
-    if not made_before.is_dir():
-        raise FileNotFoundError(f"this executor does not see {made_before}; the output folder must be shared")
-
-
-def _write_from_tasks(ordered: DataFrame, root: Path, staging: str) -> None:
-    """On a mounted file system, tasks write and rename their own files. A retry just replaces them."""
+def _write_from_tasks(ordered: DataFrame, folder: TaskFolder, staging: str) -> None:
+    """Tasks that reach the folder write and rename their own files. A retry just replaces them."""
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _require_shared(root / staging)
+        folder.require_shared(staging)
         rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["line"].to_pylist()))
         for name, file_rows in groupby(rows, key=itemgetter(0)):
-            unfinished, target = root / staging / uuid.uuid4().hex, root / name
-            target.parent.mkdir(parents=True, exist_ok=True)
-            with unfinished.open("w", encoding="utf-8", newline="") as file:
+            unfinished = f"{staging}/{uuid.uuid4().hex}"
+            stream = folder.system.open_output_stream(folder.path(unfinished), compression=None)
+            with io.TextIOWrapper(stream, encoding="utf-8", newline="") as file:
                 file.writelines(f"{line}\n" for _, line in file_rows)
-            os.replace(unfinished, target)
+            folder.move(unfinished, name)
             yield pa.record_batch({"file": [name]})
 
     ordered.mapInArrow(write_partition, "file string").write.format("noop").mode("append").save()

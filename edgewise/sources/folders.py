@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.errors import EdgewiseError
 from edgewise.filesystem import Folder, escape_glob
 from edgewise.functions.sql import literal
-from edgewise.sources.walking import read_mounted_tree
+from edgewise.sources.walking import read_tree_in_tasks
 
 
 def read_sheet(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
@@ -37,14 +37,14 @@ def read_tree(
     """``path, modified_at, content`` of the subject files with that ending, in every folder under ``root``.
 
     Naming ``strategies`` keeps all other files from being opened. Files whose ``path`` is in ``known`` are left out.
-    A mounted tree is listed by tasks. One that only Hadoop can reach is listed by Spark's file index.
+    Tasks list a tree that they can reach; see ``Folder.for_tasks``. Any other is listed by Spark's file index.
     """
     folder = Folder(spark, root)
     if not folder.exists(""):
         raise EdgewiseError(f"there is no folder {root}")
-    if mounted := folder.mounted_path():
+    if folder.for_tasks():
         wanted = f".*feature-(?:{'|'.join(map(re.escape, strategies))})_" if strategies else ""
-        return read_mounted_tree(spark, mounted, re.compile(f"(?s)sub-{wanted}.*{re.escape(ending)}"), known)
+        return read_tree_in_tasks(spark, folder, re.compile(f"(?s)sub-{wanted}.*{re.escape(ending)}"), known)
     wanted = f"*feature-{{{','.join(map(escape_glob, strategies))}}}_" if strategies else ""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"sub-{wanted}*{ending}")
     scan = reader.load([root, *_hidden_folders(folder)])

@@ -1,7 +1,9 @@
 """Outputs and stores work where only Hadoop can reach the files, as on HDFS or an object store."""
 
 import pytest
+from pyspark.errors import PythonException
 
+from edgewise.filesystem import TASK_LOCATIONS_SETTING, Folder
 from edgewise.plans.cohorts import update_averages
 from edgewise.sinks import text_files
 from edgewise.sources.folders import read_tree
@@ -20,6 +22,32 @@ def remote(spark, tmp_path):
     spark.conf.unset(link)
 
 
+@pytest.fixture
+def mapped(spark, tmp_path, remote, monkeypatch):
+    """Tell the tasks how to reach ``remote``, and forbid listing and renaming its files anywhere else."""
+    spark.conf.set(TASK_LOCATIONS_SETTING, f"{remote[:-1]}=file:///made-up, {remote}/={tmp_path.as_uri()}")
+    monkeypatch.setattr(text_files, "FEW_FILES", 0)
+    for call in ("move", "names", "count", "is_file"):
+        monkeypatch.delattr(Folder, call)
+    yield
+    spark.conf.unset(TASK_LOCATIONS_SETTING)
+
+
+@pytest.fixture(params=["remote", "mapped"])
+def either_route(request):
+    request.getfixturevalue(request.param)
+
+
+@pytest.mark.usefixtures("mapped")
+def test_tasks_that_are_sent_to_another_folder_refuse_to_write(spark, tmp_path, remote):
+    spark.conf.set(TASK_LOCATIONS_SETTING, f"{remote}={tmp_path.as_uri()}/elsewhere")
+    lines = spark.sql("SELECT 'a.tsv' AS file, 0 AS position, 'text' AS line")
+    with pytest.raises(PythonException, match="must be shared"):
+        text_files.write_text_files(lines, lines.select("file"), text_files.Destination(f"{remote}/out", "job"))
+    assert not (tmp_path / "elsewhere").exists()
+
+
+@pytest.mark.usefixtures("either_route")
 def test_result_files_are_the_same_bytes_and_overwrite_earlier_ones(spark, data_dir, tmp_path, remote, monkeypatch):
     monkeypatch.setattr(text_files, "FEW_FILES", 0)
 
@@ -35,6 +63,7 @@ def test_result_files_are_the_same_bytes_and_overwrite_earlier_ones(spark, data_
     assert not list(tmp_path.rglob("_staging-*"))
 
 
+@pytest.mark.usefixtures("either_route")
 def test_hidden_folders_and_empty_files_are_read(spark, tmp_path, remote):
     contents = {f"{folder}/sub-1_timeseries.json": folder[2:] for folder in ("a", "_b", "a/.c/d", "_b/_e")}
     for name, content in contents.items():
@@ -44,6 +73,7 @@ def test_hidden_folders_and_empty_files_are_read(spark, tmp_path, remote):
     assert sorted((file.path.removeprefix(f"{remote}/"), file.content) for file in files) == sorted(contents.items())
 
 
+@pytest.mark.usefixtures("either_route")
 @pytest.mark.parametrize("name", ["write_result_matrices", "write_edge_table"])
 def test_a_rerun_returns_and_shows_only_current_families(spark, data_dir, tmp_path, remote, name):
     first = run_job(spark, name, data_dir, output_dir=f"{remote}/out")
