@@ -1,5 +1,7 @@
 """A small batch costs a stream what arrived, not what came before."""
 
+from itertools import product
+
 from edgewise.operators.groups import DEFAULT_COMPARISON
 from edgewise.sinks.versioned import Table, VersionedStore
 from edgewise.sources.archive import open_archive
@@ -29,14 +31,17 @@ def test_a_running_study_revises_only_the_subjects_of_a_batch(spark, data_dir, n
             return super()._revise(standing, strips)
 
     rows, subjects = read_table(spark, data_dir, "bank_edges"), read_table(spark, data_dir, "bank_subjects")
-    late = f"subject_id = {naive_bank.sample.index[0]} AND roi_i < 3"
+    latecomers = naive_bank.sample.index[:10].tolist()
+    late = f"subject_id IN {tuple(latecomers)} AND roi_i < 3"
     earlier = RunningStudy(rows, str(tmp_path), subjects.where("age > 40"), DEFAULT_COMPARISON)
     earlier.apply(rows.where(f"NOT ({late})"), 0)
     # Started again with another phenotype, the job has to go over everyone once.
     job = Watched(rows, str(tmp_path), subjects, DEFAULT_COMPARISON)
-    job.apply(rows.where(f"{late} AND roi_j % 2 = 0"), 1)
-    job.apply(rows.where(f"{late} AND roi_j % 2 = 1"), 2)
-    assert revised[0] > 100 and revised[1] == 1
+    for version, (subject, half) in enumerate(product(latecomers, range(2)), start=1):
+        job.apply(rows.where(f"{late} AND subject_id = {subject} AND roi_j % 2 = {half}"), version)
+    assert revised[0] > 100 and revised[1:] == [1] * 19
+    rewritten = spark.read.parquet(f"{tmp_path}/data/*/sums").where("_version > 0").select("subject_id").distinct()
+    assert sorted(row.subject_id for row in rewritten.collect()) == sorted(latecomers)
     compare.assert_same(job.results(), naive_bank.stream_edge_glm(), EDGE)
 
 
