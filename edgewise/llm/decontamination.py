@@ -2,7 +2,8 @@
 
 1. Term weights are counted over all documents.
 2. A latent space is fitted to the passages of the benchmark and of a bounded sample of documents.
-3. Every passage of every document is embedded, and compared by cosine with the benchmark's passages.
+3. Every passage of every document is embedded, and compared by cosine with the benchmark's passages. Short items are
+   also compared with windows of about their own length, and verbatim copies are looked up whatever their cosine.
 4. A candidate is a leak if the words around it cover the item's rare words, and either follow the item's order (longest
    common subsequence) or follow it loosely and give its answer.
 
@@ -15,6 +16,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,12 +28,16 @@ from edgewise.functions.sql import identifier
 from edgewise.joins import task_count
 from edgewise.llm import latent
 from edgewise.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages
-from edgewise.llm.text import WordReader, Words, map_texts
+from edgewise.llm.text import WordReader, Words, map_texts, offsets_of, owners, scramble
 from edgewise.runtime import as_lookup, materialize
 
 COMMON_TERMS = 2_048
 # An item is compared this many words at a time, so that a leaked part of a long one is found too.
 SPAN_WORDS = 2 * PASSAGE_WORDS
+# The words around a short item outweigh it in a passage. By stride, the lengths of the items that get narrower windows.
+NARROW_STRIDES = {2: range(1, 6), 4: range(6, 12), 8: range(12, PASSAGE_WORDS)}
+RUN_WORDS = 13
+RUN_SLOTS = 2**22
 CLOSING_WORDS = 5
 COSINES_AT_ONCE = 2**20
 SAMPLED_DOCS_PER_TASK = 250
@@ -42,6 +48,8 @@ ANSWER_MARK = re.compile(r"(?:\banswer\s*:|\bthe answer is\b|^A:)", re.IGNORECAS
 
 LEAK = "item_id long, overlap double, cosine double, answer_found boolean, start long, end long"
 _LEAK_FIELDS = [pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.int64(), pa.int64()]
+# A text, the words at which its window starts and ends, an item's passage, and their cosine.
+_Candidate = tuple[int, int, int, int, float]
 
 
 class Leak(NamedTuple):
@@ -93,6 +101,44 @@ def _answer_of(item: Row) -> str:
     return ending if question else " ".join(ending.split()[-CLOSING_WORDS:])
 
 
+def _run_hashes(words: Words, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of ``lengths``, with the hash of that many words from every word on, even across the end of a text."""
+    hashes = words.hashes
+    for length in range(1, lengths.max(initial=0) + 1):
+        if length in lengths:
+            yield length, hashes
+        hashes = scramble(hashes[:-1]) + words.hashes[length:]
+
+
+class _RunIndex:
+    """An exact lookup of each item's first ``RUN_WORDS`` words, or all of a shorter item."""
+
+    def __init__(self, words: Words):
+        item = owners(words.offsets)
+        position, n_words = np.arange(len(item)) - words.offsets[item], np.diff(words.offsets)[item]
+        lengths, hashes = np.minimum(n_words, RUN_WORDS), np.zeros(len(item), np.uint64)
+        firsts = np.flatnonzero(position == 0)
+        self._lengths = np.unique(lengths)
+        for length, runs in _run_hashes(words, self._lengths):
+            own = firsts[lengths[firsts] == length]
+            hashes[own] = runs[own]
+        firsts = firsts[np.argsort(hashes[firsts], kind="stable")]
+        self._hashes, self._item, self._position = hashes[firsts], item[firsts], position[firsts]
+        self._taken = np.zeros(RUN_SLOTS, bool)
+        self._taken[self._hashes & np.uint64(RUN_SLOTS - 1)] = True
+
+    def find(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """By length, the runs that texts share with items: their text, first word, item and position in that item."""
+        for length, runs in _run_hashes(words, self._lengths):
+            start = np.flatnonzero(self._taken[runs & np.uint64(RUN_SLOTS - 1)])
+            text = np.searchsorted(words.offsets, start, side="right") - 1
+            low, high = (np.searchsorted(self._hashes, runs[start], side=side) for side in ("left", "right"))
+            offsets = offsets_of((high - low) * (start + length <= words.offsets[text + 1]))
+            hit = owners(offsets)
+            entry = low[hit] + np.arange(len(hit)) - offsets[hit]
+            yield length, text[hit], start[hit], self._item[entry], self._position[entry]
+
+
 class ItemSearch:
     """Some benchmark items, embedded in a latent space."""
 
@@ -106,36 +152,54 @@ class ItemSearch:
         self._item, self._start = passages.text, passages.start - words.offsets[passages.text]
         self._points, self._terms = space.embed(passages), latent.distinct_terms(passages.terms())
         self._weights = idf[self._terms].sum(axis=1)
+        n_words = np.diff(words.offsets)[self._item]
+        narrow = {stride: np.flatnonzero(np.isin(n_words, lengths)) for stride, lengths in NARROW_STRIDES.items()}
+        self._targets = {STRIDE: np.arange(len(n_words))} | {stride: own for stride, own in narrow.items() if len(own)}
+        self._runs = _RunIndex(words)
 
     def leaks(self, words: Words) -> list[list[Leak]]:
         """For each text, its best match with each item that it leaks."""
-        passages = latent.cut_passages(words)
         best: list[dict[int, Leak]] = [{} for _ in words.offsets[1:]]
-        for passage, target, cosine in self._candidates(passages):
-            text, item = passages.text[passage], self._item[target]
-            leak = self._check(words, text, passages.start[passage], target, cosine)
+        similar = (self._similar(words, stride, targets) for stride, targets in self._targets.items())
+        for text, start, end, target, cosine in chain(*similar, self._verbatim(words)):
+            item, leak = self._item[target], self._check(words, text, start, end, target, cosine)
             if leak and (item not in best[text] or leak[1:] > best[text][item][1:]):
                 best[text][item] = leak
         return [list(found.values()) for found in best]
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """(passage, item's passage, cosine) for the close pairs that also share some term weight."""
-        points, step = self._space.embed(passages), max(COSINES_AT_ONCE // len(self._points), 1)
-        for start in range(0, len(points), step):
-            cosines = points[start : start + step] @ self._points.T
-            rows, targets = np.divmod(np.flatnonzero(cosines >= self._thresholds.cosine), len(self._points))
-            both = np.sort(np.hstack([latent.distinct_terms(passages.terms(start + rows)), self._terms[targets]]))
+    def _similar(self, words: Words, stride: int, among: np.ndarray) -> Iterator[_Candidate]:
+        """The windows of two strides that are close to one of the passages ``among``, and share some term weight."""
+        windows, wanted = latent.cut_passages(words, stride), self._points[among].T
+        points, step = self._space.embed(windows), max(COSINES_AT_ONCE // len(among), 1)
+        for at in range(0, len(points), step):
+            cosines = (points[at : at + step] @ wanted).reshape(-1)
+            close = np.flatnonzero(cosines >= self._thresholds.cosine)
+            rows, targets = at + close // len(among), among[close % len(among)]
+            both = np.sort(np.hstack([latent.distinct_terms(windows.terms(rows)), self._terms[targets]]))
             shared = (self._idf[both[:, 1:]] * (both[:, 1:] == both[:, :-1])).sum(axis=1)
             # Passages are cut at different words in the item and in the document, so only half is asked for here.
             kept = shared >= self._thresholds.coverage / 2 * self._weights[targets]
-            yield from zip(start + rows[kept], targets[kept], cosines[rows[kept], targets[kept]].tolist())
-
-    def _check(self, words: Words, text: int, start: int, target: int, cosine: float) -> Leak | None:
+            text, start = windows.text[rows[kept]], windows.start[rows[kept]]
+            yield from zip(text, start, start + 2 * stride, targets[kept], cosines[close[kept]].tolist())
+
+    def _verbatim(self, words: Words) -> Iterator[_Candidate]:
+        """The windows that a shared run of words lines up with an item's passage, however far apart their points."""
+        for length, text, start, item, position in self._runs.find(words):
+            first, beyond = (np.searchsorted(self._item, item, side=side) for side in ("left", "right"))
+            targets = np.minimum(first + position // STRIDE, beyond - 1)
+            lined_up = np.column_stack([text, start - position + self._start[targets], targets])
+            for own, begin, target in np.unique(lined_up, axis=0).tolist():
+                end = min(begin + (length if length < RUN_WORDS else PASSAGE_WORDS), words.offsets[own + 1])
+                begin = max(begin, words.offsets[own])
+                point = self._space.embed_terms(latent.terms_of(words.hashes[begin:end]))
+                yield own, begin, end, target, float(point @ self._points[target])
+
+    def _check(self, words: Words, text: int, start: int, end: int, target: int, cosine: float) -> Leak | None:
         item, limits = self._item[target], self._thresholds
         skipped = max(min(self._start[target] - STRIDE, len(self._words[item]) - SPAN_WORDS), 0)
         span = self._words[item][skipped : skipped + SPAN_WORDS]
         first = max(start - len(span), words.offsets[text])
-        last = min(start + PASSAGE_WORDS + len(span), words.offsets[text + 1])
+        last = min(end + len(span), words.offsets[text + 1])
         nearby, weights = words.hashes[first:last], self._idf[latent.terms_of(span)]
         if weights @ (span[:, None] == nearby).any(axis=1) < limits.coverage * weights.sum():
             return None

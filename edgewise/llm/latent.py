@@ -41,17 +41,17 @@ def terms_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(N_TERMS - 1)).astype(np.int32)
 
 
-def cut_passages(words: Words) -> Passages:
-    """A passage every ``STRIDE`` words. ``text`` and ``start`` give its text and the number of its first word."""
+def cut_passages(words: Words, stride: int = STRIDE) -> Passages:
+    """A passage every ``stride`` words. ``text`` and ``start`` give its text and the number of its first word."""
     n_words = np.diff(words.offsets)
-    n_passages = np.where(n_words > 0, np.maximum(-(-n_words // STRIDE) - 1, 1), 0)
+    n_passages = np.where(n_words > 0, np.maximum(-(-n_words // stride) - 1, 1), 0)
     passage_offsets, stride_offsets = offsets_of(n_passages), offsets_of(n_passages + (n_words > 0))
-    cells = np.full(stride_offsets[-1] * STRIDE, NO_TERM, np.int32)
-    shift = stride_offsets[:-1] * STRIDE - words.offsets[:-1]
+    cells = np.full(stride_offsets[-1] * stride, NO_TERM, np.int32)
+    shift = stride_offsets[:-1] * stride - words.offsets[:-1]
     cells[np.arange(len(words.hashes)) + np.repeat(shift, n_words)] = terms_of(words.hashes)
     text = owners(passage_offsets)
     first = stride_offsets[text] + np.arange(len(text)) - passage_offsets[text]
-    return Passages(cells.reshape(-1, STRIDE), first, text, first * STRIDE - shift[text])
+    return Passages(cells.reshape(-1, stride), first, text, first * stride - shift[text])
 
 
 def distinct_terms(terms: np.ndarray) -> np.ndarray:
@@ -110,6 +110,11 @@ class LatentSpace:
         points /= np.maximum(np.sqrt(np.einsum("ij,ij->i", points, points)), 1e-20)[:, None]
         return points
 
+    def embed_terms(self, terms: np.ndarray) -> np.ndarray:
+        """What ``embed`` makes of one passage of any length."""
+        point = self.vectors[self.row_of[terms]].sum(axis=0)
+        return point / max(np.linalg.norm(point), 1e-20)
+
 
 def _apply_gram(texts: DataFrame, idf: np.ndarray, row_of: np.ndarray, block: np.ndarray) -> np.ndarray:
     """``A' A block``, where A has a TF-IDF row per passage, of a length that shares out its text's weight."""

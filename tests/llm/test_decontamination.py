@@ -70,6 +70,33 @@ def test_retrieval_finds_what_checking_every_pair_of_passages_finds(spark):
     assert retrieved <= exhaustive and len(retrieved) >= 0.95 * len(exhaustive) >= 0.9 * len(items)
 
 
+def test_short_items_in_a_full_part_are_found_as_by_brute_force(spark):
+    rng = random.Random(9)
+    vocabulary = [f"w{k}" for k in range(8_000)]
+    short = [rng.choices(vocabulary, k=3 + k % 18) for k in range(360)]
+    items = [" ".join(words) for words in short + [rng.choices(vocabulary, k=55) for _ in range(6_000)]]
+    reworded = {k: [*words[:3], "other", *words[4:]] for k, words in enumerate(short) if len(words) >= 6}
+    texts = [
+        " ".join(rng.choices(vocabulary, k=rng.randint(0, 60)) + words + rng.choices(vocabulary, k=rng.randint(0, 60)))
+        for words in [*short, *reworded.values(), *[[]] * 100]
+    ]
+    docs = corpus.documents(spark, texts)
+    index = index_benchmark(docs, corpus.table(spark, list(enumerate(items)), ITEMS))
+    found = {(row.doc_id, leak.item_id) for row in flag_contamination(docs, index).collect() for leak in row.leaks}
+    copies = {(k, item) for k, text in enumerate(texts) for item in range(360) if f" {items[item]} " in f" {text} "}
+    paraphrases = set(enumerate(reworded, start=len(short)))
+    assert len(index.parts) == 1 and sum(map(len, items)) > 1_900_000
+    assert (len(found & copies), len(found - copies - paraphrases)) == (len(short), 0)
+    assert len(found & paraphrases) >= 0.95 * len(paraphrases)
+
+
+def test_a_copy_needs_no_cosine_but_must_lie_within_one_text(spark):
+    docs = corpus.documents(spark, ["mi kaki", "tona su", "mi Kaki, tona!"]).coalesce(1)
+    items = corpus.table(spark, [(1, "kaki tona"), (2, "KAKI TONA"), (3, "su")], ITEMS)
+    found = flag_contamination(docs, index_benchmark(docs, items, thresholds=Thresholds(cosine=np.inf))).collect()
+    assert {row.doc_id: [leak.item_id for leak in row.leaks] for row in found} == {0: [], 1: [3], 2: [1, 2]}
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_a_large_benchmark_reaches_the_tasks_one_part_at_a_time(spark, monkeypatch, broadcast):
     monkeypatch.setattr("edgewise.runtime.fits_broadcast", lambda *_: broadcast)
