@@ -5,7 +5,8 @@
 3. Every passage of every document is embedded, and compared by cosine with the benchmark's passages. Short items are
    also compared with windows of about their own length, and verbatim copies are looked up whatever their cosine.
 4. A candidate is a leak if the words around it cover the item's rare words, and either follow the item's order (longest
-   common subsequence) or follow it loosely and give its answer.
+   common subsequence) or follow it loosely and give its answer. A part of an item is a leak too: most of one of its
+   passages in order, an unbroken run of ``RUN_WORDS`` words, or its whole question.
 
 The search runs where the documents are read, so it shuffles no text. The benchmark is cut into parts of a bounded size,
 and each part is fetched, fitted and sent to the tasks in a pass of its own.
@@ -16,7 +17,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import chain
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +37,9 @@ COMMON_TERMS = 2_048
 SPAN_WORDS = 2 * PASSAGE_WORDS
 # The words around a short item outweigh it in a passage. By stride, the lengths of the items that get narrower windows.
 NARROW_STRIDES = {2: range(1, 6), 4: range(6, 12), 8: range(12, PASSAGE_WORDS)}
+# This many words of an item in a row are no coincidence. Fewer suffice if they are its whole question.
 RUN_WORDS = 13
+QUESTION_WORDS = 8
 RUN_SLOTS = 2**22
 CLOSING_WORDS = 5
 COSINES_AT_ONCE = 2**20
@@ -44,12 +47,13 @@ SAMPLED_DOCS_PER_TASK = 250
 PARTS_PER_TASK = 16
 LEAK_BYTES = 128
 
+QUESTION_MARK = re.compile(r"^\s*(?:question|q)\s*:", re.IGNORECASE)
 ANSWER_MARK = re.compile(r"(?:\banswer\s*:|\bthe answer is\b|^A:)", re.IGNORECASE | re.MULTILINE)
 
 LEAK = "item_id long, overlap double, cosine double, answer_found boolean, start long, end long"
 _LEAK_FIELDS = [pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.int64(), pa.int64()]
-# A text, the words at which its window starts and ends, an item's passage, and their cosine.
-_Candidate = tuple[int, int, int, int, float]
+# A text, the words at which its window starts and ends, an item's passage, their cosine, and whether it is quoted.
+_Candidate = tuple[int, int, int, int, float, bool]
 
 
 class Leak(NamedTuple):
@@ -68,9 +72,9 @@ class Thresholds:
     """What makes a candidate, and what makes a candidate a leak."""
 
     cosine: float = 0.5
-    # The share of the item's term weight that must be present, in any order.
+    # The share of the term weight of the item, or of one of its passages, that must be present, in any order.
     coverage: float = 0.45
-    # The share of the item's words that must be present in order, without and with its answer.
+    # The share of its words that must be present in order, without and with the item's answer.
     overlap: float = 0.6
     overlap_with_answer: float = 0.3
 
@@ -101,6 +105,11 @@ def _answer_of(item: Row) -> str:
     return ending if question else " ".join(ending.split()[-CLOSING_WORDS:])
 
 
+def _question_of(item: Row) -> str:
+    """What comes before any mark such as ``Answer:``, without a label such as ``Question:``."""
+    return QUESTION_MARK.sub("", ANSWER_MARK.split(item.text)[0])
+
+
 def _run_hashes(words: Words, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of ``lengths``, with the hash of that many words from every word on, even across the end of a text."""
     hashes = words.hashes
@@ -110,20 +119,26 @@ def _run_hashes(words: Words, lengths: np.ndarray) -> Iterator[tuple[int, np.nda
         hashes = scramble(hashes[:-1]) + words.hashes[length:]
 
 
+def _runs_of(words: Words, shortest: int, longest: float) -> tuple[np.ndarray, ...]:
+    """Hash, length, text and position of all runs of ``RUN_WORDS`` in texts of such lengths. A shorter text is one."""
+    text = owners(words.offsets)
+    position, n_words = np.arange(len(text)) - words.offsets[text], np.diff(words.offsets)[text]
+    lengths, hashes = np.minimum(n_words, RUN_WORDS), np.zeros(len(text), np.uint64)
+    firsts = np.flatnonzero((position + lengths <= n_words) & (n_words >= shortest) & (n_words <= longest))
+    for length, runs in _run_hashes(words, np.unique(lengths[firsts])):
+        own = firsts[lengths[firsts] == length]
+        hashes[own] = runs[own]
+    return hashes[firsts], lengths[firsts], text[firsts], position[firsts]
+
+
 class _RunIndex:
-    """An exact lookup of each item's first ``RUN_WORDS`` words, or all of a shorter item."""
-
-    def __init__(self, words: Words):
-        item = owners(words.offsets)
-        position, n_words = np.arange(len(item)) - words.offsets[item], np.diff(words.offsets)[item]
-        lengths, hashes = np.minimum(n_words, RUN_WORDS), np.zeros(len(item), np.uint64)
-        firsts = np.flatnonzero(position == 0)
-        self._lengths = np.unique(lengths)
-        for length, runs in _run_hashes(words, self._lengths):
-            own = firsts[lengths[firsts] == length]
-            hashes[own] = runs[own]
-        firsts = firsts[np.argsort(hashes[firsts], kind="stable")]
-        self._hashes, self._item, self._position = hashes[firsts], item[firsts], position[firsts]
+    """An exact lookup of all runs of ``RUN_WORDS`` words in the items, and of shorter items and questions as wholes."""
+
+    def __init__(self, items: Words, questions: Words):
+        runs = zip(_runs_of(items, 1, math.inf), _runs_of(questions, QUESTION_WORDS, RUN_WORDS - 1))
+        hashes, lengths, item, position = map(np.concatenate, runs)
+        order, self._lengths = np.argsort(hashes, kind="stable"), np.unique(lengths)
+        self._hashes, self._item, self._position = hashes[order], item[order], position[order]
         self._taken = np.zeros(RUN_SLOTS, bool)
         self._taken[self._hashes & np.uint64(RUN_SLOTS - 1)] = True
 
@@ -155,14 +170,14 @@ class ItemSearch:
         n_words = np.diff(words.offsets)[self._item]
         narrow = {stride: np.flatnonzero(np.isin(n_words, lengths)) for stride, lengths in NARROW_STRIDES.items()}
         self._targets = {STRIDE: np.arange(len(n_words))} | {stride: own for stride, own in narrow.items() if len(own)}
-        self._runs = _RunIndex(words)
+        self._runs = _RunIndex(words, WordReader()(list(map(_question_of, items))))
 
     def leaks(self, words: Words) -> list[list[Leak]]:
         """For each text, its best match with each item that it leaks."""
         best: list[dict[int, Leak]] = [{} for _ in words.offsets[1:]]
         similar = (self._similar(words, stride, targets) for stride, targets in self._targets.items())
-        for text, start, end, target, cosine in chain(*similar, self._verbatim(words)):
-            item, leak = self._item[target], self._check(words, text, start, end, target, cosine)
+        for text, start, end, target, cosine, quoted in chain(*similar, self._verbatim(words)):
+            item, leak = self._item[target], self._check(words, text, start, end, target, cosine, quoted)
             if leak and (item not in best[text] or leak[1:] > best[text][item][1:]):
                 best[text][item] = leak
         return [list(found.values()) for found in best]
@@ -180,7 +195,7 @@ class ItemSearch:
             # Passages are cut at different words in the item and in the document, so only half is asked for here.
             kept = shared >= self._thresholds.coverage / 2 * self._weights[targets]
             text, start = windows.text[rows[kept]], windows.start[rows[kept]]
-            yield from zip(text, start, start + 2 * stride, targets[kept], cosines[close[kept]].tolist())
+            yield from zip(text, start, start + 2 * stride, targets[kept], cosines[close[kept]].tolist(), repeat(False))
 
     def _verbatim(self, words: Words) -> Iterator[_Candidate]:
         """The windows that a shared run of words lines up with an item's passage, however far apart their points."""
@@ -192,20 +207,29 @@ class ItemSearch:
                 end = min(begin + (length if length < RUN_WORDS else PASSAGE_WORDS), words.offsets[own + 1])
                 begin = max(begin, words.offsets[own])
                 point = self._space.embed_terms(latent.terms_of(words.hashes[begin:end]))
-                yield own, begin, end, target, float(point @ self._points[target])
+                yield own, begin, end, target, float(point @ self._points[target]), True
 
-    def _check(self, words: Words, text: int, start: int, end: int, target: int, cosine: float) -> Leak | None:
+    def _check(
+        self, words: Words, text: int, start: int, end: int, target: int, cosine: float, quoted: bool
+    ) -> Leak | None:
         item, limits = self._item[target], self._thresholds
         skipped = max(min(self._start[target] - STRIDE, len(self._words[item]) - SPAN_WORDS), 0)
         span = self._words[item][skipped : skipped + SPAN_WORDS]
         first = max(start - len(span), words.offsets[text])
         last = min(end + len(span), words.offsets[text + 1])
         nearby, weights = words.hashes[first:last], self._idf[latent.terms_of(span)]
-        if weights @ (span[:, None] == nearby).any(axis=1) < limits.coverage * weights.sum():
+        present = weights * (span[:, None] == nearby).any(axis=1)
+        passage = slice(self._start[target] - skipped, self._start[target] - skipped + PASSAGE_WORDS)
+        covered = present.sum() >= limits.coverage * weights.sum()
+        in_part = quoted or (
+            present[passage].sum() >= limits.coverage * weights[passage].sum()
+            and common_subsequence(span[passage].tolist(), nearby.tolist()) / len(span[passage]) >= limits.overlap
+        )
+        if not (covered or in_part):
             return None
         overlap, answer = common_subsequence(span.tolist(), nearby.tolist()) / len(span), self._answers[item]
         answered = _holds(words.hashes[first : min(last + len(answer), words.offsets[text + 1])], answer)
-        if overlap < (limits.overlap_with_answer if answered else limits.overlap):
+        if not in_part and overlap < (limits.overlap_with_answer if answered else limits.overlap):
             return None
         origin = words.origins[text]
         where = int(words.starts[first] - origin), int(words.ends[last - 1] - origin)

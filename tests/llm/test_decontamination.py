@@ -121,13 +121,30 @@ def test_answers_parts_of_long_items_and_shuffled_words(spark):
     items = [(1, " ".join([*question, "Answer:", *answer])), (2, " ".join(essay))]
     turned = question[20:] + question[:20]
     texts = [surround(rng, words) for words in (turned + answer, turned, essay[300:380], rng.sample(question, 40))]
+    short_runs = question[24:36] + question[12:24] + question[:12]
+    texts += [surround(rng, short_runs + answer), surround(rng, short_runs)]
     docs = corpus.documents(spark, texts + [corpus.prose(rng, 300) for _ in range(30)])
     found = corpus.by_id(flag_contamination(docs, index_benchmark(docs, corpus.table(spark, items, ITEMS))))
-    assert {k: row.item_id for k, row in found.items() if row.contaminated} == {0: 1, 2: 2}
+    assert {k: row.item_id for k, row in found.items() if row.contaminated} == {0: 1, 1: 1, 2: 2, 4: 1}
+    assert found[4].leaks[0].answer_found and not found[1].leaks[0].answer_found
     leak = found[0].leaks[0]
     assert leak.answer_found and leak.overlap < 0.6 and " ".join(question[:20]) in texts[0][leak.start : leak.end]
 
 
+def test_parts_of_items_without_their_answers(spark):
+    rng = random.Random(10)
+    items, question = [corpus.words(rng, 58) for _ in range(46)], corpus.words(rng, 9)
+    runs = [words[k : k + 13] for k, words in enumerate(items)]
+    passages = [["other" if k % 8 == 7 else word for k, word in enumerate(words[:32])] for words in items]
+    too_short = [["other", *words[:12], "other"] for words in runs]
+    docs = corpus.documents(spark, [surround(rng, words) for words in [*runs, *passages, question, *too_short]])
+    items.append(["Question:", *question, "Answer:", *corpus.words(rng, 45)])
+    benchmark = corpus.table(spark, [(k, " ".join(words)) for k, words in enumerate(items)], ITEMS)
+    found = flag_contamination(docs, index_benchmark(docs, benchmark)).where("contaminated").collect()
+    assert len(found) == 93
+    assert {row.doc_id: row.item_id for row in found} == dict(enumerate([*range(46), *range(47)]))
+
+
 def test_the_decomposition_matches_a_dense_one(spark):
     rng = random.Random(6)
     texts = [corpus.prose(rng, 30, name) for name in [*corpus.SYLLABLES] * 20]
