@@ -11,12 +11,14 @@ from dataclasses import dataclass, field
 import numpy as np
 
 LONGEST_TERM = 28
+# Of a shorter term, a disguise would leave a single letter.
+SHORTEST_DISGUISED = 3
 MOST_EDITS = 2
 NO_MATCH = -1
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms must be exact, since nearly every neighbour of theirs is another word."""
+    """Edits of any kind. Short terms get none, since nearly every neighbour of theirs is another word."""
     return 0 if len(term) < 5 else 1 if len(term) < 9 else MOST_EDITS
 
 
@@ -31,12 +33,20 @@ class _Node:
 
 
 class TermTrie:
-    """Terms of 1 to ``LONGEST_TERM`` characters, numbered in the given order."""
-
-    def __init__(self, terms: Sequence[str]):
-        self._root, self._edits = _Node(), [allowed_edits(term) for term in terms]
-        for number, (term, edits) in enumerate(zip(terms, self._edits)):
-            path = [self._root]
+    """Terms of 1 to ``LONGEST_TERM`` characters, numbered in the given order.
+
+    Given ``stand_ins``, the characters that can disguise a letter, a short term is allowed one edit too: a stand-in
+    for a letter or beside one, or a repeated letter. Such terms have a root and automata of their own.
+    """
+
+    def __init__(self, terms: Sequence[str], stand_ins: str = ""):
+        self._root, self._short_root, self._stand_ins = _Node(), _Node(), set(stand_ins)
+        self._edits = [allowed_edits(term) for term in terms]
+        for number, term in enumerate(terms):
+            path, edits = [self._root], self._edits[number]
+            if stand_ins and not edits and len(term) >= SHORTEST_DISGUISED and self._stand_ins.isdisjoint(term):
+                path, edits = [self._short_root], 1
+                self._edits[number] = edits
             for letter in term:
                 path.append(path[-1].children.setdefault(ord(letter), _Node()))
             path[-1].term = number
@@ -52,12 +62,16 @@ class TermTrie:
         """
         lengths = ends - starts
         terms, distances = np.full(len(starts), NO_MATCH), np.full(len(starts), MOST_EDITS + 1)
-        places = _LetterPlaces(codes, starts, lengths, self._root.longest)
+        places = _LetterPlaces(codes, starts, lengths, max(self._root.longest, self._short_root.longest))
         alive = np.flatnonzero((lengths >= self._root.shortest) & (lengths <= self._root.longest))
         before_any = [np.full(len(alive), (2 << spent) - 1, np.uint32) for spent in range(self._root.edits + 1)]
-        pending = [(self._root, alive, before_any)]
+        pending = [(self._root, alive, before_any, None)]
+        if self._short_root.children:
+            alive = np.flatnonzero(lengths <= self._short_root.longest)
+            stand_ins = sum(places.of(ord(character)) for character in self._stand_ins)
+            pending.append((self._short_root, alive, [np.ones(len(alive), np.uint32), stand_ins[alive] & 2], stand_ins))
         while pending:
-            node, alive, states = pending.pop()
+            node, alive, states, stand_ins = pending.pop()
             if node.term != NO_MATCH:
                 for spent in range(self._edits[node.term] + 1):
                     done = alive[(states[spent] >> lengths[alive]) & 1 == 1]
@@ -65,11 +79,15 @@ class TermTrie:
                     terms[done], distances[done] = node.term, spent
             own_lengths = lengths.take(alive)
             for letter, child in node.children.items():
-                after = _advance(states[: child.edits + 1], places.of(letter).take(alive))
+                matching = places.of(letter).take(alive)
+                if stand_ins is None:
+                    after = _advance(states[: child.edits + 1], matching)
+                else:
+                    after = _advance_disguised(states, matching, stand_ins.take(alive))
                 fitting = (own_lengths >= child.shortest) & (own_lengths <= child.longest)
                 going = np.flatnonzero(fitting & (after[-1] > 0))
                 if len(going):
-                    pending.append((child, alive.take(going), [state.take(going) for state in after]))
+                    pending.append((child, alive.take(going), [state.take(going) for state in after], stand_ins))
         return terms, distances
 
 
@@ -94,3 +112,10 @@ def _advance(states: list[np.ndarray], matching: np.ndarray) -> list[np.ndarray]
     for state, cheaper in zip(states[1:], states):
         after.append((state << 1) & matching | cheaper | (cheaper | after[-1]) << 1)
     return after
+
+
+def _advance_disguised(states: list[np.ndarray], matching: np.ndarray, stand_ins: np.ndarray) -> list[np.ndarray]:
+    """Like ``_advance``, but only a stand-in may replace the letter, and only that or the letter may be the extra."""
+    exact, disguised = (state << 1 for state in states)
+    matched = exact & matching
+    return [matched, matched | disguised & matching | exact & stand_ins | (matched << 1) & (matching | stand_ins)]

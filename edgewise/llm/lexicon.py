@@ -16,6 +16,7 @@ from edgewise.runtime import collect_at_most, materialize
 
 # Symbols that stand in for letters, as in "id!ot".
 DISGUISES = "*@$!"
+STAND_INS = DISGUISES + "0123456789"
 # Words are matched once per chunk, so large chunks save work.
 CHUNK_BYTES = 2**21
 N_FOLDS = 4
@@ -47,7 +48,7 @@ class Lexicon:
         self, weights: Mapping[str, float], harmless: Sequence[str] = (), misspelt: Mapping[str, float] | None = None
     ):
         self.terms = sorted(weights, key=lambda term: (-weights[term], term))
-        self._trie = TermTrie(self.terms)
+        self._trie = TermTrie(self.terms, STAND_INS)
         self._exact = np.array([weights[term] for term in self.terms])
         self._inexact = self._exact * [(misspelt or {}).get(term, MISSPELLING_PRIOR) for term in self.terms]
         self._harmless = WordReader(DISGUISES)(harmless).hashes
@@ -109,7 +110,7 @@ def _term_weights(counts: DataFrame) -> Column:
 
 
 def _nearest_term(terms: list[str]) -> Column:
-    trie, names, read = TermTrie(terms), pa.array([None, *terms], pa.string()), WordReader(DISGUISES)
+    trie, names, read = TermTrie(terms, STAND_INS), pa.array([None, *terms], pa.string()), WordReader(DISGUISES)
 
     def compute(spellings: list[str]) -> pa.Array:
         words = read(spellings)

@@ -36,6 +36,23 @@ def test_the_automata_find_the_nearest_term(terms, spellings):
         assert tuple(found[::-1]) == min(near) if near else found[0] == NO_MATCH
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("abé", min_size=1, max_size=6), max_size=8, unique=True))
+def test_short_terms_allow_a_disguise_and_no_other_edit(terms):
+    def edited(term, extras):
+        return {term[:k] + extra + term[k + cut :] for k in range(len(term) + 1) for extra in extras for cut in (0, 1)}
+
+    def matches(term, spelling):
+        disguises = edited(term, "1") | {term[: k + 1] + term[k:] for k in range(len(term))}
+        return edit_distance(term, spelling) <= allowed_edits(term) or (len(term) >= 3 and spelling in disguises)
+
+    spellings = sorted({spelling for term in terms for spelling in edited(term, ["", "a", "1", "11"]) if spelling})
+    words = WordReader()(spellings)
+    for spelling, *found in zip(spellings, *TermTrie(terms, "1").nearest(words.folded, words.starts, words.ends)):
+        near = [(edit_distance(term, spelling), k) for k, term in enumerate(terms) if matches(term, spelling)]
+        assert tuple(found[::-1]) == min(near) if near else found[0] == NO_MATCH
+
+
 def verdicts(docs, model):
     return docs.select("doc_id", model.predict("text").alias("verdict")).select("doc_id", "verdict.*")
 
@@ -59,6 +76,16 @@ def test_context_and_spelling_with_a_given_lexicon_and_no_labels(spark):
     assert (found[5].n_terms, found[5].n_abusive) == (1, 0)
 
 
+def test_disguises_of_a_short_term_unless_learned_to_be_harmless(spark):
+    # The insult and its corrupted spellings are made up for the test.
+    expected = {"zorf": 1, "z*rf": 1, "z0rf": 1, "zorff": 1, "zo*rf": 1, "zoorf": 0, "zarf": 0, "orf": 0, "zorfa": 0}
+    training = corpus.documents(spark, ["a fine zoorf", *(f"{syllable} zorf" for syllable in corpus.SYLLABLES["ka"])])
+    labels = corpus.table(spark, list(enumerate([0] + [1] * 10)), LABELS)
+    model = fit_toxicity_model(training, labels, seed_terms=["zorf"])
+    found = corpus.by_id(verdicts(corpus.documents(spark, [f"you {word}" for word in expected]), model))
+    assert {word: found[k].predicted for k, word in enumerate(expected)} == expected
+
+
 def make_text(rng, toxic):
     words = corpus.words(rng, rng.randint(20, 150)) + ["blorb"] + (rng.choices(INSULTS, k=3) if toxic else [])
     return " ".join(rng.sample(words, len(words)))
