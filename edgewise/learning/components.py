@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 
 from edgewise.errors import StudyFailedError
 from edgewise.functions.arrays import to_arrow, to_numpy
+from edgewise.functions.gram import RANK_TOLERANCE
+from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
+from edgewise.learning.bands import Bands, TiledMatrix
 from edgewise.learning.features import feature_arrays, feature_positions, sum_over_rows
 from edgewise.operators.regression import TestedEdges
-from edgewise.runtime import constant_table
+from edgewise.runtime import as_lookup, constant_table
 
 # Up to this many edges the covariance matrix is formed; beyond, only its products with vectors.
 MAX_COVARIANCE_EDGES = 1_000
 # More vectors per pass mean fewer passes, but they all go to every task.
 MAX_BLOCK = 32
+# A larger block stays on the cluster in bands of edges. It is stored after every pass, so it gets fewer vectors.
 MAX_BLOCK_CELLS = 8_000_000
+BANDED_BLOCK = 16
 MAX_PASSES = 1_000
 
 _LOADINGS = "component int, roi_i int, roi_j int, loading double, eigenvalue double, variance_share double"
@@ -34,63 +39,116 @@ class Components:
 
 
 def _times_scatter(centred: DataFrame, vectors: np.ndarray) -> np.ndarray:
-    """``V X'X`` for the rows ``V``, in as many passes as it takes to send at most ``MAX_BLOCK_CELLS`` at a time."""
+    """``V X'X`` for the rows ``V``."""
+    return sum_over_rows(centred, lambda rows: vectors @ rows.T @ rows, *vectors.shape) if len(vectors) else vectors
 
-    def one_pass(some: np.ndarray) -> np.ndarray:
-        return sum_over_rows(centred, lambda rows: some @ rows.T @ rows, *some.shape)
 
-    step = max(MAX_BLOCK_CELLS // max(vectors.shape[1], 1), 1)
-    return np.vstack([vectors[:0], *(one_pass(vectors[at : at + step]) for at in range(0, len(vectors), step))])
+def _best_mixtures(scatter: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Given the scatter within a basis, its leading values, and the mixtures for their axes and the previous ones."""
+    values, mixtures = np.linalg.eigh(scatter)
+    values, best = values[::-1][:block], mixtures[:, ::-1][:, :block]
+    return values, np.linalg.qr(np.hstack([best, np.eye(len(scatter), block)])).Q.T
 
 
-def _leading_axes(centred: DataFrame, n_edges: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _converged(values: np.ndarray, residual_norms: np.ndarray, k: int) -> bool:
+    return (residual_norms[:k] <= 1e-9 * values[:k] + 1e-12 * values[0]).all()
+
+
+def _leading_axes(centred: DataFrame, n_edges: int, k: int, block: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``k`` components' sums of squares, and their unit vectors as rows.
 
     A block of axes is improved within the span of itself, its predecessor and its residuals (Knyazev,
     2001). Each pass serves the whole block, and a block of all the edges is exact after one.
     """
-    affordable = min(MAX_BLOCK, MAX_BLOCK_CELLS // n_edges)
-    block = n_edges if n_edges <= MAX_COVARIANCE_EDGES else max(k + 1, affordable)
     basis = images = np.zeros((0, n_edges))
     directions = np.random.default_rng(0).standard_normal((block, n_edges))
     for _ in range(MAX_PASSES):
         fresh = np.linalg.qr(np.vstack([basis, directions]).T).Q.T[len(basis) :]
         basis, images = np.vstack([basis, fresh]), np.vstack([images, _times_scatter(centred, fresh)])
-        values, mixtures = np.linalg.eigh(images @ basis.T)
-        values, best = values[::-1][:block], mixtures[:, ::-1][:, :block]
-        kept = np.linalg.qr(np.hstack([best, np.eye(len(basis), block)])).Q.T
+        values, kept = _best_mixtures(images @ basis.T, block)
         basis, images = kept @ basis, kept @ images
         directions = images[:block] - values[:, None] * basis[:block]
-        if (np.linalg.norm(directions[:k], axis=1) <= 1e-9 * values[:k] + 1e-12 * values[0]).all():
+        if _converged(values, np.linalg.norm(directions, axis=1), k):
             return values[:k], basis[:k]
     raise StudyFailedError(f"the principal components did not converge in {MAX_PASSES} passes")
 
 
-def principal_components(tested: TestedEdges, n_components: int = 5) -> Components:
-    """The leading components of the edges' covariance, each signed so that its largest loading is positive."""
-    spark = tested.spark
-    if tested.n_edges == 0:
-        return Components(constant_table(spark, [], _LOADINGS), constant_table(spark, [], _SCORES))
-    total_squares = tested.fits.selectExpr("sum(m2)").first()[0]
-    centred = feature_arrays(tested, tested.strips("value - edge.mean", mean="mean"))
-    squares, axes = _leading_axes(centred, tested.n_edges, min(n_components, tested.n_edges))
-    shares = squares / total_squares
-    shares, axes = shares[shares > 1e-12], axes[shares > 1e-12]
+def _leading_bands(matrix: TiledMatrix, k: int, block: int) -> tuple[np.ndarray, Bands]:
+    """``_leading_axes`` with the basis and its images in one table, of which only Gram matrices are fetched.
+
+    ``basis``, ``images`` and ``directions`` are small matrices here: the weights that mix them from that table.
+    """
+    extended = fresh = matrix.random_vectors(block)
+    for _ in range(MAX_PASSES):
+        vectors = extended.stored_with(matrix.times_scatter(fresh))
+        gram, (basis, images) = vectors.gram(), np.split(np.eye(vectors.height), 2)
+        whitener = np.linalg.inv(np.linalg.cholesky(basis @ gram @ basis.T))
+        values, kept = _best_mixtures(whitener @ images @ gram @ basis.T @ whitener.T, block)
+        basis, images = kept @ whitener @ basis, kept @ whitener @ images
+        # Residuals get a Gram matrix of their own, because they would be lost in the rounding of the first.
+        vectors = vectors.mixed(np.vstack([basis, images, images[:block] - values[:, None] * basis[:block]]))
+        gram, (basis, images, directions) = vectors.gram(), np.split(np.eye(vectors.height), [len(kept), -block])
+        norms = np.sqrt(gram.diagonal()[-block:])
+        if _converged(values, norms, k):
+            return values[:k], vectors.mixed(basis[:block])
+        directions = directions[norms > 0] / norms[norms > 0, None]
+        directions -= directions @ gram @ basis.T @ basis
+        squares, mixtures = np.linalg.eigh(directions @ gram @ directions.T)
+        independent = squares > RANK_TOLERANCE
+        directions = (mixtures[:, independent] / np.sqrt(squares[independent])).T @ directions
+        if len(directions) == 0:
+            break
+        extended, fresh = vectors.mixed(np.vstack([basis, directions, images])), vectors.mixed(directions)
+    raise StudyFailedError(f"the principal components did not converge in {MAX_PASSES} passes")
+
+
+def _in_memory(centred: DataFrame, n_edges: int, k: int, block: int) -> tuple[np.ndarray, DataFrame, DataFrame]:
+    """The sums of squares, and each signed ``vector``'s ``value`` by ``position`` and by ``subject_id``."""
+    squares, axes = _leading_axes(centred, n_edges, k, block)
     for axis in axes:
         axis *= np.sign(axis[np.abs(axis).round(12).argmax()])
 
     def project(features: pa.Array) -> pa.Array:
         return to_arrow(to_numpy(features) @ axes.T)
 
-    component, position = np.indices(axes.shape, dtype=np.int32).reshape(2, -1)
-    statistics = {
-        "loading": axes.ravel(),
-        "eigenvalue": shares[component] * total_squares / (tested.design.n_rows - 1),
-        "variance_share": shares[component],
-    }
-    loadings = spark.createDataFrame(pa.table({"position": position, "component": component + 1, **statistics}))
-    scores = centred.select("subject_id", F.posexplode(F.arrow_udf(project, "array<double>")("features")))
+    vector, position = np.indices(axes.shape, dtype=np.int32).reshape(2, -1)
+    cells = pa.table({"vector": vector, "position": position, "value": axes.ravel()})
+    scores = F.posexplode(F.arrow_udf(project, "array<double>")("features")).alias("vector", "value")
+    return squares, centred.sparkSession.createDataFrame(cells), centred.select("subject_id", scores)
+
+
+def _in_bands(centred: DataFrame, n_subjects: int, n_edges: int, k: int) -> tuple[np.ndarray, DataFrame, DataFrame]:
+    """The same as ``_in_memory``, without fetching anything that grows with the edges."""
+    matrix = TiledMatrix.cut(centred, n_subjects, n_edges)
+    squares, axes = _leading_bands(matrix, k, min(max(k + 1, BANDED_BLOCK), n_edges))
+    largest = named(sign="sign(min_by(value, struct(-round(abs(value), 12), position)))")
+    signs = [row.sign for row in sorted(axes.cells().groupBy("vector").agg(*largest).collect())]
+    axes = axes.mixed(np.diag(signs)[:k])
+    return squares, axes.cells(), matrix.scores(axes)
+
+
+def principal_components(tested: TestedEdges, n_components: int = 5) -> Components:
+    """The leading components of the edges' covariance, each signed so that its largest loading is positive."""
+    spark, n_edges, n_subjects = tested.spark, tested.n_edges, tested.design.n_rows
+    if n_edges == 0:
+        return Components(constant_table(spark, [], _LOADINGS), constant_table(spark, [], _SCORES))
+    total_squares = tested.fits.selectExpr("sum(m2)").first()[0]
+    centred = feature_arrays(tested, tested.strips("value - edge.mean", mean="mean"))
+    k = min(n_components, n_edges)
+    block = n_edges if n_edges <= MAX_COVARIANCE_EDGES else max(k + 1, MAX_BLOCK)
+    if block * n_edges <= MAX_BLOCK_CELLS:
+        squares, cells, scores = _in_memory(centred, n_edges, k, block)
+    else:
+        squares, cells, scores = _in_bands(centred, n_subjects, n_edges, k)
+    varying = F.col("vector") < int((squares / total_squares > 1e-12).sum())
+    component, own_squares = (F.col("vector") + 1).alias("component"), F.lit(squares.tolist())[F.col("vector")]
+    statistics = (
+        F.col("value").alias("loading"),
+        (own_squares / (n_subjects - 1)).alias("eigenvalue"),
+        (own_squares / total_squares).alias("variance_share"),
+    )
+    positions = as_lookup(feature_positions(tested), 32 * n_edges)
     return Components(
-        loadings.join(feature_positions(tested), "position").select("component", *EDGE, *statistics),
-        scores.selectExpr("subject_id", "pos + 1 AS component", "col AS score"),
+        cells.where(varying).join(positions, "position").select(component, *EDGE, *statistics),
+        scores.where(varying).select("subject_id", component, F.col("value").alias("score")),
     )
