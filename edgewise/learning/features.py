@@ -4,16 +4,18 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from edgewise.errors import TooLargeError
 from edgewise.functions.arrays import to_numpy
-from edgewise.functions.sql import named
+from edgewise.functions.sql import literal, named
 from edgewise.functions.triangle import EDGE
 from edgewise.operators.ranking import with_positions
 from edgewise.operators.regression import TestedEdges
-from edgewise.runtime import materialize
+from edgewise.runtime import attach, materialize
 from edgewise.totals import sum_over_tasks
 
 N_FOLDS = 5
@@ -24,6 +26,8 @@ MAX_MODEL_WEIGHTS = 20_000_000
 _CELLS_PER_PARTITION = 1_000_000
 _ROWS_PER_PARTITION = 100
 
+LinearModel = LinearRegressionModel | LogisticRegressionModel
+
 
 def feature_arrays(tested: TestedEdges, strips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``subject_id``, ``keep`` and each subject's ``strips`` as one array ``features``, stored for many passes."""
@@ -50,6 +54,18 @@ def as_ml_vectors(arrays: DataFrame) -> DataFrame:
     return arrays.withColumn("features", array_to_vector("features"))
 
 
+def apply_model(model: LinearModel, arrays: DataFrame) -> DataFrame:
+    """Replace the array ``features`` by the model's ``prediction``, which for a classifier is a probability.
+
+    Only the coefficients go to the tasks. A freshly trained model refers to its session, which cannot be sent.
+    """
+    weights = arrays.sparkSession.createDataFrame(pa.table({"_weights": [model.coefficients.toArray()]}))
+    products = "zip_with(features, _weights, (feature, weight) -> feature * weight)"
+    score = f"aggregate({products}, {literal(model.intercept)}, (total, product) -> total + product)"
+    prediction = f"1 / (1 + exp(-{score}))" if isinstance(model, LogisticRegressionModel) else score
+    return attach(arrays, weights).selectExpr("* EXCEPT (features, _weights)", f"{prediction} AS prediction")
+
+
 def feature_positions(tested: TestedEdges) -> DataFrame:
     """Which edge each ``position`` of the feature vectors holds."""
     return with_positions(tested.fits.select(*EDGE), [], EDGE).select("position", *EDGE)

@@ -11,13 +11,11 @@ from functools import partial, reduce
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from edgewise.functions.sql import named, over_earlier
-from edgewise.learning.features import FOLD, N_FOLDS, as_ml_vectors, feature_arrays
+from edgewise.learning.features import FOLD, N_FOLDS, apply_model, as_ml_vectors, feature_arrays
 from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import concurrently, materialize
 
@@ -43,7 +41,7 @@ class CrossValidation:
 
 
 def _predict_held_out(
-    tested: TestedEdges, label: str, learn_from: str, train: Trainer, prediction: Column
+    tested: TestedEdges, label: str, learn_from: str, train: Trainer
 ) -> tuple[DataFrame, Model | None]:
     """``subject_id, fold, is_case, label, predicted``, and the model of all folds together."""
     if tested.n_edges:
@@ -53,8 +51,8 @@ def _predict_held_out(
         strips = tested.design.rows.selectExpr("*", "0 AS roi_i", "0 AS first_j", "array(0d) AS means")
     keys = ["subject_id", "fold", "is_case", "label"]
     labelled = strips.select("*", *named(fold=FOLD, label=label))
-    subjects = as_ml_vectors(feature_arrays(tested, labelled, keep=keys[1:]))
-    examples = subjects.where(learn_from)
+    subjects = feature_arrays(tested, labelled, keep=keys[1:])
+    examples = as_ml_vectors(subjects.where(learn_from))
 
     # No subject is in the fold after the last, so leaving that one out trains on everyone.
     left_out = range(N_FOLDS + 1)
@@ -69,7 +67,7 @@ def _predict_held_out(
         rows = subjects.where(f"fold = {fold}")
         if fold_model is None:
             return rows.selectExpr(*keys, "double(NULL) AS predicted")
-        return fold_model.transform(rows).select(*keys, prediction.alias("predicted"))
+        return apply_model(fold_model, rows).selectExpr(*keys, "prediction AS predicted")
 
     return materialize(reduce(DataFrame.union, map(held_out, range(N_FOLDS), fold_models))), model
 
@@ -108,7 +106,7 @@ def classify_diagnosis(tested: TestedEdges) -> CrossValidation:
         learner = LogisticRegression(regParam=penalty, fitIntercept=tested.n_edges > 0, maxIter=MAX_STEPS, tol=1e-4)
         return learner.fit(examples)
 
-    scored, model = _predict_held_out(tested, "double(is_case)", "true", train, vector_to_array("probability")[1])
+    scored, model = _predict_held_out(tested, "double(is_case)", "true", train)
     predictions = scored.selectExpr("subject_id", "fold", "is_case", "predicted AS probability")
     return CrossValidation(predictions, _classification_performance(predictions), model)
 
@@ -123,7 +121,7 @@ def predict_age(tested: TestedEdges) -> CrossValidation:
         # Spark ML averages the loss over subjects and divides the penalty by the label's spread.
         return LinearRegression(regParam=penalty * age_sd / n_controls, maxIter=MAX_STEPS).fit(controls)
 
-    scored, model = _predict_held_out(tested, "double(age)", "NOT is_case", train, F.col("prediction"))
+    scored, model = _predict_held_out(tested, "double(age)", "NOT is_case", train)
     predictions = scored.selectExpr(
         "subject_id", "fold", "is_case", "label AS age", "predicted AS predicted_age", "predicted - label AS age_gap"
     )

@@ -3,14 +3,13 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Model
 from pyspark.ml.util import MLReadable
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.filesystem import Folder
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
-from edgewise.learning.features import as_ml_vectors
+from edgewise.learning.features import LinearModel, apply_model
 from edgewise.runtime import as_lookup, concurrently
 from edgewise.sinks.tables import write_table
 
@@ -19,7 +18,7 @@ from edgewise.sinks.tables import write_table
 class EdgeModel:
     """A ``model``, and the edge at each ``position`` of its ``features``."""
 
-    model: Model
+    model: LinearModel
     features: DataFrame
 
     def save(self, folder: str) -> None:
@@ -33,7 +32,7 @@ class EdgeModel:
         return cls(kind.load(f"{folder}/model"), spark.read.parquet(f"{folder}/features"))
 
     def predict(self, values: DataFrame) -> DataFrame:
-        """The model's output columns for each subject in ``values`` who has all of its edges."""
+        """The model's ``prediction`` for each subject in ``values`` who has all of its edges."""
         n_features = self.features.count()
         arrays = (
             values.where("value IS NOT NULL")
@@ -42,4 +41,4 @@ class EdgeModel:
             .agg(*named(features="sort_array(collect_list(struct(position, value))).value"))
             .where(f"size(features) = {n_features}")
         )
-        return self.model.transform(as_ml_vectors(arrays)).drop("features")
+        return apply_model(self.model, arrays)
