@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.runtime import fits_broadcast
+
 HOT_KEYS = 1_000
 
 
@@ -30,6 +32,13 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str)
     return joined.select(*rows.columns, *(F.coalesce("_hot", "_rest")[name].alias(name) for name in values))
 
 
+def look_up_measured(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, n_bytes: int) -> DataFrame:
+    """``look_up``, which takes no shuffle at all if the ``n_bytes`` of ``table`` fit a broadcast."""
+    if fits_broadcast(rows.sparkSession, n_bytes):
+        return rows.join(F.broadcast(table.drop(weight)), list(keys), "left")
+    return look_up(rows, table, keys, weight)
+
+
 def pair_blocks(queries: DataFrame, n_query_blocks: int, rows: DataFrame, n_row_blocks: int) -> DataFrame:
     """Put every packed block of ``queries`` beside every packed block of ``rows``, spread over the tasks.
 
