@@ -1,14 +1,18 @@
 """Each operator applied, with its production settings, to a whole table in ``data_dir``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+(item_id, text), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id,
+turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.llm.chat import format_conversations
 from edgewise.llm.decontamination import flag_contamination, index_benchmark
+from edgewise.llm.divergence import audit_sources
 from edgewise.llm.language import fit_language_model
+from edgewise.llm.lexical_search import search_documents
 from edgewise.llm.licences import scan_licences
 from edgewise.llm.main_text import extract_main_text
 from edgewise.llm.quality import score_quality
@@ -111,3 +115,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = ["n_chars", F.size(F.split("text", "\n")), F.length(title), capitals * percent, symbols * percent]
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     return score_quality(docs, labels, ["source", "lang"], numbers).withColumn("held_out", held_out)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Find the ``k`` documents that best match each benchmark item by BM25, as the ones to review for leaks."""
+    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id AS id", "text")
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS id", "text")
+    return search_documents(docs, items, k).withColumnsRenamed({"query_id": "item_id", "id": "doc_id"})
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far apart the sources of each language are in their words, and name each one's telltale terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for training, with a loss mask over what the assistant says."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))

@@ -4,12 +4,13 @@ import duckdb
 import pytest
 
 from edgewise.llm import jobs, jobs_sql
+from edgewise.llm.chat import digest_conversations
 
 
 @pytest.fixture(scope="module")
 def sql(sample_dir):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages", "embeddings"):
+        for name in ("documents", "benchmark", "pages", "embeddings", "conversations"):
             connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         yield lambda query: sorted(connection.sql(query).fetchall())
 
@@ -32,3 +33,15 @@ def test_url_verdicts(spark, sample_dir, sql):
 def test_benchmark_leaks(spark, sample_dir, sql):
     leaks = jobs.benchmark_leaks(spark, sample_dir).selectExpr("doc_id", "explode(leaks.item_id)")
     assert rows_of(leaks) == sql(jobs_sql.VERBATIM_LEAKS)
+
+
+def test_ranked_documents(spark, sample_dir, sql):
+    assert rows_of(jobs.ranked_documents(spark, sample_dir)) == sql(jobs_sql.BEST_MATCHING_DOCUMENTS)
+
+
+def test_source_divergence(spark, sample_dir, sql):
+    assert rows_of(jobs.source_divergence(spark, sample_dir)) == sql(jobs_sql.SOURCE_DISTANCES_AND_TERMS)
+
+
+def test_chat_texts(spark, sample_dir, sql):
+    assert rows_of(digest_conversations(jobs.chat_texts(spark, sample_dir))) == sql(jobs_sql.CONVERSATION_DIGESTS)
