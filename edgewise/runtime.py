@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from edgewise.bloom import might_match
 from edgewise.errors import EdgewiseError, TooLargeError
 from edgewise.functions.sql import literal_rows
 
@@ -93,10 +94,21 @@ def as_lookup(rows: DataFrame, n_bytes: int) -> DataFrame:
     return rows.hint("broadcast" if fits_broadcast(rows.sparkSession, n_bytes) else "shuffle_hash")
 
 
+def mark_wanted(rows: DataFrame, keys: DataFrame, n_bytes: int, name: str = "_wanted") -> DataFrame:
+    """Flag the rows that a later join with ``keys`` would keep, without shuffling them.
+
+    If the ``n_bytes`` of the keys are too many to broadcast, a Bloom filter also flags a few others.
+    """
+    if not fits_broadcast(rows.sparkSession, n_bytes):
+        return might_match(rows, keys, name)
+    marks = keys.distinct().selectExpr("*", f"true AS {name}")
+    return rows.join(marks.hint("broadcast"), keys.columns, "left").fillna(False, [name])
+
+
 def prefilter(rows: DataFrame, keys: DataFrame, n_bytes: int) -> DataFrame:
-    """Drop early the rows that a later join with ``keys`` would drop, if that takes no shuffle of its own."""
+    """Drop early, and without a shuffle, all or nearly all of the rows that a later join with ``keys`` would drop."""
     if not fits_broadcast(rows.sparkSession, n_bytes):
-        return rows
+        return might_match(rows, keys, "_passes").where("_passes").drop("_passes")
     return rows.join(keys.hint("broadcast"), keys.columns, "semi")
 
 
