@@ -15,3 +15,11 @@ class TooLargeError(EdgewiseError):
 
 class StudyFailedError(EdgewiseError):
     """The data cannot support the requested study."""
+
+
+class NotConvergedError(EdgewiseError):
+    """An iteration that has to be exact did not get there."""
+
+
+class IncompleteOutputError(EdgewiseError):
+    """A job stopped before it had finished writing, so what is there must not be read."""

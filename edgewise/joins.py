@@ -39,6 +39,19 @@ def look_up_measured(rows: DataFrame, table: DataFrame, keys: Sequence[str], wei
     return look_up(rows, table, keys, weight)
 
 
+def join_salted(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Join on ``key``, with the ``rows`` of the ``hot`` keys dealt over all tasks and their partners copied to each.
+
+    ``hot`` lists at most ``HOT_KEYS`` values of ``key``. Unlike in ``look_up``, a key may have many partners.
+    """
+    n_tasks, marks = task_count(rows), F.broadcast(hot.selectExpr(key, "true AS _hot"))
+    share = F.when(F.col("_hot"), F.pmod(F.hash(*rows.columns), F.lit(n_tasks))).otherwise(0)
+    shares = F.expr(f"explode(sequence(0, IF(_hot, {n_tasks - 1}, 0)))")
+    dealt = rows.join(marks, key, "left").withColumn("_share", share).drop("_hot")
+    copied = table.join(marks, key, "left").withColumn("_share", shares).drop("_hot")
+    return dealt.join(copied, [key, "_share"]).drop("_share")
+
+
 def pair_blocks(queries: DataFrame, n_query_blocks: int, rows: DataFrame, n_row_blocks: int) -> DataFrame:
     """Put every packed block of ``queries`` beside every packed block of ``rows``, spread over the tasks.
 

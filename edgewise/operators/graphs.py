@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from edgewise.errors import TooLargeError
 from edgewise.functions.arrays import to_numpy, to_struct
+from edgewise.functions.sparse import smallest_reachable
 from edgewise.functions.sql import named, over
 from edgewise.operators.squares import both_directions
 from edgewise.runtime import collect_at_most
@@ -79,14 +80,7 @@ def weight_matrix(regions: np.ndarray, roi_i: np.ndarray, roi_j: np.ndarray, wei
 
 
 def _smallest_reachable(roi_i: np.ndarray, roi_j: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    regions, ends = np.unique(np.concatenate([roi_i, roi_j]), return_inverse=True)
-    left, right = ends.reshape(2, -1)
-    root = np.arange(len(regions))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root[root] != root).any():
-            root = root[root]
-    return regions, regions[root]
+    return smallest_reachable(roi_i, roi_j)
 
 
 def connected_components(edges: DataFrame, by: Sequence[str], largest_graph: int) -> DataFrame:

@@ -81,7 +81,9 @@ def _statistics(rows: DataFrame, width: int) -> DataFrame:
 
     ``projections`` are the edge's coordinates on the orthonormalized terms. ``effect`` is the last
     coefficient wherever it exists, and ``betas`` only where a degree of freedom remains too.
+    A column ``absorbed_m2`` holds what factors without terms of their own explain of the edge.
     """
+    to_explain = "m2 - absorbed_m2" if "absorbed_m2" in rows.columns else "m2"
     projection = add_up([f"line[{k}] * xy_{k}" for k in range(width)])
     projected = rows.fillna(0, ["n", "n_subjects", "n_controls", "rank"]).select(
         "*",
@@ -100,7 +102,7 @@ def _statistics(rows: DataFrame, width: int) -> DataFrame:
     return projected.select(
         "*",
         *named(
-            _unexplained=f"m2 - {sum_of_squares(f'slice(projections, 2, {width})')}",
+            _unexplained=f"{to_explain} - {sum_of_squares(f'slice(projections, 2, {width})')}",
             sse=f"IF(constant OR df = 0 OR _unexplained <= {_NOISE}, 0d, _unexplained)",
             effect=f"CASE WHEN complete THEN IF(constant, 0d, {along_last}) * unit_error END",
             betas="CASE WHEN df > 0 THEN effect END",
