@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgewise.functions.numeric import dot
 from edgewise.functions.sql import named
@@ -13,7 +14,7 @@ from edgewise.operators.design import Covariate, Design, all_present, encode
 from edgewise.operators.least_squares import COEFFICIENTS, fit_edges
 from edgewise.operators.measurements import filled_edges, keep_measured, mean_strips, unpack_means
 from edgewise.operators.moments import Moments, sum_moments
-from edgewise.runtime import as_lookup, fits_broadcast, gather_small_groups, materialize
+from edgewise.runtime import as_lookup, gather_small_groups, mark_wanted, materialize
 
 
 def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str) -> Design:
@@ -34,18 +35,22 @@ def observe(design: Design, values: DataFrame) -> DataFrame:
     return unpack_means(gather_small_groups(rows, STRIP, design.n_rows)) if "means" in values.columns else rows
 
 
+def sample_strips(sample: DataFrame, measurements: DataFrame) -> DataFrame:
+    """The stored averages that a model of ``sample`` needs. Measurements that are such strips already stay as they are.
+
+    Other people only matter for which edges exist, so they are averaged as one, without id.
+    """
+    if "means" in measurements.columns:
+        return measurements
+    marked = mark_wanted(measurements, sample.select("subject_id"), 24 * sample.count())
+    return materialize(mean_strips(marked.withColumn("subject_id", F.expr("IF(_wanted, subject_id, NULL)"))))
+
+
 def _design_and_strips(
     subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], keep: dict[str, str]
 ) -> tuple[Design, DataFrame]:
-    """The sample's design and its stored averages, from one scan of the measurements.
-
-    Other people only matter for which edges exist. Where that takes no shuffle, they are averaged as one, without id.
-    """
-    members = subjects.where(all_present(terms)).selectExpr("subject_id", "subject_id AS _member")
-    if fits_broadcast(subjects.sparkSession, 24 * members.count()):
-        marked = measurements.join(members.hint("broadcast"), "subject_id", "left")
-        measurements = marked.drop("subject_id").withColumnRenamed("_member", "subject_id")
-    strips = materialize(mean_strips(measurements))
+    """The sample's design and its stored averages, from one scan of the measurements."""
+    strips = sample_strips(subjects.where(all_present(terms)), measurements)
     return design_for(subjects, strips, terms, **keep), strips
 
 
@@ -66,7 +71,11 @@ class Regression:
         cls, subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str
     ) -> "Regression":
         """Select the sample and average its runs."""
-        design, strips = _design_and_strips(subjects, measurements, terms, keep)
+        return cls.of_strips(*_design_and_strips(subjects, measurements, terms, keep))
+
+    @classmethod
+    def of_strips(cls, design: Design, strips: DataFrame) -> "Regression":
+        """Report on every edge that occurs in the stored ``strips``."""
         return cls(design, strips, filled_edges(strips))
 
     def observations(self) -> DataFrame:
