@@ -15,6 +15,11 @@ def utc_week(timestamp: str) -> str:
     return f"trunc({_utc_date(timestamp)}, 'WEEK')"
 
 
+def utc_hour(timestamp: str) -> str:
+    """The instant's hour of the day, from 0 to 23."""
+    return f"int(pmod(unix_seconds({timestamp}), 86400) DIV 3600)"
+
+
 def hours_between(start: str, end: str) -> str:
     """Elapsed hours with their fraction, negative if ``end`` comes first."""
     return f"((unix_micros({end}) - unix_micros({start})) / 3600e6)"

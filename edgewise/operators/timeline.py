@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from edgewise.functions.dates import utc_month
+from edgewise.functions.dates import utc_hour, utc_month, utc_week
 from edgewise.functions.distributions import t_two_sided
 from edgewise.functions.sql import literal, named, over_earlier
 from edgewise.functions.triangle import EDGE
@@ -11,6 +11,18 @@ from edgewise.operators.measurements import RAW
 DAYS_PER_YEAR = 365.25
 
 
+def with_scan_times(subjects: DataFrame, measurements: DataFrame) -> DataFrame:
+    """The subjects who have a site and a dated scan, with their first one's ``scan_week`` and ``scan_hour`` in UTC.
+
+    Those who were first scanned at one site in one week form a ``scan_batch``.
+    """
+    firsts = measurements.groupBy("subject_id").agg(*named(_first_scan="min(scanned_at)"))
+    times = {"scan_week": utc_week("_first_scan"), "scan_hour": utc_hour("_first_scan")}
+    times["scan_batch"] = "concat(scan_week, ' ', site)"
+    dated = subjects.drop(*times).join(firsts, "subject_id").where("site IS NOT NULL AND _first_scan IS NOT NULL")
+    return dated.select("*", *named(**times)).drop("_first_scan")
+
+
 def yearly_slopes(measurements: DataFrame, min_days: float) -> DataFrame:
     """Each subject's least squares change per year on each edge that they have over at least ``min_days``."""
     dated = measurements.select("subject_id", *EDGE, *named(level=RAW, day="unix_seconds(scanned_at) / 86400"))

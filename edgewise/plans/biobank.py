@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.triangle import EDGE
+from edgewise.incremental.subject_strips import stored_strips
+from edgewise.operators.contrasts import Contrast
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.groups import Comparison
 from edgewise.operators.regression import Regression, TestedEdges
@@ -15,24 +17,35 @@ from edgewise.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Biobank:
-    """One row per person in ``subjects``, and one per run and edge in ``measurements``."""
+    """One row per person in ``subjects``, one per run and edge in ``measurements``, and any stored ``averages``."""
 
     subjects: DataFrame
     measurements: DataFrame
+    averages: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Biobank":
-        return cls(read_table(spark, data_dir, "bank_subjects"), read_table(spark, data_dir, "bank_edges"))
+        tables = (read_table(spark, data_dir, name) for name in ("bank_subjects", "bank_edges"))
+        return cls(*tables, stored_strips(spark, data_dir))
+
+    @property
+    def values(self) -> DataFrame:
+        """What a model of subjects' means starts from: the stored averages, or else the measurements."""
+        return self.measurements if self.averages is None else self.averages
+
+    def contrast(self, comparison: Comparison, among: str = "true", **keep: str) -> Contrast:
+        """Like ``compare``, for jobs that report on the group difference alone. Factors may have any number of levels."""
+        return Contrast.prepare(comparison.members(self.subjects.where(among)), self.values, comparison.terms, **keep)
 
     def compare(self, comparison: Comparison, among: str = "true", **keep: str) -> Regression:
         """The case-control model of the subjects who meet the condition ``among``, with columns to ``keep``."""
         members = comparison.members(self.subjects.where(among))
-        return Regression.prepare(members, self.measurements, comparison.terms, **keep)
+        return Regression.prepare(members, self.values, comparison.terms, **keep)
 
     def fit_testable(self, comparison: Comparison, among: str = "true", **keep: str) -> TestedEdges:
         """The case-control model's testable edges, ready for methods that go over them again."""
         members = comparison.members(self.subjects.where(among))
-        return TestedEdges.prepare(members, self.measurements, comparison.terms, **keep)
+        return TestedEdges.prepare(members, self.values, comparison.terms, **keep)
 
 
 def corrected(fits: DataFrame, *columns: str, family: Sequence[str] = (), edge: Sequence[str] = EDGE) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
+from edgewise.operators.contrasts import Contrast
 from edgewise.operators.design import Covariate, factor, numeric
 from edgewise.operators.fdr import is_significant
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison
@@ -40,7 +41,7 @@ def matched_sample_glm(
     bank = Biobank.read(spark, data_dir)
     matched = match_exactly(keep_measured(comparison.sample(bank.subjects), bank.measurements), match_on)
     sample = write_table(matched, output_folder(spark, output_dir, "matching"), "matched_sample")
-    fits = Regression.prepare(sample, bank.measurements, comparison.terms).fit()
+    fits = Contrast.prepare(sample, bank.values, comparison.terms).fit()
     return corrected(fits, "n_cases AS n_pairs", *EFFECT_COLUMNS)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from edgewise.inference.diagnostics import equivalence, influence, plan_power, spread_differences
 from edgewise.operators.fdr import SIGNIFICANCE
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison
-from edgewise.operators.least_squares import fit_edges
 from edgewise.plans.biobank import Biobank, corrected
 
 
@@ -16,7 +15,7 @@ def equivalence_test(
 
     A large p-value in the study cannot say that: it may only mean too few subjects.
     """
-    fits = fit_edges(Biobank.read(spark, data_dir).compare(comparison).moments())
+    fits = Biobank.read(spark, data_dir).contrast(comparison).fit()
     return corrected(equivalence(fits, margin), "betas", "std_error", "bound", "pvals")
 
 
@@ -28,7 +27,7 @@ def edge_power(
     power: float = 0.8,
 ) -> DataFrame:
     """For planning a follow-up: the effect that each edge could show now, and the sample that its own would need."""
-    return plan_power(fit_edges(Biobank.read(spark, data_dir).compare(comparison).moments()), level, power)
+    return plan_power(Biobank.read(spark, data_dir).contrast(comparison).fit(), level, power)
 
 
 def spread_difference_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:

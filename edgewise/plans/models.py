@@ -35,10 +35,10 @@ def case_control_glm(
     """The covariate-adjusted difference between cases and controls on every edge, with its t-test.
 
     Writes ``edges`` and a ``report`` of the counts. If a group is absent, that is reported and all
-    statistics are null, or the job fails if ``strict``.
+    statistics are null, or the job fails if ``strict``. Factors may have any number of levels.
     """
     bank, folder = Biobank.read(spark, data_dir), output_folder(spark, output_dir, "case-control")
-    fits = bank.compare(comparison).fit().select(*EDGE, "n_cases", "n_controls", "df", *EFFECT_COLUMNS)
+    fits = bank.contrast(comparison).fit().select(*EDGE, "n_cases", "n_controls", "df", *EFFECT_COLUMNS)
     edges, n_listed = concurrently(spark, partial(write_table, fits, folder, "edges"), bank.subjects.count)
     sizes = edges.selectExpr("coalesce(max(n_cases), 0)", "coalesce(max(n_controls), 0)", "count(*)")
     n_cases, n_controls, n_edges = sizes.first()
@@ -60,7 +60,7 @@ def case_control_glm(
 
 def edge_betas(spark: SparkSession, data_dir: str, comparison: Comparison = GENDER_DIFFERENCE) -> DataFrame:
     """A quick screen of effects on any group column, without inference."""
-    return Biobank.read(spark, data_dir).compare(comparison).fit().selectExpr(*EDGE, "effect AS betas")
+    return Biobank.read(spark, data_dir).contrast(comparison).betas()
 
 
 def edge_coefficients(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,15 @@ from edgewise.inference.harmonization import harmonize
 from edgewise.inference.meta_analysis import pool_effects
 from edgewise.inference.mixed import random_intercept_effects
 from edgewise.inference.robust import clustered_errors
-from edgewise.operators.design import Covariate, numeric
+from edgewise.operators.design import Covariate, factor, numeric
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, compare_covariates, list_levels
 from edgewise.operators.least_squares import EFFECT_COLUMNS, fit_edges
-from edgewise.operators.timeline import monthly_drift
+from edgewise.operators.study import split_names
+from edgewise.operators.timeline import monthly_drift, with_scan_times
 from edgewise.plans.biobank import Biobank, corrected
-from edgewise.runtime import materialize, output_folder
+from edgewise.runtime import attach, materialize, output_folder
 from edgewise.sinks.tables import write_table, write_tables
+from edgewise.sources.phenotype import require_columns
 from edgewise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -41,6 +44,27 @@ def scanner_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_drift(bank.subjects, bank.measurements)
 
 
+def scan_batch_glm(
+    spark: SparkSession,
+    data_dir: str,
+    categorical: str = "scan_batch, scan_hour",
+    comparison: Comparison = DEFAULT_COMPARISON,
+) -> DataFrame:
+    """The study adjusted for where and when people were scanned, since scanners drift and brains follow the clock.
+
+    ``categorical`` lists factors with any number of levels: columns of the subjects, or their first scan's
+    ``scan_week``, ``scan_hour`` and ``scan_batch``, which is a site's week. No level is dropped or merged, and ``df``
+    rests on the design's exact rank. Subjects without a site or a dated scan are left out.
+    """
+    bank, names = Biobank.read(spark, data_dir), split_names(categorical)
+    subjects = with_scan_times(bank.subjects, bank.measurements)
+    require_columns(subjects, names)
+    adjusted = replace(comparison, covariates=tuple(dict.fromkeys([*comparison.covariates, *map(factor, names)])))
+    contrast = replace(bank, subjects=materialize(subjects)).contrast(adjusted, batch="scan_batch")
+    fits = attach(contrast.fit(), contrast.sample.selectExpr("count(DISTINCT batch) AS n_batches"))
+    return corrected(fits, "n_subjects", "n_batches", "df", *EFFECT_COLUMNS)
+
+
 def site_meta_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:

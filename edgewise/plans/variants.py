@@ -10,6 +10,7 @@ from edgewise.functions.sql import literal, literal_array, named
 from edgewise.functions.triangle import EDGE
 from edgewise.inference.imputation import N_IMPUTATIONS, imputed_effects
 from edgewise.inference.robust import huber_effects, sandwich_errors
+from edgewise.operators.contrasts import Contrast
 from edgewise.operators.design import CASE, Covariate, factor, numeric
 from edgewise.operators.groups import DEFAULT_COMPARISON, STANDARD_COVARIATES, Comparison, keep_groups, list_levels
 from edgewise.operators.least_squares import COEFFICIENTS, EFFECT_COLUMNS, fit_available, fit_edges, joint_test
@@ -42,7 +43,7 @@ def formula_terms_glm(
     Subjects for whom an expression has no finite value leave the sample.
     """
     extended = replace(comparison, covariates=(*comparison.covariates, *derived))
-    return corrected(Biobank.read(spark, data_dir).compare(extended).fit(), "df", *EFFECT_COLUMNS)
+    return corrected(Biobank.read(spark, data_dir).contrast(extended).fit(), "df", *EFFECT_COLUMNS)
 
 
 def all_diagnoses_glm(
@@ -52,7 +53,7 @@ def all_diagnoses_glm(
     bank, is_control = Biobank.read(spark, data_dir), f"diagnosis = {literal(control)}"
     diagnoses = literal_array(level for level in list_levels(bank.subjects, "diagnosis") if level != control)
     subjects = keep_groups(bank.subjects, "diagnosis").selectExpr("*", f"NOT {is_control} AS is_case")
-    regression = Regression.prepare(subjects, bank.measurements, [*covariates, CASE], diagnosis="diagnosis")
+    regression = Regression.prepare(subjects, bank.values, [*covariates, CASE], diagnosis="diagnosis")
     moments = (
         regression.moments("diagnosis")
         .pool(diagnosis=f"IF({is_control}, {diagnoses}, array(diagnosis))")
@@ -67,7 +68,7 @@ def diagnosis_omnibus_test(
     """An F-test of every edge for any difference among all the levels of a group column."""
     bank = Biobank.read(spark, data_dir)
     subjects = bank.subjects.selectExpr("*", "true AS is_case")
-    regression = Regression.prepare(subjects, bank.measurements, [*covariates, factor(group)])
+    regression = Regression.prepare(subjects, bank.values, [*covariates, factor(group)])
     n_indicators = len(regression.design.encoding.covariates[-1].levels[1:])
     return corrected(joint_test(regression.fit(), n_indicators), "df_groups", "df", "f_stat", "partial_eta2", "pvals")
 
@@ -84,7 +85,7 @@ def symptom_association(
     require_columns(bank.subjects, [score])
     patients = keep_groups(bank.subjects, "diagnosis", [diagnosis]).selectExpr("*", "true AS is_case")
     return corrected(
-        Regression.prepare(patients, bank.measurements, [*covariates, numeric(score)]).fit(),
+        Contrast.prepare(patients, bank.values, [*covariates, numeric(score)]).fit(),
         "n_subjects",
         "IF(t_stat IS NULL, NULL, betas) AS slope",
         "sin(atan2(t_stat, sqrt(df))) AS partial_r",

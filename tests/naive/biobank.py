@@ -62,6 +62,14 @@ class NaiveBiobank:
     def case_control_glm(self):
         return self.fit(self.sample).reset_index()
 
+    def scan_batch_glm(self):
+        first = self.rows.groupby("subject_id")["scanned_at"].min()
+        sample = self.sample.join(first).dropna(subset=["site", "scanned_at"])
+        weeks = [moment.isocalendar()[:2] for moment in sample["scanned_at"]]
+        sample = sample.assign(batch=list(map(str, zip(sample["site"], weeks))), hour=sample["scanned_at"].dt.hour)
+        design = stats.design_matrix(sample, NUMBERS, ["gender", "batch", "hour"], sample["is_case"])
+        return self.fit(sample, design=design).assign(n_batches=sample["batch"].nunique()).reset_index()
+
     def stream_edge_glm(self):
         return self.fit(self.sample).assign(n_with_value=self.values.loc[self.sample.index].count()).reset_index()
 
