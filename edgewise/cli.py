@@ -1,4 +1,4 @@
-"""The command line: a study on raw files, loading raw files into tables, or any job on those."""
+"""The command line: a study on raw files, loading and maintaining tables, or any job on those."""
 
 import argparse
 import importlib
@@ -7,22 +7,28 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise import plans
-from edgewise.errors import EdgewiseError, StudyFailedError
+from edgewise.errors import EdgewiseError, IncompleteOutputError, StudyFailedError
+from edgewise.incremental.archive_store import ArchiveStore
+from edgewise.incremental.subject_strips import store_strips
 from edgewise.incremental.trees import load_new_files
 from edgewise.operators.cohort import DEFAULT_LIMITS, MotionLimits
 from edgewise.operators.design import factor, numeric
 from edgewise.operators.study import Study, split_names
-from edgewise.plans.loading import store_archive
+from edgewise.plans.cohorts import cohort_as_of
+from edgewise.plans.loading import purge_withdrawn
 from edgewise.plans.studies import association_study, strategy_sweep
 from edgewise.runtime import constant_table
 from edgewise.session import create_session
 from edgewise.sinks.tables import write_table, write_tables
+from edgewise.sinks.text_files import Destination, damaged_files
 from edgewise.sources.archive import Archive
+from edgewise.sources.sheets import read_sheet
 
 log = logging.getLogger("edgewise")
 
@@ -43,8 +49,12 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _yes_or_no(text: str) -> bool:
+    return bool(["false", "true"].index(text.lower()))
+
+
 def job_arguments(job: Callable[..., DataFrame], settings: dict[str, str]) -> dict[str, Any]:
-    """The job's defaults, with the named texts and numbers changed, also inside its study, comparison or limits."""
+    """The job's defaults, with the named plain values changed, also inside its study, comparison or limits."""
     known = set()
 
     def changed(name: str, default: Any) -> Any:
@@ -57,11 +67,11 @@ def job_arguments(job: Callable[..., DataFrame], settings: dict[str, str]) -> di
             return (*default, *(kind(column) for kind, columns in listed for column in columns))
         # A study takes its lists of covariates, which are empty by default, as text too.
         kind = str if default == () else type(default)
-        if kind not in (str, int, float):
+        if kind not in (str, int, float, bool):
             return default
         known.add(name)
         try:
-            return kind(settings[name]) if name in settings else default
+            return (_yes_or_no if kind is bool else kind)(settings[name]) if name in settings else default
         except ValueError:
             raise EdgewiseError(f"{name} takes a value like {default}, not {settings[name]!r}") from None
 
@@ -87,8 +97,8 @@ def _run_study(spark: SparkSession, options: argparse.Namespace) -> None:
     atlas_files = {options.atlas: options.atlas_file}
     archive = Archive.from_files(spark, options.input_dir, options.phenotype, atlas_files, strategies, options.quoted)
     if len(strategies) == 1:
-        association_study(spark, archive, options.output_dir, study, strict=True)
-    elif strategy_sweep(spark, archive, options.output_dir, strategies, study).isEmpty():
+        association_study(spark, archive, options.output_dir, study, strict=True, open_rejected=options.open_rejected)
+    elif strategy_sweep(spark, archive, options.output_dir, strategies, study, options.open_rejected).isEmpty():
         raise StudyFailedError("no strategy could be fitted")
 
 
@@ -96,7 +106,7 @@ def _run_load(spark: SparkSession, options: argparse.Namespace) -> None:
     sources = options.input_dir, options.phenotype, dict(options.atlas), split_names(options.strategy)
     archive = Archive.from_files(spark, *sources, options.quoted)
     if options.parsed:
-        store_archive(spark, archive, options.data_dir)
+        ArchiveStore(spark, options.data_dir).load(archive)
         return
     tables = {f"{name}.parquet": archive.table(name) for name in ("participants", "atlas_files", "strategies")}
     tables["default_atlas.parquet"] = constant_table(spark, [{"atlas": archive.default_atlas}], "atlas string")
@@ -114,15 +124,45 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     write_table(job(spark, options.data_dir, **arguments), options.output_dir, options.name)
 
 
+def _run_purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    participants = read_sheet(spark, options.phenotype, options.quoted)
+    if options.dry_run:
+        erased = ArchiveStore(spark, options.data_dir).preview_purge(participants)
+        log.info("a purge would erase %d run files", erased.selectExpr("coalesce(sum(n_files), 0)").first()[0])
+        return
+    totals = (f"coalesce(sum(n_{part}_files), 0)" for part in ("erased", "kept"))
+    account = purge_withdrawn(spark, options.data_dir, participants)
+    log.info("%d run files have been erased since the load, and %d are kept", *account.selectExpr(*totals).first())
+
+
+def _run_average(spark: SparkSession, options: argparse.Namespace) -> None:
+    store_strips(spark, options.data_dir, options.buckets)
+
+
+def _run_freeze(spark: SparkSession, options: argparse.Namespace) -> None:
+    write_table(cohort_as_of(spark, options.history_dir, options.at), options.output_dir, "cohort")
+
+
+def _run_verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    if not (destinations := Destination.all_in(spark, options.output_dir)):
+        raise IncompleteOutputError(f"no job has written result files to {options.output_dir}")
+    for destination in destinations:
+        n_damaged, example = damaged_files(spark, destination).selectExpr("count(*)", "min(file)").first()
+        if n_damaged:
+            raise IncompleteOutputError(f"{n_damaged} files of {destination.job} are gone or changed, such as {example}")
+        log.info("%s is complete", destination.job)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="edgewise", description=__doc__)
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True)
 
-    raw = argparse.ArgumentParser(add_help=False)
+    sheet = argparse.ArgumentParser(add_help=False)
+    sheet.add_argument("--phenotype", required=True, help="participant sheet (TSV)")
+    sheet.add_argument("--quoted", action="store_true", help="the sheet wraps its fields in double quotes")
+    raw = argparse.ArgumentParser(add_help=False, parents=[sheet])
     raw.add_argument("input_dir", help="folder with the sidecars and matrices, at any depth")
-    raw.add_argument("--phenotype", required=True, help="participant sheet (TSV)")
-    raw.add_argument("--quoted", action="store_true", help="the sheet wraps its fields in double quotes")
 
     study = commands.add_parser("study", parents=[raw], help="compare patients with controls, from a folder tree")
     study.set_defaults(run=_run_study)
@@ -142,6 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--derived-covariate", action="append", default=[], metavar="SQL", help=examples)
     study.add_argument("--fd-max", type=float, default=DEFAULT_LIMITS.fd_max, help="limit on a run's peak motion")
     study.add_argument("--fd-mean", type=float, default=DEFAULT_LIMITS.fd_mean, help="limit on a run's mean motion")
+    meaning = "leave unopened the matrices of subjects who are unlisted or fail motion control"
+    study.add_argument("--skip-rejected", dest="open_rejected", action="store_false", help=meaning)
 
     pairs = {"action": "append", "nargs": 2, "default": []}
     load = commands.add_parser("load", parents=[raw], help="add a folder tree's new run files to a folder of tables")
@@ -158,6 +200,26 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir", help="folder with the input tables")
     job.add_argument("output_dir")
     job.add_argument("--set", **pairs, metavar=("NAME", "VALUE"), help="change a default, as in: --set case PSYCH")
+
+    purge = commands.add_parser("purge", parents=[sheet], help="erase everyone who is not on a sheet from parsed tables")
+    purge.set_defaults(run=_run_purge)
+    purge.add_argument("data_dir", help="folder of a parsed load")
+    purge.add_argument("--dry-run", action="store_true", help="only say how much would be erased")
+
+    average = commands.add_parser("average", help="store a biobank's averaged runs for all later models")
+    average.set_defaults(run=_run_average)
+    average.add_argument("data_dir", help="folder with bank_edges")
+    average.add_argument("--buckets", type=int, help="how many tasks a model's join may use")
+
+    freeze = commands.add_parser("freeze", help="reproduce the cohorts of a past moment from their stored history")
+    freeze.set_defaults(run=_run_freeze)
+    freeze.add_argument("history_dir", help="output folder of the job cohort_history")
+    freeze.add_argument("output_dir")
+    freeze.add_argument("--at", required=True, type=datetime.fromisoformat, help="ISO time, by default in UTC")
+
+    verify = commands.add_parser("verify", help="check that a folder's result files are complete and unchanged")
+    verify.set_defaults(run=_run_verify)
+    verify.add_argument("output_dir")
     return parser
 
 

@@ -1,64 +1,32 @@
 """The few file operations that Spark's writers lack, on whatever file system a folder lives."""
 
-import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import closing, contextmanager
 
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from edgewise.errors import EdgewiseError
 
-# Comma-separated pairs such as ``s3a://bucket=s3://bucket``: a Hadoop location, and the same place as Arrow reaches it.
-TASK_LOCATIONS_SETTING = "spark.edgewise.taskLocations"
-
 
 def escape_glob(text: str) -> str:
     """A glob pattern that matches exactly ``text``."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
 
 
-@dataclass(frozen=True)
-class TaskFolder:
-    """A folder as Python tasks reach it, which have no Hadoop client. Names are relative to it."""
-
-    system: fs.FileSystem
-    root: str
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def is_file(self, name: str) -> bool:
-        return self.system.get_file_info(self.path(name)).is_file
-
-    def require_shared(self, made_before: str) -> None:
-        """Fail unless this task sees a subfolder that was made through Hadoop."""
-        if self.system.get_file_info(self.path(made_before)).type != fs.FileType.Directory:
-            raise FileNotFoundError(f"this executor does not see {self.path(made_before)}; the folder must be shared")
-
-    def move(self, source: str, target: str) -> None:
-        """Rename a file, taking the place of any file called ``target``, whose folder need not exist yet."""
-        self.system.create_dir(posixpath.dirname(self.path(target)))
-        self.system.move(self.path(source), self.path(target))
-
-
 class Folder:
     """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._settings = spark.conf
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._new_path = self._hadoop.Path
-        self._system = self._new_path(location).getFileSystem(self._configuration)
-        self._is_mounted = self._system.getUri().getScheme() == "file"
-        if self._is_mounted:
+        self._system = self._new_path(location).getFileSystem(configuration)
+        if self._system.getUri().getScheme() == "file":
             # The raw local system leaves no hidden checksum files beside the results.
-            self._system = self._hadoop.FileSystem.getLocal(self._configuration).getRaw()
+            self._system = self._hadoop.FileSystem.getLocal(configuration).getRaw()
 
     def _path(self, name: str):
         return self._new_path(f"{self.location}/{name}")
@@ -67,21 +35,6 @@ class Folder:
         """The folder with its scheme and absolute path, as Spark's scans spell it."""
         return self._system.makeQualified(self._path("")).toString().rstrip("/")
 
-    def mounted_path(self) -> str | None:
-        """The folder's absolute path, if it is on an ordinary file system rather than HDFS or an object store."""
-        return self._system.makeQualified(self._path("")).toUri().getPath() if self._is_mounted else None
-
-    def for_tasks(self) -> TaskFolder | None:
-        """The folder as tasks reach it, if it is mounted or lies in a location of ``TASK_LOCATIONS_SETTING``."""
-        if mounted := self.mounted_path():
-            return TaskFolder(fs.LocalFileSystem(), mounted.rstrip("/"))
-        location = self.qualified_location()
-        for prefix, uri in re.findall(r"([^\s,=]+?)/?=([^\s,]+)", self._settings.get(TASK_LOCATIONS_SETTING, "")):
-            if f"{location}/".startswith(f"{prefix}/"):
-                system, root = fs.FileSystem.from_uri(uri)
-                return TaskFolder(system, root.rstrip("/") + location.removeprefix(prefix))
-        return None
-
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
@@ -107,6 +60,15 @@ class Folder:
         """Create an empty file, failing if it is already there."""
         self._system.create(self._path(name), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, failing if it is already there."""
+        with closing(self._system.create(self._path(name), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._path(name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def claim(self, name: str) -> str:
         """The location of an output that may be overwritten: a new one, or one that was claimed before.
 
@@ -119,24 +81,11 @@ class Folder:
             self.touch(marker)
         return f"{self.location}/{name}"
 
-    def make_folder(self, name: str) -> None:
-        self._system.mkdirs(self._path(name))
-
-    def move(self, source: str, target: str) -> None:
-        """Rename a file, taking the place of any file called ``target``."""
-        paths = self._path(source), self._path(target)
-        if self._system.rename(*paths):
-            return
-        # HDFS and object stores refuse to rename onto a file, but they do overwrite one.
-        delete_source, overwrite = False, True
-        self._hadoop.FileUtil.copy(
-            self._system, paths[0], self._system, paths[1], delete_source, overwrite, self._configuration
-        )
-
     @contextmanager
     def staging(self) -> Iterator[str]:
         """The name of a new subfolder that is removed again when the block ends."""
         name = f"_staging-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(name))
         try:
             yield name
         finally:

@@ -53,11 +53,11 @@ class AverageStore:
         if n_repeated:
             # Most deliveries are wholly new or wholly known, which their paths show without moving any content.
             files = files.join(as_lookup(repeated, _PATH_BYTES * n_repeated), "path", "anti")
-        parsed = materialize(parse_matrices(files, delivery.atlases).select("path", *CONNECTOME, "status", "edges"))
+        parsed = materialize(parse_matrices(files.select("path", *CONNECTOME, "content"), delivery.atlases))
         version = self.version() + 1
         merges = named(first_merge=f"{version}L", last_merge=f"{version}L")
         sums = sum_strips(parsed).drop("n_runs").select("*", *merges)
-        self.store.commit(version, add={"files": parsed.select("path", "status"), "sums": sums})
+        self.store.commit(version, add={"files": parsed.select("path", "status").dropna(), "sums": sums})
         return n_files - n_repeated
 
     def averages(self, since: int = -1) -> DataFrame:

@@ -11,14 +11,18 @@ from edgewise.sources.runs import CONNECTOME, CONNECTOME_BYTES
 def sum_strips(matrices: DataFrame) -> DataFrame:
     """Per strategy, atlas, subject and ``first_edge``: ``n_runs``, and the present cells' ``totals`` and ``counts``."""
     # A filter on the edges would be pushed below their parsing, and parse every file twice.
-    starts = f"IF(array_size(edges) > 0, sequence(0, size(edges) - 1, {STRIP_WIDTH}), NULL)"
-    strips = matrices.selectExpr(*CONNECTOME, "edges", f"explode({starts}) AS first_edge")
+    covered = f"sequence(first_edge - first_edge % {STRIP_WIDTH}, first_edge + size(edges) - 1, {STRIP_WIDTH})"
+    starts = f"explode(IF(array_size(edges) > 0, {covered}, NULL)) AS start"
+    # A strip may begin in one row of a file and end in the next, where its offset is negative.
+    strips = matrices.selectExpr("*", starts).selectExpr(
+        *CONNECTOME, "edges", "start - first_edge AS offset", "start AS first_edge"
+    )
 
     def over_runs(function: str) -> str:
-        return f"slice({per_slot(function + '(get(edges, first_edge + {slot}))')}, 1, max(size(edges)) - first_edge)"
+        return f"slice({per_slot(function + '(get(edges, offset + {slot}))')}, 1, max(size(edges) - offset))"
 
     return strips.groupBy(*CONNECTOME, "first_edge").agg(
-        *named(n_runs="count(*)", totals=over_runs("sum"), counts=over_runs("count"))
+        *named(n_runs="count_if(offset >= 0)", totals=over_runs("sum"), counts=over_runs("count"))
     )
 
 

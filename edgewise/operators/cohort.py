@@ -76,6 +76,13 @@ def gather_evidence(motion: DataFrame, matrices: DataFrame | None = None, **extr
     )
 
 
+def count_matrices(evidence: DataFrame, matrices: DataFrame) -> DataFrame:
+    """Fill in ``n_matrices`` for evidence that was gathered from the sidecars alone."""
+    usable = matrices.where("status = 'ok'").groupBy(*CONNECTOME).agg(*named(n_matrices="count(*)"))
+    counted = evidence.drop("n_matrices").join(usable.hint("shuffle_hash"), list(CONNECTOME), "left")
+    return counted.fillna(0, ["n_matrices"])
+
+
 def exclusion_reason(fd_max_limit: str, fd_mean_limit: str) -> str:
     """The first rule that keeps a listed subject out of the cohort, or null for a member."""
     return f"""CASE

@@ -11,21 +11,22 @@ from pyspark.sql import DataFrame, Row
 
 from edgewise.functions.cells import number, text
 from edgewise.functions.sql import literal_array, named, over
+from edgewise.functions.strips import MEANS, STRIP_WIDTH
 from edgewise.functions.triangle import count_edges
 from edgewise.operators import ranking
+from edgewise.operators.absorption import AbsorbedDesign
 from edgewise.operators.averaging import member_strips, unpack_strips
 from edgewise.operators.cohort import exclusion_reason, gather_evidence
 from edgewise.operators.design import Design, Encoding
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.least_squares import CAN_BE_FITTED, EFFECT_COLUMNS, fit_edges, solve_designs
 from edgewise.operators.moments import Moments, sum_moments, sum_terms
-from edgewise.operators.sparse_designs import CASE_TERM, SparseDesigns
 from edgewise.operators.study import Outcome, Study, StudyTable
 from edgewise.runtime import as_lookup, attach, collect_at_most, concurrently, gather_small_groups, materialize
 from edgewise.sources.archive import Archive
 from edgewise.sources.runs import CONNECTOME
 
-# Designs of up to this many terms are dense arrays, summed by one aggregate per term. Wider ones are sparse.
+# Designs of up to this many terms are dense arrays, with one aggregate per term. Wider ones absorb their factors.
 MAX_DENSE_TERMS = 48
 
 _FAMILY = ("study", "strategy", "atlas")
@@ -38,10 +39,17 @@ class StudyBatch:
 
     A study that cannot run has no results and does not stop the others. Set ``check_only`` if just the
     outcomes are wanted: the matrices are then validated, but their cells are neither parsed nor stored.
+    Without ``open_rejected``, the matrices of subjects who are unlisted or fail motion control are not even checked.
     """
 
-    def __init__(self, archive: Archive, studies: StudyTable | Sequence[Study], check_only: bool = False):
-        self.archive, self._check_only = archive, check_only
+    def __init__(
+        self,
+        archive: Archive,
+        studies: StudyTable | Sequence[Study],
+        check_only: bool = False,
+        open_rejected: bool = True,
+    ):
+        self.archive, self._check_only, self._open_rejected = archive, check_only, open_rejected
         spark = archive.table("participants").sparkSession
         self.studies = studies if isinstance(studies, StudyTable) else StudyTable.of(spark, studies)
 
@@ -62,8 +70,10 @@ class StudyBatch:
     def matrices(self) -> DataFrame:
         """The checked matrix files of all the studies' strategies and atlases. Only candidates' cells are needed."""
         if self._check_only:
-            return self.archive.matrices(self.studies.scope)
-        return self.archive.stored_matrices(self.studies.scope, cells_for=self._screened.where("reason IS NULL"))
+            return self.archive.matrix_checks(self.studies.scope)
+        candidates = self._screened.where("reason IS NULL")
+        admitted = None if self._open_rejected else self._screened.where("excluded IS NULL")
+        return self.archive.stored_matrices(self.studies.scope, cells_for=candidates, only_for=admitted)
 
     @cached_property
     def _screened(self) -> DataFrame:
@@ -135,7 +145,6 @@ class StudyBatch:
                 centres="min(centres)",
                 n_indicators="sum(greatest(n_levels - 1, 0))",
                 most_levels="max(n_levels)",
-                widest="max(struct(n_levels, factor)).factor",
                 indicators="sort_array(flatten(collect_list(indicators)))",
             )
         )
@@ -157,8 +166,7 @@ class StudyBatch:
         """The few numbers about all viable studies that planning needs."""
         return self._profiles.where("status = 'ok'").selectExpr(
             "coalesce(max(n_terms) FILTER (WHERE is_dense), 2) AS width",
-            "count_if(NOT is_dense) AS n_sparse",
-            "coalesce(max(n_terms), 0) AS most_terms",
+            "max(2 + size(number_names)) FILTER (WHERE NOT is_dense) AS absorbed_width",
             "coalesce(max(size(number_names) + size(factor_names)), 0) AS most_covariates",
             "coalesce(sum(n_cases + n_controls), 0) AS n_rows",
             "coalesce(max(n_cases + n_controls), 0) AS most_subjects",
@@ -167,9 +175,9 @@ class StudyBatch:
         ).first()
 
     def _sample(self, dense: bool) -> DataFrame:
-        """The analysed subjects of the viable studies with dense, or with sparse designs, beside their layout."""
+        """The analysed subjects of the viable studies with dense, or with wide designs, beside their layout."""
         layouts = self._profiles.where(f"status = 'ok' AND is_dense = {dense}")
-        layouts = as_lookup(layouts.select("study", "centres", "indicators", "widest"), self._sizes.layout_bytes)
+        layouts = as_lookup(layouts.select("study", "centres", "indicators"), self._sizes.layout_bytes)
         centred = "zip_with(amounts, centres, (amount, centre) -> amount - centre) AS centred"
         return self._roster.where("reason IS NULL").join(layouts, "study").selectExpr("*", centred)
 
@@ -187,22 +195,21 @@ class StudyBatch:
         return solve_designs(sum_terms(self._dense, _FAMILY), self._dense.width, _FAMILY).where(CAN_BE_FITTED)
 
     @cached_property
-    def _sparse(self) -> SparseDesigns:
-        """The widest factor, such as a family id, is absorbed, and every other term is known by a hash."""
-        cell = "named_struct('term', {}, 'x', {})".format
-        indicators = f"transform(levels, (level, k) -> {cell('xxhash64(k, level)', '1d')})"
-        cells = f"""concat(transform(centred, (amount, k) -> {cell('bigint(k)', 'amount')}),
-            filter({indicators}, (cell, k) -> k != widest), array({cell(f'{CASE_TERM}L', 'double(is_case)')}))"""
-        rows = self._sample(dense=False).select(*_MEMBER, *named(stratum="xxhash64(levels[widest])", cells=cells))
-        return SparseDesigns(rows, _FAMILY)
+    def _absorbed(self) -> AbsorbedDesign:
+        """In a wide design only the numbers are terms. Its factors' levels, such as family ids, are known by a hash."""
+        width = self._sizes.absorbed_width
+        x = f"concat(array(1d), centred, array_repeat(0d, {width - 2} - size(centres)), array(double(is_case)))"
+        levels = "transform(levels, (level, factor) -> xxhash64(study, factor, level))"
+        rows = self._sample(dense=False).select(*_MEMBER, *named(x=x, levels=levels))
+        return AbsorbedDesign(Design(rows, Encoding.unnamed(width), self._sizes.n_rows), _FAMILY)
 
     def outcome_table(self) -> DataFrame:
         """``study`` and the fields of its ``Outcome``. No edge is averaged or fitted for this."""
         kept = "transform(whitener, (line, k) -> line[k] > 0) AS kept"
         models = self._dense_models.selectExpr("study", "n_subjects - rank AS df", kept)
-        if self._sizes.n_sparse:
-            sparse = self._sparse.models.where(CAN_BE_FITTED).selectExpr("study", "n_subjects - rank AS df")
-            models = models.unionByName(sparse, allowMissingColumns=True)
+        if self._sizes.absorbed_width:
+            wide = self._absorbed.solve().where(CAN_BE_FITTED).selectExpr("study", "n_subjects - rank AS df")
+            models = models.unionByName(wide, allowMissingColumns=True)
         indicators = "transform(indicators, term -> factor_names[term.factor] || '=' || term.level)"
         terms = f"""IF(kept IS NULL, concat(array('intercept'), number_names, transform(factor_names, f -> f || '=*')),
             filter(concat(array('intercept'), number_names, {indicators}), (term, k) -> kept[k]))"""
@@ -233,16 +240,24 @@ class StudyBatch:
         observations = unpack_strips(gather_small_groups(strips, ["study", "first_edge"], sizes.most_subjects))
         return sum_moments(design, observations, ["edge_index"], _FAMILY)
 
+    def _absorbed_fits(self) -> DataFrame:
+        viable = self.studies.lookup(self._absorbed.solve().where(CAN_BE_FITTED).select("study"))
+        sizes, design = self._sizes, self._absorbed.design
+        members = design.rows.join(viable, "study", "semi")
+        strips = materialize(member_strips(self.matrices, members, sizes.n_rows, 96 + 16 * sizes.most_covariates))
+        moments = sum_moments(design, unpack_strips(strips), ["edge_index"], _FAMILY).materialized()
+        values = strips.selectExpr("study", "levels", "bigint(first_edge) AS strip", f"{MEANS} AS values")
+        slot = f"int(edge_index % {STRIP_WIDTH})"
+        return self._absorbed.fit(moments, values, f"edge_index - {slot}", slot)
+
     def results(self) -> DataFrame:
         """One row per study that can be fitted and edge of its atlas."""
         sizes, spark = self._sizes, self._dense.rows.sparkSession
         columns = [*_FAMILY, "edge_index", "n_subjects", "n_cases", "n_controls", "df", *EFFECT_COLUMNS]
         moments, models = concurrently(spark, lambda: self.edge_moments().materialized(), lambda: self._dense_models)
         tests = fit_edges(moments, models).where(CAN_BE_FITTED).select(columns)
-        if sizes.n_sparse:
-            strips = member_strips(self.matrices, self._sparse.rows, sizes.n_rows, 64 + 32 * sizes.most_covariates)
-            fits = self._sparse.fit(unpack_strips(materialize(strips)), sizes.most_edges, sizes.most_terms)
-            tests = tests.union(fits.where(CAN_BE_FITTED).select(columns))
+        if sizes.absorbed_width:
+            tests = tests.union(self._absorbed_fits().select(columns))
         if sizes.most_edges > ranking.MAX_GROUP_ROWS:
             tests = materialize(tests)
         corrected = add_qvalues(tests, ["edge_index"], ["study"], largest_family=sizes.most_edges)

@@ -1,6 +1,8 @@
 """From run files to analysis-ready cohorts and their averaged connectomes."""
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from edgewise.operators.averaging import average_edges, member_strips, pack_vect
 from edgewise.operators.cohort import (
     DEFAULT_LIMITS,
     MotionLimits,
+    count_matrices,
     gather_evidence,
     motion_verdicts,
     screen_subjects,
@@ -20,11 +23,12 @@ from edgewise.operators.cohort import (
 )
 from edgewise.operators.design import factor, numeric
 from edgewise.operators.groups import Comparison
+from edgewise.operators.history import MEMBER, status_periods, statuses_at
 from edgewise.operators.quality import explain_coverage
 from edgewise.operators.ranking import with_positions
 from edgewise.operators.study import DEFAULT_STUDY, Study
 from edgewise.runtime import constant_table, fits_broadcast, materialize, output_folder
-from edgewise.sinks.tables import write_tables
+from edgewise.sinks.tables import write_table, write_tables
 from edgewise.sources.archive import DEFAULT_ATLAS, Archive, open_archive, scope_of
 from edgewise.sources.matrices import run_edges
 from edgewise.sources.phenotype import REQUIRED_COLUMNS, other_sheet_columns
@@ -55,13 +59,13 @@ def update_averages(spark: SparkSession, source: str | Archive, output_dir: str
 def eligible_subjects(spark: SparkSession, source: str | Archive, limits: MotionLimits = DEFAULT_LIMITS) -> DataFrame:
     """The cohort of each strategy and atlas in the archive, with the members' motion covariate."""
     archive = open_archive(spark, source)
-    cohorts = select_cohort(archive.phenotype, gather_evidence(archive.motion(), archive.matrices()), limits)
+    cohorts = select_cohort(archive.phenotype, gather_evidence(archive.motion(), archive.matrix_checks()), limits)
     return cohorts.select(*CONNECTOME, *REQUIRED_COLUMNS, "mean_fd", "n_matrices")
 
 
 def _screen_every_strategy(archive: Archive, atlas: str) -> DataFrame:
     scope = scope_of(archive.strategies, atlas)
-    evidence = gather_evidence(archive.motion(scope), archive.matrices(scope))
+    evidence = gather_evidence(archive.motion(scope), archive.matrix_checks(scope))
     return screen_subjects(archive.phenotype, evidence, archive.strategies, atlas)
 
 
@@ -76,6 +80,16 @@ def sample_summary(spark: SparkSession, source: str | Archive, atlas: str = DEFA
     return summarize_sample(_screen_every_strategy(open_archive(spark, source), atlas).where("status = 'ok'"))
 
 
+def _admit_before_parsing(
+    archive: Archive, scope: str | None, limits: MotionLimits, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """All evidence for admission, and the matrices, with cells only for those whom the sheet and the sidecars admit."""
+    on_motion = materialize(gather_evidence(archive.motion(scope)))
+    candidates = materialize(select_cohort(archive.phenotype, on_motion, limits).select(*CONNECTOME))
+    matrices = archive.stored_matrices(scope, keep, cells_for=candidates)
+    return count_matrices(on_motion, matrices), matrices
+
+
 def build_cohort(
     spark: SparkSession, source: str | Archive, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -85,8 +99,7 @@ def build_cohort(
     ``exclusions`` with reasons, and a ``report`` whose status is ``failed`` if nobody is left.
     """
     archive, scope = open_archive(spark, source), scope_of([study.strategy], study.atlas)
-    matrices = archive.stored_matrices(scope)
-    evidence = gather_evidence(archive.motion(scope), matrices)
+    evidence, matrices = _admit_before_parsing(archive, scope, study.limits)
     screened = materialize(screen_subjects(archive.phenotype, evidence, [study.strategy], study.atlas, study.limits))
     members = screened.where("reason IS NULL")
     n_listed, n_members = screened.selectExpr("count(*)", "count_if(reason IS NULL)").first()
@@ -116,8 +129,8 @@ def export_cohort_tables(
     one's mean motion is their ``head_motion``. Returns the subjects.
     """
     archive, scope = open_archive(spark, source), scope_of([study.strategy], study.atlas)
-    matrices = archive.stored_matrices(scope, keep=["modified_at"])
-    cohort = select_cohort(archive.phenotype, gather_evidence(archive.motion(scope), matrices), study.limits)
+    evidence, matrices = _admit_before_parsing(archive, scope, study.limits, keep=["modified_at"])
+    cohort = select_cohort(archive.phenotype, evidence, study.limits)
     members = materialize(with_positions(materialize(cohort), [], ["subject"]))
     columns = {"subject_id": "position", "head_motion": "mean_fd", **{column: column for column in REQUIRED_COLUMNS}}
     further = other_sheet_columns(archive.table("participants"), taken=columns)
@@ -143,8 +156,8 @@ def export_cohort_tables(
 def stack_subjects(spark: SparkSession, source: str | Archive) -> DataFrame:
     """Each cohort member's averaged connectome as one ordered vector, for every strategy and atlas."""
     archive = open_archive(spark, source)
-    matrices = archive.stored_matrices()
-    cohorts = select_cohort(archive.phenotype, gather_evidence(archive.motion(), matrices))
+    evidence, matrices = _admit_before_parsing(archive, None, DEFAULT_LIMITS)
+    cohorts = select_cohort(archive.phenotype, evidence)
     return (
         pack_vectors(sum_strips(matrices))
         .join(cohorts.hint("shuffle_hash"), list(CONNECTOME))
@@ -158,8 +171,23 @@ def stack_subjects(spark: SparkSession, source: str | Archive) -> DataFrame:
 def edge_coverage(spark: SparkSession, source: str | Archive, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Which edges the study's groups cannot test, and who lacks them, for every strategy and atlas."""
     archive = open_archive(spark, source)
-    matrices = archive.stored_matrices()
-    cohorts = select_cohort(archive.phenotype, gather_evidence(archive.motion(), matrices), study.limits)
+    evidence, matrices = _admit_before_parsing(archive, None, study.limits)
+    cohorts = select_cohort(archive.phenotype, evidence, study.limits)
     groups = Comparison("diagnosis", study.patient, study.control, (numeric("age"), factor("gender")))
     analysed = materialize(groups.sample(cohorts).select(*CONNECTOME, "is_case"))
     return explain_coverage(unpack_strips(member_strips(matrices, analysed, analysed.count(), row_bytes=8)))
+
+
+def cohort_history(
+    spark: SparkSession, source: str | Archive, output_dir: str | None = None, limits: MotionLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Write the ``history`` of every cohort: in which periods each subject was a member, or for what reason not."""
+    archive = open_archive(spark, source)
+    periods = status_periods(archive.phenotype, archive.motion(), archive.matrix_checks(), limits)
+    return write_table(periods, output_folder(spark, output_dir, "history"), "history")
+
+
+def cohort_as_of(spark: SparkSession, history_dir: str, moment: datetime) -> DataFrame:
+    """The members of every cohort at a past data freeze, and since when, from the output of ``cohort_history`` alone."""
+    current = statuses_at(spark.read.parquet(f"{history_dir}/history"), moment)
+    return current.where(f"status = '{MEMBER}'").selectExpr(*CONNECTOME, "valid_from AS member_since")

@@ -58,14 +58,12 @@ def summarize_results(spark: SparkSession, data_dir: str, output_dir: str | None
     return edges
 
 
-def _export(
-    spark: SparkSession, submissions: Submissions, folder: str, write: Callable[[DataFrame], None]
-) -> DataFrame:
+def _export(spark: SparkSession, submissions: Submissions, folder: str, write: Callable[..., None]) -> DataFrame:
     """Write the families that have every edge of their atlas, report the others, and return the written ``name``s."""
     results = materialize(submissions.corrected(["complete"]).select("*", *named(name=_FILE_NAME)))
     report = partial(write_table, submissions.left_out(["complete"]), f"{folder}/reports", "not_exported")
     names = results.where("edge_index = 0").select("name")
-    *_, n_names = concurrently(spark, partial(write, results), report, names.count)
+    _, n_names = concurrently(spark, partial(write, results, reports=[report]), names.count)
     return as_lookup(names, 96 * n_names)
 
 

@@ -1,39 +1,11 @@
-"""Parsing a whole archive once, into tables that later jobs read in place of its files."""
+"""Keeping an archive in parsed tables that later jobs read in place of its files: loading it, and erasing people."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.functions.sql import named
-from edgewise.operators.study import DEFAULT_STUDY, Study, StudyTable
-from edgewise.operators.study_batch import StudyBatch
-from edgewise.runtime import constant_table, output_folder
-from edgewise.sinks.tables import write_tables
+from edgewise.incremental.archive_store import ArchiveStore
+from edgewise.operators.study import DEFAULT_STUDY, Study
+from edgewise.runtime import output_folder
 from edgewise.sources.archive import Archive, open_archive
-from edgewise.sources.matrices import malformed_files
-from edgewise.sources.runs import CONNECTOME
-
-_SCOPE = ["strategy", "atlas"]
-
-
-def store_archive(spark: SparkSession, archive: Archive, folder: str) -> Archive:
-    """Write the parsed archive and reports on its bad files in place of an earlier load's, and open what was stored."""
-    tables = {
-        "participants": archive.table("participants"),
-        "phenotype": archive.phenotype.drop("numbers"),
-        "atlas_files": archive.table("atlas_files"),
-        "regions": archive.atlases.regions(),
-        "default_atlas": constant_table(spark, [{"atlas": archive.default_atlas}], "atlas string"),
-        "run_motion": archive.motion(),
-        "run_edges": archive.matrices(),
-    }
-    write_tables(spark, folder, **{f"{name}.parquet": rows for name, rows in tables.items()})
-    stored = open_archive(spark, folder)
-    unreadable = stored.motion().where("NOT readable").selectExpr("path", *CONNECTOME, "'unreadable_metadata'")
-    derived = {
-        "strategies.parquet": stored.listing().select("strategy").distinct(),
-        "rejected_files.parquet": malformed_files(stored.matrices()).union(unreadable),
-    }
-    write_tables(spark, folder, **derived)
-    return stored
 
 
 def load_archive(
@@ -41,25 +13,23 @@ def load_archive(
 ) -> DataFrame:
     """Store the archive parsed, so that ``output_dir`` serves as any batch job's ``source``, and account for it.
 
-    The account has a row per strategy and atlas, from the stored tables alone: its files, its cohort, and how many
-    edges ``study`` can test there.
+    The results of ``study`` on every strategy and atlas are stored with it. The account has a row for each of those,
+    from the stored tables alone: its files, its cohort, and how many edges can be tested there.
+    """
+    store = ArchiveStore(spark, output_folder(spark, output_dir, "archive"))
+    store.load(open_archive(spark, source), study)
+    files = "n_sidecars", "n_unreadable", "n_accepted", "n_rejected", "mean_value"
+    return store.account().select("strategy", "atlas", *files, "n_cohort", "n_tested", "max_abs_beta")
+
+
+def purge_withdrawn(spark: SparkSession, store_dir: str, participants: DataFrame) -> DataFrame:
+    """Erase from a stored archive everyone who is not among ``participants``, and bring its studies up to date.
+
+    No raw file is needed. A purge that stopped midway is finished by running it again. The result says for each
+    strategy and atlas how much has been erased since the load, what is left, and what its study can still test.
     """
-    stored = store_archive(spark, open_archive(spark, source), output_folder(spark, output_dir, "archive"))
-    files = stored.motion().select(*_SCOPE, "readable").unionByName(
-        stored.matrices().selectExpr(*_SCOPE, "status", "array_compact(edges) AS cells"), allowMissingColumns=True
-    )
-    counts = files.groupBy(_SCOPE).agg(
-        *named(
-            n_sidecars="count(readable)",
-            n_unreadable="count_if(NOT readable)",
-            n_accepted="count_if(status = 'ok')",
-            n_rejected="count_if(status != 'ok')",
-            mean_value="try_divide(sum(aggregate(cells, 0d, (total, cell) -> total + cell)), sum(array_size(cells)))",
-        )
-    )
-    batch = StudyBatch(stored, StudyTable.across(study, stored.listing()))
-    cohorts = batch.studies.rows.join(batch.outcome_table(), "study").select(*_SCOPE, "n_cohort")
-    tested = batch.results().groupBy(_SCOPE).agg(
-        *named(n_tested="count(pvals)", max_abs_beta="max(abs(betas)) FILTER (WHERE pvals IS NOT NULL)")
-    )
-    return counts.join(cohorts, _SCOPE).join(tested, _SCOPE, "left").fillna(0, ["n_cohort", "n_tested"])
+    store = ArchiveStore(spark, store_dir)
+    store.purge(participants)
+    kept = "n_sidecars + n_accepted + n_rejected AS n_kept_files", "n_values AS n_kept_values"
+    erased = "n_erased_subjects", "n_erased_files"
+    return store.account().selectExpr("strategy", "atlas", *erased, *kept, "n_tested", "max_abs_beta")

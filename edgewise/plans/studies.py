@@ -9,8 +9,10 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.errors import StudyFailedError
-from edgewise.functions.sql import literal_array
+from edgewise.functions.sql import literal, literal_array
 from edgewise.operators.cohort import MotionLimits
+from edgewise.operators.findings import Submissions
+from edgewise.operators.replication import directed_findings, judge_replication
 from edgewise.operators.study import DEFAULT_STUDY, Outcome, Study, StudyTable, parse_requests
 from edgewise.operators.study_batch import StudyBatch
 from edgewise.runtime import concurrently, constant_table, materialize, output_folder
@@ -20,6 +22,7 @@ from edgewise.sinks.text_files import Destination
 from edgewise.sources.archive import Archive, open_archive
 from edgewise.sources.matrices import malformed_files
 from edgewise.sources.phenotype import REQUIRED_COLUMNS, require_columns
+from edgewise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +39,14 @@ def _publish(batch: StudyBatch, outcomes: DataFrame, results: DataFrame, folder:
     """Write the five files of each ``name`` in ``results`` and, under ``reports``, what became of all the studies."""
     malformed = malformed_files(batch.matrices)
     reports = {"outcomes": outcomes, "exclusions": batch.exclusions(), "malformed_files": malformed}
-    concurrently(
-        results.sparkSession,
-        partial(write_result_files, results, batch.archive.atlases, Destination(folder, report)),
-        partial(write_tables, results.sparkSession, f"{folder}/reports/{report}", **reports),
-    )
+    destination = Destination(folder, report)
+    write_reports = partial(write_tables, results.sparkSession, destination.reports, **reports)
+    write_result_files(results, batch.archive.atlases, destination, reports=[write_reports])
 
 
 def _run_and_publish(
-    spark: SparkSession, archive: Archive, studies: Sequence[Study], folder: str, report: str
+    spark: SparkSession, batch: StudyBatch, folder: str, report: str
 ) -> tuple[dict[Study, Outcome], DataFrame]:
-    batch = StudyBatch(archive, studies)
     outcomes, fitted = batch.run()
     rows = [
         {"study": number, "name": study.name, "strategy": study.strategy, **asdict(outcome)}
@@ -59,10 +59,13 @@ def _run_and_publish(
     return outcomes, results
 
 
-def _run_one(spark: SparkSession, archive: Archive, study: Study, output_dir: str | None, strict: bool) -> DataFrame:
+def _run_one(
+    spark: SparkSession, archive: Archive, study: Study, output_dir: str | None, strict: bool, open_rejected: bool = True
+) -> DataFrame:
     require_columns(archive.table("participants"), [*REQUIRED_COLUMNS, *study.sheet_columns])
     folder = output_folder(spark, output_dir, "study")
-    outcomes, results = _run_and_publish(spark, archive, [study], folder, study.name)
+    batch = StudyBatch(archive, [study], open_rejected=open_rejected)
+    outcomes, results = _run_and_publish(spark, batch, folder, study.name)
     if strict and outcomes[study].status != "ok":
         raise StudyFailedError(f"{study.name}: {outcomes[study]}; see {folder}/reports/{study.name}")
     return results
@@ -74,15 +77,17 @@ def association_study(
     output_dir: str | None = None,
     study: Study = DEFAULT_STUDY,
     strict: bool = False,
+    open_rejected: bool = True,
 ) -> DataFrame:
     """Which connections differ between patients and controls, after covariates and false discovery control.
 
     Writes the edge table and four labelled matrices as TSV, and reports the sample, the model's terms,
     excluded participants and malformed files. A study that cannot be fitted is reported and has no
-    rows, or fails if ``strict``. A column that the sheet lacks always fails.
+    rows, or fails if ``strict``. A column that the sheet lacks always fails. Without ``open_rejected``, the matrices of
+    subjects who are unlisted or fail motion control stay unopened, and are missing from the report of malformed files.
     """
     archive = open_archive(spark, source)
-    results = archive.atlases.label_edges(_run_one(spark, archive, study, output_dir, strict))
+    results = archive.atlases.label_edges(_run_one(spark, archive, study, output_dir, strict, open_rejected))
     return results.select("edge_index", "roi_i", "roi_j", "label_i", "label_j", *STATISTICS)
 
 
@@ -114,6 +119,7 @@ def strategy_sweep(
     output_dir: str | None = None,
     strategies: Sequence[str] | None = None,
     study: Study = DEFAULT_STUDY,
+    open_rejected: bool = True,
 ) -> DataFrame:
     """The study under each denoising strategy, by default all of the archive's, in one pass over the files.
 
@@ -121,8 +127,8 @@ def strategy_sweep(
     """
     archive = open_archive(spark, source)
     studies = study.across(archive.strategies if strategies is None else strategies)
-    folder = output_folder(spark, output_dir, "sweep")
-    _, results = _run_and_publish(spark, archive, studies, folder, replace(study, strategy="sweep").name)
+    batch, folder = StudyBatch(archive, studies, open_rejected=open_rejected), output_folder(spark, output_dir, "sweep")
+    _, results = _run_and_publish(spark, batch, folder, replace(study, strategy="sweep").name)
     return results.select("strategy", "edge_index", "n_cases", "n_controls", *STATISTICS)
 
 
@@ -160,3 +166,36 @@ def motion_threshold_sensitivity(
     batch = StudyBatch(open_archive(spark, source), variants)
     results = batch.results().join(batch.studies.lookup(batch.studies.rows), "study")
     return results.select("fd_max_limit", "fd_mean_limit", "edge_index", "n_cases", "n_controls", *STATISTICS)
+
+
+def external_replication(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study: Study = DEFAULT_STUDY,
+    open_rejected: bool = True,
+    source: str | Archive = "",
+) -> DataFrame:
+    """Which findings of the outside studies in ``data_dir`` hold in one's own cohort, there or in ``source``.
+
+    ``study`` is run on every atlas that an outside study used. Writes the ``findings`` with their verdicts, the outside
+    families ``set_aside``, the atlases that are ``not_fitted`` and the ``malformed_files``, each with reasons. Without
+    ``open_rejected``, the matrices of subjects who are unlisted or fail motion control stay unopened.
+    """
+    archive = open_archive(spark, source or data_dir)
+    submissions = Submissions(read_table(spark, data_dir, "edge_tests"), archive.atlases)
+    scopes = submissions.families.selectExpr(f"{literal(study.strategy)} AS strategy", "atlas")
+    batch = StudyBatch(archive, StudyTable.across(study, scopes), open_rejected=open_rejected)
+    findings, own = concurrently(
+        spark, lambda: materialize(directed_findings(submissions.corrected())), lambda: materialize(batch.results())
+    )
+    failed = batch.studies.rows.join(batch.outcome_table(), "study").where("status != 'ok'")
+    verdicts, *_ = write_tables(
+        spark,
+        output_folder(spark, output_dir, "replication"),
+        findings=judge_replication(findings, own, submissions.largest_family),
+        set_aside=submissions.left_out(),
+        not_fitted=failed.selectExpr("atlas", "status AS reason", "n_cohort", "n_cases", "n_controls"),
+        malformed_files=malformed_files(batch.matrices),
+    )
+    return verdicts

@@ -1,5 +1,7 @@
 """A study's five TSV files: the edge table, and one labelled square matrix per statistic."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.cells import fields
@@ -59,12 +61,12 @@ def _matrix_lines(results: DataFrame, atlases: Atlases, diagonal: float | None)
     return header.union(body)
 
 
-def _files(results: DataFrame, *endings: str) -> DataFrame:
-    return _one_row_per_study(results).selectExpr(f"explode(array({', '.join(map(_file, endings))})) AS file")
-
-
 def write_result_files(
-    results: DataFrame, atlases: Atlases, destination: Destination, diagonal: float | None = 0.0
+    results: DataFrame,
+    atlases: Atlases,
+    destination: Destination,
+    diagonal: float | None = 0.0,
+    reports: Sequence[Callable[[], object]] = (),
 ) -> None:
     """Write five files for each ``name`` in ``results``, which must hold every edge of its atlas.
 
@@ -72,12 +74,14 @@ def write_result_files(
     cells. The diagonal is 0 in all four matrices, p and q included, unless ``diagonal`` says otherwise.
     """
     lines = _edge_table_lines(results).union(_matrix_lines(results, atlases, diagonal))
-    write_text_files(lines, _files(results, ".tsv", *MATRIX_ENDINGS.values()), destination)
+    write_text_files(lines, destination, *reports)
 
 
-def write_edge_tables(results: DataFrame, destination: Destination) -> None:
+def write_edge_tables(
+    results: DataFrame, destination: Destination, reports: Sequence[Callable[[], object]] = ()
+) -> None:
     """Write only the edge table of each ``name``, for atlases whose square matrices nobody would open."""
-    write_text_files(_edge_table_lines(results), _files(results, ".tsv"), destination)
+    write_text_files(_edge_table_lines(results), destination, *reports)
 
 
 def _name_part(group: int) -> str:

@@ -1,30 +1,33 @@
-"""Plain text files with exact names, which Spark's own writers cannot produce.
+"""Plain text files with exact names, which Spark's own writers cannot produce, published as a whole.
 
-Each file streams through one sorted task, so it never has to fit in memory. It is written under a
-staging folder and renamed when complete, so it never appears under its name half written.
+Each run of a job has a numbered folder under its reports, and takes these steps:
+
+1. It marks itself as started. From here on, the output does not count as complete.
+2. Tasks stream the files into a staging folder. Their names, sizes and checksums are committed as the table ``files``,
+   which picks exactly one attempt of every task.
+3. Tasks rename those files into place, and set aside what earlier runs wrote and this one does not.
+4. It writes ``manifest.json``, last of all.
+
+No path passes through the driver, and whatever an interrupted run left behind is known to the next.
 """
 
-import io
-import posixpath
+import json
 import uuid
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
-from urllib.parse import unquote
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.filesystem import Folder, TaskFolder
+from edgewise.errors import IncompleteOutputError
+from edgewise.filesystem import Folder
+from edgewise.functions.sql import literal, named
 from edgewise.joins import task_count
 from edgewise.runtime import concurrently
-from edgewise.sinks.tables import write_table
+from edgewise.task_files import add_checksums, move_files, write_staged
 
-# Up to this many files, renaming them one by one is quicker than starting Python in the tasks.
-FEW_FILES = 200
-_PARALLEL_RENAMES = 32
+MANIFEST = "manifest.json"
+_STARTED = "_STARTED"
 
 
 @dataclass(frozen=True)
@@ -34,82 +37,98 @@ class Destination:
     folder: str
     job: str
 
+    @classmethod
+    def all_in(cls, spark: SparkSession, folder: str) -> list["Destination"]:
+        """One for each job that has begun to write files into ``folder``."""
+        return [cls(folder, name.split("/")[1]) for name in Folder(spark, folder).names("reports/*/runs")]
+
     @property
     def reports(self) -> str:
         return f"{self.folder}/reports/{self.job}"
 
 
-def write_text_files(lines: DataFrame, files: DataFrame, destination: Destination) -> None:
-    """Write rows of ``file``, ``position`` and ``line``. A file's name may start with a subfolder.
+class _Runs:
+    """The records of a job's runs into one folder. They are only ever added to."""
 
-    ``files`` names each ``file`` once. Files that the job's last run wrote and this one does not would pass for
-    current results, so they are kept in a new folder under ``superseded``. Nobody else's files are touched.
-    """
-    spark, folder = lines.sparkSession, Folder(lines.sparkSession, destination.folder)
+    def __init__(self, spark: SparkSession, destination: Destination):
+        self._spark, self._folder = spark, Folder(spark, f"{destination.reports}/runs")
+        self.numbers = [name.partition("/")[0] for name in self._folder.names(f"*/{_STARTED}")]
+
+    def start(self) -> str:
+        """Begin another run. This fails if a second writer has begun one meanwhile."""
+        number = f"{int(self.numbers[-1]) + 1 if self.numbers else 0:06d}"
+        self._folder.touch(f"{number}/{_STARTED}")
+        return number
+
+    def finish(self, number: str, n_files: int, n_bytes: int) -> None:
+        manifest = {"files": "files", "n_files": n_files, "n_bytes": n_bytes}
+        self._folder.write_text(f"{number}/{MANIFEST}", json.dumps(manifest) + "\n")
 
-    def record() -> None:
-        if Folder(spark, destination.reports).exists("files/_SUCCESS"):
-            earlier = spark.read.schema("file string").parquet(f"{destination.reports}/files")
-            _set_aside(earlier.join(files, "file", "anti"), folder)
-        write_table(files, destination.reports, "files")
+    def is_finished(self, number: str) -> bool:
+        """A manifest that was cut short does not count."""
+        name = f"{number}/{MANIFEST}"
+        return self._folder.exists(name) and self._folder.read_text(name).endswith("}\n")
 
-    concurrently(spark, record, lambda: _write(lines, folder, files.count()))
+    def table(self, number: str) -> str:
+        return f"{self._folder.location}/{number}/files"
 
+    def files(self, *numbers: str) -> DataFrame:
+        reader = self._spark.read.schema("file string, staged string, n_bytes bigint, crc32 bigint")
+        return reader.parquet(*map(self.table, numbers))
 
-def _write(lines: DataFrame, folder: Folder, n_files: int) -> None:
-    # Opening a file costs more than filling a small one, so few bytes must not mean few tasks.
-    n_tasks = min(task_count(lines), 2 * n_files + 1)
-    ordered = lines.repartition(n_tasks, "file").sortWithinPartitions("file", "position").select("file", "line")
+    def visible(self) -> list[str]:
+        """The runs whose files may be in place: the last finished one, and later ones that got as far as renaming."""
+        found = []
+        for number in reversed(self.numbers):
+            if self._folder.count(f"{number}/files/part-*"):
+                found.append(number)
+            if self.is_finished(number):
+                break
+        return found
+
+
+def _within(folder: str, name: str) -> str:
+    return f"concat({literal(folder + '/')}, {name})"
+
+
+def write_text_files(lines: DataFrame, destination: Destination, *reports: Callable[[], object]) -> None:
+    """Publish rows of ``file``, ``position`` and ``line``. A file's name may start with a subfolder.
+
+    ``reports`` write whatever else belongs to the run, before it counts as complete. Files that the job wrote before
+    and no longer does would pass for current results, so they are kept in a new folder under ``superseded``. Nobody
+    else's files are touched.
+    """
+    spark, folder = lines.sparkSession, Folder(lines.sparkSession, destination.folder)
+    runs, root = _Runs(spark, destination), folder.qualified_location()
+    earlier, number = runs.visible(), runs.start()
+    ordered = lines.repartition(task_count(lines), "file").sortWithinPartitions("file", "position")
     with folder.staging() as staging:
-        if n_files > FEW_FILES and (in_tasks := folder.for_tasks()):
-            folder.make_folder(staging)
-            _write_from_tasks(ordered, in_tasks, staging)
-        else:
-            _write_through_hadoop(ordered, folder, staging)
-
-
-def _set_aside(outdated: DataFrame, folder: Folder) -> None:
-    shelf, in_tasks = f"superseded/{uuid.uuid4().hex}", folder.for_tasks()
-
-    def move_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_tasks.require_shared("reports")
-        for batch in batches:
-            for name in filter(in_tasks.is_file, batch["file"].to_pylist()):
-                in_tasks.move(name, f"{shelf}/{name}")
-            yield batch
-
-    if in_tasks:
-        outdated.mapInArrow(move_partition, "file string").write.format("noop").mode("append").save()
-        return
-    for (name,) in outdated.toLocalIterator():
-        if folder.is_file(name):
-            folder.make_folder(posixpath.dirname(f"{shelf}/{name}"))
-            folder.move(name, f"{shelf}/{name}")
-
-
-def _write_from_tasks(ordered: DataFrame, folder: TaskFolder, staging: str) -> None:
-    """Tasks that reach the folder write and rename their own files. A retry just replaces them."""
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder.require_shared(staging)
-        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["line"].to_pylist()))
-        for name, file_rows in groupby(rows, key=itemgetter(0)):
-            unfinished = f"{staging}/{uuid.uuid4().hex}"
-            stream = folder.system.open_output_stream(folder.path(unfinished), compression=None)
-            with io.TextIOWrapper(stream, encoding="utf-8", newline="") as file:
-                file.writelines(f"{line}\n" for _, line in file_rows)
-            folder.move(unfinished, name)
-            yield pa.record_batch({"file": [name]})
-
-    ordered.mapInArrow(write_partition, "file string").write.format("noop").mode("append").save()
-
-
-def _write_through_hadoop(ordered: DataFrame, folder: Folder, staging: str) -> None:
-    """On any file system, Spark can write one part per file, and those are then renamed."""
-    writer = ordered.write.partitionBy("file").options(maxRecordsPerFile=0, compression="none")
-    writer.text(f"{folder.location}/{staging}")
-    parts = folder.names(f"{staging}/file=*/part-*")
-    targets = [unquote(part.split("/")[1].removeprefix("file=")) for part in parts]
-    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(folder.make_folder, set(map(posixpath.dirname, targets))))
-        list(pool.map(folder.move, parts, targets))
+        staged = write_staged(ordered.selectExpr("file", r"binary(line || '\n') AS content"), f"{root}/{staging}")
+        concurrently(spark, partial(staged.write.parquet, runs.table(number)), *reports)
+        files = runs.files(number)
+        moves = files.select(*named(path=_within(f"{root}/{staging}", "staged"), target=_within(root, "file")), "n_bytes")
+        if earlier:
+            outdated = runs.files(*earlier).select("file").subtract(files.select("file"))
+            shelf = f"{root}/superseded/{uuid.uuid4().hex}"
+            moves = moves.union(outdated.selectExpr(_within(root, "file"), _within(shelf, "file"), "NULL"))
+        counts = "count(n_bytes)", "coalesce(sum(n_bytes), 0)", "count(n_bytes) FILTER (WHERE NOT arrived)"
+        n_files, n_bytes, n_lost = move_files(moves).selectExpr(*counts).first()
+    if n_lost:
+        raise IncompleteOutputError(f"{n_lost} of {n_files} files could not be put in place in {destination.folder}")
+    runs.finish(number, n_files, n_bytes)
+
+
+def published_files(spark: SparkSession, destination: Destination) -> DataFrame:
+    """``file, n_bytes, crc32`` of the job's output. Fails unless its latest run finished, whatever earlier ones did."""
+    runs = _Runs(spark, destination)
+    if not runs.numbers or not runs.is_finished(runs.numbers[-1]):
+        raise IncompleteOutputError(f"{destination.job} has not finished writing its files to {destination.folder}")
+    return runs.files(runs.numbers[-1]).drop("staged")
+
+
+def damaged_files(spark: SparkSession, destination: Destination) -> DataFrame:
+    """The ``published_files`` that are gone or no longer hold what was written."""
+    files = published_files(spark, destination)
+    paths = files.select("*", *named(path=_within(Folder(spark, destination.folder).qualified_location(), "file")))
+    checked = add_checksums(paths.repartition(task_count(files), "file"))
+    return checked.where("NOT found_crc32 <=> crc32").select(files.columns)

@@ -5,23 +5,28 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgewise.errors import IncompleteOutputError
 from edgewise.filesystem import Folder
 from edgewise.functions.sql import is_in, literal, literal_array
-from edgewise.runtime import collect_at_most, fits_broadcast, store_columns
+from edgewise.runtime import collect_at_most, mark_wanted, materialize, prefilter, store_columns
 from edgewise.sources import folders
 from edgewise.sources.atlas import Atlases
-from edgewise.sources.matrices import parse_matrices
+from edgewise.sources.matrices import check_matrices, parse_listed_matrices, parse_matrices
 from edgewise.sources.motion import parse_motion
 from edgewise.sources.phenotype import parse_phenotype
 from edgewise.sources.runs import CONNECTOME, CONNECTOME_BYTES, MATRIX, SIDECAR, FileKind, find_runs
+from edgewise.sources.sheets import read_sheet
 from edgewise.sources.tables import read_table, stored_atlas, stream_table
+from edgewise.sources.walking import read_whole
 
 # The atlas of the run files whose names are older than the ``_atlas-`` part, unless the archive records its own.
 DEFAULT_ATLAS = "Core12"
 MAX_STRATEGIES = 10_000
 FILE_TABLES = ("sidecar_files", "matrix_files", "run_motion", "run_edges")
+# A purge leaves one marker here before it changes a parsed archive's tables, and another when it has finished.
+PURGE_MARKERS = "_purges"
 
-_STORED = ("path", *CONNECTOME, "n_rois", "status", "edges")
+_STORED = ("path", *CONNECTOME, "n_rois", "status", "first_edge", "edges")
 
 
 def scope_of(strategies: Sequence[str], atlas: str) -> str:
@@ -40,9 +45,8 @@ class Archive:
         self.table = cache(load)
         self.default_atlas = default_atlas
 
-    @classmethod
+    @staticmethod
     def from_files(
-        cls,
         spark: SparkSession,
         input_dir: str,
         phenotype: str,
@@ -54,14 +58,15 @@ class Archive:
 
         Run files that name no atlas belong to the first one. With ``strategies``, only theirs are read.
         """
+        listing = cache(lambda: folders.list_tree(spark, input_dir, [SIDECAR.ending, MATRIX.ending], strategies))
         readers = {
-            "participants": lambda: folders.read_sheet(spark, phenotype, quoted),
-            "sidecar_files": lambda: folders.read_tree(spark, input_dir, SIDECAR.ending, strategies),
-            "matrix_files": lambda: folders.read_tree(spark, input_dir, MATRIX.ending, strategies),
+            "participants": lambda: read_sheet(spark, phenotype, quoted),
+            "sidecar_files": listing,
+            "matrix_files": listing,
             "atlas_files": lambda: folders.read_label_files(spark, atlas_files),
             "strategies": lambda: spark.sql(f"SELECT explode({literal_array(strategies)}) AS strategy"),
         }
-        return cls(lambda name: readers[name](), default_atlas=next(iter(atlas_files)))
+        return TreeArchive(lambda name: readers[name](), default_atlas=next(iter(atlas_files)))
 
     def only_files(self, condition: str) -> "Archive":
         """The same archive with only the files that meet ``condition``, such as one delivery's."""
@@ -85,54 +90,99 @@ class Archive:
     def phenotype(self) -> DataFrame:
         return parse_phenotype(self.table("participants"))
 
-    def runs(self, kind: FileKind, scope: str | None = None) -> DataFrame:
+    def _listed(self, kind: FileKind, scope: str | None) -> DataFrame:
         found = find_runs(self.table(f"{kind.name}_files"), kind, self.default_atlas)
         return found.where(scope) if scope else found
 
+    def _restricted(self, files: DataFrame, connectomes: DataFrame) -> DataFrame:
+        return prefilter(files, connectomes, CONNECTOME_BYTES * connectomes.count())
+
+    def _parsed(self, matrices: DataFrame, wanted: str) -> DataFrame:
+        return parse_matrices(matrices, self.atlases, wanted)
+
+    def runs(self, kind: FileKind, scope: str | None = None) -> DataFrame:
+        """Run files of one kind, with their content."""
+        return self._listed(kind, scope)
+
     def listing(self, scope: str | None = None) -> DataFrame:
         """Run files of both kinds, without their content."""
-        return self.runs(SIDECAR, scope).unionByName(self.runs(MATRIX, scope)).drop("content")
+        return self._listed(SIDECAR, scope).unionByName(self._listed(MATRIX, scope)).drop("content")
 
     def motion(self, scope: str | None = None) -> DataFrame:
         return parse_motion(self.runs(SIDECAR, scope))
 
+    def matrix_checks(self, scope: str | None = None) -> DataFrame:
+        """One row for each matrix, with its ``status`` but no cells."""
+        return check_matrices(self.runs(MATRIX, scope), self.atlases)
+
     def matrices(self, scope: str | None = None) -> DataFrame:
-        return parse_matrices(self.runs(MATRIX, scope), self.atlases)
+        """The parsed matrices. A large one has several rows, of which one has its ``status``."""
+        return self._parsed(self._listed(MATRIX, scope), "true")
 
     def stored_matrices(
-        self, scope: str | None = None, keep: Sequence[str] = (), cells_for: DataFrame | None = None
+        self,
+        scope: str | None = None,
+        keep: Sequence[str] = (),
+        cells_for: DataFrame | None = None,
+        only_for: DataFrame | None = None,
     ) -> DataFrame:
         """The matrices parsed once, for jobs that need both their statuses and their edges.
 
-        ``cells_for`` lists the strategies, atlases and subjects whose edges will be read. If it is small enough to
-        broadcast, other files are only checked. Otherwise all are parsed, which costs less than shuffling their text.
+        Both optional tables list strategies, atlases and subjects. Files outside ``cells_for`` are only checked, and
+        those outside ``only_for`` are left out. No text is shuffled for this: with a list that is too long to
+        broadcast, a Bloom filter lets a few more files through.
         """
-        files, wanted = self.runs(MATRIX, scope), "true"
-        if cells_for is not None and fits_broadcast(files.sparkSession, CONNECTOME_BYTES * cells_for.count()):
-            marks = cells_for.selectExpr(*CONNECTOME, "true AS _wanted").distinct()
-            files, wanted = files.join(marks.hint("broadcast"), list(CONNECTOME), "left"), "_wanted"
-        return store_columns(parse_matrices(files, self.atlases, wanted).select(*_STORED, *keep))
+        files, wanted = self._listed(MATRIX, scope), "true"
+        if only_for is not None:
+            files = self._restricted(files, only_for.select(*CONNECTOME))
+        if cells_for is not None:
+            wanted = "_wanted"
+            files = mark_wanted(files, cells_for.select(*CONNECTOME), CONNECTOME_BYTES * cells_for.count(), wanted)
+        return store_columns(self._parsed(files, wanted).select(*_STORED, *keep))
+
+
+class TreeArchive(Archive):
+    """An archive in a folder tree. Its file tables are only a listing, and files are opened once they are needed."""
+
+    def _restricted(self, files: DataFrame, connectomes: DataFrame) -> DataFrame:
+        return materialize(super()._restricted(files, connectomes))
+
+    def _parsed(self, matrices: DataFrame, wanted: str) -> DataFrame:
+        return parse_listed_matrices(matrices, self.atlases, wanted)
+
+    def runs(self, kind: FileKind, scope: str | None = None) -> DataFrame:
+        return read_whole(self._listed(kind, scope))
+
+    def matrix_checks(self, scope: str | None = None) -> DataFrame:
+        return self._parsed(self._listed(MATRIX, scope), "false").drop("first_edge", "edges")
 
 
 class ParsedArchive(Archive):
     """An archive whose run files were parsed before, into the tables ``run_motion`` and ``run_edges``."""
 
-    def runs(self, kind: FileKind, scope: str | None = None) -> DataFrame:
+    def _listed(self, kind: FileKind, scope: str | None) -> DataFrame:
         return self.table("run_motion" if kind == SIDECAR else "run_edges").where(scope or "true")
 
     def listing(self, scope: str | None = None) -> DataFrame:
-        sidecars, matrices = self.motion(scope), self.matrices(scope)
+        sidecars, matrices = self.motion(scope), self.matrix_checks(scope)
         shared = [column for column in sidecars.columns if column in matrices.columns]
         return sidecars.select(shared).union(matrices.select(shared))
 
     def motion(self, scope: str | None = None) -> DataFrame:
         return self.runs(SIDECAR, scope)
 
+    def matrix_checks(self, scope: str | None = None) -> DataFrame:
+        return self.matrices(scope).where("status IS NOT NULL").drop("first_edge", "edges")
+
     def matrices(self, scope: str | None = None) -> DataFrame:
         return self.runs(MATRIX, scope)
 
     def stored_matrices(
-        self, scope: str | None = None, keep: Sequence[str] = (), cells_for: DataFrame | None = None
+        self,
+        scope: str | None = None,
+        keep: Sequence[str] = (),
+        cells_for: DataFrame | None = None,
+        only_for: DataFrame | None = None,
     ) -> DataFrame:
         return self.matrices(scope).select(*_STORED, *keep)
 
@@ -141,7 +191,10 @@ def open_archive(spark: SparkSession, source: str | Archive) -> Archive:
     """``source`` itself, or the archive held as tables, raw or parsed, in that folder."""
     if isinstance(source, Archive):
         return source
-    kind = ParsedArchive if Folder(spark, source).exists("run_edges.parquet") else Archive
+    folder = Folder(spark, source)
+    if folder.count(f"{PURGE_MARKERS}/*") % 2:
+        raise IncompleteOutputError(f"a purge of {source} stopped midway; run it again")
+    kind = ParsedArchive if folder.exists("run_edges.parquet") else Archive
     return kind(partial(read_table, spark, source), stored_atlas(spark, source) or DEFAULT_ATLAS)
 
 

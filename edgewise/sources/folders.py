@@ -1,24 +1,15 @@
 """Raw files on any Hadoop file system, read into the same shapes as the input tables."""
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.errors import EdgewiseError
-from edgewise.filesystem import Folder, escape_glob
+from edgewise.filesystem import Folder
 from edgewise.functions.sql import literal
-from edgewise.sources.walking import read_tree_in_tasks
-
-
-def read_sheet(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
-    """A tab-separated file with a header. Every column stays text, so ids keep leading zeros.
-
-    Set ``quoted`` for exports that wrap fields in double quotes.
-    """
-    quoting = {"quote": '"', "escape": '"', "multiLine": True} if quoted else {"quote": ""}
-    return spark.read.csv(path, sep="\t", header=True, **quoting)
+from edgewise.sources.walking import read_whole, walk
 
 
 def read_label_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -31,45 +22,22 @@ def read_label_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
     return reduce(DataFrame.union, files)
 
 
-def read_tree(
-    spark: SparkSession, root: str, ending: str, strategies: Sequence[str] = (), known: DataFrame | None = None
-) -> DataFrame:
-    """``path, modified_at, content`` of the subject files with that ending, in every folder under ``root``.
+def _any_of(texts: Sequence[str]) -> str:
+    return f"(?:{'|'.join(map(re.escape, texts))})"
 
-    Naming ``strategies`` keeps all other files from being opened. Files whose ``path`` is in ``known`` are left out.
-    Tasks list a tree that they can reach; see ``Folder.for_tasks``. Any other is listed by Spark's file index.
-    """
+
+def list_tree(spark: SparkSession, root: str, endings: Sequence[str], strategies: Sequence[str] = ()) -> DataFrame:
+    """``path, modified_at, n_bytes`` of the subject files with those endings under ``root``, of ``strategies`` or all."""
     folder = Folder(spark, root)
     if not folder.exists(""):
         raise EdgewiseError(f"there is no folder {root}")
-    if folder.for_tasks():
-        wanted = f".*feature-(?:{'|'.join(map(re.escape, strategies))})_" if strategies else ""
-        return read_tree_in_tasks(spark, folder, re.compile(f"(?s)sub-{wanted}.*{re.escape(ending)}"), known)
-    wanted = f"*feature-{{{','.join(map(escape_glob, strategies))}}}_" if strategies else ""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"sub-{wanted}*{ending}")
-    scan = reader.load([root, *_hidden_folders(folder)])
-    files = scan.selectExpr("path", "modificationTime AS modified_at", "string(content) AS content")
-    if (empty := _unscanned_paths(scan)) is not None:
-        files = files.union(empty.selectExpr("path", "timestamp(NULL)", "''"))
-    return files if known is None else files.join(known, "path", "anti")
-
-
-def _hidden_folders(folder: Folder) -> Iterator[str]:
-    """Patterns for the folders whose names start with ``_`` or ``.``, which Spark enters only when it is told to."""
-    above = ""
-    while folder.count(f"{above}*"):
-        if folder.count(f"{above}[_.]*/*"):
-            yield f"{escape_glob(folder.location)}/{above}[_.]*"
-        above += "*/"
+    wanted = f".*feature-{_any_of(strategies)}_" if strategies else ""
+    return walk(spark, folder.qualified_location(), f"(?s)sub-{wanted}.*{_any_of(endings)}")
 
 
-def _unscanned_paths(scan: DataFrame) -> DataFrame | None:
-    """The files of zero bytes, which Spark lists but does not scan. An empty sidecar must still reject its subject."""
-    # The listing stays in the JVM: ``DataFrame.inputFiles`` would fetch it one name at a time.
-    spark, listed = scan.sparkSession, scan._jdf.inputFiles()
-    if len(listed) == scan.count():
-        return None
-    sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed)
-    uris = spark._jsparkSession.createDataset(sequence, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    as_scanned = "url_decode(replace(replace(value, ':///', ':/'), '+', '%2B')) AS path"
-    return DataFrame(uris.toDF(), spark).selectExpr(as_scanned).join(scan, "path", "anti")
+def read_tree(
+    spark: SparkSession, root: str, ending: str, strategies: Sequence[str] = (), known: DataFrame | None = None
+) -> DataFrame:
+    """``path, modified_at, content`` of such files. Those whose ``path`` is in ``known`` are not opened."""
+    files = list_tree(spark, root, [ending], strategies)
+    return read_whole(files if known is None else files.join(known.select("path"), "path", "anti"))

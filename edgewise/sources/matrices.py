@@ -1,14 +1,24 @@
-"""Correlation matrices: square TSV files, parsed where they are read and kept as one array per file."""
+"""Correlation matrices: square TSV files, parsed where they are read into arrays of their edges.
+
+A parsed row holds the ``edges`` of a range of lines, numbered from ``first_edge``. A small matrix is one such row. A
+large one is several, so no row grows with the square of its atlas. Exactly one row of every file has its ``status``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from edgewise.functions.cells import MISSING_TOKENS, fields, is_missing, lines, number
-from edgewise.functions.sql import literal, named
+from edgewise.functions.sql import literal, named, over, over_earlier
 from edgewise.functions.triangle import count_edges, edge_regions
+from edgewise.runtime import materialize
 from edgewise.sources.atlas import Atlases
 from edgewise.sources.runs import CONNECTOME
+from edgewise.sources.walking import cut_into_ranges, read_ranges, read_whole
+
+# A text that is at hand is split into about this many cells at a time, and a file is read this many bytes at a time.
+PIECE_CELLS = 2**16
+RANGE_BYTES = 2**20
 
 # Cells that are certainly valid: the usual spelling of a correlation, any other decimal too small
 # to overflow a float, or a missing token.
@@ -19,59 +29,114 @@ _SAFE_CELL = "|".join(
         *(rf"\Q{token}\E" for token in MISSING_TOKENS),
     ]
 )
-# A square of such cells, given its number of tabs per line and of lines. One match clears a whole file
-# without splitting it; only the few files that fail are taken apart to find the reason.
-_SAFE_SQUARE = "concat({}, n_rois - 1, {}, n_rois, {})".format(
-    literal(rf"\A(?:\r?\n)*+(?:(?!\z)(?:(?:{_SAFE_CELL})\t){{"),
-    literal(rf"}}+(?:{_SAFE_CELL})(?:(?:\r?\n)++|\z)){{"),
-    literal(r"}+\z"),
-)
-
-_CELLS = f"transform({lines('content')}, line -> {fields('line')})"
+_LINES = lines("content")
 _VALID_CELL = f"{is_missing('cell')} OR {number('cell', 'float')} IS NOT NULL"
-_STATUS = f"""CASE
-    WHEN n_rois IS NULL THEN 'unknown_atlas'
-    WHEN n_rois > 0 AND regexp_instr(content, {_SAFE_SQUARE}) = 1 THEN 'ok'
-    WHEN transform({_CELLS}, line -> size(line)) != array_repeat(n_rois, n_rois) THEN 'bad_shape'
-    WHEN forall(flatten({_CELLS}), cell -> {_VALID_CELL}) THEN 'ok'
-    ELSE 'bad_cell' END"""
 
-# Only the text to the right of the diagonal is split into cells.
-_LINE_ENDS = rf"transform({lines('content')}, (line, i) -> substring_index(line, '\t', i + 1 - n_rois))"
-_UPPER_TEXT = rf"array_join({_LINE_ENDS}, '\t')"
-_UPPER = f"slice({fields(_UPPER_TEXT)}, 1, int({count_edges('n_rois')}))"
 
+def _status(n_lines: str) -> str:
+    """Whether ``content`` is that many lines of ``n_rois`` valid cells.
 
-def _as_floats(cells: str) -> str:
+    One match clears a whole text without splitting it; only the few that fail are taken apart to find the reason.
+    """
+    safe_lines = "concat({}, n_rois - 1, {}, {}, {})".format(
+        literal(rf"\A(?:\r?\n)*+(?:(?!\z)(?:(?:{_SAFE_CELL})\t){{"),
+        literal(rf"}}+(?:{_SAFE_CELL})(?:(?:\r?\n)++|\z)){{"),
+        n_lines,
+        literal(r"}+\z"),
+    )
+    return f"""CASE
+        WHEN n_rois IS NULL THEN 'unknown_atlas'
+        WHEN n_rois > 0 AND regexp_instr(content, {safe_lines}) = 1 THEN 'ok'
+        WHEN transform({_LINES}, line -> size({fields("line")})) != array_repeat(n_rois, {n_lines}) THEN 'bad_shape'
+        WHEN forall({_LINES}, line -> forall({fields("line")}, cell -> {_VALID_CELL})) THEN 'ok'
+        ELSE 'bad_cell' END"""
+
+
+def _upper_cells(first_line: str) -> str:
+    """The cells above the diagonal, for ``content`` that starts at that line. Only that part of the text is split."""
+    line_ends = rf"transform({_LINES}, (line, i) -> substring_index(line, '\t', {first_line} + i + 1 - n_rois))"
+    upper_text = rf"array_join({line_ends}, '\t')"
+    return f"slice({fields(upper_text)}, 1, int({count_edges(f'(n_rois - {first_line})')}))"
+
+
+def _as_floats(cells: str, condition: str = "status = 'ok'") -> str:
     parsed = f"transform({cells}, cell -> IF({is_missing('cell')}, NULL, try_cast(cell AS float)))"
-    return f"IF(status = 'ok', {parsed}, NULL)"
+    return f"IF({condition}, {parsed}, NULL)"
 
 
-def _check_and_split(matrices: DataFrame, atlases: Atlases) -> DataFrame:
-    return (
-        matrices.select("*", *named(n_rois=atlases.n_rois()))
-        # Generating the status keeps later filters on it from repeating the whole check.
-        .selectExpr("*", f"stack(1, {_STATUS}) AS status")
-        .select("*", *named(edges=_as_floats(_UPPER)))
+def _checked(matrices: DataFrame, atlases: Atlases) -> DataFrame:
+    # Generating the status keeps later filters on it from repeating the whole check.
+    status = f"stack(1, {_status('n_rois')}) AS status"
+    return matrices.select("*", *named(n_rois=atlases.n_rois())).selectExpr("*", status)
+
+
+def _parse_pieces(pieces: DataFrame, has_status: str, has_edges: str) -> DataFrame:
+    """Turn the ``content`` of ranges of lines that start at ``first_line`` into ``first_edge`` and ``edges``."""
+    return pieces.selectExpr(
+        "* EXCEPT (status, first_line, content)",
+        f"IF({has_status}, status, NULL) AS status",
+        f"int({count_edges('n_rois')} - {count_edges('(n_rois - first_line)')}) AS first_edge",
+        f"{_as_floats(_upper_cells('first_line'), has_edges)} AS edges",
     )
 
 
+def check_matrices(matrices: DataFrame, atlases: Atlases) -> DataFrame:
+    """Replace ``content`` by ``n_rois`` and a ``status``: ``unknown_atlas``, ``bad_shape``, ``bad_cell`` or ``ok``."""
+    return _checked(matrices, atlases).drop("content")
+
+
 def parse_matrices(matrices: DataFrame, atlases: Atlases, wanted: str = "true") -> DataFrame:
-    """Replace ``content`` by ``n_rois``, ``status`` and ``edges``, the cells above the diagonal.
+    """``check_matrices``, with ``first_edge`` and ``edges``, the cells above the diagonal.
+
+    Only ok files that meet the condition ``wanted`` have edges. Cells are rounded to 32-bit floats, and missing ones
+    are null.
+    """
+    has_edges, step = f"status = 'ok' AND ({wanted})", f"int(ceil({PIECE_CELLS} / n_rois))"
+    piece = "named_struct('first_line', {}, 'content', {})".format
+    some_lines = piece("first", rf"concat_ws('\n', slice(every_line, first + 1, {step}))")
+    cut = f"transform(array({_LINES}), every_line -> transform(sequence(0, n_rois - 1, {step}), first -> {some_lines}))"
+    pieces = f"IF({has_edges} AND bigint(n_rois) * n_rois > {PIECE_CELLS}, {cut}[0], array({piece(0, 'content')}))"
+    split = _checked(matrices, atlases).selectExpr("* EXCEPT (content)", f"inline({pieces})")
+    return _parse_pieces(split, "first_line = 0", has_edges)
+
+
+def _read_text(ranges: DataFrame) -> DataFrame:
+    return read_ranges(ranges).selectExpr("* EXCEPT (content)", "string(content) AS content")
+
+
+def _parse_in_ranges(files: DataFrame, atlases: Atlases, wanted: str) -> DataFrame:
+    """Many tasks share each file. A first pass checks the ranges, and numbers their lines by a shuffle of the counts.
 
-    ``status`` is ``unknown_atlas``, ``bad_shape``, ``bad_cell`` or ``ok``; only ok files that meet the condition
-    ``wanted`` have edges. Cells are rounded to 32-bit floats, and missing ones are null.
+    The second pass reads again only the files that are ok and wanted, and knows where each line's diagonal is.
     """
-    parsed = _check_and_split(matrices, atlases)
-    return parsed.selectExpr("* EXCEPT (content, edges)", f"IF({wanted}, edges, NULL) AS edges")
+    ranges = _read_text(cut_into_ranges(files, RANGE_BYTES).drop("n_bytes"))
+    sized = ranges.select("*", *named(n_rois=atlases.n_rois(), n_lines=f"size({_LINES})"))
+    checked, in_file = sized.selectExpr("* EXCEPT (content)", f"{_status('n_lines')} AS own"), over(["path"])
+    status = f"""CASE WHEN n_rois IS NULL THEN own
+        WHEN sum(n_lines) {in_file} != n_rois OR bool_or(own = 'bad_shape') {in_file} THEN 'bad_shape'
+        WHEN bool_or(own = 'bad_cell') {in_file} THEN 'bad_cell' ELSE 'ok' END"""
+    first_line = f"int(coalesce(sum(n_lines) {over_earlier(['path'], ['start'])}, 0))"
+    placed = materialize(checked.select("*", *named(status=status, first_line=first_line)).drop("own"))
+    needed = _read_text(placed.where(f"status = 'ok' AND n_lines > 0 AND ({wanted})"))
+    verdicts = placed.where("start = 0").selectExpr("*", "string(NULL) AS content")
+    pieces = verdicts.unionByName(needed).drop("start", "end", "n_lines")
+    return _parse_pieces(pieces, "content IS NULL", "content IS NOT NULL")
+
+
+def parse_listed_matrices(files: DataFrame, atlases: Atlases, wanted: str = "true") -> DataFrame:
+    """``parse_matrices`` for files that have only been listed, with ``n_bytes``. None that is large is ever read whole."""
+    is_large = f"n_bytes > {RANGE_BYTES}"
+    parsed, large = parse_matrices(read_whole(files.where(f"NOT {is_large}")), atlases, wanted), files.where(is_large)
+    return parsed if large.isEmpty() else parsed.unionByName(_parse_in_ranges(large, atlases, wanted))
 
 
 def inspect_matrices(matrices: DataFrame, atlases: Atlases) -> DataFrame:
     """Each file's status, and for ok files the oddities that a study would silently accept."""
+    cells = f"transform({_LINES}, line -> {fields('line')})"
     mirror = "flatten(transform(cells, (line, i) -> transform(slice(cells, i + 2, n_rois), below -> below[i])))"
     return (
-        _check_and_split(matrices, atlases)
-        .select("*", *named(cells=_CELLS))
+        _checked(matrices, atlases)
+        .select("*", *named(edges=_as_floats(_upper_cells("0")), cells=cells))
         .select(
             "path",
             "status",
@@ -88,11 +153,11 @@ def run_edges(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per ok file and edge, with the file's keys and the columns in ``keep``."""
     return parsed.selectExpr("*", "posexplode(edges) AS (position, correlation)").select(
         "path",
-        *named(edge_index="bigint(position)"),
+        *named(edge_index="bigint(first_edge + position)"),
         "subject",
         "strategy",
         "atlas",
-        *named(**edge_regions("position", "n_rois")),
+        *named(**edge_regions("edge_index", "n_rois")),
         "correlation",
         *keep,
     )

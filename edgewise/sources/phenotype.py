@@ -11,7 +11,7 @@ from edgewise.functions.sql import identifier, literal, literal_array, named
 REQUIRED_COLUMNS = ("participant_id", "diagnosis", "gender", "age")
 
 _ID = "string(participant_id)"
-_SUBJECT = f"IF(startswith({_ID}, 'sub-'), {_ID}, concat('sub-', {_ID}))"
+SUBJECT = f"IF(startswith({_ID}, 'sub-'), {_ID}, concat('sub-', {_ID}))"
 
 
 def require_columns(table: DataFrame, columns: Iterable[str]) -> None:
@@ -48,7 +48,7 @@ def _by_column(sheet: DataFrame, cells: str) -> str:
 def identified_rows(sheet: DataFrame) -> DataFrame:
     """``subject`` and ``cells`` of the rows that have an id. File names spell ids with ``sub-``."""
     require_columns(sheet, REQUIRED_COLUMNS)
-    return sheet.where(f"NOT {is_missing(_ID)}").select(*named(subject=_SUBJECT, cells=_cells(sheet)))
+    return sheet.where(f"NOT {is_missing(_ID)}").select(*named(subject=SUBJECT, cells=_cells(sheet)))
 
 
 def parse_phenotype(sheet: DataFrame) -> DataFrame:

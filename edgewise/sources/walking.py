@@ -1,96 +1,50 @@
-"""Listing and reading a folder tree in tasks, so that no one process holds all its paths."""
+"""Listing and reading a folder tree in tasks, so that no one process holds all its paths or all of a large file."""
 
-import os
-import re
-from collections import deque
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
-from pathlib import Path
+from functools import reduce
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.filesystem import Folder, TaskFolder
 from edgewise.functions.sql import literal
 from edgewise.joins import task_count
 from edgewise.runtime import materialize
+from edgewise.task_files import list_folders, read_lines
 
 # After this many entries, a task hands the folders that it has not entered to the next step's tasks.
 ENTRIES_PER_TASK = 5_000
 FILES_PER_TASK = 5_000
-BYTES_PER_BATCH = 2**24
+BYTES_PER_TASK = 2**27
 
-_ENTRIES = pa.schema({"name": pa.string(), "is_folder": pa.bool_(), "micros": pa.int64()})
 
-# An entry's own name, whether it is a folder to enter, and for a wanted file its modification time in microseconds.
-_Entry = tuple[str, bool, int | None]
+def walk(spark: SparkSession, root: str, wanted: str) -> DataFrame:
+    """``path, modified_at, n_bytes`` of the files under ``root`` whose names match ``wanted``, in hidden folders too.
 
+    Each step lists the folders that the one before left over. A folder's entries stream from the file system's pages
+    into the step's stored result, so even a flat folder of millions takes no memory. Only counts come back.
+    """
+    folders, n_folders, steps = spark.sql(f"SELECT {literal(root + '/')} AS path"), 1, []
+    while n_folders:
+        spread = folders.repartition(min(n_folders, task_count(folders)), "path")
+        entries = materialize(list_folders(spread, wanted, ENTRIES_PER_TASK))
+        folders = entries.where("n_bytes IS NULL")
+        n_folders = folders.count()
+        steps.append(entries.where("n_bytes IS NOT NULL"))
+    return reduce(DataFrame.union, steps).selectExpr("path", "timestamp_millis(millis) AS modified_at", "n_bytes")
 
-def _leads_back(entry: os.DirEntry) -> bool:
-    return entry.is_symlink() and Path(entry.path).parent.resolve().is_relative_to(Path(entry.path).resolve())
-
-
-def _list_mounted(tree: TaskFolder, wanted: re.Pattern, folder: str) -> Iterator[_Entry]:
-    with os.scandir(tree.path(folder)) as entries:
-        for entry in entries:
-            micros = entry.stat().st_mtime_ns // 1000 if wanted.fullmatch(entry.name) and entry.is_file() else None
-            yield entry.name, entry.is_dir() and not _leads_back(entry), micros
-
-
-def _list_remote(tree: TaskFolder, wanted: re.Pattern, folder: str) -> Iterator[_Entry]:
-    for entry in tree.system.get_file_info(fs.FileSelector(tree.path(folder))):
-        micros = entry.mtime_ns // 1000 if wanted.fullmatch(entry.base_name) and entry.is_file else None
-        yield entry.base_name, entry.type == fs.FileType.Directory, micros
-
-
-def _walk(spark: SparkSession, list_folder: Callable[[str], Iterator[_Entry]]) -> tuple[DataFrame, int]:
-    """The wanted files' ``name`` within the tree and modification time in ``micros``, and how many they are."""
-
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pending, n_entered, n_seen = deque(batch["name"].to_pylist()), 0, 0
-            files = []
-            while pending and (n_entered < len(batch) or n_seen < ENTRIES_PER_TASK):
-                folder, n_entered = pending.popleft(), n_entered + 1
-                for name, is_folder, micros in list_folder(folder):
-                    n_seen += 1
-                    if is_folder:
-                        pending.append(f"{folder}{name}/")
-                    elif micros is not None:
-                        files.append({"name": folder + name, "micros": micros})
-            yield pa.RecordBatch.from_pylist(files + [{"name": name, "is_folder": True} for name in pending], _ENTRIES)
 
-    folders, n_folders, steps, n_files = spark.sql("SELECT '' AS name"), 1, [], 0
-    while n_folders:
-        spread = folders.repartition(min(n_folders, task_count(folders)), "name")
-        entries = materialize(spread.mapInArrow(enter, "name string, is_folder boolean, micros bigint"))
-        n_folders, n_found = entries.selectExpr("count(is_folder)", "count(micros)").first()
-        folders, n_files = entries.where("is_folder").select("name"), n_files + n_found
-        steps.append(entries.where("is_folder IS NULL").drop("is_folder"))
-    return reduce(DataFrame.union, steps), n_files
+def cut_into_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    """A row with ``start`` and ``end`` for every ``range_bytes`` of each file's ``n_bytes``, and one for an empty file."""
+    starts = f"explode(sequence(0L, greatest(n_bytes - 1, 0L), {range_bytes}L)) AS start"
+    return files.selectExpr("*", starts).selectExpr("*", f"least(start + {range_bytes}, n_bytes) AS end")
 
 
-def _read(tree: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        contents, n_bytes = [], 0
-        for done, name in enumerate(batch["name"].to_pylist(), start=1):
-            with tree.system.open_input_file(tree.path(name)) as file:
-                contents.append(file.read())
-            n_bytes += len(contents[-1])
-            if n_bytes >= BYTES_PER_BATCH or done == len(batch):
-                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
-                contents, n_bytes = [], 0
+def read_ranges(ranges: DataFrame) -> DataFrame:
+    """Add the bytes ``content`` of the whole lines that begin in each range. Only paths are shuffled, never content."""
+    n_ranges, n_bytes = ranges.selectExpr("count(*)", "coalesce(sum(end - start), 0)").first()
+    n_tasks = max(min(n_ranges, task_count(ranges)), 1 + n_ranges // FILES_PER_TASK, 1 + n_bytes // BYTES_PER_TASK)
+    return read_lines(ranges.repartition(n_tasks, "path", "start"))
 
 
-def read_tree_in_tasks(
-    spark: SparkSession, root: Folder, wanted: re.Pattern, known: DataFrame | None = None
-) -> DataFrame:
-    """``path, modified_at, content`` of the files with ``wanted`` names. Those with a ``known`` path are not opened."""
-    tree, path = root.for_tasks(), f"{literal(root.qualified_location())} || '/' || name AS path"
-    files, n_files = _walk(spark, partial(_list_mounted if root.mounted_path() else _list_remote, tree, wanted))
-    if known is not None:
-        files = files.selectExpr("*", path).join(known.select("path"), "path", "anti").drop("path")
-    spread = files.repartition(max(min(n_files, task_count(files)), 1 + n_files // FILES_PER_TASK), "name")
-    read = spread.mapInArrow(partial(_read, tree), "name string, micros bigint, content binary")
-    return read.selectExpr(path, "timestamp_micros(micros) AS modified_at", "string(content) AS content")
+def read_whole(files: DataFrame) -> DataFrame:
+    """Replace the listed files' ``n_bytes`` by their text, ``content``."""
+    read = read_ranges(files.selectExpr("* EXCEPT (n_bytes)", "0L AS start", "n_bytes AS end"))
+    return read.selectExpr("* EXCEPT (start, end, content)", "string(content) AS content")

@@ -26,7 +26,7 @@ class MatrixIngest(StreamJob):
 
     def __init__(self, arriving: Archive, folder: str):
         month = named(month=utc_month("received_at"))
-        parsed = arriving.matrices().select("path", *CONNECTOME, *month, "status", "n_rois", "edges")
+        parsed = arriving.matrices().select("path", *CONNECTOME, *month, "status", "n_rois", "first_edge", "edges")
         super().__init__(parsed, folder)
 
     def apply(self, batch: DataFrame, version: int) -> None:

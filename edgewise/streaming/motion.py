@@ -95,7 +95,8 @@ class CohortKeeper(StreamJob):
     def __init__(self, arriving: Archive, folder: str, atlas: str, limits: MotionLimits = DEFAULT_LIMITS):
         scope = scope_of(arriving.strategies, atlas)
         ready_at = "greatest(min(IF(kind = 'sidecar', received_at, NULL)), min(IF(status = 'ok', received_at, NULL)))"
-        super().__init__(gather_evidence(arriving.motion(scope), arriving.matrices(scope), ready_at=ready_at), folder)
+        evidence = gather_evidence(arriving.motion(scope), arriving.matrix_checks(scope), ready_at=ready_at)
+        super().__init__(evidence, folder)
         self.phenotype, self.limits = arriving.phenotype, limits
 
     def apply(self, batch: DataFrame, version: int) -> None:
