@@ -84,6 +84,9 @@ KEYS = {
     "outlier_runs": ["subject_id", "run_id"],
     "run_fingerprints": ["subject_id", "run_id"],
     "load_archive": ["strategy", "atlas"],
+    "cohort_history": [*CONNECTOME, "valid_from"],
+    "external_replication": [*FAMILY, "edge_index"],
+    "scan_batch_glm": EDGE,
     "region_centrality": ["subject_id", "roi"],
     "graph_measures_glm": ["measure", "roi"],
     "normative_deviation": ["subject_id"],

@@ -310,3 +310,15 @@ def edge_tests():
 
 def all_tables():
     return archive_tables() | bank_tables() | {"edge_tests": edge_tests()}
+
+
+def write_tree(folder):
+    """The archive as files. Returns the root of the run files, the participant sheet and each atlas's label file."""
+    tables = archive_tables()
+    sheet = [tables["participants"][0].keys(), *(person.values() for person in tables["participants"])]
+    contents = {row["path"]: row["content"] for row in tables["sidecar_files"] + tables["matrix_files"]}
+    contents["participants.tsv"] = "".join("\t".join(cell or "" for cell in row) + "\n" for row in sheet)
+    for name, content in (contents | {f"{atlas}.tsv": labels for atlas, labels in ATLASES.items()}).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return f"{folder}/tree", f"{folder}/participants.tsv", {atlas: f"{folder}/{atlas}.tsv" for atlas in ATLASES}

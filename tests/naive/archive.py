@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 
 from tests.naive import statistics as stats
+from tests.naive.findings import FAMILY, NaiveFindings
 from tests.naive.text import edges_of, number, read_atlases, read_rows, table, text
 
 ENDINGS = {"sidecar": "timeseries.json", "matrix": "desc-correlation_matrix.tsv"}
@@ -225,6 +226,55 @@ class NaiveArchive:
             )
         return pd.DataFrame(rows)
 
+    def purge_withdrawn(self, after):
+        """The account of a purge that turns this archive into the archive ``after``."""
+        listed, rows = {person["subject"] for person in after.people}, []
+        for (strategy, atlas), files in group(self.sidecars + self.matrices, itemgetter("strategy", "atlas")).items():
+            erased = [file["subject"] for file in files if file["subject"] not in listed]
+            cells = [cell for file in files if file["subject"] in listed for cell in file.get("edges", [])]
+            results = after.study(strategy, atlas)[1]
+            betas = results.dropna(subset="pvals")["betas"] if len(results) else pd.Series([], dtype=float)
+            rows.append(
+                {"strategy": strategy, "atlas": atlas, "n_erased_subjects": len(set(erased))}
+                | {"n_erased_files": len(erased), "n_kept_files": len(files) - len(erased)}
+                | {"n_kept_values": np.isfinite(cells).sum(), "n_tested": len(betas), "max_abs_beta": betas.abs().max()}
+            )
+        return pd.DataFrame(rows)
+
+    def cohort_history(self):
+        def status(files):
+            sidecars = [file for file in files if file["kind"] == "sidecar"]
+            readable = [file for file in sidecars if file["readable"]]
+            rules = {
+                "no_metadata": not sidecars,
+                "unreadable_metadata": readable != sidecars,
+                "fd_max": any(file["fd_max"] > 3.0 for file in readable),
+                "fd_mean": any(file["fd_mean"] > 0.5 for file in readable),
+                "no_matrix": not any(file.get("status") == "ok" for file in files),
+            }
+            return next((name for name, applies in rules.items() if applies), "member")
+
+        listed, rows = {person["subject"] for person in self.people if person["status"] == "ok"}, []
+        for key, files in by_connectome(f for f in self.sidecars + self.matrices if f["subject"] in listed).items():
+            period = {}
+            for moment in sorted({file["received_at"] for file in files}):
+                if (now := status([file for file in files if file["received_at"] <= moment])) != period.get("status"):
+                    period["valid_to"] = moment
+                    rows.append(period := dict(zip(KEYS, key), valid_from=moment, valid_to=None, status=now))
+        return pd.DataFrame(rows)
+
+    def external_replication(self, **arguments):
+        tests = NaiveFindings(self.data_dir).summarize_results().dropna(subset="betas")
+        findings = tests[(tests["qval"].round(10) <= 0.05) & (tests["betas"] != 0)]
+        own = concat(self.study(atlas=atlas, **arguments)[1].assign(atlas=atlas) for atlas in self.atlases)
+        rows = findings.merge(own, "left", ["atlas", "edge_index"], suffixes=("_outside", ""))
+        rows = rows.rename(columns={"betas_outside": "outside_betas", "betas": "own_betas"})
+        agrees = np.sign(rows["own_betas"]) == np.sign(rows["outside_betas"])
+        rows["p_replication"] = np.where(agrees, rows["pvals"] / 2, 1 - rows["pvals"] / 2)
+        q = rows.groupby(FAMILY)["p_replication"].transform(stats.qvalues)
+        verdicts = np.select([q.isna(), q <= 0.05], ["untested", "replicated"], "not_replicated")
+        return rows.assign(q_replication=q, verdict=verdicts)
+
     def read_phenotype(self):
         return pd.DataFrame(self.people)
 

@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 from edgewise import runtime
 from edgewise.inference import tiles
 from edgewise.learning import components, kmeans
-from edgewise.operators import design, fingerprints, graphs, least_squares, ranking, sparse_designs, study, study_batch
+from edgewise.operators import design, fingerprints, graphs, least_squares, level_equations, ranking, study, study_batch
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.study import Study
-from edgewise.sinks import text_files
+from edgewise.sources import matrices
 from edgewise.sources.archive import open_archive
 from tests import compare
 from tests.jobs import Naive, run_job, run_selected, settings
@@ -32,7 +32,7 @@ def tiny_limits(spark):
         patch.setattr(runtime, "ROWS_WORTH_COMBINING", 1000)
         patch.setattr(ranking, "MAX_GROUP_ROWS", 15)
         patch.setattr(least_squares, "MAX_LOCAL_CELLS", 0)
-        patch.setattr(text_files, "FEW_FILES", 0)
+        patch.setattr(matrices, "PIECE_CELLS", 14)
         patch.setattr(graphs, "SHARD_EDGES", 60)
         patch.setattr(graphs, "SHARD_REGIONS", 2)
         patch.setattr(graphs, "SHARD_FAN_IN", 3)
@@ -47,7 +47,7 @@ def tiny_limits(spark):
         patch.setattr(fingerprints, "BLOCK_RUNS", 150)
         patch.setattr(study, "MAX_NAMED_SCOPES", 1)
         patch.setattr(study_batch, "MAX_DENSE_TERMS", 6)
-        patch.setattr(sparse_designs, "SUMS_PER_TASK", 100)
+        patch.setattr(level_equations, "PRODUCTS_PER_TASK", 100)
         yield
 
 
@@ -64,6 +64,9 @@ def results(request, spark, data_dir, tiny_limits):
         "check_study_requests",
         "run_study_requests",
         "encode_design",
+        "scan_batch_glm",
+        "external_replication",
+        "load_archive",
         "run_fingerprints",
         "write_result_matrices",
         "fdr_across_studies",

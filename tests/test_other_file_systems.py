@@ -1,56 +1,17 @@
 """Outputs and stores work where only Hadoop can reach the files, as on HDFS or an object store."""
 
 import pytest
-from pyspark.errors import PythonException
 
-from edgewise.filesystem import TASK_LOCATIONS_SETTING, Folder
 from edgewise.plans.cohorts import update_averages
-from edgewise.sinks import text_files
-from edgewise.sources.folders import read_tree
+from edgewise.sources import walking
+from edgewise.sources.folders import list_tree, read_tree
+from edgewise.task_files import list_folders
 from tests import made_up
 from tests.compare import assert_same
 from tests.jobs import KEYS, run_job
 
 
-@pytest.fixture
-def remote(spark, tmp_path):
-    """A Hadoop view of ``tmp_path``, under a path that does not exist for ordinary programs."""
-    table = tmp_path.name.replace("_", "-")
-    link = f"fs.viewfs.mounttable.{table}.link./made-up-mount"
-    spark.conf.set(link, tmp_path.as_uri())
-    yield f"viewfs://{table}/made-up-mount"
-    spark.conf.unset(link)
-
-
-@pytest.fixture
-def mapped(spark, tmp_path, remote, monkeypatch):
-    """Tell the tasks how to reach ``remote``, and forbid listing and renaming its files anywhere else."""
-    spark.conf.set(TASK_LOCATIONS_SETTING, f"{remote[:-1]}=file:///made-up, {remote}/={tmp_path.as_uri()}")
-    monkeypatch.setattr(text_files, "FEW_FILES", 0)
-    for call in ("move", "names", "count", "is_file"):
-        monkeypatch.delattr(Folder, call)
-    yield
-    spark.conf.unset(TASK_LOCATIONS_SETTING)
-
-
-@pytest.fixture(params=["remote", "mapped"])
-def either_route(request):
-    request.getfixturevalue(request.param)
-
-
-@pytest.mark.usefixtures("mapped")
-def test_tasks_that_are_sent_to_another_folder_refuse_to_write(spark, tmp_path, remote):
-    spark.conf.set(TASK_LOCATIONS_SETTING, f"{remote}={tmp_path.as_uri()}/elsewhere")
-    lines = spark.sql("SELECT 'a.tsv' AS file, 0 AS position, 'text' AS line")
-    with pytest.raises(PythonException, match="must be shared"):
-        text_files.write_text_files(lines, lines.select("file"), text_files.Destination(f"{remote}/out", "job"))
-    assert not (tmp_path / "elsewhere").exists()
-
-
-@pytest.mark.usefixtures("either_route")
-def test_result_files_are_the_same_bytes_and_overwrite_earlier_ones(spark, data_dir, tmp_path, remote, monkeypatch):
-    monkeypatch.setattr(text_files, "FEW_FILES", 0)
-
+def test_result_files_are_the_same_bytes_and_overwrite_earlier_ones(spark, data_dir, tmp_path, remote):
     def contents(folder):
         return {path.name: path.read_bytes() for path in (tmp_path / folder).glob("*.tsv")}
 
@@ -63,7 +24,6 @@ def test_result_files_are_the_same_bytes_and_overwrite_earlier_ones(spark, data_
     assert not list(tmp_path.rglob("_staging-*"))
 
 
-@pytest.mark.usefixtures("either_route")
 def test_hidden_folders_and_empty_files_are_read(spark, tmp_path, remote):
     contents = {f"{folder}/sub-1_timeseries.json": folder[2:] for folder in ("a", "_b", "a/.c/d", "_b/_e")}
     for name, content in contents.items():
@@ -73,7 +33,6 @@ def test_hidden_folders_and_empty_files_are_read(spark, tmp_path, remote):
     assert sorted((file.path.removeprefix(f"{remote}/"), file.content) for file in files) == sorted(contents.items())
 
 
-@pytest.mark.usefixtures("either_route")
 @pytest.mark.parametrize("name", ["write_result_matrices", "write_edge_table"])
 def test_a_rerun_returns_and_shows_only_current_families(spark, data_dir, tmp_path, remote, name):
     first = run_job(spark, name, data_dir, output_dir=f"{remote}/out")
@@ -92,3 +51,31 @@ def test_a_versioned_store(spark, data_dir, naive_archive, remote):
     update_averages(spark, data_dir, f"{remote}/averages")
     again = update_averages(spark, data_dir, f"{remote}/averages")
     assert_same(again, naive_archive.average_runs().assign(outcome="unchanged"), KEYS["average_runs"])
+
+
+@pytest.mark.parametrize("budget", [3, 5_000])
+def test_a_tree_is_listed_by_tasks_alone_however_its_folders_are_handed_on(spark, tmp_path, remote, monkeypatch, budget):
+    monkeypatch.setattr(walking, "ENTRIES_PER_TASK", budget)
+    folders = ["flat"] * 3_000 + [f"site:{k % 4}/person [{k}]*/func" for k in range(60)]
+    names = [f"{folder}/sub-{k}_timeseries.json" for k, folder in enumerate(folders)]
+    for name in [*names, "flat/notes.txt"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("{}")
+    (tmp_path / "flat" / "loop").symlink_to(tmp_path)
+    (tmp_path / "flat" / "sub-gone_timeseries.json").symlink_to(tmp_path / "nowhere")
+    listing = list_tree(spark, remote, ["timeseries.json"])
+    assert listing.inputFiles() == []
+    assert sorted((row.path, row.n_bytes) for row in listing.collect()) == sorted((f"{remote}/{n}", 2) for n in names)
+
+
+def test_a_task_hands_on_the_folders_beyond_its_budget(spark, tmp_path, remote):
+    for k in range(50):
+        (tmp_path / f"sub-{k}").mkdir()
+    entries = list_folders(spark.sql(f"SELECT '{remote}/' AS path"), ".*", budget=10).collect()
+    assert sorted(map(tuple, entries)) == sorted((f"{remote}/sub-{k}/", None, None) for k in range(50))
+
+
+def test_a_folder_that_only_hadoop_can_list_leads_into_its_mounts(spark, tmp_path, remote):
+    (tmp_path / "sub-1_timeseries.json").write_text("{}")
+    (file,) = read_tree(spark, remote.removesuffix("made-up-mount"), "timeseries.json").collect()
+    assert (file.path, file.content) == (f"{remote}/sub-1_timeseries.json", "{}")

@@ -36,7 +36,7 @@ def test_listing_files_reads_no_content(spark, data_dir, plan):
 
 def test_averaging_checks_each_file_once_and_shuffles_only_partial_sums(spark, data_dir, plan):
     text = plan(cohorts.average_runs(spark, data_dir))
-    assert text.count("bad_shape") == 1 and text.count("flatten(") == 1 and text.count("array_join(") == 1
+    assert text.count("bad_shape") == 1 and text.count("forall(") == 2 and text.count("array_join(") == 1
     assert text.count("Exchange") == 1 and "partial_sum" in text and "Python" not in text
 
 
@@ -52,16 +52,14 @@ def test_a_study_drops_other_subjects_before_it_sums_their_runs(spark, data_dir,
     assert not any(node in text for node in ("Python", "Cartesian", "NestedLoop", "SortMergeJoin"))
 
 
-def test_a_study_parses_the_cells_of_its_candidates_alone(spark, data_dir):
-    archive = open_archive(spark, data_dir)
-    batch = StudyBatch(archive, [Study()])
-    (outcome,) = batch.outcomes().values()
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_a_study_parses_the_cells_of_its_candidates_alone(spark, data_dir, naive_archive, limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        batch = StudyBatch(open_archive(spark, data_dir), [Study()])
+        (outcome,) = batch.outcomes().values()
     parsed = batch.matrices.where("edges IS NOT NULL").select("subject").distinct()
     assert parsed.count() == outcome.n_cases + outcome.n_controls < outcome.n_cohort
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        unfiltered = StudyBatch(archive, [Study()])
-        assert unfiltered.matrices.where("status = 'ok' AND edges IS NULL").isEmpty()
-        assert unfiltered.outcomes() == {Study(): outcome}
+    assert naive_archive.study()[0].items() <= vars(outcome).items()
 
 
 def test_each_sidecar_is_parsed_once(spark, data_dir, plan):
