@@ -6,18 +6,20 @@
    also compared with windows of about their own length, and verbatim copies are looked up whatever their cosine.
 4. A candidate is a leak if the words around it cover the item's rare words, and either follow the item's order (longest
    common subsequence) or follow it loosely and give its answer. A part of an item is a leak too: most of one of its
-   passages in order, an unbroken run of ``RUN_WORDS`` words, or its whole question.
+   passages in order, an unbroken run of ``RUN_WORDS`` words, or its whole question. On every route, the words that
+   are shared must be too unlikely together to be a coincidence. Items that could never show that are only reported.
 
 The search runs where the documents are read, so it shuffles no text. The benchmark is cut into parts of a bounded size,
 and each part is fetched, fitted and sent to the tasks in a pass of its own.
 """
 
+import logging
 import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -28,10 +30,12 @@ from pyspark.sql import functions as F
 from edgewise.functions.sql import identifier
 from edgewise.joins import task_count
 from edgewise.llm import latent
-from edgewise.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages
+from edgewise.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace
 from edgewise.llm.text import WordReader, Words, map_texts, offsets_of, owners, scramble
 from edgewise.runtime import as_lookup, materialize
 
+log = logging.getLogger(__name__)
+
 COMMON_TERMS = 2_048
 # An item is compared this many words at a time, so that a leaked part of a long one is found too.
 SPAN_WORDS = 2 * PASSAGE_WORDS
@@ -40,6 +44,8 @@ NARROW_STRIDES = {2: range(1, 6), 4: range(6, 12), 8: range(12, PASSAGE_WORDS)}
 # This many words of an item in a row are no coincidence. Fewer suffice if they are its whole question.
 RUN_WORDS = 13
 QUESTION_WORDS = 8
+# A run that this many different items share is their instructions, and says nothing about any of them.
+BOILERPLATE_ITEMS = 5
 RUN_SLOTS = 2**22
 CLOSING_WORDS = 5
 COSINES_AT_ONCE = 2**20
@@ -77,6 +83,8 @@ class Thresholds:
     # The share of its words that must be present in order, without and with the item's answer.
     overlap: float = 0.6
     overlap_with_answer: float = 0.3
+    # How unlikely the shared words must be together, as minus the logarithm of the product of their frequencies.
+    evidence: float = 24.0
 
 
 def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
@@ -91,6 +99,11 @@ def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
     return len(first) - row.bit_count()
 
 
+def _evidence(words: np.ndarray, idf: np.ndarray) -> float:
+    """How unlikely some words are together, each counted once. A term's weight is its rarity among strides."""
+    return float((idf[latent.terms_of(np.unique(words))] + math.log(STRIDE)).sum())
+
+
 def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
     if not 0 < len(phrase) <= len(words):
         return False
@@ -131,6 +144,15 @@ def _runs_of(words: Words, shortest: int, longest: float) -> tuple[np.ndarray, .
     return hashes[firsts], lengths[firsts], text[firsts], position[firsts]
 
 
+def _is_boilerplate(runs: np.ndarray, item: np.ndarray, items: Words) -> np.ndarray:
+    """Whether each run is in many items. Those that consist of the same words count as one."""
+    wordings = np.zeros(len(items.offsets), np.uint64)
+    np.add.at(wordings, owners(items.offsets), items.hashes)
+    _, once = np.unique(scramble(runs) + wordings[item], return_index=True)
+    shared, n_items = np.unique(runs[once], return_counts=True)
+    return np.isin(runs, shared[n_items >= BOILERPLATE_ITEMS])
+
+
 class _RunIndex:
     """An exact lookup of all runs of ``RUN_WORDS`` words in the items, and of shorter items and questions as wholes."""
 
@@ -138,6 +160,7 @@ class _RunIndex:
         runs = zip(_runs_of(items, 1, math.inf), _runs_of(questions, QUESTION_WORDS, RUN_WORDS - 1))
         hashes, lengths, item, position = map(np.concatenate, runs)
         order, self._lengths = np.argsort(hashes, kind="stable"), np.unique(lengths)
+        order = order[~_is_boilerplate(hashes, item, items)[order]]
         self._hashes, self._item, self._position = hashes[order], item[order], position[order]
         self._taken = np.zeros(RUN_SLOTS, bool)
         self._taken[self._hashes & np.uint64(RUN_SLOTS - 1)] = True
@@ -225,7 +248,7 @@ class ItemSearch:
             present[passage].sum() >= limits.coverage * weights[passage].sum()
             and common_subsequence(span[passage].tolist(), nearby.tolist()) / len(span[passage]) >= limits.overlap
         )
-        if not (covered or in_part):
+        if not (covered or in_part) or _evidence(span[present > 0], self._idf) < limits.evidence:
             return None
         overlap, answer = common_subsequence(span.tolist(), nearby.tolist()) / len(span), self._answers[item]
         answered = _holds(words.hashes[first : min(last + len(answer), words.offsets[text + 1])], answer)
@@ -243,10 +266,14 @@ def _leaks_of(search: ItemSearch, text_column: str) -> Column:
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """A whole benchmark: the numbers of its parts, and the function that fetches and embeds one of them."""
+    """A whole benchmark: the numbers of its parts, and the function that fetches and embeds one of them.
+
+    ``unjudged`` is (item_id, text, evidence) of the items whose words are too few or too common to show a leak.
+    """
 
     parts: tuple[int, ...]
     embed_part: Callable[[int], ItemSearch]
+    unjudged: DataFrame
 
     def search(self, docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, Column]:
         """``docs``, perhaps with more columns, and the expression on them for each row's array of ``Leak``.
@@ -270,6 +297,15 @@ class BenchmarkIndex:
         return joined, F.concat(F.coalesce(f"{prefix}leaks", F.array()), _leaks_of(self.embed_part(last), text_column))
 
 
+def _evidence_of(text: str, idf: np.ndarray) -> Column:
+    def compute(texts: list[str]) -> pa.Array:
+        words = WordReader()(texts)
+        by_text = (words.hashes[start:end] for start, end in pairwise(words.offsets))
+        return pa.array([_evidence(own, idf) for own in by_text], pa.float64())
+
+    return map_texts(text, compute, "double")
+
+
 def _number_parts(items: DataFrame, part_chars: int) -> DataFrame:
     """Add ``part``, such that a part without its last item has fewer than ``part_chars`` characters."""
     size = F.length(F.concat_ws("", "text", "answer"))
@@ -293,16 +329,21 @@ def index_benchmark(
 
     ``sample_docs`` bounds the documents that shape the latent space, where they weigh as much as all items together.
     One pass over the documents takes at most ``part_chars`` characters of the benchmark, plus one item. Repeated items
-    count once, and items without words match nothing. An empty benchmark finds no leak.
+    count once. Those that any text might hold by chance, such as "The", match nothing and are listed as ``unjudged``,
+    as are null and empty ones. An empty benchmark finds no leak.
     """
     texts = docs.select(F.col(text_column).alias("text"))
     answer = (F.col(answer_column) if answer_column else F.lit(None)).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
-    items = materialize(_number_parts(items.where(F.col("text").rlike(r"[\p{L}\p{N}]")).distinct(), part_chars))
-    parts = sorted(row.part for row in items.select("part").distinct().collect())
-
     counts = latent.count_terms(texts)
     idf, common = latent.inverse_frequencies(counts), np.argsort(-counts[:-1], kind="stable")[:COMMON_TERMS]
+    weighed = materialize(items.distinct().withColumn("evidence", _evidence_of("text", idf)))
+    can_tell = (F.col("evidence") >= thresholds.evidence) & (F.col("evidence") > 0)
+    items, unjudged = materialize(_number_parts(weighed.where(can_tell), part_chars)), weighed.where(~can_tell)
+    parts = sorted(row.part for row in items.select("part").distinct().collect())
+    if n_unjudged := unjudged.count():
+        log.warning("%d benchmark items are too short or too ordinary to be searched for", n_unjudged)
+
     draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
     thinned = texts.where(draw < sample_docs / max(texts.count(), 1)).distinct()
     sample = materialize(thinned.orderBy(draw).limit(sample_docs))
@@ -320,7 +361,7 @@ def index_benchmark(
         space = latent.fit_latent_space(weighted.repartition(n_tasks), idf, vocabulary, rank)
         return ItemSearch(rows, space, idf, thresholds)
 
-    return BenchmarkIndex(tuple(parts), embed_part)
+    return BenchmarkIndex(tuple(parts), embed_part, unjudged.drop("answer"))
 
 
 def flag_contamination(

@@ -93,7 +93,8 @@ def test_short_items_in_a_full_part_are_found_as_by_brute_force(spark):
 def test_a_copy_needs_no_cosine_but_must_lie_within_one_text(spark):
     docs = corpus.documents(spark, ["mi kaki", "tona su", "mi Kaki, tona!"]).coalesce(1)
     items = corpus.table(spark, [(1, "kaki tona"), (2, "KAKI TONA"), (3, "su")], ITEMS)
-    found = flag_contamination(docs, index_benchmark(docs, items, thresholds=Thresholds(cosine=np.inf))).collect()
+    index = index_benchmark(docs, items, thresholds=Thresholds(cosine=np.inf, evidence=0))
+    found = flag_contamination(docs, index).collect()
     assert {row.doc_id: [leak.item_id for leak in row.leaks] for row in found} == {0: [], 1: [3], 2: [1, 2]}
 
 
@@ -145,6 +146,39 @@ def test_parts_of_items_without_their_answers(spark):
     assert {row.doc_id: row.item_id for row in found} == dict(enumerate([*range(46), *range(47)]))
 
 
+def test_ordinary_words_and_shared_instructions_flag_nothing(spark):
+    rng = random.Random(11)
+    instructions = corpus.words(rng, 14, "ol")
+    items = [instructions + corpus.words(rng, 45) for _ in range(8)]
+    texts = [surround(rng, words) for words in (items[0], items[1][20:33], instructions)]
+    docs = corpus.documents(spark, texts + [corpus.prose(rng, 300) for _ in range(60)])
+    copies = [(20 + k, " ".join(items[1])) for k in range(6)]
+    trivial = [(10, "Ka"), (11, "ka, ki"), (12, "ka " * 20), (13, "?!"), (14, None)]
+    rows = [*((k, " ".join(words)) for k, words in enumerate(items)), *copies, *trivial]
+    index = index_benchmark(docs, corpus.table(spark, rows, ITEMS))
+    found = flag_contamination(docs, index).where("contaminated").collect()
+    assert {row.doc_id: row.item_id for row in found} == {0: 0, 1: 1}
+    assert sorted(row[:2] for row in index.unjudged.collect()) == trivial
+
+
+def test_the_latent_search_alone_finds_what_a_plain_comparison_of_all_pairs_finds(spark):
+    rng = random.Random(12)
+    items = [corpus.words(rng, rng.randint(20, 50)) for _ in range(60)]
+    # Every fifth word is changed, which leaves no run for the exact lookup.
+    reworded = [[f"x{rng.randrange(999)}" if k % 5 == 2 else word for k, word in enumerate(item)] for item in items]
+    texts = [surround(rng, words) for words in [*reworded, *[[]] * 30]]
+    expected = {
+        (k, number)
+        for k, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if len(set(item) & set(text.split())) > 5 and plain_subsequence(item, text.split()) >= 0.6 * len(item)
+    }
+    docs = corpus.documents(spark, texts)
+    index = index_benchmark(docs, corpus.table(spark, [(k, " ".join(words)) for k, words in enumerate(items)], ITEMS))
+    found = {(row.doc_id, leak.item_id) for row in flag_contamination(docs, index).collect() for leak in row.leaks}
+    assert found <= expected and len(found) >= 0.9 * len(expected) >= 0.9 * len(items)
+
+
 def test_the_decomposition_matches_a_dense_one(spark):
     rng = random.Random(6)
     texts = [corpus.prose(rng, 30, name) for name in [*corpus.SYLLABLES] * 20]
@@ -167,8 +201,9 @@ def test_odd_rows(spark):
 
 
 def test_empty_tables(spark):
-    docs, empty = corpus.documents(spark, ["kaki tona"]), corpus.documents(spark, [])
+    text = " ".join(corpus.SYLLABLES["ka"])
+    docs, empty = corpus.documents(spark, [text]), corpus.documents(spark, [])
     assert drop_leaks(docs, index_benchmark(docs, corpus.table(spark, [], ITEMS))).count() == 1
-    index = index_benchmark(empty, corpus.table(spark, [(1, "kaki tona")], ITEMS))
+    index = index_benchmark(empty, corpus.table(spark, [(1, text)], ITEMS))
     assert flag_contamination(empty, index).collect() == []
     assert drop_leaks(docs, index).count() == 0
