@@ -5,6 +5,7 @@ language, by FTRL with elastic-net penalties on shards whose states are averaged
 never trained on, and sets the temperature that turns the logits into calibrated probabilities.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgewise.errors import EdgewiseError
 from edgewise.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
 from edgewise.llm.text import (
     CharacterMap,
@@ -28,8 +30,11 @@ from edgewise.llm.text import (
 from edgewise.runtime import collect_at_most, materialize
 from edgewise.totals import sum_over_tasks
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+# More than there are on earth, so a column with more values than this holds something else.
+MAX_LANGUAGES = 10_000
 LONGEST_GRAM = 3
 GRAM_BITS = 17
 TRAINING_SHARDS = 7
@@ -40,9 +45,10 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class GramCounter:
-    """Counts the hashed n-grams of each text, where any run of characters other than letters is one space."""
+    """Counts each text's n-grams in ``n_columns`` hashed columns. Any run of characters but letters is one space."""
 
-    def __init__(self):
+    def __init__(self, n_columns: int = 2**GRAM_BITS):
+        self._unused_bits = 33 - n_columns.bit_length()
         self._fold = CharacterMap(lambda character: ord(character.lower()[0]) if character.isalpha() else 0)
 
     def __call__(self, texts: Sequence[str]) -> SparseRows:
@@ -58,7 +64,7 @@ class GramCounter:
         for extra in range(LONGEST_GRAM):
             hashes = ((hashes ^ (hashes >> 15))[:-1] + letters[extra:]) * _MULTIPLIER
             valid = text_of[extra:] == text_of[: len(hashes)] if extra else letters > 0
-            keys.append((text_of[extra:] | (hashes >> (32 - GRAM_BITS)))[valid])
+            keys.append((text_of[extra:] | (hashes >> self._unused_bits))[valid])
         found, counts = count_runs(np.sort(np.concatenate(keys)))
         return SparseRows(np.searchsorted(found, first_keys), (found % 2**GRAM_BITS).astype(np.int32), counts)
 
@@ -86,7 +92,7 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
         Of equally likely languages the first in sort order wins.
         """
-        count, names = GramCounter(), pa.array([UNDETERMINED, *self.languages])
+        count, names = GramCounter(len(self.idf)), pa.array([UNDETERMINED, *self.languages])
 
         def compute(texts: list[str]) -> pa.Array:
             rows = tf_idf(count(texts), self.idf)
@@ -99,22 +105,30 @@ class LanguageModel:
         return map_texts(text, compute, "lang_pred string, score double")
 
     def accepts(self, text: Column | str, min_score: float = 0.65, wanted: Sequence[str] | None = None) -> Column:
-        """Whether the text is, with at least ``min_score``, in a ``wanted`` language; by default, in any."""
+        """Whether the text is, with at least ``min_score``, in a ``wanted`` language; by default, in any.
+
+        A model that knows no language has no grounds to reject a text with a letter, and cannot pick any language.
+        """
+        if not self.languages:
+            if wanted is not None:
+                raise EdgewiseError("languages cannot be picked by a model that had no labelled text to learn from")
+            log.warning("no text was labelled with a language, so only those without letters are rejected")
+            return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
         guess = self.predict(text)
         languages = [name for name in self.languages if wanted is None or name in wanted]
         return guess["lang_pred"].isin(languages) & (guess["score"] >= min_score)
 
 
-def _inverse_frequencies(labelled: DataFrame, n_texts: int) -> np.ndarray:
+def _inverse_frequencies(labelled: DataFrame, n_texts: int, n_columns: int) -> np.ndarray:
     def count_texts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        count, totals = GramCounter(), np.zeros(2**GRAM_BITS)
+        count, totals = GramCounter(n_columns), np.zeros(n_columns)
         for batch in batches:
             for texts in chunks(batch["text"]):
                 np.add.at(totals, count(texts).columns, 1.0)
         return totals
 
     limit_batch_size()
-    frequencies = sum_over_tasks(labelled.select("text"), count_texts, (2**GRAM_BITS,))
+    frequencies = sum_over_tasks(labelled.select("text"), count_texts, (n_columns,))
     return (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
 
 
@@ -140,7 +154,7 @@ def _examples(sample: DataFrame, idf: np.ndarray) -> DataFrame:
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = GramCounter()
+        count = GramCounter(len(idf))
         for batch in batches:
             parts = [tf_idf(count(texts), idf) for texts in chunks(batch["text"])]
             columns = pa.concat_arrays([list_array(rows.offsets, rows.columns) for rows in parts])
@@ -186,16 +200,19 @@ def fit_language_model(
     learner: Ftrl = Ftrl(),
     text_column: str = "text",
     language_column: str = "lang",
+    max_weights: int = 2**24,
 ) -> LanguageModel:
     """Learn from the rows that have both a text and a language; other rows and columns are ignored.
 
     ``texts_per_language`` bounds the sample that the weights and the temperature are fitted on, in which a repeated
-    text counts once. Without any such row the model knows no language.
+    text counts once. Without any such row the model knows no language. ``max_weights`` bounds the model, which every
+    task holds: by default, more than 128 languages share it by hashing their n-grams into fewer columns.
     """
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).dropna()
     sizes = dict(sorted(collect_at_most(labelled.groupBy("language").count(), MAX_LANGUAGES, "languages")))
-    idf = _inverse_frequencies(labelled, sum(sizes.values()))
-    state = np.zeros((2, len(sizes), 2**GRAM_BITS), np.float32)
+    n_columns = 2 ** min(GRAM_BITS, (max_weights // max(len(sizes), 1)).bit_length() - 1)
+    idf = _inverse_frequencies(labelled, sum(sizes.values()), n_columns)
+    state = np.zeros((2, len(sizes), n_columns), np.float32)
     if not sizes:
         return LanguageModel((), idf, learner.weights(state), 1.0)
 

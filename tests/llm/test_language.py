@@ -1,10 +1,15 @@
 """The language model is accurate and calibrated on texts that it has not seen."""
 
+import math
 import random
+import re
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from edgewise.errors import EdgewiseError
 from edgewise.llm import jobs
 from edgewise.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
 from edgewise.llm.language import GramCounter, fit_language_model
@@ -47,6 +52,56 @@ def test_an_empty_table_teaches_no_language(spark):
     assert {row.lang_pred for row in predictions(mixed(spark, 3, 1), model).collect()} == {"und"}
 
 
+def test_without_any_label_only_texts_without_letters_are_rejected(spark):
+    docs = corpus.documents(spark, ["kaki tona", "12", None], [None] * 3).selectExpr("text", "string(lang) AS lang")
+    model = fit_language_model(docs)
+    assert [row.text for row in docs.where(model.accepts("text")).collect()] == ["kaki tona"]
+    with pytest.raises(EdgewiseError, match="no labelled text"):
+        model.accepts("text", wanted=["ka"])
+
+
+def test_three_hundred_languages(spark):
+    rng, alphabets = random.Random(4), {f"l{k}": [chr(0x4E00 + 3 * k + n) for n in range(3)] for k in range(300)}
+
+    def written(count):
+        languages = [*alphabets] * count
+        return corpus.documents(spark, ["".join(rng.choices(alphabets[name], k=30)) for name in languages], languages)
+
+    model = fit_language_model(written(8), n_passes=1, max_weights=2**20)
+    assert len(model.languages) == 300 and model.weights.size <= 2**20
+    assert np.mean([row.lang_pred == row.lang for row in predictions(written(1), model).collect()]) >= 0.98
+
+
+def plain_chances(text, model):
+    def column(gram):
+        code = 1
+        for character in gram.replace(" ", "\0"):
+            code = ((code ^ code >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+        return code * len(model.idf) >> 32
+
+    spaced = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+    grams = (spaced[k : k + n] for n in (1, 2, 3) for k in range(len(spaced) - n + 1))
+    counts = Counter(column(gram) for gram in grams if gram != " ")
+    values = {at: (1 + math.log(count)) * model.idf[at] for at, count in counts.items()}
+    logits = sum(model.weights[:, at] * value for at, value in values.items()) / math.hypot(*values.values())
+    powers = np.exp(logits.astype(float) / model.temperature)
+    return dict(zip(model.languages, powers / powers.sum()))
+
+
+def test_predictions_equal_a_plain_calculation(spark, model):
+    rng = random.Random(5)
+    texts = [" ".join(corpus.prose(rng, rng.randint(1, 4), name) for name in corpus.SYLLABLES) for _ in range(40)]
+    for row in predictions(corpus.documents(spark, texts), model).collect():
+        chances = plain_chances(texts[row.doc_id], model)
+        assert row.lang_pred == max(chances, key=chances.get)
+        assert row.score == pytest.approx(chances[row.lang_pred], rel=1e-4)
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    assert {row.lang_pred for row in predictions(mixed(spark, 6, 1), undecided).collect()} == {min(model.languages)}
+
+
 def test_a_texts_grams_do_not_depend_on_its_neighbours():
     alone, among = GramCounter()(["Ab, ab"]), GramCounter()(["x", "", "ab AB!", "y"]).part(2, 3)
     assert alone.columns.tolist() == among.columns.tolist() and alone.values.tolist() == among.values.tolist()
