@@ -2,15 +2,17 @@
 
 A word's automaton has a state for each number of letters read and of edits spent (Wu and Manber, 1992), held as one
 bit mask per number of edits. A walk down the trie feeds each letter to the automata of all words that are still alive,
-as one array operation, and abandons a branch when none is.
+as one array operation, and abandons a branch when none is. Swapping two neighbouring letters is one edit.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 
-LONGEST_TERM = 28
+# The states of the words that can match a term of up to this length fit 32 bits. Longer ones take Python's integers.
+LONGEST_PACKED = 28
 # Of a shorter term, a disguise would leave a single letter.
 SHORTEST_DISGUISED = 3
 MOST_EDITS = 2
@@ -28,22 +30,23 @@ class _Node:
     term: int = NO_MATCH
     # Over the terms at or below this node: the most edits allowed, and the lengths that a matching word can have.
     edits: int = 0
-    shortest: int = LONGEST_TERM
+    shortest: float = math.inf
     longest: int = 0
 
 
 class TermTrie:
-    """Terms of 1 to ``LONGEST_TERM`` characters, numbered in the given order.
+    """Terms of any length, numbered in the given order.
 
     Given ``stand_ins``, the characters that can disguise a letter, a short term is allowed one edit too: a stand-in
     for a letter or beside one, or a repeated letter. Such terms have a root and automata of their own.
     """
 
     def __init__(self, terms: Sequence[str], stand_ins: str = ""):
-        self._root, self._short_root, self._stand_ins = _Node(), _Node(), set(stand_ins)
+        self._terms, self._stand_ins = terms, set(stand_ins)
+        self._root, self._short_root, self._long_root = _Node(), _Node(), _Node()
         self._edits = [allowed_edits(term) for term in terms]
         for number, term in enumerate(terms):
-            path, edits = [self._root], self._edits[number]
+            path, edits = [self._root if len(term) <= LONGEST_PACKED else self._long_root], self._edits[number]
             if stand_ins and not edits and len(term) >= SHORTEST_DISGUISED and self._stand_ins.isdisjoint(term):
                 path, edits = [self._short_root], 1
                 self._edits[number] = edits
@@ -55,6 +58,10 @@ class TermTrie:
                 node.shortest = min(node.shortest, len(term) - edits)
                 node.longest = max(node.longest, len(term) + edits)
 
+    def __reduce__(self) -> tuple:
+        """Tasks get the terms and grow the trie again, since a deep one is too nested to be sent."""
+        return TermTrie, (self._terms, "".join(self._stand_ins))
+
     def nearest(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word ``codes[start:end]``, the closest term within that term's allowed edits, and its distance.
 
@@ -62,55 +69,69 @@ class TermTrie:
         """
         lengths = ends - starts
         terms, distances = np.full(len(starts), NO_MATCH), np.full(len(starts), MOST_EDITS + 1)
-        places = _LetterPlaces(codes, starts, lengths, max(self._root.longest, self._short_root.longest))
-        alive = np.flatnonzero((lengths >= self._root.shortest) & (lengths <= self._root.longest))
-        before_any = [np.full(len(alive), (2 << spent) - 1, np.uint32) for spent in range(self._root.edits + 1)]
-        pending = [(self._root, alive, before_any, None)]
-        if self._short_root.children:
-            alive = np.flatnonzero(lengths <= self._short_root.longest)
+        for root in (self._root, self._short_root, self._long_root):
+            words = np.flatnonzero((lengths >= root.shortest) & (lengths <= root.longest))
+            for term, spent, matched in self._walk(root, codes, starts[words], lengths[words]) if len(words) else ():
+                done = words[matched]
+                done = done[(spent < distances[done]) | ((spent == distances[done]) & (term < terms[done]))]
+                terms[done], distances[done] = term, spent
+        return terms, distances
+
+    def _walk(
+        self, root: _Node, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Terms under ``root``, each with a number of edits that it allows and the words that are within those."""
+        kind = object if root is self._long_root else np.uint32
+        places = _LetterPlaces(codes, starts, lengths, root.longest, kind)
+        states = [np.full(len(starts), (2 << spent) - 1, kind) for spent in range(root.edits + 1)]
+        if disguised := root is self._short_root:
             stand_ins = sum(places.of(ord(character)) for character in self._stand_ins)
-            pending.append((self._short_root, alive, [np.ones(len(alive), np.uint32), stand_ins[alive] & 2], stand_ins))
+            states[1] = stand_ins & 2
+        pending = [(root, np.arange(len(starts)), states, [])]
         while pending:
-            node, alive, states, stand_ins = pending.pop()
+            node, alive, states, swaps = pending.pop()
+            own_lengths = lengths.take(alive)
             if node.term != NO_MATCH:
                 for spent in range(self._edits[node.term] + 1):
-                    done = alive[(states[spent] >> lengths[alive]) & 1 == 1]
-                    done = done[(spent < distances[done]) | ((spent == distances[done]) & (node.term < terms[done]))]
-                    terms[done], distances[done] = node.term, spent
-            own_lengths = lengths.take(alive)
+                    yield node.term, spent, alive[(states[spent] >> own_lengths) & 1 == 1]
             for letter, child in node.children.items():
                 matching = places.of(letter).take(alive)
-                if stand_ins is None:
-                    after = _advance(states[: child.edits + 1], matching)
-                else:
+                if disguised:
                     after = _advance_disguised(states, matching, stand_ins.take(alive))
+                else:
+                    after = _advance(states[: child.edits + 1], swaps, matching)
                 fitting = (own_lengths >= child.shortest) & (own_lengths <= child.longest)
                 going = np.flatnonzero(fitting & (after[-1] > 0))
                 if len(going):
-                    pending.append((child, alive.take(going), [state.take(going) for state in after], stand_ins))
-        return terms, distances
+                    # Where the word has this letter one place too late, the term's next letter may complete a swap.
+                    begun = [(state.take(going) << 2) & matching.take(going) for state in states[: child.edits]]
+                    pending.append((child, alive.take(going), [state.take(going) for state in after], begun))
 
 
 class _LetterPlaces:
     """For a letter, each word's bit mask of the states that reading it leads to."""
 
-    def __init__(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, longest: int):
-        self._n_words, self._masks = len(starts), {}
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, longest: int, kind: type):
+        self._nowhere, self._masks = np.zeros(len(starts), kind), {}
         self._letters = [np.where(at < lengths, codes.take(starts + at, mode="clip"), 0) for at in range(longest)]
 
     def of(self, letter: int) -> np.ndarray:
         if letter not in self._masks:
-            mask = self._masks[letter] = np.zeros(self._n_words, np.uint32)
+            mask = self._masks[letter] = self._nowhere.copy()
             for at, letters in enumerate(self._letters):
                 mask[letters == letter] |= 2 << at
         return self._masks[letter]
 
 
-def _advance(states: list[np.ndarray], matching: np.ndarray) -> list[np.ndarray]:
-    """The states after one more letter of a term, which the word may match, lack, replace, or follow with an extra."""
+def _advance(states: list[np.ndarray], swaps: list[np.ndarray], matching: np.ndarray) -> list[np.ndarray]:
+    """The states after one more letter of a term, which the word may match, lack, replace, or follow with an extra.
+
+    It may also have it one place too early, which completes one of the ``swaps`` that the letter before began.
+    """
     after = [(states[0] << 1) & matching]
-    for state, cheaper in zip(states[1:], states):
-        after.append((state << 1) & matching | cheaper | (cheaper | after[-1]) << 1)
+    for spent, (state, cheaper) in enumerate(zip(states[1:], states)):
+        swapped = swaps[spent] & (matching << 1) if swaps else 0
+        after.append((state << 1) & matching | cheaper | (cheaper | after[-1]) << 1 | swapped)
     return after
 
 

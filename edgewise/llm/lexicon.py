@@ -10,17 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.levenshtein import LONGEST_TERM, MOST_EDITS, NO_MATCH, TermTrie
+from edgewise.llm.levenshtein import NO_MATCH, TermTrie
 from edgewise.llm.text import WordReader, Words, chunks, count_runs, map_texts, owners
-from edgewise.runtime import collect_at_most, materialize
+from edgewise.runtime import materialize
 
-# Symbols that stand in for letters, as in "id!ot".
+# Symbols that stand in for letters, as in "id!ot", and those of them that also do so at the start of a word.
 DISGUISES = "*@$!"
+LEADING_DISGUISES = "@$"
 STAND_INS = DISGUISES + "0123456789"
 # Words are matched once per chunk, so large chunks save work.
 CHUNK_BYTES = 2**21
 N_FOLDS = 4
-MAX_WORDS = 200_000
 
 # Before seeing any text, about this many words are expected to be abusive, and to occur in toxic texts this often.
 EXPECTED_TERMS = 200
@@ -30,6 +30,11 @@ LEAST_WEIGHT = 0.25
 MISSPELLING_PRIOR = 0.8
 
 
+def disguise_reader() -> WordReader:
+    """A reader whose words include the symbols that stand in for their letters."""
+    return WordReader(DISGUISES, LEADING_DISGUISES)
+
+
 def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each word the number of its spelling, and for each spelling one word that has it."""
     spelling, hashes = pd.factorize(words.hashes)
@@ -51,7 +56,7 @@ class Lexicon:
         self._trie = TermTrie(self.terms, STAND_INS)
         self._exact = np.array([weights[term] for term in self.terms])
         self._inexact = self._exact * [(misspelt or {}).get(term, MISSPELLING_PRIOR) for term in self.terms]
-        self._harmless = WordReader(DISGUISES)(harmless).hashes
+        self._harmless = disguise_reader()(harmless).hashes
 
     def weigh(self, words: Words) -> np.ndarray:
         """Each word's weight as a term or a misspelling of one, or 0."""
@@ -69,7 +74,7 @@ def _count_words(sample: DataFrame) -> DataFrame:
     cells = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(N_FOLDS)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = WordReader(DISGUISES)
+        read = disguise_reader()
         for batch in batches:
             cell_of = batch["label"].to_numpy() * N_FOLDS + batch["fold"].to_numpy()
             for texts in chunks(batch["text"], CHUNK_BYTES):
@@ -78,9 +83,7 @@ def _count_words(sample: DataFrame) -> DataFrame:
                 once, _ = count_runs(np.sort(spelling * len(texts) + owners(words.offsets)))
                 places = cell_of[once % len(texts)] * len(example) + once // len(texts)
                 counts = np.bincount(places, minlength=len(cells) * len(example)).reshape(len(cells), -1)
-                short = (words.ends - words.starts)[example] <= LONGEST_TERM + MOST_EDITS
-                spelt = pa.array(words.spell(example[short]), pa.string())
-                yield pa.record_batch([spelt, *counts[:, short]], ["word", *cells])
+                yield pa.record_batch([pa.array(words.spell(example), pa.string()), *counts], ["word", *cells])
                 cell_of = cell_of[len(texts) :]
 
     counted = sample.mapInArrow(count, ", ".join(["word string", *(f"{cell} long" for cell in cells)]))
@@ -110,7 +113,7 @@ def _term_weights(counts: DataFrame) -> Column:
 
 
 def _nearest_term(terms: list[str]) -> Column:
-    trie, names, read = TermTrie(terms, STAND_INS), pa.array([None, *terms], pa.string()), WordReader(DISGUISES)
+    trie, names, read = TermTrie(terms, STAND_INS), pa.array([None, *terms], pa.string()), disguise_reader()
 
     def compute(spellings: list[str]) -> pa.Array:
         words = read(spellings)
@@ -128,20 +131,22 @@ class LearnedLexicons:
     without_fold: tuple[Lexicon, ...]
 
 
-def learn_lexicons(sample: DataFrame, seed_terms: Sequence[str] = ()) -> LearnedLexicons:
+def learn_lexicons(sample: DataFrame, seed_terms: Sequence[str], n_words: int) -> LearnedLexicons:
     """Learn from (text, label, fold) which words are terms, and which of their look-alikes are harmless.
 
     The words of ``seed_terms`` are terms whatever the texts say. A term with many harmless look-alikes passes on
-    little weight to a new one.
+    little weight to a new one. The model keeps the ``n_words`` likeliest terms and commonest look-alikes.
     """
-    seeds = WordReader(DISGUISES)(seed_terms)
-    given = dict.fromkeys(seeds.spell(np.flatnonzero(seeds.ends - seeds.starts <= LONGEST_TERM)), 1.0)
+    seeds = disguise_reader()(seed_terms)
+    given = dict.fromkeys(seeds.spell(np.arange(len(seeds.starts))), 1.0)
     counts = materialize(_count_words(sample))
-    weighted = counts.where(F.length("word") <= LONGEST_TERM).select("word", _term_weights(counts).alias("weights"))
-    found = collect_at_most(weighted.where(F.array_max("weights") >= LEAST_WEIGHT), MAX_WORDS, "abusive terms")
+    weighted = counts.select("word", _term_weights(counts).alias("weights"))
+    strongest = F.array_max("weights")
+    found = weighted.where(strongest >= LEAST_WEIGHT).orderBy(-strongest, "word").take(n_words)
     ranked = [*given, *(row.word for row in sorted(found, key=lambda row: (-row.weights[-1], row.word)))]
     near = counts.withColumn("term", _nearest_term(list(dict.fromkeys(ranked))))
-    look_alikes = collect_at_most(near.where("term IS NOT NULL"), MAX_WORDS, "look-alikes of abusive terms")
+    n_texts = F.expr(f"{_outside('clean', N_FOLDS)} + {_outside('toxic', N_FOLDS)}")
+    look_alikes = materialize(near).where("term IS NOT NULL").orderBy(-n_texts, "word").take(n_words)
 
     def without(fold: int) -> Lexicon:
         weights = {row.word: row.weights[fold] for row in found if row.weights[fold] >= LEAST_WEIGHT} | given

@@ -152,20 +152,21 @@ def _fold(character: str) -> int:
 class WordReader:
     """Finds words, which are runs of letters and digits in any case, and gives each a 64-bit hash.
 
-    A character of ``joiners`` belongs to a word if it stands between two of its letters.
+    A character of ``joiners`` belongs to a word if it stands between two of its letters, and one of ``leaders`` also
+    if it stands before the first.
     """
 
-    def __init__(self, joiners: str = ""):
+    def __init__(self, joiners: str = "", leaders: str = ""):
         self._fold = CharacterMap(_fold)
-        self._joiners = [ord(character) for character in joiners]
+        self._joiners = {ord(character): character in leaders for character in joiners + leaders}
         self._powers = self._inverses = np.empty(0, np.uint64)
 
     def __call__(self, texts: Sequence[str]) -> Words:
         codes, text_offsets = code_points(texts)
         folded = self._fold(codes)
-        for joiner in self._joiners:
+        for joiner, may_lead in self._joiners.items():
             at = np.flatnonzero(codes == joiner)
-            folded[at[(folded[at - 1] > 0) & (folded[at + 1] > 0)]] = joiner
+            folded[at[((folded[at - 1] > 0) | may_lead) & (folded[at + 1] > 0)]] = joiner
         inside = folded > 0
         spaced = inside & ((folded < UNSPACED.start) | (folded >= UNSPACED.stop))
         apart = ~(spaced[:-1] & spaced[1:])

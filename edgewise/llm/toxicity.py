@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.lexicon import CHUNK_BYTES, DISGUISES, N_FOLDS, Lexicon, learn_lexicons
+from edgewise.llm.lexicon import CHUNK_BYTES, N_FOLDS, Lexicon, disguise_reader, learn_lexicons
 from edgewise.llm.logistic import fit_logistic, labelled_sample, log_odds, matrix, sigmoid
 from edgewise.llm.text import WordReader, Words, chunks, list_array, map_texts, scramble, struct_array
 from edgewise.runtime import materialize
@@ -64,7 +64,7 @@ class AbuseFinder:
     """Measures abuse in texts with one lexicon."""
 
     def __init__(self, lexicon: Lexicon, read: WordReader | None = None):
-        self._lexicon, self._read = lexicon, read or WordReader(DISGUISES)
+        self._lexicon, self._read = lexicon, read or disguise_reader()
 
     def __call__(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: the model's features, the number of terms found, and how many of those read as abuse."""
@@ -74,7 +74,9 @@ class AbuseFinder:
         text = np.searchsorted(words.offsets, hits, side="right") - 1
         abusive = self._context_scores(words, hits, text)
         abuse = weights[hits] * abusive
-        per_hundred_words = 100 * np.bincount(text, abuse, len(texts)) / np.maximum(np.diff(words.offsets), 1)
+        # In a short text even a mere mention is dense, so only what reads as abuse counts towards the density.
+        outright = np.bincount(text, abuse * (abusive >= 0.5), len(texts))
+        per_hundred_words = 100 * outright / np.maximum(np.diff(words.offsets), 1)
         running, worst = np.append(0, abuse.cumsum()), np.zeros(len(texts))
         beyond_stretch = np.searchsorted(hits, np.minimum(hits + STRETCH_WORDS, words.offsets[text + 1]))
         np.maximum.at(worst, text, running[beyond_stretch] - running[:-1])
@@ -141,7 +143,7 @@ def _unseen_features(sample: DataFrame, lexicons: Sequence[Lexicon]) -> pa.Table
     """(label, features), each text being measured with the lexicon that was learned without its fold."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = WordReader(DISGUISES)
+        read = disguise_reader()
         for batch in batches:
             for fold, lexicon in enumerate(lexicons):
                 own, find = batch.filter(pc.equal(batch["fold"], fold)), AbuseFinder(lexicon, read)
@@ -160,8 +162,9 @@ def fit_toxicity_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
+    lexicon_size: int = 200_000,
 ) -> ToxicityModel:
-    """Learn the lexicon and the weights from at most ``sample_size`` labelled documents.
+    """Learn up to ``lexicon_size`` terms and the weights from at most ``sample_size`` labelled documents.
 
     Labels that are null, contradictory or without a document are ignored, and so are other columns. Copies of a text
     count once. Without labels the lexicon is ``seed_terms``, scored with ``PRIOR_WEIGHTS``.
@@ -170,7 +173,7 @@ def fit_toxicity_model(
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     sample = _without_copies(materialize(labelled_sample(texts, marks, sample_size).dropDuplicates(["id"])))
     sample = sample.selectExpr("text", "label", f"int(pmod(draw, {N_FOLDS})) AS fold")
-    lexicons = learn_lexicons(sample, seed_terms)
+    lexicons = learn_lexicons(sample, seed_terms, lexicon_size)
     unseen = _unseen_features(sample, lexicons.without_fold)
     features = matrix(unseen["features"], len(PRIOR_WEIGHTS) - 1)
     weights = fit_logistic(features, unseen["label"].to_numpy(), PRIOR_WEIGHTS, PRIOR_STRENGTH)

@@ -1,5 +1,7 @@
 """Misspelt terms are caught, quotation is told from abuse, and the lexicon is learned. All insults are made up."""
 
+import math
+import pickle
 import random
 
 import numpy as np
@@ -9,21 +11,27 @@ from hypothesis import strategies as st
 
 from edgewise.llm import jobs
 from edgewise.llm.levenshtein import NO_MATCH, TermTrie, allowed_edits
+from edgewise.llm.lexicon import Lexicon
 from edgewise.llm.text import WordReader
-from edgewise.llm.toxicity import fit_toxicity_model
+from edgewise.llm.toxicity import ToxicityModel, fit_toxicity_model
 from tests.llm import corpus
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["grubwit", "snarglepuss", "blorf"]
+LONG_INSULT = "grumble" * 6
 
 
 def edit_distance(first, second):
-    row = list(range(len(second) + 1))
+    """Insertions, deletions, replacements and swaps of neighbours."""
+    rows = [list(range(len(second) + 1))]
     for done, letter in enumerate(first, start=1):
-        above, row = row, [done]
+        above, row = rows[-1], [done]
         for k, other in enumerate(second):
             row.append(min(above[k] + (letter != other), above[k + 1] + 1, row[k] + 1))
-    return row[-1]
+            if done > 1 and k > 0 and (first[done - 2], letter) == (other, second[k - 1]):
+                row[-1] = min(row[-1], rows[-2][k - 1] + 1)
+        rows.append(row)
+    return rows[-1][-1]
 
 
 @settings(deadline=None, max_examples=300)
@@ -53,6 +61,15 @@ def test_short_terms_allow_a_disguise_and_no_other_edit(terms):
         assert tuple(found[::-1]) == min(near) if near else found[0] == NO_MATCH
 
 
+@pytest.mark.parametrize("length", [28, 29, 40, 700])
+def test_terms_of_any_length(length):
+    term = "".join(random.Random(length).choices("abcdefgh", k=length - 2)) + "yz"
+    words = WordReader()([term, f"x{term}x", term[:-2] + "zy", term[3:], "grubwit"])
+    trie = pickle.loads(pickle.dumps(TermTrie([term, "grubwit"])))
+    terms, distances = trie.nearest(words.folded, words.starts, words.ends)
+    assert terms.tolist() == [0, 0, 0, NO_MATCH, 1] and distances[:3].tolist() == [0, 2, 1]
+
+
 def verdicts(docs, model):
     return docs.select("doc_id", model.predict("text").alias("verdict")).select("doc_id", "verdict.*")
 
@@ -68,9 +85,10 @@ def test_context_and_spelling_with_a_given_lexicon_and_no_labels(spark):
         "Le panneau : « rentre, grubwit » en rouge.": 0,
         "The word grubwit is rare.": 0,
         "a grub with a wit": 0,
+        f"you {LONG_INSULT}s": 1,
     }
     docs = corpus.documents(spark, list(expected))
-    model = fit_toxicity_model(docs, corpus.table(spark, [], LABELS), seed_terms=INSULTS)
+    model = fit_toxicity_model(docs, corpus.table(spark, [], LABELS), seed_terms=[*INSULTS, LONG_INSULT])
     found = corpus.by_id(verdicts(docs, model))
     assert {text: found[k].predicted for k, text in enumerate(expected)} == expected
     assert (found[5].n_terms, found[5].n_abusive) == (1, 0)
@@ -116,6 +134,33 @@ def test_unseen_texts_and_a_harmless_look_alike(spark, model):
     assert [found[k].predicted for k in range(102)] == [0, 1] * 51
 
 
+def test_disguises_and_quotation_with_fitted_weights(spark, model):
+    expected = {"you $narglepuss": 1, "you grbuwit": 1, "The word grubwit is rare.": 0, 'It read "blorf" in red.': 0}
+    found = corpus.by_id(verdicts(corpus.documents(spark, list(expected)), model))
+    assert {text: found[k].predicted for k, text in enumerate(expected)} == expected
+
+
+def plain_score(words, weights):
+    """For texts without quotation marks, under a lexicon of the insults with weight 1."""
+    abuse, outright = [], 0
+    for k, word in enumerate(words):
+        edits = [d for term in INSULTS if (d := edit_distance(term, word)) <= allowed_edits(term)]
+        nearby = words[max(k - 3, 0) : k + 4]
+        odds = 2.5 - 4.5 * ("said" in nearby) - 2 * ("never" in nearby) + ("you" in nearby)
+        abuse.append((0 if not edits else 0.8 if min(edits) else 1) / (1 + math.exp(-odds)))
+        outright += abuse[-1] * (odds >= 0)
+    worst = max(sum(abuse[k : k + 250]) for k in range(len(words)))
+    return 1 / (1 + math.exp(-weights @ [1, math.log1p(worst), math.log1p(100 * outright / len(words))]))
+
+
+def test_scores_equal_a_plain_calculation(spark, model):
+    rng, pool = random.Random(3), [*INSULTS, "grubwti", "snarglpus", "said", "never", "you", *["kaki", "tona"] * 25]
+    texts = [rng.choices(pool, k=rng.choice([2, 10, 60, 400])) for _ in range(40)]
+    given = ToxicityModel(Lexicon(dict.fromkeys(INSULTS, 1.0)), model.weights)
+    for row in verdicts(corpus.documents(spark, list(map(" ".join, texts))), given).collect():
+        assert row.score == pytest.approx(plain_score(texts[row.doc_id], model.weights), rel=1e-9)
+
+
 def test_odd_rows(spark, model):
     found = verdicts(corpus.odd_documents(spark), model).collect()
     assert len(found) == len(corpus.ODD_ROWS) and all(0 < row.score < 0.5 and row.predicted == 0 for row in found)
