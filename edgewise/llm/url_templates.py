@@ -4,21 +4,19 @@
 2. Branches whose share of unwanted pages is like their siblings' are merged, and their subtrees with them.
 3. Each template's purity is its share of unwanted pages, smoothed towards its host's and that towards everyone's.
 
-All depths are handled at once. Only counts are grouped, and hot keys are joined by broadcast, so no host or template is
-ever gathered in one task.
+All depths are handled at once, at a cost in proportion to a path's length. Only counts are grouped, and hot keys are
+joined by broadcast, so no host or template is ever gathered in one task.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgewise.functions.sql import named
 from edgewise.joins import look_up
 from edgewise.runtime import attach, materialize
 
-# The tree has this many levels. The last one holds all the rest of a longer path.
-LEVELS = 16
-
 VARIABLE, MERGED = "*", "{any}"
 
 _ID = r"(?i)(?<![0-9a-z])(?=[a-f-]{0,36}[0-9])(?=[0-9-]{0,36}[a-f])[0-9a-f-]{12,}(?![0-9a-z])"
@@ -35,7 +33,8 @@ class TemplateSettings:
     max_deviation: float = 2.0
     # The number of imaginary labels that pull a share towards the one above it.
     smoothing: float = 2.0
-    # A template is rejected from this purity up, if it has ``min_labels`` labels.
+    # A template is rejected from this purity up, if it has ``min_labels`` labels. If it stands for any rare segment,
+    # these must be on as many different shapes, since labels on one or two segments say nothing of all the others.
     min_purity: float = 0.8
 
 
@@ -49,24 +48,27 @@ def _totals(*names: str) -> list[Column]:
 
 
 def _reassemble(steps: DataFrame, segment: Column) -> DataFrame:
-    """One row per host and shape again, with ``segment`` in place of each of its at most ``LEVELS`` segments."""
+    """One row per host and shape again, with ``segment`` in place of each of its own."""
     ordered = F.sort_array(F.collect_list(F.struct("depth", segment.alias("segment"))))
     by_shape = steps.groupBy("host", "shape", "n_paths", "n_labelled", "n_unwanted")
-    return by_shape.agg(ordered["segment"].alias("segments"))
+    return by_shape.agg(ordered["segment"].alias("segments"), F.bool_or(F.col("segment") == VARIABLE).alias("is_open"))
 
 
 def _generalise(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    steps = shapes.select("*", F.posexplode(F.split("shape", "/", LEVELS)).alias("depth", "segment"))
+    """One row for each segment of each shape, which is known by its hash from here on."""
+    hashed = shapes.withColumns({"segments": F.split("shape", "/"), "shape": F.xxhash64("shape")})
+    steps = hashed.select(*shapes.columns, F.posexplode("segments").alias("depth", "segment"))
     keys = ["host", "depth", "segment"]
     support = steps.groupBy(*keys).agg(F.sum("n_paths").alias("support"), F.count("*").alias("asked"))
     steps = look_up(steps, support.where(F.col("support") >= settings.min_support), keys, "asked")
     is_fixed = F.col("support").isNotNull() | F.col("segment").isin("", "{n}", "{id}")
-    return _reassemble(steps, F.when(is_fixed, F.col("segment")).otherwise(VARIABLE))
+    return steps.withColumn("segment", F.when(is_fixed, F.col("segment")).otherwise(VARIABLE)).drop("support")
 
 
-def _merge_branches(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    steps = shapes.select("*", F.posexplode("segments").alias("depth", "segment"))
-    steps = steps.withColumn("fork", F.expr("xxhash64(host, depth, slice(segments, 1, depth))")).drop("segments")
+def _merge_branches(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
+    above = Window.partitionBy("host", "shape").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    way_here = F.bit_xor(F.xxhash64("depth", "segment")).over(above)
+    steps = materialize(steps.withColumn("fork", F.xxhash64("host", way_here)))
     branches = steps.groupBy("fork", "segment").agg(*_totals("n_labelled", "n_unwanted"), F.count("*").alias("asked"))
     branches = materialize(branches.where((F.col("n_labelled") >= settings.min_labels) & (F.col("segment") != "")))
     forks = branches.groupBy("fork").agg(
@@ -93,22 +95,24 @@ def learn_templates(paths: DataFrame, settings: TemplateSettings = TemplateSetti
     """
     paths = paths.withColumn("shape", _shape("path"))
     shapes = paths.groupBy("host", "shape").agg(F.count("*").alias("n_paths"), *_totals("n_labelled", "n_unwanted"))
-    shapes = _merge_branches(materialize(_generalise(materialize(shapes), settings)), settings)
+    shapes = _merge_branches(_generalise(materialize(shapes), settings), settings)
     shapes = materialize(shapes.withColumn("template", F.array_join("segments", "/")).drop("segments"))
 
     def smoothed(prior: Column | float) -> Column:
         return (F.col("n_unwanted") + settings.smoothing * prior) / (F.col("n_labelled") + settings.smoothing)
 
-    def tally(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(*_totals("n_labelled", "n_unwanted"), F.count("*").alias("asked"))
+    def tally(rows: DataFrame, *keys: str, **further: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*_totals("n_labelled", "n_unwanted"), *named(asked="count(*)", **further))
 
     overall = tally(shapes).select(smoothed(0.5).alias("overall"))
-    templates = materialize(tally(shapes, "host", "template"))
+    n_witnesses = "sum(IF(is_open, least(n_labelled, 1), n_labelled))"
+    templates = materialize(tally(shapes, "host", "template", n_witnesses=n_witnesses))
     hosts = attach(tally(templates, "host"), overall).select("host", "asked", smoothed(F.col("overall")).alias("prior"))
     purity = smoothed(F.col("prior"))
-    rejected = (purity >= settings.min_purity) & (F.col("n_labelled") >= settings.min_labels)
+    rejected = (purity >= settings.min_purity) & (F.col("n_witnesses") >= settings.min_labels)
     judged = look_up(templates, hosts, ["host"], "asked").select(
         "host", "template", "asked", purity.alias("purity"), rejected.alias("rejected")
     )
     by_shape = look_up(shapes.drop("n_labelled", "n_unwanted"), materialize(judged), ["host", "template"], "asked")
-    return look_up(paths, materialize(by_shape), ["host", "shape"], "n_paths").drop("shape")
+    hashed = paths.withColumn("shape", F.xxhash64("shape"))
+    return look_up(hashed, materialize(by_shape), ["host", "shape"], "n_paths").drop("shape")

@@ -1,5 +1,10 @@
 """Rules decide where they fit, and learned templates elsewhere. All hosts are made up for the tests."""
 
+import math
+import random
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +66,58 @@ def test_templates_carry_labels_to_unlabelled_pages(spark, rules):
     assert {url: (found[k].template, found[k].verdict) for k, url in enumerate(expected)} == expected
 
 
+def test_rules_on_rare_segments_do_not_leak_to_their_siblings_and_no_path_is_too_deep(spark, rules):
+    ruled = [f"a.net/{language}/{k}" for language in ("es", "fr") for k in (1, 1, 2, 2)]
+    deep = ["b.org" + f"/x/{name}" * 20 for name in ("ann", "bob", "cyd")]
+    rows = [(k, f"http://{url}", None) for k, url in enumerate(["a.net/de/503", *deep, *ruled])]
+    found = corpus.by_id(filter_urls(corpus.table(spark, rows, PAGES), rules), "page_id")
+    assert (found[0].template, found[0].verdict) == (found[4].template, "allow") and found[0].purity > 0.9
+    assert found[1].template == "/x/*" * 20
+
+
+def plain_templates(pages):
+    """The template of each path among one host's pages, which are (path, label)."""
+    shape = {path: re.sub("[0-9]+", "{n}", path).split("/") for path, _ in pages}
+    support = Counter(step for segments in shape.values() for step in enumerate(segments))
+    general = {
+        path: [part if support[depth, part] >= 3 or part in ("", "{n}") else "*" for depth, part in enumerate(segments)]
+        for path, segments in shape.items()
+    }
+
+    def merged(segments, depth):
+        labelled = [(general[path], label) for path, label in pages if label is not None]
+        fork = [(own[depth], label) for own, label in labelled if own[:depth] == segments[:depth] and len(own) > depth]
+        sizes = Counter(part for part, _ in fork if part)
+        fork = [(part, label) for part, label in fork if sizes[part] >= 3]
+        own, rest = ([label for part, label in fork if (part == segments[depth]) == side] for side in (True, False))
+        if not own or not rest:
+            return segments[depth]
+        share = sum(own + rest) / len(own + rest)
+        error = math.sqrt(share * (1 - share) * (1 / len(own) + 1 / len(rest)))
+        return "{any}" if abs(sum(own) / len(own) - sum(rest) / len(rest)) <= 2 * error else segments[depth]
+
+    return {path: "/".join(merged(own, depth) for depth in range(len(own))) for path, own in general.items()}
+
+
+def test_templates_and_purities_equal_a_plain_calculation(spark, rules):
+    def smoothed(labels, prior):
+        given = [label for label in labels if label is not None]
+        return (sum(given) + 2 * prior) / (len(given) + 2)
+
+    rng, pages = random.Random(8), []
+    for _ in range(300):
+        parts = [rng.choice(["ads", "news", "shop", "7", "42", "", *corpus.words(rng, 1)]) for _ in range(3)]
+        label = rng.choice([None, rng.random() < (0.9 if "ads" in parts else 0.1)])
+        pages.append((rng.choice(["a.org", "a.org", "b.org"]), "/" + "/".join(parts[: rng.randint(1, 3)]), label))
+    rows = [(k, f"http://{host}{path}", label) for k, (host, path, label) in enumerate(pages)]
+    by_host = {name: [page[1:] for page in pages if page[0] == name] for name in ("a.org", "b.org")}
+    templates = {host: plain_templates(own) for host, own in by_host.items()}
+    for row in filter_urls(corpus.table(spark, rows, PAGES), rules, F.col("spam")).collect():
+        prior = smoothed((label for _, label in by_host[row.host]), smoothed((page[2] for page in pages), 0.5))
+        alike = (label for path, label in by_host[row.host] if templates[row.host][path] == row.template)
+        assert (row.template, row.purity) == (templates[row.host][row.path], pytest.approx(smoothed(alike, prior)))
+
+
 def test_empty_tables(spark, rules):
     assert filter_urls(corpus.table(spark, [], PAGES), rules).collect() == []
     found = filter_urls(corpus.table(spark, [(1, "http://a.net/es/", None)], PAGES), corpus.table(spark, [], RULES))
