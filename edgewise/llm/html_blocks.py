@@ -66,19 +66,29 @@ class _Open(NamedTuple):
     silent: bool
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """An element's names, and whether it is hidden."""
+def _words(labels: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", labels)))
+
+
+def _describe(tag: str, attributes: str, layout_names: frozenset[str]) -> tuple[frozenset[str], bool, str | None]:
+    """An element's names, whether it is hidden, and where it links to.
+
+    The id of a heading or section is mostly made from its title, and only names it if it is all ``layout_names``.
+    """
+    if not attributes:
+        return frozenset(), False, None
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    labels = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names, own_id = _words(f"{values.get('class', '')} {values.get('role', '')}"), _words(values.get("id", ""))
+    is_anchor = (tag in HEADINGS or "section" in (tag, *names)) and not own_id <= layout_names
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(values.get("style", ""))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(labels)), bool(hidden)
+    return names if is_anchor else names | own_id, bool(hidden), values.get("href") if tag == "a" else None
 
 
 class _PageReader:
-    def __init__(self, silent_names: frozenset[str]):
+    def __init__(self, silent_names: frozenset[str], layout_names: frozenset[str]):
         root = TagPath()
         self.paths, self.blocks = {(None, "body", root.names): root}, []
-        self._silent_names = silent_names
+        self._silent_names, self._layout_names = silent_names, layout_names
         self._open, self._n_open = [_Open("body", root, False, False)], Counter()
         self._pieces, self._n_linked = [], 0
 
@@ -102,13 +112,14 @@ class _PageReader:
             self.end_block()
         if tag in VOID_TAGS or tag in FRAME_TAGS or (tag not in BLOCK_TAGS and tag != "a" and attributes.endswith("/")):
             return
-        names, hidden = _describe(attributes) if attributes else (frozenset(), False)
+        names, hidden, target = _describe(tag, attributes, self._layout_names)
         _, path, linked, silent = self._open[-1]
         if tag in BLOCK_TAGS:
             path = self.paths.setdefault((path, tag, names), path.child(tag, names))
         elif tag in SILENT_TAGS or names & self._silent_names:
             silent = True
-        self._open.append(_Open(tag, path, linked or (tag == "a" and "href" in attributes.lower()), silent or hidden))
+        leads_away = target is not None and not (target.startswith("#") and path.tag in HEADINGS)
+        self._open.append(_Open(tag, path, linked or leads_away, silent or hidden))
         self._n_open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -137,9 +148,11 @@ def decode_references(raw: str) -> str:
     return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", raw))
 
 
-def read_blocks(page: str, silent_names: frozenset[str] = frozenset()) -> tuple[list[TagPath], list[Block]]:
+def read_blocks(
+    page: str, silent_names: frozenset[str] = frozenset(), layout_names: frozenset[str] = frozenset()
+) -> tuple[list[TagPath], list[Block]]:
     """A page's paths, parents first, and its visible blocks. Inline elements with a silent name are left out."""
-    reader, position = _PageReader(silent_names), 0
+    reader, position = _PageReader(silent_names, layout_names), 0
     for markup in _MARKUP.finditer(page):
         reader.text(page[position : markup.start()])
         position = markup.end()

@@ -3,6 +3,7 @@
 An article's paragraphs share one path from the root, and are long and full of punctuation; menus and notices are
 neither. Each path's text length and punctuation, in total and per block, are fused into one strength. Smoothing lends
 strength to close paths nearby, which keeps an article's headings, lists and tables, and a threshold picks the paths.
+The strongest path also shows which container is the article, whose other blocks stay unless they are clearly no part.
 
 All of this happens within a page, so pages are never shuffled and a large site is no larger a task than a small one.
 """
@@ -28,6 +29,14 @@ FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     "gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended "
     "related share sharing sidebar signup social subscribe toolbar widget".split()
 )
+# Words that name an article's own parts, and further ones that say where an element is rather than what it is about.
+ARTICLE_NAMES = frozenset("article content entry post story".split())
+PLACE_NAMES = frozenset(
+    "area articles bar block bottom box buttons container form icons left links list main panel posts reader right "
+    "section site slot stories top user wrapper".split()
+)
+LAYOUT_NAMES = FURNITURE_NAMES | COMMENT_NAMES | ARTICLE_NAMES | PLACE_NAMES
+DISPLAY_TAGS = frozenset("blockquote figure pre table".split())
 
 THRESHOLD = 0.3
 MOST_LINKED = 0.5
@@ -79,7 +88,8 @@ def _without_furniture(paths: list[TagPath], blocks: list[Block]) -> list[Block]
     in_article = _below(paths, set(filter(_is_article, paths)))
     titles, furniture = set(), set()
     for path in paths:
-        if path.parent in in_article and (path.tag == "header" or path.names & FURNITURE_NAMES == {"header"}):
+        is_header = path.tag == "header" or path.names & (FURNITURE_NAMES | COMMENT_NAMES) == {"header"}
+        if is_header and (path.parent in in_article or path.names & ARTICLE_NAMES):
             titles.add(path)
         elif path.tag in FURNITURE_TAGS:
             furniture.add(path)
@@ -146,14 +156,37 @@ def _smooth(runs: list[TagPath], strengths: dict[TagPath, float]) -> dict[TagPat
     return smoothed
 
 
+def _whole_article(paths: list[TagPath], blocks: list[Block], chosen: set[TagPath], core: TagPath) -> list[Block]:
+    """The blocks on the ``chosen`` paths, and the others that belong to the article around the strongest, ``core``.
+
+    An ``<article>`` is taken whole, but for articles within it. A mere container may go on with other matter, so there
+    only the gaps between chosen blocks are filled, and code, tables and quotations are added.
+    """
+    around = _above(paths, {core})
+    articles = [path for path in paths if path.tag == "article"]
+    own = [path for path in articles if path in around][-1:]
+    headed = [path.container for path in paths if path.tag == "h1" and path in chosen and path.container in around]
+    inside = _below(paths, {(own or headed or [core.container or core])[0]}) - _below(paths, set(articles) - around)
+    displays = _below(paths, {path for path in inside if path.tag in DISPLAY_TAGS and path not in around})
+    places = [at for at, block in enumerate(blocks) if block.path in chosen]
+    first, last = places[0], places[-1]
+
+    def belongs(at: int, path: TagPath) -> bool:
+        return path in inside and (bool(own) or first < at < last or (first < at and path in displays))
+
+    return [block for at, block in enumerate(blocks) if block.path in chosen or belongs(at, block.path)]
+
+
 def _extract(page: str) -> str:
-    paths, blocks = read_blocks(page, silent_names=ADVERT_NAMES)
+    paths, blocks = read_blocks(page, ADVERT_NAMES, LAYOUT_NAMES)
     blocks = _without_furniture(paths, blocks)
-    strengths = _favour_article(paths, _fused_strengths(blocks))
+    if not (strengths := _favour_article(paths, _fused_strengths(blocks))):
+        return ""
     blocks = [block for block in blocks if block.path in strengths]
     smoothed = _smooth([path for path, _ in groupby(block.path for block in blocks)], strengths)
-    least = THRESHOLD * max(strengths.values(), default=0)
-    return "\n".join(block.text for block in blocks if smoothed[block.path] >= least)
+    core = max(strengths, key=strengths.get)
+    chosen = {path for path, strength in smoothed.items() if strength >= THRESHOLD * strengths[core]}
+    return "\n".join(block.text for block in _whole_article(paths, blocks, chosen, core))
 
 
 def main_text(html: Column | str) -> Column:

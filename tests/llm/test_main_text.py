@@ -1,9 +1,13 @@
 """Articles come out whole and alone, whatever the layout around them. All pages are made up for the tests."""
 
+import html
 import random
+import re
 
+import pandas as pd
 import pytest
 
+from edgewise.llm import jobs
 from edgewise.llm.main_text import extract_main_text
 from tests.llm import corpus
 
@@ -45,6 +49,32 @@ CASES = {
         f"<article><h1>Title</h1><p>Lead</p><section><h2>Part</h2>{PARAGRAPHS}</section></article>",
         f"Title\nLead\nPart\n{TEXT}",
     ),
+    "chapters whose titles sound like furniture": (
+        f'<article><h1>Title</h1>{PARAGRAPHS}<section id="social-impact"><h2>Impact</h2><p>Large.</p></section>'
+        f'<h2 id="related-work">Related work</h2><p>None.</p><section id="social-links"><p>Follow us!</p></section>'
+        f'<section id="reader-comments"><p>{OTHER}</p></section></article>',
+        f"Title\n{TEXT}\nImpact\nLarge.\nRelated work\nNone.",
+    ),
+    "a heading that links to itself, below a table of contents": (
+        f'<article><ul><li><a href="#a">Part</a></ul><h2><a href="#a">Part</a></h2>{PARAGRAPHS}</article>',
+        f"Part\n{TEXT}",
+    ),
+    "parts of an article in wrappers of their own": (
+        f'<article><h1>Title</h1><div class="lead"><p>Lead.</p></div>{PARAGRAPHS}'
+        "<div><table><tr><td>1<td>2</table></div>"
+        '<div class="highlight"><pre>x = 1</pre></div><article><p>First!</p></article></article>',
+        f"Title\nLead.\n{TEXT}\n1\n2\nx = 1",
+    ),
+    "the same without article markup": (
+        f'<div class="c"><h1>Title</h1><div><p>Lead.</p></div>{PARAGRAPHS}<div class="highlight"><pre>x = 1</pre></div>'
+        '<div class="z"><p>Print this page</p></div></div>',
+        f"Title\nLead.\n{TEXT}\nx = 1",
+    ),
+    "a post's own header": (
+        '<div class="site-header"><h1>Site</h1></div><div class="post"><div class="post-header"><h1>Title</h1>'
+        f'<p>By someone</p></div><div class="post-body">{PARAGRAPHS}</div></div>',
+        f"Title\n{TEXT}",
+    ),
     "a table as layout": (f"<table><tr><td class=l>{LINKS}<td class=r>{ONE}<br><br>{TWO}</table>", f"{ONE}\n{TWO}"),
     "wrappers named like furniture": (
         f'<form><div class="layout sidebar-left"><div class="has-comments"><h1>Title</h1>{PARAGRAPHS}</div>'
@@ -73,7 +103,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def extracted(spark):
-    pages = corpus.table(spark, [(k, name, html) for k, (name, (html, _)) in enumerate(CASES.items())], PAGES)
+    pages = corpus.table(spark, [(k, name, page) for k, (name, (page, _)) in enumerate(CASES.items())], PAGES)
     return corpus.by_id(extract_main_text(pages), "url")
 
 
@@ -87,3 +117,13 @@ def test_odd_rows(spark):
     pages = corpus.with_clashing_columns(repeated, ["text", "n_chars"])
     assert list(map(tuple, extract_main_text(pages).collect())) == [(None, None, "😀.", 2)] * 2
     assert extract_main_text(corpus.table(spark, [], PAGES)).collect() == []
+
+
+def test_the_sample_pages_equal_a_plain_reading_of_their_article_elements(spark, sample_dir):
+    def article_of(page):
+        parts = re.split(r"</?(?:h1|p|br)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
+        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)))
+
+    pages = pd.read_parquet(f"{sample_dir}/pages.parquet").set_index("page_id")["html"]
+    found = {row.page_id: row.text for row in jobs.page_texts(spark, sample_dir).collect()}
+    assert found == pages.map(article_of).to_dict()
