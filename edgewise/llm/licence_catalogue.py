@@ -103,6 +103,18 @@ LONG_TEXTS = [
     ("MPL-2.0", "copyleft", 11895, "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
 ]
 
+# The titles that those texts begin with, by identifier or by family.
+TITLES = {
+    "Apache": "Apache License",
+    "Artistic": "The Artistic License",
+    "CC0": "Creative Commons Legal Code",
+    "GFDL": "GNU Free Documentation License",
+    "GPL": "GNU General Public License",
+    "LGPL": "GNU Lesser General Public License",
+    "LGPL-2.0": "GNU Library General Public License",
+    "MPL": "Mozilla Public License",
+}
+
 # The parts of a one-sentence notice such as "This work is released under the terms of the MIT License".
 SUBJECTS = ("", *(f"This {thing} is" for thing in ("work", "file", "code", "software", "project", "content")))
 VERBS = ("licensed", "released", "distributed", "published", "available")
@@ -113,6 +125,11 @@ GNU_VERSIONS = {"GPL": ("2.0", "3.0"), "LGPL": ("2.1", "3.0"), "AGPL": ("3.0",)}
 COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 
 
+def title_of(licence: str) -> str:
+    """The title of one of the ``LONG_TEXTS``."""
+    return TITLES.get(licence) or TITLES[licence.partition("-")[0]]
+
+
 def _named_licences() -> Iterator[tuple[str, str, list[str]]]:
     """(identifier, category, other names)."""
     yield "MIT", "permissive", ["MIT License (MIT)", "Expat"]

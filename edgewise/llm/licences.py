@@ -2,8 +2,9 @@
 
 Two texts are the same licence if they differ only in case, punctuation, layout, list numbering, copyright lines and
 equivalent spellings. Removing all that leaves one canonical string, whose SHA-256 digest is joined to those of known
-licences. A text is looked up as a whole, and so is each of its paragraphs and lines, which finds the notices inside
-other texts. A match is always of an entire unit: one changed word is a different licence.
+licences. A text is looked up as a whole, and so is each of its paragraphs and lines, and each run of lines that opens
+like a known licence and has its size, which finds the notices and headers inside other texts. A match is always of an
+entire unit: one changed word is a different licence.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,20 @@ EQUIVALENT_SPELLINGS = {
 BROADCAST_DIGESTS = 200_000
 
 RESERVATION = "allrightsreserved"
+# Phrases, in canonical form, that grant rights even if the licence around them is unknown.
+_GRANT = "permissionisherebygranted|permissiontouse|redistributionanduse|licensedunder|spdxlicenseidentifier"
+
+# The BSD licences name their holder between these words, where their standard wording has the middle text.
+HOLDER_PLACES = (
+    ("neither the name of", "the copyright holder", "nor the names of"),
+    ("software is provided by", "the copyright holders and contributors", "as is and any"),
+    ("in no event shall", "the copyright holder or contributors", "be liable for any direct"),
+)
+
+# A licence of at least this size may span lines, the first of which is recognised by this many characters.
+RUN_SIZE = 120
+OPENING_CHARS = 12
+OPENING_SLOTS = 2**16
 
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n©]*+"
 _YEAR = r"[\[<{]?(?:\d{4}|year|yyyy)"
@@ -44,6 +59,8 @@ _COPYRIGHT = (
     r".*?(?=all rights reserved|(?:licen[cs]ed|released|distributed) under|$)"
 )
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= )"
+_SPDX_EXPRESSION = r"SPDX-License-Identifier:(.*)"
+_SPDX_OPERATOR = r"(?i)\s(?:or|and|with\s+\S+)(?=\s|$)"
 
 
 def canonical_lines(text: Column | str) -> Column:
@@ -52,6 +69,9 @@ def canonical_lines(text: Column | str) -> Column:
     plain = F.regexp_replace(F.replace(plain, F.lit(" ")), r"[^\p{L}\p{N}\n&]+", "")
     for spelling, preferred in EQUIVALENT_SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(preferred))
+    for before, holder, after in HOLDER_PLACES:
+        place = "(?s)" + f"{before}.{{1,150}}?{after}".replace(" ", r"\n*+")
+        plain = F.regexp_replace(plain, place, f"{before}{holder}{after}".replace(" ", ""))
     return F.replace(plain, F.lit("copyright\nowner"), F.lit("copyright\nholder"))
 
 
@@ -66,10 +86,11 @@ def _digest(canonical: Column | str) -> Column:
 
 
 def digest_licences(catalogue: DataFrame) -> DataFrame:
-    """Turn (licence, category, text) into (licence, category, size, digest), of the text's canonical form."""
+    """Turn (licence, category, text) into (licence, category, size, digest, opening) of the canonical form."""
     lines = catalogue.dropna(subset="licence").withColumn("lines", canonical_lines("text"))
     forms = lines.select("licence", "category", _joined(F.col("lines")).alias("form"))
-    return forms.select("licence", "category", F.octet_length("form").alias("size"), _digest("form").alias("digest"))
+    size, opening = F.octet_length("form").alias("size"), F.substring("form", 1, OPENING_CHARS).alias("opening")
+    return forms.select("licence", "category", size, _digest("form").alias("digest"), opening)
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
@@ -79,8 +100,53 @@ def known_digests(spark: SparkSession) -> DataFrame:
     notices = names.select("*", F.explode(F.lit(licence_catalogue.notice_openings())).alias("opening"))
     notices = notices.select("licence", "category", F.concat_ws(" ", "opening", "text").alias("text"))
     short = digest_licences(notices.union(spark.createDataFrame(licence_catalogue.whole_texts(), schema)))
-    long = spark.createDataFrame(licence_catalogue.LONG_TEXTS, "licence string, category string, size int, hex string")
-    return short.union(long.withColumn("hex", F.unhex("hex")))
+    titled = [(*entry, licence_catalogue.title_of(entry[0])) for entry in licence_catalogue.LONG_TEXTS]
+    long = spark.createDataFrame(titled, "licence string, category string, size int, hex string, title string")
+    opening = F.substring(canonical_lines("title"), 1, OPENING_CHARS)
+    return short.union(long.withColumns({"hex": F.unhex("hex"), "title": opening}))
+
+
+def _spdx_notices(text: str) -> Column:
+    """Each licence in an expression such as ``MIT OR Apache-2.0``, as a notice of its own. Exceptions are left out."""
+    expressions = F.regexp_extract_all(text, F.lit(_SPDX_EXPRESSION))
+    names = F.flatten(F.transform(expressions, lambda expression: F.split(expression, _SPDX_OPERATOR)))
+    return F.transform(names, lambda name: canonical_lines(F.concat(F.lit("SPDX-License-Identifier:"), name)))
+
+
+def _slot(text: Column) -> Column:
+    return F.pmod(F.xxhash64(F.substring(text, 1, OPENING_CHARS)), F.lit(OPENING_SLOTS))
+
+
+def _units(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(id, lines, position, form). The whole text is at position 0, and its ``lines`` follow, then all other units."""
+    # Generating a column, unlike selecting it, keeps Spark from computing it again for each use.
+    canonical = F.explode(F.array(canonical_lines(text_column))).alias("text")
+    texts = docs.select(F.col(id_column).alias("id"), _spdx_notices(text_column).alias("notices"), canonical)
+    texts = texts.withColumns({"lines": F.array_remove(F.split("text", "\n"), ""), "whole": _joined(F.col("text"))})
+    paragraphs = F.when(F.contains("text", F.lit("\n\n")), F.transform(F.split("text", "\n\n+"), _joined))
+    texts = texts.withColumn("forms", F.concat(F.array("whole"), "lines", F.coalesce(paragraphs, F.array()), "notices"))
+    units = texts.select("id", "lines", "whole", F.posexplode_outer("forms").alias("position", "form"))
+    return units.where((F.col("form") != RESERVATION) | ~F.col("whole").rlike(_GRANT)).drop("whole")
+
+
+def _with_runs(units: DataFrame, digests: DataFrame) -> DataFrame:
+    """Add the runs of lines that open like a known licence, each up to the line that reaches that licence's size."""
+    long = digests.where(F.col("size") >= RUN_SIZE)
+    sizes = materialize(long.groupBy("opening").agg(F.collect_set("size").alias("sizes")))
+    summary = F.count("*"), F.max(F.array_max("sizes")), F.collect_set(_slot(F.col("opening")))
+    n_openings, longest, slots = sizes.agg(*summary).first()
+    # Only the rare line that may open a licence takes the lines after it along to the join.
+    may_open = F.col("position").between(1, F.size("lines")) & _slot(F.col("form")).isin(slots)
+    opening = F.when(may_open, F.substring("form", 1, OPENING_CHARS)).alias("opening")
+    following = F.when(may_open, F.slice("lines", F.col("position"), longest or 0)).alias("following")
+    marked = units.select("id", "position", "form", opening, following)
+    if n_openings <= BROADCAST_DIGESTS:
+        marked = marked.join(sizes.hint("broadcast"), "opening", "left")
+    else:
+        marked = marked.unionByName(marked.join(sizes.hint("shuffle_hash"), "opening"), allowMissingColumns=True)
+    longer = f"IF(octet_length(run) < size, run || replace(line, '{RESERVATION}'), run)"
+    runs = f"transform(coalesce(sizes, array()), size -> aggregate(following, '', (run, line) -> {longer}))"
+    return marked.selectExpr("id", "position", f"explode(array_append({runs}, form)) AS form")
 
 
 def _look_up(units: DataFrame, digests: DataFrame) -> DataFrame:
@@ -100,20 +166,17 @@ def scan_licences(
     """One row per id: ``licence``, ``category``, ``licences`` and ``whole_text``.
 
     ``licences`` lists, sorted, every licence of ``catalogue`` (licence, category, text; by default the built-in one)
-    that the text, or a paragraph or line of it, is. ``licence`` is the most restrictive of them, the first by name
-    among equals, and ``whole_text`` says whether the entire text is a licence; the sample notices inside one do not
-    count. "All rights reserved" counts only in a text that grants no licence.
+    that the text, or a paragraph, line or run of lines of it, is, or that an SPDX expression in it names. ``licence``
+    is the most restrictive of them, the first by name among equals, and ``whole_text`` says whether the entire text is
+    a licence; the sample notices inside one do not count. "All rights reserved" counts only in a text that grants no
+    licence, not even an unknown one.
 
     A null or empty text has none: null, null, an empty list and false. Texts of any length are read whole. Rows that
     repeat an id, or lack one, are scanned as one document. Other columns are ignored, and an empty table gives an empty
     result.
     """
-    known = known_digests(docs.sparkSession) if catalogue is None else digest_licences(catalogue)
-    # Generating a column, unlike selecting it, keeps Spark from computing it again for each use.
-    texts = docs.select(F.col(id_column).alias("id"), F.explode(F.array(canonical_lines(text_column))).alias("lines"))
-    paragraphs = F.when(F.contains("lines", F.lit("\n\n")), F.transform(F.split("lines", "\n\n+"), _joined))
-    units = F.concat(F.array(_joined(F.col("lines"))), F.coalesce(paragraphs, F.array()), F.split("lines", "\n"))
-    units = texts.select("id", F.posexplode(units).alias("position", "form"))
+    known = materialize(known_digests(docs.sparkSession) if catalogue is None else digest_licences(catalogue))
+    units = _with_runs(_units(docs, id_column, text_column), known)
     match = F.struct((-F.col("severity")).alias("leniency"), "licence")
     grants = F.collect_set(F.when(F.col("form") != RESERVATION, match))
     wholes = F.collect_set(F.when((F.col("position") == 0) & (F.col("form") != RESERVATION), match))

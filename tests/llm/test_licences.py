@@ -1,5 +1,7 @@
 """Licences are recognised through every harmless difference, and through no other. The holders are made up."""
 
+import random
+import re
 import textwrap
 from pathlib import Path
 
@@ -12,6 +14,8 @@ from tests.llm import corpus
 
 MIT, BSD = WORDINGS["MIT"], WORDINGS["BSD-3-Clause"]
 BULLETED = BSD.replace("1. ", "* ").replace("2. ", "(b) ").replace("3. ", "iii. ").replace("HOLDER OR", "OWNER OR")
+RENAMED = re.sub(r"(?i)the copyright holders?( (and|or) contributors)?", "Oasis Ltd.", BSD)
+OASIS = "\n".join(textwrap.fill(paragraph, 30) for paragraph in RENAMED.split("\n\n"))
 
 # The text, and then its licences, the strictest category, and whether the whole text is a licence.
 CASES = {
@@ -48,6 +52,16 @@ CASES = {
         False,
     ),
     "rights reserved": ("Kaki.\nCopyright 2020 Nobody. All Rights Reserved.", [PROPRIETARY], "proprietary", False),
+    "an unknown grant": ("All rights reserved.\nPermission is hereby granted to kaki.", [], None, False),
+    "another holder's name": (f"© Oasis Ltd.\nAll rights reserved.\n{OASIS}", ["BSD-3-Clause"], "permissive", True),
+    "that above code": (f"All rights reserved.\n{OASIS}\nimport kaki", ["BSD-3-Clause"], "permissive", False),
+    "a choice": ("// SPDX-License-Identifier: MIT OR Apache-2.0\nkaki();", ["Apache-2.0", "MIT"], "permissive", False),
+    "an expression with an exception": (
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Made-up-note) AND ISC */",
+        ["GPL-2.0-or-later", "ISC"],
+        "copyleft",
+        False,
+    ),
     "a denial": ("This work is not licensed under the MIT License.", [], None, False),
     "at the end of a long text": (f"{corpus.LONG_TEXT}\nLicense: CC0", ["CC0-1.0"], "public_domain", False),
     **{name: (text, [name], "copyleft" if "MPL" in name else "permissive", True) for name, text in WORDINGS.items()},
@@ -81,6 +95,31 @@ def test_long_licences_as_the_operating_system_ships_them(spark):
     assert named == [expected for _, expected in cases]
 
 
+def test_licences_among_other_lines_are_found_as_by_trying_every_run_of_lines(spark):
+    def plain(lines):
+        return re.sub("[^a-z0-9]", "", re.sub(r"(?m)^\W*\d\. ", "", "\n".join(lines)).lower())
+
+    rng, texts, known = random.Random(7), [], {plain([text]): name for name, text in WORDINGS.items()}
+    for _ in range(60):
+        wordings = [rng.choice([text, text, text[:-9], f"{text} Kaki."]) for text in WORDINGS.values()]
+        parts = [textwrap.indent(text, "# ") for text in rng.sample(wordings, 2)] + [corpus.prose(rng, 30), "x = 1"]
+        texts.append("\n".join(rng.sample(parts, 4)))
+    found = corpus.by_id(scan_licences(corpus.documents(spark, texts)))
+    for k, lines in enumerate(text.splitlines() for text in texts):
+        squeezed = [plain([line]) for line in lines]
+        runs = {"".join(squeezed[start:end]) for end in range(len(lines) + 1) for start in range(end)}
+        assert found[k].licences == sorted(known[run] for run in runs & known.keys())
+    assert {name for row in found.values() for name in row.licences} == set(WORDINGS)
+
+
+def test_every_licence_that_the_operating_system_ships_is_found_above_code(spark):
+    files = [path for path in Path("/usr/share/common-licenses").glob("*") if not path.is_symlink()]
+    if not files:
+        pytest.skip("this system has no folder of common licences")
+    found = corpus.by_id(scan_licences(corpus.documents(spark, [f"{path.read_text()}x = 1" for path in files])))
+    assert [path.name for k, path in enumerate(files) if path.name not in " ".join(found[k].licences)] == []
+
+
 def test_odd_rows_with_an_own_catalogue_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(licences, "BROADCAST_DIGESTS", 0)
     own = [("B", "restricted", "Kaki, tona: mora shiku!"), ("A", "restricted", "kaki tona mora shiku")]
