@@ -1,7 +1,7 @@
 """Exact maximum inner products over sparse integer vectors, with a ball tree (Ram and Gray, 2012).
 
 Every node keeps the centroid ``c`` of its vectors and a radius ``r`` that none exceeds, so none can score more than
-``q . c + r |q|``. These bounds are floating point and always rounded up. Scores are computed in integers, at the leaves.
+``q . c + r |q|``. These bounds are floating point and always rounded up. Scores are exact integers, from the leaves.
 """
 
 import heapq

@@ -102,7 +102,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, smoothing: int = 2, n_ter
 
     Terms are the runs of ASCII letters and characters beyond ASCII in the whole ``text``, however long, with A to Z in
     lower case. A language keeps the ``V`` terms that ``min_docs`` of its documents hold. A group, or a whole language,
-    that has a kept term ``count`` times among ``N`` gives it ``p = 1 + 10^9 (count + smoothing) div (N + smoothing V)``.
+    with a kept term ``count`` times among ``N`` gives it ``p = 1 + 10^9 (count + smoothing) div (N + smoothing V)``.
 
     - Part ``pair`` lists each other source of the language, with the sum of ``(p - q)^2 div (p + q)`` over kept terms.
     - Part ``term`` lists the ``n_terms`` terms that the group uses and most exceeds its language in, by that measure.
@@ -115,9 +115,8 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, smoothing: int = 2, n_ter
     counts = materialize(count_terms(texts, min_docs))
     groups = materialize(_describe_groups(texts, counts, smoothing))
     (n_bytes,) = groups.selectExpr("coalesce(sum(160 + octet_length(lang || source)), 0)").first()
-    shares = look_up_measured(counts, groups, _GROUP, "n_counts", n_bytes).select(
-        "*", *named(p=smoothed_share("count", "group_size", smoothing), q=smoothed_share("total", "lang_size", smoothing))
-    )
+    p, q = smoothed_share("count", "group_size", smoothing), smoothed_share("total", "lang_size", smoothing)
+    shares = look_up_measured(counts, groups, _GROUP, "n_counts", n_bytes).select("*", *named(p=p, q=q))
     excess = "(p - q) * (p - q) DIV (p + q) AS value"
     typical = _ranked(shares.where("p > q").selectExpr(*_GROUP, "string(term) AS item", excess), "term")
     return _ranked(_distances(shares, groups), "pair").union(typical.where(f"rank <= {n_terms:d}"))

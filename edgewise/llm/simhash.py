@@ -27,6 +27,7 @@ from edgewise.runtime import as_lookup, materialize
 BITS = 64
 SEED = 42
 MAX_SHELVINGS = 128
+SHINGLES_AT_ONCE = 2**14
 PAIRS_AT_ONCE = 2**16
 LINKS_AT_ONCE = 2**20
 
@@ -36,7 +37,10 @@ def _fingerprint(text: str, shingle_words: int) -> bytes:
     words = text.encode().lower().split()
     runs = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.uint32)
+    for start in range(0, len(hashes), SHINGLES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + SHINGLES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.errors import EdgewiseError
 from edgewise.llm.piece_model import read_piece_model
 from edgewise.llm.rewriting import Rewriter
 from edgewise.llm.text import list_array, map_texts, offsets_of, struct_array
@@ -60,6 +61,8 @@ class PieceTokenizer:
     """
 
     def __init__(self, model_path: str | None = None):
+        if not model_path and "TOKENIZER_DIR" not in os.environ:
+            raise EdgewiseError("name a SentencePiece model file, or set TOKENIZER_DIR to a folder of tokenizers")
         path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         self._transducer = PieceTransducer(read_piece_model(path))
 
