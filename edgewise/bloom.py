@@ -13,12 +13,12 @@ from edgewise.functions.sql import identifier, named
 WORDS_PER_BLOCK = 8
 # About one unwanted key in a thousand passes.
 BITS_PER_KEY = 16
-# The bound on the broadcast: 32 MB of bits. Beyond 16 million keys more unwanted ones pass, but none that is wanted fails.
+# The bound on the broadcast: 32 MB of bits. Beyond 16 million keys more unwanted ones pass; wanted ones always do.
 MAX_BLOCKS = 2**19
 
 
 def might_match(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add the flag ``name``: true for all ``rows`` that equal one of the ``keys`` on its columns, and for few others."""
+    """Add the flag ``name``: true for all ``rows`` that match one of the ``keys``, and for few others."""
     n_blocks = min(max(math.ceil(keys.count() * BITS_PER_KEY / (64 * WORDS_PER_BLOCK)), 1), MAX_BLOCKS)
     key = ", ".join(map(identifier, keys.columns))
     hashes = named(_block=f"pmod(xxhash64({key}), {n_blocks})", _bits=f"xxhash64({key}, 1)")

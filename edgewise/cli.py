@@ -149,7 +149,7 @@ def _run_verify(spark: SparkSession, options: argparse.Namespace) -> None:
     for destination in destinations:
         n_damaged, example = damaged_files(spark, destination).selectExpr("count(*)", "min(file)").first()
         if n_damaged:
-            raise IncompleteOutputError(f"{n_damaged} files of {destination.job} are gone or changed, such as {example}")
+            raise IncompleteOutputError(f"{destination.job}: {n_damaged} files are gone or changed, such as {example}")
         log.info("%s is complete", destination.job)
 
 
@@ -201,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("output_dir")
     job.add_argument("--set", **pairs, metavar=("NAME", "VALUE"), help="change a default, as in: --set case PSYCH")
 
-    purge = commands.add_parser("purge", parents=[sheet], help="erase everyone who is not on a sheet from parsed tables")
+    purge = commands.add_parser("purge", parents=[sheet], help="erase from parsed tables all who are not on a sheet")
     purge.set_defaults(run=_run_purge)
     purge.add_argument("data_dir", help="folder of a parsed load")
     purge.add_argument("--dry-run", action="store_true", help="only say how much would be erased")

@@ -29,7 +29,9 @@ _SCOPE = ["strategy", "atlas"]
 _STAGING = "_purged"
 _RUN_TABLES = ("run_motion", "run_edges")
 _STUDY_TABLES = {
-    "study_outcomes": "strategy string, atlas string, status string, n_cohort bigint, n_cases bigint, n_controls bigint",
+    "study_outcomes": (
+        "strategy string, atlas string, status string, n_cohort bigint, n_cases bigint, n_controls bigint"
+    ),
     "study_results": (
         "strategy string, atlas string, edge_index bigint, roi_i int, roi_j int, df bigint, "
         "betas double, stand_betas double, pvals double, qval double"
@@ -91,7 +93,8 @@ class ArchiveStore:
         tables = {name: constant_table(self._spark, [], schema) for name, schema in _STUDY_TABLES.items()}
         if not studies.rows.isEmpty():
             batch = StudyBatch(archive, studies)
-            fitted = {"study_results": batch.results(), "study_outcomes": studies.rows.join(batch.outcome_table(), "study")}
+            outcomes = studies.rows.join(batch.outcome_table(), "study")
+            fitted = {"study_outcomes": outcomes, "study_results": batch.results()}
             tables = {name: fitted[name].select(empty.columns) for name, empty in tables.items()}
         expressions = literal(Encoding(studies.derived).to_json())
         return tables | {"studies": studies.rows.select("*", *named(derived_covariates=expressions))}

@@ -12,7 +12,8 @@ MAX_LINKS_PER_TASK = 2_000_000
 
 
 def _label_at_once(links: pa.Table) -> pa.Table:
-    return pa.table(list(smallest_reachable(links["node"].to_numpy(), links["other"].to_numpy())), ["node", "component"])
+    nodes, components = smallest_reachable(links["node"].to_numpy(), links["other"].to_numpy())
+    return pa.table({"node": nodes, "component": components})
 
 
 def label_components(links: DataFrame, n_links: int, depth: int = 0) -> DataFrame:
@@ -31,4 +32,5 @@ def label_components(links: DataFrame, n_links: int, depth: int = 0) -> DataFram
     merged = store_columns(links.where("node != other").distinct())
     labels = label_components(merged, merged.count(), depth + 1).toDF("parent", "component")
     families = store_columns(parents.groupBy("parent").count().join(labels, "parent", "left"))
-    return look_up(parents, families, ["parent"], "count").selectExpr("node", "coalesce(component, parent) AS component")
+    labelled = look_up(parents, families, ["parent"], "count")
+    return labelled.selectExpr("node", "coalesce(component, parent) AS component")

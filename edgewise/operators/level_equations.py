@@ -106,7 +106,8 @@ class LevelEquations:
         """Add ``image``, the matrix times the strips ``values``, to rows of ``study, strip, level``."""
         given = vectors.select("strip", *named(other="level", given=values))
         products = join_salted(self.links, given, "other", self._largest_levels)
-        return vectors.join(products.groupBy(_UNKNOWN).agg(*named(**_slotwise(image="sum(weight * given[])"))), _UNKNOWN)
+        images = products.groupBy(_UNKNOWN).agg(*named(**_slotwise(image="sum(weight * given[])")))
+        return vectors.join(images, _UNKNOWN)
 
     def solve(self, sides: DataFrame, n_strips: int) -> DataFrame:
         """Each level's ``effects`` in the least-squares fits of some columns of values, ``n_strips`` at most per study.
@@ -150,7 +151,9 @@ class LevelEquations:
         turned = _slotwise(
             direction="residual[] / n + kept[] * direction[]", direction_image="image[] + kept[] * direction_image[]"
         )
-        moved = _slotwise(effects="effects[] + step[] * direction[]", residual="residual[] - step[] * direction_image[]")
+        moved = _slotwise(
+            effects="effects[] + step[] * direction[]", residual="residual[] - step[] * direction_image[]"
+        )
         for number in range(MAX_JOINED_STEPS):
             stored = write_table(self.times(state, per_slot("residual[{slot}] / n")), folder, f"state-{number % 2}")
             summed = stored.groupBy(_STRIP).agg(*named(**totals))

@@ -13,7 +13,8 @@ _EDGE = ["atlas", "edge_index"]
 
 def directed_findings(corrected: DataFrame) -> DataFrame:
     """The significant tests that also say in which direction the groups differ, by their ``outside_betas``."""
-    return corrected.where(f"{is_significant()} AND betas != 0").selectExpr(*FAMILY, "edge_index", "betas outside_betas")
+    directed = corrected.where(f"{is_significant()} AND betas != 0")
+    return directed.selectExpr(*FAMILY, "edge_index", "betas AS outside_betas")
 
 
 def judge_replication(findings: DataFrame, own: DataFrame, largest_family: int) -> DataFrame:

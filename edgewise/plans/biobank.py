@@ -34,7 +34,7 @@ class Biobank:
         return self.measurements if self.averages is None else self.averages
 
     def contrast(self, comparison: Comparison, among: str = "true", **keep: str) -> Contrast:
-        """Like ``compare``, for jobs that report on the group difference alone. Factors may have any number of levels."""
+        """Like ``compare``, for jobs on the group difference alone. Factors may have any number of levels."""
         return Contrast.prepare(comparison.members(self.subjects.where(among)), self.values, comparison.terms, **keep)
 
     def compare(self, comparison: Comparison, among: str = "true", **keep: str) -> Regression:

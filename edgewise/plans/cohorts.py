@@ -83,11 +83,11 @@ def sample_summary(spark: SparkSession, source: str | Archive, atlas: str = DEFA
 def _admit_before_parsing(
     archive: Archive, scope: str | None, limits: MotionLimits, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """All evidence for admission, and the matrices, with cells only for those whom the sheet and the sidecars admit."""
-    on_motion = materialize(gather_evidence(archive.motion(scope)))
-    candidates = materialize(select_cohort(archive.phenotype, on_motion, limits).select(*CONNECTOME))
-    matrices = archive.stored_matrices(scope, keep, cells_for=candidates)
-    return count_matrices(on_motion, matrices), matrices
+    """The listed subjects' evidence, and the matrices, with cells only for those whom sheet and sidecars admit."""
+    listed = archive.phenotype.select("subject", "status").hint("shuffle_hash")
+    evidence = materialize(gather_evidence(archive.motion(scope)).join(listed, "subject"))
+    matrices = archive.stored_matrices(scope, keep, cells_for=evidence.where(f"({limits.exclusion_reason()}) IS NULL"))
+    return count_matrices(evidence.drop("status"), matrices), matrices
 
 
 def build_cohort(
@@ -188,6 +188,6 @@ def cohort_history(
 
 
 def cohort_as_of(spark: SparkSession, history_dir: str, moment: datetime) -> DataFrame:
-    """The members of every cohort at a past data freeze, and since when, from the output of ``cohort_history`` alone."""
+    """The members of every cohort at a past data freeze, and since when, from the stored history alone."""
     current = statuses_at(spark.read.parquet(f"{history_dir}/history"), moment)
     return current.where(f"status = '{MEMBER}'").selectExpr(*CONNECTOME, "valid_from AS member_since")

@@ -60,7 +60,7 @@ def _run_and_publish(
 
 
 def _run_one(
-    spark: SparkSession, archive: Archive, study: Study, output_dir: str | None, strict: bool, open_rejected: bool = True
+    spark: SparkSession, archive: Archive, study: Study, output_dir: str | None, strict: bool, open_rejected: bool
 ) -> DataFrame:
     require_columns(archive.table("participants"), [*REQUIRED_COLUMNS, *study.sheet_columns])
     folder = output_folder(spark, output_dir, "study")
@@ -109,7 +109,7 @@ def association_study_covariates(
 ) -> DataFrame:
     """The study on multi-scanner data: also adjusted for the sheet's columns in two comma-separated lists."""
     adjusted = replace(study, categorical=categorical, numerical=numerical)
-    results = _run_one(spark, open_archive(spark, source), adjusted, output_dir, strict=False)
+    results = _run_one(spark, open_archive(spark, source), adjusted, output_dir, strict=False, open_rejected=True)
     return results.select("edge_index", "n_subjects", "df", *STATISTICS)
 
 

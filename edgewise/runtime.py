@@ -95,13 +95,13 @@ def as_lookup(rows: DataFrame, n_bytes: int) -> DataFrame:
 
 
 def mark_wanted(rows: DataFrame, keys: DataFrame, n_bytes: int, name: str = "_wanted") -> DataFrame:
-    """Flag the rows that a later join with ``keys`` would keep, without shuffling them.
+    """Flag the rows that a later join with the distinct ``keys`` would keep, without shuffling them.
 
     If the ``n_bytes`` of the keys are too many to broadcast, a Bloom filter also flags a few others.
     """
     if not fits_broadcast(rows.sparkSession, n_bytes):
         return might_match(rows, keys, name)
-    marks = keys.distinct().selectExpr("*", f"true AS {name}")
+    marks = keys.selectExpr("*", f"true AS {name}")
     return rows.join(marks.hint("broadcast"), keys.columns, "left").fillna(False, [name])
 
 

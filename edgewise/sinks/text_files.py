@@ -106,7 +106,8 @@ def write_text_files(lines: DataFrame, destination: Destination, *reports: Calla
         staged = write_staged(ordered.selectExpr("file", r"binary(line || '\n') AS content"), f"{root}/{staging}")
         concurrently(spark, partial(staged.write.parquet, runs.table(number)), *reports)
         files = runs.files(number)
-        moves = files.select(*named(path=_within(f"{root}/{staging}", "staged"), target=_within(root, "file")), "n_bytes")
+        places = named(path=_within(f"{root}/{staging}", "staged"), target=_within(root, "file"))
+        moves = files.select(*places, "n_bytes")
         if earlier:
             outdated = runs.files(*earlier).select("file").subtract(files.select("file"))
             shelf = f"{root}/superseded/{uuid.uuid4().hex}"

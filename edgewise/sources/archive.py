@@ -136,8 +136,8 @@ class Archive:
         if only_for is not None:
             files = self._restricted(files, only_for.select(*CONNECTOME))
         if cells_for is not None:
-            wanted = "_wanted"
-            files = mark_wanted(files, cells_for.select(*CONNECTOME), CONNECTOME_BYTES * cells_for.count(), wanted)
+            wanted, keys = "_wanted", cells_for.select(*CONNECTOME).distinct()
+            files = mark_wanted(files, keys, CONNECTOME_BYTES * cells_for.count(), wanted)
         return store_columns(self._parsed(files, wanted).select(*_STORED, *keep))
 
 

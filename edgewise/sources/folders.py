@@ -27,7 +27,7 @@ def _any_of(texts: Sequence[str]) -> str:
 
 
 def list_tree(spark: SparkSession, root: str, endings: Sequence[str], strategies: Sequence[str] = ()) -> DataFrame:
-    """``path, modified_at, n_bytes`` of the subject files with those endings under ``root``, of ``strategies`` or all."""
+    """``path, modified_at, n_bytes`` of the subject files with those endings, of ``strategies`` or of all."""
     folder = Folder(spark, root)
     if not folder.exists(""):
         raise EdgewiseError(f"there is no folder {root}")

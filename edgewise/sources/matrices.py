@@ -124,7 +124,7 @@ def _parse_in_ranges(files: DataFrame, atlases: Atlases, wanted: str) -> DataFra
 
 
 def parse_listed_matrices(files: DataFrame, atlases: Atlases, wanted: str = "true") -> DataFrame:
-    """``parse_matrices`` for files that have only been listed, with ``n_bytes``. None that is large is ever read whole."""
+    """``parse_matrices`` for files that are only listed, with ``n_bytes``. No large one is ever read whole."""
     is_large = f"n_bytes > {RANGE_BYTES}"
     parsed, large = parse_matrices(read_whole(files.where(f"NOT {is_large}")), atlases, wanted), files.where(is_large)
     return parsed if large.isEmpty() else parsed.unionByName(_parse_in_ranges(large, atlases, wanted))

@@ -32,7 +32,7 @@ def walk(spark: SparkSession, root: str, wanted: str) -> DataFrame:
 
 
 def cut_into_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
-    """A row with ``start`` and ``end`` for every ``range_bytes`` of each file's ``n_bytes``, and one for an empty file."""
+    """A row with ``start`` and ``end`` for every ``range_bytes`` of a file's ``n_bytes``, and at least one."""
     starts = f"explode(sequence(0L, greatest(n_bytes - 1, 0L), {range_bytes}L)) AS start"
     return files.selectExpr("*", starts).selectExpr("*", f"least(start + {range_bytes}, n_bytes) AS end")
 

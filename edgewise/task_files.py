@@ -57,7 +57,7 @@ def list_folders(folders: DataFrame, wanted: str, budget: int) -> DataFrame:
 
 
 def read_lines(ranges: DataFrame) -> DataFrame:
-    """Add ``content``: as bytes, the whole lines of each ``path`` that begin from offset ``start`` to before ``end``."""
+    """Add ``content``: as bytes, the whole lines of each ``path`` that begin from ``start`` to before ``end``."""
     return _add_column(ranges, ["path", "start", "end"], "content binary", "reader")
 
 
@@ -71,7 +71,7 @@ def write_staged(contents: DataFrame, staging: str) -> DataFrame:
 
 
 def move_files(moves: DataFrame) -> DataFrame:
-    """Rename each ``path`` that is a file to ``target``, and add whether a file has ``arrived`` there. Safe to retry."""
+    """Rename each ``path`` that is a file to ``target``, and add whether one has ``arrived`` there. Safe to retry."""
     return _add_column(moves, ["path", "target"], "arrived boolean", "mover")
 
 

@@ -54,7 +54,7 @@ def test_a_versioned_store(spark, data_dir, naive_archive, remote):
 
 
 @pytest.mark.parametrize("budget", [3, 5_000])
-def test_a_tree_is_listed_by_tasks_alone_however_its_folders_are_handed_on(spark, tmp_path, remote, monkeypatch, budget):
+def test_tasks_list_a_tree_however_its_folders_are_handed_on(spark, tmp_path, remote, monkeypatch, budget):
     monkeypatch.setattr(walking, "ENTRIES_PER_TASK", budget)
     folders = ["flat"] * 3_000 + [f"site:{k % 4}/person [{k}]*/func" for k in range(60)]
     names = [f"{folder}/sub-{k}_timeseries.json" for k, folder in enumerate(folders)]

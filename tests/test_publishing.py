@@ -8,6 +8,7 @@ import pytest
 from edgewise import cli
 from edgewise.errors import IncompleteOutputError
 from edgewise.filesystem import Folder
+from edgewise.functions.sql import literal_array
 from edgewise.sinks import text_files
 from edgewise.sinks.text_files import Destination, damaged_files, published_files, write_text_files
 from edgewise.task_files import move_files, write_staged
@@ -18,7 +19,7 @@ class Interrupted(Exception):
 
 
 def lines_of(spark, numbers, text):
-    files = spark.createDataFrame([(k,) for k in numbers], "k int").selectExpr("'d' || k % 2 || '/' || k || '.tsv' AS file")
+    files = spark.sql(f"SELECT explode({literal_array(f'd{k % 2}/{k}.tsv' for k in numbers)}) AS file")
     return files.selectExpr("file", f"stack(2, 1, 'é', 0, '{text}') AS (position, line)")
 
 
