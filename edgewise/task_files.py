@@ -10,9 +10,11 @@ import io
 import threading
 import zipfile
 from importlib.resources import files
+from pathlib import Path
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,14 +22,26 @@ _compiled: WeakKeyDictionary[SparkSession, JavaObject] = WeakKeyDictionary()
 _compile_lock = threading.Lock()
 
 
+def _add_jar(spark: SparkSession, content: bytes) -> None:
+    """Have the driver hand a jar to all executors, also to those that replace lost ones."""
+    name = f"edgewise-task-files-{hashlib.sha256(content).hexdigest()[:16]}.jar"
+    if spark.conf.get("spark.sql.artifact.isolation.enabled") == "true":
+        spark._jsparkSession.addArtifact(content, name)
+        return
+    # Without isolation every stream would register a copy of an artifact, which later executors could no longer fetch.
+    if not (jar := Path(SparkFiles.getRootDirectory(), "edgewise-jars", name)).exists():
+        jar.parent.mkdir(exist_ok=True)
+        jar.write_bytes(content)
+        spark._jsc.addJar(str(jar))
+
+
 def _compile(spark: SparkSession) -> JavaObject:
     compiler, jar = spark._jvm.org.codehaus.janino.SimpleCompiler(), io.BytesIO()
     compiler.cook(files("edgewise").joinpath("TaskFiles.java").read_text())
     with zipfile.ZipFile(jar, "w") as archive:
         for name, code in sorted(compiler.getBytecodes().items()):
             archive.writestr(zipfile.ZipInfo(f"{name.replace('.', '/')}.class"), code)
-    digest = hashlib.sha256(jar.getvalue()).hexdigest()[:16]
-    spark._jsparkSession.addArtifact(jar.getvalue(), f"edgewise-task-files-{digest}.jar")
+    _add_jar(spark, jar.getvalue())
     return compiler.getClassLoader().loadClass("edgewise.TaskFiles").newInstance()
 
 

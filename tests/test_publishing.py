@@ -100,3 +100,11 @@ def test_tasks_that_do_not_see_the_drivers_folder_refuse_to_write(spark, tmp_pat
     with pytest.raises(Exception, match="must be shared"):
         staged.collect()
     assert not (tmp_path / "elsewhere").exists()
+
+
+def test_a_stream_leaves_no_copy_of_the_jar_that_a_new_executor_would_miss(spark, tmp_path):
+    write_text_files(lines_of(spark, [1], "text"), Destination(str(tmp_path), "job"))
+    spark.readStream.text(f"{tmp_path}/d1").writeStream.trigger(availableNow=True).start(
+        format="noop", checkpointLocation=f"{tmp_path}/stream"
+    ).awaitTermination()
+    assert spark._jsc.sc().listJars().toString().count("edgewise-task-files") == 1
