@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.learning.modules import find_consensus
-from edgewise.operators.fingerprints import match_runs
+from edgewise.operators.fingerprints import TOLERANCE, match_runs
 from edgewise.operators.graphs import eigenvector_centrality, region_measures
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, keep_groups
 from edgewise.operators.least_squares import EFFECT_COLUMNS, fit_available
@@ -25,9 +25,9 @@ def outlier_runs(spark: SparkSession, data_dir: str, n_deviations: float = 3.0)
     return flag_outlier_runs(read_table(spark, data_dir, "bank_edges"), n_deviations)
 
 
-def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_fingerprints(spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE) -> DataFrame:
     """Each scan's most similar scan in the whole biobank, to expose mislabelled scans and people enrolled twice."""
-    return match_runs(read_table(spark, data_dir, "bank_edges"))
+    return match_runs(read_table(spark, data_dir, "bank_edges"), tolerance)
 
 
 def approx_control_centiles(spark: SparkSession, data_dir: str, control: str = "CTRL") -> DataFrame:
