@@ -175,6 +175,16 @@ class WordReader:
         return Words(codes, folded, text_offsets[:-1] + 1, starts, ends, hashes, np.searchsorted(starts, text_offsets))
 
     def _hash(self, folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The words are hashed a stretch at a time, since that takes several 64-bit numbers for every character."""
+        hashes = np.empty(len(starts), np.uint64)
+        cuts = np.unique(np.searchsorted(starts, np.arange(0, len(folded) + CHUNK_BYTES, CHUNK_BYTES)))
+        for first, beyond in pairwise(cuts):
+            some, origin = slice(first, beyond), starts[first]
+            stretch = folded[origin - 1 : ends[beyond - 1]]
+            hashes[some] = self._hash_stretch(stretch, starts[some] - origin + 1, ends[some] - origin + 1)
+        return hashes
+
+    def _hash_stretch(self, folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Polynomial hashes, as differences of one running sum over all characters."""
         if len(self._powers) < len(folded):
             size = len(folded) + CHUNK_BYTES

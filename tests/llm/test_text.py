@@ -32,3 +32,10 @@ def test_chunks_keep_every_text_whole_and_in_order():
     texts = ["x" * 500, None, "y", "z" * 90, ""]
     found = list(chunks(pa.array(texts), 200))
     assert len(found) > 1 and [text for chunk in found for text in chunk] == [text or "" for text in texts]
+
+
+def test_hashes_do_not_depend_on_how_a_long_text_is_cut(monkeypatch):
+    texts = ["kaki tona, " * 40 + "x" * 100 + " mora", "", "漢字 kaki"]
+    whole = WordReader()(texts).hashes
+    monkeypatch.setattr("edgewise.llm.text.CHUNK_BYTES", 7)
+    assert WordReader()(texts).hashes.tolist() == whole.tolist() and whole[0] == whole[-1]
