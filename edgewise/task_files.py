@@ -11,14 +11,15 @@ import threading
 import zipfile
 from importlib.resources import files
 from pathlib import Path
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
 from py4j.java_gateway import JavaObject
-from pyspark import SparkFiles
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_compiled: WeakKeyDictionary[SparkSession, JavaObject] = WeakKeyDictionary()
+_compiled: WeakKeyDictionary[SparkContext, tuple[JavaObject, bytes]] = WeakKeyDictionary()
+_equipped: WeakSet[SparkSession] = WeakSet()
 _compile_lock = threading.Lock()
 
 
@@ -35,22 +36,30 @@ def _add_jar(spark: SparkSession, content: bytes) -> None:
         spark._jsc.addJar(str(jar))
 
 
-def _compile(spark: SparkSession) -> JavaObject:
+def _compile(spark: SparkSession) -> tuple[JavaObject, bytes]:
+    """The object that makes the steps, and a jar of their classes."""
     compiler, jar = spark._jvm.org.codehaus.janino.SimpleCompiler(), io.BytesIO()
     compiler.cook(files("edgewise").joinpath("TaskFiles.java").read_text())
     with zipfile.ZipFile(jar, "w") as archive:
         for name, code in sorted(compiler.getBytecodes().items()):
             archive.writestr(zipfile.ZipInfo(f"{name.replace('.', '/')}.class"), code)
-    _add_jar(spark, jar.getvalue())
-    return compiler.getClassLoader().loadClass("edgewise.TaskFiles").newInstance()
+    return compiler.getClassLoader().loadClass("edgewise.TaskFiles").newInstance(), jar.getvalue()
+
+
+def _steps(spark: SparkSession) -> JavaObject:
+    with _compile_lock:
+        if spark.sparkContext not in _compiled:
+            _compiled[spark.sparkContext] = _compile(spark)
+        steps, jar = _compiled[spark.sparkContext]
+        if spark not in _equipped:
+            _add_jar(spark, jar)
+            _equipped.add(spark)
+        return steps
 
 
 def _run(rows: DataFrame, schema: StructType, step: str, *arguments: str | int) -> DataFrame:
     spark, session = rows.sparkSession, rows.sparkSession._jsparkSession
-    with _compile_lock:
-        if spark not in _compiled:
-            _compiled[spark] = _compile(spark)
-    function = getattr(_compiled[spark], step)(session.sessionState().newHadoopConf(), *arguments)
+    function = getattr(_steps(spark), step)(session.sessionState().newHadoopConf(), *arguments)
     encoder = spark._jvm.org.apache.spark.sql.Encoders.row(session.parseDataType(schema.json()))
     return DataFrame(rows._jdf.mapPartitions(function, encoder), spark)
 

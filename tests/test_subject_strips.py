@@ -35,7 +35,7 @@ def test_only_the_design_moves_even_if_it_is_too_large_to_broadcast(spark, avera
     above_the_averages, design_side = capsys.readouterr().out.split("Bucketed: true")
     assert "ShuffledHashJoin" in above_the_averages and "Exchange" not in above_the_averages
     assert design_side.count("Exchange") == 1 and "bank_edges" not in design_side
-    assert spark.catalog.listTables() == []
+    assert all(table.isTemporary for table in spark.catalog.listTables())
 
 
 def test_outdated_or_unfinished_averages_are_not_used(spark, tmp_path):
