@@ -9,310 +9,84 @@
    passages in order, an unbroken run of ``RUN_WORDS`` words, or its whole question. On every route, the words that
    are shared must be too unlikely together to be a coincidence. Items that could never show that are only reported.
 
-The search runs where the documents are read, so it shuffles no text. The benchmark is cut into parts of a bounded size,
-and each part is fetched, fitted and sent to the tasks in a pass of its own.
+There is one latent space, whatever the size of the benchmark. A small benchmark is sent to the tasks that read the
+documents, so no text is shuffled. A large one stays on the cluster and is joined with them on cells of that space.
 """
 
 import logging
-import math
-import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache, reduce
-from itertools import chain, pairwise, repeat
-from typing import NamedTuple
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.functions.sql import identifier
 from edgewise.joins import task_count
 from edgewise.llm import latent
-from edgewise.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace
-from edgewise.llm.text import WordReader, Words, map_texts, offsets_of, owners, scramble
-from edgewise.runtime import as_lookup, materialize
+from edgewise.llm.item_join import CellSettings, JoinedItems
+from edgewise.llm.item_search import LEAK, LEAK_LISTS, Item, ItemSearch, Matcher, Thresholds, evidence
+from edgewise.llm.text import WordReader, map_texts
+from edgewise.runtime import materialize
 
 log = logging.getLogger(__name__)
 
+# Besides the benchmark's terms, the space has the corpus's most frequent ones. No other term could make a match.
 COMMON_TERMS = 2_048
-# An item is compared this many words at a time, so that a leaked part of a long one is found too.
-SPAN_WORDS = 2 * PASSAGE_WORDS
-# The words around a short item outweigh it in a passage. By stride, the lengths of the items that get narrower windows.
-NARROW_STRIDES = {2: range(1, 6), 4: range(6, 12), 8: range(12, PASSAGE_WORDS)}
-# This many words of an item in a row are no coincidence. Fewer suffice if they are its whole question.
-RUN_WORDS = 13
-QUESTION_WORDS = 8
-# A run that this many different items share is their instructions, and says nothing about any of them.
-BOILERPLATE_ITEMS = 5
-RUN_SLOTS = 2**22
-CLOSING_WORDS = 5
-COSINES_AT_ONCE = 2**20
 SAMPLED_DOCS_PER_TASK = 250
-PARTS_PER_TASK = 16
-LEAK_BYTES = 128
-
-QUESTION_MARK = re.compile(r"^\s*(?:question|q)\s*:", re.IGNORECASE)
-ANSWER_MARK = re.compile(r"(?:\banswer\s*:|\bthe answer is\b|^A:)", re.IGNORECASE | re.MULTILINE)
-
-LEAK = "item_id long, overlap double, cosine double, answer_found boolean, start long, end long"
-_LEAK_FIELDS = [pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.int64(), pa.int64()]
-# A text, the words at which its window starts and ends, an item's passage, their cosine, and whether it is quoted.
-_Candidate = tuple[int, int, int, int, float, bool]
-
-
-class Leak(NamedTuple):
-    """An item in a text. ``start`` and ``end`` are the offsets, in characters, of the part that was compared."""
-
-    item_id: int | None
-    overlap: float
-    cosine: float
-    answer_found: bool
-    start: int
-    end: int
-
-
-@dataclass(frozen=True)
-class Thresholds:
-    """What makes a candidate, and what makes a candidate a leak."""
-
-    cosine: float = 0.5
-    # The share of the term weight of the item, or of one of its passages, that must be present, in any order.
-    coverage: float = 0.45
-    # The share of its words that must be present in order, without and with the item's answer.
-    overlap: float = 0.6
-    overlap_with_answer: float = 0.3
-    # How unlikely the shared words must be together, as minus the logarithm of the product of their frequencies.
-    evidence: float = 24.0
-
-
-def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with one row of the usual table held in the bits of an integer."""
-    places: dict[int, int] = {}
-    for position, word in enumerate(first):
-        places[word] = places.get(word, 0) | 1 << position
-    everything = row = (1 << len(first)) - 1
-    for word in second:
-        matched = row & places.get(word, 0)
-        row = ((row + matched) | (row - matched)) & everything
-    return len(first) - row.bit_count()
-
-
-def _evidence(words: np.ndarray, idf: np.ndarray) -> float:
-    """How unlikely some words are together, each counted once. A term's weight is its rarity among strides."""
-    return float((idf[latent.terms_of(np.unique(words))] + math.log(STRIDE)).sum())
-
-
-def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
-    if not 0 < len(phrase) <= len(words):
-        return False
-    return bool((np.lib.stride_tricks.sliding_window_view(words, len(phrase)) == phrase).all(axis=1).any())
-
-
-def _answer_of(item: Row) -> str:
-    """The given answer, else what follows a mark such as ``Answer:``, else the closing words."""
-    if item.answer is not None:
-        return item.answer
-    *question, ending = ANSWER_MARK.split(item.text)
-    return ending if question else " ".join(ending.split()[-CLOSING_WORDS:])
-
-
-def _question_of(item: Row) -> str:
-    """What comes before any mark such as ``Answer:``, without a label such as ``Question:``."""
-    return QUESTION_MARK.sub("", ANSWER_MARK.split(item.text)[0])
-
-
-def _run_hashes(words: Words, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of ``lengths``, with the hash of that many words from every word on, even across the end of a text."""
-    hashes = words.hashes
-    for length in range(1, lengths.max(initial=0) + 1):
-        if length in lengths:
-            yield length, hashes
-        hashes = scramble(hashes[:-1]) + words.hashes[length:]
-
-
-def _runs_of(words: Words, shortest: int, longest: float) -> tuple[np.ndarray, ...]:
-    """Hash, length, text and position of all runs of ``RUN_WORDS`` in texts of such lengths. A shorter text is one."""
-    text = owners(words.offsets)
-    position, n_words = np.arange(len(text)) - words.offsets[text], np.diff(words.offsets)[text]
-    lengths, hashes = np.minimum(n_words, RUN_WORDS), np.zeros(len(text), np.uint64)
-    firsts = np.flatnonzero((position + lengths <= n_words) & (n_words >= shortest) & (n_words <= longest))
-    for length, runs in _run_hashes(words, np.unique(lengths[firsts])):
-        own = firsts[lengths[firsts] == length]
-        hashes[own] = runs[own]
-    return hashes[firsts], lengths[firsts], text[firsts], position[firsts]
-
-
-def _is_boilerplate(runs: np.ndarray, item: np.ndarray, items: Words) -> np.ndarray:
-    """Whether each run is in many items. Those that consist of the same words count as one."""
-    wordings = np.zeros(len(items.offsets), np.uint64)
-    np.add.at(wordings, owners(items.offsets), items.hashes)
-    _, once = np.unique(scramble(runs) + wordings[item], return_index=True)
-    shared, n_items = np.unique(runs[once], return_counts=True)
-    return np.isin(runs, shared[n_items >= BOILERPLATE_ITEMS])
-
-
-class _RunIndex:
-    """An exact lookup of all runs of ``RUN_WORDS`` words in the items, and of shorter items and questions as wholes."""
-
-    def __init__(self, items: Words, questions: Words):
-        runs = zip(_runs_of(items, 1, math.inf), _runs_of(questions, QUESTION_WORDS, RUN_WORDS - 1))
-        hashes, lengths, item, position = map(np.concatenate, runs)
-        order, self._lengths = np.argsort(hashes, kind="stable"), np.unique(lengths)
-        order = order[~_is_boilerplate(hashes, item, items)[order]]
-        self._hashes, self._item, self._position = hashes[order], item[order], position[order]
-        self._taken = np.zeros(RUN_SLOTS, bool)
-        self._taken[self._hashes & np.uint64(RUN_SLOTS - 1)] = True
-
-    def find(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """By length, the runs that texts share with items: their text, first word, item and position in that item."""
-        for length, runs in _run_hashes(words, self._lengths):
-            start = np.flatnonzero(self._taken[runs & np.uint64(RUN_SLOTS - 1)])
-            text = np.searchsorted(words.offsets, start, side="right") - 1
-            low, high = (np.searchsorted(self._hashes, runs[start], side=side) for side in ("left", "right"))
-            offsets = offsets_of((high - low) * (start + length <= words.offsets[text + 1]))
-            hit = owners(offsets)
-            entry = low[hit] + np.arange(len(hit)) - offsets[hit]
-            yield length, text[hit], start[hit], self._item[entry], self._position[entry]
-
-
-class ItemSearch:
-    """Some benchmark items, embedded in a latent space."""
-
-    def __init__(self, items: Sequence[Row], space: LatentSpace, idf: np.ndarray, thresholds: Thresholds):
-        self._space, self._idf, self._thresholds = space, idf, thresholds
-        self._ids = [item.item_id for item in items]
-        words, answers = WordReader()([item.text for item in items]), WordReader()(list(map(_answer_of, items)))
-        self._words = np.split(words.hashes, words.offsets[1:-1])
-        self._answers = np.split(answers.hashes, answers.offsets[1:-1])
-        passages = latent.cut_passages(words)
-        self._item, self._start = passages.text, passages.start - words.offsets[passages.text]
-        self._points, self._terms = space.embed(passages), latent.distinct_terms(passages.terms())
-        self._weights = idf[self._terms].sum(axis=1)
-        n_words = np.diff(words.offsets)[self._item]
-        narrow = {stride: np.flatnonzero(np.isin(n_words, lengths)) for stride, lengths in NARROW_STRIDES.items()}
-        self._targets = {STRIDE: np.arange(len(n_words))} | {stride: own for stride, own in narrow.items() if len(own)}
-        self._runs = _RunIndex(words, WordReader()(list(map(_question_of, items))))
-
-    def leaks(self, words: Words) -> list[list[Leak]]:
-        """For each text, its best match with each item that it leaks."""
-        best: list[dict[int, Leak]] = [{} for _ in words.offsets[1:]]
-        similar = (self._similar(words, stride, targets) for stride, targets in self._targets.items())
-        for text, start, end, target, cosine, quoted in chain(*similar, self._verbatim(words)):
-            item, leak = self._item[target], self._check(words, text, start, end, target, cosine, quoted)
-            if leak and (item not in best[text] or leak[1:] > best[text][item][1:]):
-                best[text][item] = leak
-        return [list(found.values()) for found in best]
-
-    def _similar(self, words: Words, stride: int, among: np.ndarray) -> Iterator[_Candidate]:
-        """The windows of two strides that are close to one of the passages ``among``, and share some term weight."""
-        windows, wanted = latent.cut_passages(words, stride), self._points[among].T
-        points, step = self._space.embed(windows), max(COSINES_AT_ONCE // len(among), 1)
-        for at in range(0, len(points), step):
-            cosines = (points[at : at + step] @ wanted).reshape(-1)
-            close = np.flatnonzero(cosines >= self._thresholds.cosine)
-            rows, targets = at + close // len(among), among[close % len(among)]
-            both = np.sort(np.hstack([latent.distinct_terms(windows.terms(rows)), self._terms[targets]]))
-            shared = (self._idf[both[:, 1:]] * (both[:, 1:] == both[:, :-1])).sum(axis=1)
-            # Passages are cut at different words in the item and in the document, so only half is asked for here.
-            kept = shared >= self._thresholds.coverage / 2 * self._weights[targets]
-            text, start = windows.text[rows[kept]], windows.start[rows[kept]]
-            yield from zip(text, start, start + 2 * stride, targets[kept], cosines[close[kept]].tolist(), repeat(False))
-
-    def _verbatim(self, words: Words) -> Iterator[_Candidate]:
-        """The windows that a shared run of words lines up with an item's passage, however far apart their points."""
-        for length, text, start, item, position in self._runs.find(words):
-            first, beyond = (np.searchsorted(self._item, item, side=side) for side in ("left", "right"))
-            targets = np.minimum(first + position // STRIDE, beyond - 1)
-            lined_up = np.column_stack([text, start - position + self._start[targets], targets])
-            for own, begin, target in np.unique(lined_up, axis=0).tolist():
-                end = min(begin + (length if length < RUN_WORDS else PASSAGE_WORDS), words.offsets[own + 1])
-                begin = max(begin, words.offsets[own])
-                point = self._space.embed_terms(latent.terms_of(words.hashes[begin:end]))
-                yield own, begin, end, target, float(point @ self._points[target]), True
-
-    def _check(
-        self, words: Words, text: int, start: int, end: int, target: int, cosine: float, quoted: bool
-    ) -> Leak | None:
-        item, limits = self._item[target], self._thresholds
-        skipped = max(min(self._start[target] - STRIDE, len(self._words[item]) - SPAN_WORDS), 0)
-        span = self._words[item][skipped : skipped + SPAN_WORDS]
-        first = max(start - len(span), words.offsets[text])
-        last = min(end + len(span), words.offsets[text + 1])
-        nearby, weights = words.hashes[first:last], self._idf[latent.terms_of(span)]
-        present = weights * (span[:, None] == nearby).any(axis=1)
-        passage = slice(self._start[target] - skipped, self._start[target] - skipped + PASSAGE_WORDS)
-        covered = present.sum() >= limits.coverage * weights.sum()
-        in_part = quoted or (
-            present[passage].sum() >= limits.coverage * weights[passage].sum()
-            and common_subsequence(span[passage].tolist(), nearby.tolist()) / len(span[passage]) >= limits.overlap
-        )
-        if not (covered or in_part) or _evidence(span[present > 0], self._idf) < limits.evidence:
-            return None
-        overlap, answer = common_subsequence(span.tolist(), nearby.tolist()) / len(span), self._answers[item]
-        answered = _holds(words.hashes[first : min(last + len(answer), words.offsets[text + 1])], answer)
-        if not in_part and overlap < (limits.overlap_with_answer if answered else limits.overlap):
-            return None
-        origin = words.origins[text]
-        where = int(words.starts[first] - origin), int(words.ends[last - 1] - origin)
-        return Leak(self._ids[item], overlap, min(round(cosine, 4), 1.0), answered, *where)
-
-
-def _leaks_of(search: ItemSearch, text_column: str) -> Column:
-    read, kind = WordReader(), pa.list_(pa.struct(zip(Leak._fields, _LEAK_FIELDS)))
-    return map_texts(text_column, lambda texts: pa.array(search.leaks(read(texts)), kind), f"array<struct<{LEAK}>>")
+ITEM_CHARS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """A whole benchmark: the numbers of its parts, and the function that fetches and embeds one of them.
+    """A whole benchmark, ready to be searched for.
 
-    ``unjudged`` is (item_id, text, evidence) of the items whose words are too few or too common to show a leak.
+    ``search`` takes documents and the names of their id and text. It returns them, perhaps with more columns, and the
+    expression on them for each row's array of ``Leak``. ``unjudged`` is (item_id, text, evidence) of the items whose
+    words are too few or too common to show a leak. ``is_joined`` says that the items were too many to broadcast.
     """
 
-    parts: tuple[int, ...]
-    embed_part: Callable[[int], ItemSearch]
+    search: Callable[[DataFrame, str, str], tuple[DataFrame, Column]]
     unjudged: DataFrame
+    is_joined: bool = False
+
 
-    def search(self, docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, Column]:
-        """``docs``, perhaps with more columns, and the expression on them for each row's array of ``Leak``.
+def _find_nothing(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, Column]:
+    return docs, F.array().cast(f"array<struct<{LEAK}>>")
 
-        That expression searches for the last part. The leaks of any other parts are found now, stored and joined on.
-        """
-        if not self.parts:
-            return docs, F.array().cast(f"array<struct<{LEAK}>>")
-        *earlier, last = self.parts
-        if not earlier:
-            return docs, _leaks_of(self.embed_part(last), text_column)
-        # The id spreads the copies of a text over the tasks, and the text tells apart the rows that share an id.
-        key = F.concat_ws(":", F.col(id_column).cast("string"), F.sha2(text_column, 256))
-        passes = [
-            materialize(docs.select(key.alias("key"), F.explode(_leaks_of(self.embed_part(part), text_column))))
-            for part in earlier
-        ]
-        found, prefix = reduce(DataFrame.union, passes), "_" * max(map(len, docs.columns))
-        stored = found.groupBy("key").agg(F.collect_set("col")).toDF(f"{prefix}key", f"{prefix}leaks")
-        joined = docs.join(as_lookup(stored, LEAK_BYTES * found.count()), key == F.col(f"{prefix}key"), "left")
-        return joined, F.concat(F.coalesce(f"{prefix}leaks", F.array()), _leaks_of(self.embed_part(last), text_column))
+
+def _search_in_place(items: ItemSearch, docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, Column]:
+    read, kind = WordReader(), f"array<struct<{LEAK}>>"
+    return docs, map_texts(text_column, lambda texts: pa.array(items.leaks(read(texts)), LEAK_LISTS), kind)
 
 
 def _evidence_of(text: str, idf: np.ndarray) -> Column:
     def compute(texts: list[str]) -> pa.Array:
         words = WordReader()(texts)
         by_text = (words.hashes[start:end] for start, end in pairwise(words.offsets))
-        return pa.array([_evidence(own, idf) for own in by_text], pa.float64())
+        return pa.array([evidence(own, idf) for own in by_text], pa.float64())
 
     return map_texts(text, compute, "double")
 
 
-def _number_parts(items: DataFrame, part_chars: int) -> DataFrame:
-    """Add ``part``, such that a part without its last item has fewer than ``part_chars`` characters."""
-    size = F.length(F.concat_ws("", "text", "answer"))
-    n_piles = max(math.ceil((items.select(F.sum(size)).first()[0] or 0) / (PARTS_PER_TASK * part_chars)), 1)
-    pile = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_piles))
-    before = F.sum(size).over(Window.partitionBy(pile).orderBy("item_id", "text", "answer")) - size
-    return items.withColumn("part", pile + n_piles * F.floor(before / part_chars))
+def _fit_space(
+    texts: DataFrame, items: DataFrame, n_items: int, n_chars: int, counts: np.ndarray, rank: int, sample_docs: int
+) -> latent.LatentSpace:
+    """The space of all items and a sample of ``texts``, which weigh the same in it."""
+    draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
+    thinned = texts.where(draw < sample_docs / max(texts.count(), 1)).distinct()
+    sample = materialize(thinned.orderBy(draw).limit(sample_docs))
+    n_sampled = sample.count()
+    n_tasks = min(1 + n_sampled // SAMPLED_DOCS_PER_TASK + n_chars // ITEM_CHARS_PER_TASK, task_count(texts))
+    weighted = items.select("text", F.lit(1 / n_items).alias("weight")).union(
+        sample.select("text", F.lit(1 / max(n_sampled, 1)))
+    )
+    common = np.argsort(-counts[:-1], kind="stable")[:COMMON_TERMS]
+    vocabulary = np.union1d(common, np.flatnonzero(latent.count_terms(items)[:-1]))
+    return latent.fit_latent_space(weighted.repartition(n_tasks), latent.inverse_frequencies(counts), vocabulary, rank)
 
 
 def index_benchmark(
@@ -320,48 +94,39 @@ def index_benchmark(
     benchmark: DataFrame,
     rank: int = 192,
     sample_docs: int = 1_000,
-    part_chars: int = 2_000_000,
+    broadcast_chars: int = 2_000_000,
     thresholds: Thresholds = Thresholds(),
     text_column: str = "text",
     answer_column: str | None = None,
+    cells: CellSettings = CellSettings(),
 ) -> BenchmarkIndex:
     """Prepare to search ``docs`` for the items of ``benchmark`` (item_id, text and optionally an answer).
 
     ``sample_docs`` bounds the documents that shape the latent space, where they weigh as much as all items together.
-    One pass over the documents takes at most ``part_chars`` characters of the benchmark, plus one item. Repeated items
-    count once. Those that any text might hold by chance, such as "The", match nothing and are listed as ``unjudged``,
-    as are null and empty ones. An empty benchmark finds no leak.
+    A benchmark of more than ``broadcast_chars`` characters is searched by joins on ``cells``. Repeated items count
+    once. Those that any text might hold by chance, such as "The", match nothing and are listed as ``unjudged``, as are
+    null and empty ones. An empty benchmark finds no leak.
     """
     texts = docs.select(F.col(text_column).alias("text"))
     answer = (F.col(answer_column) if answer_column else F.lit(None)).cast("string")
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
     counts = latent.count_terms(texts)
-    idf, common = latent.inverse_frequencies(counts), np.argsort(-counts[:-1], kind="stable")[:COMMON_TERMS]
+    idf = latent.inverse_frequencies(counts)
     weighed = materialize(items.distinct().withColumn("evidence", _evidence_of("text", idf)))
     can_tell = (F.col("evidence") >= thresholds.evidence) & (F.col("evidence") > 0)
-    items, unjudged = materialize(_number_parts(weighed.where(can_tell), part_chars)), weighed.where(~can_tell)
-    parts = sorted(row.part for row in items.select("part").distinct().collect())
-    if n_unjudged := unjudged.count():
+    items, unjudged = weighed.where(can_tell).drop("evidence"), weighed.where(~can_tell).drop("answer")
+    size = F.when(can_tell, F.length(F.concat_ws("", "text", "answer")))
+    n_items, n_unjudged, n_chars = weighed.agg(F.count_if(can_tell), F.count_if(~can_tell), F.sum(size)).first()
+    if n_unjudged:
         log.warning("%d benchmark items are too short or too ordinary to be searched for", n_unjudged)
-
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
-    thinned = texts.where(draw < sample_docs / max(texts.count(), 1)).distinct()
-    sample = materialize(thinned.orderBy(draw).limit(sample_docs))
-    n_sampled = sample.count()
-    n_tasks = min(1 + n_sampled // SAMPLED_DOCS_PER_TASK, task_count(docs))
-
-    @lru_cache(maxsize=1)
-    def embed_part(number: int) -> ItemSearch:
-        part = items.where(F.col("part") == number)
-        rows = part.collect()
-        vocabulary = np.union1d(common, latent.terms_of(WordReader()([row.text for row in rows]).hashes))
-        weighted = part.select("text", F.lit(1 / len(rows)).alias("weight")).union(
-            sample.select("text", F.lit(1 / max(n_sampled, 1)))
-        )
-        space = latent.fit_latent_space(weighted.repartition(n_tasks), idf, vocabulary, rank)
-        return ItemSearch(rows, space, idf, thresholds)
-
-    return BenchmarkIndex(tuple(parts), embed_part, unjudged.drop("answer"))
+    if not n_items:
+        return BenchmarkIndex(_find_nothing, unjudged)
+
+    matcher = Matcher(_fit_space(texts, items, n_items, n_chars, counts, rank, sample_docs), idf, thresholds)
+    if n_chars > broadcast_chars:
+        return BenchmarkIndex(JoinedItems(items, matcher, cells).search, unjudged, is_joined=True)
+    embedded = ItemSearch([Item(*row) for row in items.collect()], matcher)
+    return BenchmarkIndex(partial(_search_in_place, embedded), unjudged)
 
 
 def flag_contamination(

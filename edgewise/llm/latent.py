@@ -21,6 +21,8 @@ N_TERMS = 2**19
 NO_TERM = N_TERMS
 OVERSAMPLING = 16
 ROWS_AT_ONCE = 256
+# Every task holds a vector for each direction. In a larger vocabulary, rare terms share theirs.
+MAX_DIRECTIONS = 2**16
 
 
 class Passages(NamedTuple):
@@ -95,6 +97,11 @@ def _sum_rows(table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _normalise(points: np.ndarray) -> np.ndarray:
+    points /= np.maximum(np.sqrt(np.einsum("ij,ij->i", points, points)), 1e-20)[:, None]
+    return points
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """``row_of`` gives each term's row of ``vectors``, its direction times its weight. Row 0 is zero."""
@@ -106,9 +113,12 @@ class LatentSpace:
     def embed(self, passages: Passages) -> np.ndarray:
         """Each passage as a latent vector of length 1, or 0 if it has no term of the vocabulary."""
         halves = _sum_rows(self.vectors, self.row_of.take(passages.strides))
-        points = (halves[:-1] + halves[1:]).take(passages.first, axis=0)
-        points /= np.maximum(np.sqrt(np.einsum("ij,ij->i", points, points)), 1e-20)[:, None]
-        return points
+        return _normalise((halves[:-1] + halves[1:]).take(passages.first, axis=0))
+
+    def embed_rows(self, terms: np.ndarray) -> np.ndarray:
+        """What ``embed`` makes of passages that are given as their ``terms``."""
+        first, second = (_sum_rows(self.vectors, half) for half in np.hsplit(self.row_of.take(terms), 2))
+        return _normalise(first + second)
 
     def embed_terms(self, terms: np.ndarray) -> np.ndarray:
         """What ``embed`` makes of one passage of any length."""
@@ -116,7 +126,19 @@ class LatentSpace:
         return point / max(np.linalg.norm(point), 1e-20)
 
 
-def _apply_gram(texts: DataFrame, idf: np.ndarray, row_of: np.ndarray, block: np.ndarray) -> np.ndarray:
+def _stand_ins(vocabulary: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """For each term, the one whose direction it takes: itself, or in a large vocabulary one that is about as rare."""
+    stand_in, n_shared = np.arange(N_TERMS + 1, dtype=np.int32), MAX_DIRECTIONS // 2
+    if len(vocabulary) > MAX_DIRECTIONS:
+        rare = vocabulary[np.argsort(idf[vocabulary], kind="stable")][MAX_DIRECTIONS - n_shared :]
+        direction = np.arange(len(rare)) * n_shared // len(rare)
+        stand_in[rare] = rare[np.searchsorted(direction, direction)]
+    return stand_in
+
+
+def _apply_gram(
+    texts: DataFrame, idf: np.ndarray, stand_in: np.ndarray, row_of: np.ndarray, block: np.ndarray
+) -> np.ndarray:
     """``A' A block``, where A has a TF-IDF row per passage, of a length that shares out its text's weight."""
     block = block.astype(np.float32)
 
@@ -129,7 +151,7 @@ def _apply_gram(texts: DataFrame, idf: np.ndarray, row_of: np.ndarray, block: np
                 shares = weights[passages.text] / np.bincount(passages.text)[passages.text]
                 for start in range(0, len(shares), ROWS_AT_ONCE // 4):
                     some = slice(start, start + ROWS_AT_ONCE // 4)
-                    terms, rows = _tf_idf(passages.terms(some), idf)
+                    terms, rows = _tf_idf(stand_in[passages.terms(some)], idf)
                     known = row_of[terms] > 0
                     rows, used = rows[:, known], row_of[terms[known]]
                     product[used] += rows.T @ (rows @ block[used] * shares[some, None].astype(np.float32))
@@ -152,14 +174,15 @@ def fit_latent_space(
     texts: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int, n_iterations: int = 1
 ) -> LatentSpace:
     """Decompose the passages of (text, weight) over the terms of ``vocabulary``, in ``n_iterations + 1`` passes."""
-    row_of = np.zeros(N_TERMS + 1, np.int32)
+    stand_in, row_of = _stand_ins(vocabulary, idf), np.zeros(N_TERMS + 1, np.int32)
+    vocabulary = np.unique(stand_in[vocabulary])
     row_of[vocabulary] = np.arange(1, len(vocabulary) + 1)
     width = min(rank + OVERSAMPLING, len(vocabulary))
     basis = np.random.default_rng(0).standard_normal((len(vocabulary) + 1, width))
     for _ in range(n_iterations):
-        basis = np.linalg.qr(_apply_gram(texts, idf, row_of, basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ _apply_gram(texts, idf, row_of, basis))
+        basis = np.linalg.qr(_apply_gram(texts, idf, stand_in, row_of, basis)).Q
+    squares, rotation = np.linalg.eigh(basis.T @ _apply_gram(texts, idf, stand_in, row_of, basis))
     leading = np.argsort(-squares)[:rank]
     leading = leading[squares[leading] > 1e-6 * squares.max()]
     vectors = basis @ rotation[:, leading] * np.concatenate([[0], idf[vocabulary]])[:, None]
-    return LatentSpace(row_of, np.ascontiguousarray(vectors, np.float32), np.sqrt(squares[leading]))
+    return LatentSpace(row_of[stand_in], np.ascontiguousarray(vectors, np.float32), np.sqrt(squares[leading]))

@@ -9,7 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from edgewise.llm import latent
-from edgewise.llm.decontamination import Thresholds, common_subsequence, drop_leaks, flag_contamination, index_benchmark
+from edgewise.llm.decontamination import drop_leaks, flag_contamination, index_benchmark
+from edgewise.llm.item_join import CellSettings
+from edgewise.llm.item_search import Thresholds, common_subsequence
 from edgewise.llm.text import WordReader
 from tests.llm import corpus
 
@@ -39,17 +41,17 @@ def reword(rng, words, share):
     return [corpus.words(rng, 1)[0] if k in changed else word for k, word in enumerate(words)]
 
 
-@pytest.mark.parametrize("n_items, part_chars", [(40, 5_000), (1_500, 2_000_000)])
-def test_recall_of_copies_and_paraphrases(spark, n_items, part_chars):
+@pytest.mark.parametrize("n_items, broadcast_chars", [(40, 5_000), (1_500, 2_000_000)])
+def test_recall_of_copies_and_paraphrases(spark, n_items, broadcast_chars):
     rng = random.Random(n_items)
     items = [corpus.words(rng, rng.randint(15, 60)) for _ in range(n_items)]
     planted = {k: rng.randrange(n_items) for k in range(200)}
     texts = [surround(rng, reword(rng, items[item], 0.25 * (k % 2))).upper() for k, item in planted.items()]
     docs = corpus.documents(spark, texts + [corpus.prose(rng, 300) for _ in range(200)])
     benchmark = corpus.table(spark, [(k, " ".join(words)) for k, words in enumerate(items)], ITEMS)
-    index = index_benchmark(docs, benchmark, part_chars=part_chars)
+    index = index_benchmark(docs, benchmark, broadcast_chars=broadcast_chars)
     found = {k: row for k, row in corpus.by_id(flag_contamination(docs, index)).items() if row.contaminated}
-    assert (len(index.parts) > 1) == (part_chars == 5_000)
+    assert index.is_joined == (broadcast_chars == 5_000)
     assert all(planted.get(k) == row.item_id for k, row in found.items())
     assert all(k in found and found[k].overlap == 1 for k in range(0, 200, 2))
     assert sum(k in found for k in range(1, 200, 2)) >= 90
@@ -70,7 +72,7 @@ def test_retrieval_finds_what_checking_every_pair_of_passages_finds(spark):
     assert retrieved <= exhaustive and len(retrieved) >= 0.95 * len(exhaustive) >= 0.9 * len(items)
 
 
-def test_short_items_in_a_full_part_are_found_as_by_brute_force(spark):
+def test_short_items_among_many_are_found_as_by_brute_force(spark):
     rng = random.Random(9)
     vocabulary = [f"w{k}" for k in range(8_000)]
     short = [rng.choices(vocabulary, k=3 + k % 18) for k in range(360)]
@@ -85,7 +87,7 @@ def test_short_items_in_a_full_part_are_found_as_by_brute_force(spark):
     found = {(row.doc_id, leak.item_id) for row in flag_contamination(docs, index).collect() for leak in row.leaks}
     copies = {(k, item) for k, text in enumerate(texts) for item in range(360) if f" {items[item]} " in f" {text} "}
     paraphrases = set(enumerate(reworded, start=len(short)))
-    assert len(index.parts) == 1 and sum(map(len, items)) > 1_900_000
+    assert not index.is_joined and sum(map(len, items)) > 1_900_000
     assert (len(found & copies), len(found - copies - paraphrases)) == (len(short), 0)
     assert len(found & paraphrases) >= 0.95 * len(paraphrases)
 
@@ -99,17 +101,17 @@ def test_a_copy_needs_no_cosine_but_must_lie_within_one_text(spark):
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_a_large_benchmark_reaches_the_tasks_one_part_at_a_time(spark, monkeypatch, broadcast):
+def test_a_joined_benchmark_judges_each_row_by_its_own_text(spark, monkeypatch, broadcast):
     monkeypatch.setattr("edgewise.runtime.fits_broadcast", lambda *_: broadcast)
     rng = random.Random(8)
     items = [" ".join(corpus.words(rng, 30)) for _ in range(3)]
     clean = corpus.prose(rng, 200)
     rows = [(1, " ".join(items)), (2, items[0]), (2, items[0]), (2, clean), (None, items[1]), (3, None), (None, None)]
     docs = corpus.with_clashing_columns(corpus.table(spark, rows, "doc_id long, text string"), ["key", "leaks", "col"])
-    index = index_benchmark(docs, corpus.table(spark, list(enumerate(items)), ITEMS), part_chars=100)
+    index = index_benchmark(docs, corpus.table(spark, list(enumerate(items)), ITEMS), broadcast_chars=100)
     kept = drop_leaks(docs, index)
-    assert len(index.parts) == 3 and kept.columns == docs.columns
-    assert kept._jdf.queryExecution().optimizedPlan().toString().count("by_chunk(") == 1
+    assert index.is_joined and kept.columns == docs.columns
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("confirm(") == 1
     assert Counter(row[:2] for row in kept.collect()) == Counter([(2, clean), (3, None), (None, None)])
     found = flag_contamination(docs, index).where("contaminated").collect()
     leaked = Counter((row.doc_id, *(leak.item_id for leak in row.leaks)) for row in found)
@@ -161,22 +163,51 @@ def test_ordinary_words_and_shared_instructions_flag_nothing(spark):
     assert sorted(row[:2] for row in index.unjudged.collect()) == trivial
 
 
-def test_the_latent_search_alone_finds_what_a_plain_comparison_of_all_pairs_finds(spark):
+def test_joins_find_the_same_leaks_as_the_search_in_place(spark):
+    rng = random.Random(13)
+    instructions = corpus.words(rng, 14, "ol")
+    items = [corpus.words(rng, rng.randint(4, 90)) for _ in range(50)]
+    items += [instructions + corpus.words(rng, 45) for _ in range(6)]
+    texts = [surround(rng, reword(rng, words, 0.1 * (k % 4))) for k, words in enumerate(items)]
+    texts += [surround(rng, instructions), " ".join(items[0] + items[1]), *[texts[0]] * 40, None, "", "?!"]
+    docs = corpus.documents(spark, texts + [corpus.prose(rng, 200) for _ in range(20)])
+    benchmark = corpus.table(spark, [(k or None, " ".join(words)) for k, words in enumerate(items)], ITEMS)
+
+    def leaks(index):
+        found = flag_contamination(docs, index).selectExpr("doc_id", "inline(leaks)").collect()
+        return {(*row[:3], *row[4:]): row.cosine for row in found}
+
+    # Groups this small split both the windows and the passages of every cell.
+    joined = index_benchmark(docs, benchmark, broadcast_chars=0, cells=CellSettings(40, group_rows=100))
+    in_place = leaks(index_benchmark(docs, benchmark))
+    assert leaks(joined) == pytest.approx(in_place, abs=2e-4) and len(in_place) > 90
+    assert flag_contamination(corpus.documents(spark, []), joined).collect() == []
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_latent_search_alone_finds_what_a_plain_comparison_of_all_pairs_finds(spark, monkeypatch, is_large):
     rng = random.Random(12)
-    items = [corpus.words(rng, rng.randint(20, 50)) for _ in range(60)]
+    items = [corpus.words(rng, rng.randint(20, 50)) for _ in range(1_500 if is_large else 60)]
+    leaked = items[:150]
     # Every fifth word is changed, which leaves no run for the exact lookup.
-    reworded = [[f"x{rng.randrange(999)}" if k % 5 == 2 else word for k, word in enumerate(item)] for item in items]
+    reworded = [[f"x{rng.randrange(999)}" if k % 5 == 2 else word for k, word in enumerate(item)] for item in leaked]
     texts = [surround(rng, words) for words in [*reworded, *[[]] * 30]]
     expected = {
         (k, number)
-        for k, text in enumerate(texts)
+        for k, present in enumerate(set(text.split()) for text in texts)
         for number, item in enumerate(items)
-        if len(set(item) & set(text.split())) > 5 and plain_subsequence(item, text.split()) >= 0.6 * len(item)
+        if sum(word in present for word in item) >= 0.6 * len(item)
+        and plain_subsequence(item, texts[k].split()) >= 0.6 * len(item)
     }
     docs = corpus.documents(spark, texts)
-    index = index_benchmark(docs, corpus.table(spark, [(k, " ".join(words)) for k, words in enumerate(items)], ITEMS))
+    benchmark, settings = corpus.table(spark, [(k, " ".join(words)) for k, words in enumerate(items)], ITEMS), {}
+    if is_large:
+        # As in a very large benchmark, rare terms share directions and a passage lies in an eighth of the cells.
+        monkeypatch.setattr(latent, "MAX_DIRECTIONS", 8_192)
+        settings = {"broadcast_chars": 0, "cells": CellSettings(passages_per_centre=8)}
+    index = index_benchmark(docs, benchmark, **settings)
     found = {(row.doc_id, leak.item_id) for row in flag_contamination(docs, index).collect() for leak in row.leaks}
-    assert found <= expected and len(found) >= 0.9 * len(expected) >= 0.9 * len(items)
+    assert found <= expected and len(found) >= 0.9 * len(expected) >= 0.9 * len(leaked)
 
 
 def test_the_decomposition_matches_a_dense_one(spark):
