@@ -1,10 +1,11 @@
 """A tree of path templates per host, built with DataFrame operations alone.
 
 1. A segment that is a number or an id, or that few of a host's paths have at its depth, becomes a wildcard.
-2. Branches whose share of unwanted pages is like their siblings' are merged, and their subtrees with them.
+2. Branches whose share of unwanted pages is like their siblings' are merged from the root down, and their subtrees
+   with them, so that the branches below are compared on the pooled labels.
 3. Each template's purity is its share of unwanted pages, smoothed towards its host's and that towards everyone's.
 
-All depths are handled at once, at a cost in proportion to a path's length. Only counts are grouped, and hot keys are
+Each pass handles all depths, at a cost in proportion to a path's length. Only counts are grouped, and hot keys are
 joined by broadcast, so no host or template is ever gathered in one task.
 """
 
@@ -65,10 +66,8 @@ def _generalise(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     return steps.withColumn("segment", F.when(is_fixed, F.col("segment")).otherwise(VARIABLE)).drop("support")
 
 
-def _merge_branches(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
-    above = Window.partitionBy("host", "shape").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
-    way_here = F.bit_xor(F.xxhash64("depth", "segment")).over(above)
-    steps = materialize(steps.withColumn("fork", F.xxhash64("host", way_here)))
+def _alike_branches(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The segments that are like their siblings at a ``fork``, and how many steps ask for each."""
     branches = steps.groupBy("fork", "segment").agg(*_totals("n_labelled", "n_unwanted"), F.count("*").alias("asked"))
     branches = materialize(branches.where((F.col("n_labelled") >= settings.min_labels) & (F.col("segment") != "")))
     forks = branches.groupBy("fork").agg(
@@ -84,8 +83,24 @@ def _merge_branches(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
         "elsewhere > 0 AND pow(n_unwanted - n_labelled * share, 2) <= "
         f"pow({settings.max_deviation}, 2) * n_labelled * share * (1 - share) * elsewhere"
     )
-    alike = materialize(alike.select("fork", "segment", "asked", F.lit(MERGED).alias("merged")))
-    return _reassemble(look_up(steps, alike, ["fork", "segment"], "asked"), F.coalesce("merged", "segment"))
+    return materialize(alike.select("fork", "segment", "asked", F.lit(MERGED).alias("merged")))
+
+
+def _merge_branches(steps: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Merge level by level, without a pass for each level.
+
+    A pass judges every fork as the merges of the pass before left it. The levels down to the first that changes are
+    final, so the passes end with the tree that merging from the root down gives, however deep its paths are.
+    """
+    above = Window.partitionBy("host", "shape").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    fork = F.xxhash64("host", F.bit_xor(F.xxhash64("depth", "branch")).over(above))
+    steps = materialize(steps.withColumn("branch", F.col("segment")).withColumn("fork", fork))
+    while True:
+        judged = look_up(steps, _alike_branches(steps, settings), ["fork", "segment"], "asked")
+        judged = judged.withColumn("branch", F.coalesce("merged", "segment")).drop("merged")
+        steps = materialize(judged.withColumns({"moved": fork != F.col("fork"), "fork": fork}))
+        if steps.where("moved").isEmpty():
+            return _reassemble(steps, F.col("branch"))
 
 
 def learn_templates(paths: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:

@@ -75,6 +75,14 @@ def test_rules_on_rare_segments_do_not_leak_to_their_siblings_and_no_path_is_too
     assert found[1].template == "/x/*" * 20
 
 
+def test_the_subtrees_of_merged_branches_are_compared_together(spark, rules):
+    # Under one language, a section has a single label. Only pooled do the unwanted sections turn out alike.
+    labelled = [f"{language}/{section}/1" for language in ("de", "fr", "it") for section in ("ads", "buy", "win")]
+    rows = [(0, "http://shop.org/it/win/2", None), *((1, f"http://shop.org/{path}", True) for path in labelled)]
+    found = corpus.by_id(filter_urls(corpus.table(spark, rows, PAGES), rules, F.col("spam")), "page_id")
+    assert (found[0].template, found[0].verdict) == ("/{any}/{any}/{n}", "block")
+
+
 def plain_templates(pages):
     """The template of each path among one host's pages, which are (path, label)."""
     shape = {path: re.sub("[0-9]+", "{n}", path).split("/") for path, _ in pages}
@@ -96,7 +104,11 @@ def plain_templates(pages):
         error = math.sqrt(share * (1 - share) * (1 / len(own) + 1 / len(rest)))
         return "{any}" if abs(sum(own) / len(own) - sum(rest) / len(rest)) <= 2 * error else segments[depth]
 
-    return {path: "/".join(merged(own, depth) for depth in range(len(own))) for path, own in general.items()}
+    for depth in range(max(map(len, general.values()))):
+        level = {path: merged(own, depth) for path, own in general.items() if len(own) > depth}
+        for path, branch in level.items():
+            general[path][depth] = branch
+    return {path: "/".join(own) for path, own in general.items()}
 
 
 def test_templates_and_purities_equal_a_plain_calculation(spark, rules):
