@@ -1,13 +1,14 @@
 """Document quality by co-training (Blum and Mitchell, 1998).
 
-One classifier reads the text and another reads only facts about the page. In each round both judge all unlabelled
-documents, and each hands its most confident verdicts to the other as training examples. Labels that neither was
-trained on then calibrate each view, and set how the two are combined.
+One classifier reads the text's style and words, and another reads only facts about the page. In each round both judge
+all unlabelled documents, and each hands its most confident verdicts to the other as training examples. Labels that
+neither was trained on then calibrate each view, and set how the two are combined.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.llm.logistic import fit_logistic, labelled_sample, log_odds, log_odds_column, matrix
-from edgewise.llm.quality_views import CATEGORY_SLOTS, N_CONTENT_FEATURES, category_slots, content_view, magnitudes
+from edgewise.llm.quality_views import CATEGORY_SLOTS, N_STYLE_FEATURES, category_slots, content_view, magnitudes
+from edgewise.llm.word_bags import Bags, fit_word_weights, word_odds_column
 from edgewise.runtime import materialize
 
 # One labelled document in this many is kept back for calibration.
@@ -35,15 +37,23 @@ class CoTraining:
     confidence: float = 0.95
 
 
+class _Weights(NamedTuple):
+    """A view's intercept and weights for numbers and categories, and its weights for words if it reads any."""
+
+    dense: np.ndarray
+    words: np.ndarray | None
+
+
 @dataclass(frozen=True)
 class _View:
-    """Which columns of the feature table a classifier sees: an array of numbers, and how many of the hashed slots."""
+    """What a classifier sees of the feature table: an array of numbers, some hashed slots, and perhaps the words."""
 
     name: str
     numbers: str
     n_numbers: int
     n_categories: int
     penalty: float
+    reads_words: bool = False
 
     def features(self, rows: pa.Table) -> np.ndarray:
         indicators = np.zeros((len(rows), self.n_categories * CATEGORY_SLOTS))
@@ -51,52 +61,59 @@ class _View:
             indicators[np.arange(len(rows)), pc.list_element(rows["slots"], k).to_numpy()] = 1
         return np.hstack([matrix(rows[self.numbers], self.n_numbers), indicators])
 
-    def fit(self, rows: pa.Table) -> np.ndarray:
-        """Logistic weights. Numbers are penalised in units of their spread."""
+    def fit(self, rows: pa.Table) -> _Weights:
+        """Logistic weights. Numbers are penalised in units of their spread, and words explain what they leave."""
         features, numbers = self.features(rows), slice(self.n_numbers)
         centre, spread = np.zeros(features.shape[1]), np.ones(features.shape[1])
         if len(rows):
             centre[numbers] = features[:, numbers].mean(axis=0)
             spread[numbers] = features[:, numbers].std(axis=0) + 1e-2
-        flat = np.zeros(1 + features.shape[1])
-        fitted = fit_logistic((features - centre) / spread, rows["label"].to_numpy(), flat, self.penalty)
-        return np.concatenate([[fitted[0] - fitted[1:] @ (centre / spread)], fitted[1:] / spread])
-
-    def column(self, weights: np.ndarray) -> Column:
-        """The classifier's log odds of good quality, for the feature table."""
-        dense, by_slot = np.split(weights, [1 + self.n_numbers])
+        flat, labels = np.zeros(1 + features.shape[1]), rows["label"].to_numpy()
+        fitted = fit_logistic((features - centre) / spread, labels, flat, self.penalty)
+        dense = np.concatenate([[fitted[0] - fitted[1:] @ (centre / spread)], fitted[1:] / spread])
+        if not self.reads_words:
+            return _Weights(dense, None)
+        return _Weights(dense, fit_word_weights(Bags(rows["words"]), labels, log_odds(features, dense), self.penalty))
+
+    def odds(self, rows: pa.Table, weights: _Weights) -> np.ndarray:
+        """The classifier's log odds of good quality."""
+        odds = log_odds(self.features(rows), weights.dense)
+        return odds + Bags(rows["words"]).by_text(weights.words) if self.reads_words else odds
+
+    def column(self, weights: _Weights) -> Column:
+        """``odds`` for the feature table."""
+        by_number, by_slot = np.split(weights.dense, [1 + self.n_numbers])
         effects = (F.lit(by_slot)[F.col("slots")[k]] for k in range(self.n_categories))
-        return sum(effects, log_odds_column(self.numbers, dense))
+        odds = sum(effects, log_odds_column(self.numbers, by_number))
+        return odds + word_odds_column("words", weights.words) if self.reads_words else odds
 
 
-def _surest(pool: DataFrame, margin: Column, count: int) -> DataFrame:
-    """The ``count`` rows with the widest margin, ties going to the smaller id."""
+def _surest(pool: DataFrame, margin: Column, least: float, count: int) -> DataFrame:
+    """The ``count`` rows with the widest margin, if it is at least ``least``. Ties go to the smaller id."""
     order = [F.desc("margin"), "id"]
     dealt = pool.withColumns({"margin": margin, "merger": F.spark_partition_id() % MERGING_TASKS})
     ranked = dealt.withColumn("place", F.row_number().over(Window.partitionBy("merger").orderBy(*order)))
-    return ranked.where(F.col("place") <= count).orderBy(*order).limit(count).select(pool.columns)
+    widest = ranked.where(F.col("place") <= count).orderBy(*order).limit(count)
+    return widest.where(F.col("margin") >= least).select(pool.columns)
 
 
 def _unlabelled_pool(described: DataFrame, marks: DataFrame) -> DataFrame:
     """The documents without a label. Of copies only the first takes part, or they could fill a whole round."""
     unlabelled = described.dropna(subset="id").join(marks, "id", "anti")
-    return unlabelled.groupBy("content", "magnitudes", "slots").agg(F.min("id").alias("id"))
+    return unlabelled.groupBy("style", "words", "magnitudes", "slots").agg(F.min("id").alias("id"))
 
 
 def _confident_verdicts(pool: DataFrame, odds: Column, share_good: float, settings: CoTraining) -> DataFrame:
     """The rows that a view is surest of, labelled by it, with good and bad ones in the labelled proportion."""
     least, n_good = np.log(settings.confidence / (1 - settings.confidence)), round(settings.per_round * share_good)
     sides = [(1, odds, n_good), (0, -odds, settings.per_round - n_good)]
-    good, bad = (
-        _surest(pool.where(margin >= least), margin, count).withColumn("label", F.lit(label))
-        for label, margin, count in sides
-    )
+    good, bad = (_surest(pool, margin, least, n).withColumn("label", F.lit(label)) for label, margin, n in sides)
     return good.union(bad)
 
 
 def _co_train(
     views: Sequence[_View], labelled: pa.Table, unlabelled: DataFrame, settings: CoTraining
-) -> tuple[list[np.ndarray], list[pa.Table]]:
+) -> tuple[list[_Weights], list[pa.Table]]:
     """Each view's final weights, and the examples that it was given by the other view."""
     weights, given = [view.fit(labelled) for view in views], [labelled[:0] for _ in views]
     share_good = (labelled["label"].to_numpy().sum() + 1) / (len(labelled) + 2)
@@ -155,7 +172,7 @@ def score_quality(
     label every score is 0.5. Other columns are ignored, and an empty table gives an empty result.
     """
     views = (
-        _View("content", "content", N_CONTENT_FEATURES, 0, penalty=0.3),
+        _View("content", "style", N_STYLE_FEATURES, 0, penalty=0.3, reads_words=True),
         _View("metadata", "magnitudes", len(numbers), len(categories), penalty=10.0),
     )
     described = docs.select(
@@ -164,7 +181,7 @@ def score_quality(
         magnitudes(numbers).alias("magnitudes"),
         category_slots(categories).alias("slots"),
     )
-    described = materialize(described)
+    described = materialize(described.select("id", "content.*", "magnitudes", "slots"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).dropna()
     sample = labelled_sample(described, marks, settings.sample_size).dropDuplicates(["id"]).toArrow().sort_by("draw")
     kept_back = np.arange(1, len(sample) + 1) % CALIBRATION_EVERY == 0
@@ -172,7 +189,7 @@ def score_quality(
 
     unlabelled = materialize(_unlabelled_pool(described, marks))
     weights, given = _co_train(views, training, unlabelled, settings)
-    unseen = np.column_stack([log_odds(view.features(calibration), own) for view, own in zip(views, weights)])
+    unseen = np.column_stack([view.odds(calibration, own) for view, own in zip(views, weights)])
     platt, mix = _calibrate(unseen, calibration["label"].to_numpy())
 
     for view, own, (offset, slope), taught in zip(views, weights, platt.tolist(), reversed(given)):
@@ -191,3 +208,21 @@ def score_quality(
 
 def _probability(odds: Column) -> Column:
     return 1 / (1 + F.exp(-odds))
+
+
+def view_accuracies(
+    scores: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_column: str = "quality"
+) -> DataFrame:
+    """``view``, ``n_labelled``, ``accuracy`` and ``brier_score`` for ``content``, ``metadata`` and ``combined``.
+
+    ``scores`` come from ``score_quality``, and ``labels`` should be ones that it did not see. A view near chance has
+    nothing to teach the other. Labels other than 0 and 1 are ignored, and without any the result is empty.
+    """
+    marks = labels.select(id_column, F.col(label_column).cast("int").alias("label")).where("label IN (0, 1)")
+    views = "stack(3, 'content', content_score, 'metadata', metadata_score, 'combined', score) AS (view, chance)"
+    by_view = scores.join(marks, id_column).selectExpr("label", views).groupBy("view")
+    return by_view.agg(
+        F.count("*").alias("n_labelled"),
+        F.expr("avg(int(int(chance >= 0.5) = label)) AS accuracy"),
+        F.expr("avg(pow(chance - label, 2)) AS brier_score"),
+    )

@@ -7,12 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from edgewise.llm.text import CharacterMap, WordReader, Words, count_runs, list_array, map_texts, owners
+from edgewise.llm.text import CharacterMap, WordReader, Words, count_runs, list_array, map_texts, owners, struct_array
+from edgewise.llm.word_bags import pack_bags
 
 CHARACTER_KINDS = ("lower", "upper", "digit", "space", "line break", "full stop", "comma", "exclamation", "symbol")
 WORD_LENGTHS = (3, 4, 6, 9, 16)
 PHRASE_LENGTHS = (1, 2, 4)
-N_CONTENT_FEATURES = len(CHARACTER_KINDS) + len(WORD_LENGTHS) + 1 + 2 * len(PHRASE_LENGTHS) + 2
+N_STYLE_FEATURES = len(CHARACTER_KINDS) + len(WORD_LENGTHS) + 1 + 2 * len(PHRASE_LENGTHS) + 2
 
 CATEGORY_SLOTS = 64
 
@@ -43,7 +44,7 @@ def _repetition(words: Words, length: int) -> np.ndarray:
 
 
 def content_view(text: Column | str) -> Column:
-    """An array of the whole text's mix of characters, lengths of words, repetition and size."""
+    """The whole text's ``style`` (its mix of characters, word lengths, repetition and size) and bag of ``words``."""
     read, kind_of = WordReader(), CharacterMap(_kind)
 
     def compute(texts: list[str]) -> pa.Array:
@@ -57,9 +58,10 @@ def content_view(text: Column | str) -> Column:
         ]
         size = np.log1p(np.diff(words.offsets))
         features = np.column_stack([np.sqrt(np.hstack(shares)), size, np.exp(-size / 2)]).astype(np.float32)
-        return list_array(np.arange(n_texts + 1) * N_CONTENT_FEATURES, features.reshape(-1))
+        style = list_array(np.arange(n_texts + 1) * N_STYLE_FEATURES, features.reshape(-1))
+        return struct_array(style=style, words=pack_bags(words))
 
-    return map_texts(text, compute, "array<float>")
+    return map_texts(text, compute, "struct<style: array<float>, words: binary>")
 
 
 def category_slots(categories: Sequence[Column | str]) -> Column:
