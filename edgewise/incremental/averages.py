@@ -8,8 +8,7 @@ from edgewise.operators.averaging import sum_strips, unpack_strips
 from edgewise.runtime import as_lookup, concurrently, materialize
 from edgewise.sinks.versioned import Table, VersionedStore
 from edgewise.sources.archive import Archive
-from edgewise.sources.matrices import parse_matrices
-from edgewise.sources.runs import CONNECTOME, MATRIX
+from edgewise.sources.runs import CONNECTOME
 
 _PATH_BYTES = 512
 
@@ -44,16 +43,19 @@ class AverageStore:
         return self.store.version()
 
     def merge(self, delivery: Archive) -> int:
-        """Take in the delivery's matrix files that were not seen before, and return how many there were."""
-        files = delivery.runs(MATRIX)
-        repeated = files.select("path").join(self.store.read("files"), "path", "semi")
+        """Take in the delivery's matrix files that were not seen before, and return how many there were.
+
+        In a folder tree, the known files are never opened, and a large new one is read in ranges of lines.
+        """
+        files = delivery.matrix_paths()
+        repeated = files.join(self.store.read("files"), "path", "semi")
         n_files, n_repeated = concurrently(files.sparkSession, files.count, repeated.count)
         if n_files == n_repeated:
             return 0
-        if n_repeated:
-            # Most deliveries are wholly new or wholly known, which their paths show without moving any content.
-            files = files.join(as_lookup(repeated, _PATH_BYTES * n_repeated), "path", "anti")
-        parsed = materialize(parse_matrices(files.select("path", *CONNECTOME, "content"), delivery.atlases))
+        # Most deliveries are wholly new or wholly known, which their paths show without moving any content.
+        known = as_lookup(repeated, _PATH_BYTES * n_repeated)
+        parsed = delivery.matrices_except(known) if n_repeated else delivery.matrices()
+        parsed = materialize(parsed.select("path", *CONNECTOME, "n_rois", "status", "first_edge", "edges"))
         version = self.version() + 1
         merges = named(first_merge=f"{version}L", last_merge=f"{version}L")
         sums = sum_strips(parsed).drop("n_runs").select("*", *merges)

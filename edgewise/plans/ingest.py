@@ -10,9 +10,8 @@ from edgewise.runtime import concurrently, output_folder
 from edgewise.sinks.tables import write_table
 from edgewise.sources.archive import Archive, open_archive
 from edgewise.sources.atlas import parse_regions
-from edgewise.sources.matrices import inspect_matrices, malformed_files, run_edges
+from edgewise.sources.matrices import malformed_files, run_edges
 from edgewise.sources.phenotype import identified_rows, rejected_rows, sheet_number, sheet_text
-from edgewise.sources.runs import MATRIX
 
 
 def read_phenotype(spark: SparkSession, source: str | Archive, output_dir: str | None = None) -> DataFrame:
@@ -45,8 +44,7 @@ def read_motion(spark: SparkSession, source: str | Archive) -> DataFrame:
 
 def validate_matrices(spark: SparkSession, source: str | Archive) -> DataFrame:
     """Every matrix checked against its atlas, with its missing cells, range and symmetry."""
-    archive = open_archive(spark, source)
-    return inspect_matrices(archive.runs(MATRIX), archive.atlases)
+    return open_archive(spark, source).matrix_oddities()
 
 
 def read_matrices(spark: SparkSession, source: str | Archive, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,13 @@ from edgewise.functions.sql import is_in, literal, literal_array
 from edgewise.runtime import collect_at_most, mark_wanted, materialize, prefilter, store_columns
 from edgewise.sources import folders
 from edgewise.sources.atlas import Atlases
-from edgewise.sources.matrices import check_matrices, parse_listed_matrices, parse_matrices
+from edgewise.sources.matrices import (
+    check_matrices,
+    inspect_listed_matrices,
+    inspect_matrices,
+    parse_listed_matrices,
+    parse_matrices,
+)
 from edgewise.sources.motion import parse_motion
 from edgewise.sources.phenotype import parse_phenotype
 from edgewise.sources.runs import CONNECTOME, CONNECTOME_BYTES, MATRIX, SIDECAR, FileKind, find_runs
@@ -108,6 +114,10 @@ class Archive:
         """Run files of both kinds, without their content."""
         return self._listed(SIDECAR, scope).unionByName(self._listed(MATRIX, scope)).drop("content")
 
+    def matrix_paths(self) -> DataFrame:
+        """The ``path`` of each matrix. No file is opened for this."""
+        return self._listed(MATRIX, None).select("path")
+
     def motion(self, scope: str | None = None) -> DataFrame:
         return parse_motion(self.runs(SIDECAR, scope))
 
@@ -115,10 +125,18 @@ class Archive:
         """One row for each matrix, with its ``status`` but no cells."""
         return check_matrices(self.runs(MATRIX, scope), self.atlases)
 
+    def matrix_oddities(self, scope: str | None = None) -> DataFrame:
+        """One row for each matrix, with its ``status``, its missing and out-of-range edges, and its symmetry."""
+        return inspect_matrices(self.runs(MATRIX, scope), self.atlases)
+
     def matrices(self, scope: str | None = None) -> DataFrame:
         """The parsed matrices. A large one has several rows, of which one has its ``status``."""
         return self._parsed(self._listed(MATRIX, scope), "true")
 
+    def matrices_except(self, known: DataFrame) -> DataFrame:
+        """``matrices`` without the files whose ``path`` is in ``known``, which are not parsed."""
+        return self._parsed(self._listed(MATRIX, None).join(known, "path", "anti"), "true")
+
     def stored_matrices(
         self,
         scope: str | None = None,
@@ -156,6 +174,9 @@ class TreeArchive(Archive):
     def matrix_checks(self, scope: str | None = None) -> DataFrame:
         return self._parsed(self._listed(MATRIX, scope), "false").drop("first_edge", "edges")
 
+    def matrix_oddities(self, scope: str | None = None) -> DataFrame:
+        return inspect_listed_matrices(self._listed(MATRIX, scope), self.atlases)
+
 
 class ParsedArchive(Archive):
     """An archive whose run files were parsed before, into the tables ``run_motion`` and ``run_edges``."""
@@ -163,6 +184,9 @@ class ParsedArchive(Archive):
     def _listed(self, kind: FileKind, scope: str | None) -> DataFrame:
         return self.table("run_motion" if kind == SIDECAR else "run_edges").where(scope or "true")
 
+    def _parsed(self, matrices: DataFrame, wanted: str) -> DataFrame:
+        return matrices
+
     def listing(self, scope: str | None = None) -> DataFrame:
         sidecars, matrices = self.motion(scope), self.matrix_checks(scope)
         shared = [column for column in sidecars.columns if column in matrices.columns]
@@ -174,8 +198,8 @@ class ParsedArchive(Archive):
     def matrix_checks(self, scope: str | None = None) -> DataFrame:
         return self.matrices(scope).where("status IS NOT NULL").drop("first_edge", "edges")
 
-    def matrices(self, scope: str | None = None) -> DataFrame:
-        return self.runs(MATRIX, scope)
+    def matrix_paths(self) -> DataFrame:
+        return self.matrix_checks().select("path")
 
     def stored_matrices(
         self,

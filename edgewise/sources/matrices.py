@@ -30,6 +30,7 @@ _SAFE_CELL = "|".join(
     ]
 )
 _LINES = lines("content")
+_TALLIES = {"n_missing": "+", "n_out_of_range": "+", "asymmetry": "^"}
 _VALID_CELL = f"{is_missing('cell')} OR {number('cell', 'float')} IS NOT NULL"
 
 
@@ -104,10 +105,11 @@ def _read_text(ranges: DataFrame) -> DataFrame:
     return read_ranges(ranges).selectExpr("* EXCEPT (content)", "string(content) AS content")
 
 
-def _parse_in_ranges(files: DataFrame, atlases: Atlases, wanted: str) -> DataFrame:
+def _read_in_ranges(files: DataFrame, atlases: Atlases, wanted: str) -> DataFrame:
     """Many tasks share each file. A first pass checks the ranges, and numbers their lines by a shuffle of the counts.
 
-    The second pass reads again only the files that are ok and wanted, and knows where each line's diagonal is.
+    The second pass reads again only the files that are ok and wanted, and knows where each line's diagonal is. Every
+    file also has one row without ``content``, for its status.
     """
     ranges = _read_text(cut_into_ranges(files, RANGE_BYTES).drop("n_bytes"))
     sized = ranges.select("*", *named(n_rois=atlases.n_rois(), n_lines=f"size({_LINES})"))
@@ -119,34 +121,75 @@ def _parse_in_ranges(files: DataFrame, atlases: Atlases, wanted: str) -> DataFra
     placed = materialize(checked.select("*", *named(status=status, first_line=first_line)).drop("own"))
     needed = _read_text(placed.where(f"status = 'ok' AND n_lines > 0 AND ({wanted})"))
     verdicts = placed.where("start = 0").selectExpr("*", "string(NULL) AS content")
-    pieces = verdicts.unionByName(needed).drop("start", "end", "n_lines")
-    return _parse_pieces(pieces, "content IS NULL", "content IS NOT NULL")
+    return verdicts.unionByName(needed).drop("start", "end", "n_lines")
+
+
+def _by_size(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed files that fit one range, with their ``content``, and the others, unopened."""
+    return read_whole(files.where(f"n_bytes <= {RANGE_BYTES}")), files.where(f"n_bytes > {RANGE_BYTES}")
 
 
 def parse_listed_matrices(files: DataFrame, atlases: Atlases, wanted: str = "true") -> DataFrame:
     """``parse_matrices`` for files that are only listed, with ``n_bytes``. No large one is ever read whole."""
-    is_large = f"n_bytes > {RANGE_BYTES}"
-    parsed, large = parse_matrices(read_whole(files.where(f"NOT {is_large}")), atlases, wanted), files.where(is_large)
-    return parsed if large.isEmpty() else parsed.unionByName(_parse_in_ranges(large, atlases, wanted))
+    small, large = _by_size(files)
+    parsed = parse_matrices(small, atlases, wanted)
+    if large.isEmpty():
+        return parsed
+    pieces = _read_in_ranges(large, atlases, wanted)
+    return parsed.unionByName(_parse_pieces(pieces, "content IS NULL", "content IS NOT NULL"))
+
+
+def _tally_lines(first_line: str) -> str:
+    """The ``_TALLIES`` of valid ``content`` that starts at that line, with one line's cells in memory at a time.
+
+    A cell and its mirror image hash alike if they are equal, and then cancel in ``asymmetry`` whichever tasks read
+    them. So a whole matrix has asymmetry 0 if it is symmetric, and otherwise with a chance of about 2^-64.
+    """
+    i = f"({first_line} + k)"
+    hashes = f"transform(values, (value, j) -> IF(j = {i}, 0L, xxhash64(least({i}, j), greatest({i}, j), value)))"
+    own = f"""named_struct(
+        'n_missing', bigint(size(filter(values, (value, j) -> j > {i} AND value IS NULL))),
+        'n_out_of_range', bigint(size(filter(values, (value, j) -> j > {i} AND abs(value) > 1))),
+        'asymmetry', aggregate({hashes}, 0L, (so_far, next) -> so_far ^ next))"""
+    of_line = f"transform(array({_as_floats(fields('text'), 'true')}), values -> {own})[0]"
+    zero = ", ".join(f"'{name}', 0L" for name in _TALLIES)
+    added = ", ".join(f"'{name}', total.{name} {operator} part.{name}" for name, operator in _TALLIES.items())
+    by_line = f"transform({_LINES}, (text, k) -> {of_line})"
+    return f"aggregate({by_line}, named_struct({zero}), (total, part) -> named_struct({added}))"
 
 
 def inspect_matrices(matrices: DataFrame, atlases: Atlases) -> DataFrame:
-    """Each file's status, and for ok files the oddities that a study would silently accept."""
-    cells = f"transform({_LINES}, line -> {fields('line')})"
+    """Each file's status, and for ok files the oddities that a study would silently accept.
+
+    A small matrix is compared with its transpose, and a large one is tallied line by line.
+    """
+    is_small, is_large = (f"status = 'ok' AND bigint(n_rois) * n_rois {side} {PIECE_CELLS}" for side in ("<=", ">"))
     mirror = "flatten(transform(cells, (line, i) -> transform(slice(cells, i + 2, n_rois), below -> below[i])))"
-    return (
-        _checked(matrices, atlases)
-        .select("*", *named(edges=_as_floats(_upper_cells("0")), cells=cells))
-        .select(
-            "path",
-            "status",
-            *named(
-                n_missing="bigint(array_size(filter(edges, edge -> edge IS NULL)))",
-                n_out_of_range="bigint(array_size(filter(edges, edge -> abs(edge) > 1)))",
-                is_symmetric=f"edges = {_as_floats(mirror)}",
-            ),
-        )
+    parts = named(
+        edges=_as_floats(_upper_cells("0"), is_small),
+        cells=f"IF({is_small}, transform({_LINES}, line -> {fields('line')}), NULL)",
+        tally=f"IF({is_large}, {_tally_lines('0')}, NULL)",
+    )
+    oddities = named(
+        n_missing="coalesce(tally.n_missing, array_size(filter(edges, edge -> edge IS NULL)))",
+        n_out_of_range="coalesce(tally.n_out_of_range, array_size(filter(edges, edge -> abs(edge) > 1)))",
+        is_symmetric=f"coalesce(tally.asymmetry = 0, edges = {_as_floats(mirror, is_small)})",
+    )
+    return _checked(matrices, atlases).select("*", *parts).select("path", "status", *oddities)
+
+
+def inspect_listed_matrices(files: DataFrame, atlases: Atlases) -> DataFrame:
+    """``inspect_matrices`` for files that are only listed. Many tasks share a large one, and no cell is shuffled."""
+    small, large = _by_size(files)
+    inspected = inspect_matrices(small, atlases)
+    if large.isEmpty():
+        return inspected
+    tally = f"inline(array({_tally_lines('first_line')}))"
+    ranges = _read_in_ranges(large, atlases, "true").selectExpr("path", "status", tally)
+    sums = named(
+        n_missing="sum(n_missing)", n_out_of_range="sum(n_out_of_range)", is_symmetric="bit_xor(asymmetry) = 0"
     )
+    return inspected.unionByName(ranges.groupBy("path", "status").agg(*sums))
 
 
 def run_edges(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from edgewise.incremental.averages import AverageStore
+from edgewise.plans.ingest import validate_matrices
 from edgewise.sources import matrices, sheets
 from edgewise.sources.archive import Archive, open_archive
 from edgewise.sources.sheets import read_sheet
@@ -45,6 +47,7 @@ def in_pieces(request, spark, data_dir, tmp_path_factory):
     "name",
     [
         *((source, job) for source in ("tables", "tree") for job in ("read_matrices", "stack_subjects")),
+        *((source, "validate_matrices") for source in ("tables", "tree")),
         ("tree", "eligible_subjects"),
         ("tree", "average_runs"),
         ("tables", "edge_coverage"),
@@ -56,21 +59,29 @@ def test_matrices_in_pieces_give_the_same_statuses_and_edges(name, in_pieces, na
     assert_same(in_pieces[name].result(), getattr(naive_archive, name[1])(), KEYS[name[1]])
 
 
+def archive_of(spark, folder, source, contents, n_rois):
+    """An archive with one matrix for each of ``contents``, in the order of their subjects."""
+    files = {f"sub-{k}_feature-A_desc-correlation_matrix.tsv": content for k, content in enumerate(contents)}
+    labels = "1\tRegion\n" * n_rois
+    if source == "tables":
+        rows, atlases = [made_up.file_row(*file) for file in files.items()], [{"atlas": "Core12", "content": labels}]
+        return open_archive(spark, made_up.write_tables(folder, matrix_files=rows, atlas_files=atlases))
+    for name, content in {**files, "labels.tsv": labels}.items():
+        (folder / name).write_text(content)
+    return Archive.from_files(spark, str(folder), "", {"Core12": f"{folder}/labels.tsv"})
+
+
+def as_tsv(square):
+    return pd.DataFrame(square).to_csv(sep="\t", header=False, index=False)
+
+
 @pytest.mark.parametrize("source", ["tables", "tree"])
 def test_no_row_grows_with_a_large_atlas(spark, tmp_path, source):
     n_rois = 900
     square = np.random.default_rng(8).uniform(-1, 1, (n_rois, n_rois)).astype(np.float32)
-    good = pd.DataFrame(square).to_csv(sep="\t", header=False, index=False)
+    good = as_tsv(square)
     contents = {"ok": good, "bad_cell": good[:-2] + "x\n", "bad_shape": good + good[: good.index("\n")]}
-    files = {f"sub-{k}_feature-A_desc-correlation_matrix.tsv": content for k, content in enumerate(contents.values())}
-    labels = "1\tRegion\n" * n_rois
-    if source == "tree":
-        for name, content in {**files, "labels.tsv": labels}.items():
-            (tmp_path / name).write_text(content)
-        archive = Archive.from_files(spark, str(tmp_path), "", {"Core12": f"{tmp_path}/labels.tsv"})
-    else:
-        rows, atlases = [made_up.file_row(*file) for file in files.items()], [{"atlas": "Core12", "content": labels}]
-        archive = open_archive(spark, made_up.write_tables(tmp_path, matrix_files=rows, atlas_files=atlases))
+    archive = archive_of(spark, tmp_path, source, contents.values(), n_rois)
     parsed = to_pandas(archive.matrices().select("subject", "status", "first_edge", "edges"))
     assert parsed.sort_values("subject")["status"].dropna().tolist() == list(contents)
     pieces = parsed.sort_values("first_edge")["edges"].dropna()
@@ -78,6 +89,36 @@ def test_no_row_grows_with_a_large_atlas(spark, tmp_path, source):
     assert pieces.map(len).max() < 100_000
 
 
+@pytest.mark.parametrize("source", ["tables", "tree"])
+def test_one_cell_that_differs_from_its_mirror_image_in_another_range_is_noticed(spark, tmp_path, source):
+    n_rois = 400
+    upper = np.triu(np.random.default_rng(9).uniform(-1, 1, (n_rois, n_rois)).astype(np.float32), 1)
+    upper[0, 399], upper[3, 350], upper[5, 390] = np.nan, 1.5, 0
+    symmetric = upper + upper.T + 7 * np.eye(n_rois, dtype=np.float32)
+    symmetric[390, 5] = -0.0
+    nudged, blanked, swapped = (symmetric.copy() for _ in range(3))
+    nudged[398, 1], blanked[398, 1] = np.nextafter(nudged[398, 1], np.float32(2)), np.nan
+    swapped[398, [1, 2]] = swapped[398, [2, 1]]
+    contents = list(map(as_tsv, (symmetric, nudged, blanked, swapped, symmetric[1:])))
+    found = sorted(validate_matrices(spark, archive_of(spark, tmp_path, source, contents, n_rois)).collect())
+    assert min(map(len, contents)) > matrices.RANGE_BYTES
+    assert [row[1:] for row in found] == [("ok", 1, 1, True), *[("ok", 1, 1, False)] * 3, ("bad_shape", *[None] * 3)]
+
+
+def test_stored_averages_take_a_tree_in_ranges_and_leave_its_known_files_unopened(spark, tmp_path_factory, monkeypatch):
+    monkeypatch.setattr(matrices, "RANGE_BYTES", 200)
+    squares = np.random.default_rng(10).uniform(-1, 1, (2, 12, 12)).astype(np.float32)
+    tree, store = tmp_path_factory.mktemp("tree"), AverageStore(spark, str(tmp_path_factory.mktemp("averages")))
+    assert store.merge(archive_of(spark, tree, "tree", [as_tsv(squares[0])], 12)) == 1
+    grown = archive_of(spark, tree, "tree", map(as_tsv, squares), 12)
+    assert grown.matrix_paths().count() == 2
+    # The known file is still listed, but opening it would now fail.
+    next(tree.glob("sub-0_*")).unlink()
+    assert (store.merge(grown), store.merge(grown)) == (1, 0)
+    values = to_pandas(store.averages()).sort_values(["subject", "edge_index"])["value"]
+    np.testing.assert_array_equal(values, np.concatenate([square[np.triu_indices(12, 1)] for square in squares]))
+
+
 def made_up_sheet(n_rows, line_ending):
     """Notes with line breaks, tabs and quotes, some so long that they span ranges, and some that look like rows."""
     rng, text = random.Random(3), io.StringIO()
