@@ -1,7 +1,9 @@
 """Exact maximum inner products over sparse integer vectors, with a ball tree (Ram and Gray, 2012).
 
 Every node keeps the centroid ``c`` of its vectors and a radius ``r`` that none exceeds, so none can score more than
-``q . c + r |q|``. These bounds are floating point and always rounded up. Scores are exact integers, from the leaves.
+``q . c + r |q|``. In a sparse space most of ``r`` comes from columns that the query lacks, so a node also keeps its
+radius along each column, and the tighter of the two counts. These bounds are floating point and always rounded up.
+Scores are exact integers, from the leaves.
 """
 
 import heapq
@@ -77,7 +79,9 @@ class _Cloud:
         self.centroid = np.bincount(vectors.columns, self._values, n_columns) / self._n_rows
         # Distances are differences of large sums, so the allowance for rounding is a share of those sums.
         self._from_centroid = self._apart(self.centroid) + SLACK * (self._squares + self.centroid @ self.centroid)
-        self.radius = np.sqrt(self._from_centroid.max())
+        self.radius, peaks = np.sqrt(self._from_centroid.max()), np.zeros(n_columns)
+        np.maximum.at(peaks, vectors.columns, self._values)
+        self.column_radii = peaks - self.centroid
 
     def _along(self, point: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, self._values * point[self._vectors.columns], self._n_rows)
@@ -102,7 +106,7 @@ class BallTree:
 
     def __init__(self, ids: np.ndarray, vectors: SparseRows, n_columns: int, leaf_rows: int = LEAF_ROWS):
         self._nodes: list[_Leaf | list[int]] = []
-        centroids, radii = [], []
+        centroids, radii, column_radii = [], [], []
 
         def grow(ids: np.ndarray, vectors: SparseRows) -> int:
             cloud = _Cloud(vectors, n_columns)
@@ -113,15 +117,17 @@ class BallTree:
             self._nodes.append(node)
             centroids.append(cloud.centroid)
             radii.append(cloud.radius)
+            column_radii.append(cloud.column_radii)
             return len(self._nodes) - 1
 
         self._root = grow(ids, vectors)
         self._centroids, self._radii = np.column_stack(centroids), np.array(radii)
+        self._column_radii = np.column_stack(column_radii)
 
     def bounds(self, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For every node, a whole number that no score under it exceeds. The root is the last."""
-        reach = weights @ self._centroids[columns] + self._radii * np.linalg.norm(weights)
-        return np.ceil(reach * (1 + SLACK))
+        spread = np.minimum(self._radii * np.linalg.norm(weights), weights @ self._column_radii[columns])
+        return np.ceil((weights @ self._centroids[columns] + spread) * (1 + SLACK))
 
     def search(self, columns: np.ndarray, weights: np.ndarray, best: Best) -> int:
         """Offer ``best`` every vector that could enter it, and return how many had to be scored.

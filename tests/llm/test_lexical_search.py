@@ -122,6 +122,16 @@ def test_subtrees_on_other_topics_are_never_scored():
     assert n_scored <= 400
 
 
+def test_a_rare_term_opens_only_the_leaves_that_hold_it_however_wide_the_balls_are():
+    rng = np.random.default_rng(1)
+    matrix = rng.integers(1, 1000, (1024, 200)) * (rng.random((1024, 200)) < 0.3)
+    matrix[:, 0] = 0
+    matrix[[5, 700], 0] = 3, 4
+    best = Best(10)
+    n_scored = tree_of(matrix, leaf_rows=16).search(np.array([0]), np.array([7]), best)
+    assert best.ranking() == [(700, 28), (5, 21)] and n_scored <= 32
+
+
 @hypothesis.settings(deadline=None, database=None)
 @hypothesis.given(st.lists(st.none() | st.text("aZ9 _É\0😀", max_size=30), min_size=1), st.integers(1, 20))
 def test_terms_do_not_depend_on_where_windows_end(texts, window):
