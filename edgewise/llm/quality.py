@@ -26,6 +26,9 @@ CALIBRATION_EVERY = 4
 # The partitions' surest rows are merged by this many tasks, before one task merges theirs.
 MERGING_TASKS = 16
 
+# Features stay where they were computed. In a shuffle a row is known by its id and a hash of them.
+_ROW = ["id", "digest"]
+
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -88,42 +91,45 @@ class _View:
         return odds + word_odds_column("words", weights.words) if self.reads_words else odds
 
 
-def _surest(pool: DataFrame, margin: Column, least: float, count: int) -> DataFrame:
-    """The ``count`` rows with the widest margin, if it is at least ``least``. Ties go to the smaller id."""
+def _surest(pool: DataFrame, margin: Column, count: int) -> DataFrame:
+    """The ``count`` rows with the widest margin, ties going to the smaller id."""
     order = [F.desc("margin"), "id"]
     dealt = pool.withColumns({"margin": margin, "merger": F.spark_partition_id() % MERGING_TASKS})
     ranked = dealt.withColumn("place", F.row_number().over(Window.partitionBy("merger").orderBy(*order)))
-    widest = ranked.where(F.col("place") <= count).orderBy(*order).limit(count)
-    return widest.where(F.col("margin") >= least).select(pool.columns)
+    return ranked.where(F.col("place") <= count).orderBy(*order).limit(count).select(_ROW)
 
 
 def _unlabelled_pool(described: DataFrame, marks: DataFrame) -> DataFrame:
     """The documents without a label. Of copies only the first takes part, or they could fill a whole round."""
-    unlabelled = described.dropna(subset="id").join(marks, "id", "anti")
-    return unlabelled.groupBy("style", "words", "magnitudes", "slots").agg(F.min("id").alias("id"))
+    unlabelled = described.select(_ROW).dropna().join(marks, "id", "anti")
+    return unlabelled.groupBy("digest").agg(F.min("id").alias("id"))
 
 
 def _confident_verdicts(pool: DataFrame, odds: Column, share_good: float, settings: CoTraining) -> DataFrame:
     """The rows that a view is surest of, labelled by it, with good and bad ones in the labelled proportion."""
     least, n_good = np.log(settings.confidence / (1 - settings.confidence)), round(settings.per_round * share_good)
     sides = [(1, odds, n_good), (0, -odds, settings.per_round - n_good)]
-    good, bad = (_surest(pool, margin, least, n).withColumn("label", F.lit(label)) for label, margin, n in sides)
+    good, bad = (
+        _surest(pool.where(margin >= least), margin, count).withColumn("label", F.lit(label))
+        for label, margin, count in sides
+    )
     return good.union(bad)
 
 
 def _co_train(
-    views: Sequence[_View], labelled: pa.Table, unlabelled: DataFrame, settings: CoTraining
+    views: Sequence[_View], labelled: pa.Table, described: DataFrame, unlabelled: DataFrame, settings: CoTraining
 ) -> tuple[list[_Weights], list[pa.Table]]:
     """Each view's final weights, and the examples that it was given by the other view."""
     weights, given = [view.fit(labelled) for view in views], [labelled[:0] for _ in views]
     share_good = (labelled["label"].to_numpy().sum() + 1) / (len(labelled) + 2)
     for _ in range(settings.n_rounds):
-        lessons = []
+        odds = (view.column(own).alias(view.name) for view, own in zip(views, weights))
+        judged, lessons = materialize(described.select(*_ROW, *odds).dropDuplicates(_ROW).join(unlabelled, _ROW)), []
         for teacher, pupil in ((0, 1), (1, 0)):
-            pool = unlabelled.join(_ids(unlabelled, given[pupil]), "id", "anti")
-            verdicts = _confident_verdicts(pool, views[teacher].column(weights[teacher]), share_good, settings)
+            pool = judged.join(_ids(judged, given[pupil]), "id", "anti")
+            verdicts = _confident_verdicts(pool, F.col(views[teacher].name), share_good, settings)
             lessons.append(verdicts.withColumn("pupil", F.lit(pupil)))
-        new = reduce(DataFrame.union, lessons).toArrow()
+        new = described.join(F.broadcast(reduce(DataFrame.union, lessons)), _ROW).distinct().toArrow()
         if len(new) == 0:
             break
         for pupil, view in enumerate(views):
@@ -181,14 +187,15 @@ def score_quality(
         magnitudes(numbers).alias("magnitudes"),
         category_slots(categories).alias("slots"),
     )
-    described = materialize(described.select("id", "content.*", "magnitudes", "slots"))
+    digest = F.xxhash64("content", "magnitudes", "slots").alias("digest")
+    described = materialize(described.select("id", digest, "content.*", "magnitudes", "slots"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).dropna()
     sample = labelled_sample(described, marks, settings.sample_size).dropDuplicates(["id"]).toArrow().sort_by("draw")
     kept_back = np.arange(1, len(sample) + 1) % CALIBRATION_EVERY == 0
     training, calibration = (sample.drop_columns("draw").filter(chosen) for chosen in (~kept_back, kept_back))
 
     unlabelled = materialize(_unlabelled_pool(described, marks))
-    weights, given = _co_train(views, training, unlabelled, settings)
+    weights, given = _co_train(views, training, described, unlabelled, settings)
     unseen = np.column_stack([view.odds(calibration, own) for view, own in zip(views, weights)])
     platt, mix = _calibrate(unseen, calibration["label"].to_numpy())
 
