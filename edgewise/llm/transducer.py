@@ -17,7 +17,8 @@ User-defined pieces are never rewritten. A unigram grammar favours them, and in
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,10 @@ FALLBACK_PENALTY = 10.0
 USER_PIECE_BONUS = 0.1
 BRIDGE_SLOTS = 2**20
 CACHED_STEPS = 2**21
+CACHED_SWEEP_STEPS = 2**17
+# Relaxing segments together costs about this much more for each character of the longest than sweeping one does.
+RELAXING_COST = 32
+SHORT_SEGMENT = 64
 
 # The normaliser's states: before any output, after a character, and after spaces that have not been written yet.
 AT_START, IN_TEXT, IN_SPACES = range(3)
@@ -139,6 +144,9 @@ class UnigramGrammar:
     def weights(self, previous: np.ndarray, labels: np.ndarray) -> np.ndarray:
         return self._weights.take(labels, mode="clip")
 
+    def weight(self, previous: int, label: int) -> float:
+        return self._weights.item(min(label, len(self._weights) - 1))
+
 
 class MergeGrammar:
     """Which piece may follow which in a BPE encoding. Of its many arcs, only those asked for are worked out."""
@@ -161,6 +169,9 @@ class MergeGrammar:
             self._steps[slots[new]], self._allowed[slots[new]] = steps[new], allowed[new]
         return np.where(allowed, 0.0, np.inf)
 
+    def weight(self, previous: int, label: int) -> float:
+        return 0.0 if self._allows(previous, label) else math.inf
+
     def _history(self, label: int) -> list[tuple[float, str, str]]:
         """How a piece forms from its characters: each next merge's score, with the first and last symbol until then.
 
@@ -225,6 +236,30 @@ def shortest_paths(lattice: Lattice, grammar: UnigramGrammar | MergeGrammar, sta
     return arrivals
 
 
+def sweep(lattice: Lattice, grammar: UnigramGrammar | MergeGrammar, spans: Iterable[tuple[int, int]]) -> Iterator[int]:
+    """The arcs of the same paths as by ``shortest_paths``, from one pass over each span's positions in order."""
+    first, sources, targets, labels = map(memoryview, lattice)
+    weight = lru_cache(CACHED_SWEEP_STEPS)(grammar.weight)
+    for start, end in spans:
+        distances, arrivals = (memoryview(np.full(end - start + 1, initial)) for initial in (np.inf, 0))
+        distances[0] = 0.0
+        for here, position in enumerate(range(start, end)):
+            distance, previous = distances[here], labels[arrivals[here]] if here else NO_PIECE
+            for arc in range(first[position], first[position + 1]):
+                offer, there = distance + weight(previous, labels[arc]), targets[arc] - start
+                if offer < distances[there]:
+                    distances[there], arrivals[there] = offer, arc
+        while end > start:
+            yield arrivals[end - start]
+            end = sources[arrivals[end - start]]
+
+
+def worth_sweeping(lengths: np.ndarray) -> np.ndarray:
+    """Marks the few segments, such as a gene sequence, that would keep the relaxing going long after all others."""
+    limits = np.append(np.sort(lengths[lengths > SHORT_SEGMENT])[::-1], SHORT_SEGMENT)
+    return lengths > limits[np.argmin(offsets_of(limits[:-1]) + RELAXING_COST * limits)]
+
+
 class PieceTransducer:
     """A compiled model."""
 
@@ -269,14 +304,22 @@ class PieceTransducer:
         packed = codes.take(ranges(starts, lengths + 1), mode="clip")
         packed[offsets[1:] - 1] = -1
         lattice = self._lexicon.compose(packed)
-        arrivals = shortest_paths(lattice, self._grammar, offsets[:-1])
-        on_path, arcs = np.zeros(len(lattice.labels), bool), arrivals[offsets[1:] - 1]
+        on_path = self._on_paths(lattice, offsets[:-1], offsets[1:] - 1)
+        ids, label_offsets = self._fall_back(lattice.labels[on_path])
+        return ids, label_offsets[lattice.sources[on_path].searchsorted(offsets)]
+
+    def _on_paths(self, lattice: Lattice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each arc, whether it lies on the shortest path of its segment."""
+        on_path, swept = np.zeros(len(lattice.labels), bool), worth_sweeping(ends - starts)
+        spans = zip(starts[swept].tolist(), ends[swept].tolist())
+        on_path[np.fromiter(sweep(lattice, self._grammar, spans), np.int64)] = True
+        arrivals = shortest_paths(lattice, self._grammar, starts[~swept])
+        arcs = arrivals[ends[~swept]]
         while len(arcs):
             on_path[arcs] = True
             arcs = arrivals.take(lattice.sources.take(arcs))
             arcs = arcs[arcs < len(on_path)]
-        ids, label_offsets = self._fall_back(lattice.labels[on_path])
-        return ids, label_offsets[lattice.sources[on_path].searchsorted(offsets)]
+        return on_path
 
     def _fall_back(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of labels, a character that is no piece becoming its bytes, and each label's offset among them."""
