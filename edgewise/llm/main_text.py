@@ -4,6 +4,7 @@ An article's paragraphs share one path from the root, and are long and full of p
 neither. Each path's text length and punctuation, in total and per block, are fused into one strength. Smoothing lends
 strength to close paths nearby, which keeps an article's headings, lists and tables, and a threshold picks the paths.
 The strongest path also shows which container is the article, whose other blocks stay unless they are clearly no part.
+A class name such as "widget" is one more feature: it weakens the paths below it, and enough running text outweighs it.
 
 All of this happens within a page, so pages are never shuffled and a large site is no larger a task than a small one.
 """
@@ -50,6 +51,11 @@ PASSING = 0.8
 # What is left of a path's strength outside the page's own article markup, and outside its headline's container.
 OFF_ARTICLE = 0.02
 OFF_HEADLINE = 0.2
+# What is left of it below a name that speaks only of layout, like "social-links", and below one like "social-impact".
+NAMED_FURNITURE = 0.05
+PARTLY_NAMED_FURNITURE = 0.5
+# About the strength of a long paragraph. Such a path must rival it even on a page that has no other text.
+RUNNING_TEXT = 5_000
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？،।]")
 _KERNEL = [math.exp(-((step / SMOOTHING_WIDTH) ** 2) / 2) for step in range(SMOOTHING_RADIUS + 1)]
@@ -77,8 +83,11 @@ def _is_article(path: TagPath) -> bool:
     return path.tag in ("article", "main") or path.names == {"main"}
 
 
-def _without_furniture(paths: list[TagPath], blocks: list[Block]) -> list[Block]:
-    """Drop what the markup itself declares to be no article, unless it merely wraps the article."""
+def _furniture(paths: list[TagPath], blocks: list[Block]) -> tuple[set[TagPath], set[TagPath]]:
+    """The paths that the markup declares to be no article, and the elements that are only named like furniture.
+
+    What merely wraps the article is neither. Reader comments count as declared, since no ratio tells them from it.
+    """
     has_headline = _above(paths, {path for path in paths if path.tag == "h1"})
     lengths, has_landmark = Counter(), has_headline | _above(paths, set(filter(_is_article, paths)))
     for block in blocks:
@@ -86,7 +95,7 @@ def _without_furniture(paths: list[TagPath], blocks: list[Block]) -> list[Block]
     for path in reversed(paths[1:]):
         lengths[path.parent] += lengths[path]
     in_article = _below(paths, set(filter(_is_article, paths)))
-    titles, furniture = set(), set()
+    titles, furniture, named = set(), set(), set()
     for path in paths:
         is_header = path.tag == "header" or path.names & (FURNITURE_NAMES | COMMENT_NAMES) == {"header"}
         if is_header and (path.parent in in_article or path.names & ARTICLE_NAMES):
@@ -95,12 +104,11 @@ def _without_furniture(paths: list[TagPath], blocks: list[Block]) -> list[Block]
             furniture.add(path)
         elif path.tag == "form" or path.names & FURNITURE_NAMES:
             if path not in has_landmark or 2 * lengths[path] <= lengths[paths[0]]:
-                furniture.add(path)
+                (furniture if path.tag == "form" else named).add(path)
         if path.names & COMMENT_NAMES and path not in has_headline:
             furniture.add(path)
     # Of an article's own header, only the headings stay.
-    dropped = _below(paths, furniture) | {path for path in _below(paths, titles) if path.tag not in HEADINGS}
-    return [block for block in blocks if block.path not in dropped]
+    return _below(paths, furniture) | {path for path in _below(paths, titles) if path.tag not in HEADINGS}, named
 
 
 def _fused_strengths(blocks: list[Block]) -> dict[TagPath, float]:
@@ -128,6 +136,19 @@ def _favour_article(paths: list[TagPath], strengths: dict[TagPath, float]) -> di
     return strengths
 
 
+def _weigh_names(paths: list[TagPath], strengths: dict[TagPath, float], named: set[TagPath]) -> dict[TagPath, float]:
+    """Leave out each ``named`` element none of whose paths reaches the threshold once its name has weakened it."""
+    left = {}
+    for path in paths:
+        own = 1 if path not in named else NAMED_FURNITURE if path.names <= LAYOUT_NAMES else PARTLY_NAMED_FURNITURE
+        left[path] = min(own, left.get(path.parent, 1))
+    rival = max([RUNNING_TEXT, *(strength for path, strength in strengths.items() if left[path] == 1)])
+    weakened = _favour_article(paths, {path: left[path] * strength for path, strength in strengths.items()})
+    outweighed = _above(paths, {path for path, strength in weakened.items() if strength >= THRESHOLD * rival})
+    dropped = _below(paths, named - outweighed)
+    return {path: strength for path, strength in strengths.items() if path not in dropped}
+
+
 def _closeness(source: TagPath, target: TagPath) -> float:
     """1 if ``target`` lies directly in the container of ``source``, and less with each container in between."""
     here, there = source.container or source, target.container or target
@@ -179,8 +200,9 @@ def _whole_article(paths: list[TagPath], blocks: list[Block], chosen: set[TagPat
 
 def _extract(page: str) -> str:
     paths, blocks = read_blocks(page, ADVERT_NAMES, LAYOUT_NAMES)
-    blocks = _without_furniture(paths, blocks)
-    if not (strengths := _favour_article(paths, _fused_strengths(blocks))):
+    declared, named = _furniture(paths, blocks)
+    fused = _fused_strengths([block for block in blocks if block.path not in declared])
+    if not (strengths := _favour_article(paths, _weigh_names(paths, fused, named))):
         return ""
     blocks = [block for block in blocks if block.path in strengths]
     smoothed = _smooth([path for path, _ in groupby(block.path for block in blocks)], strengths)

@@ -81,6 +81,25 @@ CASES = {
         f'<div class="sidebar"><p>{OTHER}</p></div></div></form>',
         f"Title\n{TEXT}",
     ),
+    "a page builder that calls everything a widget": (
+        '<div class="builder-widget-wrap"><div class="builder-widget text-editor"><div class="builder-widget-body">'
+        f'{PARAGRAPHS}</div></div><div class="builder-widget share-buttons"><p>Share this!</p></div></div>',
+        TEXT,
+    ),
+    "a chapter whose class sounds like furniture": (
+        f'<article>{PARAGRAPHS}<div class="social-impact"><h2>Impact</h2><p>{OTHER}</p><p>{ONE}</p><p>{TWO}</p></div>'
+        f'<div class="social-follow"><p>Follow us!</p></div><div class="promo-box"><p>{OTHER}</p></div></article>',
+        f"{TEXT}\nImpact\n{OTHER}\n{ONE}\n{TWO}",
+    ),
+    "a long text in a box named like furniture": (
+        f'<div class="menu">{LINKS}</div><div class="modal">{PARAGRAPHS * 4}</div><div class="copyright">Ours.</div>',
+        "\n".join([TEXT] * 4),
+    ),
+    "a sidebar longer than the article": (
+        f'<article><h1>Title</h1><p>Short.</p></article><div class="sidebar wide">{PARAGRAPHS * 4}</div>',
+        "Title\nShort.",
+    ),
+    "nothing but a notice": (f'<div class="cookie-banner"><p>{OTHER}</p></div>', ""),
     "references, white space and inline markup": (
         '<p>\n A&amp;B &lt;i&gt;  &#233;&#xE9;&nbsp;un<b>broken</b> <a title="1 > 0" href=x>link</a>, 1 < 2. </p>',
         "A&B <i> éé unbroken link, 1 < 2.",
