@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from edgewise.functions.distributions import t_two_sided
 from edgewise.functions.numeric import matrix_times, sum_of_squares
 from edgewise.functions.sql import literal, named
+from edgewise.functions.strips import STRIP
 from edgewise.functions.triangle import EDGE
-from edgewise.operators.least_squares import fit_edges
-from edgewise.operators.moments import sum_moments
+from edgewise.operators.contrasts import Contrast
 from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import attach, materialize
 
@@ -48,10 +48,11 @@ def plan_power(fits: DataFrame, level: float, power: float) -> DataFrame:
     )
 
 
-def spread_differences(tested: TestedEdges) -> DataFrame:
+def spread_differences(contrast: Contrast) -> DataFrame:
     """The same model fitted to the absolute residuals (Glejser, 1969), whose effect is a difference in spread."""
-    distances = tested.residuals().selectExpr(*EDGE, "is_case", "x", "abs(residual) AS value")
-    return fit_edges(sum_moments(tested.design, distances, EDGE))
+    tested, absolute = contrast.tested(), "transform(means, residual -> abs(residual)) AS means"
+    distances = tested.residual_strips().selectExpr("subject_id", *STRIP, absolute, "filled")
+    return contrast.on(distances, tested.fits.select(*EDGE)).fit().where("n > 0")
 
 
 def influence(tested: TestedEdges) -> DataFrame:

@@ -7,7 +7,7 @@ the edge, which follows from one sum per level. Any number of factors may be cro
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,39 @@ def _sum_by_level(strips: DataFrame, **sums: str) -> DataFrame:
     return members.groupBy(*_STRIP, "level").agg(*named(n="count(*)", **totals))
 
 
+@dataclass(frozen=True)
+class AbsorbedEdges:
+    """The ``effects`` of all levels on the centred edges of some ``strips``, whose ``moments`` say where they lie."""
+
+    moments: Moments
+    models: DataFrame
+    strips: DataFrame
+    effects: DataFrame
+    n_factors: int
+
+    def stored(self) -> "AbsorbedEdges":
+        """Solve for the effects only once, if both the fit and the remainders are wanted."""
+        return replace(self, effects=materialize(self.effects))
+
+    def fit(self) -> DataFrame:
+        """``fit_edges`` for the whole model, factors included."""
+        along_effects = named(explained=per_slot("sum(sums[{slot}] * effects[{slot}])"))
+        edges = self.moments.edges.join(self.effects.groupBy(_STRIP).agg(*along_effects), _STRIP, "left")
+        edges = edges.selectExpr("* EXCEPT (strip, slot, explained)", "explained[slot] AS absorbed_m2")
+        return fit_edges(replace(self.moments, edges=edges), self.models)
+
+    def remainders(self) -> DataFrame:
+        """The strips with their levels' effects taken out of ``values``. A level with many subjects skews no join."""
+        rows, effects = self.strips, self.effects.select("strip", "level", "n", "effects")
+        n_bytes = effects.count() * (64 + 8 * STRIP_WIDTH)
+        remainder = per_slot("get(values, {slot}) - coalesce(effects[{slot}], 0d)")
+        for factor in range(self.n_factors):
+            members = rows.selectExpr("*", f"get(levels, {factor}) AS level")
+            fitted = look_up_measured(members, effects, ["strip", "level"], "n", n_bytes)
+            rows = fitted.selectExpr("* EXCEPT (values, level, effects)", f"{remainder} AS values")
+        return rows
+
+
 class AbsorbedDesign:
     """A design whose rows also hold a ``study`` number and the subject's ``levels`` on the factors to absorb.
 
@@ -42,7 +75,10 @@ class AbsorbedDesign:
 
     def __init__(self, design: Design, family: Sequence[str] = ()):
         self._raw, self._family = design, tuple(family)
-        self.equations = LevelEquations.of_subjects(design.rows)
+
+    @cached_property
+    def equations(self) -> LevelEquations:
+        return LevelEquations.of_subjects(self._raw.rows)
 
     def _level_effects(self) -> DataFrame:
         """Each ``level``, its size ``n``, and its ``effects`` on all of the design's terms."""
@@ -77,16 +113,17 @@ class AbsorbedDesign:
 
     @cached_property
     def _models(self) -> DataFrame:
+        equations = self.equations
         solved, ranks = concurrently(
             self._raw.rows.sparkSession,
             lambda: solve_designs(sum_terms(self.design, self._family), self._raw.width, self._family),
-            lambda: materialize(factor_ranks(self.equations)),
+            lambda: materialize(factor_ranks(equations)),
         )
         ranked = attach(solved, ranks, ["study"]) if self._family else attach(solved, ranks.drop("study"))
         return materialize(ranked.selectExpr("* EXCEPT (rank, factor_rank)", "rank + factor_rank - 1 AS rank"))
 
-    def fit(self, moments: Moments, strips: DataFrame, strip: str, slot: str) -> DataFrame:
-        """``fit_edges`` for the stored ``moments`` of ``design``.
+    def absorb(self, moments: Moments, strips: DataFrame, strip: str, slot: str) -> AbsorbedEdges:
+        """Fit the factors to the edges of the stored ``moments`` of ``design``.
 
         ``strips`` are the subjects' ``study`` and ``levels`` beside their edges' ``values`` and a number ``strip``. The
         expressions ``strip`` and ``slot`` say where in those an edge of ``moments`` lies.
@@ -105,8 +142,5 @@ class AbsorbedDesign:
             squares=per_slot("coalesce(n * powers[{slot}], 0d)"),
         )
         sides = totals.join(as_lookup(layout, 200 * (n_strips or 0)), _STRIP).select("*", *centred)
-        along_effects = named(explained=per_slot("sum(sums[{slot}] * effects[{slot}])"))
-        explained = self.equations.solve(sides, most_strips or 0).groupBy(_STRIP).agg(*along_effects)
-        columns = *moments.edges.columns, "explained[slot] AS absorbed_m2"
-        edges = edges.join(explained, _STRIP, "left").selectExpr(*columns)
-        return fit_edges(replace(moments, edges=edges), self._models)
+        effects = self.equations.solve(sides, most_strips or 0)
+        return AbsorbedEdges(replace(moments, edges=edges), self._models, strips, effects, self.equations.n_factors)

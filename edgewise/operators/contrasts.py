@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.numeric import dot, is_constant
 from edgewise.functions.sql import named
-from edgewise.functions.strips import FIRST_J, SLOT
+from edgewise.functions.strips import FIRST_J, SLOT, STRIP
 from edgewise.functions.triangle import EDGE
-from edgewise.operators.absorption import AbsorbedDesign
+from edgewise.operators.absorption import AbsorbedDesign, AbsorbedEdges
 from edgewise.operators.design import Covariate, Design, Encoding, all_present
 from edgewise.operators.least_squares import solve_designs
-from edgewise.operators.moments import sum_terms
-from edgewise.operators.regression import Regression, design_for, observe, sample_strips
-from edgewise.runtime import attach, concurrently
+from edgewise.operators.moments import Moments, sum_terms
+from edgewise.operators.regression import Regression, TestedEdges, design_for, observe, sample_strips
+from edgewise.runtime import attach, concurrently, materialize
 
 # Every indicator costs an aggregate over all measurements. Factors that would bring more than this many are absorbed.
 MAX_INDICATORS = 16
@@ -35,6 +35,30 @@ def wide_factors(sample: DataFrame, covariates: Sequence[Covariate]) -> list[Cov
     return wide
 
 
+def _designs(
+    sample: DataFrame, values: DataFrame, terms: Sequence[Covariate], wide: Sequence[Covariate], keep: dict[str, str]
+) -> tuple[Design, AbsorbedDesign | None]:
+    """The design of all terms but the ``wide`` factors and, if there are any, the design that absorbs those."""
+    if not wide:
+        return design_for(sample, values, terms, **keep), None
+    levels = ", ".join(f"xxhash64({k}, {covariate.expression})" for k, covariate in enumerate(wide))
+    sample = sample.withColumn("_levels", F.expr(f"array({levels})"))
+    narrow = [*(term for term in terms[:-1] if term not in wide), terms[-1]]
+    design = design_for(sample, values, narrow, study="0L", levels="_levels", **keep)
+    return design, AbsorbedDesign(design)
+
+
+def absorb_values(absorbed: AbsorbedDesign, moments: Moments, rows: DataFrame) -> AbsorbedEdges:
+    """Fit the factors to design ``rows`` that hold either strips of ``means`` or one edge's ``value`` each."""
+    if "means" in rows.columns:
+        line = ", ".join(key for key in moments.edge if key != "roi_j")
+        own, values, strip, slot = f"xxhash64({line}, first_j)", "means", f"xxhash64({line}, {FIRST_J})", SLOT
+    else:
+        own = strip = f"xxhash64({', '.join(moments.edge)})"
+        values, slot = "array(value)", "0"
+    return absorbed.absorb(moments.materialized(), rows.select("*", *named(strip=own, values=values)), strip, slot)
+
+
 @dataclass(frozen=True)
 class Contrast:
     """The last term of a model. Nothing is reported on the others, so its wide factors can be ``absorbed``."""
@@ -51,28 +75,61 @@ class Contrast:
         wide, strips = concurrently(
             sample.sparkSession, partial(wide_factors, sample, terms[:-1]), partial(sample_strips, sample, measurements)
         )
-        if not wide:
-            return cls(Regression.of_strips(design_for(sample, strips, terms, **keep), strips))
-        levels = ", ".join(f"xxhash64({k}, {covariate.expression})" for k, covariate in enumerate(wide))
-        sample = sample.withColumn("_levels", F.expr(f"array({levels})"))
-        narrow = [*(term for term in terms[:-1] if term not in wide), terms[-1]]
-        design = design_for(sample, strips, narrow, study="0L", levels="_levels", **keep)
-        return cls(Regression.of_strips(design, strips), AbsorbedDesign(design))
+        design, absorbed = _designs(sample, strips, terms, wide, keep)
+        return cls(Regression.of_strips(design, strips), absorbed)
+
+    @classmethod
+    def of_values(
+        cls,
+        subjects: DataFrame,
+        values: DataFrame,
+        terms: Sequence[Covariate],
+        edges: DataFrame,
+        edge: Sequence[str] = EDGE,
+    ) -> "Contrast":
+        """The model of a stored table with one ``value`` for each subject and ``edge``, to report on ``edges``."""
+        sample = subjects.where(all_present(terms))
+        design, absorbed = _designs(sample, values, terms, wide_factors(sample, terms[:-1]), {})
+        return cls(Regression(design, values, edges, tuple(edge)), absorbed)
 
     @property
     def sample(self) -> DataFrame:
         """The analysed subjects, with ``is_case`` and the columns that were to be kept."""
         return self.regression.design.rows
 
+    def on(self, values: DataFrame, edges: DataFrame, edge: Sequence[str] = EDGE) -> "Contrast":
+        """The same model of other ``values`` of its subjects. Absorbing reads them twice, so then they are stored."""
+        values = materialize(values) if self.absorbed else values
+        return replace(self, regression=Regression(self.regression.design, values, edges, tuple(edge)))
+
+    def with_case_interaction(self, term: str) -> "Contrast":
+        """The contrast of a further term: ``term`` among the cases alone."""
+        design = self.regression.design.with_case_interaction(term)
+        return Contrast(replace(self.regression, design=design), self.absorbed and AbsorbedDesign(design))
+
+    def _absorbed_edges(self) -> AbsorbedEdges:
+        self.absorbed.solve()
+        regression = self.regression
+        moments = replace(regression, design=self.absorbed.design).moments().covering(regression.edges)
+        return absorb_values(self.absorbed, moments, regression.values.join(regression.design.lookup(), "subject_id"))
+
     def fit(self) -> DataFrame:
         """The fit and t-test of every edge, with null statistics where there are none."""
-        if not (absorbed := self.absorbed):
-            return self.regression.fit()
-        absorbed.solve()
-        moments = replace(self.regression, design=absorbed.design).moments().covering(self.regression.edges)
-        rows = self.regression.values.join(self.regression.design.lookup(), "subject_id")
-        strips = rows.selectExpr("study", "levels", "xxhash64(roi_i, first_j) AS strip", "means AS values")
-        return absorbed.fit(moments.materialized(), strips, f"xxhash64(roi_i, {FIRST_J})", SLOT)
+        return self._absorbed_edges().fit() if self.absorbed else self.regression.fit()
+
+    def tested(self) -> TestedEdges:
+        """The testable edges of a model of strips, for methods on its residuals.
+
+        Absorbed factors are taken out of the values as they are out of the terms, which leaves the residuals and
+        the last term's weights as they are in the whole model. The values are then no longer the measured ones.
+        """
+        if not self.absorbed:
+            return TestedEdges.fit(self.regression.design, self.regression.values)
+        edges = self._absorbed_edges().stored()
+        rest = edges.remainders().selectExpr("subject_id", *STRIP, "values AS means", "filled")
+        tables = rest, edges.fit().where("t_stat IS NOT NULL")
+        strips, fits = concurrently(rest.sparkSession, *(partial(materialize, table) for table in tables))
+        return TestedEdges(self.absorbed.design, strips, fits, fits.count())
 
     def weights(self) -> Design:
         """Each subject's ``weight``: any edge's effect is the weighted sum of its values. Null if not estimable.

@@ -1,12 +1,10 @@
 """From edges between regions to connections within and between brain networks."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from edgewise.functions.sql import literal, named
+from edgewise.operators.contrasts import Contrast
 from edgewise.operators.measurements import unpack_means
-from edgewise.operators.regression import Regression
 from edgewise.sources.atlas import Atlases
 
 NETWORK_PAIR = ("network_a", "network_b")
@@ -25,16 +23,15 @@ def assign_network_pairs(edges: DataFrame, atlases: Atlases) -> DataFrame:
     )
 
 
-def average_over_networks(regression: Regression, atlases: Atlases, atlas: str) -> Regression:
+def average_over_networks(contrast: Contrast, atlases: Atlases, atlas: str) -> Contrast:
     """A model of strips, redone for each subject's mean over the edges that they have in a pair of networks."""
 
     def in_pairs(rows: DataFrame) -> DataFrame:
         return assign_network_pairs(rows.selectExpr("*", f"{literal(atlas)} AS atlas"), atlases)
 
-    values = in_pairs(unpack_means(regression.values))
-    return replace(
-        regression,
+    values = in_pairs(unpack_means(contrast.regression.values))
+    return contrast.on(
         values=values.groupBy("subject_id", *NETWORK_PAIR).agg(*named(value="avg(value)")),
-        edges=in_pairs(regression.edges).groupBy(*NETWORK_PAIR).agg(*named(n_edges="count(*)")),
+        edges=in_pairs(contrast.regression.edges).groupBy(*NETWORK_PAIR).agg(*named(n_edges="count(*)")),
         edge=NETWORK_PAIR,
     )

@@ -248,7 +248,7 @@ class StudyBatch:
         moments = sum_moments(design, unpack_strips(strips), ["edge_index"], _FAMILY).materialized()
         values = strips.selectExpr("study", "levels", "bigint(first_edge) AS strip", f"{MEANS} AS values")
         slot = f"int(edge_index % {STRIP_WIDTH})"
-        return self._absorbed.fit(moments, values, f"edge_index - {slot}", slot)
+        return self._absorbed.absorb(moments, values, f"edge_index - {slot}", slot).fit()
 
     def results(self) -> DataFrame:
         """One row per study that can be fitted and edge of its atlas."""

@@ -1,13 +1,14 @@
 """What the jobs on a cohort held in tables share."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.functions.triangle import EDGE
 from edgewise.incremental.subject_strips import stored_strips
 from edgewise.operators.contrasts import Contrast
+from edgewise.operators.design import all_present
 from edgewise.operators.fdr import add_qvalues
 from edgewise.operators.groups import Comparison
 from edgewise.operators.regression import Regression, TestedEdges
@@ -42,6 +43,10 @@ class Biobank:
         members = comparison.members(self.subjects.where(among))
         return Regression.prepare(members, self.values, comparison.terms, **keep)
 
+    def select(self, comparison: Comparison, **keep: str) -> Regression:
+        """The sample and values of ``compare``, for jobs that fit nothing. No covariate is encoded."""
+        return self.compare(replace(comparison, covariates=()), all_present(comparison.covariates), **keep)
+
     def fit_testable(self, comparison: Comparison, among: str = "true", **keep: str) -> TestedEdges:
         """The case-control model's testable edges, ready for methods that go over them again."""
         members = comparison.members(self.subjects.where(among))

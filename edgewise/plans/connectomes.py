@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.learning.modules import find_consensus
+from edgewise.operators.contrasts import Contrast
 from edgewise.operators.fingerprints import TOLERANCE, match_runs
 from edgewise.operators.graphs import eigenvector_centrality, region_measures
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, keep_groups
-from edgewise.operators.least_squares import EFFECT_COLUMNS, fit_available
+from edgewise.operators.least_squares import EFFECT_COLUMNS
 from edgewise.operators.measurements import mean_strips, measured_edges
 from edgewise.operators.quality import chart_centiles, flag_outlier_runs, intraclass_correlation
-from edgewise.operators.regression import design_for
+from edgewise.operators.subsamples import fit_available_cases
 from edgewise.plans.biobank import Biobank, corrected
-from edgewise.runtime import as_lookup
+from edgewise.runtime import as_lookup, materialize
 from edgewise.sources.tables import read_table
 
 
@@ -45,9 +46,12 @@ def region_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_measures_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Group differences in each region's strength and clustering, corrected within each measure."""
     bank = Biobank.read(spark, data_dir)
-    design = design_for(comparison.members(bank.subjects), bank.measurements, comparison.terms)
-    measures = region_measures(mean_strips(bank.measurements).join(design.lookup(), "subject_id", "semi"))
-    fits = fit_available(measures.join(design.lookup(), "subject_id"), design.width, ["measure", "roi"])
+    sample, keys = comparison.sample(bank.subjects), ["measure", "roi"]
+    ids = as_lookup(sample.select("subject_id"), 24 * sample.count())
+    strips = mean_strips(bank.measurements).join(ids, "subject_id", "semi")
+    measures = materialize(region_measures(strips).where("value IS NOT NULL"))
+    contrast = Contrast.of_values(sample, measures, comparison.terms, measures.select(keys).distinct(), keys)
+    fits = fit_available_cases(contrast)
     return corrected(fits, "n_subjects", *EFFECT_COLUMNS, family=["measure"], edge=["roi"])
 
 

@@ -10,10 +10,10 @@ from edgewise.operators.contrasts import Contrast
 from edgewise.operators.design import Covariate, factor, numeric
 from edgewise.operators.fdr import is_significant
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison
-from edgewise.operators.least_squares import EFFECT_COLUMNS, fit_available, fit_edges
+from edgewise.operators.least_squares import EFFECT_COLUMNS
 from edgewise.operators.matching import match_exactly
 from edgewise.operators.measurements import keep_measured, measured_edges
-from edgewise.operators.regression import Regression, design_for
+from edgewise.operators.subsamples import fit_available_cases, fit_within
 from edgewise.operators.timeline import yearly_slopes
 from edgewise.plans.biobank import Biobank, corrected
 from edgewise.runtime import materialize, output_folder
@@ -52,8 +52,8 @@ def split_half_replication(
 
     A discovery is ``replicated`` if the other half has the same sign at a p-value of at most 0.05.
     """
-    regression = Biobank.read(spark, data_dir).compare(comparison, discovery="pmod(subject_id, 2) = 0")
-    fits = fit_edges(regression.moments("discovery"))
+    contrast = Biobank.read(spark, data_dir).contrast(comparison, discovery="pmod(subject_id, 2) = 0")
+    fits = fit_within(contrast, "discovery")
     tests = corrected(fits, "betas", "pvals", family=["discovery"])
     sides = tests.groupBy(*EDGE).agg(
         *named(
@@ -73,7 +73,6 @@ def longitudinal_glm(
     """Whether each edge changes at a different yearly rate in patients, among people who were scanned again."""
     bank = Biobank.read(spark, data_dir)
     slopes = materialize(yearly_slopes(bank.measurements, min_days))
-    design = design_for(comparison.members(bank.subjects), slopes, comparison.terms)
-    regression = Regression(design, slopes, measured_edges(bank.measurements))
-    fits = fit_available(regression.observations(), design.width, EDGE, regression.edges)
+    members, edges = comparison.members(bank.subjects), measured_edges(bank.measurements)
+    fits = fit_available_cases(Contrast.of_values(members, slopes, comparison.terms, edges))
     return corrected(fits, "n_cases", "n_controls", "control_mean AS control_rate", "betas AS rate_difference", "pvals")

@@ -32,7 +32,7 @@ def edge_power(
 
 def spread_difference_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """The edges on which patients differ more from each other than controls do, even where the means agree."""
-    fits = spread_differences(Biobank.read(spark, data_dir).fit_testable(comparison))
+    fits = spread_differences(Biobank.read(spark, data_dir).contrast(comparison))
     return corrected(fits, "control_mean AS control_spread", "betas AS spread_difference", "pvals")
 
 

@@ -86,7 +86,7 @@ def select_groups(
 def align_edges(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """The sample's edge values beside their subject's covariates: the long table that other model fitters take."""
     covariates = {covariate.name: covariate.expression for covariate in comparison.covariates}
-    observations = Biobank.read(spark, data_dir).compare(comparison, **covariates).observations()
+    observations = Biobank.read(spark, data_dir).select(comparison, **covariates).observations()
     return observations.where("value IS NOT NULL").select("subject_id", *EDGE, "is_case", *covariates, "value")
 
 
@@ -98,9 +98,9 @@ def encode_design(spark: SparkSession, data_dir: str, comparison: Comparison = S
 
 def control_scale(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Each edge's mean and spread among the controls: the yardstick of standardized effects."""
-    return control_scales(Biobank.read(spark, data_dir).compare(comparison))
+    return control_scales(Biobank.read(spark, data_dir).select(comparison))
 
 
 def standardize_edges(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Every subject's edge values in units of the controls' spread."""
-    return standardize(Biobank.read(spark, data_dir).compare(comparison))
+    return standardize(Biobank.read(spark, data_dir).select(comparison))

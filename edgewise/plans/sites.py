@@ -6,7 +6,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.functions.sql import literal_array
 from edgewise.functions.triangle import EDGE
 from edgewise.inference.harmonization import harmonize
 from edgewise.inference.meta_analysis import pool_effects
@@ -14,8 +13,9 @@ from edgewise.inference.mixed import random_intercept_effects
 from edgewise.inference.robust import clustered_errors
 from edgewise.operators.design import Covariate, factor, numeric
 from edgewise.operators.groups import DEFAULT_COMPARISON, Comparison, compare_covariates, list_levels
-from edgewise.operators.least_squares import EFFECT_COLUMNS, fit_edges
+from edgewise.operators.least_squares import EFFECT_COLUMNS
 from edgewise.operators.study import split_names
+from edgewise.operators.subsamples import fit_within, fit_without_each
 from edgewise.operators.timeline import monthly_drift, with_scan_times
 from edgewise.plans.biobank import Biobank, corrected
 from edgewise.runtime import attach, materialize, output_folder
@@ -69,19 +69,18 @@ def site_meta_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
     """The study at each site on its own, written as ``site_effects``, then pooled with random effects."""
-    regression = Biobank.read(spark, data_dir).compare(comparison, among="site IS NOT NULL", site="site")
-    fits = fit_edges(regression.moments("site")).where("std_error > 0")
+    contrast = Biobank.read(spark, data_dir).contrast(comparison, among="site IS NOT NULL", site="site")
+    fits = fit_within(contrast, "site").where("std_error > 0")
     effects = fits.select("site", *EDGE, "n_cases", "n_controls", "betas", "std_error")
     stored = write_table(effects, output_folder(spark, output_dir, "meta-analysis"), "site_effects")
     return corrected(pool_effects(stored, EDGE), "n_sites", "tau2", "betas", "std_error", "pvals")
 
 
 def leave_one_site_out(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
-    """The study without each site in turn, from one pass, to show whether any one drives a finding."""
-    regression = Biobank.read(spark, data_dir).compare(comparison, site="site")
-    sites = literal_array(list_levels(regression.design.rows, "site"))
-    by_site = regression.moments("site").covering(regression.edges.selectExpr("*", f"explode({sites}) AS site"))
-    fits = fit_edges(by_site.leave_one_out()).withColumnRenamed("site", "left_out_site")
+    """The study without each site in turn, to show whether any one drives a finding."""
+    contrast = Biobank.read(spark, data_dir).contrast(comparison, site="site")
+    sites = list_levels(contrast.sample, "site")
+    fits = fit_without_each(contrast, "site", sites).withColumnRenamed("site", "left_out_site")
     return corrected(fits, "n_subjects", *EFFECT_COLUMNS, family=["left_out_site"])
 
 
@@ -97,7 +96,7 @@ def mixed_effects_glm(
 
 def site_clustered_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Tests that stay valid when people scanned at one site resemble each other, with no model of how they do."""
-    tested = Biobank.read(spark, data_dir).fit_testable(comparison, among="site IS NOT NULL", site="site")
+    tested = Biobank.read(spark, data_dir).contrast(comparison, among="site IS NOT NULL", site="site").tested()
     columns = ["n_clusters AS n_sites", "betas", "std_error", "cluster_error", "pvals"]
     return corrected(clustered_errors(tested, "site"), *columns)
 

@@ -6,17 +6,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.errors import EdgewiseError
-from edgewise.functions.sql import literal, literal_array, named
+from edgewise.functions.sql import literal, named
 from edgewise.functions.triangle import EDGE
 from edgewise.inference.imputation import N_IMPUTATIONS, imputed_effects
 from edgewise.inference.robust import huber_effects, sandwich_errors
 from edgewise.operators.contrasts import Contrast
 from edgewise.operators.design import CASE, Covariate, factor, numeric
 from edgewise.operators.groups import DEFAULT_COMPARISON, STANDARD_COVARIATES, Comparison, keep_groups, list_levels
-from edgewise.operators.least_squares import COEFFICIENTS, EFFECT_COLUMNS, fit_available, fit_edges, joint_test
+from edgewise.operators.least_squares import COEFFICIENTS, EFFECT_COLUMNS, joint_test
 from edgewise.operators.measurements import FISHER_Z, mean_strips
 from edgewise.operators.networks import NETWORK_PAIR, average_over_networks
-from edgewise.operators.regression import Regression
+from edgewise.operators.subsamples import fit_available_cases, fit_with_shared
 from edgewise.plans.biobank import Biobank, corrected
 from edgewise.runtime import output_folder
 from edgewise.sinks.tables import write_table
@@ -51,15 +51,11 @@ def all_diagnoses_glm(
 ) -> DataFrame:
     """Every other diagnosis against the same controls, whose measurements are summed only once."""
     bank, is_control = Biobank.read(spark, data_dir), f"diagnosis = {literal(control)}"
-    diagnoses = literal_array(level for level in list_levels(bank.subjects, "diagnosis") if level != control)
+    diagnoses = [level for level in list_levels(bank.subjects, "diagnosis") if level != control]
     subjects = keep_groups(bank.subjects, "diagnosis").selectExpr("*", f"NOT {is_control} AS is_case")
-    regression = Regression.prepare(subjects, bank.values, [*covariates, CASE], diagnosis="diagnosis")
-    moments = (
-        regression.moments("diagnosis")
-        .pool(diagnosis=f"IF({is_control}, {diagnoses}, array(diagnosis))")
-        .covering(regression.edges.selectExpr("*", f"explode({diagnoses}) AS diagnosis"))
-    )
-    return corrected(fit_edges(moments), "n_cases", "n_controls", *EFFECT_COLUMNS, family=["diagnosis"])
+    contrast = Contrast.prepare(subjects, bank.values, [*covariates, CASE], diagnosis="diagnosis")
+    fits = fit_with_shared(contrast, "diagnosis", diagnoses, shared=is_control)
+    return corrected(fits, "n_cases", "n_controls", *EFFECT_COLUMNS, family=["diagnosis"])
 
 
 def diagnosis_omnibus_test(
@@ -68,9 +64,9 @@ def diagnosis_omnibus_test(
     """An F-test of every edge for any difference among all the levels of a group column."""
     bank = Biobank.read(spark, data_dir)
     subjects = bank.subjects.selectExpr("*", "true AS is_case")
-    regression = Regression.prepare(subjects, bank.values, [*covariates, factor(group)])
-    n_indicators = len(regression.design.encoding.covariates[-1].levels[1:])
-    return corrected(joint_test(regression.fit(), n_indicators), "df_groups", "df", "f_stat", "partial_eta2", "pvals")
+    contrast = Contrast.prepare(subjects, bank.values, [*covariates, factor(group)])
+    n_indicators = len(contrast.regression.design.encoding.covariates[-1].levels[1:])
+    return corrected(joint_test(contrast.fit(), n_indicators), "df_groups", "df", "f_stat", "partial_eta2", "pvals")
 
 
 def symptom_association(
@@ -95,12 +91,11 @@ def symptom_association(
 
 def age_interaction_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Whether each edge changes with age differently in patients than in controls."""
-    regression = Biobank.read(spark, data_dir).compare(comparison)
-    design = regression.design.with_case_interaction("age")
-    position = design.encoding.terms.index("age")
+    contrast = Biobank.read(spark, data_dir).contrast(comparison).with_case_interaction("age")
+    position = contrast.regression.design.encoding.terms.index("age")
     tested = f"t_stat IS NOT NULL AND estimable[{position}]"
     return corrected(
-        replace(regression, design=design).fit(),
+        contrast.fit(),
         f"IF({tested}, {COEFFICIENTS}[{position}], NULL) AS control_slope",
         f"IF({tested}, betas, NULL) AS slope_difference",
         f"IF({tested}, pvals, NULL) AS pvals",
@@ -109,8 +104,7 @@ def age_interaction_glm(spark: SparkSession, data_dir: str, comparison: Comparis
 
 def available_case_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """The case-control model with each edge fitted on the subjects who have it, so that gaps lose no edge."""
-    regression = Biobank.read(spark, data_dir).compare(comparison)
-    fits = fit_available(regression.observations(), regression.design.width, EDGE, regression.edges)
+    fits = fit_available_cases(Biobank.read(spark, data_dir).contrast(comparison))
     return corrected(fits, "n_cases", "n_controls", "df", *EFFECT_COLUMNS)
 
 
@@ -129,7 +123,7 @@ def imputed_edge_glm(
 
 def robust_error_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """Tests whose standard errors stay valid when groups or sites differ in variance."""
-    tested = Biobank.read(spark, data_dir).fit_testable(comparison)
+    tested = Biobank.read(spark, data_dir).contrast(comparison).tested()
     return corrected(sandwich_errors(tested), "betas", "std_error", "robust_error", "pvals")
 
 
@@ -145,12 +139,11 @@ def huber_edge_glm(
 def fisher_z_glm(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT_COMPARISON) -> DataFrame:
     """The case-control study on Fisher-transformed correlations, beside the raw scale's q-values."""
     bank = Biobank.read(spark, data_dir)
-    regression = bank.compare(comparison)
+    contrast = bank.contrast(comparison)
     scales = f"stack(2, true, double(correlation), false, {FISHER_Z}) AS (raw, correlation)"
-    both_scales = replace(
-        regression,
+    both_scales = contrast.on(
         values=mean_strips(bank.measurements.selectExpr("subject_id", *EDGE, scales), ["subject_id", "raw"]),
-        edges=regression.edges.selectExpr("*", "explode(array(true, false)) AS raw"),
+        edges=contrast.regression.edges.selectExpr("*", "explode(array(true, false)) AS raw"),
         edge=("raw", *EDGE),
     )
     tests = corrected(both_scales.fit(), *EFFECT_COLUMNS, family=["raw"])
@@ -170,5 +163,5 @@ def network_level_glm(
         raise EdgewiseError(f"the measurements in {data_dir} are on the atlas {recorded}, not {atlas}")
     atlas = atlas or recorded or BIOBANK_ATLAS
     atlases = Atlases.from_files(read_table(spark, data_dir, "atlas_files"))
-    pairs = average_over_networks(Biobank.read(spark, data_dir).compare(comparison), atlases, atlas)
+    pairs = average_over_networks(Biobank.read(spark, data_dir).contrast(comparison), atlases, atlas)
     return corrected(pairs.fit(), "n_edges", *EFFECT_COLUMNS, edge=NETWORK_PAIR)
