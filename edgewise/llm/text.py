@@ -2,7 +2,7 @@
 
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,8 @@ BATCH_BYTES = 2**22
 CHUNK_BYTES = 2**18
 # Every text counts as at least this long, which bounds the number of texts in a chunk.
 ROW_BYTES = 64
+# Working arrays take dozens of bytes for each character, so a longer text is worked through in stretches of this size.
+STRETCH_CHARS = 2**21
 
 # Kana and ideographs are written without spaces, so each one is taken as a word.
 UNSPACED = range(0x3040, 0xA000)
@@ -84,6 +86,16 @@ def count_runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[firsts], np.diff(firsts, append=len(ordered))
 
 
+def add_counts(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One or more results of ``count_runs``, merged into that of all their values."""
+    if len(parts) == 1:
+        return parts[0]
+    values, counts = map(np.concatenate, zip(*parts))
+    order = values.argsort(kind="stable")
+    distinct, n_parts = count_runs(values.take(order))
+    return distinct, np.add.reduceat(counts.take(order), offsets_of(n_parts)[:-1])
+
+
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts, with a line break before and after each, and the offsets of the texts."""
     joined = "".join(f"\n{text}\n" for text in texts)
@@ -174,6 +186,35 @@ class WordReader:
         hashes = self._hash(folded, starts, ends)
         return Words(codes, folded, text_offsets[:-1] + 1, starts, ends, hashes, np.searchsorted(starts, text_offsets))
 
+    def stretches(self, texts: Sequence[str], margin: int) -> Iterator[tuple[int, Words, slice]]:
+        """The texts' words in portions, each with the number of its first text and the slice that is its own.
+
+        Every word is some portion's own exactly once. Where a long text is cut, ``margin`` further words give context.
+        """
+        origin = 0
+        for is_long, group in groupby(texts, lambda text: len(text) > STRETCH_CHARS):
+            if is_long:
+                for text in group:
+                    yield from ((origin, *stretch) for stretch in self._overlapping(text, margin + 1))
+                    origin += 1
+            else:
+                words = self(list(group))
+                yield origin, words, slice(0, len(words.starts))
+                origin += len(words.origins)
+
+    def _overlapping(self, text: str, overlap: int) -> Iterator[tuple[Words, slice]]:
+        """The outermost word of an overlap may be cut short."""
+        begin = done = 0
+        for end in range(STRETCH_CHARS, len(text) + STRETCH_CHARS, STRETCH_CHARS):
+            words = self([text[begin:end]])
+            places = words.starts - words.origins[0] + begin
+            first, beyond = int(places.searchsorted(done)), len(places) - overlap
+            if end >= len(text):
+                yield words, slice(first, len(places))
+            elif first < beyond:
+                yield words, slice(first, beyond)
+                begin, done = places[beyond - overlap] if beyond >= overlap else begin, places[beyond]
+
     def _hash(self, folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The words are hashed a stretch at a time, since that takes several 64-bit numbers for every character."""
         hashes = np.empty(len(starts), np.uint64)

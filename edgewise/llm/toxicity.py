@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from edgewise.llm.lexicon import CHUNK_BYTES, N_FOLDS, Lexicon, disguise_reader, learn_lexicons
 from edgewise.llm.logistic import fit_logistic, labelled_sample, log_odds, matrix, sigmoid
-from edgewise.llm.text import WordReader, Words, chunks, list_array, map_texts, scramble, struct_array
+from edgewise.llm.text import WordReader, Words, chunks, list_array, map_texts, offsets_of, scramble, struct_array
 from edgewise.runtime import materialize
 
 QUOTE_WINDOW = 12
@@ -68,21 +68,28 @@ class AbuseFinder:
 
     def __call__(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: the model's features, the number of terms found, and how many of those read as abuse."""
-        words = self._read(texts)
-        weights = self._lexicon.weigh(words)
-        hits = np.flatnonzero(weights)
-        text = np.searchsorted(words.offsets, hits, side="right") - 1
-        abusive = self._context_scores(words, hits, text)
-        abuse = weights[hits] * abusive
+        offsets, hits, weights, abusive = self._find(texts)
+        text, abuse = np.searchsorted(offsets, hits, side="right") - 1, weights * abusive
         # In a short text even a mere mention is dense, so only what reads as abuse counts towards the density.
         outright = np.bincount(text, abuse * (abusive >= 0.5), len(texts))
-        per_hundred_words = 100 * outright / np.maximum(np.diff(words.offsets), 1)
+        per_hundred_words = 100 * outright / np.maximum(np.diff(offsets), 1)
         running, worst = np.append(0, abuse.cumsum()), np.zeros(len(texts))
-        beyond_stretch = np.searchsorted(hits, np.minimum(hits + STRETCH_WORDS, words.offsets[text + 1]))
+        beyond_stretch = np.searchsorted(hits, np.minimum(hits + STRETCH_WORDS, offsets[text + 1]))
         np.maximum.at(worst, text, running[beyond_stretch] - running[:-1])
         n_terms, n_abusive = (np.bincount(own, minlength=len(texts)) for own in (text, text[abusive >= 0.5]))
         return np.log1p(np.column_stack([worst, per_hundred_words])), n_terms, n_abusive
 
+    def _find(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+        """The texts' offsets among all words, and the number, weight and context score of each word that is a term."""
+        found, n_words = [(np.empty(0, np.int64), np.empty(0), np.empty(0))], np.zeros(len(texts), np.int64)
+        for origin, words, own in self._read.stretches(texts, QUOTE_WINDOW + 1):
+            weights = self._lexicon.weigh(words)
+            hits = own.start + np.flatnonzero(weights[own])
+            scores = self._context_scores(words, hits, np.searchsorted(words.offsets, hits, side="right") - 1)
+            found.append((n_words.sum() + hits - own.start, weights[hits], scores))
+            n_words[origin : origin + len(words.origins)] += np.diff(words.offsets.clip(own.start, own.stop))
+        return offsets_of(n_words), *map(np.concatenate, zip(*found))
+
     def _context_scores(self, words: Words, hits: np.ndarray, text: np.ndarray) -> np.ndarray:
         """The probability that each hit is abuse, given its surroundings within its own text."""
         window = hits[:, None] + np.arange(-CUE_WINDOW, CUE_WINDOW + 1)
