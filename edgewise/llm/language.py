@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from edgewise.errors import EdgewiseError
 from edgewise.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
 from edgewise.llm.text import (
+    STRETCH_CHARS,
     CharacterMap,
+    add_counts,
     chunks,
-    code_points,
     count_runs,
     limit_batch_size,
     list_array,
     map_texts,
+    offsets_of,
     struct_array,
 )
 from edgewise.runtime import collect_at_most, materialize
@@ -52,21 +54,34 @@ class GramCounter:
         self._fold = CharacterMap(lambda character: ord(character.lower()[0]) if character.isalpha() else 0)
 
     def __call__(self, texts: Sequence[str]) -> SparseRows:
-        codes, offsets = code_points(texts)
-        folded = self._fold(codes).view(np.uint32)
-        kept = folded > 0
-        kept[1:] |= folded[:-1] > 0
-        kept[offsets[:-1]] = True
         # A key holds the text's number above the gram's hash, so one sort counts the grams of every text.
         first_keys = np.arange(len(texts) + 1, dtype=np.uint32) << GRAM_BITS
-        letters, text_of = folded[kept], np.repeat(first_keys[:-1], np.diff(offsets))[kept]
+        found, counts = add_counts([self._count(*stretch) for stretch in self._stretches(texts, first_keys[:-1])])
+        return SparseRows(np.searchsorted(found, first_keys), (found % 2**GRAM_BITS).astype(np.int32), counts)
+
+    def _stretches(self, texts: Sequence[str], keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Letters and spaces, the key of each one's text, and how many of them the stretch before had too."""
+        joined, offsets = "".join(f"\n{text}\n" for text in texts), offsets_of([len(text) + 2 for text in texts])
+        letters = text_of = np.empty(0, np.uint32)
+        for begin in range(0, len(joined) + 1, STRETCH_CHARS):
+            codes = np.frombuffer(joined[begin : begin + STRETCH_CHARS].encode("utf-32-le"), np.int32)
+            folded, borders, carried = self._fold(codes).view(np.uint32), offsets - begin, letters[1 - LONGEST_GRAM :]
+            kept = folded > 0
+            kept[1:] |= folded[:-1] > 0
+            kept[:1] |= carried[-1:].any()
+            kept[borders[(borders >= 0) & (borders < len(codes))]] = True
+            own_keys = np.repeat(keys, np.diff(borders.clip(0, len(codes))))[kept]
+            letters, text_of = np.append(carried, folded[kept]), np.append(text_of[1 - LONGEST_GRAM :], own_keys)
+            yield letters, text_of, len(carried)
+
+    def _count(self, letters: np.ndarray, text_of: np.ndarray, n_carried: int) -> tuple[np.ndarray, np.ndarray]:
         keys, hashes = [], np.ones(len(letters) + 1, np.uint32)
         for extra in range(LONGEST_GRAM):
             hashes = ((hashes ^ (hashes >> 15))[:-1] + letters[extra:]) * _MULTIPLIER
             valid = text_of[extra:] == text_of[: len(hashes)] if extra else letters > 0
+            valid[: max(n_carried - extra, 0)] = False
             keys.append((text_of[extra:] | (hashes >> self._unused_bits))[valid])
-        found, counts = count_runs(np.sort(np.concatenate(keys)))
-        return SparseRows(np.searchsorted(found, first_keys), (found % 2**GRAM_BITS).astype(np.int32), counts)
+        return count_runs(np.sort(np.concatenate(keys)))
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
