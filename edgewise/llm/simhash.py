@@ -8,7 +8,8 @@ On its own that is quadratic. A large corpus is therefore first dealt into shelv
 ways that any two linked fingerprints share a shelf, and each shelf is tiled. This changes the cost, never the result.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -21,7 +22,7 @@ from edgewise.errors import EdgewiseError
 from edgewise.functions.sql import identifier
 from edgewise.joins import look_up, task_count
 from edgewise.llm.components import smallest_reachable, spanning_stars
-from edgewise.llm.text import map_texts
+from edgewise.llm.text import STRETCH_CHARS, map_texts
 from edgewise.runtime import as_lookup, materialize
 
 BITS = 64
@@ -31,17 +32,31 @@ SHINGLES_AT_ONCE = 2**14
 PAIRS_AT_ONCE = 2**16
 LINKS_AT_ONCE = 2**20
 
+_WORD_END = re.compile(rb"\s|\Z")
+
+
+def _shingles(text: str, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """A text's shingles, a stretch at a time, so that the words of a very long text never exist all at once."""
+    raw, begin, words, n_words = text.encode(), 0, [], 0
+    while begin < len(raw):
+        end = _WORD_END.search(raw, begin + STRETCH_CHARS).start()
+        # Methods of bytes know only ASCII case and white space.
+        new = raw[begin:end].lower().split()
+        words, n_words, begin = words[max(len(words) - shingle_words + 1, 0) :] + new, n_words + len(new), end
+        yield zip(*(islice(words, skip, None) for skip in range(shingle_words)))
+    if 0 < n_words < shingle_words:
+        yield [words]
+
 
 def _fingerprint(text: str, shingle_words: int) -> bytes:
-    # Methods of bytes know only ASCII case and white space.
-    words = text.encode().lower().split()
-    runs = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), np.uint64)
-    votes = np.zeros(BITS, np.uint32)
-    for start in range(0, len(hashes), SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).tobytes()
+    votes, n_shingles = np.zeros(BITS, np.uint32), 0
+    for runs in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), np.uint64)
+        n_shingles += len(hashes)
+        for start in range(0, len(hashes), SHINGLES_AT_ONCE):
+            bits = np.unpackbits(hashes[start : start + SHINGLES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    return np.packbits(votes > n_shingles // 2).tobytes()
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
