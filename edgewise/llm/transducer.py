@@ -19,6 +19,7 @@ User-defined pieces are never rewritten. A unigram grammar favours them, and in
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ import pyarrow as pa
 
 from edgewise.llm.piece_model import WORD_MARK, PieceModel
 from edgewise.llm.rewriting import NO_PIECE, Matches, Rewriter, Trie, ranges, scan_from_left
-from edgewise.llm.text import list_array, offsets_of, scramble
+from edgewise.llm.text import STRETCH_CHARS, list_array, offsets_of, scramble
 
 FALLBACK_PENALTY = 10.0
 # What a unigram model adds to the score of a user-defined piece for each byte after its first.
@@ -81,10 +82,14 @@ class Normaliser:
             own = states[start : start + len(text)]
             own[: 1 + len(text) - len(text.lstrip(" "))] = self._after_space[AT_START]
             own[:1] = AT_START
-        written = offsets_of(self._marks.take(is_space * np.int8(3) + states) + ~is_space)
-        output = np.full(written[-1] + 1, ord(WORD_MARK), np.int32)
-        output[written[1:] * ~is_space] = codes
-        return output[1:], written[offsets]
+        n_written, moved = self._marks.ravel()[is_space * np.int8(3) + states] + ~is_space, np.zeros_like(offsets)
+        output = np.full(n_written.sum(dtype=np.int64) + 1, ord(WORD_MARK), np.int32)
+        for begin in range(0, len(codes), STRETCH_CHARS):
+            stretch = slice(begin, begin + STRETCH_CHARS)
+            written = offsets_of(n_written[stretch])
+            output[(moved[-1] + written[1:]) * ~is_space[stretch]] = codes[stretch]
+            moved += written.take(offsets - begin, mode="clip")
+        return output[1:], moved
 
 
 class Lattice(NamedTuple):
@@ -112,7 +117,9 @@ class Lexicon:
     def cuts(self, codes: np.ndarray) -> np.ndarray:
         """For each position, the end included, whether it is certain that no piece reaches across it."""
         cuts = np.ones(len(codes) + 1, bool)
-        cuts[1:-1] = ~self._bridges.take(self._bridge_slots(codes))
+        for begin in range(0, len(codes), STRETCH_CHARS):
+            bridged = self._bridges.take(self._bridge_slots(codes[begin : begin + STRETCH_CHARS + 1]))
+            cuts[begin + 1 : begin + 1 + len(bridged)] = ~bridged
         return cuts
 
     def compose(self, codes: np.ndarray) -> Lattice:
@@ -275,17 +282,26 @@ class PieceTransducer:
         """
         codes, text_offsets = self._normalise(texts)
         cuts = self._cuts(codes, text_offsets)
+        borders = np.unique(cuts.searchsorted(np.arange(STRETCH_CHARS, len(codes), STRETCH_CHARS)))
+        parts, offsets = [], np.zeros_like(text_offsets)
+        for first, last in pairwise([0, *borders[borders < len(cuts) - 1], len(cuts) - 1]):
+            ids, segment_offsets = self._encode_segments(codes, cuts[first : last + 1])
+            parts.append(ids)
+            offsets += segment_offsets.take(cuts.searchsorted(text_offsets) - first, mode="clip")
+        ids = np.concatenate(parts)
+        if not self.model.byte_ids:
+            offsets, ids = self._merge_unknowns(offsets, ids)
+        return list_array(offsets, ids)
+
+    def _encode_segments(self, codes: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the segments between some consecutive cuts, and the offsets of the segments among them."""
         buffers = [None, pa.py_buffer(cuts * codes.itemsize), pa.py_buffer(codes)]
         which = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         example, which = np.empty(len(which.dictionary), np.int64), which.indices.to_numpy()
         example[which] = np.arange(len(which))
         ids, offsets = self._solve(codes, cuts[example], np.diff(cuts)[example])
         counts = np.diff(offsets).take(which)
-        ids = ids.take(ranges(offsets.take(which), counts))
-        offsets = offsets_of(counts)[cuts.searchsorted(text_offsets)]
-        if not self.model.byte_ids:
-            offsets, ids = self._merge_unknowns(offsets, ids)
-        return list_array(offsets, ids)
+        return ids.take(ranges(offsets.take(which), counts)), offsets_of(counts)
 
     def _cuts(self, codes: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """In BPE, a user-defined piece is a segment of its own, where it wins by being the longest arc."""
