@@ -18,7 +18,8 @@ from edgewise.llm.tokenization import DEFAULT_MODEL
 from edgewise.llm.toxicity import AbuseFinder
 from tests.llm import corpus
 
-FRAGMENTS = [" ", "   ", "\n", "." * 30, "ka " * 5, "to " * 11, "blorf ", ' "', '" ', *"blorf $ * you said É 漢 😀".split()]
+FRAGMENTS = [" ", "   ", "\n", "." * 30, "ka " * 5, "to " * 11, "blorf ", ' "', '" ']
+FRAGMENTS += "blorf $ * you said É 漢 😀".split()
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=120).map("".join), max_size=4)
 
 
