@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from edgewise.functions.gram import factorize
 from edgewise.functions.sql import named
 from edgewise.functions.triangle import EDGE
-from edgewise.inference.tiles import Tiling, each_block, pack_blocks
+from edgewise.inference.tiles import Shelf, Tiling, each_block, pack_blocks
 from edgewise.operators.regression import TestedEdges
 from edgewise.runtime import collect_at_most
 
@@ -79,7 +79,7 @@ def percentile_intervals(
     contrasts = _contrasts(seats, sizes, tested.design.width, n_resamples, seed)
     usable, contrast_rows = list(contrasts), np.array(list(contrasts.values()))
 
-    def refit(block: int, design: np.ndarray, _: pa.ChunkedArray) -> Callable[[np.ndarray], np.ndarray]:
+    def refit(block: int, design: np.ndarray, _: Shelf | None) -> Callable[[np.ndarray], np.ndarray]:
         """Taking the other terms' share out of the values leaves the last coefficient as it was."""
         weights = resample_counts(sizes, block, n_resamples, seed)[usable] * (contrast_rows @ design.T)
         return lambda residuals: (weights @ residuals)[None]
@@ -89,4 +89,4 @@ def percentile_intervals(
         return {"roi_i": roi_i, "roi_j": roi_j, "ci_low": low, "ci_high": high}
 
     schema = "roi_i int, roi_j int, ci_low double, ci_high double"
-    return estimates.join(tiling.sum_over_tiles(tiling.lanes(tested, seats), refit, ends, schema), list(EDGE))
+    return estimates.join(tiling.sum_over_tiles(tested, seats, refit, ends, schema), list(EDGE))

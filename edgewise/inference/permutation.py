@@ -2,15 +2,16 @@
 
 Pairing residuals with shuffled design rows gives the same fits as shuffling the residuals, so only
 the narrow design has to move. A sample of one block is shuffled in its task. In a larger one, each
-shuffle is its own keyed permutation of all seats, by which every block sends its design rows to the
-others. Either way the shuffles are independent of each other.
+shuffle is its own keyed permutation of all seats. A task receives the design rows once, however many
+shuffles there are, and works out from the keys which of them each shuffle brings to its own seats.
+Either way the shuffles are independent of each other.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import replace
 from statistics import NormalDist
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from edgewise.functions.distributions import f_tail
@@ -18,7 +19,7 @@ from edgewise.functions.numeric import ROUNDING
 from edgewise.functions.sql import literal, named
 from edgewise.functions.strips import pack_edges
 from edgewise.functions.triangle import EDGE
-from edgewise.inference.tiles import Tiling, each_block, pack_blocks
+from edgewise.inference.tiles import Shelf, Tiling
 from edgewise.operators.graphs import describe_components, measure_stacks
 from edgewise.operators.regression import TestedEdges
 from edgewise.operators.squares import both_directions
@@ -39,78 +40,74 @@ def _f_stats(explained: np.ndarray, error: np.ndarray) -> np.ndarray:
     return np.divide(explained, error, out=np.where(explained > 0, np.inf, 0.0), where=error > 0)
 
 
-def keyed_permutation(seats: np.ndarray, n_seats: int, key: list[int]) -> np.ndarray:
+def keyed_permutation(seats: np.ndarray, n_seats: int, key: list[int], inverse: bool = False) -> np.ndarray:
     """Where one random permutation of all seats takes the given ones, without working out the others.
 
     It is a Feistel network, applied again to any value that lands beyond the last seat (Black and Rogaway, 2002).
+    Its ``inverse`` says which seats are taken to the given ones.
     """
     half = (max(n_seats - 1, 255).bit_length() + 1) // 2
     tables = np.random.default_rng(key).integers(1 << half, size=(FEISTEL_STEPS, 1 << half))
     moved, pending = np.array(seats), np.arange(len(seats))
     while len(pending):
         left, right = np.divmod(moved[pending], 1 << half)
-        for table in tables:
-            left, right = right, left ^ table[right]
+        for table in tables[::-1] if inverse else tables:
+            left, right = (right ^ table[left], left) if inverse else (right, left ^ table[right])
         moved[pending] = left << half | right
         pending = pending[moved[pending] >= n_seats]
     return moved
 
 
-def _parcel_type(n_terms: int) -> np.dtype:
-    return np.dtype([("draw", np.int32), ("slot", np.int32), ("row", float, (n_terms,))])
+def _tiling(tested: TestedEdges, n_shuffles: int) -> Tiling:
+    """Tiles for a sum per shuffle and independent term. Their blocks depend on the design alone."""
+    fit = tested.fits.select("whitener").first()
+    return Tiling.of(tested.design.n_rows, tested.n_edges, n_shuffles * sum(map(any, fit.whitener[1:])) if fit else 1)
 
 
-def _send_rows(seats: DataFrame, tiling: Tiling, basis: np.ndarray, n_shuffles: int, seed: int) -> DataFrame:
-    """(block, parcel): the orthonormal design rows that the shuffles take from one block to the seats of another."""
-    n_seats, n_blocks = tiling.n_subjects, tiling.n_blocks
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, design in each_block(batches):
-            own = block + n_blocks * np.arange(len(design))
-            moved = np.concatenate([keyed_permutation(own, n_seats, [seed, k]) for k in range(n_shuffles)])
-            (slots, targets), rows = np.divmod(moved, n_blocks), design @ basis.T
-            by_target = np.split(targets.argsort(kind="stable"), np.bincount(targets).cumsum()[:-1])
-            for target, chosen in enumerate(by_target):
-                parcel = np.empty(len(chosen), _parcel_type(len(basis)))
-                parcel["draw"], sender = np.divmod(chosen, len(own))
-                parcel["slot"], parcel["row"] = slots[chosen], rows[sender]
-                yield pa.record_batch({"block": pa.array([target], pa.int32()), "parcel": [parcel.tobytes()]})
-
-    return pack_blocks(seats).mapInArrow(send, "block int, parcel binary")
-
+def shuffled_fits(
+    tested: TestedEdges,
+    n_shuffles: int,
+    seed: int,
+    summary: ShuffleSummary,
+    schema: str,
+    seats: DataFrame | None = None,
+) -> DataFrame:
+    """Refit every edge under every shuffle (``draw``), and give the ``summary`` of each band of edges.
 
-def shuffled_fits(tested: TestedEdges, n_shuffles: int, seed: int, summary: ShuffleSummary, schema: str) -> DataFrame:
-    """Refit every edge under every shuffle (``draw``), and give the ``summary`` of each band of edges."""
+    Pass the subjects' ``seats`` if they are already dealt.
+    """
     if tested.n_edges == 0:
         return constant_table(tested.spark, [], schema)
     whitener, df = tested.fits.select("whitener", "df").first()
     # Residuals sum to zero in any order, so the intercept explains nothing and is left out.
     basis = np.array([line for line in whitener[1:] if any(line)])
+    tiling = _tiling(tested, n_shuffles)
+    n_seats, n_blocks = tiling.n_subjects, tiling.n_blocks
 
-    def project(block: int, design: np.ndarray, parcels: pa.ChunkedArray) -> Callable[[np.ndarray], np.ndarray]:
-        if len(parcels) == 0:
-            rows = design @ basis.T
-            orders = np.random.default_rng(seed).permuted(np.tile(np.arange(len(rows)), (n_shuffles, 1)), axis=1)
-        else:
-            received = np.frombuffer(b"".join(parcels.to_pylist()), _parcel_type(len(basis)))
-            rows, orders = received["row"], np.empty((n_shuffles, len(design)), np.int64)
-            orders[received["draw"], received["slot"]] = np.arange(len(received))
-        columns = np.ascontiguousarray(rows.T)
+    def squares(residuals: np.ndarray) -> np.ndarray:
+        return np.broadcast_to(np.square(residuals).sum(axis=0), (n_shuffles, residuals.shape[1]))
 
-        def sums(residuals: np.ndarray) -> np.ndarray:
-            total = np.broadcast_to(np.square(residuals).sum(axis=0), (n_shuffles, residuals.shape[1]))
-            return np.stack([total, *(column.take(orders) @ residuals for column in columns)])
+    def within_block(_block: int, design: np.ndarray, _shelf: None) -> Callable[[np.ndarray], np.ndarray]:
+        orders = np.random.default_rng(seed).permuted(np.tile(np.arange(len(design)), (n_shuffles, 1)), axis=1)
+        columns = basis @ design.T
+        return lambda residuals: np.stack([squares(residuals), *(each.take(orders) @ residuals for each in columns)])
 
-        return sums
+    def across_blocks(block: int, design: np.ndarray, shelf: Shelf) -> Callable[[np.ndarray], np.ndarray]:
+        own = block + n_blocks * np.arange(len(design))
+        weights = np.empty((len(basis), n_shuffles, len(own)))
+        for draw in range(n_shuffles):
+            senders = keyed_permutation(own, n_seats, [seed, draw], inverse=True)
+            weights[:, draw] = basis @ shelf.rows_of(senders).T
+        # A tile meets every shelf, but its squares count once.
+        return lambda residuals: np.stack([squares(residuals) * (shelf.first_seat == 0), *weights @ residuals])
 
     def summarize(roi_i: np.ndarray, roi_j: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
         explained = np.square(sums[1:])
         return summary(roi_i, roi_j, explained[-1], (sums[0] - explained.sum(axis=0)) / df)
 
-    tiling = Tiling.of(tested.design.n_rows, tested.n_edges, n_shuffles * len(basis))
-    seats = tiling.deal_seats(tested.design.rows, seed)
-    parcels = _send_rows(seats, tiling, basis, n_shuffles, seed) if tiling.n_blocks > 1 else None
-    return tiling.sum_over_tiles(tiling.lanes(tested, seats, parcels), project, summarize, schema)
+    seats = tiling.deal_seats(tested.design.rows, seed) if seats is None else seats
+    kernel = across_blocks if n_blocks > 1 else within_block
+    return tiling.sum_over_tiles(tested, seats, kernel, summarize, schema, with_shelves=n_blocks > 1)
 
 
 def _compare_with_maxima(observed: DataFrame, maxima: DataFrame, statistic: str, n_shuffles: int) -> DataFrame:
@@ -187,8 +184,11 @@ def profile_test(tested: TestedEdges, n_shuffles: int = N_SHUFFLES, seed: int =
     """
     regions = both_directions(tested.fits).groupBy("roi").agg(*named(n_edges="count(*)"))
     strip_types = {"roi_i": "int", "first_j": "int", "means": "array<double>", "filled": "int"}
-    profiles = measure_stacks(tested.strips(), ["subject_id"], _standardize_profiles, **strip_types)
-    positions = TestedEdges.fit(tested.design, materialize(profiles))
+    # Profiles are twice the size of the values, so they take their seats along and are never shuffled for a join.
+    seats = _tiling(tested, n_shuffles).deal_seats(tested.design.rows, seed)
+    seated = tested.with_design(replace(tested.design, rows=seats))
+    profiles = measure_stacks(seated.strips(), seats.columns, _standardize_profiles, **strip_types)
+    positions = TestedEdges.fit(seated.design, materialize(profiles))
 
     def pseudo_f(fits: DataFrame, *keys: str) -> DataFrame:
         ratio = "CASE WHEN error > 0 THEN explained / error WHEN explained > 0 THEN double('inf') ELSE 0d END"
@@ -198,7 +198,7 @@ def profile_test(tested: TestedEdges, n_shuffles: int = N_SHUFFLES, seed: int =
     fits = positions.fits.select(*named(roi="roi_i", explained="pow(element_at(projections, -1), 2)", error="sse / df"))
     observed = pseudo_f(fits).where("error > 0").selectExpr("roi", "f AS pseudo_f")
     schema = "draw bigint, roi int, explained double, error double"
-    shuffled = pseudo_f(shuffled_fits(positions, n_shuffles, seed, _sum_by_region, schema), "draw")
+    shuffled = pseudo_f(shuffled_fits(positions, n_shuffles, seed, _sum_by_region, schema, seats), "draw")
     return (
         regions.where("n_edges >= 3")
         .join(observed, "roi")

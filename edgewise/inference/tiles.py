@@ -1,20 +1,23 @@
 """The subjects-by-edges matrix in tiles of a fixed size, for methods that refit it a thousand times.
 
 A tile is a block of subjects by a band of edges. All refits of a tile are one matrix product, and
-their results are sums over subjects, which are added up a few blocks at a time. The task that ends
-up with a band's totals condenses them, so there is never a row per refit and edge. Nothing is
-broadcast, and a task's memory depends on neither the number of subjects nor the number of edges.
+their results are sums over subjects. A task goes through its blocks in turn and keeps running sums,
+which are then added up a few tasks at a time. The task that ends up with a band's totals condenses
+them, so there is never a row per refit and edge. Nothing is broadcast, and a task's memory is
+bounded whatever the number of subjects and of edges.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame
 
 from edgewise.functions.arrays import to_arrow, to_numpy
 from edgewise.functions.sql import named
@@ -24,24 +27,41 @@ from edgewise.joins import task_count
 from edgewise.operators.least_squares import NUISANCE_COEFFICIENTS
 from edgewise.operators.measurements import mean_strips
 from edgewise.operators.ranking import with_positions
-from edgewise.operators.regression import TestedEdges
+from edgewise.operators.regression import TestedEdges, beside_design
 from edgewise.runtime import materialize
 
 BLOCK_SUBJECTS = 4096
 BAND_EDGES = 128
 BLOCK_FAN_IN = 16
 BANDS_PER_TASK = 16
+TASKS_PER_CORE = 3
 # What a task may hold of a block's weights for all refits, and of its bands' sums.
 TASK_CELLS = 2**24
+# What it may hold of other blocks' design rows.
+SHELF_CELLS = 2**24
 
-# From a block's number, its design rows (slot, term) and the ``parcel``s that were sent to it, to the function that
-# turns a tile's residuals (slot, edge) into partial sums (sum, draw, edge).
-TileKernel = Callable[[int, np.ndarray, pa.ChunkedArray], Callable[[np.ndarray], np.ndarray]]
+
+class Shelf(NamedTuple):
+    """The design rows of consecutive seats from ``first_seat`` on, between two rows of zeros."""
+
+    first_seat: int
+    padded: np.ndarray
+
+    def rows_of(self, seats: np.ndarray) -> np.ndarray:
+        """The design rows of ``seats``, with zeros for those that are on another shelf."""
+        return self.padded.take(seats + (1 - self.first_seat), axis=0, mode="clip")
+
+
+# From a block's number, its design rows (slot, term) and any shelf, to the function that turns a tile's residuals
+# (slot, edge) into partial sums (sum, draw, edge).
+TileKernel = Callable[[int, np.ndarray, Shelf | None], Callable[[np.ndarray], np.ndarray]]
 # From a band's ``roi_i`` and ``roi_j`` in edge order and its total sums, to the columns of a table.
 Summary = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
 # From a part and band, its edges and its sums, to the rows that a stage emits.
-_Outlet = Callable[[tuple, np.ndarray, np.ndarray], pa.Table]
+_Outlet = Callable[[tuple[int, int], np.ndarray, np.ndarray], pa.Table]
+# Stands for the block in a shelf's rows, so that they reach a task before any tile.
+_SHELF = -1
 _PARTIAL_SUMS = "part int, band int, edge bigint, sums array<array<double>>"
 
 
@@ -72,7 +92,7 @@ def _tile_residuals(tile: pa.Table, design: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _pass_on(key: tuple, edges: np.ndarray, sums: np.ndarray) -> pa.Table:
-    part, band = (np.full(len(edges), each.as_py(), np.int32) for each in key)
+    part, band = (np.full(len(edges), each, np.int32) for each in key)
     by_edge = to_arrow(sums.transpose(2, 0, 1))
     return pa.table({"part": part // BLOCK_FAN_IN, "band": band, "edge": edges, "sums": by_edge})
 
@@ -81,24 +101,32 @@ def _summarize(summary: Summary, _: tuple, edges: np.ndarray, sums: np.ndarray)
     return pa.table(summary((edges >> 32).astype(np.int32), edges.astype(np.int32), sums))
 
 
-def _run_tiles(tiles: PandasCogroupedOps, kernel: TileKernel, outlet: _Outlet, schema: str) -> DataFrame:
-    def run_lane(key: tuple, bands: pa.Table, sent: pa.Table) -> pa.Table:
-        (design,) = to_numpy(sent["design"].drop_null())
-        refit, results = kernel(key[0].as_py(), design, sent["parcel"].drop_null()), []
-        # A lane without bands still needs a table of the right columns.
-        for band in list(bands["band"].unique()) or [key[1]]:
-            edges, residuals = _tile_residuals(bands.filter(pc.equal(bands["band"], band)), design)
-            results.append(outlet((key[0], band), edges, refit(residuals)))
-        return pa.concat_tables(results)
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Rows that are sorted by ``block``, a block at a time."""
+
+    def cut(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        starts = np.unique(batch["block"].to_numpy(), return_index=True)[1]
+        return [batch[start:end] for start, end in pairwise([*starts, len(batch)])]
+
+    pieces = (piece for batch in batches for piece in cut(batch))
+    for block, own in groupby(pieces, lambda piece: piece["block"][0].as_py()):
+        yield block, pa.Table.from_batches(own)
 
-    return tiles.applyInArrow(run_lane, schema)
+
+def _read_shelf(pieces: pa.Table, n_blocks: int, n_slots: int, width: int) -> Shelf:
+    """Put together ``n_slots`` rows of each block's design. A piece has its block's number as its ``slot``."""
+    padded = np.zeros((n_slots * n_blocks + 2, width))
+    for block, design in zip(pieces["slot"].to_pylist(), pieces["design"]):
+        padded[1 + block :: n_blocks][: len(design)] = to_numpy(design.values).reshape(-1, width)
+    return Shelf(pieces["shelf"][0].as_py() * n_slots * n_blocks, padded)
 
 
 def _add_parts(sums: DataFrame, outlet: _Outlet, schema: str) -> DataFrame:
     def add_up(key: tuple, parts: pa.Table) -> pa.Table:
         ordered = parts.sort_by("edge")
         edges, starts = np.unique(ordered["edge"].to_numpy(), return_index=True)
-        return outlet(key, edges, np.add.reduceat(to_numpy(ordered["sums"]), starts).transpose(1, 2, 0))
+        totals = np.add.reduceat(to_numpy(ordered["sums"]), starts).transpose(1, 2, 0)
+        return outlet((key[0].as_py(), key[1].as_py()), edges, totals)
 
     return sums.groupBy("part", "band").applyInArrow(add_up, schema)
 
@@ -131,7 +159,7 @@ class Tiling:
         """
         order = [f"xxhash64(subject_id, 0, {int(seed)})", "subject_id"]
         seats = named(block=f"int(position % {self.n_blocks})", slot=f"int(position DIV {self.n_blocks})")
-        return materialize(with_positions(subjects, [], order).select("subject_id", "x", *seats))
+        return materialize(with_positions(subjects, [], order).select("subject_id", "is_case", "x", *seats))
 
     def _tiles(self, tested: TestedEdges, seats: DataFrame) -> DataFrame:
         """Every subject's strips in their seat, and each block's copy of the coefficients."""
@@ -140,10 +168,10 @@ class Tiling:
         coefficients = mean_strips(terms.repartition(task_count(terms), "roi_i"), ["term"]).selectExpr(
             "*", f"explode(sequence(0, {self.n_blocks - 1})) AS block", f"term - {tested.design.width} AS slot"
         )
-        values = tested.stored_strips.join(own_seats.lookup(), "subject_id")
+        values = beside_design(own_seats, tested.stored_strips)
         return values.unionByName(coefficients, allowMissingColumns=True).select(
+            "block",
             *named(
-                part="block",
                 band=f"int(pmod(xxhash64(roi_i, first_j), {self.n_bands}))",
                 slot="slot",
                 start="shiftleft(bigint(roi_i), 32) + first_j",
@@ -151,26 +179,65 @@ class Tiling:
             )
         )
 
-    def lanes(self, tested: TestedEdges, seats: DataFrame, parcels: DataFrame | None = None) -> PandasCogroupedOps:
-        """Each block's bands in lanes, each with one copy of the block's design and ``parcels`` (block, parcel)."""
-        enough_tasks = min(self.n_bands, math.ceil(task_count(seats) / self.n_blocks))
-        n_lanes = max(enough_tasks, math.ceil(self.n_bands / self.bands_per_task))
-        sent = pack_blocks(seats).selectExpr("*", "binary(NULL) AS parcel")
-        if parcels is not None:
-            sent = sent.unionByName(parcels, allowMissingColumns=True)
-        copies = sent.selectExpr("*", f"explode(sequence(0, {n_lanes - 1})) AS lane")
-        tiles = self._tiles(tested, seats).selectExpr("*", f"band % {n_lanes} AS lane")
-        return tiles.groupBy("part", "lane").cogroup(copies.groupBy("block", "lane"))
+    def sum_over_tiles(
+        self,
+        tested: TestedEdges,
+        seats: DataFrame,
+        kernel: TileKernel,
+        summary: Summary,
+        schema: str,
+        with_shelves: bool = False,
+    ) -> DataFrame:
+        """Each band's ``summary`` of the kernel's sums, over the residuals of the model without its last term.
+
+        A task takes a crew of blocks and a lane of bands. ``with_shelves``, the kernel sees every tile once with each
+        shelf of the design, and the sums are over the shelves too. A shelf is copied per task, not per block or refit.
+        """
+        n_cores, n_blocks, width = tested.spark.sparkContext.defaultParallelism, self.n_blocks, tested.design.width
+        n_crews = min(n_blocks, TASKS_PER_CORE * n_cores)
+        n_lanes = max(min(self.n_bands, n_cores // n_crews), math.ceil(self.n_bands / self.bands_per_task))
+        block_slots = math.ceil(self.n_subjects / n_blocks)
+        n_slots = min(block_slots, max(SHELF_CELLS // (width * n_blocks), 1))
+        n_shelves = math.ceil(block_slots / n_slots) if with_shelves else 1
 
-    def sum_over_tiles(self, tiles: PandasCogroupedOps, kernel: TileKernel, summary: Summary, schema: str) -> DataFrame:
-        """Each band's ``summary`` of the kernel's sums, over the residuals of the model without its last term."""
+        def each(name: str, count: int) -> str:
+            return f"explode(sequence(0, {count - 1})) AS {name}"
 
         def outlet(n_parts: int) -> tuple[_Outlet, str]:
             """How a stage hands on its sums, given in how many parts it leaves each band."""
             return (partial(_summarize, summary), schema) if n_parts == 1 else (_pass_on, _PARTIAL_SUMS)
 
-        n_parts = self.n_blocks
-        sums = _run_tiles(tiles, kernel, *outlet(n_parts))
+        designs = pack_blocks(seats).selectExpr("*", each("lane", n_lanes))
+        tiles = self._tiles(tested, seats).selectExpr("*", f"band % {n_lanes} AS lane")
+        rows = tiles.unionByName(designs, allowMissingColumns=True).selectExpr(
+            "*", f"block % {n_crews} AS crew", each("shelf", n_shelves)
+        )
+        if with_shelves:
+            piece = f"slice(design, shelf * {n_slots} + 1, {n_slots})"
+            pieces = designs.selectExpr("block AS slot", "design", "lane", each("shelf", n_shelves)).selectExpr(
+                "* EXCEPT (design)", f"{piece} AS design", f"{_SHELF} AS block"
+            )
+            rows = rows.unionByName(pieces.selectExpr("*", each("crew", n_crews)), allowMissingColumns=True)
+        n_parts = n_shelves * n_crews
+        hand_on, first_schema = outlet(n_parts)
+
+        def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shelf, edges, totals = None, {}, {}
+            for block, own in _by_block(batches):
+                if block == _SHELF:
+                    shelf = _read_shelf(own, n_blocks, n_slots, width)
+                    continue
+                (design,) = to_numpy(own["design"].drop_null())
+                refit, part = kernel(block, design, shelf), own["task"][0].as_py() // n_lanes
+                for band in own["band"].unique().drop_null().to_pylist():
+                    edges[band], residuals = _tile_residuals(own.filter(pc.equal(own["band"], band)), design)
+                    totals[part, band] = totals.get((part, band), 0) + refit(residuals)
+            for (part, band), total in totals.items():
+                yield from hand_on((part, band), edges[band], total).to_batches()
+
+        tasks = rows.selectExpr("* EXCEPT (crew, lane)", f"(shelf * {n_crews} + crew) * {n_lanes} + lane AS task")
+        in_turn = tasks.repartitionById(n_parts * n_lanes, "task").sortWithinPartitions("block")
+        sums = in_turn.mapInArrow(run_task, first_schema)
         while n_parts > 1:
             n_parts = math.ceil(n_parts / BLOCK_FAN_IN)
             sums = _add_parts(sums, *outlet(n_parts))

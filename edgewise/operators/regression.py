@@ -26,12 +26,17 @@ def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Cov
     return replace(design, rows=design.rows.select("subject_id", "is_case", "x", *named(**keep)))
 
 
+def beside_design(design: Design, values: DataFrame) -> DataFrame:
+    """The sample's ``values`` with their subjects' design rows. Values that were stored with them need no join."""
+    return values if {*design.rows.columns} <= {*values.columns} else values.join(design.lookup(), "subject_id")
+
+
 def observe(design: Design, values: DataFrame) -> DataFrame:
     """Each of the sample's ``values`` beside its subject's design row, ready to be summed per edge.
 
     They may have a row per edge or be in strips, which are only unpacked after any shuffle.
     """
-    rows = values.join(design.lookup(), "subject_id")
+    rows = beside_design(design, values)
     return unpack_means(gather_small_groups(rows, STRIP, design.n_rows)) if "means" in values.columns else rows
 
 
