@@ -28,3 +28,9 @@ def test_region_profiles_move_once(spark, two_blocks):
     assert sorted(row.roi for row in rows if row.p_perm < 0.001) == [0, 1]
     assert sum(each.n_bytes for each in shuffles) < ONE_NUMBER_EACH
     assert sum(each.n_rows >= N_SUBJECTS * N_REGIONS for each in shuffles) == 1
+
+
+def test_component_sizes_move_no_design_row_per_shuffle(spark, two_blocks):
+    rows, shuffles = run_measured(spark, "network_based_statistic", two_blocks)
+    assert [(row.component, row.n_edges, row.p_component < 0.03) for row in rows] == [(0, 1, True)]
+    assert sum(each.n_bytes for each in shuffles) < ONE_NUMBER_EACH
