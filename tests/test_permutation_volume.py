@@ -34,3 +34,12 @@ def test_component_sizes_move_no_design_row_per_shuffle(spark, two_blocks):
     rows, shuffles = run_measured(spark, "network_based_statistic", two_blocks)
     assert [(row.component, row.n_edges, row.p_component < 0.03) for row in rows] == [(0, 1, True)]
     assert sum(each.n_bytes for each in shuffles) < ONE_NUMBER_EACH
+
+
+def test_largest_statistics_move_little_and_do_not_depend_on_the_shelves(spark, two_blocks, monkeypatch):
+    rows, shuffles = run_measured(spark, "permutation_max_t", two_blocks)
+    assert sum(each.n_bytes for each in shuffles) < ONE_NUMBER_EACH
+    # Three shelves, of which the last has a seat of one block alone.
+    monkeypatch.setattr(tiles, "SHELF_CELLS", 7_500)
+    shelved, _ = run_measured(spark, "permutation_max_t", two_blocks)
+    np.testing.assert_allclose(sorted(shelved), sorted(rows), rtol=1e-9)
