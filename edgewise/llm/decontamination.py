@@ -1,7 +1,7 @@
 """Find benchmark items in documents, verbatim or reworded, by latent semantic retrieval.
 
 1. Term weights are counted over all documents.
-2. A latent space is fitted to the passages of the benchmark and of a bounded sample of documents.
+2. A latent space is fitted to the passages of the benchmark and of all documents.
 3. Every passage of every document is embedded, and compared by cosine with the benchmark's passages. Short items are
    also compared with windows of about their own length, and verbatim copies are looked up whatever their cosine.
 4. A candidate is a leak if the words around it cover the item's rare words, and either follow the item's order (longest
@@ -36,7 +36,6 @@ log = logging.getLogger(__name__)
 
 # Besides the benchmark's terms, the space has the corpus's most frequent ones. No other term could make a match.
 COMMON_TERMS = 2_048
-SAMPLED_DOCS_PER_TASK = 250
 ITEM_CHARS_PER_TASK = 1_000_000
 
 
@@ -73,27 +72,24 @@ def _evidence_of(text: str, idf: np.ndarray) -> Column:
 
 
 def _fit_space(
-    texts: DataFrame, items: DataFrame, n_items: int, n_chars: int, counts: np.ndarray, rank: int, sample_docs: int
+    texts: DataFrame, items: DataFrame, n_items: int, n_chars: int, counts: np.ndarray, rank: int
 ) -> latent.LatentSpace:
-    """The space of all items and a sample of ``texts``, which weigh the same in it."""
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
-    thinned = texts.where(draw < sample_docs / max(texts.count(), 1)).distinct()
-    sample = materialize(thinned.orderBy(draw).limit(sample_docs))
-    n_sampled = sample.count()
-    n_tasks = min(1 + n_sampled // SAMPLED_DOCS_PER_TASK + n_chars // ITEM_CHARS_PER_TASK, task_count(texts))
-    weighted = items.select("text", F.lit(1 / n_items).alias("weight")).union(
-        sample.select("text", F.lit(1 / max(n_sampled, 1)))
-    )
+    """The space of all items and all ``texts``, which weigh the same in it. The texts are read where they are."""
     common = np.argsort(-counts[:-1], kind="stable")[:COMMON_TERMS]
     vocabulary = np.union1d(common, np.flatnonzero(latent.count_terms(items)[:-1]))
-    return latent.fit_latent_space(weighted.repartition(n_tasks), latent.inverse_frequencies(counts), vocabulary, rank)
+    # A task hands on a number per term and dimension, so it should read about as many passages to be worth that.
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * (1 + int(counts[latent.NO_TERM]) // (n_cores * len(vocabulary) * rank))
+    corpus = texts.select("text", F.lit(1 / max(texts.count(), 1)).alias("weight")).coalesce(n_tasks)
+    spread = items.repartition(min(1 + n_chars // ITEM_CHARS_PER_TASK, task_count(items)))
+    weighted = corpus.union(spread.select("text", F.lit(1 / n_items)))
+    return latent.fit_latent_space(weighted, latent.inverse_frequencies(counts), vocabulary, rank)
 
 
 def index_benchmark(
     docs: DataFrame,
     benchmark: DataFrame,
     rank: int = 192,
-    sample_docs: int = 1_000,
     broadcast_chars: int = 2_000_000,
     thresholds: Thresholds = Thresholds(),
     text_column: str = "text",
@@ -102,7 +98,7 @@ def index_benchmark(
 ) -> BenchmarkIndex:
     """Prepare to search ``docs`` for the items of ``benchmark`` (item_id, text and optionally an answer).
 
-    ``sample_docs`` bounds the documents that shape the latent space, where they weigh as much as all items together.
+    Every document shapes the latent space, in which the corpus weighs as much as all items together.
     A benchmark of more than ``broadcast_chars`` characters is searched by joins on ``cells``. Repeated items count
     once. Those that any text might hold by chance, such as "The", match nothing and are listed as ``unjudged``, as are
     null and empty ones. An empty benchmark finds no leak.
@@ -122,7 +118,7 @@ def index_benchmark(
     if not n_items:
         return BenchmarkIndex(_find_nothing, unjudged)
 
-    matcher = Matcher(_fit_space(texts, items, n_items, n_chars, counts, rank, sample_docs), idf, thresholds)
+    matcher = Matcher(_fit_space(texts, items, n_items, n_chars, counts, rank), idf, thresholds)
     if n_chars > broadcast_chars:
         return BenchmarkIndex(JoinedItems(items, matcher, cells).search, unjudged, is_joined=True)
     embedded = ItemSearch([Item(*row) for row in items.collect()], matcher)

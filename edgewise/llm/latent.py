@@ -21,6 +21,8 @@ N_TERMS = 2**19
 NO_TERM = N_TERMS
 OVERSAMPLING = 16
 ROWS_AT_ONCE = 256
+PASSAGES_AT_ONCE = 8_192
+OCCURRENCES_AT_ONCE = 8
 # Every task holds a vector for each direction. In a larger vocabulary, rare terms share theirs.
 MAX_DIRECTIONS = 2**16
 
@@ -140,34 +142,71 @@ def _apply_gram(
     texts: DataFrame, idf: np.ndarray, stand_in: np.ndarray, row_of: np.ndarray, block: np.ndarray
 ) -> np.ndarray:
     """``A' A block``, where A has a TF-IDF row per passage, of a length that shares out its text's weight."""
-    block = block.astype(np.float32)
+    term_weights = np.concatenate([[0], idf[row_of > 0]])[:, None]
+    weighted = (block * term_weights).astype(np.float32)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        read, product = WordReader(), np.zeros(block.shape)
+        read, product = WordReader(), np.zeros(weighted.shape)
         for batch in batches:
             weights = batch["weight"].to_numpy()
             for chunk in chunks(batch["text"]):
                 passages = cut_passages(read(chunk))
+                passages = passages._replace(strides=stand_in.take(passages.strides))
                 shares = weights[passages.text] / np.bincount(passages.text)[passages.text]
-                for start in range(0, len(shares), ROWS_AT_ONCE // 4):
-                    some = slice(start, start + ROWS_AT_ONCE // 4)
-                    terms, rows = _tf_idf(stand_in[passages.terms(some)], idf)
-                    known = row_of[terms] > 0
-                    rows, used = rows[:, known], row_of[terms[known]]
-                    product[used] += rows.T @ (rows @ block[used] * shares[some, None].astype(np.float32))
+                for start in range(0, len(shares), PASSAGES_AT_ONCE):
+                    some = slice(start, start + PASSAGES_AT_ONCE)
+                    first, scales = passages.first[some], shares[some] / _squared_lengths(passages.terms(some), idf)
+                    strides = row_of.take(passages.strides[first[0] : first[-1] + 2])
+                    _add_passages(product, weighted, strides, first - first[0], scales)
                 weights = weights[len(chunk) :]
-        return product
+        return product * term_weights
 
     return sum_over_tasks(texts, multiply, block.shape)
 
 
-def _tf_idf(terms: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that a few passages use, and the passages as dense rows of length 1 over them."""
-    used, local = np.unique(terms, return_inverse=True)
-    cells = local.reshape(terms.shape) + np.arange(len(terms))[:, None] * len(used)
-    counts = np.bincount(cells.reshape(-1), minlength=len(terms) * len(used)).reshape(len(terms), -1)
-    rows = counts.astype(np.float32) * idf[used]
-    return used, rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of each passage's TF-IDF row. A term's k-th repetition adds ``2 k + 1`` squared weights."""
+    ordered, places = np.sort(terms, axis=1), np.arange(terms.shape[1], dtype=np.int8)
+    repetition = places - np.maximum.accumulate((np.diff(ordered, prepend=np.int32(-1)) != 0) * places, axis=1)
+    return (np.square(idf.take(ordered)) * (2 * repetition + 1)).sum(axis=1)
+
+
+def _add_passages(
+    product: np.ndarray, table: np.ndarray, strides: np.ndarray, first: np.ndarray, scales: np.ndarray
+) -> None:
+    """Add ``C' diag(scales) C table``, where a row of C counts the words in two ``strides`` from one of ``first`` on.
+
+    Passages overlap, so working by strides handles every word once instead of twice.
+    """
+    scale_at = np.zeros((len(strides) - 1, 1), np.float32)
+    scale_at[first, 0] = scales
+    halves = _sum_rows(table, strides)
+    points = halves[:-1] + halves[1:]
+    points *= scale_at
+    by_stride = np.zeros((len(strides) + 1, table.shape[1]), np.float32)
+    by_stride[1:-1] = points
+    by_stride[2:] += points
+    words = np.flatnonzero(strides)
+    keys = np.sort(strides.take(words).astype(np.int64) << 32 | words // strides.shape[1] + 1)
+    _add_rows(product, keys >> 32, by_stride, keys.astype(np.int32))
+
+
+def _add_rows(totals: np.ndarray, targets: np.ndarray, table: np.ndarray, sources: np.ndarray) -> None:
+    """``np.add.at(totals, targets, table[sources])``, far faster, for sorted targets and a table whose row 0 is zero.
+
+    Each target's rows are summed a few at a time, and so are those sums, until one is left.
+    """
+    while len(targets):
+        starts = np.flatnonzero(np.diff(targets, prepend=-1))
+        sizes = np.diff(starts, append=len(targets))
+        n_sums = -(-sizes // OCCURRENCES_AT_ONCE)
+        offsets = offsets_of(n_sums) + 1
+        chosen = np.zeros(offsets[-1] * OCCURRENCES_AT_ONCE, np.int64)
+        chosen[np.arange(len(targets)) + np.repeat(offsets[:-1] * OCCURRENCES_AT_ONCE - starts, sizes)] = sources
+        table = _sum_rows(table, chosen.reshape(-1, OCCURRENCES_AT_ONCE))
+        totals[targets[starts[n_sums == 1]]] += table[offsets[:-1][n_sums == 1]]
+        left = np.flatnonzero(np.repeat(n_sums > 1, n_sums))
+        targets, sources = np.repeat(targets[starts], n_sums)[left], left + 1
 
 
 def fit_latent_space(

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -222,6 +223,29 @@ def test_the_decomposition_matches_a_dense_one(spark):
     assert space.singular_values == pytest.approx(expected, rel=0.02)
 
 
+def test_every_document_shapes_the_latent_space(spark, monkeypatch):
+    rng = random.Random(14)
+    texts, item = [corpus.prose(rng, 12) for _ in range(1_500)], " ".join(corpus.words(rng, 30))
+    monkeypatch.setattr(latent, "fit_latent_space", fit := Mock(side_effect=latent.fit_latent_space))
+    index_benchmark(corpus.documents(spark, texts), corpus.table(spark, [(1, item)], ITEMS))
+    fitted = Counter(map(tuple, fit.call_args.args[0].collect()))
+    assert fitted == Counter([(item, 1), *((text, 1 / 1_500) for text in texts)])
+
+
+def test_a_full_decomposition_of_long_weighted_texts_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(latent, "PASSAGES_AT_ONCE", 50)
+    rng = random.Random(15)
+    texts = [" ".join(f"w{rng.randrange(60)}" for _ in range(length)) for length in (3, 0, 900, 40, 17, 1_500)]
+    weights, passages = np.arange(1.0, 7.0), latent.cut_passages(WordReader()(texts))
+    rows = corpus.table(spark, list(zip(texts, weights.tolist())), "text string, weight double").coalesce(1)
+    idf, terms = latent.inverse_frequencies(latent.count_terms(rows)), np.unique(passages.terms())[:-1]
+    dense = (passages.terms()[:, :, None] == terms).sum(axis=1) * idf[terms]
+    shares = weights[passages.text] / np.bincount(passages.text)[passages.text]
+    dense *= (np.sqrt(shares) / np.linalg.norm(dense, axis=1))[:, None]
+    space = latent.fit_latent_space(rows, idf, terms[:40], rank=40)
+    assert space.singular_values == pytest.approx(np.linalg.svd(dense[:, :40]).S, rel=1e-3)
+
+
 def test_odd_rows(spark):
     ending = " ".join(corpus.LONG_TEXT.split()[-25:])
     items = corpus.table(spark, [(7, ending), (7, ending), (3, ending), (8, None), (9, "?!"), (None, "zu zu")], ITEMS)
