@@ -6,7 +6,8 @@
 4. The study is fitted on each completed data set, and the spread between the fits widens the errors.
 
 Only the gaps and the subjects with missing covariates are copied per imputation. Everything else is
-imputation 0, which is summed once and whose moments all the others share.
+imputation 0, which is summed once and whose moments all the others share. Values meet their
+subjects in strips, and only get a row each in the task that sums them.
 """
 
 from collections.abc import Sequence
@@ -21,10 +22,11 @@ from edgewise.functions.triangle import EDGE
 from edgewise.operators.design import CASE, Covariate, Design, all_present, encode
 from edgewise.operators.groups import Comparison
 from edgewise.operators.least_squares import fit_available, fit_edges
-from edgewise.operators.measurements import keep_measured, measured_edges, subject_means
+from edgewise.operators.measurements import keep_measured, measured_edges, unpack_means
 from edgewise.operators.moments import sum_moments
 from edgewise.operators.ranking import with_positions
-from edgewise.runtime import as_lookup, concurrently, materialize
+from edgewise.operators.regression import sample_strips
+from edgewise.runtime import as_lookup, concurrently, materialize, prefilter
 
 N_IMPUTATIONS = 20
 
@@ -60,15 +62,26 @@ class _Draws:
         )
 
 
+def _present(strips: DataFrame) -> DataFrame:
+    """A row for each ``value`` in the strips."""
+    return unpack_means(strips).where("value IS NOT NULL")
+
+
+def _deviations(strips: DataFrame, centres: DataFrame) -> DataFrame:
+    """The same rows, each with its ``deviation`` from the edge's centre."""
+    return _present(strips).join(centres, list(EDGE)).selectExpr("* EXCEPT (centre)", "value - centre AS deviation")
+
+
 @dataclass(frozen=True)
 class _Observed:
-    """The data as they are. ``values`` have a ``deviation`` from their edge's mean.
+    """The data as they are: the sample's ``strips``, and its mean of each edge.
 
-    The design has gaps, and holds each subject's number of values and sum of ``deviations``.
+    The design has gaps, and holds each subject's number of values and sum of ``deviations`` from these ``centres``.
     """
 
     design: Design
-    values: DataFrame
+    strips: DataFrame
+    centres: DataFrame
     edges: DataFrame
     n_edges: int
 
@@ -78,20 +91,23 @@ class _Observed:
         members = keep_measured(comparison.members(subjects), measurements).select(
             "subject_id", "is_case", *named(**{name: covariate.expression for name, covariate in columns.items()})
         )
-        sample, means, edges = concurrently(
+        sample, strips, edges = concurrently(
             subjects.sparkSession,
             lambda: materialize(members),
-            lambda: subject_means(measurements, stored=True),
+            lambda: sample_strips(comparison.members(subjects), measurements),
             lambda: materialize(measured_edges(measurements)),
         )
         design = encode(sample, [*(replace(covariate, expression=name) for name, covariate in columns.items()), CASE])
         n_edges = edges.count()
-        present = means.where("value IS NOT NULL").join(design.lookup(), "subject_id", "semi")
+        # The few others who passed a Bloom filter are cheaper to take out than the sample is to join.
+        others = materialize(strips.select("subject_id").distinct().join(sample, "subject_id", "anti"))
+        strips = strips.dropna(subset="subject_id").join(as_lookup(others, 16 * others.count()), "subject_id", "anti")
+        present = _present(strips)
         centres = as_lookup(materialize(present.groupBy(*EDGE).agg(*named(centre="avg(value)"))), 32 * n_edges)
-        values = present.join(centres, list(EDGE)).selectExpr("* EXCEPT (centre)", "value - centre AS deviation")
+        values = _deviations(strips, centres)
         overall = values.groupBy("subject_id").agg(*named(n_observed="count(*)", deviations="sum(deviation)"))
         rows = materialize(design.rows.join(overall, "subject_id", "left").fillna(0, ["n_observed", "deviations"]))
-        return cls(replace(design, rows=rows), values, edges, n_edges)
+        return cls(replace(design, rows=rows), strips, centres, edges, n_edges)
 
     @property
     def covariates(self) -> tuple[Covariate, ...]:
@@ -144,8 +160,9 @@ def _find_gaps(observed: _Observed) -> DataFrame:
     lacking = observed.design.rows.where(f"n_observed < {observed.n_edges}").select("subject_id")
     numbered = materialize(with_positions(observed.edges, [], EDGE).drop("group_size"))
     edges = as_lookup(numbered, 32 * observed.n_edges)
+    n_bytes = 16 * lacking.count()
     own = (
-        observed.values.join(as_lookup(lacking, 16 * observed.design.n_rows), "subject_id", "semi")
+        _present(prefilter(observed.strips, lacking, n_bytes))
         .join(edges, list(EDGE))
         .groupBy("subject_id")
         .agg(*named(own="collect_list(position)"))
@@ -159,7 +176,7 @@ def _learn_edges(observed: _Observed, draws: _Draws) -> DataFrame:
     """Each edge's model per imputation, learned from the subjects who have it and all covariates."""
     other_edges = "coalesce(try_divide(deviations - deviation, n_observed - 1), 0d)"
     examples = (
-        observed.values.join(observed.design.lookup(), "subject_id")
+        _deviations(observed.strips.join(observed.design.lookup(), "subject_id"), observed.centres)
         .where(all_present(observed.covariates))
         .selectExpr(*EDGE, "value", "is_case", f"concat(x, array({other_edges})) AS x")
     )
@@ -228,7 +245,7 @@ def imputed_effects(
         lambda: materialize(_learn_edges(observed, draws)),
     )
     models = as_lookup(models, observed.n_edges * n_imputations * (72 + 8 * design.width))
-    completed = observed.values.join(design.lookup(), "subject_id").unionByName(
+    completed = _present(observed.strips.join(design.lookup(), "subject_id")).unionByName(
         _fill_gaps(gaps, design, models, draws), allowMissingColumns=True
     )
     moments = sum_moments(design, completed, EDGE, ["imputation"]).pool(imputation=draws.using_row())
