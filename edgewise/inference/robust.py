@@ -66,6 +66,7 @@ def huber_effects(tested: TestedEdges, tuning: float = HUBER_TUNING, max_passes:
 
     All edges take damped Newton steps together, one aggregation over the values per step, and drop
     out as they converge. The loss is piecewise quadratic, so a handful of passes usually suffices.
+    Prepare ``tested`` for ``many_passes``, or a large sample's values are shuffled in every one.
     """
     active = tested.fits.where("sse > 0").select(
         *EDGE,

@@ -110,9 +110,13 @@ class Design:
     def width(self) -> int:
         return len(self.encoding.terms)
 
+    @property
+    def n_bytes(self) -> int:
+        return self.n_rows * (128 + 8 * self.width)
+
     def lookup(self) -> DataFrame:
         """The rows as the smaller side of a join with measurements."""
-        return as_lookup(self.rows, self.n_rows * (128 + 8 * self.width))
+        return as_lookup(self.rows, self.n_bytes)
 
     def with_case_interaction(self, term: str) -> "Design":
         """The same design with one more term, now the one under test: ``term`` among the cases alone."""

@@ -14,7 +14,7 @@ from edgewise.operators.design import Covariate, Design, all_present, encode
 from edgewise.operators.least_squares import COEFFICIENTS, fit_edges
 from edgewise.operators.measurements import filled_edges, keep_measured, mean_strips, unpack_means
 from edgewise.operators.moments import Moments, sum_moments
-from edgewise.runtime import as_lookup, gather_small_groups, mark_wanted, materialize
+from edgewise.runtime import as_lookup, fits_broadcast, gather_small_groups, mark_wanted, materialize
 
 
 def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str) -> Design:
@@ -111,10 +111,21 @@ class TestedEdges:
 
     @classmethod
     def prepare(
-        cls, subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str
+        cls,
+        subjects: DataFrame,
+        measurements: DataFrame,
+        terms: Sequence[Covariate],
+        many_passes: bool = False,
+        **keep: str,
     ) -> "TestedEdges":
-        """Select the sample, average its runs and fit the edges."""
-        return cls.fit(*_design_and_strips(subjects, measurements, terms, keep))
+        """Select the sample, average its runs and fit the edges.
+
+        For ``many_passes``, a design that is too large to broadcast is stored with the strips, so none shuffles them.
+        """
+        design, strips = _design_and_strips(subjects, measurements, terms, keep)
+        if many_passes and not fits_broadcast(strips.sparkSession, design.n_bytes):
+            strips = materialize(beside_design(design, strips))
+        return cls.fit(design, strips)
 
     @classmethod
     def fit(cls, design: Design, stored_strips: DataFrame) -> "TestedEdges":
@@ -155,7 +166,7 @@ class TestedEdges:
             .agg(*named(edges=f"map_from_entries(collect_list((slot, struct({', '.join(['slot', *per_edge])}))))"))
             .select(*STRIP, *named(edges=per_slot("edges[{slot}]")))
         )
-        sample = self.stored_strips.join(self.design.lookup(), "subject_id")
+        sample = beside_design(self.design, self.stored_strips)
         rows = sample.join(self._as_lookup(layout, len(EDGE) + len(per_edge)), list(STRIP))
         cells = f"zip_with(means, edges, (value, edge) -> IF(edge IS NULL, NULL, {cell})) AS means"
         return rows.selectExpr("* EXCEPT (means, edges)", cells)

@@ -131,7 +131,7 @@ def huber_edge_glm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT_COMPARISON
 ) -> DataFrame:
     """Group effects that a few wild scans cannot drive. Reports the edges that are ``not_converged``."""
-    effects = huber_effects(Biobank.read(spark, data_dir).fit_testable(comparison))
+    effects = huber_effects(Biobank.read(spark, data_dir).fit_testable(comparison, many_passes=True))
     write_table(effects.where("NOT converged"), output_folder(spark, output_dir, "huber"), "not_converged")
     return effects.drop("converged")
 

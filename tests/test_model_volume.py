@@ -12,3 +12,9 @@ def test_imputation_shuffles_no_row_per_subject_and_edge(spark, tmp_path):
     rows, shuffles = run_measured(spark, "imputed_edge_glm", data_dir)
     assert sum(row.n_imputed for row in rows) == 5 and {row.n_subjects for row in rows} == {300}
     assert max(each.n_rows for each in shuffles) < len(measured) / 4
+
+
+def test_huber_steps_share_one_join_with_the_design(spark, tmp_path):
+    rows, shuffles = run_measured(spark, "huber_edge_glm", write_biobank(tmp_path, n_subjects=1_000, n_regions=4))
+    # Three strips a subject, which are averaged, and then joined for the plain fit and all the steps.
+    assert len(rows) == 6 and sum(each.n_rows >= 3_000 for each in shuffles) == 2
