@@ -89,7 +89,8 @@ class SweepStore:
     def _fingerprints(self, archive: Archive, strategies: Sequence[str]) -> dict[str, str]:
         """A digest per strategy of its files' names and times, the sheet, the atlas size and the settings."""
         files = (
-            archive.listing(scope_of(strategies, self.study.atlas))
+            archive.narrowed_to(strategies)
+            .listing(scope_of(strategies, self.study.atlas))
             .selectExpr("strategy", "xxhash64(path, modified_at) AS hash")
             .union(archive.table("participants").selectExpr("NULL", "xxhash64(to_json(struct(*)))"))
         )
@@ -100,7 +101,7 @@ class SweepStore:
         return {name: hashlib.sha256(text.encode()).hexdigest()[:32] for name, text in inputs.items()}
 
     def _run_wave(self, archive: Archive, fingerprints: dict[str, str], attempt: int) -> None:
-        batch = StudyBatch(archive, self.study.across(fingerprints))
+        batch = StudyBatch(archive.narrowed_to(fingerprints), self.study.across(fingerprints))
         outcomes, results = batch.run()
         records = constant_table(
             self.spark,

@@ -1,6 +1,6 @@
 """An archive of preprocessed scans: a participant sheet, run files and atlases."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,8 @@ from edgewise.sources.walking import read_whole
 # The atlas of the run files whose names are older than the ``_atlas-`` part, unless the archive records its own.
 DEFAULT_ATLAS = "Core12"
 MAX_STRATEGIES = 10_000
+# Searching a path for more names than this takes longer than parsing it.
+MAX_SEARCHED_STRATEGIES = 16
 FILE_TABLES = ("sidecar_files", "matrix_files", "run_motion", "run_edges")
 # A purge leaves one marker here before it changes a parsed archive's tables, and another when it has finished.
 PURGE_MARKERS = "_purges"
@@ -82,6 +84,18 @@ class Archive:
 
         return type(self)(load, self.default_atlas)
 
+    def narrowed_to(self, strategies: Collection[str]) -> "Archive":
+        """The same archive for work on ``strategies``. If they are few, it lacks the files whose path names none.
+
+        That is a plain text search, which spares a pass over a part of the archive from parsing every other name.
+        """
+        if len(strategies) > MAX_SEARCHED_STRATEGIES:
+            return self
+        mentions = (f"contains(path, {literal(f'feature-{strategy}_')})" for strategy in strategies)
+        narrowed = self.only_files(" OR ".join(mentions) or "false")
+        narrowed.atlases = self.atlases
+        return narrowed
+
     @cached_property
     def atlases(self) -> Atlases:
         return Atlases.from_files(self.table("atlas_files"))

@@ -1,7 +1,11 @@
 """A small batch costs a stream what arrived, not what came before."""
 
 from itertools import product
+from unittest.mock import Mock
 
+import pytest
+
+from edgewise.incremental import sweeps
 from edgewise.operators.groups import DEFAULT_COMPARISON
 from edgewise.sinks.versioned import Table, VersionedStore
 from edgewise.sources.archive import open_archive
@@ -59,3 +63,13 @@ def test_pairing_twenty_small_batches_leaves_the_overdue_history_alone(spark, da
     assert spark.read.parquet(f"{tmp_path}/data/*/waiting").isEmpty()
     counts = dict(job.runs().groupBy("status").count().collect())
     assert counts == {"paired": 20, "sidecar_alone": 4_980, "matrix_alone": 1}
+
+
+def test_a_wave_of_a_sweep_parses_the_names_of_its_own_files_alone(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sweeps, "StudyBatch", batch := Mock(side_effect=RuntimeError("made-up stop")))
+    archive = open_archive(spark, data_dir)
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        sweeps.SweepStore(spark, str(tmp_path)).sync(archive, ["Plain"])
+    offered = {row.path for row in batch.call_args.args[0].listing().collect()}
+    own = {row.path for row in archive.listing("strategy = 'Plain'").collect()}
+    assert own and own <= offered and all("feature-Plain_" in path for path in offered)
