@@ -5,16 +5,13 @@ of the rows, and they meet even a design that is too large to broadcast without
 names the state of ``bank_edges`` that they came from, so outdated or unfinished averages are never used.
 """
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from edgewise.filesystem import Folder
 from edgewise.functions.sql import literal
 from edgewise.joins import task_count
 from edgewise.operators.measurements import mean_strips
+from edgewise.runtime import catalog_entry
 from edgewise.sources.tables import read_table
 
 TABLE = "subject_strips"
@@ -28,16 +25,6 @@ def _marker(spark: SparkSession, data_dir: str) -> str:
     return f"{TABLE}/_from-{state}-buckets-"
 
 
-@contextmanager
-def _catalog_entry(spark: SparkSession) -> Iterator[str]:
-    """A table name for a moment, since only the catalog can tell Spark about buckets. Dropping it leaves the files."""
-    name = f"edgewise_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def store_strips(spark: SparkSession, data_dir: str, n_buckets: int | None = None) -> None:
     """Average every subject's runs into ``data_dir``, by default with a bucket for each of the session's tasks."""
     folder, marker = Folder(spark, data_dir), _marker(spark, data_dir)
@@ -46,7 +33,7 @@ def store_strips(spark: SparkSession, data_dir: str, n_buckets: int | None = Non
     folder.claim(TABLE)
     # Runs are averaged first, so a subject's share of a bucket does not depend on how often they were scanned.
     writer = strips.repartition(n_buckets, "subject_id").write.bucketBy(n_buckets, "subject_id")
-    with _catalog_entry(spark) as name:
+    with catalog_entry(spark) as name:
         writer.saveAsTable(name, "parquet", "overwrite", path=f"{folder.qualified_location()}/{TABLE}")
     folder.touch(f"{marker}{n_buckets}")
 
@@ -58,6 +45,6 @@ def stored_strips(spark: SparkSession, data_dir: str) -> DataFrame | None:
         return None
     layout = f"USING parquet CLUSTERED BY (subject_id) INTO {int(markers[0].rpartition('-')[2])} BUCKETS"
     location = literal(f"{folder.qualified_location()}/{TABLE}")
-    with _catalog_entry(spark) as name:
+    with catalog_entry(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({_COLUMNS}) {layout} LOCATION {location}")
         return spark.table(name)

@@ -15,6 +15,8 @@ from edgewise.runtime import as_lookup, collect_at_most, materialize
 
 MAX_TERMS = 2_000
 TERMS_PER_BUNDLE = 1_000
+# What a design row takes in a join, besides its terms.
+ROW_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ class Design:
 
     @property
     def n_bytes(self) -> int:
-        return self.n_rows * (128 + 8 * self.width)
+        return self.n_rows * (ROW_BYTES + 8 * self.width)
 
     def lookup(self) -> DataFrame:
         """The rows as the smaller side of a join with measurements."""

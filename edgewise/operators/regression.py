@@ -10,11 +10,11 @@ from edgewise.functions.numeric import dot
 from edgewise.functions.sql import named
 from edgewise.functions.strips import FIRST_J, SLOT, STRIP, per_slot
 from edgewise.functions.triangle import EDGE
-from edgewise.operators.design import Covariate, Design, all_present, encode
+from edgewise.operators.design import ROW_BYTES, Covariate, Design, all_present, encode
 from edgewise.operators.least_squares import COEFFICIENTS, fit_edges
 from edgewise.operators.measurements import filled_edges, keep_measured, mean_strips, unpack_means
 from edgewise.operators.moments import Moments, sum_moments
-from edgewise.runtime import as_lookup, fits_broadcast, gather_small_groups, mark_wanted, materialize
+from edgewise.runtime import as_lookup, fits_broadcast, gather_small_groups, mark_wanted, materialize, store_buckets
 
 
 def design_for(subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], **keep: str) -> Design:
@@ -40,22 +40,31 @@ def observe(design: Design, values: DataFrame) -> DataFrame:
     return unpack_means(gather_small_groups(rows, STRIP, design.n_rows)) if "means" in values.columns else rows
 
 
-def sample_strips(sample: DataFrame, measurements: DataFrame) -> DataFrame:
+def sample_strips(sample: DataFrame, measurements: DataFrame, by_subject: bool = False) -> DataFrame:
     """The stored averages that a model of ``sample`` needs. Measurements that are such strips already stay as they are.
 
     Other people only matter for which edges exist, so they are averaged as one, without id.
+    ``by_subject``, a sample whose design is too large to broadcast is stored in buckets, and meets it without moving.
     """
     if "means" in measurements.columns:
         return measurements
-    marked = mark_wanted(measurements, sample.select("subject_id"), 24 * sample.count())
-    return materialize(mean_strips(marked.withColumn("subject_id", F.expr("IF(_wanted, subject_id, NULL)"))))
+    n_subjects = sample.count()
+    marked = mark_wanted(measurements, sample.select("subject_id"), 24 * n_subjects)
+    strips = mean_strips(marked.withColumn("subject_id", F.expr("IF(_wanted, subject_id, NULL)")))
+    if by_subject and not fits_broadcast(sample.sparkSession, ROW_BYTES * n_subjects):
+        return store_buckets(strips, "subject_id", n_subjects)
+    return materialize(strips)
 
 
 def _design_and_strips(
-    subjects: DataFrame, measurements: DataFrame, terms: Sequence[Covariate], keep: dict[str, str]
+    subjects: DataFrame,
+    measurements: DataFrame,
+    terms: Sequence[Covariate],
+    keep: dict[str, str],
+    by_subject: bool = False,
 ) -> tuple[Design, DataFrame]:
     """The sample's design and its stored averages, from one scan of the measurements."""
-    strips = sample_strips(subjects.where(all_present(terms)), measurements)
+    strips = sample_strips(subjects.where(all_present(terms)), measurements, by_subject)
     return design_for(subjects, strips, terms, **keep), strips
 
 
@@ -116,13 +125,15 @@ class TestedEdges:
         measurements: DataFrame,
         terms: Sequence[Covariate],
         many_passes: bool = False,
+        by_subject: bool = False,
         **keep: str,
     ) -> "TestedEdges":
         """Select the sample, average its runs and fit the edges.
 
         For ``many_passes``, a design that is too large to broadcast is stored with the strips, so none shuffles them.
+        ``by_subject`` buckets the strips of such a design, for methods that join other rows per subject to them too.
         """
-        design, strips = _design_and_strips(subjects, measurements, terms, keep)
+        design, strips = _design_and_strips(subjects, measurements, terms, keep, by_subject)
         if many_passes and not fits_broadcast(strips.sparkSession, design.n_bytes):
             strips = materialize(beside_design(design, strips))
         return cls.fit(design, strips)

@@ -48,11 +48,16 @@ class Biobank:
         return self.compare(replace(comparison, covariates=()), all_present(comparison.covariates), **keep)
 
     def fit_testable(
-        self, comparison: Comparison, among: str = "true", many_passes: bool = False, **keep: str
+        self,
+        comparison: Comparison,
+        among: str = "true",
+        many_passes: bool = False,
+        by_subject: bool = False,
+        **keep: str,
     ) -> TestedEdges:
         """The case-control model's testable edges, ready for methods that go over them again, or in ``many_passes``."""
         members = comparison.members(self.subjects.where(among))
-        return TestedEdges.prepare(members, self.values, comparison.terms, many_passes, **keep)
+        return TestedEdges.prepare(members, self.values, comparison.terms, many_passes, by_subject, **keep)
 
 
 def corrected(fits: DataFrame, *columns: str, family: Sequence[str] = (), edge: Sequence[str] = EDGE) -> DataFrame:

@@ -28,7 +28,7 @@ def network_based_statistic(
     seed: int = 0,
 ) -> DataFrame:
     """Connected subnetworks of altered edges, each with a p-value for its size."""
-    tested = Biobank.read(spark, data_dir).fit_testable(comparison)
+    tested = Biobank.read(spark, data_dir).fit_testable(comparison, by_subject=True)
     return component_size_test(tested, edge_level, n_shuffles, seed)
 
 

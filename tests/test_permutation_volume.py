@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from edgewise.cli import find_jobs
 from edgewise.inference import tiles
 from edgewise.inference.permutation import N_SHUFFLES, keyed_permutation
 from tests.volume import run_measured, write_biobank
@@ -43,3 +44,14 @@ def test_largest_statistics_move_little_and_do_not_depend_on_the_shelves(spark,
     monkeypatch.setattr(tiles, "SHELF_CELLS", 7_500)
     shelved, _ = run_measured(spark, "permutation_max_t", two_blocks)
     np.testing.assert_allclose(sorted(shelved), sorted(rows), rtol=1e-9)
+
+
+@pytest.mark.parametrize("name", ["network_based_statistic"])
+def test_values_move_only_to_be_averaged_and_tiled(spark, tmp_path, name):
+    n_subjects, n_regions = 5_000, 6
+    data_dir = write_biobank(tmp_path, n_subjects, n_regions)
+    rows, shuffles = run_measured(spark, name, data_dir)
+    assert sum(each.n_rows >= n_subjects * (n_regions - 1) for each in shuffles) == 2
+    with_broadcast_design = find_jobs()[name](spark, data_dir).collect()
+    assert rows
+    np.testing.assert_allclose(sorted(rows), sorted(with_broadcast_design), rtol=1e-9)

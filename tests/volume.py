@@ -49,17 +49,21 @@ def _shuffles_under(node):
     elif name.endswith("QueryStage"):
         children = [node.plan()]
     else:
-        children = [node.children().apply(k) for k in range(node.children().size())]
+        children = [plans.apply(k) for plans in (node.children(), node.subqueries()) for k in range(plans.size())]
     for child in children:
         yield from _shuffles_under(child)
 
 
 def run_measured(spark, name, data_dir, **options):
     """A job's rows, and the shuffles behind them and behind every table that it stored."""
-    frame = type(spark.range(0))
+    frame, writer = type(spark.range(0)), type(spark.range(0).write)
     watch = patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint)
-    with settings(spark, LARGE_COHORT), watch as stored:
+    watch_tables = patch.object(writer, "saveAsTable", autospec=True, side_effect=writer.saveAsTable)
+    with settings(spark, LARGE_COHORT), watch as stored, watch_tables as written:
         result = find_jobs()[name](spark, data_dir, **options)
         rows = result.collect()
+        # A write leaves no metrics with its rows, so they are computed again.
+        for call in written.call_args_list:
+            call.args[0]._df.checkpoint()
     tables = [result, *(call.args[0] for call in stored.call_args_list)]
     return rows, [each for table in tables for each in _shuffles_under(table._jdf.queryExecution().executedPlan())]
