@@ -16,7 +16,8 @@ def permutation_max_t(
     seed: int = 0,
 ) -> DataFrame:
     """Each edge's p-value, controlled for the family-wise error over all edges."""
-    return max_t_test(Biobank.read(spark, data_dir).fit_testable(comparison), n_shuffles, seed)
+    tested = Biobank.read(spark, data_dir).fit_testable(comparison, by_subject=True)
+    return max_t_test(tested, n_shuffles, seed)
 
 
 def network_based_statistic(
@@ -40,7 +41,8 @@ def region_profile_test(
     seed: int = 0,
 ) -> DataFrame:
     """Whether each region's whole pattern of connections differs between the groups."""
-    return profile_test(Biobank.read(spark, data_dir).fit_testable(comparison), n_shuffles, seed)
+    tested = Biobank.read(spark, data_dir).fit_testable(comparison, by_subject=True)
+    return profile_test(tested, n_shuffles, seed)
 
 
 def bootstrap_intervals(
@@ -52,5 +54,5 @@ def bootstrap_intervals(
     seed: int = 0,
 ) -> DataFrame:
     """A confidence interval for each edge's group effect, from resampling subjects."""
-    tested = Biobank.read(spark, data_dir).fit_testable(comparison)
+    tested = Biobank.read(spark, data_dir).fit_testable(comparison, by_subject=True)
     return percentile_intervals(tested, coverage, n_resamples, seed)

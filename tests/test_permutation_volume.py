@@ -46,7 +46,9 @@ def test_largest_statistics_move_little_and_do_not_depend_on_the_shelves(spark,
     np.testing.assert_allclose(sorted(shelved), sorted(rows), rtol=1e-9)
 
 
-@pytest.mark.parametrize("name", ["network_based_statistic"])
+@pytest.mark.parametrize(
+    "name", ["network_based_statistic", "permutation_max_t", "region_profile_test", "bootstrap_intervals"]
+)
 def test_values_move_only_to_be_averaged_and_tiled(spark, tmp_path, name):
     n_subjects, n_regions = 5_000, 6
     data_dir = write_biobank(tmp_path, n_subjects, n_regions)
